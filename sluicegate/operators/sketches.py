@@ -1,0 +1,69 @@
+"""Estimates over all traffic from small summaries that tasks merge, in place of a shuffle of rows."""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sluicegate.functions.content import attribute, content_size
+from sluicegate.functions.times import utc_day
+
+# A quantile sketch of this accuracy misses the asked rank by at most 0.01 percent of the rows.
+QUANTILE_ACCURACY = 10_000
+# A distinct-count sketch with 2**16 registers has a standard error of 0.4 percent.
+DISTINCT_REGISTER_BITS = 16
+# A frequent-items sketch miscounts by at most 3.5 / (items tracked) of the rows.
+FREQUENT_ITEMS_ERROR = 3.5
+
+
+def message_size_percentiles(messages: DataFrame) -> DataFrame:
+    """Estimated size percentiles, and the exact maximum, of each producer's messages."""
+    size = content_size(F.col("content"))
+    return (
+        messages.groupBy(attribute("producer").alias("producer"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.max(size).alias("max_bytes"),
+            F.percentile_approx(size, [0.5, 0.99, 0.999], QUANTILE_ACCURACY).alias("p"),
+        )
+        .selectExpr("* except (p)", "p[0] as p50_bytes", "p[1] as p99_bytes", "p[2] as p999_bytes")
+    )
+
+
+def daily_record_sketches(messages: DataFrame) -> DataFrame:
+    """One summary per arrival day: its row count and a sketch of its record ids."""
+    return messages.groupBy(utc_day(F.col("arrived_at")).alias("arrival_day")).agg(
+        F.count("*").alias("n_rows"),
+        F.hll_sketch_agg("record_id", DISTINCT_REGISTER_BITS).alias("sketch"),
+    )
+
+
+def distinct_records_to_date(summaries: DataFrame) -> DataFrame:
+    """Distinct records per day and to date, from stored summaries. A day may have several."""
+    days = summaries.groupBy("arrival_day").agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
+    )
+    # The window has one row per calendar day, however much traffic there is.
+    to_date = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "arrival_day",
+        "n_rows",
+        F.hll_sketch_estimate("sketch").alias("distinct_records"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(to_date)).alias("distinct_to_date"),
+    )
+
+
+def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    """The non-null values that make up ``share`` of the rows or more, with estimated counts.
+
+    None below half that share is reported, and counts are off by at most a tenth of it.
+    """
+    cut = 0.75 * share
+    n_tracked = math.ceil(10 * FREQUENT_ITEMS_ERROR / share)
+    top = F.call_function("approx_top_k", value, F.lit(math.ceil(2 / share)), F.lit(n_tracked))
+    return (
+        rows.filter(value.isNotNull())
+        .agg(top.alias("top"), F.count("*").alias("n_total"))
+        .select(F.inline("top").alias("value", "approx_count"), "n_total")
+        .filter(F.col("approx_count") >= F.col("n_total") * cut)
+    )

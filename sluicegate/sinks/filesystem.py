@@ -1,0 +1,52 @@
+"""The few file operations that tables need, on whichever file system a path names."""
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system of ``root``, reached with the session's own configuration."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names in ``folder``, sorted; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+
+    def count(self, folder: str) -> int:
+        """The number of entries in ``folder``."""
+        return len(self._fs.listStatus(self._path(folder)))
+
+    def make_folder(self, path: str) -> str:
+        """Create a folder if it is missing, and return its full URI."""
+        folder = self._fs.makeQualified(self._path(path))
+        self._fs.mkdirs(folder)
+        return folder.toUri().toString()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file. Fails if it exists."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def rename(self, source: str, destination: str) -> None:
+        """Move a file or folder to a name that is free."""
+        if self.exists(destination):
+            raise FileExistsError(destination)
+        if not self._fs.rename(self._path(source), self._path(destination)):
+            raise OSError(f"Could not rename {source} to {destination}")

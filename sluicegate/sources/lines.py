@@ -1,0 +1,104 @@
+"""Cutting files into numbered lines, byte for byte.
+
+A line ends at LF, and one CR before that LF belongs to the line end. Small files are cut inside one
+task each. Large ones are read in blocks by many tasks, and their lines numbered by counting first.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sluicegate.session import materialize
+
+# Files up to this size are read whole.
+WHOLE_FILE_BYTES = 64 * 1024**2
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+_LINE = ("path", "modified_at", "line_no", "content", "bigint(length(content)) as size_bytes")
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """The lines of the files whose content was read."""
+    # Latin-1 maps bytes to characters one to one, so invalid UTF-8 comes through the split unchanged.
+    lines = F.split(F.decode("content", "ISO-8859-1"), r"\r?\n")
+    return (
+        files.select("path", "modified_at", F.posexplode(lines).alias("index", "line"))
+        .withColumns(
+            {"line_no": F.col("index").cast("long") + 1, "content": F.encode("line", "ISO-8859-1")}
+        )
+        .selectExpr(*_LINE)
+    )
+
+
+def unread_paths(files: DataFrame) -> list[str]:
+    """The files that were too large to be read whole. There is at most one per 64 MB of input."""
+    return [row.path for row in files.filter(F.col("size_bytes") > WHOLE_FILE_BYTES).select("path").collect()]
+
+
+def read_large_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of files of any size, with ``line_end`` holding the bytes that ended each.
+
+    The files are read twice, and never shuffled: once to count the lines of each block, and once to
+    number each line from its block's start.
+    """
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    block = ["uri", "block_start", "block_length"]
+    raw = spark.read.text(literal_paths, lineSep="\n").selectExpr(
+        "_metadata.file_path as uri",
+        "_metadata.file_block_start as block_start",
+        "_metadata.file_block_length as block_length",
+        "_metadata.file_size as file_size",
+        "_metadata.file_modification_time as modified_at",
+        "binary(value) as line",
+        "monotonically_increasing_id() as row_id",
+    )
+    counts = raw.groupBy(*block, "file_size").agg(
+        F.min("row_id").alias("first_row_id"),
+        F.count("*").alias("n_lines"),
+        F.sum(F.length("line").cast("long") + 1).alias("n_bytes"),
+    )
+    whole_file = Window.partitionBy("uri")
+    so_far = whole_file.orderBy("block_start")
+    # The reader drops a leading byte order mark and says nothing of a last LF. The sizes tell both.
+    unseen_bytes = F.col("file_size") - F.sum("n_bytes").over(whole_file)
+    blocks = counts.select(
+        *block,
+        "first_row_id",
+        "n_lines",
+        (F.sum("n_lines").over(so_far) - F.col("n_lines")).alias("lines_before"),
+        F.sum("n_lines").over(whole_file).alias("last_line_no"),
+        (unseen_bytes > 0).alias("had_mark"),
+        unseen_bytes.isin(0, len(BYTE_ORDER_MARK)).alias("has_last_end"),
+    )
+    index = F.col("row_id") - F.col("first_row_id")
+    line_no = F.when(index.between(0, F.col("n_lines") - 1), F.col("lines_before") + index + 1).otherwise(
+        F.raise_error("The files were cut into different blocks on the second read")
+    )
+    marked = F.when(F.expr("had_mark and line_no = 1"), F.concat(F.lit(BYTE_ORDER_MARK), "line"))
+    return (
+        raw.join(materialize(blocks, "line-counts"), block, "left")
+        .withColumn("line_no", line_no)
+        .withColumns(
+            {
+                "path": F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))),
+                "line": F.coalesce(marked, "line"),
+                "line_end": F.expr(
+                    "case when line_no = last_line_no and not has_last_end then X''"
+                    " when endswith(line, X'0D') then X'0D0A' else X'0A' end"
+                ),
+            }
+        )
+        .withColumn(
+            "content", F.expr("if(line_end = X'0D0A', substr(line, 1, length(line) - 1), line)")
+        )
+        .selectExpr(*_LINE, "line_end")
+    )
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """``path``, ``modified_at``, ``line_no`` from 1, ``content`` and ``size_bytes`` of every line."""
+    lines = split_lines(files)
+    if large := unread_paths(files):
+        lines = lines.unionByName(read_large_lines(files.sparkSession, large).drop("line_end"))
+    return lines
