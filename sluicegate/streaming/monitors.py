@@ -186,7 +186,7 @@ class LaneStatus(Monitor):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.channels = UpsertTable(spark, f"{folder}/channels", CHANNEL_KEY).create(
-            "stream_id bigint, channel_id bigint, last_row struct<seq:bigint,logged_at:timestamp>, "
+            "stream_id bigint, channel_id bigint, last_seq bigint, last_seen_at timestamp, "
             "open_seq bigint, down_seq bigint, last_sent bigint, last_acked bigint"
         )
 
@@ -195,7 +195,8 @@ class LaneStatus(Monitor):
             return F.max(F.when(F.col("kind") == kind, F.col("seq")))
 
         return stream.groupBy(*CHANNEL_KEY).agg(
-            F.max(F.struct("seq", "logged_at")).alias("last_row"),
+            F.max("seq").alias("last_seq"),
+            F.max_by("logged_at", "seq").alias("last_seen_at"),
             last_seq_of(Kind.OPEN).alias("open_seq"),
             last_seq_of(Kind.DOWN).alias("down_seq"),
             F.max(offset_of(Kind.SEND)).alias("last_sent"),
@@ -209,7 +210,8 @@ class LaneStatus(Monitor):
             self.channels.read(changed.select("stream_id"))
             .groupBy("stream_id")
             .agg(
-                F.max("last_row").alias("last_row"),
+                F.max("last_seq").alias("last_seq"),
+                F.max_by("last_seen_at", "last_seq").alias("last_seen_at"),
                 F.max("open_seq").alias("open_seq"),
                 F.max("down_seq").alias("down_seq"),
                 F.expr(f"max_by({channel}, open_seq) as channel"),
@@ -217,8 +219,8 @@ class LaneStatus(Monitor):
         )
         status = lanes.selectExpr(
             "stream_id",
-            "last_row.seq as last_seq",
-            "last_row.logged_at as last_seen_at",
+            "last_seq",
+            "last_seen_at",
             f"case greatest(open_seq, down_seq) when open_seq then '{Kind.OPEN}'"
             f" when down_seq then '{Kind.DOWN}' end as lane_state",
             "channel.channel_id",
