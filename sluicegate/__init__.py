@@ -1,0 +1,84 @@
+"""Validated JSON ingestion into tables on Apache Spark, with routing and delivery accounting."""
+
+from sluicegate.failures import NonRetriableError
+from sluicegate.operators.acks import reconcile_acks
+from sluicegate.operators.backlog import inflight_backlog
+from sluicegate.operators.batching import assign_batches, batch_offsets, batch_verdict
+from sluicegate.operators.conversion import convert_to_json
+from sluicegate.operators.errors import classify_errors, pending_errors
+from sluicegate.operators.latency import delivery_stats
+from sluicegate.operators.outages import route_outages
+from sluicegate.operators.redelivery import drop_redelivered
+from sluicegate.operators.routing import requeue, route
+from sluicegate.operators.screening import decode_utf8, json_shape_gate, screen, size_guard
+from sluicegate.operators.validation import (
+    explode_arrays,
+    json_wellformed,
+    schema_check,
+    to_rows,
+    validate,
+)
+from sluicegate.outcomes import Reason, Route
+from sluicegate.settings import IngestSettings, RecoveryPolicy, RetryPolicy, SettingsError
+from sluicegate.sinks.ingestion import ingest, ingest_whole_batches
+from sluicegate.sinks.maintenance import replay_dead_letters
+from sluicegate.sinks.merge import merge_messages
+from sluicegate.sinks.sink import Sink, write_audit_log, write_dead_letters
+from sluicegate.sinks.tables import CatalogTable, FolderTable, open_table
+from sluicegate.sources.broker import from_kafka_records
+from sluicegate.sources.csv_files import read_csv_messages
+from sluicegate.sources.files import read_messages, stream_messages, stream_table
+from sluicegate.sources.syslog import from_syslog_lines
+from sluicegate.sources.xml_files import read_xml_messages
+from sluicegate.streaming.ingestion import ingest_stream, resume_ingest
+
+__all__ = [
+    "CatalogTable",
+    "FolderTable",
+    "IngestSettings",
+    "NonRetriableError",
+    "Reason",
+    "RecoveryPolicy",
+    "RetryPolicy",
+    "Route",
+    "SettingsError",
+    "Sink",
+    "assign_batches",
+    "batch_offsets",
+    "batch_verdict",
+    "classify_errors",
+    "convert_to_json",
+    "decode_utf8",
+    "delivery_stats",
+    "drop_redelivered",
+    "explode_arrays",
+    "from_kafka_records",
+    "from_syslog_lines",
+    "inflight_backlog",
+    "ingest",
+    "ingest_stream",
+    "ingest_whole_batches",
+    "json_shape_gate",
+    "json_wellformed",
+    "merge_messages",
+    "open_table",
+    "pending_errors",
+    "read_csv_messages",
+    "read_messages",
+    "read_xml_messages",
+    "reconcile_acks",
+    "replay_dead_letters",
+    "requeue",
+    "resume_ingest",
+    "route",
+    "route_outages",
+    "schema_check",
+    "screen",
+    "size_guard",
+    "stream_messages",
+    "stream_table",
+    "to_rows",
+    "validate",
+    "write_audit_log",
+    "write_dead_letters",
+]

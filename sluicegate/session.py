@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. The library works with any other session too."""
     builder = SparkSession.builder.appName("sluicegate")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return builder.config(map=defaults | (config or {})).getOrCreate()
+    return builder.config(map=SESSION_DEFAULTS | (config or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
