@@ -23,6 +23,7 @@ from sluicegate.settings import IngestSettings, RecoveryPolicy, RetryPolicy, Set
 from sluicegate.sinks.ingestion import ingest, ingest_whole_batches
 from sluicegate.sinks.maintenance import replay_dead_letters
 from sluicegate.sinks.merge import merge_messages
+from sluicegate.sinks.retries import retry_waiting
 from sluicegate.sinks.sink import Sink, write_audit_log, write_dead_letters
 from sluicegate.sinks.tables import CatalogTable, FolderTable, open_table
 from sluicegate.sources.broker import from_kafka_records
@@ -70,6 +71,7 @@ __all__ = [
     "replay_dead_letters",
     "requeue",
     "resume_ingest",
+    "retry_waiting",
     "route",
     "route_outages",
     "schema_check",

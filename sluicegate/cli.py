@@ -1,4 +1,4 @@
-"""The command line: ingest a folder, watch one, replay dead letters or run a ready-made job."""
+"""The command line: ingest a folder, watch one, offer failed messages again or run a ready-made job."""
 
 import argparse
 import inspect
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicegate.failures import NonRetriableError
 from sluicegate.plans import all_jobs
 from sluicegate.session import build_session
-from sluicegate.settings import IngestSettings, SettingsError
-from sluicegate.sinks.ingestion import ingest
+from sluicegate.settings import IngestSettings, RetryPolicy, SettingsError
+from sluicegate.sinks.ingestion import ingest, ingest_whole_batches
 from sluicegate.sinks.maintenance import replay_dead_letters
+from sluicegate.sinks.retries import retry_waiting
 from sluicegate.sinks.sink import Sink
 from sluicegate.sinks.tables import FolderTable, open_table
 from sluicegate.sources.csv_files import read_csv_messages
@@ -23,7 +24,10 @@ from sluicegate.streaming.runner import run_with_recovery
 
 def _settings(args: argparse.Namespace) -> IngestSettings:
     return IngestSettings.from_text(
-        max_size=args.max_size, unknown_fields=args.unknown_fields, split_arrays=args.split_arrays
+        batch_size=getattr(args, "whole_batches", None),
+        max_size=args.max_size,
+        unknown_fields=args.unknown_fields,
+        split_arrays=args.split_arrays,
     )
 
 
@@ -52,7 +56,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
             messages = read_xml_messages(spark, args.source, args.record_tag, pattern)
         case _:
             messages = spark.read.parquet(args.source)
-    ingest(messages, sink, settings, args.commit_id)
+    load = ingest_whole_batches if args.whole_batches else ingest
+    load(messages, sink, settings, args.commit_id)
     _show_routes(sink.outcomes())
 
 
@@ -70,6 +75,12 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_routes(replay_dead_letters(_sink(spark, args), _settings(args)))
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    sink = _sink(spark, args)
+    retry_waiting(sink, _settings(args), RetryPolicy(max_attempts=args.max_attempts))
+    _show_routes(sink.outcomes())
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     writes = "output_dir" in inspect.signature(job).parameters
@@ -98,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", required=True, choices=["json", "jsonl", "csv", "xml", "parquet"])
     command.add_argument("--pattern", help="glob for file names (default: *.FORMAT)")
     command.add_argument("--record-tag", default="event", help="the XML element of one record")
+    command.add_argument("--whole-batches", metavar="SIZE", help="store batches whole or not at all")
     command.add_argument("--commit-id", help="a name for this load; repeating it adds nothing")
     command.set_defaults(action=_ingest)
 
@@ -110,6 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("replay", parents=[sink], help="offer the dead letters again")
     command.set_defaults(action=_replay)
 
+    command = commands.add_parser("retry", parents=[sink], help="offer the waiting messages again")
+    command.add_argument("--max-attempts", type=int, default=RetryPolicy.max_attempts)
+    command.set_defaults(action=_retry)
+
     command = commands.add_parser("run", help="run a ready-made job on a folder of tables")
     command.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="see the jobs command")
     command.add_argument("data_dir")

@@ -1,6 +1,14 @@
-"""The few file operations that tables need, on whichever file system a path names."""
+"""The few file operations that tables and sources need, on whichever file system a path names."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(files: DataFrame) -> DataFrame:
+    """``files.inputFiles()`` as a column ``uri``, without a call into the JVM for every name."""
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
 
 
 class FileSystem:

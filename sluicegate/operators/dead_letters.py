@@ -23,7 +23,7 @@ SHAPE_DAMAGE = {
     "xml": r"(?s)\A\s*+<.*>\s*+\z",
     "bare_json_value": r'(?s)\A\s*+(?:".*"|-?[\d.]++|true|false|null)\s*+\z',
     "binary": r"[\x00-\x08\x0E-\x1F\x{FFFD}]",
-    "csv": r"\A[^, ]*+(?:,[^,]*+){2}",
+    "csv": r"\A[^, ]*+(?:,(?! )[^,]*+){2}",
 }
 
 JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'

@@ -155,7 +155,9 @@ def _scan_in_slices(
     ).filter(F.col("_n_slices") > 1)
 
     window = Window.partitionBy(*group).orderBy(*order)
-    own = sliced.withColumns({name: _over(column, window) for name, column in columns.items()})
+    own = sliced.repartitionById(n_slices, "_slice").withColumns(
+        {name: _over(column, window) for name, column in columns.items()}
+    )
     same_group = reduce(and_, (F.col(n).eqNullSafe(F.col(f"_carry_key_{n}")) for n in group))
     # Only the first and last key of a slice can reach into another: at most two rows per slice.
     return (

@@ -4,29 +4,27 @@ Every operator here combines copies before the shuffle, so a message that was re
 still reaches its task as one row per input partition.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicegate.functions.names import all_columns
 from sluicegate.schemas import MESSAGE_KEY
 
 
+def _lowest_attempt(messages: DataFrame, *keys: str) -> DataFrame:
+    # Spark runs a filter on the first rank before the shuffle as well as after it.
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("attempt"))
+    return messages.withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
+
+
 def drop_copies(messages: DataFrame) -> DataFrame:
     """One row per ``record_id`` and ``attempt``. Rows that agree in both are copies."""
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    return _lowest_attempt(messages, *MESSAGE_KEY)
 
 
 def first_attempts(messages: DataFrame) -> DataFrame:
-    """Each record's row with the lowest attempt, and ``n_copies``, the number of rows it had.
-
-    All columns are shuffled, so select what is needed first.
-    """
-    others = F.struct(*(name for name in messages.columns if name != "record_id"))
-    return (
-        messages.groupBy("record_id")
-        .agg(F.min_by(others, "attempt").alias("_first"), F.count("*").alias("n_copies"))
-        .select("record_id", "_first.*", "n_copies")
-    )
+    """Each record's row with the lowest attempt."""
+    return _lowest_attempt(messages, "record_id")
 
 
 def drop_redelivered(
@@ -39,7 +37,7 @@ def drop_redelivered(
     whose ``arrived_at`` lags by more are then dropped as late.
     """
     if not messages.isStreaming:
-        once = first_attempts(messages).select(messages.columns)
+        once = first_attempts(messages)
     elif within:
         once = messages.withWatermark("arrived_at", within)
         once = once.dropDuplicatesWithinWatermark(["record_id"])

@@ -113,41 +113,38 @@ def explode_arrays(messages: DataFrame) -> DataFrame:
 
 def _names_where(flags: dict[str, Column], nothing: Column) -> Column:
     """The names whose flag is set, in code point order."""
-    return F.concat(*(F.when(flags[n], F.array(F.lit(n))).otherwise(nothing) for n in sorted(flags)))
+    picks = (F.when(flags[name], F.array(F.lit(name))).otherwise(nothing) for name in sorted(flags))
+    return F.concat(*picks)
 
 
 @lru_cache(maxsize=64)
 def _schema_steps(schema_json: str, reject_unknown: bool) -> Steps:
     schema = StructType.fromJson(json.loads(schema_json))
-    names = schema.fieldNames()
     fields, reason = F.col("fields"), F.col("reason")
-    values = {name: fields[name] for name in names}
-    typed = {f.name: coercion.convert(values[f.name], f.dataType) for f in schema}
-    mismatched = {
-        f.name: coercion.is_mismatch(values[f.name], f.dataType, typed[f.name]) for f in schema
-    }
-    missing = {
-        f.name: coercion.lacks_required(values[f.name], f.dataType, f.nullable) for f in schema
-    }
     nothing = F.array().cast("array<string>")
-    unknown = F.filter(F.map_keys(fields), lambda key: ~key.isin(names))
-
-    findings = {
-        "unknown_fields": F.coalesce(F.sort_array(unknown), nothing),
-        "_mismatched": _names_where(mismatched, nothing),
-        "_missing": _names_where(missing, nothing),
-        "row": F.struct(*(typed[name].alias(name) for name in names)),
-    }
+
+    conversions, typed, mismatched, missing = {}, [], {}, {}
+    for index, field in enumerate(schema):
+        value, converted = fields[field.name], F.col(f"_typed_{index}")
+        conversions[f"_typed_{index}"] = coercion.convert(value, field.dataType)
+        typed.append(converted.alias(field.name))
+        mismatched[field.name] = coercion.is_mismatch(value, field.dataType, converted)
+        missing[field.name] = coercion.lacks_required(value, field.dataType, field.nullable)
+    # The lambda also keeps the conversions out of the fused code of the parse. Together they would
+    # pass the size of method above which the JVM stops compiling, and run at half the speed.
+    unknown = F.filter(F.map_keys(fields), lambda key: ~key.isin(schema.names))
+
     causes = {Reason.TYPE_MISMATCH: "_mismatched", Reason.MISSING_REQUIRED: "_missing"}
     if reject_unknown:
         causes = {Reason.UNKNOWN_FIELD: "unknown_fields"} | causes
-    fault = F.coalesce(*(F.when(F.size(column) > 0, fault) for fault, column in causes.items()))
+    faults = [F.when(F.size(column) > 0, fault) for fault, column in causes.items()]
     culprits = [F.when(reason == fault, F.col(column)) for fault, column in causes.items()]
     return (
-        findings,
-        {"reason": F.coalesce(reason, fault)},
+        conversions | {"unknown_fields": F.coalesce(F.sort_array(unknown), nothing)},
+        {"_mismatched": _names_where(mismatched, nothing), "_missing": _names_where(missing, nothing)},
+        {"reason": F.coalesce(reason, *faults)},
         _evaluated_once("reason"),
-        {"bad_fields": F.coalesce(*culprits, nothing), "row": F.when(reason.isNull(), F.col("row"))},
+        {"bad_fields": F.coalesce(*culprits, nothing), "row": F.when(reason.isNull(), F.struct(*typed))},
     )
 
 
@@ -166,7 +163,8 @@ def schema_check(
     """
     records = messages if "fields" in messages.columns else parse_records(messages)
     steps = _schema_steps(schema.json(), unknown_fields == "reject")
-    return _apply(records, steps).drop("fields", "_mismatched", "_missing")
+    typed = (f"_typed_{index}" for index in range(len(schema)))
+    return _apply(records, steps).drop("fields", "_mismatched", "_missing", *typed)
 
 
 def validate(

@@ -16,11 +16,18 @@ from sluicegate.operators.redelivery import drop_copies
 from sluicegate.operators.sink_events import sink_events
 from sluicegate.operators.validation import validate
 from sluicegate.schemas import DELIVERY_LOG, MESSAGE_KEY
+from sluicegate.session import cached
 from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
 from sluicegate.sinks.sink import Sink
 from sluicegate.sinks.tables import FolderTable, new_commit_id
 
 
+def _deliver(validated: DataFrame, sink: Sink, commit_id: str | None) -> DataFrame:
+    if commit_id:
+        return sink.deliver(validated, commit_id)
+    return sink.deliver_or_divert(validated, new_commit_id())
+
+
 def ingest(
     messages: DataFrame,
     sink: Sink,
@@ -29,10 +36,14 @@ def ingest(
 ) -> DataFrame:
     """Check each message against the target's schema, append the sound ones and route all.
 
-    No message affects another, and the way to the target has no shuffle. Returns the messages with
-    ``route``, ``reason`` and typed ``row``. See :meth:`Sink.deliver` for ``commit_id``.
+    No message affects another, and the way to the target has no shuffle. If the target cannot be
+    written, the sound messages are routed to ``retry`` or ``failure``. With a ``commit_id`` the
+    error is raised instead, and repeating the call completes the load without doubling anything.
+
+    Returns the messages with ``route``, ``reason`` and typed ``row``. An action on that result checks
+    them anew, so prefer :meth:`Sink.outcomes` for large reports.
     """
-    return sink.deliver(validate(messages, sink.record_schema(), settings), commit_id).routed
+    return _deliver(validate(messages, sink.record_schema(), settings), sink, commit_id)
 
 
 def ingest_whole_batches(
@@ -54,7 +65,7 @@ def ingest_whole_batches(
     decided = drop_copies(messages).join(
         verdicts.select(*MESSAGE_KEY, "batch_no", "reason"), list(MESSAGE_KEY)
     )
-    return sink.deliver(validate(decided, schema, settings), commit_id).routed
+    return _deliver(validate(decided, schema, settings), sink, commit_id)
 
 
 def ingest_with_delivery_log(
@@ -67,12 +78,9 @@ def ingest_with_delivery_log(
     """
     commit_id = new_commit_id()
     batched = assign_batches(messages, settings.batch_size)
-    routed = sink.open(validate(batched, sink.record_schema(), settings)).persist()
-    try:
+    with cached(sink.open(validate(batched, sink.record_schema(), settings))) as routed:
         sent_at = F.lit(datetime.now(UTC))
         acked_at = F.lit(sink.store(routed, commit_id))
         earlier = delivery_log.create(DELIVERY_LOG).read()
         split = has_hot_key(messages, "stream_id")
         delivery_log.append(sink_events(routed, earlier, sent_at, acked_at, split), commit_id)
-    finally:
-        routed.unpersist()

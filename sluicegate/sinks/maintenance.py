@@ -1,7 +1,5 @@
 """Jobs that an operator runs on what the sink has stored."""
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from sluicegate.outcomes import Reason
 from sluicegate.schemas import BATCH_LEDGER
 from sluicegate.session import materialize
 from sluicegate.settings import DEFAULTS, IngestSettings
-from sluicegate.sinks.sink import Sink
+from sluicegate.sinks.sink import Sink, write_audit_log
 from sluicegate.sinks.tables import FolderTable
 
 
@@ -39,12 +37,6 @@ def extend_ledger(
     ledger.append(next_ledger_entries(messages, ledger.create(BATCH_LEDGER).read(), settings))
 
 
-def _replay_commit_id(sink: Sink, settings: IngestSettings) -> str:
-    """The same id for as long as the same letters meet the same table."""
-    state = (sink.dead_letters.commit_ids(), sink.target.schema.json(), settings)
-    return "replay-" + hashlib.sha256(repr(state).encode()).hexdigest()[:32]
-
-
 def replay_dead_letters(sink: Sink, settings: IngestSettings = DEFAULTS) -> DataFrame:
     """Offer the sink its dead letters again, as after a fix to the schema or to permissions.
 
@@ -60,8 +52,10 @@ def replay_dead_letters(sink: Sink, settings: IngestSettings = DEFAULTS) -> Data
     validated = validate(letters.drop("bad_fields"), sink.record_schema(), settings)
     replayed = materialize(with_route(validated), "replay")
 
-    sound = replayed.filter("reason is null")
-    sink.target.append(sound.select(*sink.keep, "row.*"), _replay_commit_id(sink, settings))
+    commit_id = sink.dead_letters.fingerprint(sink.target.schema.json(), settings)
+    sink.target.append(replayed.filter("reason is null").select(*sink.keep, "row.*"), commit_id)
+    if sink.audit_log:
+        write_audit_log(replayed.drop("reason_before", "failed_at"), sink.audit_log, commit_id)
     still_failing = replayed.filter("reason is not null").select(sink.dead_letters.schema.names)
     sink.dead_letters.replace(still_failing.hint("rebalance", "reason"))
     return replayed.drop("content")

@@ -1,11 +1,13 @@
 """Ingesting each record at most once, across retries and across runs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicegate.operators.redelivery import first_attempts
 from sluicegate.operators.validation import validate
-from sluicegate.session import materialize
+from sluicegate.session import cached, materialize
 from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
 from sluicegate.sinks.sink import Sink
 from sluicegate.sinks.tables import Table, new_commit_id
@@ -13,19 +15,17 @@ from sluicegate.sinks.tables import Table, new_commit_id
 ALREADY_DELIVERED = "already_delivered"
 INSERTED = "inserted"
 
+_FLAGS = ["receipted", "stored", "dead"]
+
 
 def _known_records(sink: Sink, receipts: Table) -> DataFrame:
     """The ids that earlier runs have dealt with, and the stores in which each is found."""
     stores = {"receipted": receipts, "stored": sink.target}
     if sink.dead_letters.exists():
         stores["dead"] = sink.dead_letters
-    first, *others = (
-        table.read().select("record_id", F.lit(name).alias("store")) for name, table in stores.items()
-    )
-    for other in others:
-        first = first.unionByName(other)
-    flags = [F.max(F.col("store") == name).alias(name) for name in ("receipted", "stored", "dead")]
-    return first.groupBy("record_id").agg(*flags)
+    found = [table.read().select("record_id", F.lit(name).alias("store")) for name, table in stores.items()]
+    flags = [F.max(F.col("store") == name).alias(name) for name in _FLAGS]
+    return reduce(DataFrame.unionByName, found).groupBy("record_id").agg(*flags)
 
 
 def merge_messages(
@@ -39,24 +39,22 @@ def merge_messages(
     """
     if "record_id" not in sink.keep:
         raise SettingsError("Merging needs a sink whose target keeps record_id")
-    flags = ["receipted", "stored", "dead"]
+    copies = messages.groupBy("record_id").agg(F.count("*").alias("n_copies"))
     records = (
         first_attempts(messages)
+        .join(copies, "record_id")
         .join(_known_records(sink, receipts), "record_id", "left")
-        .fillna(False, flags)
+        .fillna(False, _FLAGS)
         .withColumn("reason", F.when(F.expr("receipted or stored"), ALREADY_DELIVERED))
     )
-    checked = validate(records, sink.record_schema(), settings).persist()
-    try:
+    with cached(validate(records, sink.record_schema(), settings)) as checked:
         outcome = F.coalesce("reason", F.lit(INSERTED)).alias("outcome")
         report = materialize(checked.select("record_id", "attempt", "n_copies", outcome), "merge")
         new = checked.filter("reason is null or not (receipted or stored or dead)")
         owed_receipts = checked.filter("reason is null or (stored and not receipted)")
-        routed = sink.open(new.drop(*flags, "n_copies"))
+        routed = sink.open(new.drop(*_FLAGS, "n_copies"))
         if not new.isEmpty():
             sink.store(routed, new_commit_id())
         if not owed_receipts.isEmpty():
             receipts.append(owed_receipts.select("record_id", F.now().alias("delivered_at")))
-    finally:
-        checked.unpersist()
     return report

@@ -1,4 +1,4 @@
-"""The retry loop: offering messages again until their lane is up or they are out of attempts."""
+"""Retry loops: offering messages again until they get through or are out of attempts."""
 
 from dataclasses import replace
 
@@ -9,7 +9,9 @@ from sluicegate.functions.times import add_millis
 from sluicegate.operators.ordered import has_hot_key
 from sluicegate.operators.outages import with_lane_state
 from sluicegate.operators.redelivery import drop_redelivered
-from sluicegate.outcomes import Kind, Reason
+from sluicegate.operators.routing import requeue
+from sluicegate.operators.validation import validate
+from sluicegate.outcomes import Kind, Reason, Route
 from sluicegate.session import work_folder
 from sluicegate.settings import (
     DEFAULT_RETRY,
@@ -19,7 +21,7 @@ from sluicegate.settings import (
     SettingsError,
 )
 from sluicegate.sinks.ingestion import ingest
-from sluicegate.sinks.sink import Sink
+from sluicegate.sinks.sink import Sink, write_dead_letters
 from sluicegate.sinks.tables import FolderTable, new_commit_id
 
 _TICKET = ("record_id", "attempt", "stream_id", "arrived_at")
@@ -90,3 +92,26 @@ def ingest_with_retries(
     if retry_queue.exists():
         fed_back = _last_offer(retry_queue.read(), log, policy, split)
         ingest(fed_back, sink, settings, f"{commit_id}-again")
+
+
+def retry_waiting(
+    sink: Sink, settings: IngestSettings = DEFAULTS, policy: RetryPolicy = DEFAULT_RETRY
+) -> None:
+    """Offer the sink the messages that a transient failure has left in its ``waiting`` store.
+
+    Each counts one more attempt. Those that meet another transient failure stay in the store, and
+    those that are out of attempts become dead letters.
+    """
+    if not sink.waiting.exists():
+        return
+    spark = sink.waiting.spark
+    commit_id = sink.waiting.fingerprint()
+    waiting = sink.waiting.read()
+    again, exhausted = requeue(waiting, policy)
+    write_dead_letters(exhausted, sink.dead_letters, f"{commit_id}-exhausted")
+
+    bounced = FolderTable(spark, work_folder(spark, "retry-queue")).create(waiting.schema)
+    validated = validate(again, sink.record_schema(), settings)
+    replace(sink, waiting=bounced).deliver_or_divert(validated, commit_id)
+    held = waiting.filter(F.col("route") != Route.RETRY)
+    sink.waiting.replace(held.unionByName(bounced.read()))

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 from sluicegate.failures import WRITE_ERRORS, is_retriable
 from sluicegate.operators.routing import with_route
 from sluicegate.outcomes import Reason, Route
-from sluicegate.sinks.tables import FolderTable, Table, new_commit_id
+from sluicegate.session import cached, run_together
+from sluicegate.sinks.tables import FolderTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -47,21 +49,6 @@ def write_audit_log(routed: DataFrame, table: FolderTable, commit_id: str | None
     table.create(entries.schema).append(entries, commit_id)
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The result of offering messages to a sink.
-
-    Attributes:
-        routed: The messages with their ``route`` and ``reason``. An action on it checks them anew.
-        sent_at: When the write to the target began.
-        confirmed_at: When that write was committed; ``None`` if it failed.
-    """
-
-    routed: DataFrame
-    sent_at: datetime
-    confirmed_at: datetime | None
-
-
 @dataclass(frozen=True)
 class Sink:
     """Where checked messages go.
@@ -127,36 +114,41 @@ class Sink:
         self._account_for(routed, commit_id)
         return confirmed_at
 
-    def deliver(self, validated: DataFrame, commit_id: str | None = None) -> Delivery:
-        """Append the sound messages to the target and account for all of them.
+    def deliver(self, validated: DataFrame, commit_id: str) -> DataFrame:
+        """Append the sound messages to the target, account for all, and return them with a ``route``.
 
-        If the target cannot be written, the sound messages are routed to ``retry`` when the cause is
-        transient and to ``failure`` when it is not. A caller that passes a ``commit_id`` means to
-        repeat the call instead, and gets the error.
+        A failed write is raised, for the caller to repeat the call with the same id.
         """
-        sent_at = datetime.now(UTC)
-        commit = commit_id or new_commit_id()
-        routed = self.open(validated).persist()
-        try:
+        with cached(self.open(validated)) as routed:
+            self.store(routed, commit_id)
+        return with_route(validated)
+
+    def deliver_or_divert(self, validated: DataFrame, commit_id: str) -> DataFrame:
+        """Like :meth:`deliver`, but if the target cannot be written, route its messages elsewhere.
+
+        They go to ``retry`` when the cause is transient, and to ``failure`` when it is not.
+        """
+        with cached(self.open(validated)) as routed:
             try:
-                self._append_rows(routed, commit)
+                self._append_rows(routed, commit_id)
             except WRITE_ERRORS as error:
-                if commit_id:
-                    raise
-                return Delivery(self._divert(validated, error, commit), sent_at, None)
-            confirmed_at = datetime.now(UTC)
-            self._account_for(routed, commit)
-        finally:
-            routed.unpersist()
-        return Delivery(with_route(validated), sent_at, confirmed_at)
+                return self._divert(validated, error, f"{commit_id}-diverted")
+            self._account_for(routed, commit_id)
+        return with_route(validated)
 
     def _append_rows(self, routed: DataFrame, commit_id: str) -> None:
         self.target.append(routed.filter(_DELIVERED).select(*self.keep, "row.*"), commit_id)
 
     def _account_for(self, routed: DataFrame, commit_id: str) -> None:
-        write_dead_letters(routed, self.dead_letters, commit_id)
+        writes = [
+            partial(write_dead_letters, routed, self.dead_letters, commit_id),
+            partial(self._write_waiting, routed, commit_id),
+        ]
         if self.audit_log:
-            write_audit_log(routed, self.audit_log, commit_id)
+            writes.append(partial(write_audit_log, routed, self.audit_log, commit_id))
+        run_together(routed.sparkSession, *writes)
+
+    def _write_waiting(self, routed: DataFrame, commit_id: str) -> None:
         waiting = _waiting_messages(routed)
         if waiting.count():
             self.waiting.create(waiting.schema).append(waiting, commit_id)

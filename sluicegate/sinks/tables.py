@@ -4,6 +4,7 @@ Every append carries a commit id, and appending the same id again does nothing.
 stream replay a micro-batch, or an operator rerun a job, without doubling rows.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sluicegate.failures import NonRetriableError
 from sluicegate.functions.names import column_named
 from sluicegate.settings import SettingsError
-from sluicegate.sinks.filesystem import FileSystem
+from sluicegate.filesystem import FileSystem
 
 COMMIT_COLUMN = "commit_id"
 
@@ -122,6 +123,10 @@ class FolderTable:
         names = self._files.names(self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def fingerprint(self, *context: object) -> str:
+        """A commit id for work on this table: the same while its commits and ``context`` are."""
+        return hashlib.sha256(repr((self.commit_ids(), context)).encode()).hexdigest()[:32]
+
     def has_commit(self, commit_id: str) -> bool:
         return self._files.exists(self._commit_folder(commit_id))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluicegate.sinks.filesystem import FileSystem
+from sluicegate.filesystem import FileSystem
 from sluicegate.sinks.tables import FolderTable
 
 

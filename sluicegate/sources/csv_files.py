@@ -14,7 +14,7 @@ from sluicegate.functions.json_text import to_json_text
 from sluicegate.operators.ordered import running_sum, scan
 from sluicegate.outcomes import Reason
 from sluicegate.sources.files import file_messages, read_files
-from sluicegate.sources.lines import read_large_lines, unread_paths
+from sluicegate.sources.lines import WHOLE_FILE_BYTES, read_large_lines, unread_paths
 
 RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
@@ -72,13 +72,18 @@ def from_csv_records(records: DataFrame, columns: Sequence[str], record: str = "
 
 
 def read_csv_messages(
-    spark: SparkSession, folder: str, columns: Sequence[str], pattern: str = "*.csv"
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    pattern: str = "*.csv",
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """One message per record, with its ``path`` and its ``record_no`` from 1.
 
-    Empty lines are skipped, and so is each file's first record, the header.
+    Empty lines are skipped, and so is each file's first record, the header. Files above
+    ``whole_file_bytes`` are read in blocks, by many tasks.
     """
-    files = read_files(spark, folder, pattern, include_empty=False)
+    files = read_files(spark, folder, pattern, whole_file_bytes, include_empty=False)
     records = _small_records(files).withColumn("record_no", F.col("record_no").cast("long"))
     if large := unread_paths(files):
         records = records.unionByName(_large_records(spark, large))

@@ -1,5 +1,7 @@
 """The form that every source gives its messages."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,9 @@ def as_messages(
 
 def merge_sources(**sources: DataFrame) -> DataFrame:
     """Several sources as one queue, with each argument's name as ``source`` and ids as text."""
-    first, *others = (
-        messages.select(F.lit(name).alias("source"), *ENVELOPE).withColumns(
-            {column: F.col(column).cast("string") for column in ("record_id", "stream_id")}
-        )
-        for name, messages in sources.items()
+    ids_as_text = {name: F.col(name).cast("string") for name in ("record_id", "stream_id")}
+    labelled = (
+        messages.select(F.lit(source).alias("source"), *ENVELOPE).withColumns(ids_as_text)
+        for source, messages in sources.items()
     )
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(DataFrame.unionByName, labelled)

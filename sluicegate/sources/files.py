@@ -9,15 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluicegate.filesystem import listed_files
+from sluicegate.outcomes import Reason
 from sluicegate.settings import DEFAULTS
 from sluicegate.sources.envelope import as_messages
-from sluicegate.sources.lines import WHOLE_FILE_BYTES, file_lines, split_lines
+from sluicegate.sources.lines import WHOLE_FILE_BYTES, file_lines, path_of, split_lines
 
 Unit = Literal["file", "line"]
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # A file stream would otherwise pass over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "100000d"
+TINY_FILE_BYTES = 256 * 1024
+
+_DESCRIPTION = ("path", "modificationTime as modified_at", "length as size_bytes")
 
 
 def _options(pattern: str | None) -> dict[str, str]:
@@ -25,27 +30,22 @@ def _options(pattern: str | None) -> dict[str, str]:
 
 
 def _read_up_to(files: DataFrame, max_bytes: int) -> DataFrame:
-    """``path``, ``modified_at``, ``size_bytes`` and ``content``, null for files above ``max_bytes``.
+    # The filter on the length reaches the scan, so a larger file is never opened.
+    small = files.filter(F.col("length") <= max_bytes)
+    return small.selectExpr(*_DESCRIPTION, "true as is_read", "content")
 
-    The filter on the length reaches the scan, so a larger file is never opened.
-    """
-    described = ["path", "modificationTime as modified_at", "length as size_bytes"]
-    small = files.filter(F.col("length") <= max_bytes).selectExpr(*described, "content")
-    large = files.filter(F.col("length") > max_bytes).selectExpr(*described)
-    return small.unionByName(large, allowMissingColumns=True)
+
+def _describe_above(files: DataFrame, max_bytes: int) -> DataFrame:
+    return files.filter(F.col("length") > max_bytes).selectExpr(*_DESCRIPTION, "false as is_read")
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
     """Files of zero bytes, which Spark lists but leaves out of every scan."""
-    listed = files.sparkSession.createDataFrame(
-        [(uri,) for uri in files.inputFiles()], "uri string"
-    )
-    # The listing gives percent-encoded URIs with an empty authority; the scan gives plain paths.
-    path = F.url_decode(F.replace(F.regexp_replace("uri", ":///", ":/"), F.lit("+"), F.lit("%2B")))
     return (
-        listed.select(path.alias("path"))
+        listed_files(files)
+        .select(path_of(F.col("uri")).alias("path"))
         .join(files.select("path"), "path", "left_anti")
-        .selectExpr("path", "0L as size_bytes", "X'' as content")
+        .selectExpr("path", "0L as size_bytes", "true as is_read", "X'' as content")
     )
 
 
@@ -56,10 +56,20 @@ def read_files(
     max_bytes: int = WHOLE_FILE_BYTES,
     include_empty: bool = True,
 ) -> DataFrame:
-    """The files below ``folder`` whose names match the glob ``pattern``, read up to ``max_bytes``."""
+    """The files below ``folder`` whose names match the glob ``pattern``.
+
+    Each has its ``path``, ``modified_at`` and ``size_bytes``. One of up to ``max_bytes`` has
+    ``is_read`` set and its ``content``.
+    """
     files = spark.read.format("binaryFile").options(**_options(pattern)).load(folder)
+    mean_size, largest = files.agg(F.avg("length"), F.max("length")).first()
     read = _read_up_to(files, max_bytes)
-    return read.unionByName(_empty_files(files), allowMissingColumns=True) if include_empty else read
+    if largest and largest > max_bytes:
+        read = read.unionByName(_describe_above(files, max_bytes), allowMissingColumns=True)
+    if include_empty:
+        read = read.unionByName(_empty_files(files), allowMissingColumns=True)
+    # A task opens only a few dozen files. If they are tiny, so would be every file that it writes.
+    return read.hint("rebalance") if mean_size and mean_size < TINY_FILE_BYTES else read
 
 
 def stream_files(
@@ -72,22 +82,24 @@ def stream_files(
     """Like :func:`read_files`, ``max_files`` per trigger. Files of zero bytes give no row."""
     options = _options(pattern) | {"maxFilesPerTrigger": str(max_files), "maxFileAge": ANY_FILE_AGE}
     files = spark.readStream.format("binaryFile").schema(BINARY_FILES).options(**options).load(folder)
-    return _read_up_to(files, max_bytes)
+    unread = _describe_above(files, max_bytes)
+    return _read_up_to(files, max_bytes).unionByName(unread, allowMissingColumns=True)
 
 
-def file_messages(
-    parts: DataFrame, *extra: str | Column, position: str | None = None, content: str = "content"
-) -> DataFrame:
-    """Messages from files, or from parts of files that the column ``position`` tells apart."""
+def file_messages(parts: DataFrame, *extra: str | Column, position: str | None = None) -> DataFrame:
+    """Messages from whole files, or from parts of files that the column ``position`` tells apart.
+
+    The lane of a whole file is its folder, and the lane of a part is its file.
+    """
     place = ["path", position] if position else ["path"]
     return as_messages(
         parts,
         *place,
         *extra,
         record_id=F.concat_ws(":", *place),
-        stream_id=F.col("path"),
+        stream_id=F.col("path") if position else F.regexp_replace("path", r"/[^/]*\z", ""),
         arrived_at=F.col("modified_at"),
-        content=F.col(content),
+        content=F.col("content"),
     )
 
 
@@ -102,16 +114,18 @@ def read_messages(
     unit: Unit = "file",
     pattern: str | None = None,
     max_bytes: int = DEFAULTS.max_bytes,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The files below ``folder`` as messages.
 
     With the unit ``file``, no file goes missing: an empty one is an empty message, and one above
     ``max_bytes`` is not read but keeps its path and size, by which the screen rejects it. With the
-    unit ``line``, files may be of any size.
+    unit ``line``, files may be of any size, and those above ``whole_file_bytes`` are read in blocks.
     """
     if unit == "file":
         return file_messages(read_files(spark, folder, pattern, max_bytes), "size_bytes")
-    return line_messages(file_lines(read_files(spark, folder, pattern, include_empty=False)))
+    files = read_files(spark, folder, pattern, whole_file_bytes, include_empty=False)
+    return line_messages(file_lines(files))
 
 
 def stream_messages(
@@ -131,7 +145,8 @@ def stream_messages(
         files = stream_files(spark, folder, max_files, pattern, max_bytes)
         return file_messages(files, "size_bytes")
     files = stream_files(spark, folder, max_files, pattern)
-    unread = file_messages(files.filter("content is null"), "size_bytes")
+    too_large = F.lit(Reason.OVERSIZE).alias("reason")
+    unread = file_messages(files.filter("not is_read"), "size_bytes", too_large)
     return line_messages(split_lines(files)).unionByName(unread, allowMissingColumns=True)
 
 

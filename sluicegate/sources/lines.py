@@ -6,7 +6,7 @@ task each. Large ones are read in blocks by many tasks, and their lines numbered
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluicegate.session import materialize
@@ -18,6 +18,12 @@ BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _LINE = ("path", "modified_at", "line_no", "content", "bigint(length(content)) as size_bytes")
 
 
+def path_of(uri: Column) -> Column:
+    """A percent-encoded URI in the form in which the scan of whole files gives a ``path``."""
+    without_empty_host = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+    return F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
+
+
 def split_lines(files: DataFrame) -> DataFrame:
     """The lines of the files whose content was read."""
     # Latin-1 maps bytes to characters one to one, so invalid UTF-8 comes through the split unchanged.
@@ -32,8 +38,8 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 
 def unread_paths(files: DataFrame) -> list[str]:
-    """The files that were too large to be read whole. There is at most one per 64 MB of input."""
-    return [row.path for row in files.filter(F.col("size_bytes") > WHOLE_FILE_BYTES).select("path").collect()]
+    """The files that were too large to be read whole, a small part of what Spark has listed."""
+    return [row.path for row in files.filter("not is_read").select("path").collect()]
 
 
 def read_large_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -81,7 +87,7 @@ def read_large_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         .withColumn("line_no", line_no)
         .withColumns(
             {
-                "path": F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))),
+                "path": path_of(F.col("uri")),
                 "line": F.coalesce(marked, "line"),
                 "line_end": F.expr(
                     "case when line_no = last_line_no and not has_last_end then X''"

@@ -94,10 +94,9 @@ def read_xml_messages(
     A file too large to be parsed is rejected as ``oversize``, by its path.
     """
     files = read_files(spark, folder, pattern, MAX_DOCUMENT_BYTES)
-    unread = F.col("size_bytes") > MAX_DOCUMENT_BYTES
     records = from_xml_documents(files, record_tag).withColumns(
         {
-            "reason": F.when(unread, Reason.OVERSIZE).otherwise(F.col("reason")),
+            "reason": F.when(F.col("is_read"), F.col("reason")).otherwise(Reason.OVERSIZE),
             "size_bytes": F.coalesce(F.length("content").cast("long"), "size_bytes"),
         }
     )

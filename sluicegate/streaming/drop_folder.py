@@ -33,6 +33,7 @@ def watch_drop_folder(
     settings: IngestSettings = DEFAULTS,
     *,
     interval: str | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
     """Start ingesting new files, ``max_files`` per trigger, each once however old it is.
 
@@ -41,14 +42,15 @@ def watch_drop_folder(
     """
     schema = sink.record_schema()
     register.create(FILE_REGISTER)
-    read_limit = max(WHOLE_FILE_BYTES, settings.max_bytes)
+    read_limit = max(whole_file_bytes, settings.max_bytes)
     files = stream_files(spark, folder, max_files, "*.{json,jsonl}", read_limit)
 
     def write(batch: DataFrame, commit_id: str) -> None:
         sink.deliver(validate(_messages_of(batch), schema, settings), commit_id)
-        register.append(batch.drop("content").coalesce(1), commit_id)
+        register.append(batch.drop("is_read", "content").coalesce(1), commit_id)
 
-    return start_batches(files, write, checkpoint, interval)
+    # Dropped files are mostly tiny, and would leave a tiny output file for every few of them.
+    return start_batches(files.hint("rebalance"), write, checkpoint, interval)
 
 
 def file_accounts(sink: Sink, register: FolderTable) -> DataFrame:

@@ -6,6 +6,7 @@ of its table that a micro-batch has touched. A monitor keeps everything below on
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,14 @@ class Monitor(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = UpsertTable(spark, f"{folder}/table", self.keys).create(self.columns)
+        self._spark = spark
+        self._tables: list[UpsertTable] = []
+        self.table = self._keep_table("table", self.keys, self.columns)
+
+    def _keep_table(self, name: str, keys: Sequence[str], columns: str) -> UpsertTable:
+        table = UpsertTable(self._spark, f"{self.folder}/{name}", keys).create(columns)
+        self._tables.append(table)
+        return table
 
     @abstractmethod
     def summarize(self, stream: DataFrame) -> DataFrame:
@@ -52,6 +60,10 @@ class Monitor(ABC):
         """The table as it stands."""
         return self.table.read()
 
+    def compact(self) -> list[str]:
+        """Drop superseded rows while the monitor is stopped. Returns the folders of the former rows."""
+        return [table.compact() for table in self._tables]
+
 
 class RejectAlerts(Monitor):
     """Messages and rejects per lane and window of arrival, with an alert on bursts."""
@@ -145,9 +157,11 @@ class PendingErrors(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.digests = UpsertTable(spark, f"{folder}/digests", ["stream_id", "segment"]).create(
+        self.digests = self._keep_table(
+            "digests",
+            ["stream_id", "segment"],
             "stream_id bigint, segment bigint, "
-            "marks array<struct<seq:bigint,logged_at:timestamp,is_trigger:boolean,error:string>>"
+            "marks array<struct<seq:bigint,logged_at:timestamp,is_trigger:boolean,error:string>>",
         )
 
     def summarize(self, stream: DataFrame) -> DataFrame:
@@ -185,9 +199,11 @@ class LaneStatus(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.channels = UpsertTable(spark, f"{folder}/channels", CHANNEL_KEY).create(
+        self.channels = self._keep_table(
+            "channels",
+            CHANNEL_KEY,
             "stream_id bigint, channel_id bigint, last_seq bigint, last_seen_at timestamp, "
-            "open_seq bigint, down_seq bigint, last_sent bigint, last_acked bigint"
+            "open_seq bigint, down_seq bigint, last_sent bigint, last_acked bigint",
         )
 
     def summarize(self, stream: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicegate.failures import WRITE_ERRORS, is_retriable
+from sluicegate.session import cached
 from sluicegate.settings import DEFAULT_RECOVERY, RecoveryPolicy
 
 logger = logging.getLogger(__name__)
@@ -34,13 +35,10 @@ def start_batches(
         query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
         if not query_id:
             raise RuntimeError("The micro-batch does not say which query it belongs to")
-        batch.persist()
-        try:
+        with cached(batch):
             # Counting also runs stateful operators on a replay, in which nothing may be written.
             if batch.count():
                 write(batch, f"{query_id}-{batch_id:012d}")
-        finally:
-            batch.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

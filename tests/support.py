@@ -82,3 +82,18 @@ def event_sink(spark, folder, target=None, **options):
     """A sink into a new event table in ``folder``, unless another target is given."""
     target = target or FolderTable(spark, f"{folder}/events").create(SECURITY_EVENTS)
     return Sink.with_stores_in(spark, str(folder), target, **options)
+
+
+class FlakyTable(FolderTable):
+    """A table whose first appends fail with the given errors."""
+
+    def __init__(self, spark, path, *errors, schema=SECURITY_EVENTS):
+        super().__init__(spark, str(path))
+        if schema:
+            self.create(schema)
+        self.errors = list(errors)
+
+    def append(self, rows, commit_id=None):
+        if self.errors:
+            raise self.errors.pop(0)
+        super().append(rows, commit_id)
