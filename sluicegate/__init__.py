@@ -27,10 +27,10 @@ from sluicegate.sinks.retries import retry_waiting
 from sluicegate.sinks.sink import Sink, write_audit_log, write_dead_letters
 from sluicegate.sinks.tables import CatalogTable, FolderTable, open_table
 from sluicegate.sources.broker import from_kafka_records
-from sluicegate.sources.csv_files import read_csv_messages
+from sluicegate.sources.csv_files import from_csv_records, read_csv_messages
 from sluicegate.sources.files import read_messages, stream_messages, stream_table
 from sluicegate.sources.syslog import from_syslog_lines
-from sluicegate.sources.xml_files import read_xml_messages
+from sluicegate.sources.xml_files import from_xml_documents, read_xml_messages
 from sluicegate.streaming.ingestion import ingest_stream, resume_ingest
 
 __all__ = [
@@ -53,8 +53,10 @@ __all__ = [
     "delivery_stats",
     "drop_redelivered",
     "explode_arrays",
+    "from_csv_records",
     "from_kafka_records",
     "from_syslog_lines",
+    "from_xml_documents",
     "inflight_backlog",
     "ingest",
     "ingest_stream",

@@ -1,4 +1,4 @@
-"""The command line: ingest a folder, watch one, offer failed messages again or run a ready-made job."""
+"""Ingest a folder, watch one, offer failed messages again, or run a ready-made job."""
 
 import argparse
 import inspect
@@ -21,6 +21,8 @@ from sluicegate.sources.xml_files import read_xml_messages
 from sluicegate.streaming.drop_folder import watch_drop_folder
 from sluicegate.streaming.runner import run_with_recovery
 
+FORMATS = ("json", "jsonl", "csv", "xml", "parquet")
+
 
 def _settings(args: argparse.Namespace) -> IngestSettings:
     return IngestSettings.from_text(
@@ -64,11 +66,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     settings, sink = _settings(args), _sink(spark, args)
     register, checkpoint = FolderTable(spark, f"{args.stores}/files"), f"{args.stores}/checkpoint"
-    run_with_recovery(
-        lambda: watch_drop_folder(
-            spark, args.source, sink, register, checkpoint, args.max_files, settings, interval=args.every
-        )
-    )
+    arguments = (spark, args.source, sink, register, checkpoint, args.max_files, settings)
+    run_with_recovery(lambda: watch_drop_folder(*arguments, interval=args.every))
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,17 +105,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("ingest", parents=[sink], help="ingest a folder once")
     command.add_argument("source")
-    command.add_argument("--format", required=True, choices=["json", "jsonl", "csv", "xml", "parquet"])
+    command.add_argument("--format", required=True, choices=FORMATS)
     command.add_argument("--pattern", help="glob for file names (default: *.FORMAT)")
     command.add_argument("--record-tag", default="event", help="the XML element of one record")
-    command.add_argument("--whole-batches", metavar="SIZE", help="store batches whole or not at all")
+    command.add_argument("--whole-batches", metavar="SIZE", help="store all of a batch or none")
     command.add_argument("--commit-id", help="a name for this load; repeating it adds nothing")
     command.set_defaults(action=_ingest)
 
     command = commands.add_parser("watch", parents=[sink], help="ingest new .json and .jsonl files")
     command.add_argument("source")
     command.add_argument("--max-files", type=int, default=1000, help="files per micro-batch")
-    command.add_argument("--every", help="keep watching, such as '10 seconds' (default: drain and end)")
+    command.add_argument("--every", help="keep watching at an interval such as '10 seconds'")
     command.set_defaults(action=_watch)
 
     command = commands.add_parser("replay", parents=[sink], help="offer the dead letters again")
@@ -127,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(action=_retry)
 
     command = commands.add_parser("run", help="run a ready-made job on a folder of tables")
-    command.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="see the jobs command")
+    command.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="see: jobs")
     command.add_argument("data_dir")
     command.add_argument("--output-dir", help="where to write (default: print the first rows)")
     command.set_defaults(action=_run)

@@ -25,7 +25,8 @@ PERMANENT_JVM_ERRORS = ("AccessControlException", "AccessDeniedException")
 
 # An error that crossed into the JVM or out of a stream comes back wrapped, as text.
 _PERMANENT_CAUSE = re.compile(
-    r"\b(?:{}):".format("|".join([*(e.__name__ for e in PERMANENT_ERRORS), *PERMANENT_JVM_ERRORS]))
+    rf"\b(?:{'|'.join([*(e.__name__ for e in PERMANENT_ERRORS), *PERMANENT_JVM_ERRORS])}):"
+    r"|\(Permission denied\)"
 )
 
 

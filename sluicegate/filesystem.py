@@ -16,7 +16,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(configuration)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -25,7 +26,8 @@ class FileSystem:
         """The names in ``folder``, sorted; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def count(self, folder: str) -> int:
         """The number of entries in ``folder``."""

@@ -98,7 +98,7 @@ def send_reason(timeout_ms: int) -> Column:
 def reconcile_acks(log: DataFrame, settings: IngestSettings = DEFAULTS) -> DataFrame:
     """Decide for each send whether it was confirmed, refused or timed out.
 
-    A timeout does not cancel the send, so ``late_ack`` marks those that were acknowledged after all.
+    A timeout does not cancel the send, so ``late_ack`` marks those acknowledged after all.
     """
     answered = with_answers(sends(log, "batch_id", "channel_id", "offset_id"), log)
     late = F.col("ack_us") > settings.ack_timeout_ms * MICROS_PER_MILLI

@@ -46,7 +46,7 @@ def inflight_backlog(
 ) -> DataFrame:
     """The channel's unacknowledged records after each send and ack, and whether that is its limit.
 
-    An ack covers all lower offsets. A channel without a limit of its own takes that of ``settings``.
+    An ack covers all lower offsets. A channel without its own limit takes that of ``settings``.
     """
     tracked = _track_inflight(log, channels, settings, has_hot_key(log, *CHANNEL_KEY))
     return tracked.select("stream_id", "seq", "channel_id", "inflight", "max_inflight", "at_limit")
@@ -71,17 +71,14 @@ def backpressure_periods(
             F.count_if(F.col("at_limit") & (F.col("kind") == Kind.SEND)).alias("n_sends"),
         )
         .filter("peak_inflight is not null")
-        .select(
-            "stream_id", "first_seq", "channel_id", "started_at", "ended_at", "peak_inflight", "n_sends"
-        )
+        .selectExpr("stream_id", "first_seq", "* except (stream_id, first_seq, since)")
     )
 
 
 def unconfirmed_sends(log: DataFrame, channels: DataFrame) -> DataFrame:
     """Per channel, what it sent beyond its last ack, and the channel that has to send it again."""
-    acked = (
-        _offset_rows(log, Kind.ACK).groupBy(*CHANNEL_KEY).agg(F.max("offset_id").alias("last_acked"))
-    )
+    acks = _offset_rows(log, Kind.ACK)
+    acked = acks.groupBy(*CHANNEL_KEY).agg(F.max("offset_id").alias("last_acked"))
     sent = _offset_rows(log, Kind.SEND).select(*CHANNEL_KEY, "seq", "offset_id", "n_records")
     successors = channels.groupBy(F.col("recreated_from").alias("channel_id")).agg(
         F.min("channel_id").alias("replaced_by")

@@ -50,7 +50,8 @@ def batch_verdict(batched: DataFrame) -> DataFrame:
     """
     batch = Window.partitionBy("stream_id", "batch_no")
     refused = F.max(F.col("reason").isin(*RECORD_FAULTS)).over(batch)
-    return batched.withColumn("reason", F.coalesce("reason", F.when(refused, Reason.BATCH_REJECTED)))
+    collateral = F.when(refused, Reason.BATCH_REJECTED)
+    return batched.withColumn("reason", F.coalesce("reason", collateral))
 
 
 def batch_offsets(messages: DataFrame, settings: IngestSettings = DEFAULTS) -> DataFrame:
@@ -64,8 +65,9 @@ def batch_offsets(messages: DataFrame, settings: IngestSettings = DEFAULTS) -> D
     ).distinct()
     sent = F.col("sent")
     counters = {"position": running_count(), "sent_so_far": running_sum(sent)}
+    split = has_hot_key(messages, "stream_id")
     return (
-        scan(narrow, ["stream_id"], ARRIVAL_ORDER, counters, split=has_hot_key(messages, "stream_id"))
+        scan(narrow, ["stream_id"], ARRIVAL_ORDER, counters, split=split)
         .groupBy("stream_id", batch_number(settings.batch_size).alias("batch_no"))
         .agg(
             F.count("*").alias("n_pulled"),

@@ -12,7 +12,7 @@ from sluicegate.functions.names import all_columns
 def convert_to_json(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One message per typed row, holding all of its columns, that the sink takes back without loss.
 
-    The columns in ``keep`` are also kept beside ``content``, to tell the messages apart. CSV and XML
-    are converted by :mod:`sluicegate.sources.csv_files` and :mod:`sluicegate.sources.xml_files`.
+    The columns in ``keep`` are also kept beside ``content``, to tell the messages apart. For CSV
+    and XML text, see :func:`from_csv_records` and :func:`from_xml_documents`.
     """
     return rows.select(*keep, to_json_text(F.struct(*all_columns(rows))).alias("content"))

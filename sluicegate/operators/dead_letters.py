@@ -1,44 +1,18 @@
 """Finding out what is wrong with dead letters that were stored without a reason."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluicegate.functions.content import content_text, is_blank
+from sluicegate.functions.content import content_text
 from sluicegate.functions.times import utc_day
 from sluicegate.operators.validation import validate
-from sluicegate.outcomes import Reason
 from sluicegate.session import materialize
 from sluicegate.settings import DEFAULTS, IngestSettings
 
 # The diagnosis of a sound letter, which failed with its batch or on permissions.
 REPLAYABLE = "replayable"
 
-# Signs of damage in text that fails the screen. The first that is found names the damage.
-SHAPE_DAMAGE = {
-    "byte_order_mark": r"\A\x{FEFF}",
-    "unicode_padding": r"\A\s*+[\p{Z}&&[^ ]]|[}\]]\s*+[\p{Z}&&[^ ]][\s\p{Z}]*+\z",
-    "wrong_closing_bracket": r"(?s)\A\s*+(?:\{.*\]|\[.*\})\s*+\z",
-    "cut_short": r"\A\s*+[{\[]",
-    "xml": r"(?s)\A\s*+<.*>\s*+\z",
-    "bare_json_value": r'(?s)\A\s*+(?:".*"|-?[\d.]++|true|false|null)\s*+\z',
-    "binary": r"[\x00-\x08\x0E-\x1F\x{FFFD}]",
-    "csv": r"\A[^, ]*+(?:,(?! )[^,]*+){2}",
-}
-
-JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
-# Signs of damage in malformed JSON, looked for once every string has been emptied.
-SYNTAX_DAMAGE = {
-    "cut_short": r'\A(?:[^"]++|"")*+"',
-    "single_quotes": r"[{\[,:]\s*+'",
-    "unquoted_keys": r"[{,]\s*+[\p{L}_][\w.-]*+\s*+:",
-    "trailing_comma": r",\s*+[}\]]",
-    "non_finite_number": r"NaN|Infinity",
-    "several_values": r"[}\]]\s*+[{\[]",
-    "control_character": r"[\x00-\x08\x0B\x0C\x0E-\x1F]",
-    "comment": r"//|/\*",
-}
-
 
 def diagnose(
     letters: DataFrame, schema: StructType, settings: IngestSettings = DEFAULTS
@@ -79,7 +53,8 @@ def sample_by_diagnosis(
     diagnosed = materialize(
         diagnose(letters, schema).select("record_id", "diagnosis").distinct(), "diagnoses"
     )
-    by_digest = Window.partitionBy("diagnosis").orderBy(F.sha2(F.col("record_id").cast("string"), 256))
+    digest = F.sha2(F.col("record_id").cast("string"), 256)
+    by_digest = Window.partitionBy("diagnosis").orderBy(digest)
     sizes = diagnosed.groupBy("diagnosis").agg(F.count("*").alias("n_in_group"))
     chosen = (
         diagnosed.withColumn("sample_rank", F.row_number().over(by_digest))
@@ -93,76 +68,3 @@ def sample_by_diagnosis(
         .select("record_id", "diagnosis", "sample_rank", "n_in_group", preview)
         .distinct()
     )
-
-
-def _first_sign(text: Column, signs: dict[str, str]) -> Column:
-    return F.coalesce(*(F.when(text.rlike(form), name) for name, form in signs.items()))
-
-
-def _syntax_damage(text: Column) -> Column:
-    skeleton = F.regexp_replace(text, JSON_STRING, '""')
-    keys = F.json_object_keys(text)
-    return F.coalesce(
-        _first_sign(skeleton, SYNTAX_DAMAGE),
-        F.when(F.size(F.array_distinct(keys)) < F.size(keys), "repeated_key"),
-        F.when(F.regexp_count(skeleton, F.lit(r"[{\[]")) != F.regexp_count(skeleton, F.lit(r"[}\]]")), "unbalanced_brackets"),
-        F.when(text.rlike(r'\A(?:[^\\]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+\\'), "bad_escape"),
-        F.when(F.regexp_count(text, F.lit(r"[\x00-\x1F]")) > F.regexp_count(skeleton, F.lit(r"[\x00-\x1F]")), "control_character"),
-        F.lit("other_syntax"),
-    )
-
-
-def _value_pattern(value: Column) -> Column:
-    """A value with each digit as 9 and each run of words as one a: ``24.12.2024`` is ``99.99.9999``."""
-    digits = F.regexp_replace(F.to_json(value), r"\d", "9")
-    return F.regexp_replace(digits, r"\p{L}[\p{L} ]*+", "a")
-
-
-def label_damage(letters: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``diagnosis`` and ``damage``, a label that letters broken by the same bug have in common.
-
-    Broken text is labelled by the kind of break, such as ``cut_short`` or ``trailing_comma``, and a
-    record that does not fit by its fields, with the pattern of each value that the table refuses.
-    """
-    text, reason, bad_fields = F.col("_text"), F.col("reason"), F.col("bad_fields")
-    fields = F.try_parse_json(text).try_cast("map<string,variant>")
-    patterns = F.transform(bad_fields, lambda name: F.concat_ws("=", name, _value_pattern(fields[name])))
-    shape_damage = F.when(is_blank(text), "empty").otherwise(
-        F.coalesce(_first_sign(text, SHAPE_DAMAGE), F.lit("plain_text"))
-    )
-    damage = (
-        F.when(reason.isNull(), "none")
-        .when(reason == Reason.OVERSIZE, "too_large")
-        .when(reason == Reason.NOT_JSON, shape_damage)
-        .when(reason == Reason.MALFORMED_JSON, _syntax_damage(text))
-        .when(reason == Reason.NOT_OBJECT, F.when(text.rlike(r"\A\s*+\[\s*+\]"), "empty_array").otherwise("array"))
-        .when(reason == Reason.TYPE_MISMATCH, F.array_join(patterns, ", "))
-        .otherwise(F.array_join(bad_fields, ", "))
-    )
-    diagnosed = diagnose(letters, schema).withColumn("_text", content_text(F.col("content")))
-    return diagnosed.withColumn("damage", damage).drop("_text")
-
-
-def damage_clusters(letters: DataFrame, schema: StructType) -> DataFrame:
-    """One row per kind of damage: how much, where, since when, and a letter to look at."""
-    return (
-        label_damage(letters, schema)
-        .select("record_id", "stream_id", "failed_at", "diagnosis", "damage")
-        .distinct()
-        .groupBy("diagnosis", "damage", "stream_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("failed_at").alias("first_failed_at"),
-            F.max("failed_at").alias("last_failed_at"),
-            F.min("record_id").alias("example_record_id"),
-        )
-        .groupBy("diagnosis", "damage")
-        .agg(
-            F.sum("n").alias("n_letters"),
-            F.count("*").alias("n_lanes"),
-            F.expr("min_by(stream_id, struct(-n, stream_id)) as worst_stream_id"),
-            F.min("first_failed_at").alias("first_failed_at"),
-            F.max("last_failed_at").alias("last_failed_at"),
-            F.min("example_record_id").alias("example_record_id"),
-        )
-    )

@@ -1,4 +1,4 @@
-"""The errors of a delivery log: what caused them, what follows from them and who gets to see them."""
+"""The errors of a delivery log: their causes, their routes and when they are reported."""
 
 from collections.abc import Sequence
 

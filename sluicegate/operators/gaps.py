@@ -11,7 +11,7 @@ from sluicegate.operators.ordered import has_hot_key, previous, scan
 def send_offset_breaks(log: DataFrame) -> DataFrame:
     """Sends whose offset is not the channel's previous offset plus their own records.
 
-    ``n_unaccounted`` is positive where records are missing from the log, negative where they overlap.
+    ``n_unaccounted`` is positive where the log lacks records, negative where offsets overlap.
     """
     sent = sends(log, "channel_id", "offset_id", "n_records").dropna(
         subset=["channel_id", "offset_id"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Add to ``rows`` the columns of ``table``, which has one row per ``keys``. Nulls match nothing.
+    """Add the columns of ``table``, which has one row per ``keys``. Nulls match nothing.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     is not so when ``table`` was just grouped by the same keys. Joining on the keys packed into one

@@ -11,12 +11,12 @@ from sluicegate.operators.ordered import has_hot_key, running_sum, scan, total
 from sluicegate.outcomes import Route
 from sluicegate.settings import DEFAULTS, IngestSettings
 
-# A sketch of this accuracy misses the asked rank by at most one ten-thousandth of the rows.
-SKETCH_ACCURACY = 10_000
+# A sketch of this accuracy misses the asked rank by at most 0.05 percent of the rows.
+SKETCH_ACCURACY = 2_000
 
 
 def _rank_delays(answered: DataFrame, keys: Sequence[str], split: bool) -> DataFrame:
-    """Rank each group's ack delays by sorting, since ``percentile`` would hold a group in memory."""
+    """Rank each group's ack delays by a sort. ``percentile`` would hold a group in memory."""
     acked = F.col("ack_us").isNotNull()
     ranks = {"delay_rank": running_sum(acked), "n_delays": total(acked)}
     return scan(answered, keys, ["ack_us", "seq"], ranks, split=split)
@@ -156,17 +156,17 @@ def fit_ack_latency(log: DataFrame, settings: IngestSettings = DEFAULTS) -> Data
         *(f"avg({a}) as mean_{a}" for a in "rky"),
         *(f"covar_pop({a}, {b}) as {a}{b}" for a, b in ("rr", "rk", "ry", "kk", "ky", "yy")),
     )
-    # Take the part of the kilobytes that the record count explains out first, then fit the rest.
+    # The kilobytes are fitted to what the record count leaves unexplained.
     return (
-        moments.selectExpr("*", "if(rr > 0, rk / rr, 0) as k_per_r")
+        moments.selectExpr("*", "if(rr = 0, 0, rk / rr) as k_per_r")
         .selectExpr("*", "kk - k_per_r * rk as kk_rest", "ky - k_per_r * ry as ky_rest")
-        .selectExpr("*", "case when kk_rest > 1e-12 * kk then ky_rest / kk_rest else 0 * kk end as b")
-        .selectExpr("*", "if(rr > 0, ry / rr, 0) - b * k_per_r as a")
+        .selectExpr("*", "if(kk_rest <= 1e-12 * kk, 0, ky_rest / kk_rest) as per_kb")
+        .selectExpr("*", "if(rr = 0, 0, ry / rr) - per_kb * k_per_r as per_record")
         .selectExpr(
             "n_sends",
-            "mean_y - a * mean_r - b * mean_k as intercept",
-            "a as per_record",
-            "b as per_kb",
-            "sqrt(abs(yy - a * ry - b * ky)) as rmse",
+            "mean_y - per_record * mean_r - per_kb * mean_k as intercept",
+            "per_record",
+            "per_kb",
+            "sqrt(abs(yy - per_record * ry - per_kb * ky)) as rmse",
         )
     )

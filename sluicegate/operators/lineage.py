@@ -34,9 +34,9 @@ def _jump(pending: DataFrame, links: DataFrame) -> DataFrame:
 def channel_lineage(channels: DataFrame) -> DataFrame:
     """Each channel's root and its generation, the number of times it has been recreated since.
 
-    Every pass doubles the distance that a channel sees, so a chain of a million takes twenty passes,
-    and only channels without a root take part in the next one. A pass that finds no root leaves
-    nothing but chains that run in a circle; their columns stay null.
+    Every pass doubles the distance that a channel sees, so a chain of a million takes twenty
+    passes, and only channels without a root take part in the next one. A pass that finds no root
+    leaves nothing but chains that run in a circle; their columns stay null.
     """
     rooted, unrooted = F.col("root").isNotNull(), F.col("root").isNull()
     latest = materialize(_first_links(channels), "lineage")

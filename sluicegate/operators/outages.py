@@ -58,8 +58,9 @@ def _outages(log: DataFrame) -> DataFrame:
     is_open = F.col("kind") == Kind.OPEN
     # The failed reconnects of an outage and the open that ends it share the open before them.
     since = {"since": previous(F.when(is_open, F.col("seq")))}
+    split = has_hot_key(log, "stream_id")
     return (
-        scan(_state_changes(log), ["stream_id"], ["seq"], since, split=has_hot_key(log, "stream_id"))
+        scan(_state_changes(log), ["stream_id"], ["seq"], since, split=split)
         .groupBy("stream_id", "since")
         .agg(
             F.min("seq").alias("first_seq"),
@@ -79,11 +80,11 @@ def outage_periods(
     That number is the lane's pulls before the outage's end minus those before its start. Both come
     from one running count, which takes the place of a range join.
     """
+    end = f"coalesce(unix_micros(ended_at), {LAST_MICROSECOND})"
     edges = _outages(log).selectExpr(
         "stream_id",
         "struct(first_seq, started_at, ended_at, n_failed_reconnects) as outage",
-        f"stack(2, unix_micros(started_at), -1, coalesce(unix_micros(ended_at), {LAST_MICROSECOND}), 1)"
-        " as (moment, sign)",
+        f"stack(2, unix_micros(started_at), -1, {end}, 1) as (moment, sign)",
         "0L as n_pulls",
     )
     pulled = pulls.groupBy("stream_id", F.unix_micros("pulled_at").alias("moment")).agg(

@@ -4,6 +4,8 @@ Content is reduced to a few small values before the first shuffle. Unless a repo
 it counts each record once, by its first attempt.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +27,18 @@ from sluicegate.settings import DEFAULTS, IngestSettings
 
 JSON_MEDIA_TYPE = "application/json"
 
+# The kind of JSON value that each type of the parser stands for.
+VALUE_KINDS = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
 # Upper ends of the bands of lag, in rising order.
 LAG_BANDS = {
     "ahead": 0,
@@ -45,7 +59,7 @@ def _arrival_day() -> Column:
 def reject_rates(
     messages: DataFrame, schema: StructType, settings: IngestSettings = DEFAULTS
 ) -> DataFrame:
-    """The share of records that fail, and their most frequent fault, per day and producer release."""
+    """The share of records that fail, and their most frequent fault, per day and release."""
     release = ["arrival_day", "producer", "producer_version"]
     records = _first(
         validate(messages, schema, settings),
@@ -61,18 +75,16 @@ def reject_rates(
         .agg(
             F.sum("n").alias("n_messages"),
             F.expr("sum(if(reason is null, 0, n)) as n_failed"),
+            F.expr("sum(if(reason is null, 0, n)) / sum(n) as failure_rate"),
             F.expr("min_by(reason, struct(reason is null, -n, reason)) as top_reason"),
         )
-        .selectExpr(
-            *release, "n_messages", "n_failed", "n_failed / n_messages as failure_rate", "top_reason"
-        )
     )
 
 
 def schema_drift(
     messages: DataFrame, schema: StructType, max_bytes: int = DEFAULTS.max_bytes
 ) -> DataFrame:
-    """The keys that records carry and ``schema`` lacks, with how many records adding each would fix."""
+    """The keys that records carry and ``schema`` lacks, and what adding each would fix."""
     lenient = IngestSettings(max_bytes=max_bytes, unknown_fields="ignore")
     records = _first(
         validate(messages, schema, lenient),
@@ -98,19 +110,16 @@ def schema_drift(
 
 def _value_kind(key: Column, value: Column) -> Column:
     """What a top-level value was written as. Strings are not looked into, except for times."""
-    variant_type = F.substring(F.schema_of_variant(value), 1, 3)
-    kinds = F.expr(
-        "map('VOI', 'null', 'BOO', 'boolean', 'BIG', 'integer', 'DEC', 'number', 'DOU', 'number',"
-        " 'STR', 'string', 'OBJ', 'object', 'ARR', 'array')"
-    )
+    kinds = F.create_map(*map(F.lit, chain.from_iterable(VALUE_KINDS.items())))
+    kind = kinds[F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)]
     text = value.try_cast("string")
-    # Beyond 64 bits the parser keeps integers like fractions, so only the source text tells them apart.
-    huge = text.rlike(r"\A-?(?:\d{19,}|\d\.\d+E\d\d+|Infinity)\z") & (kinds[variant_type] == "number")
+    # Beyond 64 bits the parser keeps integers like fractions, and only the source tells them apart.
+    huge = text.rlike(r"\A-?(?:\d{19,}|\d\.\d+E\d\d+|Infinity)\z") & (kind == "number")
     as_written = F.from_json(content_text(F.col("content")), "map<string,string>")[key]
     return (
         F.when(times.parse_time_text(text).isNotNull(), "time")
         .when(huge & as_written.rlike(r"\A-?\d+\z"), "integer")
-        .otherwise(kinds[variant_type])
+        .otherwise(kind)
     )
 
 
@@ -129,7 +138,8 @@ def field_profile(messages: DataFrame, max_bytes: int = DEFAULTS.max_bytes) -> D
     )
     n_objects = counts.filter("field_name is null").select("n_values").scalar()
     is_null = F.col("value_kind") == "null"
-    by_frequency = Window.partitionBy("field_name").orderBy(is_null, F.desc("n_values"), "value_kind")
+    most_frequent_first = (is_null, F.desc("n_values"), "value_kind")
+    by_frequency = Window.partitionBy("field_name").orderBy(*most_frequent_first)
     return counts.filter("field_name is not null").withColumns(
         {
             "share": F.col("n_values") / n_objects,
@@ -165,16 +175,12 @@ def event_time_lag(
         F.expr("reason is null as sound"),
         F.col("row")[time_field].alias("happened_at"),
     ).filter("sound")
-    lag = F.col("lag_us")
+    lag = times.micros_between(F.col("happened_at"), F.col("arrived_at"))
     band = F.when(lag.isNull(), "unknown")
     for name, end in LAG_BANDS.items():
         band = band.when(lag < end, name)
-    return (
-        records.withColumn("lag_us", times.micros_between(F.col("happened_at"), F.col("arrived_at")))
-        .groupBy(_arrival_day(), band.otherwise("older").alias("band"))
-        .agg(
-            F.count("*").alias("n_events"),
-            F.max(lag).alias("max_lag_us"),
-            F.count_distinct(times.utc_day(F.col("happened_at"))).alias("n_event_days"),
-        )
+    return records.groupBy(_arrival_day(), band.otherwise("older").alias("band")).agg(
+        F.count("*").alias("n_events"),
+        F.max(lag).alias("max_lag_us"),
+        F.count_distinct(times.utc_day(F.col("happened_at"))).alias("n_event_days"),
     )

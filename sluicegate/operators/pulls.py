@@ -33,19 +33,21 @@ def _pull_outcomes(pulls: DataFrame, log: DataFrame, settings: IngestSettings) -
     )
 
 
-def _decide(pulled: DataFrame, settings: IngestSettings) -> DataFrame:
-    """The lane is looked at first, then the message, and the batch's answer last."""
-    screened = with_screen_reason(pulled, settings.max_bytes)
-    decided = screened.withColumn("reason", F.coalesce("lane_reason", "reason", "batch_reason"))
+def _decide(pulled: DataFrame) -> DataFrame:
+    """The lane is looked at first, then the screen's verdict, and the batch's answer last."""
+    decided = pulled.withColumn("reason", F.coalesce("lane_reason", "reason", "batch_reason"))
     return with_route(decided.drop("lane_reason", "batch_reason"))
 
 
 def route_pulls(
     messages: DataFrame, pulls: DataFrame, log: DataFrame, settings: IngestSettings = DEFAULTS
 ) -> DataFrame:
-    """Every pulled message once, whole, with its ``batch_id``, ``pulled_at``, route and reason."""
-    outcomes = _pull_outcomes(pulls, log, settings)
-    return _decide(drop_copies(messages).join(outcomes, list(MESSAGE_KEY)), settings)
+    """Every pulled message once, whole, with its ``batch_id``, ``pulled_at``, route and reason.
+
+    The screen comes before the shuffle, so a caller that selects no content moves none.
+    """
+    screened = drop_copies(with_screen_reason(messages, settings.max_bytes))
+    return _decide(screened.join(_pull_outcomes(pulls, log, settings), list(MESSAGE_KEY)))
 
 
 def awaiting_retry(
@@ -58,7 +60,10 @@ def awaiting_retry(
         .filter(F.coalesce("lane_reason", "batch_reason").isin(*RETRY_REASONS))
         .join(latest, list(MESSAGE_KEY), "left_semi")
     )
-    routed = _decide(drop_copies(messages.join(suspects, list(MESSAGE_KEY))), settings)
+    # Once the few suspects are stored, the optimizer knows their size and can pick their messages
+    # out during the scan, instead of shuffling all content to meet them.
+    pulled = messages.join(materialize(suspects, "retry-suspects"), list(MESSAGE_KEY))
+    routed = _decide(drop_copies(with_screen_reason(pulled, settings.max_bytes)))
     return routed.filter(F.col("route") == Route.RETRY)
 
 

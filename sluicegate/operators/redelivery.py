@@ -1,7 +1,7 @@
 """Removing the copies that at-least-once delivery leaves behind.
 
-Every operator here combines copies before the shuffle, so a message that was repeated without end
-still reaches its task as one row per input partition.
+On tables, copies are combined before the shuffle, so a message that was repeated without end still
+reaches its task as one row per input partition. On streams, the size of a trigger bounds them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -32,9 +32,9 @@ def drop_redelivered(
 ) -> DataFrame:
     """One row per ``record_id``, leaving out the ids in ``delivered``.
 
-    A table keeps the lowest attempt. A stream keeps the copy that it meets first and remembers every
-    id in its state. ``within``, such as ``"1 day"``, lets it forget ids after that time; messages
-    whose ``arrived_at`` lags by more are then dropped as late.
+    A table keeps the lowest attempt. A stream keeps the copy that it meets first and remembers
+    every id in its state. ``within``, such as ``"1 day"``, lets it forget ids after that time;
+    messages whose ``arrived_at`` lags by more are then dropped as late.
     """
     if not messages.isStreaming:
         once = first_attempts(messages)

@@ -47,8 +47,9 @@ def requeue(
     """
     waiting = routed.filter(F.col("route") == Route.RETRY)
     spent = F.lit(False) if policy.max_attempts is None else F.col("attempt") >= policy.max_attempts
+    due_at = add_millis(F.col(tried_at), policy.backoff_ms)
     again = waiting.filter(~spent).withColumns(
-        {"attempt": F.col("attempt") + 1, "arrived_at": add_millis(F.col(tried_at), policy.backoff_ms)}
+        {"attempt": F.col("attempt") + 1, "arrived_at": due_at}
     )
     exhausted = waiting.filter(spent).withColumns(
         {"route": F.lit(Route.FAILURE), "reason": F.lit(Reason.RETRIES_EXHAUSTED)}

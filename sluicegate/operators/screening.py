@@ -34,7 +34,7 @@ def _json_shaped() -> Column:
 
 
 def size_guard(messages: DataFrame, max_bytes: int | Column = DEFAULTS.max_bytes) -> DataFrame:
-    """Add ``size_bytes`` and ``oversize``. The limit is on raw bytes, and exactly the limit passes."""
+    """Add ``size_bytes`` and ``oversize``. The limit is on raw bytes; exactly it passes."""
     return _with_size(messages).withColumn("oversize", F.col("size_bytes") > max_bytes)
 
 
@@ -57,13 +57,14 @@ def with_screen_reason(
     """Add ``size_bytes`` and ``reason``: ``oversize``, else ``not_json``, else null."""
     oversize = F.col("size_bytes") > max_bytes
     fault = F.when(oversize, Reason.OVERSIZE).when(~_json_shaped(), Reason.NOT_JSON)
-    return with_reason_column(_with_size(messages)).withColumn("reason", F.coalesce("reason", fault))
+    sized = with_reason_column(_with_size(messages))
+    return sized.withColumn("reason", F.coalesce("reason", fault))
 
 
 def screen(
     messages: DataFrame, max_bytes: int | Column = DEFAULTS.max_bytes
 ) -> tuple[DataFrame, DataFrame]:
-    """Split messages into ``(accepted, rejected)``. Each lands on one side, its content untouched."""
+    """Split messages into ``(accepted, rejected)``. Each is on one side, untouched."""
     screened = with_screen_reason(messages, max_bytes)
     accepted = F.col("reason").isNull()
     return screened.filter(accepted), screened.filter(~accepted)

@@ -7,6 +7,8 @@ from sluicegate.operators.joins import lookup
 from sluicegate.operators.ordered import running_sum, scan
 from sluicegate.outcomes import Kind, Route
 
+STEPS = [Kind.OPEN, Kind.TRIGGER, Kind.SEND, Kind.ACK]
+
 
 def sink_events(
     routed: DataFrame, earlier: DataFrame, sent_at: Column, acked_at: Column, split: bool
@@ -22,19 +24,15 @@ def sink_events(
         F.count_if(delivered).alias("n_sent"),
         F.sum(F.when(delivered, F.col("size_bytes"))).alias("sent_bytes"),
     )
-    counted = scan(
-        batches, ["stream_id"], ["batch_no"], {"sent_so_far": running_sum(F.col("n_sent"))}, split=split
-    )
+    offsets = {"sent_so_far": running_sum(F.col("n_sent"))}
+    counted = scan(batches, ["stream_id"], ["batch_no"], offsets, split=split)
     heads = earlier.groupBy("stream_id").agg(
         F.max("seq").alias("last_seq"), F.max("batch_id").alias("last_batch_id")
     )
     steps = (
         lookup(counted, heads, ["stream_id"])
         .withColumn("open_seq", F.coalesce("last_seq", F.lit(0)) + 1)
-        .select(
-            "*",
-            F.posexplode(F.lit([Kind.OPEN, Kind.TRIGGER, Kind.SEND, Kind.ACK])).alias("step", "kind"),
-        )
+        .select("*", F.posexplode(F.lit(STEPS)).alias("step", "kind"))
     )
     kind = F.col("kind")
     is_transfer = kind.isin(Kind.SEND, Kind.ACK)

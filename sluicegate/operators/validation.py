@@ -111,9 +111,14 @@ def explode_arrays(messages: DataFrame) -> DataFrame:
     return records.withColumns(updates).drop("_text", "_sealed", "_element")
 
 
-def _names_where(flags: dict[str, Column], nothing: Column) -> Column:
+@cache
+def _no_names() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _names_where(flags: dict[str, Column]) -> Column:
     """The names whose flag is set, in code point order."""
-    picks = (F.when(flags[name], F.array(F.lit(name))).otherwise(nothing) for name in sorted(flags))
+    picks = (F.when(flags[n], F.array(F.lit(n))).otherwise(_no_names()) for n in sorted(flags))
     return F.concat(*picks)
 
 
@@ -121,7 +126,6 @@ def _names_where(flags: dict[str, Column], nothing: Column) -> Column:
 def _schema_steps(schema_json: str, reject_unknown: bool) -> Steps:
     schema = StructType.fromJson(json.loads(schema_json))
     fields, reason = F.col("fields"), F.col("reason")
-    nothing = F.array().cast("array<string>")
 
     conversions, typed, mismatched, missing = {}, [], {}, {}
     for index, field in enumerate(schema):
@@ -139,12 +143,13 @@ def _schema_steps(schema_json: str, reject_unknown: bool) -> Steps:
         causes = {Reason.UNKNOWN_FIELD: "unknown_fields"} | causes
     faults = [F.when(F.size(column) > 0, fault) for fault, column in causes.items()]
     culprits = [F.when(reason == fault, F.col(column)) for fault, column in causes.items()]
+    row = F.when(reason.isNull(), F.struct(*typed))
     return (
-        conversions | {"unknown_fields": F.coalesce(F.sort_array(unknown), nothing)},
-        {"_mismatched": _names_where(mismatched, nothing), "_missing": _names_where(missing, nothing)},
+        conversions | {"unknown_fields": F.coalesce(F.sort_array(unknown), _no_names())},
+        {"_mismatched": _names_where(mismatched), "_missing": _names_where(missing)},
         {"reason": F.coalesce(reason, *faults)},
         _evaluated_once("reason"),
-        {"bad_fields": F.coalesce(*culprits, nothing), "row": F.when(reason.isNull(), F.struct(*typed))},
+        {"bad_fields": F.coalesce(*culprits, _no_names()), "row": row},
     )
 
 

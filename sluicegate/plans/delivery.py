@@ -1,6 +1,7 @@
 """Jobs that account for delivery: batches, acknowledgments, errors, outages and retries."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,15 @@ def continue_batch_offsets(
     """Backfill the batch ledger in ``runs`` runs of whole days, each going on from the last."""
     messages = read_table(spark, data_dir, "messages")
     ledger = FolderTable(spark, f"{output_folder(spark, output_dir)}/ledger").create(BATCH_LEDGER)
-    day = utc_day(F.col("arrived_at"))
-    first_day, last_day = messages.agg(F.min(day), F.max(day)).first()
+    arrived_at = F.col("arrived_at")
+    span = messages.agg(utc_day(F.min(arrived_at)), utc_day(F.max(arrived_at)))
+    first_day, last_day = span.first()
     if first_day is not None:
+        midnight = datetime.combine(first_day, time(), UTC)
         n_days = (last_day - first_day).days + 1
-        for run in range(runs):
-            start, end = (first_day + timedelta(n_days * n // runs) for n in (run, run + 1))
-            extend_ledger(messages.filter((day >= start) & (day < end)), ledger)
+        cuts = [midnight + timedelta(n_days * run // runs) for run in range(runs + 1)]
+        for start, end in pairwise(cuts):
+            extend_ledger(messages.filter((arrived_at >= start) & (arrived_at < end)), ledger)
     return ledger.read()
 
 
@@ -102,7 +105,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a lane could not reopen its channel, and the pulls that they turned back."""
+    """The periods in which a lane could not reopen its channel, and the pulls turned back."""
     return outages.outage_periods(*read_tables(spark, data_dir, "delivery_log", "pulls"))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 from sluicegate.functions.content import attribute
 from sluicegate.operators.conversion import convert_to_json
 from sluicegate.operators.redelivery import drop_copies
+from sluicegate.operators.routing import with_route
+from sluicegate.operators.validation import validate
 from sluicegate.plans.inputs import (
     EVENT_COLUMNS,
     copy_table,
@@ -20,12 +22,14 @@ from sluicegate.plans.inputs import (
     read_tables,
 )
 from sluicegate.schemas import MESSAGE_KEY, SCAN_FINDINGS, SECURITY_EVENTS
+from sluicegate.session import cached, materialize
 from sluicegate.settings import IngestSettings
 from sluicegate.sinks import ingestion, lanes
+from sluicegate.sinks import sink as stores
 from sluicegate.sinks.merge import merge_messages
 from sluicegate.sinks.retries import ingest_with_retries
 from sluicegate.sinks.sink import Sink
-from sluicegate.sinks.tables import FolderTable
+from sluicegate.sinks.tables import FolderTable, new_commit_id
 from sluicegate.sources.broker import as_kafka_records, from_kafka_records
 from sluicegate.sources.envelope import merge_sources
 from sluicegate.sources.syslog import from_syslog_lines
@@ -42,7 +46,7 @@ def _ingest_into_event_table(
 
 
 def ingest_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ingest the queue into a copy of the event table, and give every message's route and reason."""
+    """Ingest the queue into a copy of the event table, and give every message's route."""
     sink = _ingest_into_event_table(spark, data_dir, output_dir, audit=True)
     return sink.outcomes().select(*MESSAGE_KEY, "stream_id", "size_bytes", "route", "reason")
 
@@ -125,10 +129,11 @@ def merge_new_messages(
 def write_dead_letters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the queue, and list the stored dead letters with a digest of their content."""
-    sink = new_sink(spark, output_folder(spark, output_dir))
-    ingestion.ingest(read_table(spark, data_dir, "messages"), sink)
-    return sink.dead_letters.read().selectExpr(
+    """Store the queue's faulty messages by reason, and list them with a digest of their content."""
+    store = FolderTable(spark, f"{output_folder(spark, output_dir)}/dead_letters")
+    validated = validate(read_table(spark, data_dir, "messages"), SECURITY_EVENTS)
+    stores.write_dead_letters(with_route(validated), store)
+    return store.read().selectExpr(
         *MESSAGE_KEY,
         "stream_id",
         "reason",
@@ -158,11 +163,10 @@ def ingest_all_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the queue, the topic archive and the syslog lines in one table; count the outcomes."""
-    queue, archive, lines = read_tables(spark, data_dir, "messages", "topic_records", "syslog_lines")
     messages = merge_sources(
-        queue=queue,
-        topic=from_kafka_records(as_kafka_records(archive)),
-        syslog=from_syslog_lines(lines),
+        queue=read_table(spark, data_dir, "messages"),
+        topic=from_kafka_records(as_kafka_records(read_table(spark, data_dir, "topic_records"))),
+        syslog=from_syslog_lines(read_table(spark, data_dir, "syslog_lines")),
     )
     sink = new_sink(spark, output_folder(spark, output_dir), audit=True)
     ingestion.ingest(messages, sink)
@@ -175,7 +179,8 @@ def ingest_all_sources(
 
 def ingest_syslog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land syslog lines as events, and give each line's route and stored row."""
-    sink = new_sink(spark, output_folder(spark, output_dir), keep="line_id bigint, converted boolean")
+    keep = "line_id bigint, converted boolean"
+    sink = new_sink(spark, output_folder(spark, output_dir), keep=keep)
     ingestion.ingest(from_syslog_lines(read_table(spark, data_dir, "syslog_lines")), sink)
     return sink.outcomes().select("line_id", "converted", "route", "reason", *EVENT_COLUMNS)
 
@@ -183,7 +188,7 @@ def ingest_syslog(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def ingest_scan_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land nested scan reports in a typed table, and list its rows with struct and map spread out."""
+    """Land nested scan reports in a typed table, and list its rows, flattened."""
     sink = new_sink(spark, output_folder(spark, output_dir), SCAN_FINDINGS, keep="record_id bigint")
     ingestion.ingest(read_table(spark, data_dir, "scan_reports"), sink)
     return (
@@ -220,14 +225,16 @@ def ingest_ignoring_unknown_fields(
 ) -> DataFrame:
     """Ingest through schema drift, and give each stored row with the keys that were left out of it.
 
-    The table keeps no ids, so the result comes from the routed messages.
+    The table keeps no ids, so the result is taken from the messages while they are stored.
     """
     sink = new_sink(spark, output_folder(spark, output_dir))
     messages = drop_copies(read_table(spark, data_dir, "messages"))
-    routed = ingestion.ingest(messages, sink, IngestSettings(unknown_fields="ignore"))
-    return routed.filter("reason is null").selectExpr(
-        *MESSAGE_KEY, "unknown_fields as ignored_fields", "row.*"
-    )
+    validated = validate(messages, sink.record_schema(), IngestSettings(unknown_fields="ignore"))
+    with cached(sink.open(validated)) as routed:
+        sink.store(routed, new_commit_id())
+        stored = routed.filter("reason is null")
+        report = stored.selectExpr(*MESSAGE_KEY, "unknown_fields as ignored_fields", "row.*")
+        return materialize(report, "ignored-fields")
 
 
 def _with_instants(schema: StructType) -> StructType:

@@ -76,4 +76,5 @@ def rows_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lane's settings as numbers, with the names of those that are invalid."""
-    return lane_settings.check_settings(read_table(spark, data_dir, "stream_settings")).drop("target")
+    typed = read_table(spark, data_dir, "stream_settings")
+    return lane_settings.check_settings(typed).drop("target")

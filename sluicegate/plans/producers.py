@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicegate.operators import producers, sketches
+from sluicegate.operators import producers, summaries
 from sluicegate.operators.validation import to_rows
 from sluicegate.plans.inputs import output_folder, read_table
 from sluicegate.schemas import SECURITY_EVENTS
@@ -37,17 +37,17 @@ def event_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_assets(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The assets that account for ``share`` of the sound events or more, with estimated counts."""
+    """The assets that account for ``share`` of the sound events or more, with their counts."""
     events = to_rows(read_table(spark, data_dir, "messages"), SECURITY_EVENTS)
-    frequent = sketches.frequent_values(events, F.col("asset_id"), share)
+    frequent = summaries.frequent_values(events, F.col("asset_id"), share)
     return frequent.toDF("asset_id", "approx_events", "n_total")
 
 
 def approx_distinct_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a small summary per day, and estimate distinct records per day and to date from those."""
-    daily = sketches.daily_record_sketches(read_table(spark, data_dir, "messages"))
-    summaries = FolderTable(spark, f"{output_folder(spark, output_dir)}/daily_summaries")
-    summaries.create(daily.schema).append(daily)
-    return sketches.distinct_records_to_date(summaries.read())
+    """Store a small summary per day, and from those estimate distinct records to date."""
+    daily = summaries.daily_record_sketches(read_table(spark, data_dir, "messages"))
+    store = FolderTable(spark, f"{output_folder(spark, output_dir)}/daily_summaries")
+    store.create(daily.schema).append(daily)
+    return summaries.distinct_records_to_date(store.read())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicegate.operators import dead_letters
+from sluicegate.operators import damage, dead_letters
 from sluicegate.operators.validation import validate
 from sluicegate.plans.inputs import copy_table, output_folder, read_table, read_tables
 from sluicegate.schemas import SECURITY_EVENTS
@@ -11,7 +11,7 @@ from sluicegate.sinks.sink import Sink
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the stored dead letters failed, day by day, and how many could be replayed as they are."""
+    """Why the stored dead letters failed, day by day, and how many could be replayed now."""
     return dead_letters.triage(read_table(spark, data_dir, "dead_letters"), SECURITY_EVENTS)
 
 
@@ -25,7 +25,7 @@ def sample_dead_letters(
 
 def cluster_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters grouped by their kind of damage, so that bugs can be fixed one at a time."""
-    return dead_letters.damage_clusters(read_table(spark, data_dir, "dead_letters"), SECURITY_EVENTS)
+    return damage.damage_clusters(read_table(spark, data_dir, "dead_letters"), SECURITY_EVENTS)
 
 
 def replay_dead_letters(
@@ -34,7 +34,7 @@ def replay_dead_letters(
     output_dir: str | None = None,
     new_columns: tuple[str, ...] = ("region", "trace_id"),
 ) -> DataFrame:
-    """Add string columns to the event table, replay the dead letters and tell what became of each."""
+    """Add string columns to the event table, replay the dead letters and report on each."""
     folder = output_folder(spark, output_dir)
     letters, events = read_tables(spark, data_dir, "dead_letters", "security_events")
     target = copy_table(events, f"{folder}/target")
@@ -59,4 +59,5 @@ def dedupe_security_events(
 ) -> DataFrame:
     """Rewrite the event table without duplicates, and give each row with the copies that it had."""
     events = read_table(spark, data_dir, "security_events")
-    return maintenance.remove_duplicates(copy_table(events, f"{output_folder(spark, output_dir)}/target"))
+    table = copy_table(events, f"{output_folder(spark, output_dir)}/target")
+    return maintenance.remove_duplicates(table)

@@ -19,5 +19,5 @@ def equivalent_sql(job: str) -> str:
 
 
 def jobs_with_sql() -> list[str]:
-    names = (entry.name for entry in files(__name__).iterdir())
-    return sorted(n.removesuffix(".sql") for n in names if n.endswith(".sql") and n != "definitions.sql")
+    names = {entry.name for entry in files(__name__).iterdir()} - {"definitions.sql"}
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicegate.operators import backlog, batching, latency, sketches
+from sluicegate.operators import backlog, batching, latency, summaries
 from sluicegate.operators.ordered import has_hot_key
 from sluicegate.operators.validation import validate
 from sluicegate.plans.inputs import read_table, read_tables
@@ -29,8 +29,8 @@ def size_limit_impact(
 
 
 def approx_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each producer's message sizes."""
-    return sketches.message_size_percentiles(read_table(spark, data_dir, "messages"))
+    """Percentiles of each producer's message sizes."""
+    return summaries.message_size_percentiles(read_table(spark, data_dir, "messages"))
 
 
 def ack_timeout_impact(

@@ -15,6 +15,7 @@ from sluicegate.operators.ordered import has_hot_key
 from sluicegate.operators.redelivery import drop_copies
 from sluicegate.operators.sink_events import sink_events
 from sluicegate.operators.validation import validate
+from sluicegate.outcomes import Reason
 from sluicegate.schemas import DELIVERY_LOG, MESSAGE_KEY
 from sluicegate.session import cached
 from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
@@ -40,8 +41,8 @@ def ingest(
     written, the sound messages are routed to ``retry`` or ``failure``. With a ``commit_id`` the
     error is raised instead, and repeating the call completes the load without doubling anything.
 
-    Returns the messages with ``route``, ``reason`` and typed ``row``. An action on that result checks
-    them anew, so prefer :meth:`Sink.outcomes` for large reports.
+    Returns the messages with ``route``, ``reason`` and typed ``row``. An action on that result
+    checks them anew, so prefer :meth:`Sink.outcomes` for large reports.
     """
     return _deliver(validate(messages, sink.record_schema(), settings), sink, commit_id)
 
@@ -62,8 +63,10 @@ def ingest_whole_batches(
     split = has_hot_key(messages, "stream_id")
     positions = queue_positions(validate(messages, schema, settings), "reason", split=split)
     verdicts = batch_verdict(positions.withColumn("batch_no", batch_number(settings.batch_size)))
+    # Faulty messages are checked again with the sound ones, to name their bad fields.
+    collateral = F.when(F.col("reason") == Reason.BATCH_REJECTED, F.col("reason")).alias("reason")
     decided = drop_copies(messages).join(
-        verdicts.select(*MESSAGE_KEY, "batch_no", "reason"), list(MESSAGE_KEY)
+        verdicts.select(*MESSAGE_KEY, "batch_no", collateral), list(MESSAGE_KEY)
     )
     return _deliver(validate(decided, schema, settings), sink, commit_id)
 
@@ -73,8 +76,8 @@ def ingest_with_delivery_log(
 ) -> None:
     """Like :func:`ingest`, with batch numbers, and tell ``delivery_log`` what the sink did.
 
-    The log gains each lane's ``open`` and each batch's ``trigger``, ``send`` and ``ack``, so that the
-    delivery reports cover this sink too. A failed write is raised.
+    The log gains each lane's ``open`` and each batch's ``trigger``, ``send`` and ``ack``, so that
+    the delivery reports cover this sink too. A failed write is raised.
     """
     commit_id = new_commit_id()
     batched = assign_batches(messages, settings.batch_size)

@@ -40,9 +40,9 @@ def extend_ledger(
 def replay_dead_letters(sink: Sink, settings: IngestSettings = DEFAULTS) -> DataFrame:
     """Offer the sink its dead letters again, as after a fix to the schema or to permissions.
 
-    Those that now pass are appended, and the store is left with those that still fail. A replay that
-    is interrupted, or run twice, adds no row twice. Returns each letter without its content, with
-    ``reason_before`` and its new ``route``, ``reason`` and typed ``row``.
+    Those that now pass are appended, and the store is left with those that still fail. A replay
+    that is interrupted, or run twice, adds no row twice. Returns each letter without its content,
+    with ``reason_before`` and its new ``route``, ``reason`` and typed ``row``.
     """
     # What never became a JSON message, or was stored by its path alone, cannot pass as it is.
     reason = F.col("reason")

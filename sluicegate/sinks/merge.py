@@ -23,7 +23,10 @@ def _known_records(sink: Sink, receipts: Table) -> DataFrame:
     stores = {"receipted": receipts, "stored": sink.target}
     if sink.dead_letters.exists():
         stores["dead"] = sink.dead_letters
-    found = [table.read().select("record_id", F.lit(name).alias("store")) for name, table in stores.items()]
+    found = [
+        table.read().select("record_id", F.lit(name).alias("store"))
+        for name, table in stores.items()
+    ]
     flags = [F.max(F.col("store") == name).alias(name) for name in _FLAGS]
     return reduce(DataFrame.unionByName, found).groupBy("record_id").agg(*flags)
 
@@ -33,9 +36,9 @@ def merge_messages(
 ) -> DataFrame:
     """Insert the records that were not delivered before, and add their ids to ``receipts``.
 
-    The target keeps ``record_id`` and is checked as well as the receipts, so a run that died between
-    the two writes is completed by the next. Returns each record's ``outcome``: ``inserted``,
-    ``already_delivered`` or its fault.
+    The target keeps ``record_id`` and is checked as well as the receipts, so a run that died
+    between the two writes is completed by the next. Returns each record's ``outcome``:
+    ``inserted``, ``already_delivered`` or its fault.
     """
     if "record_id" not in sink.keep:
         raise SettingsError("Merging needs a sink whose target keeps record_id")

@@ -28,7 +28,7 @@ _TICKET = ("record_id", "attempt", "stream_id", "arrived_at")
 
 
 def _first_offer(messages: DataFrame, log: DataFrame, split: bool) -> DataFrame:
-    """Each record once, with the reason ``sink_unavailable`` if its lane is down when it arrives."""
+    """Each record once, with the reason ``sink_unavailable`` if it arrives in an outage."""
     tickets = drop_redelivered(messages.select(*_TICKET))
     bounced = (
         with_lane_state(tickets, log, "arrived_at", split)
@@ -44,15 +44,15 @@ def _last_offer(bounced: DataFrame, log: DataFrame, policy: RetryPolicy, split:
 
     The times of all offers are known in advance, so one lookup serves for all of them.
     """
+    waited_ms = (F.col("n_offers") - 1) * policy.backoff_ms
     offers = (
         bounced.select(*_TICKET)
         .withColumn("n_offers", F.explode(F.sequence(F.lit(1), F.lit(policy.max_attempts))))
-        .withColumn(
-            "settled_at", add_millis(F.col("arrived_at"), (F.col("n_offers") - 1) * policy.backoff_ms)
-        )
+        .withColumn("settled_at", add_millis(F.col("arrived_at"), waited_ms))
     )
     down = F.col("lane_state").eqNullSafe(Kind.DOWN)
-    offer = F.struct("n_offers", "settled_at", F.when(down, Reason.RETRIES_EXHAUSTED).alias("reason"))
+    reason = F.when(down, Reason.RETRIES_EXHAUSTED).alias("reason")
+    offer = F.struct("n_offers", "settled_at", reason)
     settled = (
         with_lane_state(offers, log, "settled_at", split)
         .filter(~down | (F.col("n_offers") == policy.max_attempts))

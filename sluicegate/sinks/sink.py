@@ -39,7 +39,7 @@ def _waiting_messages(routed: DataFrame) -> DataFrame:
 def write_dead_letters(routed: DataFrame, table: FolderTable, commit_id: str | None = None) -> None:
     """Store the messages routed to ``failure`` byte for byte, filed by reason."""
     letters = _dead_letters(routed)
-    # Failures are few and scattered, so gathering them first avoids a tiny file per task and reason.
+    # Failures are few and scattered. Gathering them avoids a tiny file per task and reason.
     table.create(letters.schema, ["reason"]).append(letters.hint("rebalance", "reason"), commit_id)
 
 
@@ -77,7 +77,7 @@ class Sink:
         audit: bool = True,
         keep: tuple[str, ...] = (),
     ) -> "Sink":
-        """A sink whose stores lie side by side in ``folder``. They are created when first needed."""
+        """A sink whose stores lie side by side in ``folder``. They are created on first use."""
         return cls(
             target,
             dead_letters=FolderTable(spark, f"{folder}/dead_letters"),
@@ -106,8 +106,8 @@ class Sink:
     def store(self, routed: DataFrame, commit_id: str) -> datetime:
         """Write a cached result of :meth:`open`, and return when the target confirmed its rows.
 
-        The audit log comes after the target, so it never vouches for a row that is not there. If any
-        write fails, calling this again with the same id completes what is missing.
+        The audit log comes after the target, so it never vouches for a row that is not there. If
+        any write fails, calling this again with the same id completes what is missing.
         """
         self._append_rows(routed, commit_id)
         confirmed_at = datetime.now(UTC)
@@ -115,7 +115,7 @@ class Sink:
         return confirmed_at
 
     def deliver(self, validated: DataFrame, commit_id: str) -> DataFrame:
-        """Append the sound messages to the target, account for all, and return them with a ``route``.
+        """Append the sound messages to the target, account for all, and return them routed.
 
         A failed write is raised, for the caller to repeat the call with the same id.
         """

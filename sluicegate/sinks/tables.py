@@ -45,7 +45,7 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` in the order and types of ``schema``. A missing column is null; an extra one raises."""
+    """``rows`` in the order and types of ``schema``. Missing columns are null; extras raise."""
     if rows.schema.simpleString() == schema.simpleString():
         return rows
     if extra := sorted(set(rows.columns) - set(schema.names)):
@@ -103,7 +103,7 @@ class FolderTable:
     def add_columns(self, columns: StructType | str) -> None:
         """Add nullable columns, unless they exist. Earlier rows read as null in them."""
         schema, partition_by = self._definition()
-        added = [field for field in _as_struct(columns).toNullable() if field.name not in schema.names]
+        added = [f for f in _as_struct(columns).toNullable() if f.name not in schema.names]
         if added:
             self._define(StructType([*schema, *added]), partition_by)
 
@@ -152,8 +152,8 @@ class FolderTable:
         operator to keep or remove. Stop other writers first; DataFrames read earlier go stale.
         """
         suffix = new_commit_id()
-        successor = FolderTable(self.spark, f"{self.path}.next-{suffix}").create(*self._definition())
-        successor.append(rows)
+        successor = FolderTable(self.spark, f"{self.path}.next-{suffix}")
+        successor.create(*self._definition()).append(rows)
         former = f"{self.path}.former-{suffix}"
         self._files.rename(self.path, former)
         self._files.rename(successor.path, self.path)
@@ -161,7 +161,7 @@ class FolderTable:
 
 
 class CatalogTable:
-    """A table of the session's catalog, such as ``main.guard.events``, in any format Spark can write.
+    """A table of the session's catalog, such as ``lake.guard.events``, in any writable format.
 
     Give it a string column ``commit_id`` to make replays harmless, best as a partition column.
     Without one, a micro-batch that is replayed after a crash lands twice.
@@ -171,11 +171,11 @@ class CatalogTable:
         self.spark = spark
         self.name = name
 
-    def create(self, schema: StructType | str, file_format: str = "parquet", **options: str) -> Self:
+    def create(self, schema: StructType | str, source: str = "parquet", **options: str) -> Self:
         """Create the table if it is missing."""
         if not self.spark.catalog.tableExists(self.name):
             self.spark.catalog.createTable(
-                self.name, source=file_format, schema=_as_struct(schema), **options
+                self.name, source=source, schema=_as_struct(schema), **options
             )
         return self
 

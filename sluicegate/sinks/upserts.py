@@ -50,13 +50,14 @@ class UpsertTable:
     def revise(self, rows: DataFrame, within: DataFrame, commit_id: str) -> None:
         """Make ``rows`` the content of the part of the table that ``within`` names.
 
-        Stored rows of that part which are not among ``rows`` are removed. Only differences are written.
+        Stored rows of that part that are not among ``rows`` are removed. Only changes are written.
         """
         values = F.struct(*self._values(rows))
         new = rows.select(*self.keys, values.alias("_new"))
         old = self.read(within).select(*self.keys, values.alias("_old"))
         differences = new.join(old, self.keys, "full").filter("_new is distinct from _old")
-        self._record(differences.selectExpr(*self.keys, "_new.*", "_new is null as _removed"), commit_id)
+        changes = differences.selectExpr(*self.keys, "_new.*", "_new is null as _removed")
+        self._record(changes, commit_id)
 
     def _record(self, changes: DataFrame, commit_id: str) -> None:
         # The folder gains an entry with every commit, whichever stream or checkpoint makes it.

@@ -1,12 +1,13 @@
 """Records of a message broker, live from Spark's Kafka source or from an archive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicegate.functions.content import content_text
 from sluicegate.sources.envelope import as_messages
 
 RECORD_KEY = ("topic", "partition", "offset")
+HEADERS = "array<struct<key:string,value:binary>>"
 
 
 def as_kafka_records(archive: DataFrame) -> DataFrame:
@@ -18,35 +19,42 @@ def as_kafka_records(archive: DataFrame) -> DataFrame:
         "partition_no as partition",
         "offset_no as offset",
         "produced_at as timestamp",
-        "cast(headers as array<struct<key:string,value:binary>>) as headers",
+        f"cast(headers as {HEADERS}) as headers",
     )
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """One message per record: a partition is a lane, and topic, partition and offset are the id.
-
-    Headers become attributes, ordered by key. Of a repeated key the last header wins.
-    """
-    if "headers" not in records.columns:
-        records = records.selectExpr("*", "cast(null as array<struct<key:string,value:binary>>) headers")
+def _headers_by_key(headers: Column) -> Column:
+    """The headers that have a key, ordered by it and then as they came."""
     numbered = F.transform(
-        "headers",
+        headers,
         lambda header, position: F.struct(
             header["key"].alias("key"), position.alias("position"), header["value"].alias("value")
         ),
     )
-    by_key = F.col("_headers")
+    return F.sort_array(F.filter(numbered, lambda header: header["key"].isNotNull()))
+
+
+def _attributes(by_key: Column) -> Column:
     last_of_key = F.filter(
         by_key, lambda header, index: ~header["key"].eqNullSafe(F.get(by_key, index + 1)["key"])
     )
     entries = F.transform(last_of_key, lambda h: F.struct(h["key"], content_text(h["value"])))
+    return F.coalesce(F.map_from_entries(entries), F.create_map().cast("map<string,string>"))
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """One message per record: a partition is a lane, and topic, partition and offset are the id.
+
+    Headers become attributes, ordered by key. Of a repeated key the last header wins.
+    """
+    headers = F.col("headers") if "headers" in records.columns else F.lit(None).cast(HEADERS)
     lane = F.concat_ws("/", "topic", "partition")
     return as_messages(
-        records.withColumn("_headers", F.sort_array(F.filter(numbered, lambda h: h["key"].isNotNull()))),
+        records.withColumn("headers", _headers_by_key(headers)),
         *RECORD_KEY,
         record_id=F.concat_ws("/", lane, "offset"),
         stream_id=lane,
         arrived_at=F.col("timestamp"),
         content=F.col("value"),
-        attributes=F.coalesce(F.map_from_entries(entries), F.expr("cast(map() as map<string,string>)")),
+        attributes=_attributes(F.col("headers")),
     )

@@ -9,39 +9,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicegate.functions.content import content_text
+from sluicegate.functions.content import content_size, content_text
 from sluicegate.functions.json_text import to_json_text
-from sluicegate.operators.ordered import running_sum, scan
+from sluicegate.operators.ordered import latest, running_sum, scan
 from sluicegate.outcomes import Reason
 from sluicegate.sources.files import file_messages, read_files
 from sluicegate.sources.lines import WHOLE_FILE_BYTES, read_large_lines, unread_paths
 
 RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
+MAX_RECORD_BYTES = 64 * 1024**2
 
 
 def _small_records(files: DataFrame) -> DataFrame:
     records = F.regexp_extract_all(content_text(F.col("content")), F.lit(RECORD), 0)
-    return files.select("path", "modified_at", F.posexplode(records).alias("record_no", "record"))
+    split = files.select("path", "modified_at", F.posexplode(records).alias("record_no", "record"))
+    return split.withColumn("record_no", F.col("record_no").cast("long"))
 
 
 def _large_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The same records for files that many tasks read: a line starts one after an even count of quotes."""
+    """The same for files that many tasks read: a record starts after an even count of quotes.
+
+    One stray quote can make a record of the rest of a file. One above ``MAX_RECORD_BYTES`` is
+    therefore not put together. It keeps its place and ``size_bytes``, and fails as ``bad_csv``.
+    """
     lines = read_large_lines(spark, paths).withColumn("text", content_text(F.col("content")))
-    lines = lines.drop("content").withColumn("n_quotes", F.regexp_count("text", F.lit('"')))
-    quotes = {"quotes_so_far": running_sum(F.col("n_quotes"))}
+    lines = lines.drop("content").withColumns(
+        {
+            "n_quotes": F.regexp_count("text", F.lit('"')),
+            "n_bytes": F.col("size_bytes") + F.length("line_end"),
+        }
+    )
+    sums = {f"{name}_so_far": running_sum(F.col(f"n_{name}")) for name in ("quotes", "bytes")}
     lines = (
-        scan(lines, ["path"], ["line_no"], quotes, split=True)
+        scan(lines, ["path"], ["line_no"], sums, split=True)
         .withColumn("starts_record", F.expr("(quotes_so_far - n_quotes) % 2 = 0"))
         .filter("not starts_record or text != ''")
     )
-    starts = {"n_records": running_sum(F.col("starts_record"))}
+    starts = {
+        "n_records": running_sum(F.col("starts_record")),
+        "record_start": latest(F.expr("case when starts_record then bytes_so_far - n_bytes end")),
+    }
     text = F.expr("if(quotes_so_far % 2 = 1, concat(text, string(line_end)), text) as text")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))
+    size = F.col("bytes_so_far") - F.col("record_start")
+    pieces = F.collect_list(F.when(size <= MAX_RECORD_BYTES, F.struct("line_no", text)))
+    fits = F.max(size) <= MAX_RECORD_BYTES
     return (
         scan(lines, ["path"], ["line_no"], starts, split=True)
         .groupBy("path", "modified_at", (F.col("n_records") - 1).alias("record_no"))
-        .agg(F.array_join(in_order["text"], "").alias("record"))
+        .agg(
+            F.when(fits, F.array_join(F.sort_array(pieces)["text"], "")).alias("record"),
+            F.when(~fits, F.max(size)).alias("size_bytes"),
+        )
     )
 
 
@@ -50,12 +69,12 @@ def _field_value(field: Column) -> Column:
     return F.nullif(F.when(field.startswith('"'), quoted).otherwise(field), F.lit(""))
 
 
-def from_csv_records(records: DataFrame, columns: Sequence[str], record: str = "record") -> DataFrame:
-    """Add ``content``, each CSV record as a JSON object of strings, with null for an empty field.
+def from_csv_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``content``, each ``record`` of CSV as a JSON object of strings. An empty field is null.
 
-    A record without exactly one field per column stays as it is and gets the ``reason`` ``bad_csv``.
+    A record without exactly one field per column stays as it is, with the ``reason`` ``bad_csv``.
     """
-    closed = F.concat(record, F.lit(","))
+    closed = F.concat("record", F.lit(","))
     fits = F.col("_fits")
     values = F.transform(F.regexp_extract_all(closed, F.lit(FIELD), 1), _field_value)
     as_json = to_json_text(F.map_from_arrays(F.lit(list(columns)), values))
@@ -63,7 +82,7 @@ def from_csv_records(records: DataFrame, columns: Sequence[str], record: str = "
         records.withColumn("_fits", closed.rlike(rf"\A(?:{FIELD}){{{len(columns)}}}\z"))
         .withColumns(
             {
-                "content": F.when(fits, as_json).otherwise(F.col(record)),
+                "content": F.when(fits, as_json).otherwise(F.col("record")),
                 "reason": F.when(fits, None).otherwise(Reason.BAD_CSV),
             }
         )
@@ -84,8 +103,9 @@ def read_csv_messages(
     ``whole_file_bytes`` are read in blocks, by many tasks.
     """
     files = read_files(spark, folder, pattern, whole_file_bytes, include_empty=False)
-    records = _small_records(files).withColumn("record_no", F.col("record_no").cast("long"))
+    records = _small_records(files).selectExpr("*", "bigint(null) as size_bytes")
     if large := unread_paths(files):
         records = records.unionByName(_large_records(spark, large))
     converted = from_csv_records(records.filter("record_no > 0"), columns)
-    return file_messages(converted, "reason", position="record_no")
+    size = F.coalesce("size_bytes", content_size(F.col("content"))).alias("size_bytes")
+    return file_messages(converted, size, "reason", position="record_no")

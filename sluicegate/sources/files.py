@@ -7,6 +7,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sluicegate.filesystem import listed_files
@@ -29,6 +30,14 @@ def _options(pattern: str | None) -> dict[str, str]:
     return {"recursiveFileLookup": "true"} | ({"pathGlobFilter": pattern} if pattern else {})
 
 
+def _stream_reader(
+    spark: SparkSession, max_files: int, pattern: str | None = None
+) -> DataStreamReader:
+    return spark.readStream.options(
+        maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE, **_options(pattern)
+    )
+
+
 def _read_up_to(files: DataFrame, max_bytes: int) -> DataFrame:
     # The filter on the length reaches the scan, so a larger file is never opened.
     small = files.filter(F.col("length") <= max_bytes)
@@ -80,8 +89,7 @@ def stream_files(
     max_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Like :func:`read_files`, ``max_files`` per trigger. Files of zero bytes give no row."""
-    options = _options(pattern) | {"maxFilesPerTrigger": str(max_files), "maxFileAge": ANY_FILE_AGE}
-    files = spark.readStream.format("binaryFile").schema(BINARY_FILES).options(**options).load(folder)
+    files = _stream_reader(spark, max_files, pattern).load(folder, "binaryFile", BINARY_FILES)
     unread = _describe_above(files, max_bytes)
     return _read_up_to(files, max_bytes).unionByName(unread, allowMissingColumns=True)
 
@@ -120,7 +128,7 @@ def read_messages(
 
     With the unit ``file``, no file goes missing: an empty one is an empty message, and one above
     ``max_bytes`` is not read but keeps its path and size, by which the screen rejects it. With the
-    unit ``line``, files may be of any size, and those above ``whole_file_bytes`` are read in blocks.
+    unit ``line``, files may be of any size; those above ``whole_file_bytes`` are read in blocks.
     """
     if unit == "file":
         return file_messages(read_files(spark, folder, pattern, max_bytes), "size_bytes")
@@ -153,6 +161,5 @@ def stream_messages(
 def stream_table(
     spark: SparkSession, folder: str, schema: StructType | str, max_files: int
 ) -> DataFrame:
-    """A growing folder of Parquet files as a stream that takes at most ``max_files`` per trigger."""
-    options = _options(None) | {"maxFilesPerTrigger": str(max_files), "maxFileAge": ANY_FILE_AGE}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    """A growing folder of Parquet files as a stream of at most ``max_files`` per trigger."""
+    return _stream_reader(spark, max_files).load(folder, "parquet", schema)

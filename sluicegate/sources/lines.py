@@ -15,6 +15,7 @@ from sluicegate.session import materialize
 WHOLE_FILE_BYTES = 64 * 1024**2
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
+_BLOCK = ("uri", "block_start", "block_length")
 _LINE = ("path", "modified_at", "line_no", "content", "bigint(length(content)) as size_bytes")
 
 
@@ -26,7 +27,7 @@ def path_of(uri: Column) -> Column:
 
 def split_lines(files: DataFrame) -> DataFrame:
     """The lines of the files whose content was read."""
-    # Latin-1 maps bytes to characters one to one, so invalid UTF-8 comes through the split unchanged.
+    # Latin-1 maps bytes to characters one to one, so invalid UTF-8 survives the split.
     lines = F.split(F.decode("content", "ISO-8859-1"), r"\r?\n")
     return (
         files.select("path", "modified_at", F.posexplode(lines).alias("index", "line"))
@@ -42,34 +43,19 @@ def unread_paths(files: DataFrame) -> list[str]:
     return [row.path for row in files.filter("not is_read").select("path").collect()]
 
 
-def read_large_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of files of any size, with ``line_end`` holding the bytes that ended each.
-
-    The files are read twice, and never shuffled: once to count the lines of each block, and once to
-    number each line from its block's start.
-    """
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    block = ["uri", "block_start", "block_length"]
-    raw = spark.read.text(literal_paths, lineSep="\n").selectExpr(
-        "_metadata.file_path as uri",
-        "_metadata.file_block_start as block_start",
-        "_metadata.file_block_length as block_length",
-        "_metadata.file_size as file_size",
-        "_metadata.file_modification_time as modified_at",
-        "binary(value) as line",
-        "monotonically_increasing_id() as row_id",
-    )
-    counts = raw.groupBy(*block, "file_size").agg(
+def _block_starts(raw: DataFrame) -> DataFrame:
+    """One row per block: where its lines stand in the file, and how the file begins and ends."""
+    counts = raw.groupBy(*_BLOCK, "file_size").agg(
         F.min("row_id").alias("first_row_id"),
         F.count("*").alias("n_lines"),
         F.sum(F.length("line").cast("long") + 1).alias("n_bytes"),
     )
     whole_file = Window.partitionBy("uri")
     so_far = whole_file.orderBy("block_start")
-    # The reader drops a leading byte order mark and says nothing of a last LF. The sizes tell both.
+    # The reader drops a leading byte order mark and says nothing of a last LF. Sizes tell both.
     unseen_bytes = F.col("file_size") - F.sum("n_bytes").over(whole_file)
-    blocks = counts.select(
-        *block,
+    return counts.select(
+        *_BLOCK,
         "first_row_id",
         "n_lines",
         (F.sum("n_lines").over(so_far) - F.col("n_lines")).alias("lines_before"),
@@ -77,33 +63,46 @@ def read_large_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         (unseen_bytes > 0).alias("had_mark"),
         unseen_bytes.isin(0, len(BYTE_ORDER_MARK)).alias("has_last_end"),
     )
-    index = F.col("row_id") - F.col("first_row_id")
-    line_no = F.when(index.between(0, F.col("n_lines") - 1), F.col("lines_before") + index + 1).otherwise(
-        F.raise_error("The files were cut into different blocks on the second read")
+
+
+def read_large_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of files of any size, with ``line_end`` holding the bytes that ended each.
+
+    The files are read twice instead of being sorted: once to count the lines of each block, and
+    once to number each line from its block's start.
+    """
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    raw = spark.read.text(literal_paths, lineSep="\n").selectExpr(
+        "_metadata.file_path as uri",
+        "_metadata.file_block_start as block_start",
+        "_metadata.file_block_length as block_length",
+        "_metadata.file_size as file_size",
+        "_metadata.file_modification_time as modified_at",
+        "binary(value) as line",
+        "monotonically_increasing_id() as row_id",
     )
+    blocks = materialize(_block_starts(raw), "line-counts")
+    index = F.col("row_id") - F.col("first_row_id")
+    line_no = F.when(
+        index.between(0, F.col("n_lines") - 1), F.col("lines_before") + index + 1
+    ).otherwise(F.raise_error("The files were cut into different blocks on the second read"))
     marked = F.when(F.expr("had_mark and line_no = 1"), F.concat(F.lit(BYTE_ORDER_MARK), "line"))
+    line_end = F.expr(
+        "case when line_no = last_line_no and not has_last_end then X''"
+        " when endswith(line, X'0D') then X'0D0A' else X'0A' end"
+    )
+    content = F.expr("if(line_end = X'0D0A', substr(line, 1, length(line) - 1), line)")
     return (
-        raw.join(materialize(blocks, "line-counts"), block, "left")
+        raw.join(blocks, list(_BLOCK), "left")
         .withColumn("line_no", line_no)
-        .withColumns(
-            {
-                "path": path_of(F.col("uri")),
-                "line": F.coalesce(marked, "line"),
-                "line_end": F.expr(
-                    "case when line_no = last_line_no and not has_last_end then X''"
-                    " when endswith(line, X'0D') then X'0D0A' else X'0A' end"
-                ),
-            }
-        )
-        .withColumn(
-            "content", F.expr("if(line_end = X'0D0A', substr(line, 1, length(line) - 1), line)")
-        )
+        .withColumns({"line": F.coalesce(marked, "line"), "line_end": line_end})
+        .withColumns({"path": path_of(F.col("uri")), "content": content})
         .selectExpr(*_LINE, "line_end")
     )
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """``path``, ``modified_at``, ``line_no`` from 1, ``content`` and ``size_bytes`` of every line."""
+    """Each line's ``path``, ``modified_at``, ``line_no``, ``content`` and ``size_bytes``."""
     lines = split_lines(files)
     if large := unread_paths(files):
         lines = lines.unionByName(read_large_lines(files.sparkSession, large).drop("line_end"))

@@ -37,9 +37,10 @@ def _nearest_time(stamp: Column, received_at: Column) -> Column:
     year = F.year(times.utc_day(received_at))
 
     def with_distance(candidate_year: Column) -> Column:
-        moment = times.parse_time_text(F.concat(F.lpad(candidate_year.cast("string"), 4, "0"), rest))
-        distance = F.abs(times.micros_between(moment, received_at))
-        return F.when(moment.isNotNull(), F.struct(distance.alias("distance"), moment.alias("moment")))
+        text = F.concat(F.lpad(candidate_year.cast("string"), 4, "0"), rest)
+        moment = times.parse_time_text(text)
+        distance = F.abs(times.micros_between(moment, received_at)).alias("distance")
+        return F.when(moment.isNotNull(), F.struct(distance, moment.alias("moment")))
 
     return F.least(*(with_distance(year + shift) for shift in (-1, 0, 1)))["moment"]
 
@@ -127,7 +128,7 @@ def parse_syslog(lines: DataFrame) -> DataFrame:
 def from_syslog_lines(lines: DataFrame) -> DataFrame:
     """One message per line, with ``line_id`` and ``converted``.
 
-    A matching line becomes a JSON event record. Any other goes on as it is, for the screen to judge.
+    A matching line becomes a JSON event record. Any other goes on raw, for the screen to judge.
     """
     converted = F.col("format") != UNMATCHED
     record = F.expr(

@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def xml_records(document: bytes, record_tag: str) -> list[dict[str, str | None]] | None:
-    """The children's texts of each ``record_tag`` element under the root; ``None`` if ill-formed."""
+    """The children's texts of each ``record_tag`` under the root; ``None`` if ill-formed."""
     records: list[dict[str, str | None]] = []
     path: list[str] = []
     text: list[str] = []
@@ -56,7 +56,7 @@ def xml_records(document: bytes, record_tag: str) -> list[dict[str, str | None]]
 
 
 def from_xml_documents(documents: DataFrame, record_tag: str) -> DataFrame:
-    """One row per record of each document, with its ``record_no`` from 1 and its JSON as ``content``.
+    """One row per record of each document, with ``record_no`` from 1 and JSON as ``content``.
 
     Children become keys; an empty child is null, the last of equal names wins, and attributes are
     ignored. A document that is not well-formed stays one row, with the ``reason`` ``bad_xml``.

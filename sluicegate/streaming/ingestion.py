@@ -88,4 +88,5 @@ def forward_once(
     See :func:`drop_redelivered` for ``within``.
     """
     output.create(messages.schema)
-    return start_batches(drop_redelivered(messages, within=within), output.append, checkpoint, interval)
+    once = drop_redelivered(messages, within=within)
+    return start_batches(once, output.append, checkpoint, interval)

@@ -26,7 +26,7 @@ def batch_metrics(batch: DataFrame, visible_at: datetime, committed_at: datetime
 
 
 def run_metrics(batches: DataFrame) -> DataFrame:
-    """One row on a whole run. Rates are over the time spent on micro-batches, not on waiting for them.
+    """One row on a whole run. Rates are over the time spent on micro-batches, not between them.
 
     Both latencies count from the moment that a micro-batch was taken.
     """

@@ -17,6 +17,7 @@ from sluicegate.functions import times
 from sluicegate.operators.acks import OFFSET_KEY
 from sluicegate.operators.backlog import CHANNEL_KEY, offset_of
 from sluicegate.operators.errors import error_marks, errors_at_triggers
+from sluicegate.operators.joins import lookup
 from sluicegate.operators.ordered import has_hot_key
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Kind
@@ -61,7 +62,7 @@ class Monitor(ABC):
         return self.table.read()
 
     def compact(self) -> list[str]:
-        """Drop superseded rows while the monitor is stopped. Returns the folders of the former rows."""
+        """Drop superseded rows while the monitor is stopped. Returns the former folders."""
         return [table.compact() for table in self._tables]
 
 
@@ -70,7 +71,8 @@ class RejectAlerts(Monitor):
 
     keys = ("stream_id", "window_start")
     columns = (
-        "stream_id bigint, window_start timestamp, n_messages bigint, n_failed bigint, alert boolean"
+        "stream_id bigint, window_start timestamp, n_messages bigint, n_failed bigint, "
+        "alert boolean"
     )
 
     def __init__(
@@ -112,8 +114,8 @@ class AckTimeouts(Monitor):
 
     keys = LOG_KEY
     columns = (
-        "stream_id bigint, seq bigint, batch_id bigint, n_records int, deadline timestamp, "
-        "late_ack_at timestamp"
+        "stream_id bigint, seq bigint, channel_id bigint, offset_id bigint, batch_id bigint, "
+        "n_records int, deadline timestamp, late_ack_at timestamp"
     )
 
     def __init__(self, spark: SparkSession, folder: str, settings: IngestSettings = DEFAULTS):
@@ -121,26 +123,35 @@ class AckTimeouts(Monitor):
         self.settings = settings
 
     def summarize(self, stream: DataFrame) -> DataFrame:
+        """One group per send, and one without a ``seq`` for the answers to each offset.
+
+        A send also touches its offset's group, which brings up answers that were read before it.
+        """
         kind, logged_at = F.col("kind"), F.col("logged_at")
-        is_send, has_channel = kind == Kind.SEND, F.col("channel_id").isNotNull()
-        deadline = times.add_millis(logged_at, self.settings.ack_timeout_ms)
-        send = F.struct("seq", "batch_id", "n_records", deadline.alias("deadline"))
-        # A channel gives each offset to one send. Sends without a channel each form their own group.
+        is_send = kind == Kind.SEND
+        groups = F.when(is_send, F.array("seq", F.lit(None))).otherwise(F.array(F.lit(None)))
         return (
-            stream.filter(F.col("offset_id").isNotNull())
-            .filter(is_send | (kind.isin(Kind.ACK, Kind.ERROR) & has_channel))
-            .groupBy(*OFFSET_KEY, F.when(~has_channel, F.col("seq")).alias("lone_seq"))
+            stream.filter(kind.isin(Kind.SEND, Kind.ACK, Kind.ERROR))
+            .filter("offset_id is not null")
+            .withColumn("seq", F.explode(groups))
+            .groupBy(*OFFSET_KEY, "seq")
             .agg(
-                F.collect_set(F.when(is_send, send)).alias("sends"),
+                F.max("batch_id").alias("batch_id"),
+                F.max("n_records").alias("n_records"),
+                F.max(times.add_millis(logged_at, self.settings.ack_timeout_ms)).alias("deadline"),
                 F.min(F.when(~is_send, logged_at)).alias("answered_at"),
                 F.min(F.when(kind == Kind.ACK, logged_at)).alias("late_ack_at"),
             )
         )
 
     def update(self, changed: DataFrame, commit_id: str) -> None:
-        sends = changed.select("stream_id", F.inline("sends"), "answered_at", "late_ack_at")
-        unanswered = sends.filter("answered_at is null or answered_at > deadline").drop("answered_at")
-        self.table.revise(unanswered, sends.select(*LOG_KEY), commit_id)
+        send = [*OFFSET_KEY, "seq", "batch_id", "n_records", "deadline"]
+        answers = changed.filter("seq is null").select(*OFFSET_KEY, "answered_at", "late_ack_at")
+        listed = lookup(self.table.read().select(send), answers, OFFSET_KEY, "inner")
+        read_now = lookup(changed.filter("seq is not null").select(send), answers, OFFSET_KEY)
+        touched = listed.unionByName(read_now).distinct()
+        unanswered = touched.filter("answered_at is null or answered_at > deadline")
+        self.table.revise(unanswered.drop("answered_at"), touched.select(*LOG_KEY), commit_id)
 
 
 class PendingErrors(Monitor):
@@ -173,16 +184,16 @@ class PendingErrors(Monitor):
         )
 
     def update(self, changed: DataFrame, commit_id: str) -> None:
-        digest = F.expr(
-            "filter(marks, (mark, i) -> i = 0 or coalesce(mark.error, marks[i - 1].error) is not null)"
-        )
+        matters = "i = 0 or mark.error is not null or marks[i - 1].error is not null"
+        digest = F.expr(f"filter(marks, (mark, i) -> {matters})")
         ordered = changed.withColumn("marks", F.sort_array("marks"))
         self.digests.upsert(ordered.withColumn("marks", digest), commit_id)
 
         lanes = changed.select("stream_id")
         marks = self.digests.read(lanes).select("stream_id", F.inline("marks"))
-        reported = errors_at_triggers(marks, has_hot_key(marks, "stream_id"))
-        self.table.revise(reported.filter("error_seq is not null").drop("error_seq"), lanes, commit_id)
+        triggers = errors_at_triggers(marks, has_hot_key(marks, "stream_id"))
+        reported = triggers.filter("error_seq is not null").drop("error_seq")
+        self.table.revise(reported, lanes, commit_id)
 
 
 class LaneStatus(Monitor):
@@ -221,7 +232,7 @@ class LaneStatus(Monitor):
 
     def update(self, changed: DataFrame, commit_id: str) -> None:
         self.channels.upsert(changed, commit_id)
-        channel = "case when channel_id is not null then struct(channel_id, last_sent, last_acked) end"
+        channel = "if(channel_id is null, null, struct(channel_id, last_sent, last_acked))"
         lanes = (
             self.channels.read(changed.select("stream_id"))
             .groupBy("stream_id")

@@ -26,9 +26,9 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``write(batch, commit_id)`` for every micro-batch that has rows.
 
-    The batch is cached, so it can feed several tables. Its commit id is the same when it is replayed
-    after a crash, and never recurs under another checkpoint. With an ``interval``, such as
-    ``"5 seconds"``, the stream runs until it is stopped; without, until the input is drained.
+    The batch is cached, so it can feed several tables. Its commit id is the same when it is
+    replayed after a crash, and never recurs under another checkpoint. With an ``interval``, such
+    as ``"5 seconds"``, the stream runs until it is stopped; without, until the input is drained.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

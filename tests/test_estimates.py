@@ -7,7 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from sluicegate.operators.dead_letters import label_damage
+from sluicegate.operators.damage import label_damage
 from sluicegate.operators.latency import fit_ack_latency
 from sluicegate.plans import producers, repairs, tuning
 from sluicegate.plans.sql import with_definitions

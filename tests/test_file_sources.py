@@ -10,7 +10,7 @@ from sluicegate import (
     validate,
 )
 from sluicegate.schemas import SECURITY_EVENTS
-from sluicegate.sources import xml_files
+from sluicegate.sources import csv_files, xml_files
 from tests.awkward import FILES, LIMIT
 from tests.brute_force import formats
 from tests.brute_force.records import event_values
@@ -90,6 +90,17 @@ def test_broken_csv_quoting_is_kept_as_a_dead_letter(spark, tmp_path):
     ]
 
 
+def test_a_runaway_csv_record_fails_without_being_put_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 20)
+    rest = b'3,"stray\n' + b"4,5\n" * 20
+    (tmp_path / "large.csv").write_bytes(b"a,b\n1,2\n" + rest)
+    messages = read_csv_messages(spark, str(tmp_path), ["a", "b"], whole_file_bytes=0)
+    assert rows_of(messages.orderBy("record_no").select("content", "size_bytes", "reason")) == [
+        (b'{"a":"1","b":"2"}', 17, None),
+        (None, len(rest), "bad_csv"),
+    ]
+
+
 def test_xml_records_match_a_tree_parser(spark, tmp_path):
     files = lay_out(tmp_path, ".xml", FILES[".xml"])
     messages = read_xml_messages(spark, str(tmp_path), "event")

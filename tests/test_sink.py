@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from sluicegate import (
     CatalogTable,
@@ -63,6 +64,20 @@ def test_an_empty_queue_and_a_queue_of_rejects_add_no_rows(spark, tmp_path):
     assert sink.target.read().isEmpty()
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, tmp_path):
+    def dies_on_first_try(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+
+    messages = queue_of(spark, [GOOD, b"no"] * 50)
+    sink = event_sink(spark, tmp_path)
+    ingest(messages.mapInArrow(dies_on_first_try, messages.schema), sink)
+    assert [route for _, route, _ in outcomes(sink)] == ["success", "failure"] * 50
+    assert sink.target.read().count() == 50
+
+
 def test_a_missing_target_is_raised_before_anything_is_written(spark, tmp_path):
     sink = event_sink(spark, tmp_path, FolderTable(spark, str(tmp_path / "missing")))
     with pytest.raises(NonRetriableError):

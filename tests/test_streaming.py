@@ -223,7 +223,7 @@ def test_timeouts_are_revised_as_answers_turn_up(spark, tmp_path, log):
     table = follow(monitor, log, *sends[:2], logged(9, "error", 5, offset=3))
     assert [row[1] for row in table] == [1, 2]
     table = follow(monitor, log, *sends, logged(4, "ack", 30, offset=1), logged(5, "ack", 31, offset=2))
-    assert table == [(1, 2, 2, 1, deadline, late)]
+    assert table == [(1, 2, 1, 2, 2, 1, deadline, late)]
 
 
 def test_a_late_row_can_clear_or_move_a_reported_error(spark, tmp_path, log):
