@@ -27,6 +27,7 @@ FORMATS = ("json", "jsonl", "csv", "xml", "parquet")
 def _settings(args: argparse.Namespace) -> IngestSettings:
     return IngestSettings.from_text(
         batch_size=getattr(args, "whole_batches", None),
+        ack_timeout=args.ack_timeout,
         max_size=args.max_size,
         unknown_fields=args.unknown_fields,
         split_arrays=args.split_arrays,
@@ -37,7 +38,8 @@ def _sink(spark: SparkSession, args: argparse.Namespace) -> Sink:
     target = open_table(spark, args.target)
     if args.create:
         target.create(args.create)
-    return Sink.with_stores_in(spark, args.stores, target)
+    timeout_ms = _settings(args).ack_timeout_ms if args.ack_timeout else None
+    return Sink.with_stores_in(spark, args.stores, target, ack_timeout_ms=timeout_ms)
 
 
 def _show_routes(routed: DataFrame) -> None:
@@ -100,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     sink.add_argument("--stores", required=True, help="folder for dead letters and the audit log")
     sink.add_argument("--create", metavar="DDL", help="create a missing target with these columns")
     sink.add_argument("--max-size", help="largest message, such as '5 MB' (default: 1 MB)")
+    sink.add_argument("--ack-timeout", help="longest wait for a write, such as '5 min'")
     sink.add_argument("--unknown-fields", choices=["reject", "ignore"], default="reject")
     sink.add_argument("--split-arrays", action="store_true", help="one record per array element")
 

@@ -108,25 +108,32 @@ def schema_drift(
     )
 
 
-def _value_kind(key: Column, value: Column) -> Column:
-    """What a top-level value was written as. Strings are not looked into, except for times."""
+def _value_kinds(fields: Column) -> Column:
+    """What each top-level value was written as. Strings are not looked into, except for times."""
     kinds = F.create_map(*map(F.lit, chain.from_iterable(VALUE_KINDS.items())))
-    kind = kinds[F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)]
-    text = value.try_cast("string")
-    # Beyond 64 bits the parser keeps integers like fractions, and only the source tells them apart.
-    huge = text.rlike(r"\A-?(?:\d{19,}|\d\.\d+E\d\d+|Infinity)\z") & (kind == "number")
-    as_written = F.from_json(content_text(F.col("content")), "map<string,string>")[key]
-    return (
-        F.when(times.parse_time_text(text).isNotNull(), "time")
-        .when(huge & as_written.rlike(r"\A-?\d+\z"), "integer")
-        .otherwise(kind)
-    )
+
+    def as_parsed(_: Column, value: Column) -> Column:
+        parsed_type = F.regexp_extract(F.schema_of_variant(value), r"\A[A-Z]++", 0)
+        return F.struct(kinds[parsed_type].alias("kind"), value.alias("value"))
+
+    def as_written(key: Column, parsed: Column) -> Column:
+        kind, text = parsed["kind"], parsed["value"].try_cast("string")
+        # Beyond 64 bits the parser keeps integers like fractions; only the source tells them apart.
+        huge = (kind == "number") & (F.abs(text.cast("double")) >= 2.0**63)
+        source = F.from_json(content_text(F.col("content")), "map<string,string>")[key]
+        return (
+            F.when((kind == "string") & times.parse_time_text(text).isNotNull(), "time")
+            .when(huge & source.rlike(r"\A-?\d+\z"), "integer")
+            .otherwise(kind)
+        )
+
+    return F.transform_values(F.transform_values(fields, as_parsed), as_written)
 
 
 def field_profile(messages: DataFrame, max_bytes: int = DEFAULTS.max_bytes) -> DataFrame:
     """How often each top-level key holds each kind of JSON value, among the well-formed objects."""
     objects = parse_records(with_screen_reason(messages, max_bytes))
-    records = _first(objects, F.transform_values("fields", _value_kind).alias("kinds"))
+    records = _first(objects, _value_kinds(F.col("fields")).alias("kinds"))
     # Each object adds one row without a field name, so the same pass also counts the objects.
     entries = F.concat(F.map_entries("kinds"), F.array(F.lit(None)))
     counts = materialize(

@@ -1,9 +1,6 @@
 """Checking messages against a table's schema and turning them into typed rows.
 
 Each message is parsed once. Nothing here shuffles or keeps state, so it runs unchanged on streams.
-
-The expressions depend on the schema alone. Assembling them takes thousands of calls into the JVM,
-longer than checking a small batch does, so they are built once and reused.
 """
 
 import json
@@ -24,27 +21,10 @@ from sluicegate.functions.json_text import (
     unseal,
 )
 from sluicegate.operators.screening import with_reason_column, with_screen_reason
+from sluicegate.operators.steps import Steps, apply_steps, evaluated_once
 from sluicegate.outcomes import Reason
 from sluicegate.settings import DEFAULTS, IngestSettings
 
-# Columns to add or replace, one projection after the other.
-Steps = tuple[dict[str, Column], ...]
-
-
-def _apply(df: DataFrame, steps: Steps) -> DataFrame:
-    for columns in steps:
-        df = df.withColumns(columns)
-    return df
-
-
-def _evaluated_once(name: str) -> dict[str, Column]:
-    """A step that keeps later filters on a column from being pushed below it.
-
-    The optimizer pushes a filter down by pasting in the expressions behind its columns, which would
-    parse every message again for each mention. It cannot push one through a generator.
-    """
-    return {name: F.explode(F.array(name))}
-
 
 @cache
 def _parse_steps() -> Steps:
@@ -53,7 +33,7 @@ def _parse_steps() -> Steps:
     return (
         {"_text": F.when(reason.isNull(), content_text(F.col("content")))},
         {"_sealed": parse_sealed(text)},
-        _evaluated_once("_sealed"),
+        evaluated_once("_sealed"),
         {"reason": F.coalesce(reason, malformed)},
     )
 
@@ -71,8 +51,8 @@ def _reason_unless_object() -> Column:
 def json_wellformed(messages: DataFrame) -> DataFrame:
     """Add ``wellformed``: whether the content is exactly one JSON value, with no key twice."""
     text = content_text(F.col("content"))
-    steps = ({"wellformed": seal_intact(parse_sealed(text), text)}, _evaluated_once("wellformed"))
-    return _apply(messages, steps)
+    steps = ({"wellformed": seal_intact(parse_sealed(text), text)}, evaluated_once("wellformed"))
+    return apply_steps(messages, steps)
 
 
 def parse_records(messages: DataFrame) -> DataFrame:
@@ -81,7 +61,7 @@ def parse_records(messages: DataFrame) -> DataFrame:
     ``fields`` is null where the message already has a reason, is malformed or is no object.
     """
     steps = (*_parse_steps(), {"fields": _object_fields()}, {"reason": _reason_unless_object()})
-    return _apply(with_reason_column(messages), steps).drop("_text", "_sealed")
+    return apply_steps(with_reason_column(messages), steps).drop("_text", "_sealed")
 
 
 def explode_arrays(messages: DataFrame) -> DataFrame:
@@ -91,7 +71,7 @@ def explode_arrays(messages: DataFrame) -> DataFrame:
     stored and replayed alone. Every other message, the empty array included, stays as it is.
     """
     elements = F.when(F.col("reason").isNull(), unseal(F.col("_sealed"), ARRAY_ELEMENTS))
-    split = _apply(with_reason_column(messages), _parse_steps()).select(
+    split = apply_steps(with_reason_column(messages), _parse_steps()).select(
         "*", F.posexplode_outer(elements).alias("element_no", "_element")
     )
     element, is_element = F.col("_element"), F.col("element_no").isNotNull()
@@ -148,7 +128,7 @@ def _schema_steps(schema_json: str, reject_unknown: bool) -> Steps:
         conversions | {"unknown_fields": F.coalesce(F.sort_array(unknown), _no_names())},
         {"_mismatched": _names_where(mismatched), "_missing": _names_where(missing)},
         {"reason": F.coalesce(reason, *faults)},
-        _evaluated_once("reason"),
+        evaluated_once("reason"),
         {"bad_fields": F.coalesce(*culprits, _no_names()), "row": row},
     )
 
@@ -169,7 +149,7 @@ def schema_check(
     records = messages if "fields" in messages.columns else parse_records(messages)
     steps = _schema_steps(schema.json(), unknown_fields == "reject")
     typed = (f"_typed_{index}" for index in range(len(schema)))
-    return _apply(records, steps).drop("fields", "_mismatched", "_missing", *typed)
+    return apply_steps(records, steps).drop("fields", "_mismatched", "_missing", *typed)
 
 
 def validate(

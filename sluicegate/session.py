@@ -1,12 +1,15 @@
-"""The Spark session, and the shared folder in which jobs keep their working data."""
+"""The Spark session: its shared folder for working data, and control over its jobs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -71,6 +74,34 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def time_limit(spark: SparkSession, timeout_ms: int | None) -> Iterator[None]:
+    """Cancel the Spark jobs of the block after ``timeout_ms``, and raise ``TimeoutError``."""
+    if timeout_ms is None:
+        yield
+        return
+    context, tag = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}"
+    finished, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # One action may start several jobs in a row, so cancelling once is not enough.
+        while not finished.wait(0.1 if expired.is_set() else timeout_ms / 1000):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except (PySparkException, Py4JError) as error:
+        if expired.is_set():
+            raise TimeoutError(f"Not finished within {timeout_ms} ms") from error
+        raise
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

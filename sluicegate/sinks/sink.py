@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from sluicegate.failures import WRITE_ERRORS, is_retriable
 from sluicegate.operators.routing import with_route
 from sluicegate.outcomes import Reason, Route
-from sluicegate.session import cached, run_together
+from sluicegate.session import cached, run_together, time_limit
 from sluicegate.sinks.tables import FolderTable, Table
 
 logger = logging.getLogger(__name__)
@@ -59,6 +60,8 @@ class Sink:
         waiting: Receives the messages that are to be offered again, whole.
         audit_log: If given, receives every ``success`` without its content.
         keep: Message columns, such as an id, that the target stores beside the record's fields.
+        ack_timeout_ms: If given, a write that the target has not confirmed by then is cancelled and
+            counts as a transient failure. It has to allow for the size of a load.
     """
 
     target: Table
@@ -66,24 +69,19 @@ class Sink:
     waiting: FolderTable
     audit_log: FolderTable | None = None
     keep: tuple[str, ...] = ()
+    ack_timeout_ms: int | None = None
 
     @classmethod
     def with_stores_in(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        target: Table,
-        *,
-        audit: bool = True,
-        keep: tuple[str, ...] = (),
-    ) -> "Sink":
+        cls, spark: SparkSession, folder: str, target: Table, *, audit: bool = True, **options
+    ) -> Self:
         """A sink whose stores lie side by side in ``folder``. They are created on first use."""
         return cls(
             target,
             dead_letters=FolderTable(spark, f"{folder}/dead_letters"),
             waiting=FolderTable(spark, f"{folder}/waiting"),
             audit_log=FolderTable(spark, f"{folder}/audit_log") if audit else None,
-            keep=keep,
+            **options,
         )
 
     def record_schema(self) -> StructType:
@@ -137,7 +135,8 @@ class Sink:
         return with_route(validated)
 
     def _append_rows(self, routed: DataFrame, commit_id: str) -> None:
-        self.target.append(routed.filter(_DELIVERED).select(*self.keep, "row.*"), commit_id)
+        with time_limit(routed.sparkSession, self.ack_timeout_ms):
+            self.target.append(routed.filter(_DELIVERED).select(*self.keep, "row.*"), commit_id)
 
     def _account_for(self, routed: DataFrame, commit_id: str) -> None:
         writes = [
@@ -154,11 +153,12 @@ class Sink:
             self.waiting.create(waiting.schema).append(waiting, commit_id)
 
     def _divert(self, validated: DataFrame, error: Exception, commit_id: str) -> DataFrame:
-        route, reason = (
-            (Route.RETRY, Reason.TRANSIENT)
-            if is_retriable(error)
-            else (Route.FAILURE, Reason.NON_RETRIABLE)
-        )
+        if not is_retriable(error):
+            route, reason = Route.FAILURE, Reason.NON_RETRIABLE
+        elif isinstance(error, TimeoutError):
+            route, reason = Route.RETRY, Reason.ACK_TIMEOUT
+        else:
+            route, reason = Route.RETRY, Reason.TRANSIENT
         logger.error("The target refused a write; its messages go to %s: %s", route, error)
         refused = F.expr(_DELIVERED)
         diverted = with_route(validated).withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluicegate.functions import times
 from sluicegate.functions.json_text import to_json_text
+from sluicegate.operators.steps import Steps, apply_steps, evaluated_once
 from sluicegate.sources.envelope import as_messages
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -23,89 +24,97 @@ RFC_5424 = (
 )
 # <PRI>Mmm dd HH:mm:ss HOST APP[PID]: MESSAGE
 RFC_3164 = (
-    rf"{PRIORITY}(?:{'|'.join(MONTHS)}) [ \d]\d \d\d:\d\d:\d\d [^ ]++ [^ :\[\]]++(?:\[\d++\])?: "
+    rf"{PRIORITY}(?:{'|'.join(MONTHS)}) [ \d]\d \d\d:\d\d:[0-5]\d"
+    r" [^ ]++ [^ :\[\]]++(?:\[\d++\])?: "
 )
 
 FIELDS = ("logged_at", "host", "app", "pid", "msg_id", "structured_data", "message")
 
 
-def _nearest_time(stamp: Column, received_at: Column) -> Column:
-    """The time of a ``Mmm dd HH:mm:ss`` stamp in the year that puts it nearest ``received_at``."""
-    month = F.array_position(F.lit(list(MONTHS)), F.left(stamp, F.lit(3))).cast("string")
-    day = F.lpad(F.trim(F.substring(stamp, 5, 2)), 2, "0")
-    rest = F.concat(F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), day, F.substring(stamp, 7, 9))
+def _possible_times(stamp: Column, received_at: Column) -> Column:
+    """A ``Mmm dd HH:mm:ss`` stamp in the year of ``received_at`` and in its two neighbours."""
+    month = F.array_position(F.lit(list(MONTHS)), F.substring(stamp, 1, 3)).cast("int")
+    day_and_clock = [F.substring(stamp, start, 2).try_cast("int") for start in (5, 8, 11, 14)]
     year = F.year(times.utc_day(received_at))
+    return F.array(
+        *(F.try_make_timestamp(year + n, month, *day_and_clock, F.lit("UTC")) for n in (-1, 0, 1))
+    )
+
 
-    def with_distance(candidate_year: Column) -> Column:
-        text = F.concat(F.lpad(candidate_year.cast("string"), 4, "0"), rest)
-        moment = times.parse_time_text(text)
-        distance = F.abs(times.micros_between(moment, received_at)).alias("distance")
-        return F.when(moment.isNotNull(), F.struct(distance, moment.alias("moment")))
+def _nearest(moments: Column, target: Column) -> Column:
+    """The non-null moment nearest to ``target``; of two that are equally near, the earlier."""
 
-    return F.least(*(with_distance(year + shift) for shift in (-1, 0, 1)))["moment"]
+    def with_distance(moment: Column) -> Column:
+        distance = F.abs(times.micros_between(moment, target))
+        return F.struct(distance.alias("distance"), moment.alias("moment"))
+
+    return F.array_min(F.transform(F.array_compact(moments), with_distance))["moment"]
 
 
 def _unless_nil(text: Column) -> Column:
     return F.nullif(text, F.lit("-"))
 
 
-@cache
-def _header_columns() -> dict[str, Column]:
-    """The line's form, and its header cut into words. What follows the header is the last word."""
-    line, form = F.col("line"), F.col("format")
-    body = F.substr(line, F.instr(line, ">") + 1)
+def _modern_fields(words: Column, data: Column) -> dict[str, Column]:
     return {
-        "_priority": F.regexp_extract(line, PRIORITY, 1).try_cast("int"),
-        "_stamp": F.when(form == "rfc3164", F.left(body, F.lit(15))),
-        "_words": F.when(form == "rfc5424", F.split(body, " ", 7)).when(
-            form == "rfc3164", F.split(F.substr(body, F.lit(17)), " ", 3)
-        ),
-    }
-
-
-@cache
-def _field_columns() -> dict[str, Column]:
-    words = F.col("_words")
-    data_and_message = F.get(words, 6)
-    data = F.regexp_extract(data_and_message, rf"(?s)\A{STRUCTURED_DATA}", 0)
-    modern = {
         "logged_at": times.parse_time_text(words[1]),
         "host": _unless_nil(words[2]),
         "app": _unless_nil(words[3]),
         "pid": _unless_nil(words[4]),
         "msg_id": _unless_nil(words[5]),
         "structured_data": _unless_nil(data),
-        "message": F.when(data != data_and_message, F.substr(data_and_message, F.length(data) + 2)),
+        "message": F.when(data != words[6], F.substr(words[6], F.length(data) + 2)),
     }
-    classic = {
-        "logged_at": _nearest_time(F.col("_stamp"), F.col("received_at")),
+
+
+def _classic_fields(words: Column, moments: Column) -> dict[str, Column]:
+    return {
+        "logged_at": _nearest(moments, F.col("received_at")),
         "host": words[0],
         "app": F.regexp_extract(words[1], r"\A[^:\[]++", 0),
         "pid": F.nullif(F.regexp_extract(words[1], r"\[(\d++)\]", 1), F.lit("")),
         "message": words[2],
     }
-    form = F.col("format")
-    return {
-        name: F.when(form == "rfc5424", modern[name]).when(form == "rfc3164", classic.get(name))
-        for name in FIELDS
-    }
 
 
 @cache
-def _result_columns() -> dict[str, Column]:
-    """The fields of lines whose priority and time exist, and ``unmatched`` for all others."""
-    priority, form = F.col("_priority"), F.col("format")
-    untimed = (form == "rfc5424") & (F.col("_words")[1] == "-")
-    matched = (priority <= MAX_PRIORITY) & (F.col("logged_at").isNotNull() | untimed)
+def _parse_steps() -> Steps:
+    """Find the form, cut the header into words, read the fields, and keep them if they are real."""
+    line, form, words, priority = map(F.col, ("line", "format", "_words", "_priority"))
+    is_modern, is_classic = form == "rfc5424", form == "rfc3164"
+    body = F.substr(line, F.instr(line, ">") + 1)
+    header = {
+        "_priority": F.regexp_extract(line, PRIORITY, 1).try_cast("int"),
+        # What follows the header is the last word.
+        "_words": F.when(is_modern, F.split(body, " ", 7)).when(
+            is_classic, F.split(F.substr(body, F.lit(17)), " ", 3)
+        ),
+        "_stamp": F.when(is_classic, F.substring(body, 1, 15)),
+    }
+    parts = {
+        "_data": F.when(is_modern, F.regexp_extract(words[6], rf"(?s)\A{STRUCTURED_DATA}", 0)),
+        "_moments": F.when(is_classic, _possible_times(F.col("_stamp"), F.col("received_at"))),
+    }
+    modern = _modern_fields(words, F.col("_data"))
+    classic = _classic_fields(words, F.col("_moments"))
+    fields = {n: F.when(is_modern, modern[n]).when(is_classic, classic.get(n)) for n in FIELDS}
+
+    has_time = F.col("logged_at").isNotNull() | (is_modern & (words[1] == "-"))
+    matched = (priority <= MAX_PRIORITY) & has_time
     values = {
         "facility": times.whole_quotient(priority, LEVELS_PER_FACILITY).cast("int"),
         "level": priority % LEVELS_PER_FACILITY,
         **{name: F.col(name) for name in FIELDS},
     }
-    return {
-        "format": F.when(matched, form).otherwise(UNMATCHED),
-        **{name: F.when(matched, value) for name, value in values.items()},
-    }
+    return (
+        {"format": F.when(line.rlike(RFC_5424), "rfc5424").when(line.rlike(RFC_3164), "rfc3164")},
+        header,
+        parts,
+        fields,
+        {"format": F.when(matched, form).otherwise(UNMATCHED)},
+        evaluated_once("format"),
+        {name: F.when(form != UNMATCHED, value) for name, value in values.items()},
+    )
 
 
 def parse_syslog(lines: DataFrame) -> DataFrame:
@@ -114,15 +123,8 @@ def parse_syslog(lines: DataFrame) -> DataFrame:
     A line that has neither form, or whose priority or date does not exist, is ``unmatched`` and has
     no fields. RFC 3164 gives no year, so it takes the one that puts it nearest ``received_at``.
     """
-    line = F.col("line")
-    form = F.when(line.rlike(RFC_5424), "rfc5424").when(line.rlike(RFC_3164), "rfc3164")
-    return (
-        lines.withColumn("format", form)
-        .withColumns(_header_columns())
-        .withColumns(_field_columns())
-        .withColumns(_result_columns())
-        .drop(*_header_columns())
-    )
+    parsed = apply_steps(lines, _parse_steps())
+    return parsed.drop("_priority", "_words", "_stamp", "_data", "_moments")
 
 
 def from_syslog_lines(lines: DataFrame) -> DataFrame:
