@@ -133,7 +133,7 @@ def _value_kinds(fields: Column) -> Column:
 def field_profile(messages: DataFrame, max_bytes: int = DEFAULTS.max_bytes) -> DataFrame:
     """How often each top-level key holds each kind of JSON value, among the well-formed objects."""
     objects = parse_records(with_screen_reason(messages, max_bytes))
-    records = _first(objects, _value_kinds(F.col("fields")).alias("kinds"))
+    records = _first(objects, _value_kinds(F.col("json_fields")).alias("kinds"))
     # Each object adds one row without a field name, so the same pass also counts the objects.
     entries = F.concat(F.map_entries("kinds"), F.array(F.lit(None)))
     counts = materialize(

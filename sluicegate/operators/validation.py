@@ -45,7 +45,7 @@ def _object_fields() -> Column:
 
 @cache
 def _reason_unless_object() -> Column:
-    return F.coalesce("reason", F.when(F.col("fields").isNull(), Reason.NOT_OBJECT))
+    return F.coalesce("reason", F.when(F.col("json_fields").isNull(), Reason.NOT_OBJECT))
 
 
 def json_wellformed(messages: DataFrame) -> DataFrame:
@@ -56,39 +56,43 @@ def json_wellformed(messages: DataFrame) -> DataFrame:
 
 
 def parse_records(messages: DataFrame) -> DataFrame:
-    """Add ``fields``, the top-level values of each JSON object by key, and set ``reason``.
+    """Add ``json_fields``, the top-level values of each object by key, and set ``reason``.
 
-    ``fields`` is null where the message already has a reason, is malformed or is no object.
+    ``json_fields`` is null where the message already has a reason, is malformed or is no object.
     """
-    steps = (*_parse_steps(), {"fields": _object_fields()}, {"reason": _reason_unless_object()})
-    return apply_steps(with_reason_column(messages), steps).drop("_text", "_sealed")
+    steps = ({"json_fields": _object_fields()}, {"reason": _reason_unless_object()})
+    records = apply_steps(with_reason_column(messages), _parse_steps() + steps)
+    return records.drop("_text", "_sealed")
 
 
 def explode_arrays(messages: DataFrame) -> DataFrame:
     """Like :func:`parse_records`, but give each element of a top-level array a row of its own.
 
     ``element_no`` counts from 0. An element's JSON text becomes its content, so that it can be
-    stored and replayed alone. Every other message, the empty array included, stays as it is.
+    stored and offered again alone; a row that has an ``element_no`` is not split a second time.
+    Every other message, the empty array included, stays as it is.
     """
-    elements = F.when(F.col("reason").isNull(), unseal(F.col("_sealed"), ARRAY_ELEMENTS))
+    if "element_no" not in messages.columns:
+        messages = messages.selectExpr("*", "cast(null as int) as element_no")
+    unsplit = F.col("reason").isNull() & F.col("element_no").isNull()
+    elements = F.when(unsplit, unseal(F.col("_sealed"), ARRAY_ELEMENTS))
     split = apply_steps(with_reason_column(messages), _parse_steps()).select(
-        "*", F.posexplode_outer(elements).alias("element_no", "_element")
+        "*", F.posexplode_outer(elements).alias("_index", "_element")
     )
-    element, is_element = F.col("_element"), F.col("element_no").isNotNull()
-    element_text = F.to_json(element).cast(messages.schema["content"].dataType)
+    element, is_element = F.col("_element"), F.col("_index").isNotNull()
+    text = F.to_json(element).cast(messages.schema["content"].dataType)
+    fields = F.when(is_element, element.try_cast(OBJECT_FIELDS)).otherwise(_object_fields())
     records = split.withColumns(
-        {
-            "content": F.when(is_element, element_text).otherwise(F.col("content")),
-            "fields": F.when(is_element, element.try_cast(OBJECT_FIELDS)).otherwise(
-                _object_fields()
-            ),
-        }
+        {"content": F.when(is_element, text).otherwise(F.col("content")), "json_fields": fields}
     )
-    updates = {"element_no": F.coalesce("element_no", F.lit(0)), "reason": _reason_unless_object()}
+    updates = {
+        "element_no": F.coalesce("_index", "element_no", F.lit(0)),
+        "reason": _reason_unless_object(),
+    }
     if "size_bytes" in messages.columns:
         element_size = F.when(is_element, content_size(F.col("content")))
         updates["size_bytes"] = F.coalesce(element_size, "size_bytes")
-    return records.withColumns(updates).drop("_text", "_sealed", "_element")
+    return records.withColumns(updates).drop("_text", "_sealed", "_index", "_element")
 
 
 @cache
@@ -105,7 +109,7 @@ def _names_where(flags: dict[str, Column]) -> Column:
 @lru_cache(maxsize=64)
 def _schema_steps(schema_json: str, reject_unknown: bool) -> Steps:
     schema = StructType.fromJson(json.loads(schema_json))
-    fields, reason = F.col("fields"), F.col("reason")
+    fields, reason = F.col("json_fields"), F.col("reason")
 
     conversions, typed, mismatched, missing = {}, [], {}, {}
     for index, field in enumerate(schema):
@@ -114,8 +118,8 @@ def _schema_steps(schema_json: str, reject_unknown: bool) -> Steps:
         typed.append(converted.alias(field.name))
         mismatched[field.name] = coercion.is_mismatch(value, field.dataType, converted)
         missing[field.name] = coercion.lacks_required(value, field.dataType, field.nullable)
-    # The lambda also keeps the conversions out of the fused code of the parse. Together they would
-    # pass the size of method above which the JVM stops compiling, and run at half the speed.
+    # The lambda also keeps Spark from fusing the conversions with the parse. Together they make a
+    # method too long for the JVM to compile, which runs at half the speed.
     unknown = F.filter(F.map_keys(fields), lambda key: ~key.isin(schema.names))
 
     causes = {Reason.TYPE_MISMATCH: "_mismatched", Reason.MISSING_REQUIRED: "_missing"}
@@ -146,10 +150,10 @@ def schema_check(
     - ``unknown_fields``: the top-level keys that are no column, whether or not they are rejected;
     - ``row``: the typed row as a struct, null where there is a reason.
     """
-    records = messages if "fields" in messages.columns else parse_records(messages)
+    records = messages if "json_fields" in messages.columns else parse_records(messages)
     steps = _schema_steps(schema.json(), unknown_fields == "reject")
     typed = (f"_typed_{index}" for index in range(len(schema)))
-    return apply_steps(records, steps).drop("fields", "_mismatched", "_missing", *typed)
+    return apply_steps(records, steps).drop("json_fields", "_mismatched", "_missing", *typed)
 
 
 def validate(

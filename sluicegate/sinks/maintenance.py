@@ -56,6 +56,7 @@ def replay_dead_letters(sink: Sink, settings: IngestSettings = DEFAULTS) -> Data
     sink.target.append(replayed.filter("reason is null").select(*sink.keep, "row.*"), commit_id)
     if sink.audit_log:
         write_audit_log(replayed.drop("reason_before", "failed_at"), sink.audit_log, commit_id)
-    still_failing = replayed.filter("reason is not null").select(sink.dead_letters.schema.names)
-    sink.dead_letters.replace(still_failing.hint("rebalance", "reason"))
+    failing = replayed.filter("reason is not null")
+    failing = failing.drop("reason_before", "route", "row", "unknown_fields")
+    sink.dead_letters.make_room_for(failing).replace(failing.hint("rebalance", "reason"))
     return replayed.drop("content")

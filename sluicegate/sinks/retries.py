@@ -114,4 +114,5 @@ def retry_waiting(
     validated = validate(again, sink.record_schema(), settings)
     replace(sink, waiting=bounced).deliver_or_divert(validated, commit_id)
     held = waiting.filter(F.col("route") != Route.RETRY)
-    sink.waiting.replace(held.unionByName(bounced.read()))
+    remaining = held.unionByName(bounced.read(), allowMissingColumns=True)
+    sink.waiting.make_room_for(remaining).replace(remaining)

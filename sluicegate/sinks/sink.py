@@ -41,13 +41,13 @@ def write_dead_letters(routed: DataFrame, table: FolderTable, commit_id: str | N
     """Store the messages routed to ``failure`` byte for byte, filed by reason."""
     letters = _dead_letters(routed)
     # Failures are few and scattered. Gathering them avoids a tiny file per task and reason.
-    table.create(letters.schema, ["reason"]).append(letters.hint("rebalance", "reason"), commit_id)
+    table.make_room_for(letters, ["reason"]).append(letters.hint("rebalance", "reason"), commit_id)
 
 
 def write_audit_log(routed: DataFrame, table: FolderTable, commit_id: str | None = None) -> None:
     """Store everything about the delivered messages except their content."""
     entries = _audit_entries(routed)
-    table.create(entries.schema).append(entries, commit_id)
+    table.make_room_for(entries).append(entries, commit_id)
 
 
 @dataclass(frozen=True)
@@ -89,16 +89,16 @@ class Sink:
         return StructType([field for field in self.target.schema if field.name not in self.keep])
 
     def open(self, validated: DataFrame) -> DataFrame:
-        """Create missing stores, and return ``validated`` in the form that :meth:`store` takes.
+        """Ready the stores for ``validated``, and return it in the form that :meth:`store` takes.
 
-        That form has a ``route``, and no content where the typed row replaces it.
+        That form has a ``route``, and no content where the typed row replaces it. Stores that
+        cannot take these messages raise here, before the target is touched.
         """
         content = F.expr(f"case when not ({_DELIVERED}) then content end")
         routed = with_route(validated).withColumn("content", content)
-        if not self.dead_letters.exists():
-            self.dead_letters.create(_dead_letters(routed).schema, ["reason"])
-        if self.audit_log and not self.audit_log.exists():
-            self.audit_log.create(_audit_entries(routed).schema)
+        self.dead_letters.make_room_for(_dead_letters(routed), ["reason"])
+        if self.audit_log:
+            self.audit_log.make_room_for(_audit_entries(routed))
         return routed
 
     def store(self, routed: DataFrame, commit_id: str) -> datetime:
@@ -150,7 +150,7 @@ class Sink:
     def _write_waiting(self, routed: DataFrame, commit_id: str) -> None:
         waiting = _waiting_messages(routed)
         if waiting.count():
-            self.waiting.create(waiting.schema).append(waiting, commit_id)
+            self.waiting.make_room_for(waiting).append(waiting, commit_id)
 
     def _divert(self, validated: DataFrame, error: Exception, commit_id: str) -> DataFrame:
         if not is_retriable(error):
@@ -168,7 +168,8 @@ class Sink:
                 "row": F.when(~refused, F.col("row")),
             }
         )
-        self._account_for(diverted, commit_id)
+        with cached(diverted):
+            self._account_for(diverted, commit_id)
         return diverted
 
     def outcomes(self) -> DataFrame:

@@ -6,6 +6,7 @@ stream replay a micro-batch, or an operator rerun a job, without doubling rows.
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from typing import Protocol, Self
@@ -20,6 +21,10 @@ from sluicegate.settings import SettingsError
 from sluicegate.filesystem import FileSystem
 
 COMMIT_COLUMN = "commit_id"
+COMMIT_ID_FORM = "[A-Za-z0-9][A-Za-z0-9_.-]*"
+
+# Holds an empty folder for each commit whose rows have been rewritten since.
+_EARLIER_COMMITS = "_earlier_commits"
 
 
 class Table(Protocol):
@@ -101,12 +106,28 @@ class FolderTable:
         return self
 
     def add_columns(self, columns: StructType | str) -> None:
-        """Add nullable columns, unless they exist. Earlier rows read as null in them."""
+        """Add those of ``columns`` that are missing. Earlier rows read as null in them.
+
+        Raises if one exists with another type.
+        """
         schema, partition_by = self._definition()
-        added = [f for f in _as_struct(columns).toNullable() if f.name not in schema.names]
+        added = []
+        for field in _as_struct(columns).toNullable():
+            if field.name not in schema.names:
+                added.append(field)
+            elif field.simpleString() != schema[field.name].simpleString():
+                stored = schema[field.name].simpleString()
+                raise NonRetriableError(f"{self.path} has {stored}, not {field.simpleString()}")
         if added:
             self._define(StructType([*schema, *added]), partition_by)
 
+    def make_room_for(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Self:
+        """Create the table, or add columns to it, so that it can take ``rows``."""
+        if self.exists():
+            self.add_columns(rows.schema)
+            return self
+        return self.create(rows.schema.toNullable(), partition_by)
+
     @property
     def schema(self) -> StructType:
         return self._definition()[0]
@@ -128,9 +149,13 @@ class FolderTable:
         return hashlib.sha256(repr((self.commit_ids(), context)).encode()).hexdigest()[:32]
 
     def has_commit(self, commit_id: str) -> bool:
-        return self._files.exists(self._commit_folder(commit_id))
+        """Whether ``commit_id`` was ever appended, even before the table was rewritten."""
+        places = (self._commit_folder(commit_id), f"{self.path}/{_EARLIER_COMMITS}/{commit_id}")
+        return any(map(self._files.exists, places))
 
     def _commit_folder(self, commit_id: str) -> str:
+        if not re.fullmatch(COMMIT_ID_FORM, commit_id):
+            raise SettingsError(f"A commit id must have the form {COMMIT_ID_FORM}: {commit_id!r}")
         return f"{self.path}/{COMMIT_COLUMN}={commit_id}"
 
     def append(self, rows: DataFrame, commit_id: str | None = None) -> None:
@@ -148,14 +173,19 @@ class FolderTable:
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows``, which may be derived from this table, its whole content.
 
-        The former content is moved to a folder beside the table, whose path is returned for the
-        operator to keep or remove. Stop other writers first; DataFrames read earlier go stale.
+        Nothing is deleted: the former content is moved to a folder beside the table, whose path is
+        returned. Stop other writers first. DataFrames that were read earlier go stale.
         """
         suffix = new_commit_id()
         successor = FolderTable(self.spark, f"{self.path}.next-{suffix}")
         successor.create(*self._definition()).append(rows)
+        self._files.make_folder(f"{self.path}/{_EARLIER_COMMITS}")
+        for commit_id in self.commit_ids():
+            self._files.make_folder(f"{self.path}/{_EARLIER_COMMITS}/{commit_id}")
+
         former = f"{self.path}.former-{suffix}"
         self._files.rename(self.path, former)
+        self._files.rename(f"{former}/{_EARLIER_COMMITS}", f"{successor.path}/{_EARLIER_COMMITS}")
         self._files.rename(successor.path, self.path)
         return former
 

@@ -5,11 +5,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sluicegate.filesystem import FileSystem
 from sluicegate.sinks.tables import FolderTable
 
+REMOVED = "_removed"
+_VERSION = "_version"
+
 
 class UpsertTable:
     """An append-only log of changed rows, read as the latest version of each key.
@@ -24,7 +26,7 @@ class UpsertTable:
 
     def create(self, columns: str) -> Self:
         """Create the table, from a DDL list of its columns, if it is missing."""
-        self._changes.create(StructType.fromDDL(f"{columns}, _version bigint, _removed boolean"))
+        self._changes.create(f"{columns}, {REMOVED} boolean, {_VERSION} int")
         return self
 
     def _values(self, df: DataFrame) -> list[str]:
@@ -37,15 +39,20 @@ class UpsertTable:
             changes = changes.join(within, within.columns, "left_semi")
         return (
             changes.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*self._values(changes)), "_version").alias("_latest"))
-            .filter("not _latest._removed")
+            .agg(F.max_by(F.struct(*self._values(changes)), _VERSION).alias("_latest"))
+            .filter(f"_latest.{REMOVED} is not true")
             .select(*self.keys, "_latest.*")
-            .drop("_version", "_removed")
+            .drop(REMOVED, _VERSION)
         )
 
     def upsert(self, rows: DataFrame, commit_id: str) -> None:
-        """Insert ``rows``, one per key, in place of earlier rows with the same keys."""
-        self._record(rows.selectExpr("*", "false as _removed"), commit_id)
+        """Put ``rows`` in place of earlier rows with the same keys.
+
+        A row whose optional column ``REMOVED`` is true takes its key out of the table instead.
+        """
+        # The folder gains an entry with every commit, whichever stream or checkpoint makes it.
+        version = self._files.count(self._changes.path)
+        self._changes.append(rows.withColumn(_VERSION, F.lit(version)), commit_id)
 
     def revise(self, rows: DataFrame, within: DataFrame, commit_id: str) -> None:
         """Make ``rows`` the content of the part of the table that ``within`` names.
@@ -56,15 +63,9 @@ class UpsertTable:
         new = rows.select(*self.keys, values.alias("_new"))
         old = self.read(within).select(*self.keys, values.alias("_old"))
         differences = new.join(old, self.keys, "full").filter("_new is distinct from _old")
-        changes = differences.selectExpr(*self.keys, "_new.*", "_new is null as _removed")
-        self._record(changes, commit_id)
-
-    def _record(self, changes: DataFrame, commit_id: str) -> None:
-        # The folder gains an entry with every commit, whichever stream or checkpoint makes it.
-        version = self._files.count(self._changes.path)
-        self._changes.append(changes.selectExpr("*", f"{version}L as _version"), commit_id)
+        changes = differences.selectExpr(*self.keys, "_new.*", f"_new is null as {REMOVED}")
+        self.upsert(changes, commit_id)
 
     def compact(self) -> str:
         """Rewrite the log as its current rows. Stop the stream first. Returns the former folder."""
-        current = self.read().selectExpr("*", "false as _removed", "0L as _version")
-        return self._changes.replace(current)
+        return self._changes.replace(self.read().withColumn(_VERSION, F.lit(0)))

@@ -23,7 +23,7 @@ from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Kind
 from sluicegate.schemas import LOG_KEY
 from sluicegate.settings import DEFAULTS, IngestSettings
-from sluicegate.sinks.upserts import UpsertTable
+from sluicegate.sinks.upserts import REMOVED, UpsertTable
 from sluicegate.streaming.runner import start_batches
 
 
@@ -149,9 +149,9 @@ class AckTimeouts(Monitor):
         answers = changed.filter("seq is null").select(*OFFSET_KEY, "answered_at", "late_ack_at")
         listed = lookup(self.table.read().select(send), answers, OFFSET_KEY, "inner")
         read_now = lookup(changed.filter("seq is not null").select(send), answers, OFFSET_KEY)
-        touched = listed.unionByName(read_now).distinct()
-        unanswered = touched.filter("answered_at is null or answered_at > deadline")
-        self.table.revise(unanswered.drop("answered_at"), touched.select(*LOG_KEY), commit_id)
+        in_time = F.expr("answered_at <= deadline").eqNullSafe(True)
+        changes = listed.unionByName(read_now.filter(~in_time)).withColumn(REMOVED, in_time)
+        self.table.upsert(changes.drop("answered_at"), commit_id)
 
 
 class PendingErrors(Monitor):

@@ -1,6 +1,7 @@
-"""Small tables full of edge cases. Everything in them, the corrupted text too, is made up for the tests."""
+"""Small tables full of edge cases. All of it, the corrupted text too, is made up for the tests."""
 
 import json
+import math
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -22,6 +23,37 @@ def event_at(value):
     return json.dumps({"asset_id": "timed", "event_time": value}).encode()
 
 
+GOOD_TIMES = [
+    *[0, -1, -62_135_596_800, 253_402_300_799],
+    "2024-12-31 23:59:59",
+    "2024-02-29T00:00:00.000001Z",
+    "2024-12-31T00:00:00.5",
+    "2025-01-01T05:00:00+18:00",
+    "2024-12-30T23:58:00-00:00",
+    "1500-03-01T00:00:00Z",
+    "0001-01-01T00:00:00Z",
+    "9999-12-31T23:59:59.999999Z",
+    "2025-03-09 02:30:00",
+]
+BAD_TIMES = [
+    *[1735603200.0, 1735603200123, -62_135_596_801, 10**30, True, [], {}, "", "1735603200"],
+    "2024-12-31",
+    "2023-02-29T00:00:00Z",
+    "2024-12-31T24:00:00",
+    "2024-12-31T23:59:60Z",
+    "2024-12-31t00:00:00z",
+    "2024-12-31T00:00:00.1234567Z",
+    "2024-12-31T00:00:00+18:01",
+    "2024-12-31T00:00:00+0100",
+    "2024-12-31T00:00:00+01:60",
+    "2024-12-31T00:00:00Z\n",
+    "2024-12-31T00:00:00ZZ",
+    " 2024-12-31T00:00:00",
+    "0000-12-31T23:00:00-02:00",
+    "0001-01-01T00:00:00+01:00",
+    "9999-12-31T23:59:59-01:00",
+    "٢٠٢٤-12-31T00:00:00Z",
+]
 SOUND = [
     b"{}",
     b'{"asset_id":"a","event_type":"login","severity":"low","payload":"p","event_time":1735603200}',
@@ -32,33 +64,35 @@ SOUND = [
     b'{"payload":"\\u00e9\\ud83d\\ude00\\n\\u0000\\/","asset\\u005fid":"escaped key"}',
     b'{"payload":"bad \xff \xed\xa0\x80 \xf0\x9f\x98 \xc0\xaf bytes \xe2\x82"}',
     b'{"payload":"{\\"a\\":1,  \\"a\\":2}","asset_id":"\xef\xbf\xbd"}',
-    *map(event_at, [0, -1, -62_135_596_800, 253_402_300_799]),
-    *map(event_at, ["2024-12-31 23:59:59", "2024-02-29T00:00:00.000001Z", "2024-12-31T00:00:00.5"]),
-    *map(event_at, ["2025-01-01T05:00:00+18:00", "2024-12-30T23:58:00-00:00", "1500-03-01T00:00:00Z"]),
-    *map(event_at, ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z", "2025-03-09 02:30:00"]),
+    *map(event_at, GOOD_TIMES),
+]
+NOT_JSON = [
+    *[None, b"", b" \n\t\x00", b"{", b"}", b"42", b'"{}"', b"null", b"<e/>", b" <a>1</a>\n"],
+    *[b"a,b\n1,2", b'{"a":1]', b"\xef\xbb\xbf{}", b"\xc2\xa0{}", b"{}\xe2\x80\xa8", b"{}\xff"],
+    b'{"payload":"cut',
 ]
-FAULTY = [
-    *[None, b"", b" \n\t\x00", b"{", b"}", b"42", b'"{}"', b"null", b"<e/>", b" <a>1</a>\n", b"a,b\n1,2"],
-    *[b'{"a":1]', b"\xef\xbb\xbf{}", b"\xc2\xa0{}", b"{}\xe2\x80\xa8", b'{"payload":"cut', b"{}\xff"],
-    *[b"{oops}", b"{}{}", b"{}\n{}", b"{},{}", b"{}}", b"[1][2]", b"[1]],[[2]", b"{}],0,[{}", b"\x00{}"],
-    *[b'{"a":1,}', b"{'a':1}", b'{"a":NaN}', b'{"a":01}', b'{"a":1.}', b'{"a":+1}', b"{/**/}", b"{}\x0c"],
-    *[b'{"payload":1,"payload":1}', b'{"payload":[{"k":1,"\\u006b":2}]}', b'{"payload":"a\nb"}'],
-    *[b'{"payload":"\\x"}', b'{"payload":tru}', b"{\xff}", b"[,]"],
+MALFORMED = [
+    *[b"{oops}", b"{}{}", b"{}\n{}", b"{},{}", b"{}}", b"[1][2]", b"[1]],[[2]", b"{}],0,[{}"],
+    *[b"\x00{}", b"{}\x0c", b'{"a":1,}', b"{'a':1}", b"{/**/}", b"{\xff}", b"[,]"],
+    *[b'{"a":NaN}', b'{"a":01}', b'{"a":1.}', b'{"a":+1}', b'{"payload":tru}'],
+    *[b'{"payload":1,"payload":1}', b'{"payload":[{"k":1,"\\u006b":2}]}'],
+    *[b'{"payload":"a\nb"}', b'{"payload":"\\x"}'],
+]
+MISFITS = [
     *[b"[]", b"[{}]", b'[{"severity":"low"},null,7,"{}",[{}],{"x":1},{"event_time":true},{}]'],
-    *[b'{"Severity":"low"}', b'{"region":null}', b'{"a.b":1,"":2,"\xc3\xa9":3,"\xf0\x9f\x98\x80":4}'],
-    *[b'{"region":"north","trace_id":77}', b'{"region":{"b":1,"a":2},"event_time":"soon"}'],
-    *[b'{"big":100000000000000000000,"bigger":1' + b"0" * 50 + b',"whole":100000000000000000000.0}'],
-    *[b'{"whole":1e3,"big":2.0,"bigger":-1E400,"when":"0001-01-01T00:00:00+01:00"}'],
-    *map(event_at, [1735603200.0, 1735603200123, -62_135_596_801, 10**30, True, [], {}, "", "1735603200"]),
-    *map(event_at, ["2024-12-31", "2023-02-29T00:00:00Z", "2024-12-31T24:00:00", "2024-12-31T23:59:60Z"]),
-    *map(event_at, ["2024-12-31t00:00:00z", "2024-12-31T00:00:00.1234567Z", "2024-12-31T00:00:00+18:01"]),
-    *map(event_at, ["2024-12-31T00:00:00+0100", "2024-12-31T00:00:00Z\n", " 2024-12-31T00:00:00"]),
-    *map(event_at, ["0000-12-31T23:00:00-02:00", "0001-01-01T00:00:00+01:00", "2024-12-31T00:00:00ZZ"]),
-    *map(event_at, ["9999-12-31T23:59:59-01:00", "٢٠٢٤-12-31T00:00:00Z", "2024-12-31T00:00:00+01:60"]),
+    *[b'{"Severity":"low"}', b'{"region":null}', b'{"region":"north","trace_id":77}'],
+    b'{"a.b":1,"":2,"\xc3\xa9":3,"\xf0\x9f\x98\x80":4}',
+    b'{"region":{"b":1,"a":2},"event_time":"soon"}',
+    b'{"big":100000000000000000000,"bigger":1' + b"0" * 50 + b',"whole":100000000000000000000.0}',
+    b'{"whole":1e3,"big":2.0,"bigger":-1E400,"when":"0001-01-01T00:00:00+01:00"}',
     b'{"event_time":1e9}',
+    *map(event_at, BAD_TIMES),
 ]
+FAULTY = NOT_JSON + MALFORMED + MISFITS
 LARGE = [padded_to(LIMIT), padded_to(LIMIT + 1), b"x" * (LIMIT + 1), b"{}" + b" " * (LIMIT - 1)]
 
+TEXTS = [None, "", "a", "A", "a ", 'q"\\/\x00\x1f\x7f\n é😀', '{"k":  1}']
+
 ATTRIBUTES = [
     None,
     [],
@@ -68,51 +102,59 @@ ATTRIBUTES = [
     [("mime.type", "\tTEXT/XMLÉ;"), ("Producer", "edge"), ("producer.version", "2")],
 ]
 
-REPORTS = [
-    *[None, "", "[]", "{}", '{"finding_id":null}', '{"finding_id":1,"finding_id":1}'],
-    *[f'{{"finding_id":{v}}}' for v in ("-0", 2**63 - 1, -(2**63), 2**63, "1.0", "1e2", '"1"', "true")],
-    *[
-        f'{{"finding_id":1,"score":{v}}}'
-        for v in ("0.005", "-0.005", "1.005e0", "9999.994", "9999.995", "7", "1e-9", "1e999", '"1"', "[]")
+REPORT_VALUES = {
+    "score": ["0.005", "-0.005", "1.005e0", "9999.994", "9999.995", "7", "1e-9", "1e999", '"1"'],
+    "found_on": ['"2024-02-29"', '"2023-02-29"', '"2024-2-9"', '"0000-01-01"', '"0001-01-01"', "1"],
+    "urgent": ["false", "1", '"true"', "null"],
+    "asset": [
+        *["{}", '{"id":null,"x":[]}', '{"id":2,"zone":{"a":1}}', '{"id":2.5}', '{"ID":"x"}'],
+        *["[]", '"{}"'],
     ],
-    *[
-        f'{{"finding_id":1,"found_on":{v}}}'
-        for v in ('"2024-02-29"', '"2023-02-29"', '"2024-2-9"', '"0000-01-01"', '"0001-01-01"', "20240229")
-    ],
-    *[f'{{"finding_id":1,"urgent":{v}}}' for v in ("false", "1", '"true"', "null")],
-    *[
-        f'{{"finding_id":1,"asset":{v}}}'
-        for v in ("{}", '{"id":null,"x":[]}', '{"id":2,"zone":{"a":1}}', '{"id":2.5}', '{"ID":"x"}', "[]", '"{}"')
-    ],
-    *[f'{{"finding_id":1,"tags":{v}}}' for v in ("[]", '["b",null,"b",1,["x"]]', '"[]"', "{}")],
-    *[f'{{"finding_id":1,"meta":{v}}}' for v in ("{}", '{"b":null,"B":2,"😀":"x","￮":"y","":[]}', "[]")],
+    "tags": ["[]", '["b",null,"b",1,["x"]]', '"[]"', "{}"],
+    "meta": ["{}", '{"b":null,"B":2,"😀":"x","￮":"y","":[]}', "[]"],
+}
+FINDING_IDS = ["null", "-0", 2**63 - 1, -(2**63), 2**63, "1.0", "1e2", '"1"', "true"]
+REPORTS = [
+    *[None, "", "[]", "{}", '{"finding_id":1,"finding_id":1}', '{"finding_id":1,"score":[]}'],
+    *(f'{{"finding_id":{value}}}' for value in FINDING_IDS),
+    *(f'{{"finding_id":1,"{key}":{v}}}' for key, values in REPORT_VALUES.items() for v in values),
     '{"score":"x","tags":1,"asset":{"id":"1"}}',
     '{"Score":1,"extra":null,"finding_id":"x"}',
 ]
 
+MODERN_STAMPS = ["2024-12-31T00:00:00", "2024-02-30T00:00:00Z", "now"]
+MODERN_ENDS = ["[a]x", "[a", "-x", "[a\\]", "[]", ""]
+CLASSIC_STAMPS = [
+    *["Dec 31 23:59:59", "Jan  1 00:00:01", "Jan 01 00:00:01", "Jul  2 12:00:00"],
+    *["Feb 29 12:00:00", "Feb 30 12:00:00", "Jan  0 00:00:01", "Jan 1 00:00:01"],
+    *["jan  1 00:00:01", "Jan  1 24:00:00", "Jan  1 00:00:60"],
+]
+CLASSIC_ENDS = ["a/b[12]: ", "a[]: x", "a[1x]: x", "a:x", "a:", "-:  x: y\r\n"]
 SYSLOG = [
     *[None, "", "free text", '{"severity":"low"}', "<13>", "<13>1 -"],
-    "<0>1 - - - - - -",
-    "<191>1 - - - - - - ",
-    "<192>1 - - - - - - too high",
+    *["<0>1 - - - - - -", "<191>1 - - - - - - ", "<192>1 - - - - - - too high"],
+    *["<13>2 - - - - - - x", "<13>1 - h  a p m - x", "<1234>1 - - - - - -"],
     "<007>1 2024-12-31T23:59:59.123456+01:00 h a p m - -",
     '<13>1 2024-12-31T00:00:00Z h a p m [a b="\\] [x\\\\"][c] two\nlines "quoted" \\ é😀\n',
     "<13>1 2024-12-31T00:00:00Z h\tx a p m [a] [b]",
-    *[f"<13>1 2024-12-31T00:00:00Z h a p m {rest}" for rest in ("[a]x", "[a", "-x", "[a\\]", "[]", "")],
-    *[f"<13>1 {stamp} h a p m - x" for stamp in ("2024-12-31T00:00:00", "2024-02-30T00:00:00Z", "now")],
-    *["<13>2 - - - - - - x", "<13>1 - h  a p m - x", "<1234>1 - - - - - -"],
-    *[f"<13>{stamp} h a: x" for stamp in ("Dec 31 23:59:59", "Jan  1 00:00:01", "Jan 01 00:00:01")],
-    *[f"<13>{stamp} h a: x" for stamp in ("Feb 29 12:00:00", "Feb 30 12:00:00", "Jul  2 12:00:00")],
-    *[f"<13>{stamp} h a: x" for stamp in ("Jan 1 00:00:01", "jan  1 00:00:01", "Jan  0 00:00:01")],
-    *[f"<13>{stamp} h a: x" for stamp in ("Jan  1 24:00:00", "Jan  1 00:00:60")],
-    *[f"<13>Jan  1 00:00:01 - {rest}" for rest in ("a/b[12]: ", "a[]: x", "a[1x]: x", "a:x", "a:", "-:  x: y\r\n")],
+    *(f"<13>1 {stamp} h a p m - x" for stamp in MODERN_STAMPS),
+    *(f"<13>1 2024-12-31T00:00:00Z h a p m {end}" for end in MODERN_ENDS),
+    *(f"<13>{stamp} h a: x" for stamp in CLASSIC_STAMPS),
+    *(f"<13>Jan  1 00:00:01 - {end}" for end in CLASSIC_ENDS),
+]
+RECEIVED_AT = [
+    START,
+    START + timedelta(days=2),
+    datetime(2025, 1, 1, tzinfo=UTC),
+    datetime(2026, 7, 2, tzinfo=UTC),
 ]
 
 HEADER = b"asset_id,event_type,severity,payload,event_time"
 FILES = {
     ".json": [*(content for content in SOUND + FAULTY if content is not None), *LARGE[:2]],
     ".jsonl": [
-        *[b"", b"\n", b"\r\n\r\n", b"{}", b"\xef\xbb\xbf{}\n{}\r\n\n \n{}\r\r\n\r", b'{"payload":"\xff"}\n\xfe'],
+        *[b"", b"\n", b"\r\n\r\n", b"{}", b'{"payload":"\xff"}\n\xfe'],
+        b"\xef\xbb\xbf{}\n{}\r\n\n \n{}\r\r\n\r",
         b"\n".join(content for content in SOUND + FAULTY if content),
         b"\r\n".join(LARGE[:2]) + b"\r\n",
     ],
@@ -126,8 +168,9 @@ FILES = {
         *[b"", b"<events/>", b"<events><event>", b"<a/><b/>", b"<events><event/>&nope;</events>"],
         b'<?xml version="1.0" encoding="ISO-8859-1"?><r><event><payload>\xe9</payload></event></r>',
         b'<?xml version="1.0" encoding="made-up"?><r/>',
-        b'<r>text<other><event/></other><event id="1"/><event> <severity k="v"> a&amp;<![CDATA[<b>]]>'
-        b"<!-- c -->&#233; </severity> <payload>1</payload><payload/></event>"
+        b'<r>text<other><event/></other><event id="1"/>'
+        b'<event> <severity k="v"> a&amp;<![CDATA[<b>]]><!-- c -->&#233; </severity>'
+        b" <payload>1</payload><payload/></event>"
         b"<event><Severity>x</Severity></event><event><region/></event>"
         b"<event><event_time>1735603200</event_time></event>"
         b"<event><event_time>2024-12-31T00:00:00Z</event_time></event></r>",
@@ -154,7 +197,7 @@ CAUSES = [
     [],
     [None],
     [("NonRetriableException", "field 12 of 3")],
-    [("CompletionException", "wrapped"), ("CompletionException", None), ("NonRetriableException", "denied")],
+    [("CompletionException", "a"), ("CompletionException", None), ("NonRetriableException", "no")],
     [("CompletionException", "only wrappers"), ("CompletionException", "last 1")],
     [("IOException", "reset after 30 ms ٣"), ("NonRetriableException", "hidden")],
     [(None, None), ("NonRetriableException", "behind a null")],
@@ -170,13 +213,14 @@ TYPES = {
     "attributes": pa.map_(pa.string(), pa.string()),
     "causes": pa.list_(CAUSE),
     "headers": pa.list_(HEADER_ENTRY),
+    "record_key": pa.binary(),
     "event_time": INSTANT,
     "ts": pa.timestamp("us"),
 }
 
 
 def _moment(rng):
-    """A time from few enough that ties, exact deadlines and changes of day and year are common."""
+    """One of so few times that ties, exact deadlines and changes of day and year are common."""
     offset = timedelta(days=rng.choice([0, 0, 1, 3]), seconds=3 * rng.randrange(30))
     return START + offset + timedelta(microseconds=rng.choice([0, 0, 0, 1]))
 
@@ -198,7 +242,8 @@ def _traffic(rng):
                 content = rng.choice(SOUND + FAULTY)
             if lane == 13 and attempt > 1:
                 lane = 12
-            messages.append((record_id, lane, _moment(rng), content, rng.choice(ATTRIBUTES), attempt))
+            attributes = rng.choice(ATTRIBUTES)
+            messages.append((record_id, lane, _moment(rng), content, attributes, attempt))
             if rng.random() < 0.9:
                 lane = lane if rng.random() < 0.95 else rng.choice(LANES)
                 pulls.append((record_id, attempt, rng.randrange(25), lane, _moment(rng)))
@@ -207,7 +252,8 @@ def _traffic(rng):
 
 
 def _log(rng):
-    kinds = ["send"] * 5 + ["ack"] * 4 + ["error", "async_error", "trigger"] * 3 + ["open", "down", "down", "?"]
+    kinds = ["send"] * 5 + ["ack"] * 4 + ["error", "async_error", "trigger"] * 3
+    kinds += ["open", "down", "down", "other"]
     rows, seqs = [], {}
     for _ in range(1500):
         lane = rng.choice(LANES[:-1])
@@ -237,37 +283,50 @@ def _channels(rng):
 
 
 def _topic_records(rng):
-    headers = [None, [], [None, (None, b"x")], [("b", b"1"), ("B", b"\xff"), ("b", None), ("", b""), ("a", b"2")]]
+    repeated = [("b", b"1"), ("B", b"\xff"), ("b", None), ("", b""), ("a", b"2")]
+    headers = [None, [], [None, (None, b"x")], repeated]
     places = {
-        (rng.choice(["t", "t", "T", "a/b"]), rng.choice([0, 2**33]), rng.randrange(5, 90)) for _ in range(200)
+        (rng.choice(["t", "t", "T", "a/b"]), rng.choice([0, 2**33]), rng.randrange(5, 90))
+        for _ in range(200)
     }
-    return _with_copies(
-        rng,
-        [(*p, _moment(rng), None, rng.choice(SOUND + FAULTY), rng.choice(headers)) for p in sorted(places)],
-    )
+    records = [
+        (*place, _moment(rng), None, rng.choice(SOUND + FAULTY), rng.choice(headers))
+        for place in sorted(places)
+    ]
+    return _with_copies(rng, records)
 
 
-def _events(rng):
-    texts = [None, "", "a", "A", "a ", 'q"\\/\x00\x1f\x7f\n\u2028é😀', '{"k":  1}']
+def _stored_events(rng):
     moments = [None, START, START + timedelta(microseconds=1), datetime(1, 1, 1, tzinfo=UTC)]
-    stored = [(*rng.choices(texts, k=4), rng.choice(moments)) for _ in range(60)] + [(None,) * 5] * 2
-    values = [None, 0.1, 1e-320, 1.7976931348623157e308, 1 / 3, 2e23, float("nan"), float("-inf"), 5.0]
-    typed = [
-        (n // 2, rng.choice(moments[:3]), rng.choice([None, -(2**63)]), rng.choice(texts), value, rng.choice(texts))
-        for n, value in enumerate(values + [rng.uniform(-1, 1) * 10 ** rng.randrange(-30, 30) for _ in range(200)])
-    ]
-    return _with_copies(rng, stored), [*typed, (0, None, None, None, None, "x" * (LIMIT + 1))]
+    events = [(*rng.choices(TEXTS, k=4), rng.choice(moments)) for _ in range(60)]
+    return _with_copies(rng, events + [(None,) * 5] * 2)
+
+
+def _typed_events(rng):
+    values = [None, 0.1, 1e-320, 1.7976931348623157e308, 1 / 3, 2e23, 5.0, math.nan, -math.inf]
+    values += [rng.uniform(-1, 1) * 10 ** rng.randrange(-30, 30) for _ in range(200)]
+    events = [(0, None, None, None, None, "x" * (LIMIT + 1))]
+    for n, value in enumerate(values):
+        moment, user = rng.choice([None, _moment(rng)]), rng.choice([None, -(2**63)])
+        events.append((n // 2, moment, user, rng.choice(TEXTS), value, rng.choice(TEXTS)))
+    return events
+
+
+def _numbered(rows, start=0):
+    return [(n, *row) for n, row in enumerate(rows, start)]
 
 
 def write_tables(folder: Path) -> None:
     rng = random.Random(11)
     messages, pulls = _traffic(rng)
-    stored_events, typed_events = _events(rng)
-    letters = [(n, rng.choice(LANES), _moment(rng), c) for n, c in enumerate(SOUND * 2 + FAULTY + LARGE)]
-    received = [START, START + timedelta(days=2), datetime(2026, 7, 2, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC)]
-    lines = [(moment, line) for line in SYSLOG for moment in received]
-    files = [(f"same name{end}", _moment(rng) - timedelta(days=rng.choice([0, 400])), content)
-             for end, contents in FILES.items() for content in contents]
+    letters = _numbered((rng.choice(LANES), _moment(rng), c) for c in SOUND * 2 + FAULTY + LARGE)
+    receipts = [(rng.randrange(600), _moment(rng)) for _ in range(90)]
+    lines = _numbered((moment, line) for line in SYSLOG for moment in RECEIVED_AT)
+    files = [
+        (f"same name{ending}", _moment(rng) - timedelta(days=rng.choice([0, 400])), content)
+        for ending, contents in FILES.items()
+        for content in contents
+    ]
     tables = {
         "messages": ("record_id stream_id arrived_at content attributes attempt", messages),
         "pulls": ("record_id attempt batch_id stream_id pulled_at", pulls),
@@ -276,20 +335,23 @@ def write_tables(folder: Path) -> None:
             _log(rng),
         ),
         "channels": ("channel_id stream_id recreated_from opened_at max_inflight", _channels(rng)),
-        "stream_settings": ("stream_id target batch_size max_inflight ack_timeout max_size", SETTINGS),
-        "security_events": ("asset_id event_type severity payload event_time", stored_events),
+        "stream_settings": (
+            "stream_id target batch_size max_inflight ack_timeout max_size",
+            SETTINGS,
+        ),
+        "security_events": ("asset_id event_type severity payload event_time", _stored_events(rng)),
         "dead_letters": ("record_id stream_id failed_at content", _with_copies(rng, letters)),
-        "receipts": ("record_id delivered_at", [(rng.randrange(600), _moment(rng)) for _ in range(90)]),
+        "receipts": ("record_id delivered_at", receipts),
         "topic_records": (
             "topic partition_no offset_no produced_at record_key record_value headers",
             _topic_records(rng),
         ),
-        "syslog_lines": ("line_id received_at line", [(n, *line) for n, line in enumerate(lines)]),
-        "scan_reports": ("record_id arrived_at content", [(n, START, c) for n, c in enumerate(REPORTS)]),
-        "drop_files": ("file_id file_name modified_at content", [(n, *f) for n, f in enumerate(files, -1)]),
-        "events": ("event_id ts user_id event_type value props", typed_events),
+        "syslog_lines": ("line_id received_at line", lines),
+        "scan_reports": ("record_id arrived_at content", _numbered((START, c) for c in REPORTS)),
+        "drop_files": ("file_id file_name modified_at content", _numbered(files, start=-1)),
+        "events": ("event_id ts user_id event_type value props", _typed_events(rng)),
     }
-    overrides = {("channels", "max_inflight"): pa.int32(), ("topic_records", "record_key"): pa.binary()}
+    overrides = {("channels", "max_inflight"): pa.int32()}
     for name, (columns, rows) in tables.items():
         arrays = {
             column: pa.array(values, overrides.get((name, column), TYPES.get(column)))

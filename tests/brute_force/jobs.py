@@ -75,7 +75,8 @@ def landed_events_by_severity(tables):
     for key, rows in grouped(sound_rows(tables), lambda r: (r["severity"], r["event_type"])):
         times = [r["event_time"] for r in rows if r["event_time"]]
         assets = {r["asset_id"] for r in rows} - {None}
-        result.append((*key, len(rows), len(assets), min(times, default=None), max(times, default=None)))
+        span = (min(times, default=None), max(times, default=None))
+        result.append((*key, len(rows), len(assets), *span))
     return result
 
 
@@ -102,11 +103,12 @@ def resolved_settings(typed):
         match = re.fullmatch(f"([0-9]{{1,9}}) ?({'|'.join(units)})", text, re.IGNORECASE | re.ASCII)
         return match and int(match[1]) * units[match[2].lower()]
 
+    size_units = {"b": 1, "kb": 2**10, "mb": 2**20, "gb": 2**30}
     return {
         "batch_size": count(typed["batch_size"], 100),
         "max_inflight": count(typed["max_inflight"], 10_000),
         "ack_timeout": amount(typed["ack_timeout"], 30_000, {"ms": 1, "sec": 1000, "min": 60_000}),
-        "max_size": amount(typed["max_size"], 2**20, {"b": 1, "kb": 2**10, "mb": 2**20, "gb": 2**30}),
+        "max_size": amount(typed["max_size"], 2**20, size_units),
         "target": typed["target"] if (typed["target"] or "").strip(records.PADDING) else None,
     }
 
@@ -139,7 +141,8 @@ def ingest_with_retry_loop(tables):
 
     def is_down(lane, moment):
         known = [row for row in changes_of.get(lane, []) if row["logged_at"] <= moment]
-        return known and max(known, key=lambda row: (row["logged_at"], row["seq"]))["kind"] == "down"
+        latest = max(known, key=lambda row: (row["logged_at"], row["seq"]), default=None)
+        return latest and latest["kind"] == "down"
 
     result = []
     for m in first_attempts(tables):
@@ -202,7 +205,9 @@ def ingest_all_sources(tables):
     contents = {
         "queue": [m["content"] for m in tables["messages"]],
         "topic": [record["record_value"] for record in tables["topic_records"]],
-        "syslog": [formats.syslog_content(s["line"], s["received_at"])[1] for s in tables["syslog_lines"]],
+        "syslog": [
+            formats.syslog_content(s["line"], s["received_at"])[1] for s in tables["syslog_lines"]
+        ],
     }
     counts = Counter(
         (source, judge(content).reason or "success")
@@ -261,7 +266,8 @@ def ingest_array_messages(tables):
         verdicts = [judge(m["content"])]
         if verdicts[0].reason == "not_object":
             verdicts = [records.judge_value(v) for v in records.parse(m["content"])] or verdicts
-        result += [(m["record_id"], m["attempt"], n, *event_values(v)) for n, v in enumerate(verdicts)]
+        for element_no, verdict in enumerate(verdicts):
+            result.append((m["record_id"], m["attempt"], element_no, *event_values(verdict)))
     return result
 
 
@@ -327,7 +333,7 @@ def rows_to_messages(tables):
         moment = event["event_time"]
         stamp = moment and moment.replace(tzinfo=None).isoformat(timespec="microseconds") + "Z"
         text = formats.to_json(event | {"event_time": stamp})
-        text = re.sub(r"\\(?:u00([0-9a-f]{2})|.)", lambda m: f"\\u00{m[1].upper()}" if m[1] else m[0], text)
+        text = re.sub(r"\\(?:u(....)|.)", lambda m: f"\\u{m[1].upper()}" if m[1] else m[0], text)
         result.append((text, size_of(text)))
     return result
 
@@ -355,14 +361,14 @@ def poison_messages(tables):
         place = send and (send["channel_id"], send["offset_id"])
         if not send or None in place:
             return False
-        answers = [
-            r for r in rows if r["kind"] in ("ack", "error") and (r["channel_id"], r["offset_id"]) == place
-        ]
+        at_place = [row for row in rows if (row["channel_id"], row["offset_id"]) == place]
+        answers = [row for row in at_place if row["kind"] in ("ack", "error")]
         first = min(answers, key=lambda row: row["logged_at"], default=None)
         if not first or first["kind"] == "ack":
             return False
         classes = [cause and cause["error_class"] for cause in first["causes"] or []]
-        return next((c for c in classes if c != "CompletionException"), None) == "NonRetriableException"
+        root = next((name for name in classes if name != "CompletionException"), None)
+        return root == "NonRetriableException"
 
     result = []
     for batch, pulls in grouped(tables["pulls"], lambda p: (p["stream_id"], p["batch_id"])):
@@ -386,7 +392,8 @@ def reject_rates_by_producer(tables):
     result = []
     for key, rows in grouped(first_attempts(tables), release):
         faults = Counter(filter(None, map(fault, rows)))
-        result.append((*key, len(rows), faults.total(), faults.total() / len(rows), most_frequent(faults)))
+        n_failed = faults.total()
+        result.append((*key, len(rows), n_failed, n_failed / len(rows), most_frequent(faults)))
     return result
 
 
@@ -431,8 +438,9 @@ def profile_record_fields(tables):
             is_time = isinstance(value, str) and records.wall_clock_and_offset(value)
             counts[key]["time" if is_time else kinds[type(value)]] += 1
     return [
-        (key, kind, n, n / len(objects), kind == most_frequent({k: found[k] for k in found if k != "null"}))
+        (key, kind, n, n / len(objects), kind == main)
         for key, found in counts.items()
+        for main in [most_frequent({kind: n for kind, n in found.items() if kind != "null"})]
         for kind, n in found.items()
     ]
 
@@ -465,9 +473,13 @@ def letters(tables):
     return once(tables["dead_letters"], "record_id")
 
 
+def diagnosis(letter):
+    return fault(letter) or "replayable"
+
+
 def dead_letter_triage(tables):
     result = []
-    for key, rows in grouped(letters(tables), lambda d: (d["failed_at"].date(), fault(d) or "replayable")):
+    for key, rows in grouped(letters(tables), lambda d: (d["failed_at"].date(), diagnosis(d))):
         lanes = Counter(d["stream_id"] for d in rows)
         n_bytes = sum(size_of(d["content"]) for d in rows)
         result.append((*key, len(rows), n_bytes, len(lanes), most_frequent(lanes)))
@@ -476,18 +488,19 @@ def dead_letter_triage(tables):
 
 def sample_dead_letters(tables):
     result = []
-    for diagnosis, rows in grouped(letters(tables), lambda d: fault(d) or "replayable"):
+    for found, rows in grouped(letters(tables), diagnosis):
         rows.sort(key=lambda d: digest(str(d["record_id"]).encode()))
         for rank, letter in enumerate(rows[:20], 1):
             text = text_of(letter["content"])
-            result.append((letter["record_id"], diagnosis, rank, len(rows), text and text[:200]))
+            result.append((letter["record_id"], found, rank, len(rows), text and text[:200]))
     return result
 
 
 def replay_dead_letters(tables):
-    widened = EVENT | {"region": records.to_string, "trace_id": records.to_string}
+    added = ("region", "trace_id")
+    widened = EVENT | dict.fromkeys(added, records.to_string)
     return [
-        (d["record_id"], fault(d), after.reason, after.route, row.get("region"), row.get("trace_id"))
+        (d["record_id"], fault(d), after.reason, after.route, *map(row.get, added))
         for d in letters(tables)
         for after in [judge(d["content"], widened)]
         for row in [after.row or {}]

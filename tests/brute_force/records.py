@@ -66,7 +66,7 @@ def parse(content):
 
 
 def compact(value):
-    """JSON text with sorted keys and without needless zeros, which is one of the allowed spellings."""
+    """JSON text with sorted keys and without needless zeros, one of the allowed spellings."""
     if isinstance(value, dict):
         return "{" + ",".join(f"{compact(k)}:{compact(value[k])}" for k in sorted(value)) + "}"
     if isinstance(value, list):
@@ -142,7 +142,8 @@ def nullable(convert, value):
 
 def to_asset(value):
     require(isinstance(value, dict))
-    return {"id": nullable(to_bigint, value.get("id")), "zone": nullable(to_string, value.get("zone"))}
+    members = {"id": to_bigint, "zone": to_string}
+    return {name: nullable(convert, value.get(name)) for name, convert in members.items()}
 
 
 def to_tags(value):

@@ -1,4 +1,4 @@
-"""Jobs without one right answer: estimates against exact values, and clusters against known damage."""
+"""Jobs without one right answer: estimates against exact values, clusters against known damage."""
 
 import math
 from collections import Counter

@@ -9,6 +9,7 @@ from sluicegate import (
     read_xml_messages,
     validate,
 )
+from sluicegate.operators.routing import with_route
 from sluicegate.schemas import SECURITY_EVENTS
 from sluicegate.sources import csv_files, xml_files
 from tests.awkward import FILES, LIMIT
@@ -21,7 +22,7 @@ IN_BLOCKS = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCos
 
 
 def lay_out(folder, ending, contents):
-    """Write the files under names that paths, URIs and globs treat specially. Returns them by path."""
+    """Write the files under names that URIs and globs treat specially. Returns them by path."""
     (folder / "a+b %41 [x]").mkdir()
     files = {folder / "a+b %41 [x]" / f"{{{n}}}*{ending}": c for n, c in enumerate(contents)}
     for path, content in files.items():
@@ -30,20 +31,28 @@ def lay_out(folder, ending, contents):
     return {f"file:{path}": content for path, content in files.items()}
 
 
+def small(ending):
+    return [content for content in FILES[ending] if len(content) < LIMIT]
+
+
 def verdicts(messages):
     validated = validate(messages, SECURITY_EVENTS)
-    return rows_of(validated.selectExpr("path", "if(reason is null, 'success', 'failure')", "reason", "row.*"))
+    return rows_of(with_route(validated).select("path", "route", "reason", "row.*"))
+
+
+def expected_verdicts(files, read):
+    return [(path, *event_values(v)) for path, content in files.items() for v in read(content)]
 
 
 def test_no_file_vanishes_and_an_oversized_one_is_not_read(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    paths = list(lay_out(tmp_path / "in", ".json", [b"", b"{\n}\n", b'{"payload":"long"}']))
+    empty, sound, large = lay_out(tmp_path / "in", ".json", [b"", b"{\n}\n", b'{"payload":"long"}'])
     sink = event_sink(spark, tmp_path)
     messages = read_messages(spark, str(tmp_path / "in"), "file", "*.json", max_bytes=10)
     ingest(messages, sink, IngestSettings(max_bytes=10))
     assert_same_rows(
         rows_of(sink.outcomes().select("path", "size_bytes", "content", "reason")),
-        [(paths[0], 0, b"", "not_json"), (paths[1], 4, None, None), (paths[2], 18, None, "oversize")],
+        [(empty, 0, b"", "not_json"), (sound, 4, None, None), (large, 18, None, "oversize")],
     )
 
 
@@ -57,28 +66,22 @@ def test_an_empty_folder_gives_no_messages(spark, tmp_path):
 
 @pytest.mark.parametrize("whole_file_bytes", [LIMIT, 0], ids=["whole", "in blocks"])
 def test_lines_keep_their_number_and_their_bytes(spark, configured, tmp_path, whole_file_bytes):
-    contents = [c for c in FILES[".jsonl"] if len(c) < LIMIT] + [b"\xef\xbb\xbf{}\n", b"a\r", b"\r\n\nb"]
+    contents = [*small(".jsonl"), b"\xef\xbb\xbf{}\n", b"a\r", b"\r\n\nb"]
     files = lay_out(tmp_path, ".jsonl", contents)
     with configured(IN_BLOCKS):
-        lines = read_messages(spark, str(tmp_path), "line", "*.jsonl", whole_file_bytes=whole_file_bytes)
+        lines = read_messages(spark, str(tmp_path), "line", "*.jsonl", LIMIT, whole_file_bytes)
         actual = rows_of(lines.select("path", "line_no", "content", "size_bytes"))
-    assert_same_rows(
-        actual,
-        [(p, n, line, len(line)) for p, content in files.items() for n, line in formats.lines_of(content)],
-    )
+    expected = [(path, *line) for path in files for line in formats.lines_of(files[path])]
+    assert_same_rows(actual, [(*line, len(line[-1])) for line in expected])
 
 
 @pytest.mark.parametrize("whole_file_bytes", [LIMIT, 0], ids=["whole", "in blocks"])
 def test_csv_records_match_the_standard_reader(spark, configured, tmp_path, whole_file_bytes):
-    files = lay_out(tmp_path, ".csv", [content for content in FILES[".csv"] if len(content) < LIMIT])
+    files = lay_out(tmp_path, ".csv", small(".csv"))
     with configured(IN_BLOCKS):
-        actual = verdicts(
-            read_csv_messages(spark, str(tmp_path), SECURITY_EVENTS.names, "*.csv", whole_file_bytes)
-        )
-    assert_same_rows(
-        actual,
-        [(p, *event_values(v)) for p, content in files.items() for v in formats.csv_verdicts(content)],
-    )
+        columns = SECURITY_EVENTS.names
+        messages = read_csv_messages(spark, str(tmp_path), columns, "*.csv", whole_file_bytes)
+        assert_same_rows(verdicts(messages), expected_verdicts(files, formats.csv_verdicts))
 
 
 def test_broken_csv_quoting_is_kept_as_a_dead_letter(spark, tmp_path):
@@ -104,10 +107,7 @@ def test_a_runaway_csv_record_fails_without_being_put_together(spark, tmp_path,
 def test_xml_records_match_a_tree_parser(spark, tmp_path):
     files = lay_out(tmp_path, ".xml", FILES[".xml"])
     messages = read_xml_messages(spark, str(tmp_path), "event")
-    assert_same_rows(
-        verdicts(messages),
-        [(p, *event_values(v)) for p, content in files.items() for v in formats.xml_verdicts(content)],
-    )
+    assert_same_rows(verdicts(messages), expected_verdicts(files, formats.xml_verdicts))
     broken = rows_of(messages.filter("reason = 'bad_xml'").select("path", "content"))
     assert all(files[path] == content for path, content in broken)
 

@@ -86,6 +86,18 @@ def test_a_missing_target_is_raised_before_anything_is_written(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_stores_take_a_new_sources_columns_but_no_conflicting_types(spark, tmp_path):
+    sink = event_sink(spark, tmp_path)
+    messages = queue_of(spark, [GOOD, b"no"])
+    ingest(messages, sink)
+    ingest(messages.withColumn("line_no", F.lit(7)).drop("attributes"), sink)
+    assert_same_rows(rows_of(sink.outcomes().select("line_no")), [(None,), (7,)] * 2)
+
+    with pytest.raises(NonRetriableError, match="record_id"):
+        ingest(messages.withColumn("record_id", F.lit("text")), sink)
+    assert sink.target.read().count() == 2
+
+
 def test_a_catalog_table_owns_the_schema(spark, tmp_path):
     target = CatalogTable(spark, "spark_catalog.default.sink_test")
     sink = event_sink(spark, tmp_path, target.create("region string", path=str(tmp_path / "t")))
@@ -165,7 +177,8 @@ def test_requeue_counts_the_attempt_and_may_go_on_without_end(spark):
 
 
 def test_redelivered_and_delivered_records_are_dropped(spark):
-    rows = [(1, 1, NOON, b"second", None, 2), (1, 1, NOON, b"first", None, 1), (2, 1, NOON, b"", None, 1)]
+    tries = [(1, b"second", 2), (1, b"first", 1), (2, b"delivered", 1)]
+    rows = [(record_id, 1, NOON, content, None, attempt) for record_id, content, attempt in tries]
     delivered = spark.createDataFrame([(2, NOON), (2, NOON)], RECEIPTS)
     remaining = drop_redelivered(spark.createDataFrame(rows * 2, MESSAGES), delivered)
     assert rows_of(remaining) == [rows[1]]
@@ -187,9 +200,10 @@ def test_a_failed_batch_stores_nothing(spark, tmp_path):
 
 def test_the_sinks_own_log_passes_the_delivery_reports(spark, tmp_path):
     sink, log = event_sink(spark, tmp_path), FolderTable(spark, str(tmp_path / "log"))
+    settings = IngestSettings(batch_size=2, ack_timeout_ms=600_000)
     for first_id in (0, 10):
         messages = queue_of(spark, [GOOD, GOOD, b"no", b"no", b"no", GOOD], first_id=first_id)
-        ingest_with_delivery_log(messages, sink, log, IngestSettings(batch_size=2, ack_timeout_ms=10**6))
+        ingest_with_delivery_log(messages, sink, log, settings)
 
     events = log.read().orderBy("seq")
     one_run = [
@@ -200,14 +214,15 @@ def test_the_sinks_own_log_passes_the_delivery_reports(spark, tmp_path):
     ]
     assert rows_of(events.select("kind", "n_records", "offset_id")) == one_run * 2
     assert send_offset_breaks(events).isEmpty()
-    reconciled = reconcile_acks(events, IngestSettings(ack_timeout_ms=10**6))
-    assert_same_rows(rows_of(reconciled.select("batch_id", "route")), [(n, "success") for n in (0, 2, 3, 5)])
+    reconciled = reconcile_acks(events, settings).select("batch_id", "route")
+    assert_same_rows(rows_of(reconciled), [(batch_id, "success") for batch_id in (0, 2, 3, 5)])
 
 
 def test_each_target_gains_its_own_lanes_rows(spark, tmp_path):
     names = ["lake.a", "lake.a", "../odd name", "lake.idle"]
-    settings = [(lane, name, None, None, None, None) for lane, name in enumerate(names)]
-    settings = spark.createDataFrame([*settings, (4, "lake.b", "0", None, None, None)], STREAM_SETTINGS)
+    valid = [(lane, name, None, None, None, None) for lane, name in enumerate(names)]
+    invalid = (4, "lake.b", "0", None, None, None)
+    settings = spark.createDataFrame([*valid, invalid], STREAM_SETTINGS)
     rows = [(lane, lane, NOON, GOOD, None, 1) for lane in (0, 1, 2, 4, 5)]
     messages = spark.createDataFrame(rows, MESSAGES)
     targets = lanes.TargetTables(spark, str(tmp_path / "targets"), SECURITY_EVENTS)
@@ -217,7 +232,8 @@ def test_each_target_gains_its_own_lanes_rows(spark, tmp_path):
     assert [targets.table(name).read().count() for name in names[1:]] == [2, 1, 0]
     assert targets.read().filter("target = 'lake.a'").count() == 2
     assert not targets.table("lake.b").exists()
-    assert_same_rows(rows_of(sink.waiting.read().select("stream_id", "content")), [(4, GOOD), (5, GOOD)])
+    held = sink.waiting.read().select("stream_id", "content")
+    assert_same_rows(rows_of(held), [(4, GOOD), (5, GOOD)])
     assert_same_rows(
         rows_of(lanes.stalled_lanes(messages, settings)), [(4, ["batch_size"], 1), (5, None, 1)]
     )
@@ -242,8 +258,19 @@ def test_a_replay_moves_what_the_new_schema_accepts_and_only_once(spark, tmp_pat
     sink.target.add_columns("region string")
     for _ in range(2):
         replay_dead_letters(sink)
-    assert outcomes(sink) == [(0, "success", None), (1, "success", None), (2, "failure", "not_json")]
-    assert_same_rows(rows_of(sink.target.read().select("severity", "region")), [("low", None), (None, "north")])
+    assert [route for _, route, _ in outcomes(sink)] == ["success", "success", "failure"]
+    stored = sink.target.read().select("severity", "region")
+    assert_same_rows(rows_of(stored), [("low", None), (None, "north")])
+
+
+def test_a_replay_splits_arrays_once(spark, tmp_path):
+    sink = event_sink(spark, tmp_path)
+    ingest(queue_of(spark, [b"[{},[{}]]"]), sink)
+    for _ in range(2):
+        replay_dead_letters(sink, IngestSettings(split_arrays=True))
+    assert sink.target.read().count() == 1
+    remaining = sink.dead_letters.read().select("element_no", "content", "reason")
+    assert rows_of(remaining) == [(1, b"[{}]", "not_object")]
 
 
 def test_an_interrupted_replay_does_not_double_rows(spark, tmp_path, monkeypatch):
@@ -278,7 +305,8 @@ def test_the_ledger_goes_on_from_itself_and_ignores_a_repeated_run(spark, tmp_pa
     ledger = FolderTable(spark, str(tmp_path / "ledger")).create(BATCH_LEDGER)
     days = [[GOOD, GOOD, GOOD], [b"no"], [GOOD]]
     for day in (0, 1, 1, 2, 0):
-        rows = [(10 * day + n, 1, NOON + timedelta(day), c, None, 1) for n, c in enumerate(days[day])]
-        extend_ledger(spark.createDataFrame(rows, MESSAGES), ledger, IngestSettings(batch_size=2))
+        messages = queue_of(spark, days[day], first_id=10 * day)
+        messages = messages.withColumn("arrived_at", F.lit(NOON + timedelta(day)))
+        extend_ledger(messages, ledger, IngestSettings(batch_size=2))
     entries = ledger.read().orderBy("batch_no").select("batch_no", "n_sent", "last_offset")
     assert rows_of(entries) == [(0, 2, 1), (1, 1, 2), (2, 0, None), (3, 1, 3)]

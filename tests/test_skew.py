@@ -28,7 +28,8 @@ def carry_on(values):
 def test_running_values_match_a_loop(spark, split):
     rng = random.Random(5)
     keys = ["hot"] * 4 + [None, "a", "b"]
-    rows = [(rng.choice(keys), n, rng.choice([None] * 9 + [rng.randint(-9, 9)])) for n in range(900)]
+    mostly_null = [None] * 150 + list(range(-9, 10))
+    rows = [(rng.choice(keys), position, rng.choice(mostly_null)) for position in range(900)]
     expected = []
     for _, group in grouped(rows, lambda row: row[0]):
         values = [row[2] for row in group]
@@ -51,23 +52,25 @@ def test_running_values_match_a_loop(spark, split):
         "total": ordered.total(value),
     }
     df = spark.createDataFrame(rows, "key string, position long, value long")
-    assert_same_rows(rows_of(ordered.scan(df, ["key"], ["position"], columns, split=split)), expected)
+    scanned = ordered.scan(df, ["key"], ["position"], columns, split=split)
+    assert_same_rows(rows_of(scanned), expected)
 
 
 def test_a_hot_key_is_detected_and_spread_even_if_its_times_tie(spark):
-    rows = spark.range(240_000).selectExpr("if(id % 3 = 0, -1, id % 500) as lane", "0 as time", "id")
+    rows = spark.range(240_000).selectExpr("if(id % 3 = 0, -1, id % 500) lane", "0 time", "id")
     assert ordered.has_hot_key(rows, "lane")
     assert not ordered.has_hot_key(rows.filter("lane >= 0"), "lane")
     assert not ordered.has_hot_key(rows.limit(0), "lane")
 
-    numbered = ordered.scan(rows, ["lane"], ["time", "id"], {"n": ordered.running_count()}, split=True)
+    position = {"n": ordered.running_count()}
+    numbered = ordered.scan(rows, ["lane"], ["time", "id"], position, split=True)
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("n").alias("rows"))
     assert tasks.agg(F.max("rows")).first()[0] < 240_000 / 10
     assert numbered.filter("lane = -1 and n != id div 3 + 1").isEmpty()
 
 
 def test_lookup_lets_adaptive_execution_split_a_hot_key(spark, configured):
-    rows = spark.range(0, 60_000, 1, 6).selectExpr("if(id % 2 = 0, 0, id) as key", "md5(string(id)) as pad")
+    rows = spark.range(0, 60_000, 1, 6).selectExpr("if(id % 2 = 0, 0, id) key", "md5(string(id))")
     table = spark.range(60_000).groupBy(F.expr("id div 2 as key")).agg(F.count("*").alias("n"))
     small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -39,7 +39,8 @@ class Feed:
         self.ids = count()
 
     def add(self, *rows):
-        self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append").parquet(str(self.folder))
+        batch = self.spark.createDataFrame(rows, self.schema).coalesce(1)
+        batch.write.mode("append").parquet(str(self.folder))
 
     def add_messages(self, *contents):
         self.add(*((next(self.ids), 1, NOON, content, None, 1) for content in contents))
@@ -82,7 +83,7 @@ def test_a_stream_carries_on_after_a_stop_and_measures_itself(spark, tmp_path, q
     for contents in ([], [b"{}", b"no"], [b"{}"], []):
         if contents:
             queue.add_messages(*contents)
-        ingest_stream(queue.stream, sink, str(tmp_path / "checkpoint"), metrics=metrics).awaitTermination()
+        ingest_stream(queue.stream, sink, str(tmp_path / "c"), metrics=metrics).awaitTermination()
     assert routes(sink) == [(0, "success"), (1, "failure"), (2, "success")]
     run = run_metrics(metrics.read()).first()
     assert (run.n_batches, run.n_records, run.n_delivered) == (2, 3, 2)
@@ -121,9 +122,10 @@ def test_recovery_gives_up_after_its_retries_or_on_a_permanent_error(
     spark, tmp_path, queue, error, n_tries
 ):
     target = FlakyTable(spark, tmp_path / "events", *[error] * 9)
+    sink = event_sink(spark, tmp_path, target)
     queue.add_messages(b"{}")
     with pytest.raises(StreamingQueryException, match=str(error)):
-        resume_ingest(queue.stream, event_sink(spark, tmp_path, target), str(tmp_path / "c"), recovery=QUICK)
+        resume_ingest(queue.stream, sink, str(tmp_path / "c"), recovery=QUICK)
     assert 9 - len(target.errors) == n_tries
 
 
@@ -157,7 +159,8 @@ def test_a_restart_that_does_not_get_going_is_stopped_and_counted():
 
 
 def test_a_reread_broker_record_lands_once_across_a_crash(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "value binary, topic string, partition int, offset long, timestamp timestamp")
+    schema = "value binary, topic string, partition int, offset long, timestamp timestamp"
+    feed = Feed(spark, tmp_path, schema)
     sink = event_sink(spark, tmp_path, FlakyTable(spark, tmp_path / "events", OSError("lost")))
     for offsets in ([1, 1], [1, 2]):
         feed.add(*((b"{}", "t", 0, offset, NOON) for offset in offsets))
@@ -180,7 +183,8 @@ def test_files_stream_as_messages(spark, tmp_path, unit, n_messages):
     (tmp_path / "in" / "one").write_bytes(b"{}")
     (tmp_path / "in" / "two").write_bytes(b"{}\n\n{}\n")
     sink = event_sink(spark, tmp_path)
-    query = ingest_stream(stream_messages(spark, str(tmp_path / "in"), 1, unit), sink, str(tmp_path / "c"))
+    messages = stream_messages(spark, str(tmp_path / "in"), max_files=1, unit=unit)
+    query = ingest_stream(messages, sink, str(tmp_path / "checkpoint"))
     query.awaitTermination()
     assert len(query.recentProgress) == 2
     assert sink.outcomes().count() == n_messages
@@ -194,14 +198,16 @@ def test_a_drop_folder_takes_each_file_once_however_old_or_large(spark, tmp_path
         {"a.json": b"{}", "blank.jsonl": b"\n", "b.tmp": b"{}"},
         {"large.jsonl": b"{}\nno\n" * 5, "large.json": b"{" + b" " * 20 + b"}"},
     ]
+    limits = {"max_files": 2, "settings": IngestSettings(max_bytes=10), "whole_file_bytes": 10}
     for age_days, files in zip((0, 400), waves):
         for name, content in files.items():
             (folder / name).write_bytes(content)
             os.utime(folder / name, ((NOON - timedelta(age_days)).timestamp(),) * 2)
         watch_drop_folder(
-            spark, str(folder), sink, register, str(tmp_path / "c"), 2, IngestSettings(max_bytes=10), whole_file_bytes=10
+            spark, str(folder), sink, register, str(tmp_path / "checkpoint"), **limits
         ).awaitTermination()
-    accounts = file_accounts(sink, register).selectExpr("substring_index(path, '/', -1)", "* except (path)")
+    name = "substring_index(path, '/', -1)"
+    accounts = file_accounts(sink, register).selectExpr(name, "n_success", "n_failure")
     assert_same_rows(
         rows_of(accounts),
         [("a.json", 1, 0), ("blank.jsonl", 0, 0), ("large.jsonl", 5, 5), ("large.json", 0, 1)],
@@ -222,7 +228,8 @@ def test_timeouts_are_revised_as_answers_turn_up(spark, tmp_path, log):
 
     table = follow(monitor, log, *sends[:2], logged(9, "error", 5, offset=3))
     assert [row[1] for row in table] == [1, 2]
-    table = follow(monitor, log, *sends, logged(4, "ack", 30, offset=1), logged(5, "ack", 31, offset=2))
+    acks = [logged(4, "ack", 30, offset=1), logged(5, "ack", 31, offset=2)]
+    table = follow(monitor, log, *sends, *acks)
     assert table == [(1, 2, 1, 2, 2, 1, deadline, late)]
 
 
@@ -243,7 +250,8 @@ def test_an_older_row_never_overwrites_a_lanes_status(spark, tmp_path, log):
 
     table = follow(monitor, log, logged(9, "send", 9, channel=2, offset=7))
     assert table == [(1, 9, seen_at, None, None, -1, -1, 0)]
-    table = follow(monitor, log, logged(1, "open"), logged(2, "down", channel=None), logged(3, "open", channel=2))
+    older = [logged(1, "open"), logged(2, "down", channel=None), logged(3, "open", channel=2)]
+    table = follow(monitor, log, *older)
     assert table == [(1, 9, seen_at, "open", 2, 7, -1, 8)]
 
 

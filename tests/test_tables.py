@@ -1,7 +1,6 @@
 import pytest
-from pyspark.sql import functions as F
 
-from sluicegate import CatalogTable, FolderTable, NonRetriableError
+from sluicegate import CatalogTable, FolderTable, NonRetriableError, SettingsError
 from sluicegate.session import SHARED_FOLDER_SETTING, materialize
 from sluicegate.sinks.maintenance import compact
 from sluicegate.sinks.upserts import UpsertTable
@@ -27,7 +26,7 @@ def test_a_commit_lands_once(spark, table):
 
 
 def test_a_failed_append_shows_nothing_and_can_be_repeated(spark, table):
-    failing = spark.range(0, 8, 1, 4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("disk")).alias("id"))
+    failing = spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('disk')) as id")
     with pytest.raises(Exception, match="disk"):
         table.append(failing, "a")
     assert table.read().isEmpty()
@@ -59,6 +58,18 @@ def test_compaction_keeps_the_rows_and_the_former_files(spark, table):
     assert table.read().count() == 3
 
 
+def test_commits_are_remembered_through_rewrites(spark, table):
+    for commit_id in ("a", "b", "a", "b"):
+        table.append(spark.range(1), commit_id)
+        compact(table)
+    assert table.read().count() == 2
+
+
+def test_a_commit_id_cannot_point_out_of_the_table(spark, table):
+    with pytest.raises(SettingsError):
+        table.append(spark.range(1), "x/../../elsewhere")
+
+
 def test_a_catalog_table_with_a_commit_column_takes_a_commit_once(spark, tmp_path):
     table = CatalogTable(spark, "spark_catalog.default.commit_test")
     with pytest.raises(NonRetriableError):

@@ -31,7 +31,7 @@ JSON_VALUES = st.recursive(
     max_leaves=5,
 )
 RECORDS = st.dictionaries(st.sampled_from([*SECURITY_EVENTS.names, "other"]), JSON_VALUES)
-SPLINTERS = [b"", b"{", b"}", b"[", b"]", b",", b":", b'"', b"\\", b" ", b"\n", b"0", b"\xff", b"{}"]
+SPLINTERS = [b"", b"{}", *(bytes([byte]) for byte in b'{}[],:"\\ \n0\xff')]
 
 
 @st.composite
