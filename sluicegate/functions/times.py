@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sluicegate.functions.arithmetic import whole_quotient
+
 MICROS_PER_MILLI = 1_000
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -19,11 +21,6 @@ CLOCK_FORM = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 ZONE_FORM = r"(?:Z|[+-]\d\d:\d\d)"
 
 
-def whole_quotient(dividend: Column, divisor: int) -> Column:
-    """Integer division that stays exact over 64 bits, where ``/`` would go through a double."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def _floor_micros(moment: Column, step: int) -> Column:
     micros = F.unix_micros(moment)
     return micros - F.pmod(micros, F.lit(step))

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluicegate.functions.arithmetic import whole_quotient
 from sluicegate.functions.content import content_size
-from sluicegate.functions.times import utc_day, whole_quotient
+from sluicegate.functions.times import utc_day
 from sluicegate.operators.joins import lookup
 from sluicegate.operators.ordered import has_hot_key, running_count, running_sum, scan
 from sluicegate.operators.redelivery import drop_copies

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicegate.functions import times
+from sluicegate.functions.arithmetic import whole_quotient
 from sluicegate.functions.json_text import to_json_text
 from sluicegate.operators.steps import Steps, apply_steps, evaluated_once
 from sluicegate.sources.envelope import as_messages
@@ -102,7 +103,7 @@ def _parse_steps() -> Steps:
     has_time = F.col("logged_at").isNotNull() | (is_modern & (words[1] == "-"))
     matched = (priority <= MAX_PRIORITY) & has_time
     values = {
-        "facility": times.whole_quotient(priority, LEVELS_PER_FACILITY).cast("int"),
+        "facility": whole_quotient(priority, LEVELS_PER_FACILITY).cast("int"),
         "level": priority % LEVELS_PER_FACILITY,
         **{name: F.col(name) for name in FIELDS},
     }

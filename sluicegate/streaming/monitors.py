@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sluicegate.functions import times
+from sluicegate.functions.arithmetic import whole_quotient
 from sluicegate.operators.acks import OFFSET_KEY
 from sluicegate.operators.backlog import CHANNEL_KEY, offset_of
 from sluicegate.operators.errors import error_marks, errors_at_triggers
@@ -176,7 +177,7 @@ class PendingErrors(Monitor):
         )
 
     def summarize(self, stream: DataFrame) -> DataFrame:
-        segment = times.whole_quotient(F.col("seq"), self.segment_length)
+        segment = whole_quotient(F.col("seq"), self.segment_length)
         return (
             error_marks(stream)
             .groupBy("stream_id", segment.alias("segment"))
