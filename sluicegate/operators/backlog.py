@@ -105,8 +105,8 @@ def queue_depth_peaks(messages: DataFrame, pulls: DataFrame) -> DataFrame:
     depth is a running sum over moments and no waiting period is compared with another.
     """
     waits = (
-        messages.select("stream_id", "arrived_at", *MESSAGE_KEY)
-        .dropDuplicates(list(MESSAGE_KEY))
+        messages.groupBy(*MESSAGE_KEY)
+        .agg(F.min("stream_id").alias("stream_id"), F.min("arrived_at").alias("arrived_at"))
         .join(pulls.select(*MESSAGE_KEY, "pulled_at"), list(MESSAGE_KEY), "left")
     )
     # A pull that is logged before the arrival means no wait at all.

@@ -17,6 +17,7 @@ SHAPE_DAMAGE = {
     "cut_short": r"\A\s*+[{\[]",
     "xml": r"(?s)\A\s*+<.*>\s*+\z",
     "bare_json_value": r'(?s)\A\s*+(?:".*"|-?[\d.]++|true|false|null)\s*+\z',
+    "gzip": r"\A\x1F\x{FFFD}\x08",
     "binary": r"[\x00-\x08\x0E-\x1F\x{FFFD}]",
     "csv": r"\A[^, ]*+(?:,(?! )[^,]*+){2}",
 }
@@ -29,6 +30,8 @@ SYNTAX_DAMAGE = {
     "unquoted_keys": r"[{,]\s*+[\p{L}_][\w.-]*+\s*+:",
     "trailing_comma": r",\s*+[}\]]",
     "non_finite_number": r"NaN|Infinity",
+    "leading_zero": r"[:\[,]\s*+-?0\d",
+    "missing_separator": r'""\s*+["{\[\d]|[\d}\]]\s*+"',
     "several_values": r"[}\]]\s*+[{\[]",
     "control_character": r"[\x00-\x08\x0B\x0C\x0E-\x1F]",
     "comment": r"//|/\*",
@@ -55,13 +58,17 @@ def _shape_damage(text: Column) -> Column:
 def _syntax_damage(text: Column) -> Column:
     skeleton = F.regexp_replace(text, JSON_STRING, '""')
     keys = F.json_object_keys(text)
+    n_values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     inside_string = _count(text, CONTROL_CHARACTER) > _count(skeleton, CONTROL_CHARACTER)
     return F.coalesce(
         _first_sign(skeleton, SYNTAX_DAMAGE),
-        F.when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), "repeated_key")
+        F.when(n_values > 1, "several_values")
+        .when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), "repeated_key")
         .when(_count(skeleton, r"[{\[]") != _count(skeleton, r"[}\]]"), "unbalanced_brackets")
         .when(text.rlike(BAD_ESCAPE), "bad_escape")
         .when(inside_string, "control_character")
+        # If the lenient reader of keys got through, a repeat further down is what is left.
+        .when(keys.isNotNull(), "repeated_nested_key")
         .otherwise("other_syntax"),
     )
 

@@ -67,9 +67,13 @@ def awaiting_retry(
     return routed.filter(F.col("route") == Route.RETRY)
 
 
-def _screened_ids(messages: DataFrame, settings: IngestSettings, *carried: str) -> DataFrame:
-    screened = with_screen_reason(messages, settings.max_bytes)
-    return screened.selectExpr(*MESSAGE_KEY, *carried, "reason is null as sent").distinct()
+def _screened_ids(messages: DataFrame, settings: IngestSettings) -> DataFrame:
+    """Each message's arrival and whether it is ``sent``, grouped on the key of the next join."""
+    return (
+        with_screen_reason(messages, settings.max_bytes)
+        .groupBy(*MESSAGE_KEY)
+        .agg(F.min("arrived_at").alias("arrived_at"), F.expr("every(reason is null) as sent"))
+    )
 
 
 def repeated_landings(
@@ -108,7 +112,7 @@ def end_to_end_delay(
     pulled = lookup(pulls, acked, BATCH_KEY).select(*MESSAGE_KEY, "pulled_at", "acked_at")
     first_arrival = F.col("first_arrived_at")
     return (
-        _screened_ids(messages, settings, "arrived_at")
+        _screened_ids(messages, settings)
         .join(pulled, list(MESSAGE_KEY), "left")
         .groupBy("record_id")
         .agg(

@@ -50,7 +50,6 @@ class Kind:
     ASYNC_ERROR = "async_error"
 
 
-SCREEN_FAULTS = (Reason.OVERSIZE, Reason.NOT_JSON)
 RECORD_FAULTS = (
     Reason.MALFORMED_JSON,
     Reason.NOT_OBJECT,

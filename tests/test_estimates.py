@@ -99,7 +99,7 @@ def test_the_latency_model_finds_a_best_fit_when_there_are_many(spark, batches):
     assert fit.rmse == pytest.approx(0, abs=1e-3)
 
 
-# Made-up damage, two differing examples of each kind.
+# Made-up damage, differing examples of each kind.
 DAMAGE = {
     "none": [b"{}", b'{"severity":"low"}'],
     "empty": [None, b" \n"],
@@ -108,13 +108,18 @@ DAMAGE = {
     "wrong_closing_bracket": [b'{"a":1]', b"[1}"],
     "cut_short": [b'{"a":1', b'{"payload":"{\\"a\\":1}'],
     "xml": [b"<a/>", b"<?xml?>\n<b>1</b>"],
+    "gzip": [b"\x1f\x8b\x08\x00", b"\x1f\x8b\x08a,b,c"],
+    "binary": [b"\x00\x01x", b"\xff\xfe{"],
     "csv": [b"a,b,c", b"1,two words,3,4"],
     "plain_text": [b"agent restarted", b"well, it stopped, again"],
     "single_quotes": [b"{'a':1}", b"{\"a\":'b'}"],
     "unquoted_keys": [b"{a:1}", b'{"a":1, b_c :2}'],
     "trailing_comma": [b'{"a":1,}', b'{"a":[1, ]}'],
     "non_finite_number": [b'{"a":NaN}', b'{"a":-Infinity}'],
-    "several_values": [b"{}{}", b"[1]\n[2]"],
+    "leading_zero": [b'{"a":007}', b"[1, -01]"],
+    "missing_separator": [b'{"a":"b" "c":1}', b'{"a" 1}'],
+    "repeated_nested_key": [b'{"a":{"b":1,"b":2}}', b'{"a":[{"c":1,"c":1}]}'],
+    "several_values": [b"{}{}", b"[1]\n[2]", b'{"a":1},{"a":2}'],
     "repeated_key": [b'{"a":",}","a":2}', b'{"b":1,"c":2,"b":1}'],
     "unbalanced_brackets": [b'{"a":{"b":1}', b"{}}"],
     "bad_escape": [b'{"a":"\\x"}', b'{"a":"\\n\\u12"}'],
