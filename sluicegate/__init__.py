@@ -21,7 +21,7 @@ from sluicegate.operators.validation import (
 from sluicegate.outcomes import Reason, Route
 from sluicegate.settings import IngestSettings, RecoveryPolicy, RetryPolicy, SettingsError
 from sluicegate.sinks.ingestion import ingest, ingest_whole_batches
-from sluicegate.sinks.maintenance import replay_dead_letters
+from sluicegate.sinks.maintenance import compact, remove_duplicates, replay_dead_letters
 from sluicegate.sinks.merge import merge_messages
 from sluicegate.sinks.retries import retry_waiting
 from sluicegate.sinks.sink import Sink, write_audit_log, write_dead_letters
@@ -48,6 +48,7 @@ __all__ = [
     "batch_offsets",
     "batch_verdict",
     "classify_errors",
+    "compact",
     "convert_to_json",
     "decode_utf8",
     "delivery_stats",
@@ -70,6 +71,7 @@ __all__ = [
     "read_messages",
     "read_xml_messages",
     "reconcile_acks",
+    "remove_duplicates",
     "replay_dead_letters",
     "requeue",
     "resume_ingest",
