@@ -109,7 +109,7 @@ class Sink:
         """
         self._append_rows(routed, commit_id)
         confirmed_at = datetime.now(UTC)
-        self._account_for(routed, commit_id)
+        self._complete(routed, commit_id)
         return confirmed_at
 
     def deliver(self, validated: DataFrame, commit_id: str) -> DataFrame:
@@ -131,13 +131,20 @@ class Sink:
                 self._append_rows(routed, commit_id)
             except WRITE_ERRORS as error:
                 return self._divert(validated, error, f"{commit_id}-diverted")
-            self._account_for(routed, commit_id)
+            self._complete(routed, commit_id)
         return with_route(validated)
 
     def _append_rows(self, routed: DataFrame, commit_id: str) -> None:
         with time_limit(routed.sparkSession, self.ack_timeout_ms):
             self.target.append(routed.filter(_DELIVERED).select(*self.keep, "row.*"), commit_id)
 
+    def _complete(self, routed: DataFrame, commit_id: str) -> None:
+        try:
+            self._account_for(routed, commit_id)
+        except WRITE_ERRORS as error:
+            error.add_note(f"The target has these rows. Repeat the load with commit id {commit_id}")
+            raise
+
     def _account_for(self, routed: DataFrame, commit_id: str) -> None:
         writes = [
             partial(write_dead_letters, routed, self.dead_letters, commit_id),

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -152,6 +153,17 @@ def test_a_named_load_raises_and_is_completed_by_repeating_it(spark, tmp_path):
     assert sink.target.read().count() == 1
 
 
+def test_a_load_that_fails_after_the_target_names_the_id_that_completes_it(spark, tmp_path):
+    audit_log = FlakyTable(spark, tmp_path / "audit", OSError("full"), schema=None)
+    sink = replace(event_sink(spark, tmp_path), audit_log=audit_log)
+    messages = queue_of(spark, [GOOD, b"no"])
+    with pytest.raises(OSError, match="full") as failure:
+        ingest(messages, sink)
+    ingest(messages, sink, commit_id=failure.value.__notes__[0].split()[-1])
+    assert outcomes(sink) == [(0, "success", None), (1, "failure", "not_json")]
+    assert sink.target.read().count() == 1
+
+
 @pytest.mark.parametrize(
     ("n_failures", "expected"),
     [(2, (3, "success", None)), (3, (3, "failure", "retries_exhausted"))],
