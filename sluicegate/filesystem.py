@@ -60,3 +60,7 @@ class FileSystem:
             raise FileExistsError(destination)
         if not self._fs.rename(self._path(source), self._path(destination)):
             raise OSError(f"Could not rename {source} to {destination}")
+
+    def delete(self, path: str) -> None:
+        """Remove a working file or folder that this run made, with all that it holds."""
+        self._fs.delete(self._path(path), True)

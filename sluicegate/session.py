@@ -6,13 +6,18 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from sluicegate.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -49,19 +54,74 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+_workspace: ContextVar["Workspace | None"] = ContextVar("workspace", default=None)
+
+
+class Workspace:
+    """The owner of the working folders that are made inside its ``with`` block.
+
+    They are removed when the block ends, so a frame that reads one must be used up by then, or be
+    passed through ``keep``. Only folders named by ``work_folder`` inside the block are removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Self:
+        self._outer = _workspace.get()
+        self._token = _workspace.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _workspace.reset(self._token)
+        for folder in self._folders:
+            FileSystem(self._spark, folder).delete(folder)
+
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        """Materialize ``df`` for the enclosing workspace, so that it outlives this one."""
+        token = _workspace.set(self._outer)
+        try:
+            return materialize(df, label)
+        finally:
+            _workspace.reset(token)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses, owned by the current ``Workspace``."""
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    if workspace := _workspace.get():
+        workspace._folders.append(folder)
+    return folder
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and continue from the stored rows.
 
-    This cuts the lineage in a way that survives the loss of any executor.
+    This cuts the lineage in a way that survives the loss of any executor. The shuffle files that
+    led to the rows are released at once, not at some later garbage collection.
     """
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_folder(spark, label)
+    with configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
