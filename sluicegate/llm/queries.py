@@ -1,20 +1,146 @@
 """Each operator applied, with production parameters, to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sluicegate.llm.decontamination import contamination_report
+from sluicegate.llm.embedding_dedup import near_duplicate_vectors
 from sluicegate.llm.jaccard_join import near_duplicate_groups
 from sluicegate.llm.lm_scoring import score_documents
+from sluicegate.llm.mixing import Mix, cycling_weights, plan_mix
+from sluicegate.llm.secret_scan import scan_secrets
+from sluicegate.llm.sharding import balance_shards, record_size, with_position
+from sluicegate.llm.token_files import read_tokens, write_tokens
+from sluicegate.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from sluicegate.session import materialize, work_folder
+
+N_SHARDS = 24
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those found by pattern, and all spans."""
+    spans = F.col("spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(some: Column) -> Column:
+        return F.array_join(
+            F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
+
+    by_pattern = F.filter(spans, lambda span: span["kind"] != "random")
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(joined(by_pattern), 256).alias("base_sha256"),
+        joined(spans).alias("spans"),
+        count("random"),
+    )
+
+
+def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, at a cosine of 0.98 within its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def plan_training_mix(docs: DataFrame) -> Mix:
+    """One and a half times the corpus, with sources weighing 3, 1 and 2 in turn, in two epochs."""
+    return plan_mix(docs, cycling_weights(3, 1, 2), budget=1.5, max_epochs=2)
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes of each document, beside its source's target."""
+    mix = plan_training_mix(read_table(spark, data_dir, "documents"))
+    sources = spark.createDataFrame(
+        [([source], size, mix.targets[source]) for source, size in mix.source_sizes.items()],
+        "sources array<string>, source_size long, target double",
+    )
+    # Planning the mix has checked the number of sources.
+    return mix.members.join(F.broadcast(sources), "sources").select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.size("taken_for")).alias("taken"),
+        F.col("sources")[0].alias("source"),
+    )
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, within a tenth of edits."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
+def pack_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as bit-packed ids, and return each one's place and checksum as read back."""
+
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [row.values.to_numpy().astype("<u4") for row in batch["ids"]]
+            rows = batch.drop_columns("ids").append_column("n_tokens", pa.array(map(len, ids)))
+            yield rows.append_column("ids_crc32", pa.array(map(zlib.crc32, ids)))
+
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    folder = work_folder(spark, "tokens")
+    write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID, by_word=True)
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return read_tokens(spark, folder).mapInArrow(checksums, schema)
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linked by a Jaccard similarity of 0.75 on five-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes; ``slot`` counts within the shard."""
+    docs = read_table(spark, data_dir, "documents")
+    slot_map = balance_shards(docs, work_folder(spark, "slot-map"), N_SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    records = docs.select("doc_id", record_size(text).alias("size"), F.crc32(text).alias("text_crc32"))
+    return with_position(materialize(records, "records"), slot_map).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's stupid-backoff score under the trigram counts of all the others."""
     return score_documents(read_table(spark, data_dir, "documents"))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """The quarter of the ids whose labels are kept for measuring the classifier."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A classifier trained on those of ``docs`` that have a label and are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))
+
+
+def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
