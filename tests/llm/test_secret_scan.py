@@ -54,7 +54,7 @@ def test_random_tokens_are_added_and_structured_ones_are_not(spark):
     keys = [random_token(chance, name, n) for name in ENCODINGS for n in (28, 44, 90) for _ in range(8)]
     harmless = [
         "Donaudampfschifffahrtsgesellschaft",
-        "12345678901234567890123456",
+        "1234567890123456789012",
         "AbstractSingletonProxyFactoryBean",
         "abcdefghijklmnopqrstuvwxyz0123456789",
         "A1A1A1A1A1A1A1A1A1A1A1A1A1A1",
