@@ -19,11 +19,13 @@ from sluicegate.operators.validation import (
     validate,
 )
 from sluicegate.outcomes import Reason, Route
+from sluicegate.session import Workspace
 from sluicegate.settings import IngestSettings, RecoveryPolicy, RetryPolicy, SettingsError
+from sluicegate.sinks.backpressure import ingest_in_slices
 from sluicegate.sinks.ingestion import ingest, ingest_whole_batches
 from sluicegate.sinks.maintenance import compact, remove_duplicates, replay_dead_letters
 from sluicegate.sinks.merge import merge_messages
-from sluicegate.sinks.retries import retry_waiting
+from sluicegate.sinks.retries import drain_waiting, retry_waiting
 from sluicegate.sinks.sink import Sink, write_audit_log, write_dead_letters
 from sluicegate.sinks.tables import CatalogTable, FolderTable, open_table
 from sluicegate.sources.broker import from_kafka_records
@@ -44,6 +46,7 @@ __all__ = [
     "Route",
     "SettingsError",
     "Sink",
+    "Workspace",
     "assign_batches",
     "batch_offsets",
     "batch_verdict",
@@ -52,6 +55,7 @@ __all__ = [
     "convert_to_json",
     "decode_utf8",
     "delivery_stats",
+    "drain_waiting",
     "drop_redelivered",
     "explode_arrays",
     "from_csv_records",
@@ -60,6 +64,7 @@ __all__ = [
     "from_xml_documents",
     "inflight_backlog",
     "ingest",
+    "ingest_in_slices",
     "ingest_stream",
     "ingest_whole_batches",
     "json_shape_gate",

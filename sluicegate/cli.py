@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluicegate.failures import NonRetriableError
 from sluicegate.plans import all_jobs
-from sluicegate.session import build_session
+from sluicegate.session import Workspace, build_session
 from sluicegate.settings import IngestSettings, RetryPolicy, SettingsError
 from sluicegate.sinks.ingestion import ingest, ingest_whole_batches
 from sluicegate.sinks.maintenance import replay_dead_letters
@@ -38,7 +38,7 @@ def _sink(spark: SparkSession, args: argparse.Namespace) -> Sink:
     target = open_table(spark, args.target)
     if args.create:
         target.create(args.create)
-    timeout_ms = _settings(args).ack_timeout_ms if args.ack_timeout else None
+    timeout_ms = _settings(args).ack_timeout_ms
     return Sink.with_stores_in(spark, args.stores, target, ack_timeout_ms=timeout_ms)
 
 
@@ -102,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     sink.add_argument("--stores", required=True, help="folder for dead letters and the audit log")
     sink.add_argument("--create", metavar="DDL", help="create a missing target with these columns")
     sink.add_argument("--max-size", help="largest message, such as '5 MB' (default: 1 MB)")
-    sink.add_argument("--ack-timeout", help="longest wait for a write, such as '5 min'")
+    sink.add_argument("--ack-timeout", help="how long a write may hang (default: 30 sec)")
     sink.add_argument("--unknown-fields", choices=["reject", "ignore"], default="reject")
     sink.add_argument("--split-arrays", action="store_true", help="one record per array element")
 
@@ -146,6 +146,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
     try:
-        args.action(build_session(args.master), args)
+        spark = build_session(args.master)
+        with Workspace(spark):
+            args.action(spark, args)
     except (SettingsError, NonRetriableError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")

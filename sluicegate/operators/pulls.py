@@ -28,6 +28,7 @@ def _pull_outcomes(pulls: DataFrame, log: DataFrame, settings: IngestSettings) -
         *MESSAGE_KEY,
         "batch_id",
         "pulled_at",
+        F.col("stream_id").alias("pulled_by"),
         F.col("reason").alias("lane_reason"),
         F.when(never_sent, Reason.TRANSIENT).otherwise(F.col("batch_reason")).alias("batch_reason"),
     )
@@ -47,13 +48,14 @@ def route_pulls(
     The screen comes before the shuffle, so a caller that selects no content moves none.
     """
     screened = drop_copies(with_screen_reason(messages, settings.max_bytes))
-    return _decide(screened.join(_pull_outcomes(pulls, log, settings), list(MESSAGE_KEY)))
+    outcomes = _pull_outcomes(pulls, log, settings).drop("pulled_by")
+    return _decide(screened.join(outcomes, list(MESSAGE_KEY)))
 
 
 def awaiting_retry(
     messages: DataFrame, pulls: DataFrame, log: DataFrame, settings: IngestSettings = DEFAULTS
 ) -> DataFrame:
-    """The messages whose latest attempt was pulled and routed to ``retry``."""
+    """The messages whose latest attempt was pulled, by the lane ``pulled_by``, and must be retried."""
     latest = messages.groupBy("record_id").agg(F.max("attempt").alias("attempt"))
     suspects = (
         _pull_outcomes(pulls, log, settings)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 
 from sluicegate.functions.content import attribute
 from sluicegate.operators.conversion import convert_to_json
+from sluicegate.operators.pulls import awaiting_retry
 from sluicegate.operators.redelivery import drop_copies
 from sluicegate.operators.routing import with_route
 from sluicegate.operators.validation import validate
@@ -22,14 +23,15 @@ from sluicegate.plans.inputs import (
     read_tables,
 )
 from sluicegate.schemas import MESSAGE_KEY, SCAN_FINDINGS, SECURITY_EVENTS
-from sluicegate.session import cached, materialize
-from sluicegate.settings import IngestSettings
+from sluicegate.session import held, materialize
+from sluicegate.settings import DEFAULTS, IngestSettings
 from sluicegate.sinks import ingestion, lanes
 from sluicegate.sinks import sink as stores
+from sluicegate.sinks.backpressure import ingest_in_slices
 from sluicegate.sinks.merge import merge_messages
-from sluicegate.sinks.retries import ingest_with_retries
+from sluicegate.sinks.retries import drain_waiting, ingest_with_retries
 from sluicegate.sinks.sink import Sink
-from sluicegate.sinks.tables import FolderTable, new_commit_id
+from sluicegate.sinks.tables import CatalogTable, FolderTable, new_commit_id
 from sluicegate.sources.broker import as_kafka_records, from_kafka_records
 from sluicegate.sources.envelope import merge_sources
 from sluicegate.sources.syslog import from_syslog_lines
@@ -58,6 +60,56 @@ def append_security_events(
     return _ingest_into_event_table(spark, data_dir, output_dir, audit=False).target.read()
 
 
+def ingest_catalog_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Ingest the queue into a copy of the event table that is known only by its catalog name.
+
+    The finished load is then submitted again, which adds nothing.
+    """
+    folder = output_folder(spark, output_dir)
+    messages, events = read_tables(spark, data_dir, "messages", "security_events")
+    catalog = spark.catalog
+    name = f"{catalog.currentCatalog()}.{catalog.currentDatabase()}.events_{new_commit_id()}"
+    CatalogTable(spark, name).create(events.schema, path=f"{folder}/target").append(events, "initial")
+
+    sink = Sink.with_stores_in(
+        spark, folder, CatalogTable(spark, name), audit=False, ack_timeout_ms=DEFAULTS.ack_timeout_ms
+    )
+    for _ in range(2):
+        sink.deliver_or_divert(validate(messages, sink.record_schema()), "queue")
+    return sink.target.read()
+
+
+def ingest_with_backpressure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Drain the queue in slices of bounded records and bytes, and give each message's slice."""
+    folder = output_folder(spark, output_dir)
+    sink = new_sink(spark, folder, audit=True, ack_timeout_ms=DEFAULTS.ack_timeout_ms)
+    ingest_in_slices(read_table(spark, data_dir, "messages"), sink, f"{folder}/progress")
+    shown = ("stream_id", "slice_no", "size_bytes", "route", "reason")
+    return sink.outcomes().select(*MESSAGE_KEY, *shown)
+
+
+def retry_waiting_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill the retry store with the messages that wait, drain it, and tell how each was settled.
+
+    A second run follows, and finds nothing left to do.
+    """
+    keep = "record_id bigint, attempt int, n_offers int"
+    folder = output_folder(spark, output_dir)
+    sink = new_sink(spark, folder, keep=keep, ack_timeout_ms=DEFAULTS.ack_timeout_ms)
+    messages, pulls, log = read_tables(spark, data_dir, "messages", "pulls", "delivery_log")
+    waiting = awaiting_retry(messages, pulls, log)
+    sink.waiting.make_room_for(waiting).append(waiting, "initial")
+    for _ in range(2):
+        drain_waiting(sink, log)
+    return sink.outcomes().select(*sink.keep, "route", "reason", *EVENT_COLUMNS)
+
+
 def landed_events_by_severity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -230,7 +282,7 @@ def ingest_ignoring_unknown_fields(
     sink = new_sink(spark, output_folder(spark, output_dir))
     messages = drop_copies(read_table(spark, data_dir, "messages"))
     validated = validate(messages, sink.record_schema(), IngestSettings(unknown_fields="ignore"))
-    with cached(sink.open(validated)) as routed:
+    with held(sink.open(validated)) as routed:
         sink.store(routed, new_commit_id())
         stored = routed.filter("reason is null")
         report = stored.selectExpr(*MESSAGE_KEY, "unknown_fields as ignored_fields", "row.*")

@@ -2,8 +2,9 @@
 
 import tempfile
 import threading
+import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,6 +20,9 @@ from sluicegate.filesystem import FileSystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The most input, as stored, whose result is cached on the executors.
+MAX_CACHED_BYTES = 1024**3
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -134,20 +138,73 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` reads. What Spark knows nothing of counts as huge."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(n).computeStats().sizeInBytes() for n in range(leaves.size()))
+    return sum(int(str(size)) for size in sizes)
+
+
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` computed once for several actions, with a bound on what the executors keep.
+
+    It is cached if its input is known to be small, and else passes through the shared folder.
+    """
+    if _input_bytes(df) <= MAX_CACHED_BYTES:
+        with cached(df):
+            yield df
+        return
+    spark = df.sparkSession
+    path = work_folder(spark, "held")
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        FileSystem(spark, path).delete(path)
+
+
+def finished_tasks(spark: SparkSession, job_ids: Iterable[int]) -> int:
+    """How many tasks of these jobs have succeeded so far."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, job_ids))
+    stages = (tracker.getStageInfo(stage_id) for job in jobs for stage_id in job.stageIds)
+    return sum(stage.numCompletedTasks for stage in stages if stage)
+
+
+class Stall:
+    """Tells when a measure of progress has stood still for ``timeout_ms``."""
+
+    def __init__(self, timeout_ms: int):
+        self._seconds = timeout_ms / 1000
+        self._progress: object = 0
+        self._since = time.monotonic()
+
+    def is_reached(self, progress: object) -> bool:
+        if progress != self._progress:
+            self._progress, self._since = progress, time.monotonic()
+        return time.monotonic() - self._since >= self._seconds
+
+
 @contextmanager
 def time_limit(spark: SparkSession, timeout_ms: int | None) -> Iterator[None]:
-    """Cancel the Spark jobs of the block after ``timeout_ms``, and raise ``TimeoutError``."""
+    """Cancel the block's Spark jobs, and raise ``TimeoutError``, if they hang.
+
+    They hang if none of their tasks ends for ``timeout_ms``, so one limit fits a load of any size.
+    """
     if timeout_ms is None:
         yield
         return
     context, tag = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}"
-    finished, expired = threading.Event(), threading.Event()
+    finished, expired, stall = threading.Event(), threading.Event(), Stall(timeout_ms)
 
     def watch() -> None:
         # One action may start several jobs in a row, so cancelling once is not enough.
-        while not finished.wait(0.1 if expired.is_set() else timeout_ms / 1000):
-            expired.set()
-            context.cancelJobsWithTag(tag)
+        while not finished.wait(0.1 if expired.is_set() else timeout_ms / 10_000):
+            jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+            if expired.is_set() or stall.is_reached(finished_tasks(spark, jobs)):
+                expired.set()
+                context.cancelJobsWithTag(tag)
 
     context.addJobTag(tag)
     threading.Thread(target=watch, daemon=True).start()
@@ -155,7 +212,7 @@ def time_limit(spark: SparkSession, timeout_ms: int | None) -> Iterator[None]:
         yield
     except (PySparkException, Py4JError) as error:
         if expired.is_set():
-            raise TimeoutError(f"Not finished within {timeout_ms} ms") from error
+            raise TimeoutError(f"No progress for {timeout_ms} ms") from error
         raise
     finally:
         finished.set()
@@ -164,7 +221,7 @@ def time_limit(spark: SparkSession, timeout_ms: int | None) -> Iterator[None]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
         # Each thread needs its own copy of the caller's job group and other local properties.
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:

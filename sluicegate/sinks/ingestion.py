@@ -17,7 +17,7 @@ from sluicegate.operators.sink_events import sink_events
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Reason
 from sluicegate.schemas import DELIVERY_LOG, MESSAGE_KEY
-from sluicegate.session import cached
+from sluicegate.session import held
 from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
 from sluicegate.sinks.sink import Sink
 from sluicegate.sinks.tables import FolderTable, new_commit_id
@@ -81,7 +81,7 @@ def ingest_with_delivery_log(
     """
     commit_id = new_commit_id()
     batched = assign_batches(messages, settings.batch_size)
-    with cached(sink.open(validate(batched, sink.record_schema(), settings))) as routed:
+    with held(sink.open(validate(batched, sink.record_schema(), settings))) as routed:
         sent_at = F.lit(datetime.now(UTC))
         acked_at = F.lit(sink.store(routed, commit_id))
         earlier = delivery_log.create(DELIVERY_LOG).read()

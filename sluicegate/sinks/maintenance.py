@@ -1,19 +1,25 @@
 """Jobs that an operator runs on what the sink has stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
+from sluicegate.functions.content import content_size
+from sluicegate.functions.names import column_named
 from sluicegate.operators.batching import next_ledger_entries
+from sluicegate.operators.ordered import running_sum, scan
 from sluicegate.operators.redelivery import count_copies
 from sluicegate.operators.routing import with_route
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Reason
 from sluicegate.schemas import BATCH_LEDGER
-from sluicegate.session import materialize
+from sluicegate.session import Workspace, materialize
 from sluicegate.settings import DEFAULTS, IngestSettings
 from sluicegate.sinks.sink import Sink, write_audit_log
 from sluicegate.sinks.tables import FolderTable
 
+TARGET_FILE_BYTES = 128 * 1024**2
+
 
 def remove_duplicates(table: FolderTable) -> DataFrame:
     """Rewrite ``table`` with each distinct row once. Returns those rows with their ``n_copies``."""
@@ -22,12 +28,36 @@ def remove_duplicates(table: FolderTable) -> DataFrame:
     return counted
 
 
-def compact(table: FolderTable) -> str:
+def row_size(schema: StructType) -> Column:
+    """A row's bytes: those of its texts, 8 for any other plain value, and nested ones as text."""
+
+    def size(field: StructField) -> Column:
+        value = column_named(field.name)
+        if isinstance(field.dataType, StringType | BinaryType):
+            return content_size(value)
+        if isinstance(field.dataType, AtomicType):
+            return F.lit(8)
+        return content_size(value.cast("string"))
+
+    return sum(map(size, schema), F.lit(0).cast("long"))
+
+
+def compact(table: FolderTable, file_bytes: int = TARGET_FILE_BYTES) -> str:
     """Rewrite the many small commits of a stream as one, in files of an even size.
 
-    Returns the folder that now holds the former content.
+    By :func:`row_size`, each file but the last is within one row of ``file_bytes``. An interrupted
+    compaction loses and doubles nothing, and earlier commits are still known afterwards. Returns
+    the folder that now holds the former content.
     """
-    return table.replace(table.read().hint("rebalance"))
+    rows = table.read().withColumn("_size", row_size(table.schema))
+    total = rows.agg(F.sum("_size")).first()[0] or 0
+    # Any order will do, and this one keeps the rows of a file together, however often they repeat.
+    rows = rows.withColumns({"_table": F.lit(0), "_place": F.monotonically_increasing_id()})
+    with Workspace(table.spark):
+        summed = scan(rows, ["_table"], ["_place"], {"_end": running_sum(F.col("_size"))}, split=True)
+        file_no = F.expr(f"int((_end - _size) div {file_bytes})")
+        filed = summed.repartitionById(total // file_bytes + 1, file_no)
+        return table.replace(filed.drop("_size", "_table", "_place", "_end"))
 
 
 def extend_ledger(

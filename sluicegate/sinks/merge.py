@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluicegate.operators.redelivery import first_attempts
 from sluicegate.operators.validation import validate
-from sluicegate.session import cached, materialize
+from sluicegate.session import held, materialize
 from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
 from sluicegate.sinks.sink import Sink
 from sluicegate.sinks.tables import Table, new_commit_id
@@ -50,7 +50,7 @@ def merge_messages(
         .fillna(False, _FLAGS)
         .withColumn("reason", F.when(F.expr("receipted or stored"), ALREADY_DELIVERED))
     )
-    with cached(validate(records, sink.record_schema(), settings)) as checked:
+    with held(validate(records, sink.record_schema(), settings)) as checked:
         outcome = F.coalesce("reason", F.lit(INSERTED)).alias("outcome")
         report = materialize(checked.select("record_id", "attempt", "n_copies", outcome), "merge")
         new = checked.filter("reason is null or not (receipted or stored or dead)")

@@ -12,7 +12,8 @@ from sluicegate.operators.redelivery import drop_redelivered
 from sluicegate.operators.routing import requeue
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Kind, Reason, Route
-from sluicegate.session import work_folder
+from sluicegate.schemas import MESSAGE_KEY
+from sluicegate.session import Workspace, work_folder
 from sluicegate.settings import (
     DEFAULT_RETRY,
     DEFAULTS,
@@ -21,7 +22,7 @@ from sluicegate.settings import (
     SettingsError,
 )
 from sluicegate.sinks.ingestion import ingest
-from sluicegate.sinks.sink import Sink, write_dead_letters
+from sluicegate.sinks.sink import Sink
 from sluicegate.sinks.tables import FolderTable, new_commit_id
 
 _TICKET = ("record_id", "attempt", "stream_id", "arrived_at")
@@ -102,17 +103,65 @@ def retry_waiting(
     Each counts one more attempt. Those that meet another transient failure stay in the store, and
     those that are out of attempts become dead letters.
     """
-    if not sink.waiting.exists():
+    if _has_retries(sink):
+        again, exhausted = requeue(sink.waiting.read(), policy)
+        _offer_again(sink, again.unionByName(exhausted, allowMissingColumns=True), settings)
+
+
+def drain_waiting(
+    sink: Sink,
+    log: DataFrame,
+    settings: IngestSettings = DEFAULTS,
+    policy: RetryPolicy = DEFAULT_RETRY,
+) -> None:
+    """Offer each waiting message again, at every backoff after its pull, until its lane is up.
+
+    The messages have ``pulled_at`` and the lane ``pulled_by``, and ``log`` tells when that was down.
+    The first offer that finds it up is final; without one, the message is a dead letter. Either way
+    it carries ``n_offers``. Only a transient failure of this write leaves messages waiting.
+    """
+    if policy.max_attempts is None:
+        raise SettingsError("A lane may stay down for good, so the loop needs max_attempts")
+    if not _has_retries(sink):
         return
-    spark = sink.waiting.spark
-    commit_id = sink.waiting.fingerprint()
-    waiting = sink.waiting.read()
-    again, exhausted = requeue(waiting, policy)
-    write_dead_letters(exhausted, sink.dead_letters, f"{commit_id}-exhausted")
-
-    bounced = FolderTable(spark, work_folder(spark, "retry-queue")).create(waiting.schema)
-    validated = validate(again, sink.record_schema(), settings)
-    replace(sink, waiting=bounced).deliver_or_divert(validated, commit_id)
-    held = waiting.filter(F.col("route") != Route.RETRY)
-    remaining = held.unionByName(bounced.read(), allowMissingColumns=True)
-    sink.waiting.make_room_for(remaining).replace(remaining)
+    waiting = sink.waiting.read().filter(F.col("route") == Route.RETRY)
+    waiting = waiting.drop("route", "reason", "n_offers")
+    left = policy.max_attempts - F.greatest("attempt", F.lit(1))
+    offers = waiting.filter(left > 0).select(
+        *MESSAGE_KEY,
+        F.col("pulled_by").alias("stream_id"),
+        "pulled_at",
+        F.explode(F.sequence(F.lit(1), left)).alias("offer_no"),
+    )
+    due_at = add_millis(F.col("pulled_at"), F.col("offer_no") * policy.backoff_ms)
+    with Workspace(sink.waiting.spark):
+        split = has_hot_key(waiting, "pulled_by")
+        taken = (
+            with_lane_state(offers.withColumn("due_at", due_at), log, "due_at", split)
+            .filter(~F.col("lane_state").eqNullSafe(Kind.DOWN))
+            .groupBy(*MESSAGE_KEY)
+            .agg(F.min("offer_no").alias("offer_no"))
+        )
+        outcome = {
+            "n_offers": F.coalesce("offer_no", F.greatest(left, F.lit(0))),
+            "reason": F.when(F.col("offer_no").isNull(), Reason.RETRIES_EXHAUSTED),
+        }
+        settled = waiting.join(taken, list(MESSAGE_KEY), "left").withColumns(outcome)
+        _offer_again(sink, settled.drop("offer_no"), settings)
+
+
+def _has_retries(sink: Sink) -> bool:
+    is_retry = F.col("route") == Route.RETRY
+    return sink.waiting.exists() and not sink.waiting.read().filter(is_retry).isEmpty()
+
+
+def _offer_again(sink: Sink, offered: DataFrame, settings: IngestSettings) -> None:
+    """Deliver what was waiting for a retry, and leave in the store only what has to wait on."""
+    spark, waiting = sink.waiting.spark, sink.waiting.read()
+    with Workspace(spark):
+        bounced = FolderTable(spark, work_folder(spark, "retry-queue")).create(waiting.schema)
+        validated = validate(offered, sink.record_schema(), settings)
+        replace(sink, waiting=bounced).deliver_or_divert(validated, sink.waiting.fingerprint())
+        held = waiting.filter(F.col("route") != Route.RETRY)
+        remaining = held.unionByName(bounced.read(), allowMissingColumns=True)
+        sink.waiting.make_room_for(remaining).replace(remaining)

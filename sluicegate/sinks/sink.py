@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from sluicegate.failures import WRITE_ERRORS, is_retriable
 from sluicegate.operators.routing import with_route
 from sluicegate.outcomes import Reason, Route
-from sluicegate.session import cached, run_together, time_limit
+from sluicegate.session import held, run_together, time_limit
 from sluicegate.sinks.tables import FolderTable, Table
 
 logger = logging.getLogger(__name__)
@@ -50,6 +50,17 @@ def write_audit_log(routed: DataFrame, table: FolderTable, commit_id: str | None
     table.make_room_for(entries).append(entries, commit_id)
 
 
+def _reason_for(error: Exception) -> str:
+    if not is_retriable(error):
+        return Reason.NON_RETRIABLE
+    return Reason.ACK_TIMEOUT if isinstance(error, TimeoutError) else Reason.TRANSIENT
+
+
+def _routes_taken(routed: DataFrame) -> set[str]:
+    """The routes that any message takes, from one pass that also fills the cache."""
+    return set(routed.agg(F.collect_set("route")).first()[0])
+
+
 @dataclass(frozen=True)
 class Sink:
     """Where checked messages go.
@@ -60,8 +71,8 @@ class Sink:
         waiting: Receives the messages that are to be offered again, whole.
         audit_log: If given, receives every ``success`` without its content.
         keep: Message columns, such as an id, that the target stores beside the record's fields.
-        ack_timeout_ms: If given, a write that the target has not confirmed by then is cancelled and
-            counts as a transient failure. It has to allow for the size of a load.
+        ack_timeout_ms: If given, a write of which the target has confirmed no part for that long is
+            cancelled, and counts as a transient failure.
     """
 
     target: Table
@@ -102,14 +113,15 @@ class Sink:
         return routed
 
     def store(self, routed: DataFrame, commit_id: str) -> datetime:
-        """Write a cached result of :meth:`open`, and return when the target confirmed its rows.
+        """Write a held result of :meth:`open`, and return when the target confirmed its rows.
 
         The audit log comes after the target, so it never vouches for a row that is not there. If
         any write fails, calling this again with the same id completes what is missing.
         """
-        self._append_rows(routed, commit_id)
+        routes = _routes_taken(routed)
+        self._append_rows(routed, routes, commit_id)
         confirmed_at = datetime.now(UTC)
-        self._complete(routed, commit_id)
+        self._complete(routed, routes, commit_id)
         return confirmed_at
 
     def deliver(self, validated: DataFrame, commit_id: str) -> DataFrame:
@@ -117,56 +129,55 @@ class Sink:
 
         A failed write is raised, for the caller to repeat the call with the same id.
         """
-        with cached(self.open(validated)) as routed:
+        with held(self.open(validated)) as routed:
             self.store(routed, commit_id)
         return with_route(validated)
 
     def deliver_or_divert(self, validated: DataFrame, commit_id: str) -> DataFrame:
         """Like :meth:`deliver`, but if the target cannot be written, route its messages elsewhere.
 
-        They go to ``retry`` when the cause is transient, and to ``failure`` when it is not.
+        They go to ``retry`` when the cause is transient, and to ``failure`` when it is not. A load
+        whose messages are in those stores already is not sent again under the same id.
         """
-        with cached(self.open(validated)) as routed:
+        for reason in (Reason.NON_RETRIABLE, Reason.ACK_TIMEOUT, Reason.TRANSIENT):
+            stores = (self.dead_letters, self.waiting)
+            if any(store.has_commit(f"{commit_id}-{reason}") for store in stores):
+                return self._divert(validated, reason, commit_id)
+        with held(self.open(validated)) as routed:
+            routes = _routes_taken(routed)
             try:
-                self._append_rows(routed, commit_id)
+                self._append_rows(routed, routes, commit_id)
             except WRITE_ERRORS as error:
-                return self._divert(validated, error, f"{commit_id}-diverted")
-            self._complete(routed, commit_id)
+                logger.error("The target refused a write, whose messages are diverted: %s", error)
+                return self._divert(validated, _reason_for(error), commit_id)
+            self._complete(routed, routes, commit_id)
         return with_route(validated)
 
-    def _append_rows(self, routed: DataFrame, commit_id: str) -> None:
-        with time_limit(routed.sparkSession, self.ack_timeout_ms):
-            self.target.append(routed.filter(_DELIVERED).select(*self.keep, "row.*"), commit_id)
+    def _append_rows(self, routed: DataFrame, routes: set[str], commit_id: str) -> None:
+        if Route.SUCCESS in routes:
+            with time_limit(routed.sparkSession, self.ack_timeout_ms):
+                self.target.append(routed.filter(_DELIVERED).select(*self.keep, "row.*"), commit_id)
 
-    def _complete(self, routed: DataFrame, commit_id: str) -> None:
+    def _complete(self, routed: DataFrame, routes: set[str], commit_id: str) -> None:
         try:
-            self._account_for(routed, commit_id)
+            self._account_for(routed, routes, commit_id)
         except WRITE_ERRORS as error:
             error.add_note(f"The target has these rows. Repeat the load with commit id {commit_id}")
             raise
 
-    def _account_for(self, routed: DataFrame, commit_id: str) -> None:
-        writes = [
-            partial(write_dead_letters, routed, self.dead_letters, commit_id),
-            partial(self._write_waiting, routed, commit_id),
-        ]
-        if self.audit_log:
+    def _account_for(self, routed: DataFrame, routes: set[str], commit_id: str) -> None:
+        writes = []
+        if Route.FAILURE in routes:
+            writes.append(partial(write_dead_letters, routed, self.dead_letters, commit_id))
+        if routes - {Route.SUCCESS, Route.FAILURE}:
+            waiting = _waiting_messages(routed)
+            writes.append(partial(self.waiting.make_room_for(waiting).append, waiting, commit_id))
+        if self.audit_log and Route.SUCCESS in routes:
             writes.append(partial(write_audit_log, routed, self.audit_log, commit_id))
         run_together(routed.sparkSession, *writes)
 
-    def _write_waiting(self, routed: DataFrame, commit_id: str) -> None:
-        waiting = _waiting_messages(routed)
-        if waiting.count():
-            self.waiting.make_room_for(waiting).append(waiting, commit_id)
-
-    def _divert(self, validated: DataFrame, error: Exception, commit_id: str) -> DataFrame:
-        if not is_retriable(error):
-            route, reason = Route.FAILURE, Reason.NON_RETRIABLE
-        elif isinstance(error, TimeoutError):
-            route, reason = Route.RETRY, Reason.ACK_TIMEOUT
-        else:
-            route, reason = Route.RETRY, Reason.TRANSIENT
-        logger.error("The target refused a write; its messages go to %s: %s", route, error)
+    def _divert(self, validated: DataFrame, reason: str, commit_id: str) -> DataFrame:
+        route = Route.FAILURE if reason == Reason.NON_RETRIABLE else Route.RETRY
         refused = F.expr(_DELIVERED)
         diverted = with_route(validated).withColumns(
             {
@@ -175,8 +186,8 @@ class Sink:
                 "row": F.when(~refused, F.col("row")),
             }
         )
-        with cached(diverted):
-            self._account_for(diverted, commit_id)
+        with held(diverted) as routed:
+            self._account_for(routed, _routes_taken(routed), f"{commit_id}-{reason}")
         return diverted
 
     def outcomes(self) -> DataFrame:
@@ -184,9 +195,12 @@ class Sink:
 
         Successes come from the audit log, or from the target if there is none.
         """
-        delivered = (self.audit_log or self.target).read().withColumn("route", F.lit(Route.SUCCESS))
-        failed = self.dead_letters.read().withColumn("route", F.lit(Route.FAILURE))
-        outcomes = delivered.unionByName(failed, allowMissingColumns=True)
+        delivered = (self.audit_log or self.target).read()
+        no_reason = F.lit(None).cast("string")
+        outcomes = delivered.withColumns({"route": F.lit(Route.SUCCESS), "reason": no_reason})
+        if self.dead_letters.exists():
+            failed = self.dead_letters.read().withColumn("route", F.lit(Route.FAILURE))
+            outcomes = outcomes.unionByName(failed, allowMissingColumns=True)
         if self.waiting.exists():
             outcomes = outcomes.unionByName(self.waiting.read(), allowMissingColumns=True)
         return outcomes

@@ -9,6 +9,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluicegate.failures import NonRetriableError
+from sluicegate.filesystem import FileSystem
 from sluicegate.functions.names import column_named
 from sluicegate.settings import SettingsError
-from sluicegate.filesystem import FileSystem
 
 COMMIT_COLUMN = "commit_id"
 COMMIT_ID_FORM = "[A-Za-z0-9][A-Za-z0-9_.-]*"
 
 # Holds an empty folder for each commit whose rows have been rewritten since.
 _EARLIER_COMMITS = "_earlier_commits"
+# Holds the name of the folder that a rewritten table took the place of.
+_FORMER = "_former"
 
 
 class Table(Protocol):
@@ -45,6 +48,12 @@ def new_commit_id() -> str:
     return uuid.uuid4().hex
 
 
+def _checked(commit_id: str) -> str:
+    if not re.fullmatch(COMMIT_ID_FORM, commit_id):
+        raise SettingsError(f"A commit id must have the form {COMMIT_ID_FORM}: {commit_id!r}")
+    return commit_id
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -74,9 +83,11 @@ class FolderTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, self.path)
+        self._finish_replacement()
 
     def _definitions(self) -> list[str]:
-        return self._files.names(f"{self.path}/_schema")
+        names = self._files.names(f"{self.path}/_schema")
+        return self._definitions() if not names and self._finish_replacement() else names
 
     def _definition(self) -> tuple[StructType, list[str]]:
         versions = [name for name in self._definitions() if name.endswith(".json")]
@@ -154,14 +165,12 @@ class FolderTable:
         return any(map(self._files.exists, places))
 
     def _commit_folder(self, commit_id: str) -> str:
-        if not re.fullmatch(COMMIT_ID_FORM, commit_id):
-            raise SettingsError(f"A commit id must have the form {COMMIT_ID_FORM}: {commit_id!r}")
-        return f"{self.path}/{COMMIT_COLUMN}={commit_id}"
+        return f"{self.path}/{COMMIT_COLUMN}={_checked(commit_id)}"
 
     def append(self, rows: DataFrame, commit_id: str | None = None) -> None:
+        schema, partition_by = self._definition()
         if commit_id and self.has_commit(commit_id):
             return
-        schema, partition_by = self._definition()
         staged = f"{self.path}/_staging/{new_commit_id()}"
         conform(rows, schema).write.partitionBy(partition_by).parquet(staged)
         self.publish(staged, commit_id or new_commit_id())
@@ -175,6 +184,9 @@ class FolderTable:
 
         Nothing is deleted: the former content is moved to a folder beside the table, whose path is
         returned. Stop other writers first. DataFrames that were read earlier go stale.
+
+        That move is the moment of change. After a crash before it the table is as it was; after a
+        crash behind it, whoever opens the table next puts the new content in place.
         """
         suffix = new_commit_id()
         successor = FolderTable(self.spark, f"{self.path}.next-{suffix}")
@@ -183,18 +195,35 @@ class FolderTable:
         for commit_id in self.commit_ids():
             self._files.make_folder(f"{self.path}/{_EARLIER_COMMITS}/{commit_id}")
 
-        former = f"{self.path}.former-{suffix}"
+        ready, former = f"{self.path}.ready", f"{self.path}.former-{suffix}"
+        self._files.write_text(f"{successor.path}/{_FORMER}", suffix)
+        if self._files.exists(ready):
+            self._files.rename(ready, f"{self.path}.abandoned-{suffix}")
+        self._files.rename(successor.path, ready)
         self._files.rename(self.path, former)
-        self._files.rename(f"{former}/{_EARLIER_COMMITS}", f"{successor.path}/{_EARLIER_COMMITS}")
-        self._files.rename(successor.path, self.path)
+        self._finish_replacement()
         return former
 
+    def _finish_replacement(self) -> bool:
+        """Put the new content in place if the old one has been moved away. Tells whether it was."""
+        ready = f"{self.path}.ready"
+        if self._files.exists(self.path) or not self._files.exists(ready):
+            return False
+        suffix = self._files.read_text(f"{ready}/{_FORMER}")
+        commits = f"{self.path}.former-{suffix}/{_EARLIER_COMMITS}"
+        if self._files.exists(commits):
+            self._files.rename(commits, f"{ready}/{_EARLIER_COMMITS}")
+        self._files.rename(ready, self.path)
+        return True
+
 
 class CatalogTable:
     """A table of the session's catalog, such as ``lake.guard.events``, in any writable format.
 
-    Give it a string column ``commit_id`` to make replays harmless, best as a partition column.
-    Without one, a micro-batch that is replayed after a crash lands twice.
+    Commits are recorded in the hidden folder ``_commits`` at the table's location, so a finished
+    append is never repeated and the table needs no column for it. Only a crash between the insert
+    and its record repeats that one append. A string column ``commit_id`` closes this gap too: the
+    table is then searched for the id, after such a crash, or always if it has no location.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -223,13 +252,29 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self._stored().drop(COMMIT_COLUMN)
 
+    @cached_property
+    def _commits(self) -> str | None:
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name})
+        locations = [row.data_type for row in described.collect() if row.col_name == "Location"]
+        return f"{locations[-1]}/_commits" if locations else None
+
     def append(self, rows: DataFrame, commit_id: str | None = None) -> None:
-        stored = self._stored()
+        stored, commit_id = self._stored(), _checked(commit_id or new_commit_id())
+        files = self._commits and FileSystem(self.spark, self._commits)
+        begun, done = (f"{self._commits}/{commit_id}.{state}" for state in ("begun", "done"))
+        if files and files.exists(done):
+            return
+        landed = False
         if COMMIT_COLUMN in stored.columns:
-            if commit_id and not stored.filter(F.col(COMMIT_COLUMN) == commit_id).isEmpty():
-                return
-            rows = rows.withColumn(COMMIT_COLUMN, F.lit(commit_id or new_commit_id()))
-        conform(rows, stored.schema).write.insertInto(self.name)
+            rows = rows.withColumn(COMMIT_COLUMN, F.lit(commit_id))
+            if not files or files.exists(begun):
+                landed = not stored.filter(F.col(COMMIT_COLUMN) == commit_id).isEmpty()
+            else:
+                files.write_text(begun, "")
+        if not landed:
+            conform(rows, stored.schema).write.insertInto(self.name)
+        if files:
+            files.write_text(done, "")
 
 
 def open_table(spark: SparkSession, target: str) -> FolderTable | CatalogTable:

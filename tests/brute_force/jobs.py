@@ -135,7 +135,8 @@ def ingest_by_settings(tables):
     return result
 
 
-def ingest_with_retry_loop(tables):
+def outages(tables):
+    """A function that tells whether a lane is down at a moment."""
     changes = [row for row in tables["delivery_log"] if row["kind"] in ("open", "down")]
     changes_of = dict(grouped(changes, lambda row: row["stream_id"]))
 
@@ -144,6 +145,51 @@ def ingest_with_retry_loop(tables):
         latest = max(known, key=lambda row: (row["logged_at"], row["seq"]), default=None)
         return latest and latest["kind"] == "down"
 
+    return is_down
+
+
+def ingest_catalog_table(tables):
+    return append_security_events(tables)
+
+
+def retry_waiting_messages(tables):
+    is_down = outages(tables)
+    log = dict(grouped(tables["delivery_log"], lambda row: row["stream_id"]))
+    pulls = {(pull["record_id"], pull["attempt"]): pull for pull in tables["pulls"]}
+
+    def is_unconfirmed(pull):
+        rows = log.get(pull["stream_id"], [])
+        sends = [r for r in rows if r["kind"] == "send" and r["batch_id"] == pull["batch_id"]]
+        send = min(sends, key=lambda row: row["seq"], default=None)
+        if not send or send["offset_id"] is None:
+            return not send
+        place = (send["channel_id"], send["offset_id"])
+        answers = [r for r in rows if r["kind"] in ("ack", "error") and r["channel_id"] is not None]
+        answers = [r for r in answers if (r["channel_id"], r["offset_id"]) == place]
+        first = min(answers, key=lambda row: (row["logged_at"], row["seq"]), default=None)
+        if not first or first["logged_at"] - send["logged_at"] > timedelta(seconds=30):
+            return True
+        classes = [cause and cause["error_class"] for cause in first["causes"] or []]
+        root = next((name for name in classes if name != "CompletionException"), None)
+        return first["kind"] == "error" and root != "NonRetriableException"
+
+    result = []
+    for record_id, rows in grouped(tables["messages"], lambda m: m["record_id"]):
+        m = max(rows, key=lambda row: row["attempt"])
+        pull = pulls.get((record_id, m["attempt"]))
+        was_down = pull and is_down(pull["stream_id"], pull["pulled_at"])
+        if was_down or pull and fault(m) not in ("oversize", "not_json") and is_unconfirmed(pull):
+            offers = range(1, min(4, 5 - m["attempt"]) + 1)
+            moments = {n: pull["pulled_at"] + timedelta(seconds=3 * n) for n in offers}
+            up = [n for n in offers if not is_down(pull["stream_id"], moments[n])]
+            exhausted = (len(offers), "failure", "retries_exhausted", *[None] * 5)
+            settled = (up[0], *event_values(judge(m["content"]))) if up else exhausted
+            result.append((record_id, m["attempt"], *settled))
+    return result
+
+
+def ingest_with_retry_loop(tables):
+    is_down = outages(tables)
     result = []
     for m in first_attempts(tables):
         offers, moment = 1, m["arrived_at"]

@@ -17,6 +17,7 @@ ESTIMATES = {
     "approx_message_sizes",
     "cluster_dead_letters",
     "frequent_assets",
+    "ingest_with_backpressure",
 }
 
 

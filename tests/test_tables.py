@@ -1,8 +1,12 @@
+from itertools import count
+
 import pytest
+from pyspark.sql import functions as F
 
-from sluicegate import CatalogTable, FolderTable, NonRetriableError, SettingsError
-from sluicegate.session import SHARED_FOLDER_SETTING, materialize
-from sluicegate.sinks.maintenance import compact
+from sluicegate import CatalogTable, FolderTable, NonRetriableError, SettingsError, session
+from sluicegate.filesystem import FileSystem
+from sluicegate.session import SHARED_FOLDER_SETTING, Workspace, materialize
+from sluicegate.sinks.maintenance import compact, row_size
 from sluicegate.sinks.upserts import UpsertTable
 from tests.support import assert_same_rows, rows_of
 
@@ -65,6 +69,60 @@ def test_commits_are_remembered_through_rewrites(spark, table):
     assert table.read().count() == 2
 
 
+def test_compaction_makes_files_of_an_even_size(spark, table):
+    for n in range(3):
+        table.append(spark.range(200).selectExpr("id % 2 as id", f"repeat('x', id % {n + 9}) as label"))
+    before = rows_of(table.read())
+    compact(table, file_bytes=2000)
+    assert_same_rows(rows_of(table.read()), before)
+    files = table.read().groupBy("_metadata.file_name").agg(F.sum(row_size(table.schema)))
+    _, *sizes = sorted(size for _, size in rows_of(files))
+    assert len(sizes) == 3 and all(abs(size - 2000) <= 18 for size in sizes)
+
+
+@pytest.mark.parametrize("failing", range(6))
+def test_a_rewrite_that_dies_at_any_rename_leaves_the_old_or_the_new_rows(
+    spark, table, monkeypatch, failing
+):
+    table.append(spark.range(1), "a")
+    table.replace(table.read())
+    table.append(spark.range(1), "b")
+    rename, calls = FileSystem.rename, count()
+
+    def dying_rename(files, source, destination):
+        if next(calls) == failing:
+            raise OSError("made-up crash")
+        rename(files, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(FileSystem, "rename", dying_rename)
+        table.replace(spark.range(5))
+    reopened = FolderTable(spark, table.path).create("id bigint, label string")
+    assert reopened.read().count() == (5 if failing > 3 else 2)
+    assert reopened.has_commit("a") and reopened.has_commit("b")
+    reopened.replace(spark.range(7))
+    assert reopened.read().count() == 7 and reopened.has_commit("a")
+
+
+def test_a_catalog_table_needs_no_column_to_take_a_commit_once(spark, tmp_path):
+    name = "spark_catalog.default.plain_commit_test"
+    CatalogTable(spark, name).create("id bigint", path=str(tmp_path / "a table"))
+    for commit_id in ("a", "a", "b"):
+        CatalogTable(spark, name).append(spark.range(2), commit_id)
+    assert spark.table(name).columns == ["id"] and CatalogTable(spark, name).read().count() == 4
+
+
+def test_a_workspace_removes_its_folders_but_for_what_it_keeps(spark, monkeypatch, tmp_path):
+    (tmp_path / "foreign").mkdir()
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    with Workspace(spark):
+        with Workspace(spark) as inner:
+            kept = inner.keep(materialize(spark.range(3), "scratch"), "kept")
+        assert kept.count() == 3
+        assert sorted(path.name.split("-")[0] for path in tmp_path.iterdir()) == ["foreign", "kept"]
+    assert [path.name for path in tmp_path.iterdir()] == ["foreign"]
+
+
 def test_a_commit_id_cannot_point_out_of_the_table(spark, table):
     with pytest.raises(SettingsError):
         table.append(spark.range(1), "x/../../elsewhere")
