@@ -1,14 +1,6 @@
 """The few file operations that tables and sources need, on whichever file system a path names."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def listed_files(files: DataFrame) -> DataFrame:
-    """``files.inputFiles()`` as a column ``uri``, without a call into the JVM for every name."""
-    spark = files.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
+from pyspark.sql import SparkSession
 
 
 class FileSystem:
@@ -33,6 +25,10 @@ class FileSystem:
         """The number of entries in ``folder``."""
         return len(self._fs.listStatus(self._path(folder)))
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and authority, in the form in which file scans give it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> str:
         """Create a folder if it is missing, and return its full URI."""
         folder = self._fs.makeQualified(self._path(path))

@@ -14,7 +14,7 @@ from sluicegate.functions.json_text import to_json_text
 from sluicegate.operators.ordered import latest, running_sum, scan
 from sluicegate.outcomes import Reason
 from sluicegate.sources.files import file_messages, read_files
-from sluicegate.sources.lines import WHOLE_FILE_BYTES, read_large_lines, unread_paths
+from sluicegate.sources.lines import WHOLE_FILE_BYTES
 
 RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
@@ -27,13 +27,23 @@ def _small_records(files: DataFrame) -> DataFrame:
     return split.withColumn("record_no", F.col("record_no").cast("long"))
 
 
-def _large_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _fields_ended(text: Column, starts_quoted: Column, ends_quoted: Column) -> Column:
+    """How many fields end in one line of a record; null if its quotes are out of place."""
+    closed = F.concat(
+        F.when(starts_quoted, '"').otherwise(""), text, F.when(ends_quoted, '",').otherwise(",")
+    )
+    n_fields = F.regexp_count(closed, F.lit(FIELD)) - ends_quoted.cast("int")
+    return F.when(closed.rlike(rf"\A(?:{FIELD})*+\z"), n_fields)
+
+
+def _large_records(lines: DataFrame, n_columns: int) -> DataFrame:
     """The same for files that many tasks read: a record starts after an even count of quotes.
 
     One stray quote can make a record of the rest of a file. One above ``MAX_RECORD_BYTES`` is
-    therefore not put together. It keeps its place and ``size_bytes``, and fails as ``bad_csv``.
+    therefore not put together. Its fields are counted line by line for its ``verdict``, and it keeps
+    the ``byte_offset`` and ``size_bytes`` at which it can be found in the file.
     """
-    lines = read_large_lines(spark, paths).withColumn("text", content_text(F.col("content")))
+    lines = lines.withColumn("text", content_text(F.col("content")))
     lines = lines.drop("content").withColumns(
         {
             "n_quotes": F.regexp_count("text", F.lit('"')),
@@ -54,12 +64,21 @@ def _large_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     size = F.col("bytes_so_far") - F.col("record_start")
     pieces = F.collect_list(F.when(size <= MAX_RECORD_BYTES, F.struct("line_no", text)))
     fits = F.max(size) <= MAX_RECORD_BYTES
+    starts_quoted, ends_quoted = ~F.col("starts_record"), F.expr("quotes_so_far % 2 = 1")
+    # A short line that is a record by itself needs no count.
+    counted = starts_quoted | ends_quoted | (size > MAX_RECORD_BYTES)
+    n_fields = F.when(counted, _fields_ended(F.col("text"), starts_quoted, ends_quoted))
+    is_closed = ~F.max_by(ends_quoted, "line_no") & (F.count("n_fields") == F.count("*"))
+    verdict = F.when(is_closed & (F.sum("n_fields") == n_columns), Reason.OVERSIZE)
     return (
         scan(lines, ["path"], ["line_no"], starts, split=True)
+        .withColumn("n_fields", n_fields)
         .groupBy("path", "modified_at", (F.col("n_records") - 1).alias("record_no"))
         .agg(
             F.when(fits, F.array_join(F.sort_array(pieces)["text"], "")).alias("record"),
             F.when(~fits, F.max(size)).alias("size_bytes"),
+            F.when(~fits, F.min("record_start")).alias("byte_offset"),
+            F.when(~fits, verdict.otherwise(Reason.BAD_CSV)).alias("verdict"),
         )
     )
 
@@ -100,12 +119,16 @@ def read_csv_messages(
     """One message per record, with its ``path`` and its ``record_no`` from 1.
 
     Empty lines are skipped, and so is each file's first record, the header. Files above
-    ``whole_file_bytes`` are read in blocks, by many tasks.
+    ``whole_file_bytes`` are read in blocks, by many tasks. A record too large to be held fails for the
+    same reason as a smaller one would, with its ``byte_offset`` in place of its content.
     """
-    files = read_files(spark, folder, pattern, whole_file_bytes, include_empty=False)
-    records = _small_records(files).selectExpr("*", "bigint(null) as size_bytes")
-    if large := unread_paths(files):
-        records = records.unionByName(_large_records(spark, large))
+    files = read_files(spark, folder, pattern, whole_file_bytes)
+    records = _small_records(files.read).selectExpr(
+        "*", "bigint(null) as size_bytes", "bigint(null) as byte_offset", "string(null) as verdict"
+    )
+    if files.unread:
+        records = records.unionByName(_large_records(files.unread_lines(), len(columns)))
     converted = from_csv_records(records.filter("record_no > 0"), columns)
     size = F.coalesce("size_bytes", content_size(F.col("content"))).alias("size_bytes")
-    return file_messages(converted, size, "reason", position="record_no")
+    reason = F.coalesce("verdict", "reason").alias("reason")
+    return file_messages(converted, size, "byte_offset", reason, position="record_no")

@@ -3,6 +3,8 @@
 A file's ``path`` is its identity, so files with equal names or contents are still different files.
 """
 
+from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from sluicegate.filesystem import listed_files
-from sluicegate.outcomes import Reason
+from sluicegate.session import materialize
 from sluicegate.settings import DEFAULTS
+from sluicegate.sources.direct import list_files, read_lines_in_turn, read_listed
 from sluicegate.sources.envelope import as_messages
-from sluicegate.sources.lines import WHOLE_FILE_BYTES, file_lines, path_of, split_lines
+from sluicegate.sources.lines import WHOLE_FILE_BYTES, read_large_lines, split_lines
 
 Unit = Literal["file", "line"]
 
@@ -22,6 +24,9 @@ BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 # A file stream would otherwise pass over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "100000d"
 TINY_FILE_BYTES = 256 * 1024
+TRIGGER_BYTES = 256 * 1024**2
+# The listed files that Spark's readers pass over.
+OVERLOOKED = "is_hidden or size_bytes = 0"
 
 _DESCRIPTION = ("path", "modificationTime as modified_at", "length as size_bytes")
 
@@ -31,11 +36,11 @@ def _options(pattern: str | None) -> dict[str, str]:
 
 
 def _stream_reader(
-    spark: SparkSession, max_files: int, pattern: str | None = None
+    spark: SparkSession, max_files: int | None, trigger_bytes: int, pattern: str | None = None
 ) -> DataStreamReader:
-    return spark.readStream.options(
-        maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE, **_options(pattern)
-    )
+    """Spark takes one of the two bounds. A trigger always takes at least one file."""
+    bound = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": trigger_bytes}
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, **bound, **_options(pattern))
 
 
 def _read_up_to(files: DataFrame, max_bytes: int) -> DataFrame:
@@ -48,48 +53,72 @@ def _describe_above(files: DataFrame, max_bytes: int) -> DataFrame:
     return files.filter(F.col("length") > max_bytes).selectExpr(*_DESCRIPTION, "false as is_read")
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Files of zero bytes, which Spark lists but leaves out of every scan."""
-    return (
-        listed_files(files)
-        .select(path_of(F.col("uri")).alias("path"))
-        .join(files.select("path"), "path", "left_anti")
-        .selectExpr("path", "0L as size_bytes", "true as is_read", "X'' as content")
-    )
+@dataclass(frozen=True)
+class Files:
+    """The files of a folder, each with its ``path``, ``modified_at`` and ``size_bytes``.
+
+    Attributes:
+        read: Those that are small enough to be read whole, with their ``content``.
+        unread: The larger ones, with ``is_hidden``; ``None`` if there are none.
+        unread_text: Spark's text scan of those larger ones that it can see, if there are any.
+        has_unread_hidden: Whether there are larger ones that it cannot see.
+    """
+
+    read: DataFrame
+    unread: DataFrame | None
+    unread_text: DataFrame | None
+    has_unread_hidden: bool
+
+    def unread_lines(self) -> DataFrame:
+        """The numbered lines of the larger files, each with its ``line_end``."""
+        parts = [read_large_lines(self.unread_text)] if self.unread_text else []
+        if self.has_unread_hidden:
+            parts.append(read_lines_in_turn(self.unread.filter("is_hidden")))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def read_files(
-    spark: SparkSession,
-    folder: str,
-    pattern: str | None = None,
-    max_bytes: int = WHOLE_FILE_BYTES,
-    include_empty: bool = True,
-) -> DataFrame:
-    """The files below ``folder`` whose names match the glob ``pattern``.
+    spark: SparkSession, folder: str, pattern: str | None = None, max_bytes: int = WHOLE_FILE_BYTES
+) -> Files:
+    """All files below ``folder`` whose names match the glob ``pattern``, empty and hidden ones too.
 
-    Each has its ``path``, ``modified_at`` and ``size_bytes``. One of up to ``max_bytes`` has
-    ``is_read`` set and its ``content``.
+    Those of up to ``max_bytes`` are read whole. No path passes through the driver's Python.
     """
-    files = spark.read.format("binaryFile").options(**_options(pattern)).load(folder)
-    mean_size, largest = files.agg(F.avg("length"), F.max("length")).first()
-    read = _read_up_to(files, max_bytes)
-    if largest and largest > max_bytes:
-        read = read.unionByName(_describe_above(files, max_bytes), allowMissingColumns=True)
-    if include_empty:
-        read = read.unionByName(_empty_files(files), allowMissingColumns=True)
+    listed = materialize(list_files(spark, folder, pattern), "listing")
+    small, hidden = F.col("size_bytes") <= max_bytes, F.col("is_hidden")
+    overlooked = small & F.expr(OVERLOOKED)
+    counts = (F.count_if(kind) for kind in (overlooked, ~small & ~hidden, ~small & hidden))
+    mean_size, n_overlooked, n_large, n_large_hidden = listed.agg(F.avg("size_bytes"), *counts).first()
+
+    scan = spark.read.format("binaryFile").options(**_options(pattern)).load(folder)
+    read = _read_up_to(scan, max_bytes)
+    if n_overlooked:
+        read = read.unionByName(read_listed(listed.filter(overlooked).drop("is_hidden"), max_bytes))
     # A task opens only a few dozen files. If they are tiny, so would be every file that it writes.
-    return read.hint("rebalance") if mean_size and mean_size < TINY_FILE_BYTES else read
+    if mean_size and mean_size < TINY_FILE_BYTES:
+        read = read.hint("rebalance")
+    text = None
+    if n_large:
+        text = spark.read.options(**_options(pattern)).text(folder, lineSep="\n")
+        text = text.filter(F.col("_metadata.file_size") > max_bytes)
+    unread = listed.filter(~small) if n_large or n_large_hidden else None
+    return Files(read, unread, text, bool(n_large_hidden))
 
 
 def stream_files(
     spark: SparkSession,
     folder: str,
-    max_files: int,
+    max_files: int | None = None,
     pattern: str | None = None,
     max_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Like :func:`read_files`, ``max_files`` per trigger. Files of zero bytes give no row."""
-    files = _stream_reader(spark, max_files, pattern).load(folder, "binaryFile", BINARY_FILES)
+    """New files, ``max_files`` or else ``TRIGGER_BYTES`` per trigger.
+
+    One of up to ``max_bytes`` has ``is_read`` set and its ``content``. Spark's file stream gives no
+    row for an empty or hidden file.
+    """
+    reader = _stream_reader(spark, max_files, TRIGGER_BYTES, pattern)
+    files = reader.load(folder, "binaryFile", BINARY_FILES)
     unread = _describe_above(files, max_bytes)
     return _read_up_to(files, max_bytes).unionByName(unread, allowMissingColumns=True)
 
@@ -126,40 +155,51 @@ def read_messages(
 ) -> DataFrame:
     """The files below ``folder`` as messages.
 
-    With the unit ``file``, no file goes missing: an empty one is an empty message, and one above
+    With the unit ``file``, no file goes missing, whatever its name: an empty one is an empty message, and one above
     ``max_bytes`` is not read but keeps its path and size, by which the screen rejects it. With the
     unit ``line``, files may be of any size; those above ``whole_file_bytes`` are read in blocks.
     """
+    files = read_files(spark, folder, pattern, max_bytes if unit == "file" else whole_file_bytes)
     if unit == "file":
-        return file_messages(read_files(spark, folder, pattern, max_bytes), "size_bytes")
-    files = read_files(spark, folder, pattern, whole_file_bytes, include_empty=False)
-    return line_messages(file_lines(files))
+        unread = [files.unread.drop("is_hidden")] if files.unread else []
+        return file_messages(_union(files.read, *unread), "size_bytes")
+    large = [files.unread_lines().drop("line_end")] if files.unread else []
+    return line_messages(_union(split_lines(files.read), *large))
+
+
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
 def stream_messages(
     spark: SparkSession,
     folder: str,
-    max_files: int,
+    max_files: int | None = None,
     unit: Unit = "file",
     pattern: str | None = None,
     max_bytes: int = DEFAULTS.max_bytes,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Like :func:`read_messages`, as a stream that takes at most ``max_files`` per trigger.
+    """Like :func:`read_messages`, as a stream of the files that :func:`stream_files` gives.
 
-    A stream cuts lines inside one task, so a file too large for that is rejected by its path.
-    :func:`sluicegate.streaming.drop_folder.watch_drop_folder` has no such limit.
+    With the unit ``line``, a file above ``whole_file_bytes`` is read in chunks, by one task.
+    :func:`sluicegate.streaming.drop_folder.watch_drop_folder` spreads it over many, and also takes
+    empty and hidden files.
     """
     if unit == "file":
         files = stream_files(spark, folder, max_files, pattern, max_bytes)
         return file_messages(files, "size_bytes")
-    files = stream_files(spark, folder, max_files, pattern)
-    too_large = F.lit(Reason.OVERSIZE).alias("reason")
-    unread = file_messages(files.filter("not is_read"), "size_bytes", too_large)
-    return line_messages(split_lines(files)).unionByName(unread, allowMissingColumns=True)
+    files = stream_files(spark, folder, max_files, pattern, whole_file_bytes)
+    large = read_lines_in_turn(files.filter("not is_read")).drop("line_end")
+    return line_messages(split_lines(files).unionByName(large))
 
 
 def stream_table(
-    spark: SparkSession, folder: str, schema: StructType | str, max_files: int
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    max_files: int | None = None,
+    trigger_bytes: int = TRIGGER_BYTES,
 ) -> DataFrame:
-    """A growing folder of Parquet files as a stream of at most ``max_files`` per trigger."""
-    return _stream_reader(spark, max_files).load(folder, "parquet", schema)
+    """A growing folder of Parquet files, ``max_files`` or else ``trigger_bytes`` per trigger."""
+    return _stream_reader(spark, max_files, trigger_bytes).load(folder, "parquet", schema)

@@ -6,7 +6,7 @@ task each. Large ones are read in blocks by many tasks, and their lines numbered
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicegate.session import materialize
@@ -38,11 +38,6 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def unread_paths(files: DataFrame) -> list[str]:
-    """The files that were too large to be read whole, a small part of what Spark has listed."""
-    return [row.path for row in files.filter("not is_read").select("path").collect()]
-
-
 def _block_starts(raw: DataFrame) -> DataFrame:
     """One row per block: where its lines stand in the file, and how the file begins and ends."""
     counts = raw.groupBy(*_BLOCK, "file_size").agg(
@@ -65,14 +60,13 @@ def _block_starts(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_large_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of files of any size, with ``line_end`` holding the bytes that ended each.
+def read_large_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of a text scan that cuts at LF; ``line_end`` holds the bytes that ended each.
 
     The files are read twice instead of being sorted: once to count the lines of each block, and
     once to number each line from its block's start.
     """
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    raw = spark.read.text(literal_paths, lineSep="\n").selectExpr(
+    raw = text.selectExpr(
         "_metadata.file_path as uri",
         "_metadata.file_block_start as block_start",
         "_metadata.file_block_length as block_length",
@@ -102,8 +96,11 @@ def read_large_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """Each line's ``path``, ``modified_at``, ``line_no``, ``content`` and ``size_bytes``."""
+    """The lines of the few files of one micro-batch, whether or not their content was read."""
     lines = split_lines(files)
-    if large := unread_paths(files):
-        lines = lines.unionByName(read_large_lines(files.sparkSession, large).drop("line_end"))
-    return lines
+    large = [row.path for row in files.filter("not is_read").select("path").collect()]
+    if not large:
+        return lines
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in large]
+    text = files.sparkSession.read.text(literal_paths, lineSep="\n")
+    return lines.unionByName(read_large_lines(text).drop("line_end"))

@@ -5,54 +5,91 @@ Here a broken file must store nothing and unknown children must show, so each fi
 standard library's parser, in parallel over files.
 """
 
+import codecs
+import re
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from xml.parsers import expat
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicegate.functions.json_text import to_json_text
 from sluicegate.outcomes import Reason
+from sluicegate.sources.direct import chunks_of, in_batches
 from sluicegate.sources.files import file_messages, read_files
+from sluicegate.sources.lines import WHOLE_FILE_BYTES
 
-# Only its end shows whether a document is well-formed, so it has to fit in one task.
-MAX_DOCUMENT_BYTES = 512 * 1024**2
+Record = dict[str, str | None]
 
 RECORD_DEPTH = 2
 
-# Workers get the helper below with the task and need no copy of this package.
+_DECLARED_ENCODING = rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z][\w.-]*)["']"""
+_ILL_FORMED = (expat.ExpatError, LookupError, ValueError)
+
+# Workers get the helpers below with the task and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def xml_records(document: bytes, record_tag: str) -> list[dict[str, str | None]] | None:
-    """The children's texts of each ``record_tag`` under the root; ``None`` if ill-formed."""
-    records: list[dict[str, str | None]] = []
+def _decoded(chunks: Iterable[bytes]) -> Iterable[bytes | str]:
+    """Text if the document declares an encoding other than UTF, which the parser may not know."""
+    chunks = iter(chunks)
+    first = next(chunks, b"")
+    declared = re.match(_DECLARED_ENCODING, first)
+    if not declared or declared[1].lower().startswith(b"utf-"):
+        return chain([first], chunks)
+    encoding = declared[1].decode()
+    # This refuses an unknown name, and codecs that are not for text.
+    b" ".decode(encoding, "ignore")
+    return codecs.iterdecode(chain([first], chunks), encoding)
+
+
+def _parse(chunks: Iterable[bytes], record_tag: str) -> Iterator[Record]:
+    """The records that each chunk completes. Raises one of ``_ILL_FORMED`` where it breaks off."""
+    done: list[Record] = []
+    record: Record = {}
     path: list[str] = []
     text: list[str] = []
 
     def start(name: str, _attributes: dict[str, str]) -> None:
         path.append(name)
-        if path[1:] == [record_tag]:
-            records.append({})
-        elif len(path) == RECORD_DEPTH + 1:
+        if len(path) == RECORD_DEPTH + 1:
             text.clear()
 
+    def characters(data: str) -> None:
+        if len(path) > RECORD_DEPTH and path[1] == record_tag:
+            text.append(data)
+
     def end(name: str) -> None:
         if len(path) == RECORD_DEPTH + 1 and path[1] == record_tag:
-            records[-1][name] = "".join(text) or None
+            record[name] = "".join(text) or None
+        elif path[1:] == [record_tag]:
+            done.append(record.copy())
+            record.clear()
         path.pop()
 
     parser = expat.ParserCreate()
     parser.StartElementHandler = start
     parser.EndElementHandler = end
-    parser.CharacterDataHandler = text.append
+    parser.CharacterDataHandler = characters
+    for chunk in _decoded(chunks):
+        parser.Parse(chunk, False)
+        yield from done
+        done.clear()
+    parser.Parse(b"", True)
+    yield from done
+
+
+def xml_records(document: bytes, record_tag: str) -> list[Record] | None:
+    """The children's texts of each ``record_tag`` under the root; ``None`` if ill-formed."""
     try:
-        parser.Parse(document, True)
-    except (expat.ExpatError, LookupError, ValueError):
+        return list(_parse([document], record_tag))
+    except _ILL_FORMED:
         return None
-    return records
 
 
 def from_xml_documents(documents: DataFrame, record_tag: str) -> DataFrame:
@@ -86,18 +123,48 @@ def from_xml_documents(documents: DataFrame, record_tag: str) -> DataFrame:
     )
 
 
+def _rows_of_large(file: dict, record_tag: str) -> Iterator[dict]:
+    """Only its end shows whether a file is well-formed, so it is read once for that alone."""
+    try:
+        for _ in _parse(chunks_of(file["path"]), record_tag=""):
+            pass
+    except _ILL_FORMED:
+        yield file
+        return
+    for record_no, record in enumerate(_parse(chunks_of(file["path"]), record_tag), 1):
+        yield file | {"record_no": record_no, "record": record}
+
+
+def _from_large_files(files: DataFrame, record_tag: str) -> DataFrame:
+    """Like :func:`from_xml_documents`, holding no more of a file than a chunk and a batch."""
+    added = {"record_no": pa.int64(), "record": pa.map_(pa.string(), pa.string())}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (row for file in batch.to_pylist() for row in _rows_of_large(file, record_tag))
+            yield from in_batches(rows, pa.schema([*batch.schema, *pa.schema(added)]), size=256)
+
+    files = files.select("path", "modified_at", "size_bytes")
+    rows = files.mapInArrow(read, f"{files.schema.toDDL()}, record_no long, record map<string,string>")
+    content, reason = to_json_text(F.col("record")), F.when(F.isnull("record"), Reason.BAD_XML)
+    return rows.withColumns({"content": content.cast("binary"), "reason": reason}).drop("record")
+
+
 def read_xml_messages(
-    spark: SparkSession, folder: str, record_tag: str, pattern: str = "*.xml"
+    spark: SparkSession,
+    folder: str,
+    record_tag: str,
+    pattern: str = "*.xml",
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """One message per record, with its ``path`` and ``record_no``, and one per file that is broken.
 
-    A file too large to be parsed is rejected as ``oversize``, by its path.
+    Files may be of any size. Those above ``whole_file_bytes`` are parsed in chunks, and if such a
+    file is broken, its dead letter has its path and size in place of its content.
     """
-    files = read_files(spark, folder, pattern, MAX_DOCUMENT_BYTES)
-    records = from_xml_documents(files, record_tag).withColumns(
-        {
-            "reason": F.when(F.col("is_read"), F.col("reason")).otherwise(Reason.OVERSIZE),
-            "size_bytes": F.coalesce(F.length("content").cast("long"), "size_bytes"),
-        }
-    )
-    return file_messages(records, "size_bytes", "reason", position="record_no")
+    files = read_files(spark, folder, pattern, whole_file_bytes)
+    records = from_xml_documents(files.read, record_tag).drop("is_read")
+    if files.unread:
+        records = records.unionByName(_from_large_files(files.unread, record_tag))
+    size = F.coalesce(F.length("content").cast("long"), "size_bytes").alias("size_bytes")
+    return file_messages(records, size, "reason", position="record_no")

@@ -1,24 +1,34 @@
 """Watching a folder into which producers drop ``.json`` and ``.jsonl`` files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Route
+from sluicegate.session import Workspace
 from sluicegate.settings import DEFAULTS, IngestSettings
 from sluicegate.sinks.sink import Sink
-from sluicegate.sinks.tables import FolderTable
-from sluicegate.sources.files import file_messages, line_messages, stream_files
-from sluicegate.sources.lines import WHOLE_FILE_BYTES, file_lines
+from sluicegate.sinks.tables import FolderTable, new_commit_id
+from sluicegate.sources.direct import list_files, read_lines_in_turn, read_listed
+from sluicegate.sources.files import OVERLOOKED, file_messages, line_messages, stream_files
+from sluicegate.sources.lines import WHOLE_FILE_BYTES, file_lines, split_lines
 from sluicegate.streaming.runner import start_batches
 
 FILE_REGISTER = "path string, modified_at timestamp, size_bytes bigint"
+PATTERN = "*.{json,jsonl}"
+
 
+def _hidden_lines(files: DataFrame) -> DataFrame:
+    large = read_lines_in_turn(files.filter("not is_read")).drop("line_end")
+    return split_lines(files).unionByName(large)
 
-def _messages_of(files: DataFrame) -> DataFrame:
+
+def _messages_of(files: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     has_lines = F.col("path").endswith(".jsonl")
-    lines = line_messages(file_lines(files.filter(has_lines)))
+    lines = line_messages(lines_of(files.filter(has_lines)))
     whole = file_messages(files.filter(~has_lines), "size_bytes")
     return lines.unionByName(whole, allowMissingColumns=True)
 
@@ -39,16 +49,40 @@ def watch_drop_folder(
 
     A ``.json`` file is one message and a ``.jsonl`` file one per line; other names are taken for
     unfinished uploads. ``register`` lists every file once its messages are stored.
+
+    Spark's file stream passes over empty and hidden files. They are taken, in slices as well, at the
+    start, and with an ``interval`` also after every micro-batch.
     """
     schema = sink.record_schema()
     register.create(FILE_REGISTER)
     read_limit = max(whole_file_bytes, settings.max_bytes)
-    files = stream_files(spark, folder, max_files, "*.{json,jsonl}", read_limit)
+    files = stream_files(spark, folder, max_files, PATTERN, read_limit)
+    claims = FolderTable(spark, f"{checkpoint}/overlooked").create(f"{FILE_REGISTER}, claim string")
 
-    def write(batch: DataFrame, commit_id: str) -> None:
-        sink.deliver(validate(_messages_of(batch), schema, settings), commit_id)
+    def take(batch: DataFrame, commit_id: str, lines_of: Callable[[DataFrame], DataFrame]) -> None:
+        with Workspace(spark):
+            sink.deliver(validate(_messages_of(batch, lines_of), schema, settings), commit_id)
         register.append(batch.drop("is_read", "content").coalesce(1), commit_id)
 
+    def take_overlooked() -> None:
+        """Each slice is claimed before it is taken, so that it is the same one after a crash."""
+        while True:
+            for claim in (claim for claim in claims.commit_ids() if not register.has_commit(claim)):
+                claimed = claims.read().filter(F.col("claim") == claim).drop("claim")
+                take(read_listed(claimed, read_limit), claim, _hidden_lines)
+            listed = list_files(spark, folder, PATTERN).filter(OVERLOOKED).drop("is_hidden")
+            new = listed.join(claims.read(), "path", "left_anti").limit(max_files).toArrow()
+            if not len(new):
+                return
+            claim = new_commit_id()
+            claims.append(spark.createDataFrame(new).withColumn("claim", F.lit(claim)), claim)
+
+    def write(batch: DataFrame, commit_id: str) -> None:
+        take(batch, commit_id, file_lines)
+        if interval:
+            take_overlooked()
+
+    take_overlooked()
     # Dropped files are mostly tiny, and would leave a tiny output file for every few of them.
     return start_batches(files.hint("rebalance"), write, checkpoint, interval)
 

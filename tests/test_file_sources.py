@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql.types import StructType
 
 from sluicegate import (
     IngestSettings,
@@ -11,7 +12,7 @@ from sluicegate import (
 )
 from sluicegate.operators.routing import with_route
 from sluicegate.schemas import SECURITY_EVENTS
-from sluicegate.sources import csv_files, xml_files
+from sluicegate.sources import csv_files, direct, xml_files
 from tests.awkward import FILES, LIMIT
 from tests.brute_force import formats
 from tests.brute_force.records import event_values
@@ -56,6 +57,17 @@ def test_no_file_vanishes_and_an_oversized_one_is_not_read(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(("unit", "limit"), [("file", 99), ("line", 99), ("line", 0)])
+def test_files_that_spark_would_pass_over_are_read(spark, tmp_path, unit, limit):
+    names = ["a.json", "_b.json", ".c.json", "_late/d.json", "x/.y/e.json", "_k=v/f.json"]
+    for name in [*names, "_SUCCESS", "_temporary/0/g.json"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    messages = read_messages(spark, str(tmp_path), unit, "*.json", whole_file_bytes=limit)
+    expected = [(f"file:{tmp_path}/{name}", name.encode()) for name in names]
+    assert_same_rows(rows_of(messages.select("path", "content")), expected)
+
+
 def test_an_empty_folder_gives_no_messages(spark, tmp_path):
     folder = str(tmp_path)
     assert read_messages(spark, folder, "file").isEmpty()
@@ -93,23 +105,42 @@ def test_broken_csv_quoting_is_kept_as_a_dead_letter(spark, tmp_path):
     ]
 
 
-def test_a_runaway_csv_record_fails_without_being_put_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 20)
-    rest = b'3,"stray\n' + b"4,5\n" * 20
-    (tmp_path / "large.csv").write_bytes(b"a,b\n1,2\n" + rest)
+@pytest.mark.parametrize("max_record_bytes", [20, LIMIT], ids=["by place", "whole"])
+def test_a_huge_csv_record_fails_for_the_same_reason_as_a_large_one(
+    spark, tmp_path, monkeypatch, max_record_bytes
+):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", max_record_bytes)
+    lines = b'4,""5"",\n' * 20
+    records = [b"1,2\n", b'3,"%s"\n' % lines, b'3,"%s",6\n' % lines, b"7," + b"8" * 99 + b"\n"]
+    records += [b'3,"%s"x\n' % lines, b'3,"stray\n' + lines]
+    content = b"a,b\n" + b"".join(records)
+    (tmp_path / "large.csv").write_bytes(content)
     messages = read_csv_messages(spark, str(tmp_path), ["a", "b"], whole_file_bytes=0)
-    assert rows_of(messages.orderBy("record_no").select("content", "size_bytes", "reason")) == [
-        (b'{"a":"1","b":"2"}', 17, None),
-        (None, len(rest), "bad_csv"),
-    ]
+    checked = validate(messages, StructType.fromDDL("a string, b string"), IngestSettings(max_bytes=50))
+    found = rows_of(checked.orderBy("record_no").select("reason", "byte_offset", "size_bytes"))
+    assert [row[0] for row in found] == [None, "oversize", "bad_csv", "oversize", "bad_csv", "bad_csv"]
+    located = [content[start : start + size] for _, start, size in found if start]
+    assert located == [record for record in records if len(record) > max_record_bytes]
 
 
-def test_xml_records_match_a_tree_parser(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [8 * LIMIT, 0], ids=["whole", "in chunks"])
+def test_xml_records_match_a_tree_parser(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(direct, "CHUNK_BYTES", 100)
     files = lay_out(tmp_path, ".xml", FILES[".xml"])
-    messages = read_xml_messages(spark, str(tmp_path), "event")
+    messages = read_xml_messages(spark, str(tmp_path), "event", whole_file_bytes=whole_file_bytes)
     assert_same_rows(verdicts(messages), expected_verdicts(files, formats.xml_verdicts))
-    broken = rows_of(messages.filter("reason = 'bad_xml'").select("path", "content"))
-    assert all(files[path] == content for path, content in broken)
+    broken = rows_of(messages.filter("reason = 'bad_xml'").select("path", "content", "size_bytes"))
+    for path, content, size in broken:
+        assert size == len(files[path])
+        assert content == (files[path] if size <= whole_file_bytes else None)
+
+
+def test_xml_is_decoded_as_it_declares():
+    document = '<?xml version="1.0" encoding="%s"?><r><e><a>東京</a></e></r>'
+    for encoding in ("Shift_JIS", "EUC-JP", "UTF-16", "utf-8"):
+        assert xml_files.xml_records((document % encoding).encode(encoding), "e") == [{"a": "東京"}]
+    for encoding in ("ascii", "unknown", "hex"):
+        assert xml_files.xml_records((document % encoding).encode(), "e") is None
 
 
 def test_xml_never_reads_an_outside_file(tmp_path):
@@ -121,13 +152,6 @@ def test_xml_never_reads_an_outside_file(tmp_path):
     assert "hunter2" not in str(xml_files.xml_records(document.encode(), "e"))
 
 
-def test_an_xml_file_too_large_to_parse_is_rejected_by_path(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(xml_files, "MAX_DOCUMENT_BYTES", 4)
-    (tmp_path / "large.xml").write_bytes(b"<root/>")
-    messages = read_xml_messages(spark, str(tmp_path), "event")
-    assert rows_of(messages.select("content", "size_bytes", "reason")) == [(None, 7, "oversize")]
-
-
 def test_broker_records_need_no_headers(spark):
     ddl = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = from_kafka_records(spark.createDataFrame([(b"{}", "t", 3, 9, NOON)], ddl))
