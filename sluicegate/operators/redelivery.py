@@ -33,14 +33,14 @@ def drop_redelivered(
     """One row per ``record_id``, leaving out the ids in ``delivered``.
 
     A table keeps the lowest attempt. A stream keeps the copy that it meets first and remembers
-    every id in its state. ``within``, such as ``"1 day"``, lets it forget ids after that time;
-    messages whose ``arrived_at`` lags by more are then dropped as late.
+    every id in its state. ``within``, such as ``"1 day"``, lets it forget an id that long after
+    reading it. That is measured by the clock, so no message is ever dropped as late.
     """
     if not messages.isStreaming:
         once = first_attempts(messages)
     elif within:
-        once = messages.withWatermark("arrived_at", within)
-        once = once.dropDuplicatesWithinWatermark(["record_id"])
+        once = messages.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", within)
+        once = once.dropDuplicatesWithinWatermark(["record_id"]).drop("_read_at")
     else:
         once = messages.dropDuplicates(["record_id"])
     if delivered is None:

@@ -91,7 +91,7 @@ class RecoveryPolicy:
     Attributes:
         retries: Restarts in a row, without progress in between, before giving up.
         backoff_ms: The pause before each restart.
-        timeout_ms: How long a restart may take to get going.
+        timeout_ms: How long a restart may go without progress before its first micro-batch ends.
     """
 
     retries: int = 5

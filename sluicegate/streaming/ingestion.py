@@ -1,4 +1,8 @@
-"""Continuous ingest. Each message lands exactly once, whatever stops and crashes come between."""
+"""Continuous ingest.
+
+Each message lands exactly once, whatever stops and crashes come between. The one exception is a
+catalog table without a ``commit_id`` column; see :class:`sluicegate.sinks.tables.CatalogTable`.
+"""
 
 from datetime import UTC, datetime
 
@@ -38,10 +42,10 @@ def ingest_stream(
 
     def write(batch: DataFrame, commit_id: str) -> None:
         visible_at = sink.store(batch, commit_id)
-        if metrics:
+        if metrics and not batch.isEmpty():
             metrics.append(batch_metrics(batch, visible_at, datetime.now(UTC)), commit_id)
 
-    return start_batches(routed, write, checkpoint, interval)
+    return start_batches(routed, write, checkpoint, interval, skip_empty=False)
 
 
 def resume_ingest(

@@ -18,7 +18,6 @@ from sluicegate.functions.arithmetic import whole_quotient
 from sluicegate.operators.acks import OFFSET_KEY
 from sluicegate.operators.backlog import CHANNEL_KEY, offset_of
 from sluicegate.operators.errors import error_marks, errors_at_triggers
-from sluicegate.operators.joins import lookup
 from sluicegate.operators.ordered import has_hot_key
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Kind
@@ -124,35 +123,29 @@ class AckTimeouts(Monitor):
         self.settings = settings
 
     def summarize(self, stream: DataFrame) -> DataFrame:
-        """One group per send, and one without a ``seq`` for the answers to each offset.
-
-        A send also touches its offset's group, which brings up answers that were read before it.
-        """
+        """One group per offset, with its sends and its earliest answers."""
         kind, logged_at = F.col("kind"), F.col("logged_at")
-        is_send = kind == Kind.SEND
-        groups = F.when(is_send, F.array("seq", F.lit(None))).otherwise(F.array(F.lit(None)))
+        deadline = times.add_millis(logged_at, self.settings.ack_timeout_ms).alias("deadline")
+        send = F.struct("seq", "batch_id", "n_records", deadline)
         return (
             stream.filter(kind.isin(Kind.SEND, Kind.ACK, Kind.ERROR))
             .filter("offset_id is not null")
-            .withColumn("seq", F.explode(groups))
-            .groupBy(*OFFSET_KEY, "seq")
+            .groupBy(*OFFSET_KEY)
             .agg(
-                F.max("batch_id").alias("batch_id"),
-                F.max("n_records").alias("n_records"),
-                F.max(times.add_millis(logged_at, self.settings.ack_timeout_ms)).alias("deadline"),
-                F.min(F.when(~is_send, logged_at)).alias("answered_at"),
+                F.collect_set(F.when(kind == Kind.SEND, send)).alias("sends"),
+                F.min(F.when(kind != Kind.SEND, logged_at)).alias("answered_at"),
                 F.min(F.when(kind == Kind.ACK, logged_at)).alias("late_ack_at"),
             )
         )
 
     def update(self, changed: DataFrame, commit_id: str) -> None:
-        send = [*OFFSET_KEY, "seq", "batch_id", "n_records", "deadline"]
-        answers = changed.filter("seq is null").select(*OFFSET_KEY, "answered_at", "late_ack_at")
-        listed = lookup(self.table.read().select(send), answers, OFFSET_KEY, "inner")
-        read_now = lookup(changed.filter("seq is not null").select(send), answers, OFFSET_KEY)
+        """The changed groups say all there is to know of their sends, so the table is not read."""
+        # A null lane or channel matches nothing, so such a send has no answer.
+        matches = F.expr(" and ".join(f"{name} is not null" for name in OFFSET_KEY))
+        answers = {name: F.when(matches, F.col(name)) for name in ("answered_at", "late_ack_at")}
+        sends = changed.withColumns(answers).select(*OFFSET_KEY, *answers, F.inline("sends"))
         in_time = F.expr("answered_at <= deadline").eqNullSafe(True)
-        changes = listed.unionByName(read_now.filter(~in_time)).withColumn(REMOVED, in_time)
-        self.table.upsert(changes.drop("answered_at"), commit_id)
+        self.table.upsert(sends.withColumn(REMOVED, in_time).drop("answered_at"), commit_id)
 
 
 class PendingErrors(Monitor):

@@ -4,17 +4,24 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicegate.failures import WRITE_ERRORS, is_retriable
-from sluicegate.session import cached
+from sluicegate.session import Stall, Workspace, cached, configured, finished_tasks
 from sluicegate.settings import DEFAULT_RECOVERY, RecoveryPolicy
 
 logger = logging.getLogger(__name__)
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 POLL_SECONDS = 0.05
+# State is kept off the heap and checkpointed by its changes, unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_batches(
@@ -23,38 +30,47 @@ def start_batches(
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
+    skip_empty: bool = True,
 ) -> StreamingQuery:
     """Call ``write(batch, commit_id)`` for every micro-batch that has rows.
 
     The batch is cached, so it can feed several tables. Its commit id is the same when it is
     replayed after a crash, and never recurs under another checkpoint. With an ``interval``, such
     as ``"5 seconds"``, the stream runs until it is stopped; without, until the input is drained.
+
+    A ``write`` that always reads its whole batch, and copes with an empty one, can save a pass by
+    turning ``skip_empty`` off.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
         if not query_id:
             raise RuntimeError("The micro-batch does not say which query it belongs to")
-        with cached(batch):
+        with Workspace(batch.sparkSession), cached(batch):
             # Counting also runs stateful operators on a replay, in which nothing may be written.
-            if batch.count():
+            if not skip_empty or batch.count():
                 write(batch, f"{query_id}-{batch_id:012d}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
-
-
-def _await_start(query: StreamingQuery, timeout_ms: int) -> None:
-    deadline = time.monotonic() + timeout_ms / 1000
-    while query.isActive and query.status["message"].startswith("Initializing"):
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"The stream did not get going within {timeout_ms} ms")
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    spark = stream.sparkSession
+    unset = {name: value for name, value in STATE_DEFAULTS.items() if not spark.conf.get(name, None)}
+    with configured(spark, unset):
+        return writer.trigger(**trigger).foreachBatch(handle).start()
+
+
+def _await_recovery(query: StreamingQuery, timeout_ms: int) -> None:
+    """Wait until a restarted stream has finished a micro-batch or found nothing to do.
+
+    It may take any time, as long as its tasks keep ending.
+    """
+    spark, stall = SparkSession.getActiveSession(), Stall(timeout_ms)
+    while query.isActive and not query.recentProgress:
+        if query.status["message"].startswith("Waiting"):
+            return
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)) if spark else []
+        if stall.is_reached(finished_tasks(spark, jobs) if jobs else 0):
+            raise TimeoutError(f"The restarted stream made no progress for {timeout_ms} ms")
         time.sleep(POLL_SECONDS)
 
 
@@ -72,7 +88,7 @@ def run_with_recovery(
         try:
             if query is None:
                 query = start()
-                _await_start(query, policy.timeout_ms)
+                _await_recovery(query, policy.timeout_ms)
             query.awaitTermination()
             return restarts
         except WRITE_ERRORS as error:

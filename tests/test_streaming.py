@@ -135,7 +135,8 @@ class ScriptedQuery:
     def __init__(self, error=None, n_rows=0, message="Processing new data"):
         self.error, self.isActive = error, True
         self.status = {"message": message}
-        self.recentProgress = [SimpleNamespace(numInputRows=n_rows)]
+        self.recentProgress = [SimpleNamespace(numInputRows=n_rows)] if n_rows is not None else []
+        self.runId = "made-up"
 
     def awaitTermination(self):
         if self.error:
@@ -150,8 +151,9 @@ def test_progress_resets_the_count_of_retries():
     assert run_with_recovery(iter(queries).__next__, QUICK) == 4
 
 
-def test_a_restart_that_does_not_get_going_is_stopped_and_counted():
-    stuck = ScriptedQuery(message="Initializing sources")
+@pytest.mark.parametrize("message", ["Initializing sources", "Processing new data"])
+def test_a_restart_that_makes_no_progress_is_stopped_and_counted(message):
+    stuck = ScriptedQuery(n_rows=None, message=message)
     start = iter([ScriptedQuery(OSError()), stuck]).__next__
     with pytest.raises(TimeoutError):
         run_with_recovery(start, RecoveryPolicy(retries=1, backoff_ms=0, timeout_ms=10))
@@ -168,26 +170,38 @@ def test_a_reread_broker_record_lands_once_across_a_crash(spark, tmp_path):
     assert routes(sink) == [("t/0/1", "success"), ("t/0/2", "success")]
 
 
-@pytest.mark.parametrize(("within", "expected"), [(None, [1, 2, 3]), ("1 hour", [1, 2])])
-def test_forwarding_forgets_ids_only_when_told_to(spark, tmp_path, queue, within, expected):
+@pytest.mark.parametrize("within", [None, "1 hour"])
+def test_forwarding_drops_copies_but_never_a_late_message(spark, tmp_path, queue, within):
     output = FolderTable(spark, str(tmp_path / "output"))
     for arrivals in ([(1, 0)], [(1, 0), (2, 48)], [(3, 0)]):
         queue.add(*((n, 1, NOON + timedelta(hours=hours), b"x", None, 1) for n, hours in arrivals))
         forward_once(queue.stream, output, str(tmp_path / "c"), within=within).awaitTermination()
-    assert sorted(row.record_id for row in output.read().collect()) == expected
+    assert sorted(row.record_id for row in output.read().collect()) == [1, 2, 3]
 
 
-@pytest.mark.parametrize(("unit", "n_messages"), [("file", 2), ("line", 3)])
-def test_files_stream_as_messages(spark, tmp_path, unit, n_messages):
+def test_a_trigger_takes_a_bounded_number_of_bytes(spark, tmp_path, queue):
+    for _ in range(3):
+        queue.add_messages(b"{}")
+    stream = stream_table(spark, str(queue.folder), MESSAGES, trigger_bytes=100)
+    query = ingest_stream(stream, event_sink(spark, tmp_path), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("unit", "whole_file_bytes", "n_messages"), [("file", 99, 2), ("line", 99, 3), ("line", 2, 3)]
+)
+def test_files_stream_as_messages(spark, tmp_path, unit, whole_file_bytes, n_messages):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "one").write_bytes(b"{}")
     (tmp_path / "in" / "two").write_bytes(b"{}\n\n{}\n")
     sink = event_sink(spark, tmp_path)
-    messages = stream_messages(spark, str(tmp_path / "in"), max_files=1, unit=unit)
+    messages = stream_messages(spark, str(tmp_path / "in"), 1, unit, whole_file_bytes=whole_file_bytes)
     query = ingest_stream(messages, sink, str(tmp_path / "checkpoint"))
     query.awaitTermination()
     assert len(query.recentProgress) == 2
     assert sink.outcomes().count() == n_messages
+    assert unit == "file" or sink.target.read().count() == n_messages
 
 
 def test_a_drop_folder_takes_each_file_once_however_old_or_large(spark, tmp_path):
@@ -195,9 +209,10 @@ def test_a_drop_folder_takes_each_file_once_however_old_or_large(spark, tmp_path
     folder.mkdir()
     sink, register = event_sink(spark, tmp_path), FolderTable(spark, str(tmp_path / "files"))
     waves = [
-        {"a.json": b"{}", "blank.jsonl": b"\n", "b.tmp": b"{}"},
+        {"a.json": b"{}", "blank.jsonl": b"\n", "b.tmp": b"{}", "0.json": b"", "0.jsonl": b""},
         {"large.jsonl": b"{}\nno\n" * 5, "large.json": b"{" + b" " * 20 + b"}"},
     ]
+    waves[0]["_hidden.json"], waves[1][".hidden.jsonl"] = b"{}", b"{}\r\n" * 4
     limits = {"max_files": 2, "settings": IngestSettings(max_bytes=10), "whole_file_bytes": 10}
     for age_days, files in zip((0, 400), waves):
         for name, content in files.items():
@@ -210,7 +225,10 @@ def test_a_drop_folder_takes_each_file_once_however_old_or_large(spark, tmp_path
     accounts = file_accounts(sink, register).selectExpr(name, "n_success", "n_failure")
     assert_same_rows(
         rows_of(accounts),
-        [("a.json", 1, 0), ("blank.jsonl", 0, 0), ("large.jsonl", 5, 5), ("large.json", 0, 1)],
+        [
+            *[("a.json", 1, 0), ("blank.jsonl", 0, 0), ("large.jsonl", 5, 5), ("large.json", 0, 1)],
+            *[("0.json", 0, 1), ("0.jsonl", 0, 0), ("_hidden.json", 1, 0), (".hidden.jsonl", 4, 0)],
+        ],
     )
 
 
@@ -233,6 +251,22 @@ def test_timeouts_are_revised_as_answers_turn_up(spark, tmp_path, log):
     assert table == [(1, 2, 1, 2, 2, 1, deadline, late)]
 
 
+def test_timeouts_cost_what_a_batch_holds_and_keep_their_state_off_the_heap(
+    spark, tmp_path, log, monkeypatch
+):
+    monitor = monitors.AckTimeouts(spark, str(tmp_path))
+    for n in range(6):
+        log.add(logged(2 * n, "send", offset=n), logged(2 * n + 1, "ack", offset=n - 1))
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTable, "read", lambda _: pytest.fail("The table was read"))
+        query = monitor.start(log.stream)
+        query.awaitTermination()
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert [state.numRowsUpdated for state in states] == [2] * 6
+    assert any(name.startswith("rocksdb") for name in states[0].customMetrics)
+    assert monitor.read().count() == 1
+
+
 def test_a_late_row_can_clear_or_move_a_reported_error(spark, tmp_path, log):
     monitor = monitors.PendingErrors(spark, str(tmp_path))
     errors = [logged(10, "async_error", offset=4, message="a"), logged(9000, "async_error")]
