@@ -29,7 +29,7 @@ TILE_TOKENS = 200_000
 TILE_SETS = 64
 
 _HASH_BITS = 56
-_SETS = "doc_id long, set_id binary, size long, tokens array<long>, anchors array<long>"
+_SETS = "doc_id long, set_id binary, size long, reach long, tokens array<long>, anchors array<long>"
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -111,7 +111,9 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
         counts = corpus.join_counts(partial(_count_shingles, width=width))
         order = partial(_ordered_sets, width=width, percent=percent)
         rows = work.keep(corpus.per_block([counts], order, _SETS), "shingle-sets")
-    sets = rows.where(F.size("tokens") > 0).drop("doc_id").dropDuplicates(["set_id"])
+    kept = (F.first(name).alias(name) for name in ("size", "tokens", "anchors"))
+    sets = rows.where("reach > 1").groupBy("set_id", "reach").agg(F.count("*").alias("n"), *kept)
+    sets = sets.where("reach > n").drop("reach", "n")
     weight = F.greatest(F.size("tokens"), F.lit(TILE_TOKENS // TILE_SETS)) / TILE_TOKENS
     sets = materialize(sets.withColumn("weight", weight), "distinct-sets")
     return rows.select("doc_id", "set_id", "size"), sets
@@ -130,18 +132,21 @@ def _count_shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ordered_sets(block: Block, counts: list[np.ndarray], width: int, percent: int) -> pa.Table:
-    """Each document's shared shingles as tokens whose numeric order is the global one."""
+    """Each document's shared shingles as tokens whose numeric order is the global one.
+
+    ``reach`` is the most documents that ``percent`` of a set's shingles are each held by. A set can
+    have a partner only if that is more than its own copies.
+    """
     seen = _shingles(block, width)
     owners = seen.owners[seen.new_owner]
     by_owner = np.argsort(owners, kind="stable")
     sizes = np.bincount(owners, minlength=len(block.lengths))
     cuts = np.cumsum(sizes)[:-1]
     holders = counts[0][np.cumsum(seen.new_key) - 1][seen.new_owner][by_owner]
-    set_ids, tokens, anchors = [], [], []
+    set_ids, reaches, tokens, anchors = [], [], [], []
     for keys, n in zip(np.split(seen.keys[seen.new_owner][by_owner], cuts), np.split(holders, cuts)):
-        shared = n > 1
-        if 100 * np.count_nonzero(shared) < percent * len(keys):
-            shared[:] = False
+        reaches.append(np.sort(n)[len(n) * (100 - percent) // 100] if len(n) else 0)
+        shared = (n > 1) & (reaches[-1] > 1)
         hashes = (keys[shared] >> np.uint64(64 - _HASH_BITS)).view(np.int64)
         frequency_class = (2 * np.log2(n[shared])).astype(np.int64)
         set_ids.append(xxhash.xxh3_128_digest(keys.tobytes()) if len(keys) else None)
@@ -152,6 +157,7 @@ def _ordered_sets(block: Block, counts: list[np.ndarray], width: int, percent: i
             "doc_id": block.doc_ids,
             "set_id": pa.array(set_ids, pa.binary()),
             "size": sizes,
+            "reach": pa.array(reaches, pa.int64()),
             "tokens": pa.array(tokens, pa.list_(pa.int64())),
             "anchors": pa.array(anchors, pa.list_(pa.int64())),
         }
