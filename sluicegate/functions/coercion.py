@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluicegate.functions import times
-from sluicegate.functions.json_text import ARRAY_ELEMENTS, OBJECT_FIELDS
+from sluicegate.functions.json_text import (
+    ARRAY_ELEMENTS,
+    OBJECT_FIELDS,
+    has_marks,
+    number_text,
+    without_marks,
+)
 
 BASE64_FORM = r"\A(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
@@ -34,7 +40,18 @@ def _written_as(value: Column, variant_type: str, data_type: T.DataType) -> Colu
 
 def _number(value: Column, data_type: T.DataType) -> Column:
     is_number = F.schema_of_variant(value).rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast(data_type))
+    source = number_text(value)
+    if isinstance(data_type, T.DecimalType):
+        # Rounding a number with a huge exponent digit by digit would never end.
+        magnitude = F.abs(source.try_cast("double"))
+        source = F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, source)
+    return F.when(is_number, value.try_cast(data_type)).otherwise(source.try_cast(data_type))
+
+
+def _variant(value: Column) -> Column:
+    """A variant column has no better form for a very long or large number than a double."""
+    text = F.to_json(value)
+    return F.when(has_marks(text), F.try_parse_json(without_marks(text))).otherwise(value)
 
 
 def _timestamp(value: Column) -> Column:
@@ -47,9 +64,9 @@ def convert(value: Column, data_type: T.DataType) -> Column:
     """``value`` as ``data_type``; null if it is absent, null or not in that type's form."""
     match data_type:
         case T.StringType():
-            return value.try_cast("string")
+            return without_marks(value.try_cast("string"))
         case T.VariantType():
-            return F.when(is_given(value), value)
+            return F.when(is_given(value), _variant(value))
         case T.BooleanType():
             return _written_as(value, "BOOLEAN", data_type)
         case T.IntegralType():

@@ -18,6 +18,7 @@ from sluicegate.functions.content import (
     looks_like,
     media_type,
 )
+from sluicegate.functions.json_text import number_text
 from sluicegate.operators.redelivery import first_attempts
 from sluicegate.operators.screening import with_screen_reason
 from sluicegate.operators.validation import parse_records, validate
@@ -121,8 +122,11 @@ def _value_kinds(fields: Column) -> Column:
         # Beyond 64 bits the parser keeps integers like fractions; only the source tells them apart.
         huge = (kind == "number") & (F.abs(text.cast("double")) >= 2.0**63)
         source = F.from_json(content_text(F.col("content")), "map<string,string>")[key]
+        marked = number_text(parsed["value"])
         return (
-            F.when((kind == "string") & times.parse_time_text(text).isNotNull(), "time")
+            F.when(marked.rlike(r"\A-?\d+\z"), "integer")
+            .when(marked.isNotNull(), "number")
+            .when((kind == "string") & times.parse_time_text(text).isNotNull(), "time")
             .when(huge & source.rlike(r"\A-?\d+\z"), "integer")
             .otherwise(kind)
         )

@@ -19,6 +19,7 @@ from sluicegate.functions.json_text import (
     parse_sealed,
     seal_intact,
     unseal,
+    without_marks,
 )
 from sluicegate.operators.screening import with_reason_column, with_screen_reason
 from sluicegate.operators.steps import Steps, apply_steps, evaluated_once
@@ -80,7 +81,7 @@ def explode_arrays(messages: DataFrame) -> DataFrame:
         "*", F.posexplode_outer(elements).alias("_index", "_element")
     )
     element, is_element = F.col("_element"), F.col("_index").isNotNull()
-    text = F.to_json(element).cast(messages.schema["content"].dataType)
+    text = without_marks(F.to_json(element)).cast(messages.schema["content"].dataType)
     fields = F.when(is_element, element.try_cast(OBJECT_FIELDS)).otherwise(_object_fields())
     records = split.withColumns(
         {"content": F.when(is_element, text).otherwise(F.col("content")), "json_fields": fields}

@@ -101,6 +101,28 @@ def test_nothing_is_coerced(spark):
     ]
 
 
+def test_numbers_of_any_length_keep_their_value(spark):
+    long, nested = "1234567890" * 110, '{"a":[1e400,"2e5 \\" 3e5",-0.5E-999],"b":1.5}'
+    values = ["1e400", long[:45], long, f"-0.{long}", nested]
+    contents = [f'{{"payload": {value} }}' for value in values]
+    rows = to_rows(texts(spark, contents), SECURITY_EVENTS)
+    assert_same_rows(rows_of(rows.select("payload")), [(value,) for value in values])
+    split = explode_arrays(texts(spark, [f"[{nested},1e400]"]))
+    assert_same_rows(rows_of(split.select("content")), [(nested,), ("1e400",)])
+
+
+def test_decimals_are_rounded_from_the_digits_as_written(spark):
+    scores = {"1.00499999999999999999e0": "1.00", "1005E-3": "1.01", "1e-999999999": "0.00"}
+    contents = [f'{{"score":{score}}}' for score in [*scores, "1e4", "1e999999999"]]
+    rows = to_rows(texts(spark, contents), StructType.fromDDL("score decimal(6,2)"))
+    assert_same_rows(rows_of(rows), [(Decimal(score),) for score in scores.values()])
+
+
+def test_a_long_number_does_not_make_broken_json_sound(spark):
+    contents = ["{1e5:2}", '{"a":01e5}', '{"a":1e}', '{"a":1e5 2e5}', '{"a":+1e5}', '{"a":1,2e5}']
+    assert findings(spark, "a string", contents) == [("malformed_json", [])] * len(contents)
+
+
 def test_required_values_are_enforced_at_any_depth(spark):
     owner = StructType([StructField("id", LongType(), nullable=False)])
     schema = StructType(
