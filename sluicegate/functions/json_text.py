@@ -31,7 +31,7 @@ def _with_numbers_marked(text: Column) -> Column:
 
 
 def number_text(value: Column) -> Column:
-    """The source text of a parsed number that was kept from the parser; null for any other value."""
+    """The source text of a number that was kept from the parser; null for any other value."""
     text = value.try_cast("string")
     return F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1)))
 
@@ -54,8 +54,8 @@ def parse_sealed(text: Column) -> Column:
     reading after the first value. It only reaches the seal, as second element, if the text is
     exactly one value. That finds trailing content without a second parse.
 
-    Read the values with :mod:`sluicegate.functions.coercion`, which restores the marked numbers. The
-    parser refuses nesting deeper than 1,000 levels and keys of more than 50,000 characters.
+    Read the values with :mod:`sluicegate.functions.coercion`, which restores the marked numbers.
+    The parser refuses nesting deeper than 1,000 levels and keys of more than 50,000 characters.
     """
     seal = F.xxhash64(text).cast("string")
     marked = _with_numbers_marked(text)

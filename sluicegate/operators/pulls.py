@@ -55,7 +55,7 @@ def route_pulls(
 def awaiting_retry(
     messages: DataFrame, pulls: DataFrame, log: DataFrame, settings: IngestSettings = DEFAULTS
 ) -> DataFrame:
-    """The messages whose latest attempt was pulled, by the lane ``pulled_by``, and must be retried."""
+    """The messages whose latest attempt was pulled (``pulled_by`` a lane) and must be retried."""
     latest = messages.groupBy("record_id").agg(F.max("attempt").alias("attempt"))
     suspects = (
         _pull_outcomes(pulls, log, settings)

@@ -39,7 +39,8 @@ def drop_redelivered(
     if not messages.isStreaming:
         once = first_attempts(messages)
     elif within:
-        once = messages.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", within)
+        once = messages.withColumn("_read_at", F.current_timestamp())
+        once = once.withWatermark("_read_at", within)
         once = once.dropDuplicatesWithinWatermark(["record_id"]).drop("_read_at")
     else:
         once = messages.dropDuplicates(["record_id"])

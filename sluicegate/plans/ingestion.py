@@ -71,11 +71,10 @@ def ingest_catalog_table(
     messages, events = read_tables(spark, data_dir, "messages", "security_events")
     catalog = spark.catalog
     name = f"{catalog.currentCatalog()}.{catalog.currentDatabase()}.events_{new_commit_id()}"
-    CatalogTable(spark, name).create(events.schema, path=f"{folder}/target").append(events, "initial")
+    CatalogTable(spark, name).create(events.schema, path=f"{folder}/target").append(events)
 
-    sink = Sink.with_stores_in(
-        spark, folder, CatalogTable(spark, name), audit=False, ack_timeout_ms=DEFAULTS.ack_timeout_ms
-    )
+    target, timeout_ms = CatalogTable(spark, name), DEFAULTS.ack_timeout_ms
+    sink = Sink.with_stores_in(spark, folder, target, audit=False, ack_timeout_ms=timeout_ms)
     for _ in range(2):
         sink.deliver_or_divert(validate(messages, sink.record_schema()), "queue")
     return sink.target.read()

@@ -54,7 +54,9 @@ def compact(table: FolderTable, file_bytes: int = TARGET_FILE_BYTES) -> str:
     # Any order will do, and this one keeps the rows of a file together, however often they repeat.
     rows = rows.withColumns({"_table": F.lit(0), "_place": F.monotonically_increasing_id()})
     with Workspace(table.spark):
-        summed = scan(rows, ["_table"], ["_place"], {"_end": running_sum(F.col("_size"))}, split=True)
+        summed = scan(
+            rows, ["_table"], ["_place"], {"_end": running_sum(F.col("_size"))}, split=True
+        )
         file_no = F.expr(f"int((_end - _size) div {file_bytes})")
         filed = summed.repartitionById(total // file_bytes + 1, file_no)
         return table.replace(filed.drop("_size", "_table", "_place", "_end"))

@@ -116,9 +116,10 @@ def drain_waiting(
 ) -> None:
     """Offer each waiting message again, at every backoff after its pull, until its lane is up.
 
-    The messages have ``pulled_at`` and the lane ``pulled_by``, and ``log`` tells when that was down.
-    The first offer that finds it up is final; without one, the message is a dead letter. Either way
-    it carries ``n_offers``. Only a transient failure of this write leaves messages waiting.
+    The messages have ``pulled_at`` and the lane ``pulled_by``, and ``log`` tells when that was
+    down. The first offer that finds it up is final; without one, the message is a dead letter.
+    Either way it carries ``n_offers``. Only a transient failure of this write leaves messages
+    waiting.
     """
     if policy.max_attempts is None:
         raise SettingsError("A lane may stay down for good, so the loop needs max_attempts")

@@ -32,11 +32,13 @@ class UpsertTable:
     def _values(self, df: DataFrame) -> list[str]:
         return [name for name in df.columns if name not in self.keys]
 
+    def _changes_within(self, within: DataFrame | None) -> DataFrame:
+        changes = self._changes.read()
+        return changes if within is None else changes.join(within, within.columns, "left_semi")
+
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``within``, a frame of some key columns, only those it names."""
-        changes = self._changes.read()
-        if within is not None:
-            changes = changes.join(within, within.columns, "left_semi")
+        changes = self._changes_within(within)
         return (
             changes.groupBy(*self.keys)
             .agg(F.max_by(F.struct(*self._values(changes)), _VERSION).alias("_latest"))
@@ -69,3 +71,15 @@ class UpsertTable:
     def compact(self) -> str:
         """Rewrite the log as its current rows. Stop the stream first. Returns the former folder."""
         return self._changes.replace(self.read().withColumn(_VERSION, F.lit(0)))
+
+
+class HighWaterTable(UpsertTable):
+    """An upsert table in which each column keeps the highest value that it was ever given.
+
+    A writer can therefore add what it has just learnt without reading what is there.
+    """
+
+    def read(self, within: DataFrame | None = None) -> DataFrame:
+        changes = self._changes_within(within).drop(REMOVED, _VERSION)
+        highest = (F.max(name).alias(name) for name in self._values(changes))
+        return changes.groupBy(*self.keys).agg(*highest)

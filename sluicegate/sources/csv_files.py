@@ -40,8 +40,8 @@ def _large_records(lines: DataFrame, n_columns: int) -> DataFrame:
     """The same for files that many tasks read: a record starts after an even count of quotes.
 
     One stray quote can make a record of the rest of a file. One above ``MAX_RECORD_BYTES`` is
-    therefore not put together. Its fields are counted line by line for its ``verdict``, and it keeps
-    the ``byte_offset`` and ``size_bytes`` at which it can be found in the file.
+    therefore not put together. Its fields are counted line by line for its ``verdict``, and it
+    keeps the ``byte_offset`` and ``size_bytes`` at which it can be found in the file.
     """
     lines = lines.withColumn("text", content_text(F.col("content")))
     lines = lines.drop("content").withColumns(
@@ -119,8 +119,8 @@ def read_csv_messages(
     """One message per record, with its ``path`` and its ``record_no`` from 1.
 
     Empty lines are skipped, and so is each file's first record, the header. Files above
-    ``whole_file_bytes`` are read in blocks, by many tasks. A record too large to be held fails for the
-    same reason as a smaller one would, with its ``byte_offset`` in place of its content.
+    ``whole_file_bytes`` are read in blocks, by many tasks. A record too large to be held fails for
+    the same reason as a smaller one would, with its ``byte_offset`` in place of its content.
     """
     files = read_files(spark, folder, pattern, whole_file_bytes)
     records = _small_records(files.read).selectExpr(

@@ -1,7 +1,7 @@
 """Listing and reading files inside tasks, for what Spark's own readers cannot do.
 
-They pass over files of zero bytes and over names that begin with ``_`` or ``.``, and hand a file over
-only whole or cut at line ends. The helpers here reach a file system through pyarrow.
+They pass over files of zero bytes and over names that begin with ``_`` or ``.``, and hand a file
+over only whole or cut at line ends. The helpers here reach a file system through pyarrow.
 """
 
 import fnmatch
@@ -31,7 +31,9 @@ _ENTRY = pa.schema(
         "is_folder": pa.bool_(),
     }
 )
-_ENTRY_DDL = "path string, modified_at timestamp, size_bytes long, is_hidden boolean, is_folder boolean"
+_ENTRY_DDL = (
+    "path string, modified_at timestamp, size_bytes long, is_hidden boolean, is_folder boolean"
+)
 
 # Workers get these helpers with the task and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,7 +54,9 @@ def chunks_of(path: str) -> Iterator[bytes]:
             yield chunk
 
 
-def in_batches(rows: Iterator[dict], schema: pa.Schema, size: int = 1000) -> Iterator[pa.RecordBatch]:
+def in_batches(
+    rows: Iterator[dict], schema: pa.Schema, size: int = 1000
+) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, size)):
         yield pa.RecordBatch.from_pylist(some, schema)
 
@@ -62,7 +66,9 @@ def _alternatives(pattern: str) -> list[str]:
     group = re.search(r"\{([^{}]*)\}", pattern)
     if not group:
         return [pattern.replace("[^", "[!")]
-    choices = (pattern[: group.start()] + one + pattern[group.end() :] for one in group[1].split(","))
+    choices = (
+        pattern[: group.start()] + one + pattern[group.end() :] for one in group[1].split(",")
+    )
     return [glob for choice in choices for glob in _alternatives(choice)]
 
 
@@ -111,7 +117,8 @@ def list_files(spark: SparkSession, folder: str, pattern: str | None = None) ->
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in batch.to_pylist())
-        return in_batches((file for entry in entries for file in _files_below(entry, globs)), _ENTRY)
+        files = (file for entry in entries for file in _files_below(entry, globs))
+        return in_batches(files, _ENTRY)
 
     top = spark.range(0, 1, 1, 1).mapInArrow(list_root, _ENTRY_DDL).repartition(task_count(spark))
     return top.mapInArrow(descend, _ENTRY_DDL).drop("is_folder")
@@ -126,7 +133,8 @@ def read_listed(files: DataFrame, max_bytes: int) -> DataFrame:
                 is_read = file["size_bytes"] <= max_bytes
                 chunks = chunks_of(file["path"]) if is_read and file["size_bytes"] else []
                 content = pa.array([b"".join(chunks) if is_read else None], pa.binary())
-                yield batch[n : n + 1].append_column("is_read", [is_read]).append_column("content", content)
+                row = batch[n : n + 1].append_column("is_read", [is_read])
+                yield row.append_column("content", content)
 
     return files.mapInArrow(read, f"{files.schema.toDDL()}, is_read boolean, content binary")
 
@@ -145,9 +153,8 @@ def _lines_of(path: str) -> Iterator[tuple[bytes, bytes]]:
 
 def read_lines_in_turn(files: DataFrame) -> DataFrame:
     """The numbered lines of listed files of any size, each file read by one task in chunks."""
-    schema = pa.schema([_ENTRY.field("path"), _ENTRY.field("modified_at")])
-    for name, kind in [("line_no", pa.int64()), ("content", pa.binary()), ("line_end", pa.binary())]:
-        schema = schema.append(pa.field(name, kind))
+    added = pa.schema({"line_no": pa.int64(), "content": pa.binary(), "line_end": pa.binary()})
+    schema = pa.schema([_ENTRY.field("path"), _ENTRY.field("modified_at"), *added])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (

@@ -39,8 +39,10 @@ def _stream_reader(
     spark: SparkSession, max_files: int | None, trigger_bytes: int, pattern: str | None = None
 ) -> DataStreamReader:
     """Spark takes one of the two bounds. A trigger always takes at least one file."""
-    bound = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": trigger_bytes}
-    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, **bound, **_options(pattern))
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, **_options(pattern))
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", trigger_bytes)
 
 
 def _read_up_to(files: DataFrame, max_bytes: int) -> DataFrame:
@@ -82,13 +84,14 @@ def read_files(
 ) -> Files:
     """All files below ``folder`` whose names match the glob ``pattern``, empty and hidden ones too.
 
-    Those of up to ``max_bytes`` are read whole. No path passes through the driver's Python.
+    Those of up to ``max_bytes`` are read whole. The listing stays on the executors.
     """
     listed = materialize(list_files(spark, folder, pattern), "listing")
     small, hidden = F.col("size_bytes") <= max_bytes, F.col("is_hidden")
     overlooked = small & F.expr(OVERLOOKED)
     counts = (F.count_if(kind) for kind in (overlooked, ~small & ~hidden, ~small & hidden))
-    mean_size, n_overlooked, n_large, n_large_hidden = listed.agg(F.avg("size_bytes"), *counts).first()
+    summary = listed.agg(F.avg("size_bytes"), *counts).first()
+    mean_size, n_overlooked, n_large, n_large_hidden = summary
 
     scan = spark.read.format("binaryFile").options(**_options(pattern)).load(folder)
     read = _read_up_to(scan, max_bytes)
@@ -155,9 +158,10 @@ def read_messages(
 ) -> DataFrame:
     """The files below ``folder`` as messages.
 
-    With the unit ``file``, no file goes missing, whatever its name: an empty one is an empty message, and one above
-    ``max_bytes`` is not read but keeps its path and size, by which the screen rejects it. With the
-    unit ``line``, files may be of any size; those above ``whole_file_bytes`` are read in blocks.
+    With the unit ``file``, no file goes missing, whatever its name: an empty one is an empty
+    message, and one above ``max_bytes`` is not read but keeps its path and size, by which the
+    screen rejects it. With the unit ``line``, files may be of any size; those above
+    ``whole_file_bytes`` are read in blocks.
     """
     files = read_files(spark, folder, pattern, max_bytes if unit == "file" else whole_file_bytes)
     if unit == "file":

@@ -61,7 +61,7 @@ def _block_starts(raw: DataFrame) -> DataFrame:
 
 
 def read_large_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of a text scan that cuts at LF; ``line_end`` holds the bytes that ended each.
+    """Number the lines of a text scan that cuts at LF, and give each its ``line_end``.
 
     The files are read twice instead of being sorted: once to count the lines of each block, and
     once to number each line from its block's start.

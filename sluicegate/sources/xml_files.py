@@ -145,7 +145,9 @@ def _from_large_files(files: DataFrame, record_tag: str) -> DataFrame:
             yield from in_batches(rows, pa.schema([*batch.schema, *pa.schema(added)]), size=256)
 
     files = files.select("path", "modified_at", "size_bytes")
-    rows = files.mapInArrow(read, f"{files.schema.toDDL()}, record_no long, record map<string,string>")
+    rows = files.mapInArrow(
+        read, f"{files.schema.toDDL()}, record_no long, record map<string,string>"
+    )
     content, reason = to_json_text(F.col("record")), F.when(F.isnull("record"), Reason.BAD_XML)
     return rows.withColumns({"content": content.cast("binary"), "reason": reason}).drop("record")
 

@@ -50,8 +50,8 @@ def watch_drop_folder(
     A ``.json`` file is one message and a ``.jsonl`` file one per line; other names are taken for
     unfinished uploads. ``register`` lists every file once its messages are stored.
 
-    Spark's file stream passes over empty and hidden files. They are taken, in slices as well, at the
-    start, and with an ``interval`` also after every micro-batch.
+    Spark's file stream passes over empty and hidden files. They are taken, in slices as well, at
+    the start, and with an ``interval`` also after every micro-batch.
     """
     schema = sink.record_schema()
     register.create(FILE_REGISTER)

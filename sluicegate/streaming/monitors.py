@@ -22,8 +22,9 @@ from sluicegate.operators.ordered import has_hot_key
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Kind
 from sluicegate.schemas import LOG_KEY
+from sluicegate.session import cached
 from sluicegate.settings import DEFAULTS, IngestSettings
-from sluicegate.sinks.upserts import REMOVED, UpsertTable
+from sluicegate.sinks.upserts import REMOVED, HighWaterTable, UpsertTable
 from sluicegate.streaming.runner import start_batches
 
 
@@ -32,6 +33,7 @@ class Monitor(ABC):
 
     keys: tuple[str, ...]
     columns: str
+    table_type: type[UpsertTable] = UpsertTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -40,7 +42,7 @@ class Monitor(ABC):
         self.table = self._keep_table("table", self.keys, self.columns)
 
     def _keep_table(self, name: str, keys: Sequence[str], columns: str) -> UpsertTable:
-        table = UpsertTable(self._spark, f"{self.folder}/{name}", keys).create(columns)
+        table = self.table_type(self._spark, f"{self.folder}/{name}", keys).create(columns)
         self._tables.append(table)
         return table
 
@@ -184,32 +186,26 @@ class PendingErrors(Monitor):
         self.digests.upsert(ordered.withColumn("marks", digest), commit_id)
 
         lanes = changed.select("stream_id")
-        marks = self.digests.read(lanes).select("stream_id", F.inline("marks"))
-        triggers = errors_at_triggers(marks, has_hot_key(marks, "stream_id"))
-        reported = triggers.filter("error_seq is not null").drop("error_seq")
-        self.table.revise(reported, lanes, commit_id)
+        with cached(self.digests.read(lanes).select("stream_id", F.inline("marks"))) as marks:
+            triggers = errors_at_triggers(marks, has_hot_key(marks, "stream_id"))
+            reported = triggers.filter("error_seq is not null").drop("error_seq")
+            self.table.revise(reported, lanes, commit_id)
 
 
 class LaneStatus(Monitor):
     """One current row per lane: its last sign of life, its state, its channel and its backlog.
 
-    A channel's sends may be read before its ``open``, so every channel's highest offsets are kept.
+    A channel's sends may be read before its ``open``, so the state keeps every channel's highest
+    offsets. All that is stored of a lane only ever rises, so an update does not read the table.
     """
 
     keys = ("stream_id",)
     columns = (
-        "stream_id bigint, last_seq bigint, last_seen_at timestamp, lane_state string, "
-        "channel_id bigint, last_sent bigint, last_acked bigint, inflight bigint"
+        "stream_id bigint, seen struct<last_seq:bigint,last_seen_at:timestamp>, "
+        "open_seq bigint, down_seq bigint, "
+        "channel struct<open_seq:bigint,channel_id:bigint,last_sent:bigint,last_acked:bigint>"
     )
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.channels = self._keep_table(
-            "channels",
-            CHANNEL_KEY,
-            "stream_id bigint, channel_id bigint, last_seq bigint, last_seen_at timestamp, "
-            "open_seq bigint, down_seq bigint, last_sent bigint, last_acked bigint",
-        )
+    table_type = HighWaterTable
 
     def summarize(self, stream: DataFrame) -> DataFrame:
         def last_seq_of(kind: str) -> Column:
@@ -225,28 +221,29 @@ class LaneStatus(Monitor):
         )
 
     def update(self, changed: DataFrame, commit_id: str) -> None:
-        self.channels.upsert(changed, commit_id)
-        channel = "if(channel_id is null, null, struct(channel_id, last_sent, last_acked))"
-        lanes = (
-            self.channels.read(changed.select("stream_id"))
-            .groupBy("stream_id")
-            .agg(
-                F.max("last_seq").alias("last_seq"),
-                F.max_by("last_seen_at", "last_seq").alias("last_seen_at"),
-                F.max("open_seq").alias("open_seq"),
-                F.max("down_seq").alias("down_seq"),
-                F.expr(f"max_by({channel}, open_seq) as channel"),
-            )
+        offsets = (
+            F.when(F.col("channel_id").isNotNull(), F.col(name)).alias(name)
+            for name in ("last_sent", "last_acked")
+        )
+        channel = F.when(
+            F.col("open_seq").isNotNull(), F.struct("open_seq", "channel_id", *offsets)
+        )
+        lanes = changed.groupBy("stream_id").agg(
+            F.max(F.struct("last_seq", "last_seen_at")).alias("seen"),
+            F.max("open_seq").alias("open_seq"),
+            F.max("down_seq").alias("down_seq"),
+            F.max(channel).alias("channel"),
         )
-        status = lanes.selectExpr(
+        self.table.upsert(lanes, commit_id)
+
+    def read(self) -> DataFrame:
+        status = self.table.read().selectExpr(
             "stream_id",
-            "last_seq",
-            "last_seen_at",
+            "seen.*",
             f"case greatest(open_seq, down_seq) when open_seq then '{Kind.OPEN}'"
             f" when down_seq then '{Kind.DOWN}' end as lane_state",
             "channel.channel_id",
             "coalesce(channel.last_sent, -1) as last_sent",
             "coalesce(channel.last_acked, -1) as last_acked",
         )
-        inflight = F.expr("greatest(last_sent - last_acked, 0)")
-        self.table.upsert(status.withColumn("inflight", inflight), commit_id)
+        return status.withColumn("inflight", F.expr("greatest(last_sent - last_acked, 0)"))

@@ -54,22 +54,29 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     spark = stream.sparkSession
-    unset = {name: value for name, value in STATE_DEFAULTS.items() if not spark.conf.get(name, None)}
+    unset = {
+        name: value for name, value in STATE_DEFAULTS.items() if not spark.conf.get(name, None)
+    }
     with configured(spark, unset):
         return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
+def _tasks_done(query: StreamingQuery) -> int:
+    spark = SparkSession.active()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))
+    return finished_tasks(spark, jobs)
+
+
 def _await_recovery(query: StreamingQuery, timeout_ms: int) -> None:
     """Wait until a restarted stream has finished a micro-batch or found nothing to do.
 
     It may take any time, as long as its tasks keep ending.
     """
-    spark, stall = SparkSession.getActiveSession(), Stall(timeout_ms)
+    stall = Stall(timeout_ms)
     while query.isActive and not query.recentProgress:
         if query.status["message"].startswith("Waiting"):
             return
-        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)) if spark else []
-        if stall.is_reached(finished_tasks(spark, jobs) if jobs else 0):
+        if stall.is_reached(_tasks_done(query)):
             raise TimeoutError(f"The restarted stream made no progress for {timeout_ms} ms")
         time.sleep(POLL_SECONDS)
 

@@ -10,7 +10,6 @@ from sluicegate.schemas import DELIVERY_LOG, MESSAGES, PULLS
 from tests.support import NOON, assert_same_rows, rows_of
 
 REFUSED = [("CompletionException", None), ("NonRetriableException", "no such column")]
-RESET = [("IOException", "reset")]
 
 
 def at(seconds, micros=0):
@@ -31,8 +30,8 @@ def log(spark):
         row(0, at(-9), "open"),
         *[send(1), row(11, at(30), "ack", offset=1)],
         *[send(2), row(21, at(30, 1), "ack", offset=2)],
-        *[send(3), row(31, at(5), "error", offset=3, causes=RESET), row(32, at(5), "ack", offset=3)],
-        *[send(4), row(41, at(5), "ack", offset=4), row(42, at(5), "error", offset=4, causes=RESET)],
+        *[send(3), row(31, at(5), "error", offset=3), row(32, at(5), "ack", offset=3)],
+        *[send(4), row(41, at(5), "ack", offset=4), row(42, at(5), "error", offset=4)],
         *[send(5, channel=None), row(51, at(1), "ack", channel=None, offset=5)],
         send(6, offset=None),
         *[send(7), row(71, at(1), "error", offset=7, causes=REFUSED)],
@@ -70,8 +69,12 @@ def test_a_lane_is_down_from_the_very_moment_of_its_down_to_that_of_its_open(spa
 
 def test_the_lane_comes_before_the_screen_and_the_screen_before_the_answer(spark, log):
     contents = {1: b"{}", 2: b"no", 3: b"no", 4: b"{}", 5: b"{}"}
-    messages = spark.createDataFrame([(n, 1, NOON, c, None, 1) for n, c in contents.items()], MESSAGES)
-    pulls = pulls_of(spark, (1, 1, 1, at(0)), (2, 1, 2, at(0)), (3, 1, 1, at(60)), (4, 1, 99, at(0)))
+    messages = spark.createDataFrame(
+        [(n, 1, NOON, c, None, 1) for n, c in contents.items()], MESSAGES
+    )
+    pulls = pulls_of(
+        spark, (1, 1, 1, at(0)), (2, 1, 2, at(0)), (3, 1, 1, at(60)), (4, 1, 99, at(0))
+    )
     assert_same_rows(
         rows_of(route_pulls(messages, pulls, log).select("record_id", "route", "reason")),
         [
@@ -89,4 +92,6 @@ def test_the_fifth_attempt_is_the_last_and_only_the_latest_counts(spark, log):
     pulls = pulls_of(spark, (1, 4, 2, at(0)), (2, 5, 2, at(0)), (3, 1, 2, at(0)), (3, 2, 1, at(0)))
     again, exhausted = requeue(awaiting_retry(messages, pulls, log), tried_at="pulled_at")
     assert rows_of(again.select("record_id", "attempt", "arrived_at")) == [(1, 5, at(3))]
-    assert rows_of(exhausted.select("record_id", "attempt", "reason")) == [(2, 5, "retries_exhausted")]
+    assert rows_of(
+        exhausted.select("record_id", "attempt", "reason")
+    ) == [(2, 5, "retries_exhausted")]

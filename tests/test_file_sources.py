@@ -116,9 +116,18 @@ def test_a_huge_csv_record_fails_for_the_same_reason_as_a_large_one(
     content = b"a,b\n" + b"".join(records)
     (tmp_path / "large.csv").write_bytes(content)
     messages = read_csv_messages(spark, str(tmp_path), ["a", "b"], whole_file_bytes=0)
-    checked = validate(messages, StructType.fromDDL("a string, b string"), IngestSettings(max_bytes=50))
+    checked = validate(
+        messages, StructType.fromDDL("a string, b string"), IngestSettings(max_bytes=50)
+    )
     found = rows_of(checked.orderBy("record_no").select("reason", "byte_offset", "size_bytes"))
-    assert [row[0] for row in found] == [None, "oversize", "bad_csv", "oversize", "bad_csv", "bad_csv"]
+    assert [row[0] for row in found] == [
+        None,
+        "oversize",
+        "bad_csv",
+        "oversize",
+        "bad_csv",
+        "bad_csv",
+    ]
     located = [content[start : start + size] for _, start, size in found if start]
     assert located == [record for record in records if len(record) > max_record_bytes]
 

@@ -152,7 +152,7 @@ def test_progress_resets_the_count_of_retries():
 
 
 @pytest.mark.parametrize("message", ["Initializing sources", "Processing new data"])
-def test_a_restart_that_makes_no_progress_is_stopped_and_counted(message):
+def test_a_restart_that_makes_no_progress_is_stopped_and_counted(spark, message):
     stuck = ScriptedQuery(n_rows=None, message=message)
     start = iter([ScriptedQuery(OSError()), stuck]).__next__
     with pytest.raises(TimeoutError):
@@ -196,7 +196,9 @@ def test_files_stream_as_messages(spark, tmp_path, unit, whole_file_bytes, n_mes
     (tmp_path / "in" / "one").write_bytes(b"{}")
     (tmp_path / "in" / "two").write_bytes(b"{}\n\n{}\n")
     sink = event_sink(spark, tmp_path)
-    messages = stream_messages(spark, str(tmp_path / "in"), 1, unit, whole_file_bytes=whole_file_bytes)
+    messages = stream_messages(
+        spark, str(tmp_path / "in"), 1, unit, whole_file_bytes=whole_file_bytes
+    )
     query = ingest_stream(messages, sink, str(tmp_path / "checkpoint"))
     query.awaitTermination()
     assert len(query.recentProgress) == 2
@@ -251,10 +253,13 @@ def test_timeouts_are_revised_as_answers_turn_up(spark, tmp_path, log):
     assert table == [(1, 2, 1, 2, 2, 1, deadline, late)]
 
 
-def test_timeouts_cost_what_a_batch_holds_and_keep_their_state_off_the_heap(
-    spark, tmp_path, log, monkeypatch
+@pytest.mark.parametrize(
+    ("kind", "n_changed"), [(monitors.AckTimeouts, 2), (monitors.LaneStatus, 1)]
+)
+def test_a_batch_costs_what_it_holds_and_state_is_off_the_heap(
+    spark, tmp_path, log, monkeypatch, kind, n_changed
 ):
-    monitor = monitors.AckTimeouts(spark, str(tmp_path))
+    monitor = kind(spark, str(tmp_path))
     for n in range(6):
         log.add(logged(2 * n, "send", offset=n), logged(2 * n + 1, "ack", offset=n - 1))
     with monkeypatch.context() as patch:
@@ -262,8 +267,9 @@ def test_timeouts_cost_what_a_batch_holds_and_keep_their_state_off_the_heap(
         query = monitor.start(log.stream)
         query.awaitTermination()
     states = [progress.stateOperators[0] for progress in query.recentProgress]
-    assert [state.numRowsUpdated for state in states] == [2] * 6
+    assert [state.numRowsUpdated for state in states] == [n_changed] * 6
     assert any(name.startswith("rocksdb") for name in states[0].customMetrics)
+    monitor.compact()
     assert monitor.read().count() == 1
 
 

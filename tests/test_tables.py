@@ -71,7 +71,9 @@ def test_commits_are_remembered_through_rewrites(spark, table):
 
 def test_compaction_makes_files_of_an_even_size(spark, table):
     for n in range(3):
-        table.append(spark.range(200).selectExpr("id % 2 as id", f"repeat('x', id % {n + 9}) as label"))
+        table.append(
+            spark.range(200).selectExpr("id % 2 as id", f"repeat('x', id % {n + 9}) as label")
+        )
     before = rows_of(table.read())
     compact(table, file_bytes=2000)
     assert_same_rows(rows_of(table.read()), before)
