@@ -49,9 +49,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """
     with Workspace(docs.sparkSession) as work:
         members, sets = _shingle_sets(docs, width, percent)
-        sets = sets.withColumn("component", F.col("set_id"))
         likely = connected_components(_join_tiles(_likely_tiles(sets), percent, spanning=True))
-        tiles = _complete_tiles(_relabel(sets, likely), percent)
+        tiles = _complete_tiles(sets, _relabel(_prefixes(sets, percent), likely))
         rest = connected_components(_join_tiles(tiles, percent, spanning=True))
 
         classes = _classes(members).withColumn("component", F.col("set_id"))
@@ -72,7 +71,7 @@ def similar_pairs(
     """
     with Workspace(docs.sparkSession) as work:
         members, sets = _shingle_sets(docs, width, percent)
-        tiles = _complete_tiles(sets.withColumn("component", F.col("set_id")), percent)
+        tiles = _complete_tiles(sets, _prefixes(sets, percent))
         links = _join_tiles(tiles, percent, spanning=False)
         classes = materialize(_classes(members), "classes")
         named = links.join(classes.toDF("a", "one"), "a").join(classes.toDF("b", "other"), "b")
@@ -176,6 +175,7 @@ def _likely_tiles(sets: DataFrame) -> DataFrame:
     piece = F.pmod(F.xxhash64("set_id", "anchor"), F.col("pieces"))
     seats = attach(anchored, crowds.where("n > 1"), "anchor").select(
         "set_id",
+        F.col("set_id").alias("component"),
         F.concat_ws(":", "anchor", piece).alias("tile"),
         F.lit(True).alias("stored"),
         F.lit(True).alias("probing"),
@@ -189,20 +189,26 @@ def _prefix_length(numerator: int, denominator: int) -> Column:
     return (F.size("tokens") - needed + 1).cast("int")
 
 
-def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set as a component of its own, with only the tokens that make groups."""
+    return sets.select(
+        "set_id",
+        F.col("set_id").alias("component"),
+        "weight",
+        _prefix_length(2 * percent, 100 + percent).alias("head_length"),
+        F.slice("tokens", 1, _prefix_length(percent, 100)).alias("prefix"),
+    )
+
+
+def _meetings(prefixes: DataFrame) -> DataFrame:
     """Groups in which any two similar sets of different components meet, the smaller one as a head.
 
     The first common token of such a pair is in the prefix of both, and in the still shorter head of
     the smaller set. All tokens that the same component dominates make one group, its ``owner``'s,
     so a set is sent once per owner and not once per token.
     """
-    postings = sets.select(
-        "set_id",
-        "component",
-        "weight",
-        _prefix_length(2 * percent, 100 + percent).alias("head_length"),
-        F.posexplode(F.slice("tokens", 1, _prefix_length(percent, 100))).alias("place", "token"),
-    ).withColumn("head", F.col("place") < F.col("head_length"))
+    postings = prefixes.select("*", F.posexplode("prefix").alias("place", "token"))
+    postings = postings.withColumn("head", F.col("place") < F.col("head_length"))
     contested = (
         postings.groupBy("token", "component")
         .agg(F.count("*").alias("n"), F.max("head").alias("head"))
@@ -218,12 +224,12 @@ def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     return materialize(met, "meetings")
 
 
-def _complete_tiles(sets: DataFrame, percent: int) -> DataFrame:
+def _complete_tiles(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Tiles that pair each piece of a group's heads with each piece of all its members.
 
     Pieces of the owning component have negative numbers, and are not paired with each other.
     """
-    members = _meetings(sets, percent)
+    members = _meetings(prefixes)
     owned, head = F.col("component") == F.col("owner"), F.col("head")
 
     def pieces(where: Column) -> Column:
@@ -246,6 +252,7 @@ def _complete_tiles(sets: DataFrame, percent: int) -> DataFrame:
         place = (piece, "faced") if stored else ("faced", piece)
         return faced.select(
             "set_id",
+            "component",
             F.concat_ws(":", F.hex("owner"), *place).alias("tile"),
             F.lit(stored).alias("stored"),
             F.lit(not stored).alias("probing"),
