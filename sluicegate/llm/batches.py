@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SPACE = ord(" ")
 
@@ -47,13 +48,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and how many each text has. ASCII white space parts them."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     words = lists.flatten()
     filled = pc.greater(pc.binary_length(words), 0)
     owners = pc.list_parent_indices(lists).filter(filled).to_numpy()
-    return words.filter(filled).dictionary_encode(), np.bincount(owners, minlength=len(texts))
+    return words.filter(filled), np.bincount(owners, minlength=len(texts))
 
 
 class FoldedText:
@@ -94,10 +95,19 @@ class FoldedText:
         return np.clip(raw - self._starts[owners] - 1, 0, self._lengths[owners])
 
 
+def _bytes_of(texts: pa.Array) -> np.ndarray:
+    # Going through numpy is ten times as fast as ``to_pylist``.
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word's bytes."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, _bytes_of(words)), np.uint64, len(words))
+
+
 def strings_of(texts: pa.Array) -> list[str]:
     """Python strings: empty for null, and with U+FFFD where the bytes are not UTF-8."""
-    raw = texts.cast(pa.large_binary()).to_pylist()
-    return [text.decode(errors="replace") if text else "" for text in raw]
+    return [text.decode(errors="replace") if text else "" for text in _bytes_of(texts)]
 
 
 def gram_hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:

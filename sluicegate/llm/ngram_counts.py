@@ -13,13 +13,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicegate.llm.batches import ranges, runs, sliced, split_words
+from sluicegate.llm.batches import hashes_of, ranges, runs, sliced, split_words
 from sluicegate.llm.frames import texts_of
 from sluicegate.session import materialize, task_count
 
@@ -170,15 +169,14 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() << 32
     for block, batch in enumerate(sliced(batches, BLOCK_BYTES), first_block):
         words, lengths = split_words(pc.ascii_lower(batch["text"]))
-        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        words = words.dictionary_encode()
         yield pa.record_batch(
             {
                 "block": pa.array([block], pa.int64()),
                 "n_words": pa.array([len(words)], pa.int64()),
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "lengths": [_pack(lengths)],
-                "hashes": [_pack(hashes)],
+                "hashes": [_pack(hashes_of(words.dictionary))],
                 "words": [_pack(words.indices.to_numpy())],
             }
         )

@@ -2,7 +2,6 @@
 
 import os
 import zlib
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,17 +86,16 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as bit-packed ids, and return each one's place and checksum as read back."""
 
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [row.values.to_numpy().astype("<u4") for row in batch["ids"]]
-            rows = batch.drop_columns("ids").append_column("n_tokens", pa.array(map(len, ids)))
-            yield rows.append_column("ids_crc32", pa.array(map(zlib.crc32, ids)))
+    def checksums(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = [row.values.to_numpy().astype("<u4") for row in batch["ids"]]
+        rows = batch.drop_columns("ids").append_column("n_tokens", pa.array(map(len, ids)))
+        return rows.append_column("ids_crc32", pa.array(map(zlib.crc32, ids)))
 
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = work_folder(spark, "tokens")
     write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID, by_word=True)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return read_tokens(spark, folder).mapInArrow(checksums, schema)
+    return read_tokens(spark, folder, checksums, schema)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,32 +4,29 @@ Tasks write their files under names that no other attempt uses. A manifest, whic
 if the whole job succeeds, lists those that count. So a task may be lost and run again at any time.
 """
 
+import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sluicegate.filesystem import FileSystem
-from sluicegate.llm.batches import ranges, sliced, split_words, strings_of
+from sluicegate.llm.batches import sliced
+from sluicegate.llm.encoders import TextEncoder, WordEncoder, drops_white_space, load_tokenizer
 from sluicegate.llm.frames import texts_of
 from sluicegate.llm.token_format import TokenFile, TokenWriter, bits_for
 from sluicegate.session import Workspace, materialize, task_count
 
-_SLICE_BYTES = 2 << 20
-_KNOWN_WORDS = 500_000
-_WORDS_AT_ONCE = 20_000
+_SLICE_BYTES = 4 << 20
 _READ_IDS = 1 << 21
-_SPACING_PROBE = "It's  a\ttest,\r\n of 12 sp\u00e9cial\x0b \u0301words. "
 
 
 def write_tokens(
@@ -54,26 +51,32 @@ def write_tokens(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    tokenizer = _tokenizer(definition)
+    tokenizer = load_tokenizer(definition)
     bits = bits_for(max(*tokenizer.get_vocab().values(), end_id) + 1)
-    whole, *words = _encode(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-    if by_word and whole != list(chain(*words)):
+    if by_word and not drops_white_space(tokenizer):
         raise ValueError("This tokenizer's ids depend on white space; it cannot encode by word")
     files = FileSystem(spark, folder)
     if files.exists(f"{folder}/manifest"):
         raise FileExistsError(folder)
-    location, shared = files.make_folder(folder), spark.sparkContext.broadcast(definition)
+    location = files.make_folder(folder)
+    encoder_type = WordEncoder if by_word else TextEncoder
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(_tokenizer(shared.value))
+        # A Python worker keeps its copy of a broadcast, so its tasks share what one encoder learns.
+        own = shared.value
+        if "encoder" not in own:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            own["encoder"] = encoder_type(load_tokenizer(own["definition"]))
         store, path = _open_folder(location)
         part, pieces = TaskContext.get().partitionId(), sliced(batches, _SLICE_BYTES)
         for number, first in enumerate(pieces):
             name = f"tokens-{part:06d}-{number:04d}-{uuid.uuid4().hex}.bin"
             writer = TokenWriter(store.open_output_stream(f"{path}/{name}"), bits)
             for batch in chain([first], pieces):
-                ids, lengths = encoder.encode(batch["text"])
-                writer.append(batch["doc_id"], lengths + 1, np.insert(ids, lengths.cumsum(), end_id))
+                encoded = own["encoder"].encode(batch["text"])
+                ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+                writer.append(batch["doc_id"], encoded.value_lengths().to_numpy() + 1, ids)
                 if writer.n_tokens >= file_ids:
                     break
             entry = {"part": part, "file": name, "n_docs": writer.finish(), "n_tokens": writer.n_tokens}
@@ -88,10 +91,20 @@ def write_tokens(
         start = F.sum("n_tokens").over(Window.orderBy("part", "file")) - F.col("n_tokens")
         manifest = materialize(written, "token-files").withColumn("start", start)
         manifest.drop("part").write.parquet(f"{folder}/manifest")
+    shared.destroy()
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document: ``doc_id``, ``start`` (the ids before it) and ``ids``."""
+def read_tokens(
+    spark: SparkSession,
+    folder: str,
+    transform: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+    schema: str = "doc_id long, start long, ids array<int>",
+) -> DataFrame:
+    """Each stored document: ``doc_id``, ``start`` (the ids before it) and ``ids``.
+
+    ``transform`` turns batches of these into batches of ``schema`` where they are unpacked, which
+    spares the ids a trip through the JVM.
+    """
     location = FileSystem(spark, folder).make_folder(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +115,15 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 for run in file.document_runs(_READ_IDS):
                     bounds = file.starts[run.start : run.stop + 1]
                     ids = file.read(bounds[0], bounds[-1]).view(np.int32)
-                    yield pa.record_batch(
-                        {
-                            "doc_id": file.doc_ids[run],
-                            "start": bounds[:-1] + entry["start"],
-                            "ids": pa.ListArray.from_arrays(bounds - bounds[0], ids),
-                        }
-                    )
+                    columns = {
+                        "doc_id": file.doc_ids[run],
+                        "start": bounds[:-1] + entry["start"],
+                        "ids": pa.ListArray.from_arrays(bounds - bounds[0], ids),
+                    }
+                    yield transform(pa.record_batch(columns))
 
     manifest = spark.read.parquet(f"{folder}/manifest").repartition(task_count(spark))
-    return manifest.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return manifest.mapInArrow(read, schema)
 
 
 def read_window(spark: SparkSession, folder: str, start: int, count: int) -> np.ndarray:
@@ -127,55 +139,3 @@ def read_window(spark: SparkSession, folder: str, start: int, count: int) -> np.
 
 def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
-
-
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-class _TextEncoder:
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
-        ids = _encode(self._tokenizer, strings_of(texts))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum()), lengths
-
-
-class _WordEncoder:
-    """Remembers the ids of a bounded number of words, and starts afresh when that is reached."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._plain = _TextEncoder(tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._ids, self._bounds = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._numbers) > _KNOWN_WORDS:
-            self._forget()
-        words, counts = split_words(texts)
-        numbers, n_known = self._numbers, len(self._numbers)
-        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
-        found = np.array([numbers.setdefault(word, len(numbers)) for word in distinct], np.int64)
-        new = pc.filter(words.dictionary, pa.array(found >= n_known))
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            ids, lengths = self._plain.encode(new[first : first + _WORDS_AT_ONCE])
-            self._ids = np.concatenate([self._ids, ids])
-            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + lengths.cumsum()])
-        found = found[words.indices.to_numpy()]
-        starts = self._bounds[found]
-        lengths = self._bounds[found + 1] - starts
-        ends = np.append(0, lengths.cumsum())[counts.cumsum()]
-        return self._ids[ranges(starts, lengths)], np.diff(ends, prepend=0)

@@ -16,6 +16,8 @@ import pyarrow as pa
 
 BLOCK_IDS = 1 << 16
 
+# At these widths the fields are machine words, and need no shifting.
+_WORD_WIDTHS = (8, 16, 32)
 _MAGIC = b"BITPACK1"
 _FOOTER = "<8sIIqq"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
@@ -30,14 +32,16 @@ def bits_for(vocabulary_size: int) -> int:
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     if len(ids) and int(ids.max()) >> bits:
         raise ValueError(f"Id {ids.max()} does not fit into {bits} bits")
-    octets = ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : (bits + 7) // 8]
-    if bits % 8 == 0:
-        return octets.tobytes()
+    if bits in _WORD_WIDTHS:
+        return ids.astype(f"<u{bits // 8}").tobytes()
+    octets = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
     fields = np.unpackbits(octets, axis=1, count=bits, bitorder="little")
     return np.packbits(fields, bitorder="little").tobytes()
 
 
 def unpack_ids(packed: bytes, bits: int, count: int) -> np.ndarray:
+    if bits in _WORD_WIDTHS:
+        return np.frombuffer(packed, f"<u{bits // 8}", count).astype(np.uint32)
     # The eight bytes from each offset on, read as one number, hold any field that starts there.
     windows = np.ndarray(len(packed) + 1, dtype="<i8", buffer=packed + bytes(8), strides=1)
     firsts = np.arange(count) * bits

@@ -5,11 +5,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sluicegate.llm import token_files
+from sluicegate.llm import encoders, token_files
 from sluicegate.llm.queries import pack_token_ids
 from sluicegate.llm.token_files import read_tokens, read_window, write_tokens
 from sluicegate.llm.token_format import TokenFile, TokenWriter, bits_for, pack_ids
@@ -47,7 +47,7 @@ def test_width_is_the_least_that_fits():
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_round_trip_in_the_order_of_ids(spark, tmp_path, monkeypatch, name, by_word):
     monkeypatch.setattr(token_files, "_SLICE_BYTES", 2000)
-    monkeypatch.setattr(token_files, "_KNOWN_WORDS", 300)
+    monkeypatch.setattr(encoders, "_KNOWN_WORDS", 300)
     tricky = ["It'S <|endoftext|>x é ́a b\x1cc ΟΔΟΣ 'll", "\x85 \x00 12,5"]
     rows = [*enumerate([*(prose(n, n) for n in range(150)), *tricky], -20), *odd_rows()]
     folder = str(tmp_path / "token files")
@@ -61,6 +61,33 @@ def test_round_trip_in_the_order_of_ids(spark, tmp_path, monkeypatch, name, by_w
     assert read_window(spark, folder, 1000, 9000).tolist() == list(chain(*ids))[1000:10_000]
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer():
+    return Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+
+
+@pytest.fixture(scope="module")
+def word_encoder(word_tokenizer):
+    return encoders.WordEncoder(word_tokenizer)
+
+
+latin = st.characters(max_codepoint=0x36F) | st.sampled_from("aAs' \n")
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.none() | st.text() | st.text(latin), max_size=5))
+def test_word_by_word_gives_the_ids_of_whole_texts(word_tokenizer, word_encoder, texts):
+    texts = pa.array(texts, pa.string())
+    assert word_encoder.encode(texts) == encoders.TextEncoder(word_tokenizer).encode(texts)
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(word_tokenizer, monkeypatch):
+    monkeypatch.setattr(encoders, "hashes_of", lambda words: np.zeros(len(words), dtype=np.uint64))
+    texts = pa.array(["one two one"])
+    expected = encoders.TextEncoder(word_tokenizer).encode(texts)
+    assert encoders.WordEncoder(word_tokenizer).encode(texts) == expected
+
+
 def test_refusals_and_an_empty_table(spark, tmp_path):
     empty, path = documents(spark, []), tokenizer_path("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="white space"):
