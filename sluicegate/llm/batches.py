@@ -29,7 +29,7 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Rec
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows as dicts of Arrow scalars, which leaves large values uncopied until they are used."""
+    """The rows as dicts of Arrow scalars, so that large values are not copied."""
     for batch in batches:
         for values in zip(*batch.columns):
             yield dict(zip(batch.schema.names, values))

@@ -27,8 +27,9 @@ _DIGESTS = (
 
 
 def fold_events(events: DataFrame) -> DataFrame:
-    """The final messages of a log with ``conv_id``, ``seq``, ``message_id``, ``kind``, ``role``, ``text``.
+    """The final messages of a log of events.
 
+    An event has ``conv_id``, ``seq``, ``message_id``, ``kind``, ``role`` and ``text``.
     A conversation's events apply in the order of ``seq``. ``start`` and ``edit`` set a message's
     text, ``delta`` adds to it, ``regenerate`` empties it, and ``delete`` removes the message until
     one of the others sets it again. Returns ``conv_id``, ``position`` (the ``seq`` of the message's
@@ -96,8 +97,9 @@ def render(messages: DataFrame, part_span: int = 512) -> DataFrame:
         (F.col("end") - F.length("turn") + F.col("lead")).alias("start"),
         (F.col("end") - len(_CLOSE)).alias("end"),
     )
+    sorted_turns = F.array_sort(F.collect_list(F.struct("end", "turn")))["turn"]
     return turns.groupBy("conv_id", "part").agg(
-        F.array_join(F.array_sort(F.collect_list(F.struct("end", "turn")))["turn"], "").alias("text"),
+        F.array_join(sorted_turns, "").alias("text"),
         F.array_sort(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
     )
 
@@ -126,7 +128,9 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     order, so a conversation's parts stream through one task, which holds one of them at a time.
     """
     text = F.col("text")
-    lines = F.transform(parse_turns(text), lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    lines = F.transform(
+        parse_turns(text), lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit(""))
+    )
     masked = F.transform(
         "loss_spans", lambda s: unescape(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
     )

@@ -1,7 +1,7 @@
 """Find benchmark passages in documents, within an edit budget, by the q-gram lemma.
 
-If a passage of ``m`` characters occurs with at most ``k`` edits, at least ``m + 1 - q * (k + 1)`` of
-its q-grams occur unchanged, on at most ``k + 1`` neighbouring diagonals. Bands of diagonals with
+If a passage of ``m`` characters occurs with at most ``k`` edits, at least ``m + 1 - q * (k + 1)``
+of its q-grams occur unchanged, on at most ``k + 1`` neighbouring diagonals. Bands of diagonals with
 that many hits are verified by an alignment inside the band. The filter loses no occurrence.
 """
 
@@ -31,9 +31,9 @@ class Matching:
     """What counts as a leak. Case, punctuation and white space never matter.
 
     An item is cut into passages of ``passage_chars``, one every ``stride`` and one at its end, so
-    any copied stretch of ``passage_chars + stride`` holds a whole one. A shorter item is one passage,
-    unless it has under ``min_chars``, which is too little to tell a leak from chance. A passage may
-    have ``edit_rate`` edits per character, as far as that leaves one q-gram whole.
+    any copied stretch of ``passage_chars + stride`` holds a whole one. A shorter item is one
+    passage, unless it has under ``min_chars``, which is too little to tell a leak from chance. A
+    passage may have ``edit_rate`` edits per character, as far as that leaves one q-gram whole.
     """
 
     passage_chars: int = 64
@@ -56,9 +56,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Where the texts of ``benchmark`` (``item_id``, ``text``) occur in the documents.
 
     Returns one row per document row and item found in it: ``doc_id``, ``item_id``, ``start`` and
-    ``end`` (code points around all its matched passages, give or take the edit budget) and ``edits``
-    (of the best passage). Null and empty texts, on either side, match nothing. Ids may be null or
-    repeat, other columns are ignored, and an empty table gives an empty result.
+    ``end`` (code points around all its matched passages, give or take the edit budget) and
+    ``edits`` (of the best passage). Null and empty texts, on either side, match nothing. Ids may be
+    null or repeat, other columns are ignored, and an empty table gives an empty result.
 
     No document is shuffled. The benchmark is sent to the tasks in parts of about ``INDEX_CHARS``
     characters, and the documents are read once per part.
@@ -90,7 +90,9 @@ def contamination_report(
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
     with Workspace(docs.sparkSession) as work:
         leaks = find_leaks(docs, benchmark, matching).groupBy(key)
-        leaks = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n"), F.min("edits").alias("e"))
+        leaks = leaks.agg(
+            F.count_distinct(F.struct("item_id")).alias("n"), F.min("edits").alias("e")
+        )
         report = attach(docs.select(key), leaks, "key", "left").select(
             "key.doc_id",
             F.col("n").isNotNull().alias("contaminated"),
@@ -100,10 +102,13 @@ def contamination_report(
         return work.keep(report, "contamination")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """The documents without a leak, with all columns. Rows that share an id stay or go together."""
     with Workspace(docs.sparkSession) as work:
-        leaking = work.keep(find_leaks(docs, benchmark, matching).select("doc_id").distinct(), "ids")
+        leaks = find_leaks(docs, benchmark, matching)
+        leaking = work.keep(leaks.select("doc_id").distinct(), "leaking-ids")
     return without_ids(docs, leaking)
 
 
@@ -177,7 +182,8 @@ class _PassageIndex:
     def _bands(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The passage and lowest diagonal of each band that holds enough q-gram hits.
 
-        A band begins at every diagonal with a hit, so bands overlap and no alignment straddles them.
+        A band begins at every diagonal with a hit, so bands overlap and no alignment straddles
+        them.
         """
         slots = self._slots(codes)
         places = np.flatnonzero(self._filled.take(slots))
@@ -207,4 +213,5 @@ class _PassageIndex:
             costs = np.minimum.accumulate(costs - band, axis=1) + band
             final[lengths == row + 1] = costs[lengths == row + 1]
         edits, ends = final.min(axis=1), corners + lengths + final.argmin(axis=1)
-        return np.stack([passages, ends - lengths, ends, edits])[:, edits <= self._budgets[passages]]
+        within_budget = edits <= self._budgets[passages]
+        return np.stack([passages, ends - lengths, ends, edits])[:, within_budget]

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-Random projections give each vector a first list of neighbours. Each round then compares the
+Random projections give each vector a first list of neighbours. Each pass then compares the
 neighbours of a vector with each other, and keeps the best. A list that is full of links is doubled.
-When no new link turns up, a sample is searched by brute force; if too many of its links are missing,
-the search goes on from fresh projections.
+When no new link turns up, a sample is searched by brute force; if too many of its links are
+missing, the search goes on from fresh projections.
 """
 
 import math
@@ -35,7 +35,7 @@ class Descent:
 
     Attributes:
         neighbours: The length that a list starts with.
-        fanout: About how many neighbourhoods of each vector are compared in a round.
+        fanout: About how many neighbourhoods of each vector are compared in a pass.
         audit_size: The most vectors that the audit searches by brute force.
         target_recall: The mean share of their links that must have been found.
         attempts: How often the search may start from new projections to get there.
@@ -52,17 +52,17 @@ class Descent:
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.98, descent: Descent = Descent()
 ) -> DataFrame:
-    """Link the rows of ``vec_id``, ``embedding`` and ``label`` whose cosine is ``threshold`` or more.
+    """Link the rows (``vec_id``, ``embedding``, ``label``) with a cosine of ``threshold`` or more.
 
     Only vectors with the same label and length are compared, in double precision. Equal vectors are
     searched as one, so any number of copies costs nothing. No link is below the threshold; some
     above it may be missed, which ``audited_recall`` estimates.
 
-    Returns one row per id: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
-    (the smallest id reachable), ``kept`` and ``audited_recall``. A row links with nothing if its id,
-    label or vector is null, or the vector is empty, zero, or has a null or non-finite component.
-    Of rows that share an id, the greatest by label and vector stands for all. Other columns are
-    ignored, and an empty table gives an empty result.
+    Returns one row per id: ``vec_id``, ``n_links`` (other vectors linked directly),
+    ``component_id`` (the smallest id reachable), ``kept`` and ``audited_recall``. A row links with
+    nothing if its id, label or vector is null, or the vector is empty, zero, or has a null or
+    non-finite component. Of rows that share an id, the greatest by label and vector stands for all.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must be between 0 and 1")
@@ -111,7 +111,9 @@ def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataF
         for step in count():
             news = F.col("fresh") & is_link if step else F.lit(True)
             tiles = _neighbourhoods(graph, nodes, news, descent.fanout, F.lit(f"{seed}:{step}"))
-            graph = _merge(graph, _compare(tiles, 2 * _TILE, threshold), is_link, descent.neighbours)
+            graph = _merge(
+                graph, _compare(tiles, 2 * _TILE, threshold), is_link, descent.neighbours
+            )
             if graph.where(F.col("fresh") & is_link).isEmpty():
                 break
         links = graph.where(is_link).select("src", "dst")
@@ -150,7 +152,7 @@ def _projection_leaves(nodes: DataFrame, n_tables: int, seed: int) -> DataFrame:
             for table in range(n_tables):
                 sides = units @ random.standard_normal((length, _SIGNATURE_BITS)) > 0
                 signed[rows, table] = sides @ (1 << np.arange(_SIGNATURE_BITS))
-        return pa.FixedSizeListArray.from_arrays(signed.ravel(), n_tables).cast(pa.list_(pa.int64()))
+        return pa.ListArray.from_arrays(np.arange(0, signed.size + 1, n_tables), signed.ravel())
 
     signed = nodes.withColumn("signatures", F.arrow_udf(signatures, "array<long>")("embedding"))
     seats = signed.select("*", F.posexplode("signatures").alias("table", "signature")).select(
@@ -161,7 +163,8 @@ def _projection_leaves(nodes: DataFrame, n_tables: int, seed: int) -> DataFrame:
         "embedding",
     )
     order = ("tile", "signature", "tie")
-    return seats.repartitionByRange(task_count(nodes.sparkSession), *order).sortWithinPartitions(*order)
+    dealt = seats.repartitionByRange(task_count(nodes.sparkSession), *order)
+    return dealt.sortWithinPartitions(*order)
 
 
 def _neighbourhoods(
@@ -180,7 +183,8 @@ def _neighbourhoods(
     drawn = F.pmod(F.xxhash64("pivot", salt), F.least("size", F.lit(_TILE))) < fanout
     pivots = pivots.where(F.col("news") & drawn & (F.col("size") > 1)).select("pivot", "size")
     piece = F.pmod(F.xxhash64("pivot", "node", salt), F.ceil(F.col("size") / _TILE))
-    seats = attach(members, pivots, "pivot").select(F.concat_ws(":", "pivot", piece).alias("tile"), "node")
+    tile = F.concat_ws(":", "pivot", piece).alias("tile")
+    seats = attach(members, pivots, "pivot").select(tile, "node")
     tiles = seats.join(nodes.select("node", "embedding"), "node")
     return tiles.repartition("tile").sortWithinPartitions("tile")
 
@@ -227,7 +231,8 @@ def _merge(graph: DataFrame, proposed: DataFrame, is_link: Column, neighbours: i
     )
     edges = pairs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "cosine", "fresh")
     own_list = Window.partitionBy("src")
-    doublings = F.greatest(F.lit(0), F.ceil(F.log2((F.count_if(is_link).over(own_list) + 1) / neighbours)))
+    needed = F.count_if(is_link).over(own_list) + 1
+    doublings = F.greatest(F.lit(0), F.ceil(F.log2(needed / neighbours)))
     rank = F.row_number().over(own_list.orderBy(F.desc("cosine"), "dst"))
     listed = edges.withColumn("listed", rank <= neighbours * F.pow(2, doublings))
     return materialize(listed.where("listed").drop("listed"), "neighbours")

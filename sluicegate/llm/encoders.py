@@ -12,7 +12,7 @@ from sluicegate.llm.batches import hashes_of, split_words, strings_of
 
 _KNOWN_WORDS = 2_000_000
 _WORDS_AT_ONCE = 5_000
-_SPACING_PROBE = "It's  a\ttest,\r\n of 12 spécial\x0b ́words. "
+_SPACING_PROBE = "It's  a\ttest,\r\n of 12 spécial\x0b \u0301words. "
 # Latin letters, which end before the marks that combine with their neighbours.
 _LATIN = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
@@ -73,8 +73,10 @@ class _PlainWords:
         return [piece for piece, _ in splitter.pre_tokenize_str(word)] if splitter else [word]
 
     def encode(self, words: list[str]) -> list[list[int]]:
-        plain, tokenize, images = list(map(self._is_plain, words)), self._model.tokenize, self._images
-        others = iter(_encode(self._tokenizer, [w for w, is_plain in zip(words, plain) if not is_plain]))
+        tokenize, images = self._model.tokenize, self._images
+        plain = list(map(self._is_plain, words))
+        rest = [word for word, is_plain in zip(words, plain) if not is_plain]
+        others = iter(_encode(self._tokenizer, rest))
         return [
             [token.id for token in tokenize(word.translate(images))] if is_plain else next(others)
             for word, is_plain in zip(words, plain)
@@ -104,7 +106,8 @@ class WordEncoder:
             # Two words have the same hash.
             return self._whole.encode(texts)
         found = self._ids.take(places).take(words.indices)
-        return pa.ListArray.from_arrays(found.offsets.take(np.append(0, counts.cumsum())), found.values)
+        offsets = found.offsets.take(np.append(0, counts.cumsum()))
+        return pa.ListArray.from_arrays(offsets, found.values)
 
     def _learn(self, distinct: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return every word's place."""
@@ -114,11 +117,14 @@ class WordEncoder:
         at = np.searchsorted(self._hashes, hashes)
         is_new = at == np.searchsorted(self._hashes, hashes, side="right")
         new = distinct.take(firsts[is_new])
-        batches = (new[first : first + _WORDS_AT_ONCE] for first in range(0, len(new), _WORDS_AT_ONCE))
+        batches = (
+            new[first : first + _WORDS_AT_ONCE] for first in range(0, len(new), _WORDS_AT_ONCE)
+        )
         ids = [_as_lists(self._plain.encode(strings_of(batch))) for batch in batches]
 
         places = np.arange(len(self._words), len(self._words) + len(new))
         self._places = np.insert(self._places, at[is_new], places)
         self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *ids])
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *ids])
         return self._places[at + np.cumsum(is_new) - is_new][inverse]

@@ -66,8 +66,9 @@ def similar_pairs(
     """Every link between two different sets, and the documents that each set stands for.
 
     Returns the pairs (``left_id`` < ``right_id`` as class ids, and ``jaccard``) and the membership
-    (``doc_id``, ``n_shingles``, ``class_id``). Sets and odd rows are as in ``near_duplicate_groups``.
-    The number of pairs grows with the square of a family of near copies; the groups do not.
+    (``doc_id``, ``n_shingles``, ``class_id``). Sets and odd rows are as in
+    ``near_duplicate_groups``. The number of pairs grows with the square of a family of near copies;
+    the groups do not.
     """
     with Workspace(docs.sparkSession) as work:
         members, sets = _shingle_sets(docs, width, percent)
@@ -96,9 +97,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     single = without_ids(docs, materialize(beaten.unionByName(repeated), "dropped-ids"))
     if repeated.isEmpty():
         return single
-    row, name = F.struct("*"), unused_name("row")
+    row, name = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))), unused_name("row")
     copies = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
-    return single.unionByName(copies.agg(F.min_by(row, "text").alias(name)).select(f"{name}.*"))
+    return single.unionByName(copies.agg(row.alias(name)).select(f"{name}.*"))
 
 
 def _shingle_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -143,7 +144,8 @@ def _ordered_sets(block: Block, counts: list[np.ndarray], width: int, percent: i
     cuts = np.cumsum(sizes)[:-1]
     holders = counts[0][np.cumsum(seen.new_key) - 1][seen.new_owner][by_owner]
     set_ids, reaches, tokens, anchors = [], [], [], []
-    for keys, n in zip(np.split(seen.keys[seen.new_owner][by_owner], cuts), np.split(holders, cuts)):
+    shingles = seen.keys[seen.new_owner][by_owner]
+    for keys, n in zip(np.split(shingles, cuts), np.split(holders, cuts)):
         reaches.append(np.sort(n)[len(n) * (100 - percent) // 100] if len(n) else 0)
         shared = (n > 1) & (reaches[-1] > 1)
         hashes = (keys[shared] >> np.uint64(64 - _HASH_BITS)).view(np.int64)
@@ -232,12 +234,13 @@ def _complete_tiles(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
     members = _meetings(prefixes)
     owned, head = F.col("component") == F.col("owner"), F.col("head")
 
-    def pieces(where: Column) -> Column:
-        return F.ceil(F.sum(F.when(where, F.col("weight")).otherwise(0)))
+    def pieces(side: Column) -> Column:
+        weights = (F.when(side & part, F.col("weight")).otherwise(0) for part in (owned, ~owned))
+        own, other = (F.ceil(F.sum(weight)) for weight in weights)
+        return F.struct(own.alias("own"), other.alias("other"))
 
     sizes = members.groupBy("owner").agg(
-        F.struct(pieces(head & owned).alias("own"), pieces(head & ~owned).alias("other")).alias("h"),
-        F.struct(pieces(owned).alias("own"), pieces(~owned).alias("other")).alias("m"),
+        pieces(head).alias("heads"), pieces(F.lit(True)).alias("all")
     )
     members = attach(members, sizes, "owner")
 
@@ -258,12 +261,13 @@ def _complete_tiles(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
             F.lit(not stored).alias("probing"),
         )
 
-    heads, everyone = seats(members.where(head), "h", "m", True), seats(members, "m", "h", False)
+    heads = seats(members.where(head), "heads", "all", stored=True)
+    everyone = seats(members, "all", "heads", stored=False)
     return heads.unionByName(everyone).join(sets, "set_id")
 
 
 def _join_tiles(tiles: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    """Links ``a``, ``b`` between components: all of them, or just enough to connect the same ones."""
+    """Links ``a``, ``b`` between components: all, or just enough to connect the same ones."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"a": pa.binary(), "b": pa.binary(), "jaccard": pa.float64()})

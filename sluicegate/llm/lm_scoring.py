@@ -14,8 +14,8 @@ from sluicegate.session import Workspace
 def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """How well the rest of the corpus predicts each document. Junk and rare languages score low.
 
-    There is one count table per n-gram length, partitioned by hash, over all of ``docs``. It is joined
-    to the documents' exploded n-grams, and the scores of the words are summed per document.
+    There is one count table per n-gram length, partitioned by hash, over all of ``docs``. It is
+    joined to the documents' exploded n-grams, and the scores of the words are summed per document.
 
     A word scores ``count(n-gram) / count(its context)`` for the longest n-gram ending in it that
     other documents hold, times ``backoff`` for each length tried in vain. Alone, it scores
@@ -24,8 +24,9 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Da
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_unknown`` (words that no other
     document has), ``log10_score`` (the sum) and ``perplexity``. A null or empty text has no words,
-    the sum 0 and a null perplexity. Repeated rows are documents of their own and predict each other;
-    ids may be null or repeat. Other columns are ignored, and an empty table gives an empty result.
+    the sum 0 and a null perplexity. Repeated rows are documents of their own and predict each
+    other; ids may be null or repeat. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")

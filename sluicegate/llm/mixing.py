@@ -77,7 +77,10 @@ def plan_mix(
     pattern = F.to_json(F.array_sort(distinct))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
     sizes = docs.select(
-        "doc_id", pattern.alias("pattern"), word_count(F.col("text")).alias("size"), draw.alias("draw")
+        "doc_id",
+        pattern.alias("pattern"),
+        word_count(F.col("text")).alias("size"),
+        draw.alias("draw"),
     )
     sizes = materialize(sizes, "mix-sizes")
 
@@ -161,7 +164,8 @@ def _cuts(sizes: DataFrame, stretches: list[dict], most_rows: int) -> DataFrame:
     # The document that a cut would split goes to the side on which most of it lies.
     inside = F.col("before") + F.col("size") / 2 <= F.col("left")
     before_bucket = F.shiftleft("bucket", 63 - bucket_bits) - 1
-    last = F.when(F.col("words") == 0, _NO_DRAW).when(inside, F.col("draw")).otherwise(before_bucket)
+    last = F.when(inside, F.col("draw")).otherwise(before_bucket)
+    last = F.when(F.col("words") == 0, _NO_DRAW).otherwise(last)
     cuts = draws.join(located, keys).groupBy("pattern", "source", "epoch", "words")
     cuts = cuts.agg(F.max(last).alias("last")).groupBy("pattern")
     ordered = F.array_sort(F.collect_list(F.struct("epoch", "last", "words", "source")))

@@ -1,9 +1,9 @@
 """Corpus-wide counts of word n-grams, joined back to the places where the n-grams occur.
 
-A row per n-gram would make the shuffle many times as large as the corpus. So documents are stored in
-blocks of about a million words, and each block sends its distinct n-grams, already counted, as one
-packed array per hash partition. However hot an n-gram is, its partition gets one entry per block.
-N-grams are told apart by a 64-bit hash.
+A row per n-gram would make the shuffle many times as large as the corpus. So documents are stored
+in blocks of about a million words, and each block sends its distinct n-grams, already counted, as
+one packed array per hash partition. However hot an n-gram is, its partition gets one entry per
+block. N-grams are told apart by a 64-bit hash.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,7 +25,9 @@ from sluicegate.session import materialize, task_count
 BLOCK_BYTES = 6 << 20
 PARTITION_WORDS = 1 << 20
 
-_BLOCKS = "block long, n_words long, doc_ids array<long>, lengths binary, hashes binary, words binary"
+_BLOCKS = (
+    "block long, n_words long, doc_ids array<long>, lengths binary, hashes binary, words binary"
+)
 
 
 def _pack(values: np.ndarray) -> bytes:

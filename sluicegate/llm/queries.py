@@ -32,7 +32,8 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = F.col("spans")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(spans, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def joined(some: Column) -> Column:
         return F.array_join(
@@ -83,8 +84,10 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(docs, benchmark)
 
 
-def pack_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write all documents as bit-packed ids, and return each one's place and checksum as read back."""
+def pack_token_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as bit-packed ids, and give each one's place and checksum, read back."""
 
     def checksums(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = [row.values.to_numpy().astype("<u4") for row in batch["ids"]]
@@ -104,11 +107,13 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shards of nearly equal bytes; ``slot`` counts within the shard."""
+    """Each document's place in 24 shards of nearly equal bytes; ``slot`` counts per shard."""
     docs = read_table(spark, data_dir, "documents")
     slot_map = balance_shards(docs, work_folder(spark, "slot-map"), N_SHARDS)
     text = F.coalesce("text", F.lit(""))
-    records = docs.select("doc_id", record_size(text).alias("size"), F.crc32(text).alias("text_crc32"))
+    records = docs.select(
+        "doc_id", record_size(text).alias("size"), F.crc32(text).alias("text_crc32")
+    )
     return with_position(materialize(records, "records"), slot_map).select(
         "doc_id",
         "size",
@@ -141,4 +146,6 @@ def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
     scored = score_toxicity(docs, toxicity_model(docs, data_dir))
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+    return scored.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"
+    )

@@ -44,7 +44,9 @@ _SCAN_BLOCK = 256
 _STEPS_PER_DECADE = 20
 
 
-def scan_secrets(docs: DataFrame, min_length: int = 20, false_discoveries: float = 0.01) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, min_length: int = 20, false_discoveries: float = 0.01
+) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, sorted by start and then as in ``KINDS``.
 
     A span has ``start`` and ``end`` (code points, end exclusive) and a ``kind``:
@@ -133,11 +135,15 @@ def _running_totals(values: Column) -> Column:
     """The totals up to each value. Appending copies an array, so it is done in short blocks."""
 
     def scan(items: Column, start: Column) -> Column:
-        return F.aggregate(items, F.array(start), lambda a, x: F.array_append(a, F.element_at(a, -1) + x))
+        return F.aggregate(
+            items, F.array(start), lambda a, x: F.array_append(a, F.element_at(a, -1) + x)
+        )
 
     def by_blocks(blocks: Column) -> Column:
         starts = scan(F.transform(blocks, _total), F.lit(0.0))
-        totals = F.zip_with(blocks, starts, lambda b, start: F.slice(scan(b, start), 2, _SCAN_BLOCK))
+        totals = F.zip_with(
+            blocks, starts, lambda b, start: F.slice(scan(b, start), 2, _SCAN_BLOCK)
+        )
         return F.flatten(F.array_compact(totals))
 
     def blocks_of(items: Column) -> Column:
@@ -232,7 +238,7 @@ def _pearson(token: Column, cells: Column, n: Column, k: Column) -> Column:
 
 
 def _symbol_uniformity(token: Column, alphabet: Column, n: Column, k: Column) -> Column:
-    """Chi-squared over symbols. Most cells are empty, so the law is fitted to three exact moments."""
+    """Chi-squared over symbols. Most cells are empty, so the law is fitted to three moments."""
     variance = 2 * (k - 1) * (n - 1) / n
     scale = (k + 2 * n - 6) / (2 * n)
     freedom = variance / (2 * scale * scale)

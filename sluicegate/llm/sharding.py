@@ -58,11 +58,14 @@ class SlotMap:
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "SlotMap | None":
         """A stored version, by default the latest; None if the folder holds no map."""
         names = FileSystem(spark, folder).names(folder)
-        versions = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+        versions = [
+            int(name.removeprefix("version=")) for name in names if name.startswith("version=")
+        ]
         if not versions:
             return None
         version = max(versions) if version is None else version
-        rows = spark.read.parquet(f"{folder}/version={version}").toArrow().sort_by("slot").to_pydict()
+        stored = spark.read.parquet(f"{folder}/version={version}")
+        rows = stored.toArrow().sort_by("slot").to_pydict()
         return cls(version, rows["n_shards"][0], tuple(rows["shard"]), tuple(rows["bytes"]))
 
 
@@ -93,8 +96,8 @@ def balance_shards(
 def with_shard(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """All rows with ``virtual_slot`` and ``shard``, replacing such columns. Nothing is shuffled.
 
-    The slot is a hash of ``doc_id`` alone, so copies of a text spread out, an edited text stays where
-    it is, and rows that share an id, or have none, stay together.
+    The slot is a hash of ``doc_id`` alone, so copies of a text spread out, an edited text stays
+    where it is, and rows that share an id, or have none, stay together.
     """
     slotted = docs.withColumn("virtual_slot", _slot(len(slot_map.shards)))
     return slotted.withColumn("shard", _table(slot_map.shards)[F.col("virtual_slot")].cast("int"))

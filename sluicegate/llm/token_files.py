@@ -42,12 +42,12 @@ def write_tokens(
     ``tokenizer_path`` names a file of the tokenizers library; no special tokens are added. Each id
     takes the fewest bits that the vocabulary needs. A file is closed once it has ``file_ids`` ids.
 
-    ``by_word`` encodes each distinct word once, which is several times faster. It gives the same ids
-    for a tokenizer that parts words at white space and drops it, and is refused for others.
+    ``by_word`` encodes each distinct word once, which is several times faster. It gives the same
+    ids for a tokenizer that parts words at white space and drops it, and is refused for others.
 
-    A null or empty text is the end id alone. Null ids come first; repeated ids are ordered by a hash
-    of their text, and repeated rows are all stored. Other columns are ignored, and an empty table
-    gives a folder without documents.
+    A null or empty text is the end id alone. Null ids come first; repeated ids are ordered by a
+    hash of their text, and repeated rows are all stored. Other columns are ignored, and an empty
+    table gives a folder without documents.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -79,7 +79,12 @@ def write_tokens(
                 writer.append(batch["doc_id"], encoded.value_lengths().to_numpy() + 1, ids)
                 if writer.n_tokens >= file_ids:
                     break
-            entry = {"part": part, "file": name, "n_docs": writer.finish(), "n_tokens": writer.n_tokens}
+            entry = {
+                "part": part,
+                "file": name,
+                "n_docs": writer.finish(),
+                "n_tokens": writer.n_tokens,
+            }
             yield pa.RecordBatch.from_pylist([entry])
 
     keys = ("doc_id", "tie")

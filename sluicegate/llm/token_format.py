@@ -112,7 +112,7 @@ class TokenFile:
         return ids[start - first * self._block_ids : stop - first * self._block_ids]
 
     def document_runs(self, max_ids: int) -> Iterator[slice]:
-        """Runs of whole documents with at most ``max_ids`` ids. A longer one is a run of its own."""
+        """Runs of whole documents with at most ``max_ids`` ids, or of one longer document."""
         first = 0
         while first < len(self.doc_ids):
             fitting = np.searchsorted(self.starts, self.starts[first] + max_ids, side="right") - 1

@@ -1,4 +1,4 @@
-"""A linear classifier on character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012)."""
+"""A linear model of character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012)."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,7 +32,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column) -> Column:
-        """The probability that the whole text is toxic. Null or empty text scores the bias alone."""
+        """The probability that the whole text is toxic. Null or empty text scores the bias."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
             odds = np.full(len(texts), self.bias)
@@ -59,8 +59,8 @@ def train_toxicity(
     fitted on the scaled features of a seeded sample of at most ``max_fit_rows`` documents.
 
     Null ids and null labels teach nothing, and an id with both labels is toxic. A null text is
-    empty; copies of a text count once, by their majority; other columns are ignored. Without labelled documents the
-    model scores everything 0, and with one class only, everything alike.
+    empty; copies of a text count once, by their majority; other columns are ignored. Without
+    labelled documents the model scores everything 0, and with one class only, everything alike.
     """
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
@@ -81,8 +81,10 @@ def train_toxicity(
     return ToxicityModel(slots, weights * ratios, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """All rows with ``score`` and ``predicted`` (1 from ``threshold`` on), replacing such columns."""
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """All rows with ``score`` and ``predicted`` (1 from ``threshold`` on), added or replaced."""
     scored = docs.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -136,11 +138,15 @@ def _log_count_ratios(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The most telling slots, and the log of how much likelier a toxic text is to have each."""
     partial = examples.mapInArrow(_count_slots, "slot long, toxic int, clean int")
-    counts = partial.groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = partial.groupBy("slot").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    )
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def likelihood(having: Column, total: int) -> Column:
-        terms = (count * F.log(F.try_divide(count, F.lit(total))) for count in (having, total - having))
+        terms = (
+            count * F.log(F.try_divide(count, F.lit(total))) for count in (having, total - having)
+        )
         return sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
     apart = likelihood(toxic, n_toxic) + likelihood(clean, n_clean)

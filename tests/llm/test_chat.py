@@ -41,7 +41,11 @@ def test_deltas_edits_regenerations_and_deletions(spark):
         (None, None, None, "delta", None, "b"),
         (None, 0, None, "start", None, "a"),
     ]
-    expected = [(1, 1, 10, "user", "Hello"), (1, 2, 11, "assistant", "Hi there"), (None, 0, None, "", "ab")]
+    expected = [
+        (1, 1, 10, "user", "Hello"),
+        (1, 2, 11, "assistant", "Hi there"),
+        (None, 0, None, "", "ab"),
+    ]
     assert_same_rows(rows_of(fold_events(log_of(spark, events))), expected)
 
 
@@ -56,7 +60,9 @@ def test_escaping_is_reversible_and_leaves_no_markup(spark):
     parts = ["", "\\", "<", "/", "turn>", "sep>", "\n", "$1"]
     texts = spark.createDataFrame([("".join(p),) for p in product(parts, repeat=4)], "text string")
     escaped = escape(F.col("text"))
-    assert texts.where((unescape(escaped) != F.col("text")) | escaped.rlike("<(/?turn|sep)>")).isEmpty()
+    assert texts.where(
+        (unescape(escaped) != F.col("text")) | escaped.rlike("<(/?turn|sep)>")
+    ).isEmpty()
 
 
 def test_digests_of_conversations_of_any_length(spark):
@@ -64,7 +70,9 @@ def test_digests_of_conversations_of_any_length(spark):
     pieces = ["<turn>", "</turn>\n", "<sep>", "\\", "é😀", "### Assistant: ", "\r\n", "<"]
     roles = ["user", "assistant", "", "<sep>"]
     talks = {
-        conv_id: [(chance.choice(roles), "".join(chance.choices(pieces, k=n % 6))) for n in range(size)]
+        conv_id: [
+            (chance.choice(roles), "".join(chance.choices(pieces, k=n % 6))) for n in range(size)
+        ]
         for conv_id, size in [(1, 1), (2, 9), (None, 3), (3, 3000)]
     }
     talks[4] = [("assistant", "long " * 300_000)]

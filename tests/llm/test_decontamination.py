@@ -72,11 +72,15 @@ def test_span_of_a_leak_in_other_case_and_spacing(spark):
 def test_odd_rows_are_clean_and_stay(spark):
     docs = documents(spark, [*odd_rows(), (1, f"{ITEMS[3][1]} {ITEMS[4][1]}")])
     clean = [(doc_id, False, 0, None) for doc_id, _ in odd_rows()]
-    assert_same_rows(rows_of(contamination_report(docs, benchmark(spark))), [*clean, (1, True, 2, 0)])
+    assert_same_rows(
+        rows_of(contamination_report(docs, benchmark(spark))), [*clean, (1, True, 2, 0)]
+    )
     kept = decontaminate(docs, benchmark(spark))
     assert_same_rows(rows_of(kept), rows_of(documents(spark, odd_rows())))
 
 
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark)).count() == 0
-    assert decontaminate(documents(spark, odd_rows()), benchmark(spark, [])).count() == len(odd_rows())
+    assert decontaminate(
+        documents(spark, odd_rows()), benchmark(spark, [])
+    ).count() == len(odd_rows())

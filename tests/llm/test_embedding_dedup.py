@@ -31,7 +31,9 @@ def test_links_equal_brute_force(spark, rows):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & (ids[:, None] != ids)
     component = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    expected = [(i, n, component[i], i == component[i], 1.0) for i, n in zip(ids.tolist(), linked.sum(1))]
+    expected = [
+        (i, n, component[i], i == component[i], 1.0) for i, n in zip(ids.tolist(), linked.sum(1))
+    ]
     assert_same_rows(rows_of(near_duplicate_vectors(vectors(spark, rows))), expected)
 
 
@@ -47,7 +49,12 @@ def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(odd)]
-    rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1), (None, [1.0, 1.0], 1)]
+    rows += [
+        (20, [1.0, 1.0], None),
+        (21, [1.0, 1.0], None),
+        (22, [1.0, 1.0, 0.0], 1),
+        (None, [1.0, 1.0], 1),
+    ]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
     rows += [(30, [1e300, 1e300], 1), (31, [1e-300, 1e-300], 1), (31, [1e-300, 1e-300], 1)]
     found = near_duplicate_vectors(vectors(spark, rows)).drop("audited_recall")

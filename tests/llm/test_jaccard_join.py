@@ -77,12 +77,15 @@ def test_pairs_equal_brute_force(spark, rows, small_pieces):
     ]
     assert 0.75 in [jaccard for _, _, jaccard in expected]
     assert_same_rows(rows_of(pairs), expected)
-    assert_same_rows(rows_of(members), [(i, len(shingles(t)), classes[shingles(t)]) for i, t in rows])
+    assert_same_rows(
+        rows_of(members), [(i, len(shingles(t)), classes[shingles(t)]) for i, t in rows]
+    )
 
 
 def test_one_row_of_each_group_stays(spark):
     text = prose("kept", 100)
-    rows = [(5, text), (3, edited(text, 1, 0)), (8, "twice"), (8, "twice"), (9, None), (None, "x")]
+    rows = [(5, text), (3, edited(text, 1, 0)), (8, "twice"), (8, "twice"), (None, "x")]
+    rows += [(9, None), (9, None)]
     docs = documents(spark, rows)
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -101,7 +104,9 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert_same_rows(rows_of(found), [pair for pair in labels.items() if pair[0] != pair[1]])
 
 
-some_sets = st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2)), max_size=8)
+some_sets = st.lists(
+    st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2)), max_size=8
+)
 
 
 @given(some_sets, some_sets, st.integers(1, 100))

@@ -46,4 +46,6 @@ def test_scores_equal_brute_force(spark, monkeypatch, order):
 
 def test_tables_without_words(spark):
     assert score_documents(documents(spark, []), order=2).count() == 0
-    assert rows_of(score_documents(documents(spark, [(1, None)]), order=2)) == [(1, 0, 0, 0.0, None)]
+    assert rows_of(
+        score_documents(documents(spark, [(1, None)]), order=2)
+    ) == [(1, 0, 0, 0.0, None)]

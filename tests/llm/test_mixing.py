@@ -23,7 +23,9 @@ def words_by_source(mix):
 
 
 def test_excess_is_shared_until_no_target_is_above_its_cap():
-    shares = capped_shares({"a": 3, "b": 1, "c": 2, "d": 0}, {"a": 10, "b": 99, "c": 55, "d": 9}, 100)
+    shares = capped_shares(
+        {"a": 3, "b": 1, "c": 2, "d": 0}, {"a": 10, "b": 99, "c": 55, "d": 9}, 100
+    )
     assert shares == {"a": 10, "b": 35, "c": 55, "d": 0}
 
 

@@ -33,7 +33,9 @@ def test_each_stage_takes_effect(spark, data_dir):
     removed = [earlier - later for earlier, later in zip(ids, ids[1:])]
     assert removed[:3] == [TOXIC, COPIES | {9004}, LEAKING]
     assert before.count() > len(ids[-1])
-    assert_same_rows(rows_of(docs.select("doc_id", "text")), rows_of(before.select("doc_id", "text")))
+    assert_same_rows(
+        rows_of(docs.select("doc_id", "text")), rows_of(before.select("doc_id", "text"))
+    )
     assert docs.select("shard", "position").distinct().count() == docs.count()
 
 

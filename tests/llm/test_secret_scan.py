@@ -51,7 +51,9 @@ def test_known_patterns_equal_brute_force(spark):
 
 def test_random_tokens_are_added_and_structured_ones_are_not(spark):
     chance = random.Random(1)
-    keys = [random_token(chance, name, n) for name in ENCODINGS for n in (28, 44, 90) for _ in range(8)]
+    keys = [
+        random_token(chance, name, n) for name in ENCODINGS for n in (28, 44, 90) for _ in range(8)
+    ]
     harmless = [
         "Donaudampfschifffahrtsgesellschaft",
         "1234567890123456789012",
@@ -71,7 +73,9 @@ def test_random_tokens_are_added_and_structured_ones_are_not(spark):
 def test_p_values_of_random_tokens_are_seldom_small(spark):
     chance = random.Random(2)
     tokens = [(random_token(chance, name, n),) for name in ENCODINGS for n in (20, 64) * 150]
-    tested = spark.createDataFrame(tokens, "token string").select(randomness_p_value(F.col("token")))
+    tested = spark.createDataFrame(tokens, "token string").select(
+        randomness_p_value(F.col("token"))
+    )
     values = [value for (value,) in rows_of(tested)]
     assert sum(value < 0.02 for value in values) < 0.03 * len(values)
 

@@ -16,7 +16,8 @@ def docs(spark):
 def test_shards_have_equal_bytes_and_gapless_positions(docs, tmp_path):
     slot_map = balance_shards(docs, str(tmp_path), 24)
     loads, positions = Counter(), defaultdict(list)
-    for text, shard, position in rows_of(with_position(docs, slot_map).select("text", "shard", "position")):
+    placed = with_position(docs, slot_map).select("text", "shard", "position")
+    for text, shard, position in rows_of(placed):
         loads[shard] += len(text.encode()) + 8
         positions[shard].append(position)
     assert [loads[shard] for shard in range(24)] == slot_map.loads()

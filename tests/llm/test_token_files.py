@@ -26,7 +26,9 @@ def encode(name, texts):
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 
-@given(st.integers(1, 32), st.lists(st.integers(0, 2**32 - 1)), st.integers(0, 20), st.integers(0, 20))
+@given(
+    st.integers(1, 32), st.lists(st.integers(0, 2**32 - 1)), st.integers(0, 20), st.integers(0, 20)
+)
 def test_any_stretch_reads_back_at_any_width(bits, values, start, count):
     ids, stream = np.array(values, dtype=np.uint32) >> np.uint32(32 - bits), pa.BufferOutputStream()
     assert len(pack_ids(ids, bits)) == -(-len(ids) * bits // 8)
@@ -44,7 +46,9 @@ def test_width_is_the_least_that_fits():
         pack_ids(np.array([8]), 3)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_round_trip_in_the_order_of_ids(spark, tmp_path, monkeypatch, name, by_word):
     monkeypatch.setattr(token_files, "_SLICE_BYTES", 2000)
     monkeypatch.setattr(encoders, "_KNOWN_WORDS", 300)

@@ -25,7 +25,12 @@ def text_of(n):
 
 def test_learns_from_a_sample_and_scores_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "BROADCAST_LABELS", 10)
-    marks = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (None, 1), (9000, 0), (9001, None)]
+    marks = [(n, int(n % 5 == 0)) for n in range(300)] + [
+        (0, 0),
+        (None, 1),
+        (9000, 0),
+        (9001, None),
+    ]
     rows = [*((n, text_of(n)) for n in range(400)), *odd_rows()]
     rows.append((500, f"{prose('long', 50_000)} WOMBRAT! Quackwit, jockweed"))
     docs = documents(spark, rows)
@@ -40,7 +45,9 @@ def test_learns_from_a_sample_and_scores_whole_texts(spark, monkeypatch):
 def test_without_labels_or_with_one_class_nothing_is_rejected(spark):
     docs = documents(spark, odd_rows())
     for marks in ([], [(9000, 0), (9003, 0), (9004, 0)]):
-        assert drop_toxic(docs, train_toxicity(docs, labels(spark, marks))).count() == len(odd_rows())
+        assert drop_toxic(
+            docs, train_toxicity(docs, labels(spark, marks))
+        ).count() == len(odd_rows())
     empty = documents(spark, [])
     assert score_toxicity(empty, train_toxicity(empty, labels(spark, [(1, 1)]))).count() == 0
 
