@@ -2,13 +2,16 @@
 
 A row per n-gram would make the shuffle many times as large as the corpus. So documents are stored
 in blocks of about a million words, and each block sends its distinct n-grams, already counted, as
-one packed array per hash partition. However hot an n-gram is, its partition gets one entry per
-block. N-grams are told apart by a 64-bit hash.
+one packed array per hash partition. N-grams are told apart by a 64-bit hash.
+
+No block is cut into more than ``FAN_OUT`` arrays, or they would become tiny. A corpus that needs
+more partitions is counted in a tree: subtotals of about ``FAN_OUT`` arrays are cut up again, and
+the totals come back the same way. Every group thus has a bounded size, however hot an n-gram is.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +21,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicegate.llm.batches import hashes_of, ranges, runs, sliced, split_words
+from sluicegate.llm.batches import hashes_of, ranges, rows_of, runs, sliced, split_words
 from sluicegate.llm.frames import texts_of
 from sluicegate.session import materialize, task_count
 
 BLOCK_BYTES = 6 << 20
 PARTITION_WORDS = 1 << 20
+FAN_OUT = 1024
 
 _BLOCKS = (
     "block long, n_words long, doc_ids array<long>, lengths binary, hashes binary, words binary"
 )
+_GRAMS = "part long, block long, keys binary, counts binary"
+_TABLE = "id long, known binary, totals binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -119,7 +125,8 @@ class Corpus:
     def __init__(self, docs: DataFrame):
         self._blocks = materialize(texts_of(docs).mapInArrow(_to_blocks, _BLOCKS), "word-blocks")
         self.n_words = self._blocks.agg(F.sum("n_words")).first()[0] or 0
-        self._partitions = max(4 * task_count(docs.sparkSession), self.n_words // PARTITION_WORDS)
+        wanted = max(4 * task_count(docs.sparkSession), self.n_words // PARTITION_WORDS)
+        self._partitions = min(wanted, FAN_OUT)
 
     def explode(self, count_block: BlockCounts) -> DataFrame:
         """Each block's sorted distinct hashes and their counts, cut into hash partitions."""
@@ -131,17 +138,27 @@ class Corpus:
                     keys, counts = count_block(Block.read(batch, row))
                     yield _partitioned(batch["block"][row].as_py(), keys, counts, partitions)
 
-        schema = "part long, block long, keys binary, counts binary"
-        return self._blocks.mapInArrow(explode_blocks, schema)
+        return self._blocks.mapInArrow(explode_blocks, _GRAMS)
 
     def join_counts(self, count_block: BlockCounts) -> DataFrame:
-        """Build the count table of all blocks and look every block's n-grams up in it.
-
-        The table leaves out n-grams that occur once in the corpus; they are looked up as 1.
-        """
-        grams = self.explode(count_block)
-        table = grams.groupBy("part").applyInArrow(_sum_counts, "p long, known binary, n binary")
-        joined = grams.groupBy("part").cogroup(table.groupBy("p"))
+        """Build the count table of all blocks and look every block's n-grams up in it."""
+        return self._join(self.explode(count_block), self._partitions)
+
+    def _join(self, grams: DataFrame, partitions: int) -> DataFrame:
+        n_salts = max(1, self.n_words // (partitions * PARTITION_WORDS))
+        salt = F.pmod(F.xxhash64("block"), F.lit(n_salts))
+        groups = grams.withColumn("group", F.col("part") * n_salts + salt).groupBy("group")
+        if n_salts == 1:
+            # N-grams that occur once are left out of the table, and are looked up as 1.
+            table = groups.applyInArrow(lambda some: _sum_counts(some, least=2), _TABLE)
+        else:
+            subtotals = groups.applyInArrow(lambda some: _sum_counts(some, least=1), _TABLE)
+            subtotals = materialize(subtotals, "ngram-subtotals")
+            finer = partitions * min(n_salts, FAN_OUT)
+            found = self._join(subtotals.mapInArrow(partial(_cut_again, n=finer), _GRAMS), finer)
+            completed = subtotals.groupBy("id").cogroup(found.groupBy("asked_by"))
+            table = completed.applyInArrow(_with_totals, _TABLE)
+        joined = groups.cogroup(table.groupBy("id"))
         found = joined.applyInArrow(_look_up, "asked_by long, part long, counts binary")
         return materialize(found, "ngram-counts")
 
@@ -198,19 +215,30 @@ def _partitioned(block: int, keys: np.ndarray, counts: np.ndarray, n: int) -> pa
     )
 
 
-def _sum_counts(grams: pa.Table) -> pa.Table:
+def _cut_again(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    for row in rows_of(batches):
+        keys, counts = _unpack_sorted(row["known"]), _unpack(row["totals"])
+        yield _partitioned(row["id"].as_py(), keys, counts, n)
+
+
+def _with_totals(subtotals: pa.Table, found: pa.Table) -> pa.Table:
+    totals = np.concatenate([_unpack(packed) for packed in found.sort_by("part")["counts"]])
+    return subtotals.drop_columns("totals").append_column("totals", [[_pack(totals)]])
+
+
+def _sum_counts(grams: pa.Table, least: int) -> pa.Table:
     keys = np.concatenate([_unpack_sorted(packed) for packed in grams["keys"]])
     counts = np.concatenate([_unpack(packed) for packed in grams["counts"]])
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(runs(keys))
     totals = np.add.reduceat(counts[order], starts)
-    repeated = totals > 1
+    kept = totals >= least
     return pa.table(
         {
-            "p": grams["part"][:1],
-            "known": [_pack_sorted(keys[starts[repeated]])],
-            "n": [_pack(totals[repeated])],
+            "id": grams["group"][:1],
+            "known": [_pack_sorted(keys[starts[kept]])],
+            "totals": [_pack(totals[kept])],
         }
     )
 
@@ -218,7 +246,7 @@ def _sum_counts(grams: pa.Table) -> pa.Table:
 def _look_up(grams: pa.Table, table: pa.Table) -> pa.Table:
     # The last entry stands for every hash that is past the end of the table.
     known = np.append(_unpack_sorted(table["known"][0]), np.uint64(0))
-    totals = np.append(_unpack(table["n"][0]), np.uint64(1))
+    totals = np.append(_unpack(table["totals"][0]), np.uint64(1))
     found = []
     for packed in grams["keys"]:
         keys = _unpack_sorted(packed)

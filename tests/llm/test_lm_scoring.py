@@ -34,8 +34,10 @@ def brute_force(rows, order):
         yield doc_id, len(words), unknown, round(sum(math.log10(score(g)) for g in grams), 4)
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_equal_brute_force(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(3, 1024), (2, 4)], ids=["direct", "in a tree"])
+def test_scores_equal_brute_force(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", fan_out)
+    monkeypatch.setattr(ngram_counts, "PARTITION_WORDS", 2000)
     monkeypatch.setattr(ngram_counts, "BLOCK_BYTES", 4000)
     rows = [*((n, prose(n % 50, 3 * n, vocabulary=12)) for n in range(60)), *odd_rows()]
     scores = rows_of(score_documents(documents(spark, rows), order))
