@@ -17,7 +17,7 @@ BROADCAST_LABELS = 1_000_000
 
 _GRAM_LENGTHS = range(4, 8)
 _SLOT_BITS = 22
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 _FITTING_STEPS = 30
 # The G statistic that about one in 16,000 slots reaches by chance.
 _SIGNIFICANT = 16.0
