@@ -1,13 +1,23 @@
-"""Small corpora for the tests. All texts here are made up."""
+"""Small corpora, and brute-force versions of the operators. All texts here are made up."""
 
 import random
 import re
+from itertools import combinations
 
 import pyarrow as pa
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 # Names that the operators use for columns of their own.
 CLASHING = ("size", "score", "shard", "component", "tokens", "draw", "pattern", "spans", "a.b")
+# The kinds of secret, each with its pattern and the fewest characters of its value.
+PATTERNS = {
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        6,
+    ),
+    "access": (r"(AKIA[A-Z0-9]+)", 20),
+    "hex": (r"([0-9a-f]+)", 24),
+}
 
 
 def prose(seed, n_words, vocabulary=5000):
@@ -57,3 +67,35 @@ def smallest_reachable(nodes, links):
         for a, b in changed:
             label[a] = label[b] = min(label[a], label[b])
     return label
+
+
+def shingles(text):
+    words = words_of(text)
+    return frozenset(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words))))
+
+
+def links_of(sets):
+    return [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
+
+
+def near_duplicate_groups(rows):
+    """Each row's id, set size and component, from all pairs."""
+    sets = [shingles(text) for _, text in rows]
+    component = smallest_reachable(range(len(rows)), links_of(sets))
+    for n, (doc_id, _) in enumerate(rows):
+        ids = [rows[m][0] for m in component if component[m] == component[n]]
+        yield doc_id, len(sets[n]), min((i for i in ids if i is not None), default=None)
+
+
+def known_spans(text):
+    spans = [
+        (kind, *match.span(1))
+        for kind, (pattern, shortest) in PATTERNS.items()
+        for match in re.finditer(pattern, text or "")
+        if len(match.group(1)) >= shortest
+    ]
+    return sorted(spans, key=lambda span: (span[1], list(PATTERNS).index(span[0])))

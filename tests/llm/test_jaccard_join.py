@@ -1,5 +1,4 @@
 import random
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,23 +8,19 @@ from hypothesis import strategies as st
 from sluicegate.llm import jaccard_join, ngram_counts
 from sluicegate.llm.components import connected_components
 from sluicegate.llm.prefix_tree import SortedSet, similar_sets
-from tests.llm.corpus import documents, edited, odd_rows, prose, smallest_reachable, words_of
+from tests.llm.corpus import (
+    documents,
+    edited,
+    links_of,
+    near_duplicate_groups,
+    odd_rows,
+    prose,
+    shingles,
+    smallest_reachable,
+)
 from tests.support import assert_same_rows, rows_of
 
 
-def shingles(text):
-    words = words_of(text)
-    return frozenset(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words))))
-
-
-def links_of(sets):
-    return [
-        (a, b)
-        for a, b in combinations(range(len(sets)), 2)
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
-    ]
-
-
 @pytest.fixture(scope="module")
 def rows():
     """Families on both sides of the threshold, a chain, and texts that are mostly one passage."""
@@ -48,21 +43,13 @@ def small_pieces(monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", 8)
 
 
-def expected_groups(rows):
-    sets = [shingles(text) for _, text in rows]
-    component = smallest_reachable(range(len(rows)), links_of(sets))
-    for n, (doc_id, _) in enumerate(rows):
-        ids = [rows[m][0] for m in component if component[m] == component[n]]
-        yield doc_id, len(sets[n]), min((i for i in ids if i is not None), default=None)
-
-
 @pytest.mark.parametrize("likely_pass", [True, False])
 def test_groups_equal_brute_force(spark, rows, small_pieces, monkeypatch, likely_pass):
     if not likely_pass:
         tiles = jaccard_join._likely_tiles
         monkeypatch.setattr(jaccard_join, "_likely_tiles", lambda sets: tiles(sets).limit(0))
     groups = jaccard_join.near_duplicate_groups(documents(spark, rows))
-    assert_same_rows(rows_of(groups.drop("class_id")), expected_groups(rows))
+    assert_same_rows(rows_of(groups.drop("class_id")), near_duplicate_groups(rows))
 
 
 def test_pairs_equal_brute_force(spark, rows, small_pieces):

@@ -5,29 +5,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from sluicegate.llm.secret_scan import ENCODINGS, KINDS, randomness_p_value, scan_secrets
-from tests.llm.corpus import documents, odd_rows, prose
+from sluicegate.llm.secret_scan import ENCODINGS, randomness_p_value, scan_secrets
+from tests.llm.corpus import documents, known_spans, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
-PATTERNS = {
-    "assign": (
-        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        6,
-    ),
-    "access": (r"(AKIA[A-Z0-9]+)", 20),
-    "hex": (r"([0-9a-f]+)", 24),
-}
-
-
-def known_spans(text):
-    spans = [
-        (kind, *match.span(1))
-        for kind, (pattern, shortest) in PATTERNS.items()
-        for match in re.finditer(pattern, text or "")
-        if len(match.group(1)) >= shortest
-    ]
-    return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
-
 
 def spans_by_row(spark, rows):
     found = rows_of(scan_secrets(documents(spark, rows)))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from sluicegate.llm import encoders, token_files
@@ -92,6 +93,23 @@ def test_words_with_equal_hashes_keep_their_own_ids(word_tokenizer, monkeypatch)
     assert encoders.WordEncoder(word_tokenizer).encode(texts) == expected
 
 
+def test_files_of_tasks_that_died_are_not_read(spark, tmp_path, monkeypatch):
+    class DyingWriter(TokenWriter):
+        def finish(self):
+            n_documents = super().finish()
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+            return n_documents
+
+    monkeypatch.setattr(token_files, "TokenWriter", DyingWriter)
+    docs = documents(spark, [(n, "word") for n in range(40)])
+    write_tokens(docs, str(tmp_path), tokenizer_path("word_bpe_49k.json"), 2)
+    stored = read_tokens(spark, str(tmp_path)).select("doc_id", "start")
+    assert_same_rows(rows_of(stored), [(n, 2 * n) for n in range(40)])
+    n_listed = spark.read.parquet(f"{tmp_path}/manifest").count()
+    assert len(list(tmp_path.glob("*.bin"))) == 2 * n_listed
+
+
 def test_refusals_and_an_empty_table(spark, tmp_path):
     empty, path = documents(spark, []), tokenizer_path("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="white space"):
