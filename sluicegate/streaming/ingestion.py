@@ -42,8 +42,9 @@ def ingest_stream(
 
     def write(batch: DataFrame, commit_id: str) -> None:
         visible_at = sink.store(batch, commit_id)
+        committed_at = datetime.now(UTC)
         if metrics and not batch.isEmpty():
-            metrics.append(batch_metrics(batch, visible_at, datetime.now(UTC)), commit_id)
+            metrics.append(batch_metrics(batch, visible_at, committed_at), commit_id)
 
     return start_batches(routed, write, checkpoint, interval, skip_empty=False)
 
