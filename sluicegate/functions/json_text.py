@@ -21,7 +21,7 @@ LOSSLESS_JSON = {
 _MARK = f"{uuid.uuid4().hex}:"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _INEXACT = rf"(?=[-\d.]{{39}}|[-\d.]++[eE]){_NUMBER}(?=\s*+[,\]}}])"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _UP_TO_INEXACT = rf'((?:{_STRING}|[^"\d-]++|(?!{_INEXACT})[\d-][-+.\deE]*+)*+)({_INEXACT})'
 
 

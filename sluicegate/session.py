@@ -5,7 +5,7 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Self
@@ -219,11 +219,18 @@ def time_limit(spark: SparkSession, timeout_ms: int | None) -> Iterator[None]:
         context.removeJobTag(tag)
 
 
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Future:
+    """Start a Spark action in a thread with the caller's job group and other local properties."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return running
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        # Each thread needs its own copy of the caller's job group and other local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    running = [in_background(spark, action) for action in actions]
+    wait(running)
     for action in running:
         action.result()
 

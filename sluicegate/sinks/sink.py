@@ -1,6 +1,7 @@
 """The sink: a target table, and the stores that account for every message offered to it."""
 
 import logging
+from concurrent.futures import Future, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from sluicegate.failures import WRITE_ERRORS, is_retriable
 from sluicegate.operators.routing import with_route
 from sluicegate.outcomes import Reason, Route
-from sluicegate.session import held, run_together, time_limit
+from sluicegate.session import held, in_background, run_together, time_limit
 from sluicegate.sinks.tables import FolderTable, Table
 
 logger = logging.getLogger(__name__)
@@ -57,7 +58,7 @@ def _reason_for(error: Exception) -> str:
 
 
 def _routes_taken(routed: DataFrame) -> set[str]:
-    """The routes that any message takes, from one pass that also fills the cache."""
+    """The routes that any message takes, so that no store gets an empty write."""
     return set(routed.agg(F.collect_set("route")).first()[0])
 
 
@@ -118,8 +119,7 @@ class Sink:
         The audit log comes after the target, so it never vouches for a row that is not there. If
         any write fails, calling this again with the same id completes what is missing.
         """
-        routes = _routes_taken(routed)
-        self._append_rows(routed, routes, commit_id)
+        routes = self._append_rows(routed, commit_id)
         confirmed_at = datetime.now(UTC)
         self._complete(routed, routes, commit_id)
         return confirmed_at
@@ -144,23 +144,27 @@ class Sink:
             if any(store.has_commit(f"{commit_id}-{reason}") for store in stores):
                 return self._divert(validated, reason, commit_id)
         with held(self.open(validated)) as routed:
-            routes = _routes_taken(routed)
             try:
-                self._append_rows(routed, routes, commit_id)
+                routes = self._append_rows(routed, commit_id)
             except WRITE_ERRORS as error:
                 logger.error("The target refused a write, whose messages are diverted: %s", error)
                 return self._divert(validated, _reason_for(error), commit_id)
             self._complete(routed, routes, commit_id)
         return with_route(validated)
 
-    def _append_rows(self, routed: DataFrame, routes: set[str], commit_id: str) -> None:
-        if Route.SUCCESS in routes:
+    def _append_rows(self, routed: DataFrame, commit_id: str) -> Future[set[str]]:
+        """Write the target. The routes that are taken are found beside it, at no cost in time."""
+        routes = in_background(routed.sparkSession, partial(_routes_taken, routed))
+        try:
             with time_limit(routed.sparkSession, self.ack_timeout_ms):
                 self.target.append(routed.filter(_DELIVERED).select(*self.keep, "row.*"), commit_id)
+        finally:
+            wait([routes])
+        return routes
 
-    def _complete(self, routed: DataFrame, routes: set[str], commit_id: str) -> None:
+    def _complete(self, routed: DataFrame, routes: Future[set[str]], commit_id: str) -> None:
         try:
-            self._account_for(routed, routes, commit_id)
+            self._account_for(routed, routes.result(), commit_id)
         except WRITE_ERRORS as error:
             error.add_note(f"The target has these rows. Repeat the load with commit id {commit_id}")
             raise
