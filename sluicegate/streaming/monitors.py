@@ -1,12 +1,11 @@
 """Monitors that keep a table current while messages or log rows stream in.
 
 Rows may repeat and may come hours late, so no monitor drops a row or trusts the order of reading.
-Each folds its input into small, order-free summaries in the state store, and revises only the part
-of its table that a micro-batch has touched. A monitor keeps everything below one ``folder``.
+Each folds its input into small, order-free summaries in the state store, and writes only what a
+micro-batch has changed, without reading its table. A monitor keeps everything below one ``folder``.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +16,11 @@ from sluicegate.functions import times
 from sluicegate.functions.arithmetic import whole_quotient
 from sluicegate.operators.acks import OFFSET_KEY
 from sluicegate.operators.backlog import CHANNEL_KEY, offset_of
-from sluicegate.operators.errors import error_marks, errors_at_triggers
-from sluicegate.operators.ordered import has_hot_key
+from sluicegate.operators.errors import error_marks
+from sluicegate.operators.ordered import has_hot_key, previous, scan
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Kind
 from sluicegate.schemas import LOG_KEY
-from sluicegate.session import cached
 from sluicegate.settings import DEFAULTS, IngestSettings
 from sluicegate.sinks.upserts import REMOVED, HighWaterTable, UpsertTable
 from sluicegate.streaming.runner import start_batches
@@ -37,14 +35,7 @@ class Monitor(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._spark = spark
-        self._tables: list[UpsertTable] = []
-        self.table = self._keep_table("table", self.keys, self.columns)
-
-    def _keep_table(self, name: str, keys: Sequence[str], columns: str) -> UpsertTable:
-        table = self.table_type(self._spark, f"{self.folder}/{name}", keys).create(columns)
-        self._tables.append(table)
-        return table
+        self.table = self.table_type(spark, f"{folder}/table", self.keys).create(self.columns)
 
     @abstractmethod
     def summarize(self, stream: DataFrame) -> DataFrame:
@@ -63,9 +54,9 @@ class Monitor(ABC):
         """The table as it stands."""
         return self.table.read()
 
-    def compact(self) -> list[str]:
-        """Drop superseded rows while the monitor is stopped. Returns the former folders."""
-        return [table.compact() for table in self._tables]
+    def compact(self) -> str:
+        """Drop superseded rows while the monitor is stopped. Returns the former folder."""
+        return self.table.compact()
 
 
 class RejectAlerts(Monitor):
@@ -154,23 +145,20 @@ class PendingErrors(Monitor):
     """The triggers that report a background error.
 
     A late row can come between an error and its trigger at any time, so the state keeps the log in
-    segments of a fixed number of sequence numbers. Of each, only a digest is stored for the lane to
-    be judged by: its first row, its errors and the rows just after them.
+    segments of a fixed number of sequence numbers. A changed segment is judged alone, without
+    reading the table. Its row holds the errors that it reports, its first mark and the error that
+    it leaves pending, from which ``read`` settles what passes from one segment to the next.
     """
 
-    keys = LOG_KEY
-    columns = "stream_id bigint, seq bigint, logged_at timestamp, surfaced_error string"
+    keys = ("stream_id", "segment")
+    columns = (
+        "stream_id bigint, segment bigint, "
+        "reported array<struct<seq:bigint,logged_at:timestamp,surfaced_error:string>>, "
+        "first_mark struct<seq:bigint,logged_at:timestamp,is_trigger:boolean,error:string>, "
+        "left_pending string"
+    )
     segment_length = 1024
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.digests = self._keep_table(
-            "digests",
-            ["stream_id", "segment"],
-            "stream_id bigint, segment bigint, "
-            "marks array<struct<seq:bigint,logged_at:timestamp,is_trigger:boolean,error:string>>",
-        )
-
     def summarize(self, stream: DataFrame) -> DataFrame:
         segment = whole_quotient(F.col("seq"), self.segment_length)
         return (
@@ -180,16 +168,29 @@ class PendingErrors(Monitor):
         )
 
     def update(self, changed: DataFrame, commit_id: str) -> None:
-        matters = "i = 0 or mark.error is not null or marks[i - 1].error is not null"
-        digest = F.expr(f"filter(marks, (mark, i) -> {matters})")
-        ordered = changed.withColumn("marks", F.sort_array("marks"))
-        self.digests.upsert(ordered.withColumn("marks", digest), commit_id)
-
-        lanes = changed.select("stream_id")
-        with cached(self.digests.read(lanes).select("stream_id", F.inline("marks"))) as marks:
-            triggers = errors_at_triggers(marks, has_hot_key(marks, "stream_id"))
-            reported = triggers.filter("error_seq is not null").drop("error_seq")
-            self.table.revise(reported, lanes, commit_id)
+        def at_trigger(mark: Column, place: Column) -> Column:
+            error = F.get("marks", place - 1)["error"]
+            report = F.struct(mark["seq"], mark["logged_at"], error)
+            return F.when(mark["is_trigger"] & error.isNotNull(), report)
+
+        segments = changed.withColumn("marks", F.sort_array("marks")).select(
+            *self.keys,
+            F.array_compact(F.transform("marks", at_trigger)).alias("reported"),
+            F.col("marks")[0].alias("first_mark"),
+            F.element_at("marks", -1)["error"].alias("left_pending"),
+        )
+        self.table.upsert(segments, commit_id)
+
+    def read(self) -> DataFrame:
+        segments = self.table.read()
+        ends = segments.drop("reported")
+        before = {"before": previous(F.struct("segment", "left_pending"))}
+        across = (
+            scan(ends, ["stream_id"], ["segment"], before, split=has_hot_key(ends, "stream_id"))
+            .filter("first_mark.is_trigger and before.left_pending is not null")
+            .select("stream_id", "first_mark.seq", "first_mark.logged_at", "before.left_pending")
+        )
+        return segments.select("stream_id", F.inline("reported")).union(across)
 
 
 class LaneStatus(Monitor):
