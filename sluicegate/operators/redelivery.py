@@ -1,9 +1,12 @@
 """Removing the copies that at-least-once delivery leaves behind.
 
-On tables, copies are combined before the shuffle, so a message that was repeated without end still
-reaches its task as one row per input partition. On streams, the size of a trigger bounds them.
+Copies are combined before the shuffle, so a message that was repeated without end still reaches its
+task as one row per input partition of a table, or per Arrow batch of a stream.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,22 @@ def first_attempts(messages: DataFrame) -> DataFrame:
     return _lowest_attempt(messages, "record_id")
 
 
+def thin_copies(stream: DataFrame, *keys: str) -> DataFrame:
+    """Keep the first row of each key in each Arrow batch, without state or a shuffle.
+
+    Spark's deduplication of a stream has no such step, and sends every copy of a key to one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [range(len(batch))])
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            copied = len(firsts) < len(batch)
+            yield batch.take(firsts["_row_min"].combine_chunks().sort()) if copied else batch
+
+    return stream.mapInArrow(thinned, stream.schema)
+
+
 def drop_redelivered(
     messages: DataFrame, delivered: DataFrame | None = None, within: str | None = None
 ) -> DataFrame:
@@ -39,11 +58,11 @@ def drop_redelivered(
     if not messages.isStreaming:
         once = first_attempts(messages)
     elif within:
-        once = messages.withColumn("_read_at", F.current_timestamp())
+        once = thin_copies(messages, "record_id").withColumn("_read_at", F.current_timestamp())
         once = once.withWatermark("_read_at", within)
         once = once.dropDuplicatesWithinWatermark(["record_id"]).drop("_read_at")
     else:
-        once = messages.dropDuplicates(["record_id"])
+        once = thin_copies(messages, "record_id").dropDuplicates(["record_id"])
     if delivered is None:
         return once
     return once.join(delivered.select("record_id").distinct(), "record_id", "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluicegate.operators.redelivery import drop_redelivered
+from sluicegate.operators.redelivery import drop_redelivered, thin_copies
 from sluicegate.operators.validation import validate
 from sluicegate.settings import DEFAULT_RECOVERY, DEFAULTS, IngestSettings, RecoveryPolicy
 from sluicegate.sinks.sink import Sink
@@ -76,7 +76,8 @@ def ingest_topics(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start ingesting a stream of broker records, each once even if it is read again."""
-    messages = from_kafka_records(records.dropDuplicates(list(RECORD_KEY)))
+    once = thin_copies(records, *RECORD_KEY).dropDuplicates(list(RECORD_KEY))
+    messages = from_kafka_records(once)
     return ingest_stream(messages, sink, checkpoint, settings, interval=interval)
 
 

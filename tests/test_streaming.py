@@ -179,6 +179,16 @@ def test_forwarding_drops_copies_but_never_a_late_message(spark, tmp_path, queue
     assert sorted(row.record_id for row in output.read().collect()) == [1, 2, 3]
 
 
+def test_copies_of_a_hot_id_are_dropped_before_the_shuffle(spark, tmp_path, queue):
+    output = FolderTable(spark, str(tmp_path / "output"))
+    messages = [(n, 1, NOON, bytes([255, n]), {"producer": None}, 1) for n in range(3)]
+    queue.add(*messages, *[messages[1]] * 5000)
+    query = forward_once(queue.stream, output, str(tmp_path / "c"))
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert_same_rows(rows_of(output.read()), rows_of(spark.createDataFrame(messages, MESSAGES)))
+
+
 def test_a_trigger_takes_a_bounded_number_of_bytes(spark, tmp_path, queue):
     for _ in range(3):
         queue.add_messages(b"{}")
@@ -273,6 +283,22 @@ def test_a_batch_costs_what_it_holds_and_state_is_off_the_heap(
     assert monitor.read().count() == 1
 
 
+def test_judging_errors_costs_the_same_after_thirty_batches(spark, tmp_path, log, monkeypatch):
+    monitor = monitors.PendingErrors(spark, str(tmp_path))
+    step = monitor.segment_length
+    kinds = ["trigger", "async_error", "trigger", "async_error"]
+    rows = [logged(n * step + i, kind) for n in range(30) for i, kind in enumerate(kinds)]
+    writer = spark.createDataFrame(rows, DELIVERY_LOG).coalesce(1).write.mode("append")
+    writer.option("maxRecordsPerFile", len(kinds)).parquet(str(log.folder))
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTable, "read", lambda _: pytest.fail("The table was read"))
+        query = monitor.start(log.stream)
+        query.awaitTermination()
+    assert [p.stateOperators[0].numRowsUpdated for p in query.recentProgress] == [1] * 30
+    reported = sorted(row.seq for row in monitor.read().collect())
+    assert reported == [n * step + i for n in range(30) for i in (0, 2)][1:]
+
+
 def test_a_late_row_can_clear_or_move_a_reported_error(spark, tmp_path, log):
     monitor = monitors.PendingErrors(spark, str(tmp_path))
     errors = [logged(10, "async_error", offset=4, message="a"), logged(9000, "async_error")]
