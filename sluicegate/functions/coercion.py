@@ -13,13 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluicegate.functions import times
-from sluicegate.functions.json_text import (
-    ARRAY_ELEMENTS,
-    OBJECT_FIELDS,
-    has_marks,
-    number_text,
-    without_marks,
-)
+from sluicegate.functions.json_limits import has_marks, with_whole_keys, without_marks
+from sluicegate.functions.json_text import ARRAY_ELEMENTS, OBJECT_FIELDS, number_text
 
 BASE64_FORM = r"\A(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
@@ -49,7 +44,7 @@ def _number(value: Column, data_type: T.DataType) -> Column:
 
 
 def _variant(value: Column) -> Column:
-    """A variant column has no better form for a very long or large number than a double."""
+    """A variant holds a very long number as a double, and nothing that is beyond the parser."""
     text = F.to_json(value)
     return F.when(has_marks(text), F.try_parse_json(without_marks(text))).otherwise(value)
 
@@ -88,7 +83,7 @@ def convert(value: Column, data_type: T.DataType) -> Column:
         case T.ArrayType(elementType=element_type):
             return F.transform(value.try_cast(ARRAY_ELEMENTS), lambda v: convert(v, element_type))
         case T.MapType(keyType=T.StringType(), valueType=value_type):
-            entries = value.try_cast(OBJECT_FIELDS)
+            entries = with_whole_keys(value.try_cast(OBJECT_FIELDS))
             return F.transform_values(entries, lambda _, v: convert(v, value_type))
         case T.StructType():
             entries = value.try_cast(OBJECT_FIELDS)
@@ -103,7 +98,7 @@ def _any_member(value: Column, data_type: T.DataType, test) -> Column:
         case T.ArrayType(elementType=member_type, containsNull=nullable):
             members = value.try_cast(ARRAY_ELEMENTS)
         case T.MapType(valueType=member_type, valueContainsNull=nullable):
-            members = F.map_values(value.try_cast(OBJECT_FIELDS))
+            members = F.map_values(with_whole_keys(value.try_cast(OBJECT_FIELDS)))
         case T.StructType():
             entries = value.try_cast(OBJECT_FIELDS)
             tests = [test(entries[f.name], f.dataType, f.nullable) for f in data_type]
@@ -118,7 +113,7 @@ def is_mismatch(value: Column, data_type: T.DataType, converted: Column | None =
 
     Pass ``converted`` if the result of :func:`convert` is at hand, to save computing it again.
     """
-    if isinstance(data_type, T.StringType | T.VariantType):
+    if isinstance(data_type, T.StringType):
         return F.lit(False)
     if converted is None:
         converted = convert(value, data_type)

@@ -1,10 +1,11 @@
 """Strict parsing and lossless writing of JSON text."""
 
-import uuid
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sluicegate.functions.arrays import let
+from sluicegate.functions.json_limits import MARK, STRING, may_exceed_limits, within_limits
+
 OBJECT_FIELDS = "map<string,variant>"
 ARRAY_ELEMENTS = "array<variant>"
 
@@ -18,33 +19,20 @@ LOSSLESS_JSON = {
 
 # The parser would read a number with an exponent, or with more digits than a decimal holds, as a
 # double. Such a number passes through it as a string that begins with a mark which no input has.
-_MARK = f"{uuid.uuid4().hex}:"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _INEXACT = rf"(?=[-\d.]{{39}}|[-\d.]++[eE]){_NUMBER}(?=\s*+[,\]}}])"
-_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
-_UP_TO_INEXACT = rf'((?:{_STRING}|[^"\d-]++|(?!{_INEXACT})[\d-][-+.\deE]*+)*+)({_INEXACT})'
+_UP_TO_INEXACT = rf'((?:{STRING}|[^"\d-]++|(?!{_INEXACT})[\d-][-+.\deE]*+)*+)({_INEXACT})'
 
 
 def _with_numbers_marked(text: Column) -> Column:
-    marked = F.regexp_replace(text, rf"\G{_UP_TO_INEXACT}", f'$1"{_MARK}$2"')
+    marked = F.regexp_replace(text, rf"\G{_UP_TO_INEXACT}", f'$1"{MARK}$2"')
     return F.when(text.rlike(rf"\A{_UP_TO_INEXACT}"), marked).otherwise(text)
 
 
 def number_text(value: Column) -> Column:
     """The source text of a number that was kept from the parser; null for any other value."""
     text = value.try_cast("string")
-    return F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1)))
-
-
-def has_marks(text: Column) -> Column:
-    """Whether the text of a parsed value holds numbers that were kept from the parser."""
-    return text.contains(_MARK)
-
-
-def without_marks(text: Column) -> Column:
-    """The text or JSON text of a parsed value, with each number as it was written."""
-    unmarked = F.regexp_replace(text, rf'\A{_MARK}|"{_MARK}([^"]*+)"', "$1")
-    return F.when(has_marks(text), unmarked).otherwise(text)
+    return F.when(text.startswith(MARK), F.substr(text, F.lit(len(MARK) + 1)))
 
 
 def parse_sealed(text: Column) -> Column:
@@ -54,12 +42,17 @@ def parse_sealed(text: Column) -> Column:
     reading after the first value. It only reaches the seal, as second element, if the text is
     exactly one value. That finds trailing content without a second parse.
 
-    Read the values with :mod:`sluicegate.functions.coercion`, which restores the marked numbers.
-    The parser refuses nesting deeper than 1,000 levels and keys of more than 50,000 characters.
+    Only a refused text that may have been too deep, or had too long a key, is rewritten and parsed
+    again. Read the values with :mod:`sluicegate.functions.coercion`, which restores what is marked.
     """
-    seal = F.xxhash64(text).cast("string")
-    marked = _with_numbers_marked(text)
-    return F.try_parse_json(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]")))
+
+    def sealed(json: Column) -> Column:
+        return F.concat(F.lit("["), json, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+
+    rewritten = let(within_limits(sealed(text)), _with_numbers_marked)
+    again = F.try_variant_get(F.try_parse_json(rewritten), "$[0]", "variant")
+    first = F.try_parse_json(sealed(_with_numbers_marked(text)))
+    return F.coalesce(first, F.when(may_exceed_limits(text), again))
 
 
 def seal_intact(sealed: Column, text: Column) -> Column:

@@ -13,13 +13,13 @@ from pyspark.sql.types import StructType
 
 from sluicegate.functions import coercion
 from sluicegate.functions.content import content_size, content_text
+from sluicegate.functions.json_limits import is_own_key, whole_key, without_marks
 from sluicegate.functions.json_text import (
     ARRAY_ELEMENTS,
     OBJECT_FIELDS,
     parse_sealed,
     seal_intact,
     unseal,
-    without_marks,
 )
 from sluicegate.operators.screening import with_reason_column, with_screen_reason
 from sluicegate.operators.steps import Steps, apply_steps, evaluated_once
@@ -60,6 +60,7 @@ def parse_records(messages: DataFrame) -> DataFrame:
     """Add ``json_fields``, the top-level values of each object by key, and set ``reason``.
 
     ``json_fields`` is null where the message already has a reason, is malformed or is no object.
+    Pass it through ``with_whole_keys`` before listing its keys, as a very long one has stand-ins.
     """
     steps = ({"json_fields": _object_fields()}, {"reason": _reason_unless_object()})
     records = apply_steps(with_reason_column(messages), _parse_steps() + steps)
@@ -121,7 +122,8 @@ def _schema_steps(schema_json: str, reject_unknown: bool) -> Steps:
         missing[field.name] = coercion.lacks_required(value, field.dataType, field.nullable)
     # The lambda also keeps Spark from fusing the conversions with the parse. Together they make a
     # method too long for the JVM to compile, which runs at half the speed.
-    unknown = F.filter(F.map_keys(fields), lambda key: ~key.isin(schema.names))
+    unknown = F.filter(F.map_keys(fields), lambda key: ~key.isin(schema.names) & is_own_key(key))
+    unknown = F.transform(unknown, lambda key: whole_key(fields, key))
 
     causes = {Reason.TYPE_MISMATCH: "_mismatched", Reason.MISSING_REQUIRED: "_missing"}
     if reject_unknown:

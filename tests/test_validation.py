@@ -123,6 +123,52 @@ def test_a_long_number_does_not_make_broken_json_sound(spark):
     assert findings(spark, "a string", contents) == [("malformed_json", [])] * len(contents)
 
 
+def nested(value, levels=1100):
+    return '{"k":[' * (levels // 2) + value + "]}" * (levels // 2)
+
+
+def test_values_of_any_depth_and_keys_of_any_length_land_unchanged(spark):
+    key = "k😀\\n" * 20_000
+    values = [
+        nested('"a \\" ]} \\\\",1e400,{"b":null},[]'),
+        "[" * 50_000 + "]" * 50_000,
+        f'{{"{key}":[1,{{"{key}":2}}]}}',
+        nested(f'{{"{key}":1,"{key}2":2}}'),
+    ]
+    contents = [f'{{"payload": {value}, "event_time": 0}}' for value in values]
+    contents.append(f'{{"payload":{nested(" 1 ,\n 2")},"event_time":0}}')
+    rows = to_rows(texts(spark, contents), SECURITY_EVENTS).where("event_time is not null")
+    expected = [(value,) for value in [*values, nested("1,2")]]
+    assert_same_rows(rows_of(rows.select("payload")), expected)
+    split = explode_arrays(texts(spark, [f"[{values[0]},{values[2]}]"]))
+    assert_same_rows(rows_of(split.select("content")), [(values[0],), (values[2],)])
+
+
+def test_a_long_key_is_a_key_like_any_other(spark):
+    key = "k" * 60_000
+    contents = [f'{{"{key}":1}}', f'{{"{key}":1,"\\u006b{key[1:]}":2}}', f'{{"v":{nested("1")}}}']
+    assert findings(spark, "v variant", contents) == [
+        ("unknown_field", [key]),
+        ("malformed_json", []),
+        ("type_mismatch", ["v"]),
+    ]
+    maps = texts(spark, [f'{{"m":{{"{key}":1,"b":2}}}}'])
+    assert to_rows(maps, StructType.fromDDL("m map<string,int>")).first().m == {key: 1, "b": 2}
+
+
+@FEW_LARGE_EXAMPLES
+@given(st.lists(damaged_records(), min_size=30, max_size=60))
+def test_depth_does_not_change_the_verdict_on_damaged_records(spark, contents):
+    inner = [content.decode(errors="replace") for content in contents]
+    inner += ["1 2", "1[]", "[]1", "{[]:1}", '{"a":1,"a":2}', "[}", "]", "[", '"', "1,", "01"]
+    depths = (252, 254, 1100)
+    deep = [f"[{nested(text, levels)},{nested('0')}]" for text in inner for levels in depths]
+    checked = json_wellformed(texts(spark, deep)).orderBy("record_id")
+    shallow = [judge(f'{{"payload":{nested(text, 4)}}}'.encode()) for text in inner]
+    verdicts = [row.wellformed for row in checked.select("wellformed").collect()]
+    assert verdicts == [verdict.reason is None for verdict in shallow for _ in depths]
+
+
 def test_required_values_are_enforced_at_any_depth(spark):
     owner = StructType([StructField("id", LongType(), nullable=False)])
     schema = StructType(
@@ -175,6 +221,9 @@ def test_validation_parses_once_without_a_shuffle_or_python(spark, awkward_dir,
     messages = spark.read.parquet(f"{awkward_dir}/messages.parquet")
     rows = to_rows(messages, SECURITY_EVENTS, IngestSettings(**options)).filter("severity = 'low'")
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("parseJson") == 1
+    # The second mention is the other branch of a coalesce, which only refused rows reach.
+    (parsing,) = [line for line in plan.splitlines() if "parseJson" in line]
+    assert parsing.count("parseJson") == 2
+    assert parsing.index("coalesce(") < parsing.index("parseJson")
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<content:binary>" in plan
