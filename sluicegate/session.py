@@ -32,6 +32,13 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On a local disk, the default manager starts several processes for each file of a checkpoint.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -39,7 +46,8 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     builder = SparkSession.builder.appName("sluicegate")
     if master:
         builder = builder.master(master)
-    return builder.config(map=SESSION_DEFAULTS | (config or {})).getOrCreate()
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    return builder.config(map=SESSION_DEFAULTS | local | (config or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -28,6 +28,7 @@ COMMIT_ID_FORM = "[A-Za-z0-9][A-Za-z0-9_.-]*"
 _EARLIER_COMMITS = "_earlier_commits"
 # Holds the name of the folder that a rewritten table took the place of.
 _FORMER = "_former"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Table(Protocol):
@@ -172,7 +173,9 @@ class FolderTable:
         if commit_id and self.has_commit(commit_id):
             return
         staged = f"{self.path}/_staging/{new_commit_id()}"
-        conform(rows, schema).write.partitionBy(partition_by).parquet(staged)
+        # The rename says that the write is complete, so a marker file would only cost time.
+        writer = conform(rows, schema).write.option(_SUCCESS_MARKER, "false")
+        writer.partitionBy(partition_by).parquet(staged)
         self.publish(staged, commit_id or new_commit_id())
 
     def publish(self, staged: str, commit_id: str) -> None:
