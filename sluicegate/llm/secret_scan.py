@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluicegate.functions.arrays import let
 from sluicegate.llm.frames import texts_of
 from sluicegate.session import materialize
 
@@ -110,8 +111,8 @@ def randomness_p_value(token: Column) -> Column:
         tests = [
             _symbol_uniformity(token, alphabet, n, k),
             _class_uniformity(token, classes, n, k),
-            _let(values, lambda v: _runs(v, n, k)),
-            _let(values, lambda v: _serial_correlation(v, n, k)),
+            let(values, lambda v: _runs(v, n, k)),
+            let(values, lambda v: _serial_correlation(v, n, k)),
         ]
         return F.when(classes.isNotNull(), F.least(F.lit(1.0), len(tests) * F.least(*tests)))
 
@@ -119,12 +120,7 @@ def randomness_p_value(token: Column) -> Column:
         F.when(F.translate(token, "".join(classes), "") == "", F.lit(list(classes)))
         for classes in ENCODINGS.values()
     )
-    return _let(F.coalesce(*fitting), battery)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body's lambdas use it."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.coalesce(*fitting), battery)
 
 
 def _total(values: Column) -> Column:
@@ -150,7 +146,7 @@ def _running_totals(values: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(items), F.lit(_SCAN_BLOCK))
         return F.transform(firsts, lambda first: F.slice(items, first, _SCAN_BLOCK))
 
-    return _let(_let(values, blocks_of), by_blocks)
+    return let(let(values, blocks_of), by_blocks)
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -174,7 +170,7 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
         )
         return F.when(F.size(wholes) > 0, spans).otherwise(F.array())
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
 def _spans(matches: Column, kind: str, shortest: int = 1) -> Column:
@@ -217,7 +213,7 @@ def _normal_tail(z: Column) -> Column:
         upper = F.exp(-x * x / 2) / (2.506628 * (0.661 * F.abs(x) + 0.339 * F.sqrt(x * x + 5.51)))
         return F.when(x >= 0, upper).otherwise(1 - upper)
 
-    return _let(z, tail)
+    return let(z, tail)
 
 
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
