@@ -22,8 +22,10 @@ INDEX_CHARS = 1 << 20
 
 _SCAN_CHARS = 1 << 17
 _SLOT_BITS = 22
+_HITS_AT_ONCE = 1 << 22
 _ALIGNMENTS_AT_ONCE = 1 << 14
 _LEAKS = "doc_id long, item_id long, start long, end long, edits long"
+_SUMMARY = {"start": "min", "end": "max", "edits": "min"}
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,11 @@ def decontaminate(
     return without_ids(docs, leaking)
 
 
+def _per_item(leaks: pa.Table) -> pa.Table:
+    summed = leaks.group_by(["row", "item"], use_threads=False).aggregate(list(_SUMMARY.items()))
+    return summed.rename_columns({f"{name}_{how}": name for name, how in _SUMMARY.items()})
+
+
 class _PassageIndex:
     """The passages of some benchmark items, and a hash table from q-gram to passage and place."""
 
@@ -155,40 +162,49 @@ class _PassageIndex:
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         # No alignment can afford to cross the gap between two documents.
         text = FoldedText(strings_of(batch["text"]), gap=self._slack + 1)
-        matches = [np.zeros((4, 0), dtype=np.int64)]
+        found = [self._located(text, np.zeros((4, 0), dtype=np.int64))]
         for first in range(0, len(text.codes), _SCAN_CHARS):
-            passages, diagonals = self._bands(text.codes[first : first + _SCAN_CHARS + self._reach])
-            for at in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
-                some = slice(at, at + _ALIGNMENTS_AT_ONCE)
-                matches.append(self._align(text.codes, passages[some], diagonals[some] + first))
-        passages, starts, ends, edits = np.concatenate(matches, axis=1)
-        owners = text.owners((starts + ends) // 2)
-        leaks = pa.table(
-            {
-                "row": owners,
-                "item": self._items[passages],
-                "start": text.offsets(starts, owners),
-                "end": text.offsets(ends, owners),
-                "edits": edits,
-            }
-        )
-        summary = [("start", "min"), ("end", "max"), ("edits", "min")]
-        leaks = leaks.group_by(["row", "item"], use_threads=False).aggregate(summary)
-        columns = {name: leaks[f"{name}_{how}"].combine_chunks() for name, how in summary}
+            stretch = text.codes[first : first + _SCAN_CHARS + self._reach]
+            for passages, diagonals in self._bands(stretch, first):
+                for at in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
+                    some = slice(at, at + _ALIGNMENTS_AT_ONCE)
+                    matches = self._align(text.codes, passages[some], diagonals[some])
+                    found.append(self._located(text, matches))
+        leaks = _per_item(pa.concat_tables(found))
+        columns = {name: leaks[name].combine_chunks() for name in _SUMMARY}
         doc_ids = batch["doc_id"].take(leaks["row"].combine_chunks())
         item_ids = self._item_ids.take(leaks["item"].combine_chunks())
         return pa.record_batch({"doc_id": doc_ids, "item_id": item_ids} | columns)
 
-    def _bands(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _located(self, text: FoldedText, matches: np.ndarray) -> pa.Table:
+        """The matches of ``_align`` as one row per text and item."""
+        passages, starts, ends, edits = matches
+        owners = text.owners((starts + ends) // 2)
+        leaks = {
+            "row": owners,
+            "item": self._items[passages],
+            "start": text.offsets(starts, owners),
+            "end": text.offsets(ends, owners),
+            "edits": edits,
+        }
+        return _per_item(pa.table(leaks))
+
+    def _bands(self, codes: np.ndarray, first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passage and lowest diagonal of each band that holds enough q-gram hits.
 
         A band begins at every diagonal with a hit, so bands overlap and no alignment straddles
-        them.
+        them. ``codes`` begin at the place ``first``. Repetitive text, where every place hits many
+        passages, is searched in overlapping halves until its hits fit in memory.
         """
         slots = self._slots(codes)
         places = np.flatnonzero(self._filled.take(slots))
         slots = slots[places]
         sizes = self._sizes[slots]
+        if sizes.sum() > _HITS_AT_ONCE and len(codes) > 2 * self._reach:
+            half = (len(codes) - self._reach) // 2
+            yield from self._bands(codes[: half + self._reach], first)
+            yield from self._bands(codes[half:], first + half)
+            return
         hits = self._entries[ranges(self._firsts[slots], sizes)] + np.repeat(places, sizes)
         hits.sort()
         firsts = np.flatnonzero(runs(hits))
@@ -196,7 +212,7 @@ class _PassageIndex:
         lasts = firsts + self._needed[passages] - 1
         widths = hits[np.minimum(lasts, len(hits) - 1)] - hits[firsts]
         enough = (lasts < len(hits)) & (widths <= self._budgets[passages])
-        return passages[enough], (hits[firsts[enough]] & 0xFFFFFFFF) - self._reach
+        yield passages[enough], (hits[firsts[enough]] & 0xFFFFFFFF) - self._reach + first
 
     def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Passage, start, end and edits of the bands whose edit distance is within the budget."""

@@ -3,6 +3,8 @@ import re
 
 import numpy as np
 
+import pyarrow as pa
+
 from sluicegate.llm import decontamination
 from sluicegate.llm.decontamination import Matching, contamination_report, decontaminate, find_leaks
 from tests.llm.corpus import documents, odd_rows, prose
@@ -84,3 +86,20 @@ def test_empty_tables(spark):
     assert decontaminate(
         documents(spark, odd_rows()), benchmark(spark, [])
     ).count() == len(odd_rows())
+
+
+def test_repetitive_text_is_searched_in_pieces_with_the_same_result(monkeypatch):
+    items = [(1, "ha " * 60), (2, prose("item", 40))]
+    texts = ["ha " * 400, f"{prose('a', 90)} {items[1][1]} {'ha ' * 30}", prose("b", 200), None]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    index = decontamination._PassageIndex(items, decontamination.Matching())
+
+    def leaks():
+        return sorted(zip(*index.search(batch).to_pydict().values()))
+
+    at_once = leaks()
+    assert [leak[:2] for leak in at_once] == [(0, 1), (1, 1), (1, 2)]
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
+    for whole, pieced in zip(at_once, leaks(), strict=True):
+        assert (whole[:2], whole[4]) == (pieced[:2], pieced[4])
+        assert abs(whole[2] - pieced[2]) <= 6 and abs(whole[3] - pieced[3]) <= 6
