@@ -4,6 +4,9 @@ Random projections give each vector a first list of neighbours. Each pass then c
 neighbours of a vector with each other, and keeps the best. A list that is full of links is doubled.
 When no new link turns up, a sample is searched by brute force; if too many of its links are
 missing, the search goes on from fresh projections.
+
+A huge family of near copies would fill its lists with all its pairs, so such crowds are set apart
+first and their links counted.
 """
 
 import math
@@ -19,12 +22,13 @@ from pyspark.sql import functions as F
 
 from sluicegate.llm.batches import rows_of
 from sluicegate.llm.components import connected_components
+from sluicegate.llm.crowds import NO_CROWD, crowd_links, with_crowds
 from sluicegate.llm.frames import attach
+from sluicegate.llm.vectors import rows_by_group, signatures, unit_rows
 from sluicegate.session import Workspace, materialize, task_count
 
 _LEAF = 128
 _TILE = 512
-_SIGNATURE_BITS = 62
 _PROPOSALS = 2
 _EDGES = "src long, dst long, cosine double"
 
@@ -39,6 +43,8 @@ class Descent:
         audit_size: The most vectors that the audit searches by brute force.
         target_recall: The mean share of their links that must have been found.
         attempts: How often the search may start from new projections to get there.
+        max_crowds: The most families of near copies whose links are counted without listing them.
+            Smaller ones go through the search like all other vectors.
     """
 
     neighbours: int = 8
@@ -46,6 +52,7 @@ class Descent:
     audit_size: int = 512
     target_recall: float = 0.98
     attempts: int = 4
+    max_crowds: int = 1024
     seed: int = 0
 
 
@@ -56,7 +63,7 @@ def near_duplicate_vectors(
 
     Only vectors with the same label and length are compared, in double precision. Equal vectors are
     searched as one, so any number of copies costs nothing. No link is below the threshold; some
-    above it may be missed, which ``audited_recall`` estimates.
+    above it may be missed, which ``audited_recall`` estimates. None is missed that touches a crowd.
 
     Returns one row per id: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable), ``kept`` and ``audited_recall``. A row links with
@@ -71,11 +78,16 @@ def near_duplicate_vectors(
         nodes = rows.where(F.col("group").isNotNull()).groupBy("group", "embedding")
         nodes = nodes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         nodes = materialize(nodes, "nodes")
-        links, recall = _search(nodes, threshold, descent)
-
-        components = connected_components(links.toDF("a", "b").where("a < b"))
-        linked = links.join(nodes.select(F.col("node").alias("dst"), "copies"), "dst")
-        linked = linked.groupBy(F.col("src").alias("node")).agg(F.sum("copies").alias("linked"))
+        placed = with_crowds(nodes, threshold, descent.max_crowds, descent.seed)
+        placed = materialize(placed, "placed-nodes")
+        scattered = placed.where(F.col("crowd") == NO_CROWD).select(nodes.columns)
+        links, recall = _search(scattered, threshold, descent)
+
+        listed = links.join(nodes.select(F.col("node").alias("dst"), "copies"), "dst")
+        listed = listed.selectExpr("src AS node", "copies AS linked", "dst AS partner")
+        partners = materialize(listed.unionByName(crowd_links(placed, threshold)), "partners")
+        components = connected_components(partners.selectExpr("node AS a", "partner AS b"))
+        linked = partners.groupBy("node").agg(F.sum("linked").alias("linked"))
         classes = nodes.join(linked, "node", "left").join(components, "node", "left")
         component = F.coalesce("component", "node", "vec_id")
         result = rows.join(classes, ["group", "embedding"], "left").select(
@@ -131,30 +143,12 @@ def _table_count(group_size: int, threshold: float) -> int:
     return max(4, math.ceil(math.log(0.005) / math.log(1 - together)))
 
 
-def _unit(vectors: list[pa.ListScalar]) -> np.ndarray:
-    matrix = np.array([vector.values.to_numpy() for vector in vectors], dtype=np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _projection_leaves(nodes: DataFrame, n_tables: int, seed: int) -> DataFrame:
     """The vectors once per table, sorted by their sides of its random hyperplanes.
 
     Neighbours in that order share a branch of a projection tree that is as deep as the data needs.
     """
-
-    def signatures(embeddings: pa.Array) -> pa.Array:
-        signed = np.zeros((len(embeddings), n_tables), dtype=np.int64)
-        lengths = embeddings.value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            units, random = _unit(list(embeddings.take(rows))), np.random.default_rng(seed)
-            for table in range(n_tables):
-                sides = units @ random.standard_normal((length, _SIGNATURE_BITS)) > 0
-                signed[rows, table] = sides @ (1 << np.arange(_SIGNATURE_BITS))
-        return pa.ListArray.from_arrays(np.arange(0, signed.size + 1, n_tables), signed.ravel())
-
-    signed = nodes.withColumn("signatures", F.arrow_udf(signatures, "array<long>")("embedding"))
+    signed = nodes.withColumn("signatures", signatures(F.col("embedding"), n_tables, seed))
     seats = signed.select("*", F.posexplode("signatures").alias("table", "signature")).select(
         F.concat_ws(":", "table", "group").alias("tile"),
         "signature",
@@ -194,7 +188,7 @@ def _compare(tiles: DataFrame, most: int, threshold: float) -> DataFrame:
 
     def edges_of(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         nodes = np.array([row["node"].as_py() for row in rows])
-        units = _unit([row["embedding"] for row in rows])
+        units = unit_rows([row["embedding"] for row in rows])
         cosines = units @ units.T
         np.fill_diagonal(cosines, -np.inf)
         chosen = cosines >= threshold
@@ -244,16 +238,16 @@ def _audit(nodes: DataFrame, links: DataFrame, threshold: float, size: int, seed
     queries = {}
     for group, rows in groupby(rows_of(sample.sort_by("group").to_batches()), lambda r: r["group"]):
         ids, vectors = zip(*((row["node"].as_py(), row["embedding"]) for row in rows))
-        queries[group.as_py()] = np.array(ids), _unit(vectors)
+        queries[group.as_py()] = np.array(ids), unit_rows(vectors)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch["group"].dictionary_encode()
-            for number, group in enumerate(groups.dictionary.to_pylist()):
+            for group, numbers in rows_by_group(batch):
                 if group in queries:
-                    rows = batch.take(np.flatnonzero(groups.indices.to_numpy() == number))
+                    rows = batch.take(numbers)
                     ids, units = queries[group]
-                    query, row = np.nonzero(units @ _unit(list(rows["embedding"])).T >= threshold)
+                    cosines = units @ unit_rows(list(rows["embedding"])).T
+                    query, row = np.nonzero(cosines >= threshold)
                     yield pa.record_batch({"src": ids[query], "dst": rows["node"].take(row)})
 
     true = nodes.mapInArrow(search, "src long, dst long").where("src != dst")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sluicegate.llm import embedding_dedup
+from sluicegate.llm import crowds, embedding_dedup
 from sluicegate.llm.embedding_dedup import Descent, near_duplicate_vectors
 from tests.llm.corpus import smallest_reachable
 from tests.support import assert_same_rows, rows_of
@@ -26,15 +26,46 @@ def rows():
     return list(zip(chance.permutation(len(labels)).tolist(), everything.tolist(), labels))
 
 
-def test_links_equal_brute_force(spark, rows):
+def brute_force(rows):
     ids, matrix, labels = map(np.array, zip(*rows))
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & (ids[:, None] != ids)
     component = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    expected = [
+    return [
         (i, n, component[i], i == component[i], 1.0) for i, n in zip(ids.tolist(), linked.sum(1))
     ]
-    assert_same_rows(rows_of(near_duplicate_vectors(vectors(spark, rows))), expected)
+
+
+@pytest.mark.parametrize("descent", [Descent(), Descent(max_crowds=0)], ids=["crowds", "lists"])
+def test_links_equal_brute_force(spark, rows, descent):
+    found = near_duplicate_vectors(vectors(spark, rows), descent=descent)
+    assert_same_rows(rows_of(found), brute_force(rows))
+
+
+def test_crowds_that_partly_link_with_each_other_and_with_a_rim(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "_TILE", 50)
+    chance = np.random.default_rng(1)
+    axes = np.eye(32)
+
+    def family(angle, size, spread):
+        centre = np.cos(angle) * axes[0] + np.sin(angle) * axes[1]
+        return centre + spread * chance.standard_normal((size, 32)) / np.sqrt(32)
+
+    first, second, rim = family(0, 200, 0.02), family(0.2, 150, 0.02), family(0, 120, 0.16)
+    everything = np.vstack([first, second, family(1, 400, 0.1), rim, first[:5], rim[:5], first])
+    labels = [int(n >= len(everything) - len(first)) for n in range(len(everything))]
+    rows = list(zip(chance.permutation(len(labels)).tolist(), everything.tolist(), labels))
+    assert_same_rows(rows_of(near_duplicate_vectors(vectors(spark, rows))), brute_force(rows))
+
+
+def test_the_links_of_a_crowd_take_one_row_per_member(spark):
+    family = 1 + 0.03 * np.random.default_rng(2).standard_normal((5000, 32))
+    nodes = spark.createDataFrame(
+        [("32:0", vector, n, 1) for n, vector in enumerate(family.tolist())],
+        "group string, embedding array<double>, node long, copies long",
+    )
+    counted = crowds.crowd_links(crowds.with_crowds(nodes, 0.98, max_crowds=8, seed=0), 0.98)
+    assert_same_rows(rows_of(counted), [(n, 4999, 0) for n in range(5000)])
 
 
 def test_audit_notices_a_search_that_misses_links(spark, rows, monkeypatch):
