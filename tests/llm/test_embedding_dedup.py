@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from sluicegate.llm import crowds, embedding_dedup
 from sluicegate.llm.embedding_dedup import Descent, near_duplicate_vectors
+from sluicegate.llm.queries import group_similar_embeddings, read_table
 from tests.llm.corpus import smallest_reachable
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, sample_dir
 
 
 def vectors(spark, rows):
@@ -42,6 +43,13 @@ def test_links_equal_brute_force(spark, rows, descent):
     assert_same_rows(rows_of(found), brute_force(rows))
 
 
+def test_the_sample_table_equals_brute_force(spark):
+    folder = sample_dir("sf0.01")
+    table = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    found = group_similar_embeddings(spark, folder)
+    assert_same_rows(rows_of(found), brute_force(table.collect()))
+
+
 def test_crowds_that_partly_link_with_each_other_and_with_a_rim(spark, monkeypatch):
     monkeypatch.setattr(crowds, "_TILE", 50)
     chance = np.random.default_rng(1)
