@@ -1,7 +1,8 @@
 """A linear model of character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ BROADCAST_LABELS = 1_000_000
 _GRAM_LENGTHS = range(4, 8)
 _SLOT_BITS = 22
 _SLICE_BYTES = 1 << 18
-_FITTING_STEPS = 30
+_STEP_LENGTHS = 2.0 ** np.arange(-40, 4.5, 0.5)
+# A row whose predicted label has less variance than this adds next to no curvature.
+_IN_DOUBT = 1e-4
 # The G statistic that about one in 16,000 slots reaches by chance.
 _SIGNIFICANT = 16.0
 
@@ -46,17 +49,18 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_features: int = 1024,
+    *,
     max_fit_rows: int = 30_000,
     penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     Features are the presence of hashed n-grams of 4 to 7 characters, regardless of case and
-    punctuation. Their naive Bayes log-count ratios come from all labelled documents. Of the n-grams
-    that are significantly more common in toxic texts, the ``max_features`` strongest are kept, so
-    that no amount of harmless text can hide abuse. A logistic regression with the L2 ``penalty`` is
-    fitted on the scaled features of a seeded sample of at most ``max_fit_rows`` documents.
+    punctuation. Their naive Bayes log-count ratios come from all labelled documents. Every n-gram
+    that is significantly more common in toxic texts is kept, so that the abuse of a large language
+    cannot crowd out that of a small one. No other is, so that no amount of harmless text can hide
+    abuse. A logistic regression with the L2 ``penalty`` is fitted on the scaled features of a
+    seeded sample of at most ``max_fit_rows`` documents.
 
     Null ids and null labels teach nothing, and an id with both labels is toxic. A null text is
     empty; copies of a text count once, by their majority; other columns are ignored. Without
@@ -75,7 +79,7 @@ def train_toxicity(
         n, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         if not n:
             return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), -np.inf)
-        slots, ratios = _log_count_ratios(examples, n_toxic, n - n_toxic, max_features)
+        slots, ratios = _log_count_ratios(examples, n_toxic, n - n_toxic)
         present, toxic = _sample(examples, slots, n, max_fit_rows)
     weights, bias = _fit(present, toxic, ratios, penalty)
     return ToxicityModel(slots, weights * ratios, bias)
@@ -134,11 +138,11 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _log_count_ratios(
-    examples: DataFrame, n_toxic: int, n_clean: int, max_features: int
+    examples: DataFrame, n_toxic: int, n_clean: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling slots, and the log of how much likelier a toxic text is to have each."""
-    partial = examples.mapInArrow(_count_slots, "slot long, toxic int, clean int")
-    counts = partial.groupBy("slot").agg(
+    """All telling slots, and the log of how much likelier a toxic text is to have each."""
+    per_task = examples.mapInArrow(_count_slots, "slot long, toxic int, clean int")
+    counts = per_task.groupBy("slot").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -154,56 +158,84 @@ def _log_count_ratios(
     ratio = F.log((toxic + 1) / (n_toxic + 2)) - F.log((clean + 1) / (n_clean + 2))
     rated = counts.select("slot", ratio.alias("ratio"), strength.alias("strength"))
     telling = rated.where((F.col("ratio") > 0) & (F.col("strength") >= _SIGNIFICANT))
-    kept = telling.orderBy(F.desc("strength"), "slot").limit(max_features).toArrow()
+    kept = telling.select("slot", "ratio").toArrow().sort_by("slot")
     return kept["slot"].to_numpy(), kept["ratio"].to_numpy()
 
 
 def _sample(
     examples: DataFrame, slots: np.ndarray, n: int, max_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features, one bit each, and the labels of a seeded sample of at most ``max_rows``."""
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each row's features, as places in ``slots``, and the labels of a seeded sample."""
+    width = np.min_scalar_type(len(slots)).name
 
-    def as_bits(texts: pa.Array) -> pa.Array:
-        present = np.zeros((len(texts), len(slots)), dtype=bool)
+    def as_places(texts: pa.Array) -> pa.Array:
+        packed = [b""] * len(texts)
         for rows, features in _features(texts, slots):
-            present[rows, features] = True
-        return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
+            firsts = np.flatnonzero(runs(rows))
+            for row, places in zip(rows[firsts], np.split(features.astype(width), firsts[1:])):
+                packed[row] = places.tobytes()
+        return pa.array(packed, pa.binary())
 
     drawn = examples.where(F.pmod("draw", F.lit(n)) < max_rows)
-    drawn = drawn.select("draw", "toxic", F.arrow_udf(as_bits, "binary")("text").alias("bits"))
-    rows = drawn.orderBy("draw").limit(max_rows).toArrow()
-    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), dtype=np.uint8)
-    present = np.unpackbits(bits.reshape(len(rows), (len(slots) + 7) // 8), axis=1)
-    return present[:, : len(slots)], rows["toxic"].to_numpy().astype(np.float64)
+    # The end of the sample is found first, so that no single task holds all its features.
+    last = drawn.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
+    places = F.arrow_udf(as_places, "binary")("text").alias("places")
+    rows = drawn.where(F.col("draw") <= F.lit(last)).select("draw", "toxic", places).toArrow()
+    present = [np.frombuffer(packed.as_buffer(), dtype=width) for packed in rows["places"]]
+    order = np.argsort(rows["draw"].to_numpy())
+    return [present[row] for row in order], rows["toxic"].to_numpy().astype(np.float64)[order]
 
 
 def _fit(
-    present: np.ndarray, toxic: np.ndarray, ratios: np.ndarray, penalty: float
+    present: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Logistic regression by Newton's method with step halving. The bias is hardly penalised."""
+    """Sparse logistic regression by Newton's method. The bias is hardly penalised.
+
+    The curvature is never held as a matrix, and comes from the rows still in doubt. It only steers
+    the steps: the loss and its slope cover all rows, and so does the optimum.
+    """
     penalties = np.append(np.full(len(ratios), penalty), 0.1)
-    chunks = [slice(start, start + 4096) for start in range(0, len(toxic), 4096)]
-
-    def scaled(rows: slice) -> np.ndarray:
-        return np.column_stack([present[rows] * ratios, np.ones(len(toxic[rows]))])
-
-    def loss(weights: np.ndarray) -> float:
-        margins = ((2 * toxic[rows] - 1) * (scaled(rows) @ weights) for rows in chunks)
-        return sum(np.logaddexp(0, -m).sum() for m in margins) + penalties @ weights**2 / 2
-
-    weights = np.zeros(len(penalties))
-    for _ in range(_FITTING_STEPS):
-        slope, curvature = penalties * weights, np.diag(penalties)
-        for rows in chunks:
-            features = scaled(rows)
-            chance = _sigmoid(features @ weights)
-            slope += features.T @ (chance - toxic[rows])
-            features *= np.sqrt(chance * (1 - chance))[:, None]
-            curvature += features.T @ features
-        step, before = np.linalg.solve(curvature, slope), loss(weights)
-        if slope @ step < 1e-3:
-            break
-        while loss(weights - step) > before:
-            step /= 2
-        weights -= step
-    return weights[:-1], float(weights[-1])
+
+    def odds_of(rows: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+        scaled = weights[:-1] * ratios
+        return np.array([scaled.take(places).sum() for places in rows]) + weights[-1]
+
+    def per_feature(rows: list[np.ndarray], values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(ratios))
+        for places, value in zip(rows, values.tolist()):
+            np.add.at(sums, places, value)
+        return np.append(sums * ratios, values.sum())
+
+    def curvature(rows: list[np.ndarray], variances: np.ndarray, way: np.ndarray) -> np.ndarray:
+        return penalties * way + per_feature(rows, variances * odds_of(rows, way))
+
+    def loss(weights: np.ndarray, odds: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * toxic) * odds).sum() + penalties @ weights**2 / 2
+
+    weights, odds = np.zeros(len(penalties)), np.zeros(len(toxic))
+    while True:
+        chance = _sigmoid(odds)
+        slope = penalties * weights + per_feature(present, chance - toxic)
+        variances = chance * (1 - chance)
+        doubted = np.flatnonzero(variances > _IN_DOUBT)
+        rows = [present[row] for row in doubted]
+        step = _solve(partial(curvature, rows, variances[doubted]), slope)
+        if not slope @ step >= 1e-3:
+            return weights[:-1], float(weights[-1])
+        shift = odds_of(present, step)
+        losses = [loss(weights - length * step, odds - length * shift) for length in _STEP_LENGTHS]
+        best = _STEP_LENGTHS[np.argmin(losses)]
+        weights, odds = weights - best * step, odds - best * shift
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The ``x`` for which ``times(x)`` is within a tenth of ``target``, by conjugate gradients."""
+    x, rest, way = np.zeros(len(target)), target, target
+    error = at_first = rest @ rest
+    while error > at_first / 100:
+        image = times(way)
+        length = error / (way @ image)
+        x, rest = x + length * way, rest - length * image
+        error, before = rest @ rest, error
+        way = rest + error / before * way
+    return x

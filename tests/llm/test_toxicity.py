@@ -1,6 +1,7 @@
 """The insults here are made up for the test."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 
@@ -59,3 +60,38 @@ def test_held_out_accuracy(spark):
     toxic, clean = judged[judged[:, 0] == 1], judged[judged[:, 0] == 0]
     assert (toxic[:, 1, None] > clean[:, 1]).mean() > 0.95
     assert toxic[:, 2].mean() > 0.85 and clean[:, 2].mean() < 0.02
+
+
+def test_abuse_in_a_large_language_does_not_crowd_out_a_small_one(spark):
+    common, rare = prose("abuse", 300, vocabulary=10**6), "щурогон"
+    rows = [(n, f"{prose(n, 20)} {common}") for n in range(60)]
+    rows += [(n, f"{prose(n, 20)} {rare}") for n in range(60, 72)]
+    rows += [(n, prose(n, 20)) for n in range(72, 400)]
+    marks = labels(spark, [(n, int(n < 72)) for n in range(400)])
+    model = train_toxicity(documents(spark, rows), marks)
+    unseen = documents(spark, [(1, common), (2, rare), (3, prose("unseen", 20))])
+    assert rows_of(drop_toxic(unseen, model).select("doc_id")) == [(3,)]
+
+
+def test_recall_in_every_language(spark):
+    tables = Tables(sample_dir("sf0.1"))
+    toxic = {row["doc_id"] for row in tables["labels"] if row["toxic"]}
+    scored = rows_of(classify_toxicity(spark, sample_dir("sf0.1")).select("doc_id", "predicted"))
+    predicted, caught = dict(scored), defaultdict(list)
+    for doc in tables["documents"]:
+        if doc["doc_id"] in toxic:
+            caught[doc["lang"]].append(predicted[doc["doc_id"]])
+    assert len(caught) == 4 and min(map(np.mean, caught.values())) > 0.85
+
+
+def test_the_sparse_fit_reaches_the_optimum():
+    chance = np.random.default_rng(0)
+    present = chance.random((500, 200)) < chance.random((500, 1)) / 4
+    ratios, toxic = chance.uniform(0.1, 6, 200), present[:, :5].any(axis=1).astype(float)
+    weights, bias = toxicity._fit([np.flatnonzero(row) for row in present], toxic, ratios, 3.0)
+    features, penalties = np.column_stack([present * ratios, np.ones(500)]), [3.0] * 200 + [0.1]
+    fitted = np.append(weights, bias)
+    scores = 1 / (1 + np.exp(-features @ fitted))
+    slope = features.T @ (scores - toxic) + penalties * fitted
+    curvature = features.T * (scores * (1 - scores)) @ features + np.diag(penalties)
+    assert slope @ np.linalg.solve(curvature, slope) < 2e-3
