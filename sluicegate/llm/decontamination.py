@@ -3,10 +3,13 @@
 If a passage of ``m`` characters occurs with at most ``k`` edits, at least ``m + 1 - q * (k + 1)``
 of its q-grams occur unchanged, on at most ``k + 1`` neighbouring diagonals. Bands of diagonals with
 that many hits are verified by an alignment inside the band. The filter loses no occurrence.
+
+A passage begins at every character of an item. Neighbouring passages share most of their q-grams,
+so hits are counted for a block of them at once, and each passage of the block is then verified.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from functools import reduce
 
 import numpy as np
@@ -23,7 +26,8 @@ INDEX_CHARS = 1 << 20
 _SCAN_CHARS = 1 << 17
 _SLOT_BITS = 22
 _HITS_AT_ONCE = 1 << 22
-_ALIGNMENTS_AT_ONCE = 1 << 14
+_BLOCK_PASSAGES = 32
+_BANDS_AT_ONCE = 1 << 10
 _LEAKS = "doc_id long, item_id long, start long, end long, edits long"
 _SUMMARY = {"start": "min", "end": "max", "edits": "min"}
 
@@ -32,21 +36,20 @@ _SUMMARY = {"start": "min", "end": "max", "edits": "min"}
 class Matching:
     """What counts as a leak. Case, punctuation and white space never matter.
 
-    An item is cut into passages of ``passage_chars``, one every ``stride`` and one at its end, so
-    any copied stretch of ``passage_chars + stride`` holds a whole one. A shorter item is one
+    Any ``passage_chars`` characters in a row of an item are a passage. A shorter item is one
     passage, unless it has under ``min_chars``, which is too little to tell a leak from chance. A
     passage may have ``edit_rate`` edits per character, as far as that leaves one q-gram whole.
     """
 
     passage_chars: int = 64
-    stride: int = 16
+    _: KW_ONLY
     min_chars: int = 24
     edit_rate: float = 0.1
     q: int = 8
 
     def __post_init__(self) -> None:
-        if not 1 <= self.q <= self.min_chars <= self.passage_chars or self.stride < 1:
-            raise ValueError("Expected 1 <= q <= min_chars <= passage_chars, and a stride")
+        if not 1 <= self.q <= self.min_chars <= self.passage_chars:
+            raise ValueError("Expected 1 <= q <= min_chars <= passage_chars")
         if not 0 <= self.edit_rate <= 0.25:
             raise ValueError("edit_rate must be from 0 to 0.25")
 
@@ -120,36 +123,38 @@ def _per_item(leaks: pa.Table) -> pa.Table:
 
 
 class _PassageIndex:
-    """The passages of some benchmark items, and a hash table from q-gram to passage and place."""
+    """Benchmark items in blocks of passages, and a hash table from q-gram to block and place."""
 
     def __init__(self, items: list[tuple[int | None, str]], matching: Matching):
         self._q = matching.q
         self._item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
         folded = FoldedText((text for _, text in items), gap=1)
-        owners, starts, lengths = [], [], []
+        owners, starts, lengths, counts = [], [], [], []
         for item, (end, taken) in enumerate(zip(np.cumsum(folded.lengths()), folded.lengths())):
             # An item lies between two spaces, before its gap.
             first, size = end - taken + 1, taken - 3
             if size >= matching.min_chars:
                 length = min(size, matching.passage_chars)
-                for offset in [*range(0, size - length, matching.stride), size - length]:
+                n_passages = size - length + 1
+                for offset in range(0, n_passages, _BLOCK_PASSAGES):
                     owners.append(item)
                     starts.append(first + offset)
                     lengths.append(length)
+                    counts.append(min(_BLOCK_PASSAGES, n_passages - offset))
         self._codes = folded.codes
-        self._items, self._starts, self._lengths = (
-            np.array(values, dtype=np.int64) for values in (owners, starts, lengths)
+        self._items, self._starts, self._lengths, self._counts = (
+            np.array(values, dtype=np.int64) for values in (owners, starts, lengths, counts)
         )
         self._budgets = np.array([matching.budget(length) for length in lengths], dtype=np.int64)
         self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
         self._slack = matching.budget(matching.passage_chars)
-        self._reach = matching.passage_chars + self._slack
+        self._reach = matching.passage_chars + _BLOCK_PASSAGES + self._slack
 
-        n_grams = self._lengths - self._q + 1
+        n_grams = self._lengths + self._counts - self._q
         slots = self._slots(self._codes)[ranges(self._starts, n_grams)]
-        passages = np.repeat(np.arange(len(n_grams)), n_grams)
-        # Adding a place in the text to an entry gives the passage and the diagonal of that hit.
-        entries = (passages << 32) + self._reach - ranges(np.zeros_like(n_grams), n_grams)
+        blocks = np.repeat(np.arange(len(n_grams)), n_grams)
+        # Adding a place in the text to an entry gives the block and the diagonal of that hit.
+        entries = (blocks << 32) + self._reach - ranges(np.zeros_like(n_grams), n_grams)
         self._entries = entries[np.argsort(slots)]
         self._sizes = np.bincount(slots, minlength=1 << _SLOT_BITS).astype(np.int32)
         self._firsts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
@@ -165,10 +170,10 @@ class _PassageIndex:
         found = [self._located(text, np.zeros((4, 0), dtype=np.int64))]
         for first in range(0, len(text.codes), _SCAN_CHARS):
             stretch = text.codes[first : first + _SCAN_CHARS + self._reach]
-            for passages, diagonals in self._bands(stretch, first):
-                for at in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
-                    some = slice(at, at + _ALIGNMENTS_AT_ONCE)
-                    matches = self._align(text.codes, passages[some], diagonals[some])
+            for blocks, diagonals in self._bands(stretch, first):
+                for at in range(0, len(blocks), _BANDS_AT_ONCE):
+                    some = slice(at, at + _BANDS_AT_ONCE)
+                    matches = self._align(text.codes, blocks[some], diagonals[some])
                     found.append(self._located(text, matches))
         leaks = _per_item(pa.concat_tables(found))
         columns = {name: leaks[name].combine_chunks() for name in _SUMMARY}
@@ -178,11 +183,11 @@ class _PassageIndex:
 
     def _located(self, text: FoldedText, matches: np.ndarray) -> pa.Table:
         """The matches of ``_align`` as one row per text and item."""
-        passages, starts, ends, edits = matches
+        blocks, starts, ends, edits = matches
         owners = text.owners((starts + ends) // 2)
         leaks = {
             "row": owners,
-            "item": self._items[passages],
+            "item": self._items[blocks],
             "start": text.offsets(starts, owners),
             "end": text.offsets(ends, owners),
             "edits": edits,
@@ -190,11 +195,11 @@ class _PassageIndex:
         return _per_item(pa.table(leaks))
 
     def _bands(self, codes: np.ndarray, first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and lowest diagonal of each band that holds enough q-gram hits.
+        """The block and lowest diagonal of each band that holds enough q-gram hits.
 
         A band begins at every diagonal with a hit, so bands overlap and no alignment straddles
         them. ``codes`` begin at the place ``first``. Repetitive text, where every place hits many
-        passages, is searched in overlapping halves until its hits fit in memory.
+        blocks, is searched in overlapping halves until its hits fit in memory.
         """
         slots = self._slots(codes)
         places = np.flatnonzero(self._filled.take(slots))
@@ -208,26 +213,43 @@ class _PassageIndex:
         hits = self._entries[ranges(self._firsts[slots], sizes)] + np.repeat(places, sizes)
         hits.sort()
         firsts = np.flatnonzero(runs(hits))
-        passages = hits[firsts] >> 32
-        lasts = firsts + self._needed[passages] - 1
+        blocks = hits[firsts] >> 32
+        lasts = firsts + self._needed[blocks] - 1
         widths = hits[np.minimum(lasts, len(hits) - 1)] - hits[firsts]
-        enough = (lasts < len(hits)) & (widths <= self._budgets[passages])
-        yield passages[enough], (hits[firsts[enough]] & 0xFFFFFFFF) - self._reach + first
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Passage, start, end and edits of the bands whose edit distance is within the budget."""
-        band = np.arange(2 * self._slack + 1)
-        corners, lengths = diagonals - self._slack, self._lengths[passages]
-        costs = np.zeros((len(passages), len(band)), dtype=np.int64)
-        final = costs.copy()
-        for row in range(lengths.max()):
-            wanted = self._codes.take(self._starts[passages] + row, mode="clip")
-            places = corners[:, None] + row + band
-            differs = (codes.take(places, mode="clip") != wanted[:, None]) | (places < 0)
-            above, costs = costs, costs + differs
-            np.minimum(costs[:, :-1], above[:, 1:] + 1, out=costs[:, :-1])
-            costs = np.minimum.accumulate(costs - band, axis=1) + band
-            final[lengths == row + 1] = costs[lengths == row + 1]
-        edits, ends = final.min(axis=1), corners + lengths + final.argmin(axis=1)
-        within_budget = edits <= self._budgets[passages]
-        return np.stack([passages, ends - lengths, ends, edits])[:, within_budget]
+        enough = (lasts < len(hits)) & (widths <= self._budgets[blocks])
+        yield blocks[enough], (hits[firsts[enough]] & 0xFFFFFFFF) - self._reach + first
+
+    def _align(self, codes: np.ndarray, blocks: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Block, start, end and edits of the blocks' passages that lie in their band within budget.
+
+        Costs never fall from one row to the next, so a passage is given up once it is over budget.
+        """
+
+        def symbols(places: np.ndarray) -> np.ndarray:
+            return codes.take(places, mode="clip") * (places >= 0)
+
+        counts, width = self._counts[blocks], 2 * self._slack + 1
+        starts = ranges(self._starts[blocks], counts)
+        corners, blocks = ranges(diagonals - self._slack, counts), np.repeat(blocks, counts)
+        seen = symbols(corners + np.arange(-1, width - 1)[:, None])
+        costs = np.zeros(seen.shape, dtype=np.min_scalar_type(self._reach + width))
+        last_rows = set((self._lengths[blocks[runs(blocks)]] - 1).tolist())
+        found = [np.zeros((4, 0), dtype=np.int64)]
+        for row in range(max(last_rows) + 1):
+            seen = np.vstack([seen[1:], symbols(corners + (row + width - 1))])
+            above, costs = costs, costs + (seen != self._codes[starts + row])
+            np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+            for step in (1 << bit for bit in range(self._slack.bit_length())):
+                np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
+            if row in last_rows or row % 8 == 7:
+                edits = costs.min(axis=0)
+                alive, whole = edits <= self._budgets[blocks], self._lengths[blocks] == row + 1
+                done, going = np.flatnonzero(alive & whole), np.flatnonzero(alive & ~whole)
+                begins = corners[done] + costs[:, done].argmin(axis=0)
+                found.append(np.stack([blocks[done], begins, begins + row + 1, edits[done]]))
+                if not len(going):
+                    break
+                blocks, starts, corners, seen, costs = (
+                    values.take(going, axis=-1) for values in (blocks, starts, corners, seen, costs)
+                )
+        return np.concatenate(found, axis=1)

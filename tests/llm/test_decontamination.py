@@ -21,22 +21,23 @@ def fold(text):
     return re.sub(r"[\W_]+", " ", (text or "").lower()).strip()
 
 
-def fewest_edits(passage, text):
-    """The edit distance to the best matching part of the text, by the full table."""
+def fewest_edits(passages, text):
+    """The least edit distance of any passage to any part of the text, by the full tables."""
     codes, places = np.array([ord(c) for c in f" {text} "]), np.arange(len(text) + 3)
-    costs = np.zeros(len(places), dtype=int)
-    for row, symbol in enumerate(passage, 1):
-        costs = np.append(row, np.minimum(costs[:-1] + (codes != ord(symbol)), costs[1:] + 1))
-        costs = np.minimum.accumulate(costs - places) + places
+    costs = np.zeros((len(passages), len(places)), dtype=int)
+    for row, symbols in enumerate(np.array([list(map(ord, p)) for p in passages]).T, 1):
+        costs[:, 1:] = np.minimum(costs[:, :-1] + (codes != symbols[:, None]), costs[:, 1:] + 1)
+        costs[:, 0] = row
+        costs = np.minimum.accumulate(costs - places, axis=1) + places
     return int(costs.min())
 
 
 def brute_force(rows, matching):
     for item_id, item in ((item_id, fold(text)) for item_id, text in ITEMS):
         length = min(len(item), matching.passage_chars)
-        starts = [*range(0, len(item) - length, matching.stride), len(item) - length]
+        passages = [item[start : start + length] for start in range(len(item) - length + 1)]
         for doc_id, text in rows if len(item) >= matching.min_chars else []:
-            edits = min(fewest_edits(item[start : start + length], fold(text)) for start in starts)
+            edits = fewest_edits(passages, fold(text))
             if edits <= matching.budget(length):
                 yield doc_id, item_id, edits
 
@@ -64,6 +65,20 @@ def test_leaks_equal_brute_force(spark, monkeypatch):
     assert_same_rows(rows_of(leaks.select("doc_id", "item_id", "edits")), expected)
 
 
+def test_a_passage_is_found_wherever_it_begins_in_its_item(spark):
+    # Made up for the test: letters without spaces, and excerpts with 0, 6 and 7 of them spoilt.
+    item = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxy", k=200))
+    rows, expected = [], []
+    for start in range(len(item) - 63):
+        for edits in (0, 6, 7):
+            excerpt = list(item[start : start + 64])
+            excerpt[7 : 8 * edits : 8] = "z" * edits
+            rows.append((len(rows), "".join(excerpt)))
+            expected += [(rows[-1][0], edits)] * (edits <= 6)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(1, item)]))
+    assert_same_rows(rows_of(leaks.select("doc_id", "edits")), expected)
+
+
 def test_span_of_a_leak_in_other_case_and_spacing(spark):
     before, leak = prose("before", 50_000) + " 😀: ", ITEMS[5][1].upper().replace(" ", ",\n ")
     docs = documents(spark, [(1, f"{before}{leak}. {prose('after', 9)}")])
