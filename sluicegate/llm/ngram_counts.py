@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicegate.llm.batches import hashes_of, ranges, rows_of, runs, sliced, split_words
@@ -29,14 +29,12 @@ BLOCK_BYTES = 6 << 20
 PARTITION_WORDS = 1 << 20
 FAN_OUT = 1024
 
-_BLOCKS = (
-    "block long, n_words long, doc_ids array<long>, lengths binary, hashes binary, words binary"
-)
+_BLOCKS = "block long, n_words long, doc_ids array<{}>, lengths binary, hashes binary, words binary"
 _GRAMS = "part long, block long, keys binary, counts binary"
 _TABLE = "id long, known binary, totals binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit integers, with their bytes of equal rank side by side."""
     planes = values.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T
     return b"".join(_plane(plane.tobytes()) for plane in planes)
@@ -47,7 +45,7 @@ def _plane(data: bytes) -> bytes:
     return len(packed).to_bytes(4, "little") + packed
 
 
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
     data, planes, start = packed.as_py(), [], 0
     while start < len(data):
         end = start + 4 + int.from_bytes(data[start : start + 4], "little")
@@ -57,16 +55,16 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
 
 
 def _pack_sorted(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _unpack_sorted(packed: pa.BinaryScalar) -> np.ndarray:
-    return np.cumsum(_unpack(packed))
+    return np.cumsum(unpack(packed))
 
 
 @dataclass
 class Block:
-    """Whole documents as one array of word hashes, with A to Z in lower case."""
+    """Whole documents as one array of word hashes."""
 
     doc_ids: pa.Array
     lengths: np.ndarray
@@ -74,8 +72,8 @@ class Block:
 
     @classmethod
     def read(cls, rows: pa.RecordBatch | pa.Table, row: int = 0) -> "Block":
-        words = _unpack(rows["hashes"][row])[_unpack(rows["words"][row]).view(np.int64)]
-        return cls(rows["doc_ids"][row].values, _unpack(rows["lengths"][row]).view(np.int64), words)
+        words = unpack(rows["hashes"][row])[unpack(rows["words"][row]).view(np.int64)]
+        return cls(rows["doc_ids"][row].values, unpack(rows["lengths"][row]).view(np.int64), words)
 
     def owners(self) -> np.ndarray:
         """The number of each word's document in the block."""
@@ -120,10 +118,19 @@ BlockCounts = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
 class Corpus:
-    """Documents stored as blocks of words in the shared folder. Null text has no words."""
-
-    def __init__(self, docs: DataFrame):
-        self._blocks = materialize(texts_of(docs).mapInArrow(_to_blocks, _BLOCKS), "word-blocks")
+    """Documents stored as blocks of words in the shared folder. Null text has no words.
+
+    ``identity``, an expression of ``doc_id`` and ``text``, names the documents in place of their
+    id. With ``fold_case``, A to Z are read in lower case.
+    """
+
+    def __init__(self, docs: DataFrame, identity: Column | None = None, fold_case: bool = True):
+        texts = texts_of(docs)
+        if identity is not None:
+            texts = texts.withColumn("doc_id", identity)
+        schema = _BLOCKS.format(texts.schema["doc_id"].dataType.simpleString())
+        blocks = texts.mapInArrow(partial(_to_blocks, fold_case=fold_case), schema)
+        self._blocks = materialize(blocks, "word-blocks")
         self.n_words = self._blocks.agg(F.sum("n_words")).first()[0] or 0
         wanted = max(4 * task_count(docs.sparkSession), self.n_words // PARTITION_WORDS)
         self._partitions = min(wanted, FAN_OUT)
@@ -177,26 +184,26 @@ class Corpus:
             if len(found):
                 found = found.sort_by("part")
                 for lookup, packed in zip(found["lookup"].to_pylist(), found["counts"]):
-                    counts[lookup].append(_unpack(packed).view(np.int64))
+                    counts[lookup].append(unpack(packed).view(np.int64))
             return summarize(Block.read(block), [np.concatenate(parts) for parts in counts])
 
         answers = reduce(DataFrame.unionByName, numbered).groupBy("asked_by")
         return self._blocks.groupBy("block").cogroup(answers).applyInArrow(summarize_block, schema)
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_blocks(batches: Iterator[pa.RecordBatch], fold_case: bool) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() << 32
     for block, batch in enumerate(sliced(batches, BLOCK_BYTES), first_block):
-        words, lengths = split_words(pc.ascii_lower(batch["text"]))
+        words, lengths = split_words(pc.ascii_lower(batch["text"]) if fold_case else batch["text"])
         words = words.dictionary_encode()
         yield pa.record_batch(
             {
                 "block": pa.array([block], pa.int64()),
                 "n_words": pa.array([len(words)], pa.int64()),
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "lengths": [_pack(lengths)],
-                "hashes": [_pack(hashes_of(words.dictionary))],
-                "words": [_pack(words.indices.to_numpy())],
+                "lengths": [pack(lengths)],
+                "hashes": [pack(hashes_of(words.dictionary))],
+                "words": [pack(words.indices.to_numpy())],
             }
         )
 
@@ -210,25 +217,25 @@ def _partitioned(block: int, keys: np.ndarray, counts: np.ndarray, n: int) -> pa
             "part": parts[starts],
             "block": np.full(len(starts), block, dtype=np.int64),
             "keys": pa.array([_pack_sorted(keys[piece]) for piece in pieces], pa.binary()),
-            "counts": pa.array([_pack(counts[piece]) for piece in pieces], pa.binary()),
+            "counts": pa.array([pack(counts[piece]) for piece in pieces], pa.binary()),
         }
     )
 
 
 def _cut_again(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for row in rows_of(batches):
-        keys, counts = _unpack_sorted(row["known"]), _unpack(row["totals"])
+        keys, counts = _unpack_sorted(row["known"]), unpack(row["totals"])
         yield _partitioned(row["id"].as_py(), keys, counts, n)
 
 
 def _with_totals(subtotals: pa.Table, found: pa.Table) -> pa.Table:
-    totals = np.concatenate([_unpack(packed) for packed in found.sort_by("part")["counts"]])
-    return subtotals.drop_columns("totals").append_column("totals", [[_pack(totals)]])
+    totals = np.concatenate([unpack(packed) for packed in found.sort_by("part")["counts"]])
+    return subtotals.drop_columns("totals").append_column("totals", [[pack(totals)]])
 
 
 def _sum_counts(grams: pa.Table, least: int) -> pa.Table:
     keys = np.concatenate([_unpack_sorted(packed) for packed in grams["keys"]])
-    counts = np.concatenate([_unpack(packed) for packed in grams["counts"]])
+    counts = np.concatenate([unpack(packed) for packed in grams["counts"]])
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(runs(keys))
@@ -238,7 +245,7 @@ def _sum_counts(grams: pa.Table, least: int) -> pa.Table:
         {
             "id": grams["group"][:1],
             "known": [_pack_sorted(keys[starts[kept]])],
-            "totals": [_pack(totals[kept])],
+            "totals": [pack(totals[kept])],
         }
     )
 
@@ -246,10 +253,10 @@ def _sum_counts(grams: pa.Table, least: int) -> pa.Table:
 def _look_up(grams: pa.Table, table: pa.Table) -> pa.Table:
     # The last entry stands for every hash that is past the end of the table.
     known = np.append(_unpack_sorted(table["known"][0]), np.uint64(0))
-    totals = np.append(_unpack(table["totals"][0]), np.uint64(1))
+    totals = np.append(unpack(table["totals"][0]), np.uint64(1))
     found = []
     for packed in grams["keys"]:
         keys = _unpack_sorted(packed)
         at = np.searchsorted(known[:-1], keys)
-        found.append(_pack(np.where(known[at] == keys, totals[at], np.uint64(1))))
+        found.append(pack(np.where(known[at] == keys, totals[at], np.uint64(1))))
     return pa.table({"asked_by": grams["block"], "part": grams["part"], "counts": found})

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from sluicegate.llm.decontamination import contamination_report
 from sluicegate.llm.embedding_dedup import near_duplicate_vectors
+from sluicegate.llm.frames import WORD, texts_of
 from sluicegate.llm.jaccard_join import near_duplicate_groups
 from sluicegate.llm.lm_scoring import score_documents
 from sluicegate.llm.mixing import Mix, cycling_weights, plan_mix
 from sluicegate.llm.secret_scan import scan_secrets
 from sluicegate.llm.sharding import balance_shards, record_size, with_position
+from sluicegate.llm.substring_dedup import remove_repeated_passages
 from sluicegate.llm.token_files import read_tokens, write_tokens
 from sluicegate.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from sluicegate.session import materialize, work_folder
@@ -149,3 +151,11 @@ def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"
     )
+
+
+def remove_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 13 that an earlier one holds."""
+    cut = remove_repeated_passages(texts_of(read_table(spark, data_dir, "documents")))
+    kept = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0)
+    digest = F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
