@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicegate.session import configured, materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -23,6 +25,16 @@ def unused_name(label: str) -> str:
     return f"_{label}_{uuid.uuid4().hex[:12]}"
 
 
+def materialize_packed(df: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, for rows of large values that are compressed already.
+
+    They make Parquet pages of many megabytes, and reading those back through Snappy takes many
+    times their size in memory off the heap.
+    """
+    with configured(df.sparkSession, {"spark.sql.parquet.compression.codec": "none"}):
+        return materialize(df, label)
+
+
 def attach(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate with one row per key, in a way that splits a hot key.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicegate.llm.batches import hashes_of, ranges, rows_of, runs, sliced, split_words
-from sluicegate.llm.frames import texts_of
+from sluicegate.llm.frames import materialize_packed, texts_of
 from sluicegate.session import materialize, task_count
 
 BLOCK_BYTES = 6 << 20
@@ -130,7 +130,7 @@ class Corpus:
             texts = texts.withColumn("doc_id", identity)
         schema = _BLOCKS.format(texts.schema["doc_id"].dataType.simpleString())
         blocks = texts.mapInArrow(partial(_to_blocks, fold_case=fold_case), schema)
-        self._blocks = materialize(blocks, "word-blocks")
+        self._blocks = materialize_packed(blocks, "word-blocks")
         self.n_words = self._blocks.agg(F.sum("n_words")).first()[0] or 0
         wanted = max(4 * task_count(docs.sparkSession), self.n_words // PARTITION_WORDS)
         self._partitions = min(wanted, FAN_OUT)

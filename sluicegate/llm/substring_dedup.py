@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicegate.llm.batches import ranges, rows_of, runs
-from sluicegate.llm.frames import attach, unused_name, word_count
+from sluicegate.llm.frames import attach, materialize_packed, unused_name, word_count
 from sluicegate.llm.ngram_counts import Block, Corpus, Occurrences, pack, unpack
 from sluicegate.llm.suffix_automaton import SuffixAutomaton
 from sluicegate.session import Workspace, materialize
@@ -88,7 +88,8 @@ def _routed_passages(docs: DataFrame, identity: Column, min_words: int) -> DataF
         holders = corpus.join_counts(partial(_count_holders, min_words=min_words))
         shared = partial(_shared_stretches, min_words=min_words)
         blocks = corpus.per_block([holders], shared, _STRETCHES)
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "shared")
+        blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+        blocks = materialize_packed(blocks, "shared-stretches")
 
         held = blocks.mapInArrow(
             partial(_held_seeds, min_words=min_words), "held_in long, seed long, low long, high long"
@@ -229,7 +230,7 @@ def _matches(passages: DataFrame, min_words: int) -> DataFrame:
     built = distinct.groupBy("shard").applyInArrow(
         _automaton_of, "shard long, n_bytes long, automaton array<binary>"
     )
-    automata = materialize(built, "automata")
+    automata = materialize_packed(built, "automata")
 
     streamed = passages.where(F.col("row.id") > F.col("home"))
     streamed = streamed.select(shard, "row.id", "row.digest", "start", "words")
