@@ -12,7 +12,7 @@ nowhere. A seed that many documents have would swell its shard, and is lengthene
 window. Seeds only say where to look: what matches, how far and who came first is left to automata.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import groupby, islice
 
@@ -237,9 +237,17 @@ def _matches(passages: DataFrame, min_words: int) -> DataFrame:
     demand = streamed.groupBy("shard").agg(_n_words().alias("n_words"))
     demand = materialize(demand.join(automata.drop("automaton"), "shard"), "shard-demand")
     is_broadcast = F.col("shard").isin(_worth_broadcasting(demand))
-    nearby = _by_broadcast(streamed.where(is_broadcast), automata.where(is_broadcast), min_words)
-    apart = (rows.where(~is_broadcast) for rows in (streamed, automata, demand))
-    return nearby.union(_in_tiles(*apart, min_words))
+    packed = {row.shard: row.automaton for row in automata.where(is_broadcast).collect()}
+    shared = passages.sparkSession.sparkContext.broadcast(packed)
+
+    in_place = streamed.where(is_broadcast).sortWithinPartitions("shard")
+    tiles = _in_tiles(*(rows.where(~is_broadcast) for rows in (streamed, automata, demand)))
+    spans = in_place.unionByName(tiles, allowMissingColumns=True).mapInArrow(
+        lambda batches: _stream(batches, shared.value, min_words), _SPANS
+    )
+    spans = materialize(spans, "spans")
+    shared.destroy()
+    return spans
 
 
 def _automaton_of(shard: pa.Table) -> pa.Table:
@@ -260,55 +268,43 @@ def _worth_broadcasting(demand: DataFrame) -> list[int]:
     return chosen
 
 
-def _by_broadcast(passages: DataFrame, automata: DataFrame, min_words: int) -> DataFrame:
-    """Stream passages where they lie. A task holds one unpacked automaton at a time."""
-    packed = {row.shard: row.automaton for row in automata.collect()}
-    shared = passages.sparkSession.sparkContext.broadcast(packed)
-
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in groupby(rows_of(batches), key=lambda row: row["shard"].as_py()):
-            automaton = SuffixAutomaton.unpacked(pa.array(shared.value[shard], pa.binary()))
-            while some := list(islice(rows, _PASSAGES_AT_ONCE)):
-                yield from _maximal_matches(automaton, some, min_words).to_batches()
-
-    spans = materialize(passages.sortWithinPartitions("shard").mapInArrow(stream, _SPANS), "spans")
-    shared.destroy()
-    return spans
-
-
-def _in_tiles(
-    passages: DataFrame, automata: DataFrame, demand: DataFrame, min_words: int
-) -> DataFrame:
-    """Stream passages in groups of about ``TILE_WORDS``, each with its own copy of the automaton."""
-
-    def stream(tile: pa.Table, shard: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton.unpacked(shard["automaton"][0].values)
-        return _maximal_matches(automaton, rows_of(tile.to_batches()), min_words)
-
+def _in_tiles(passages: DataFrame, automata: DataFrame, demand: DataFrame) -> DataFrame:
+    """The passages in tiles of about ``TILE_WORDS``, each led by a copy of its shard's automaton."""
     tiling = demand.select("shard", F.ceil(F.col("n_words") / TILE_WORDS).alias("n_tiles"))
-    dealt = attach(passages, tiling, "shard")
-    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("id", "digest", "start"), "n_tiles"))
+    tile = F.pmod(F.xxhash64("id", "digest", "start"), "n_tiles")
+    dealt = attach(passages, tiling, "shard").withColumn("tile", tile).drop("n_tiles")
     copies = automata.join(tiling, "shard").selectExpr(
-        "shard AS copied_shard", "explode(sequence(0L, n_tiles - 1)) AS copy", "automaton"
+        "shard", "explode(sequence(0L, n_tiles - 1)) AS tile", "automaton"
     )
-    tiles = dealt.groupBy("shard", "tile").cogroup(copies.groupBy("copied_shard", "copy"))
-    return tiles.applyInArrow(stream, _SPANS)
-
-
-def _maximal_matches(
-    automaton: SuffixAutomaton, passages: Iterable[dict], min_words: int
-) -> pa.Table:
-    spans = []
-    for passage in passages:
-        doc_id, digest, start = (passage[name].as_py() for name in ("id", "digest", "start"))
-        matched = automaton.matching_statistics(_words_of(passage), before=doc_id)
-        is_maximal = matched >= min_words
-        is_maximal[:-1] &= matched[1:] <= matched[:-1]
-        for place in np.flatnonzero(is_maximal).tolist():
-            end = start + place + 1
-            spans.append((doc_id, digest, end - matched[place], end))
-    columns = np.array(spans, dtype=np.int64).reshape(-1, 4).T
-    return pa.table(list(columns), ["id", "digest", "start", "end"])
+    tiles = dealt.unionByName(copies, allowMissingColumns=True).repartition("shard", "tile")
+    return tiles.sortWithinPartitions("shard", "tile", F.col("automaton").isNull())
+
+
+def _stream(
+    batches: Iterator[pa.RecordBatch], broadcast: dict[int, list[bytes]], min_words: int
+) -> Iterator[pa.RecordBatch]:
+    """Stream passages through their shards' automata, of which one is unpacked at a time."""
+    for (shard, _), rows in groupby(rows_of(batches), key=lambda row: (row["shard"], row["tile"])):
+        packed = broadcast.get(shard.as_py()) or next(rows)["automaton"].as_py()
+        automaton = SuffixAutomaton.unpacked(pa.array(packed, pa.binary()))
+        while passages := list(islice(rows, _PASSAGES_AT_ONCE)):
+            spans = [span for one in passages for span in _matched_spans(automaton, one, min_words)]
+            columns = np.array(spans, dtype=np.int64).reshape(-1, 4).T
+            yield pa.record_batch(list(columns), ["id", "digest", "start", "end"])
+
+
+def _matched_spans(automaton: SuffixAutomaton, passage: dict, min_words: int) -> list[list[int]]:
+    """The maximal stretches of a passage that matches of ``min_words`` or more cover."""
+    doc_id, digest, start = (passage[name].as_py() for name in ("id", "digest", "start"))
+    statistics, spans = automaton.matching_statistics(_words_of(passage), before=doc_id), []
+    for end, length in enumerate(statistics, start + 1):
+        if length < min_words:
+            continue
+        if spans and end - length <= spans[-1][-1]:
+            spans[-1][-1] = end
+        else:
+            spans.append([doc_id, digest, end - length, end])
+    return spans
 
 
 def _merged(matches: DataFrame) -> DataFrame:

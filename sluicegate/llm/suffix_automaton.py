@@ -80,7 +80,7 @@ class SuffixAutomaton:
         states = (np.array(values, dtype=np.int64) for values in (lengths, links, owners))
         return cls(*states, np.append(0, np.cumsum(degrees)), symbols[order], targets[order])
 
-    def matching_statistics(self, sequence: np.ndarray, before: int) -> np.ndarray:
+    def matching_statistics(self, sequence: np.ndarray, before: int) -> list[int]:
         """For each place, the longest match that ends there and has an owner below ``before``.
 
         A suffix never has a later first owner than its string, so falling back along the links
@@ -101,7 +101,7 @@ class SuffixAutomaton:
                 state = links[state]
                 length = lengths[state]
             matched.append(length)
-        return np.array(matched, dtype=np.int64)
+        return matched
 
     def packed(self) -> list[bytes]:
         """A compressed form, for a column of the type ``array<binary>``."""

@@ -64,7 +64,7 @@ def test_matching_statistics_equal_a_search_of_all_suffixes(sequences, streamed,
     ]
     built = SuffixAutomaton.of((owner, np.array(s, dtype=np.int64)) for owner, s in sequences)
     automaton = SuffixAutomaton.unpacked(pa.array(built.packed()))
-    assert automaton.matching_statistics(np.array(streamed, np.int64), before).tolist() == expected
+    assert automaton.matching_statistics(np.array(streamed, np.int64), before) == expected
 
 
 def test_maximal_spans_are_cut_and_the_rest_keeps_its_form(spark):
