@@ -2,7 +2,7 @@
 
 Spark's own casts coerce: ``"1"`` and ``1.5`` both become the integer 1. Here a value converts only
 if it was written in its column's form. The one exception is a string column, which takes any other
-value as its JSON text.
+value as its JSON text. The values' row must have the side array of their long strings.
 """
 
 from functools import reduce
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from sluicegate.functions import times
 from sluicegate.functions.json_limits import has_marks, with_whole_keys, without_marks
 from sluicegate.functions.json_text import ARRAY_ELEMENTS, OBJECT_FIELDS, number_text
+from sluicegate.functions.long_strings import put_back
 
 BASE64_FORM = r"\A(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
@@ -29,6 +30,16 @@ def any_of(conditions: list[Column]) -> Column:
     return reduce(or_, conditions) if conditions else F.lit(False)
 
 
+def restored(text: Column) -> Column:
+    """The text or JSON text of a parsed value, with all that was kept from the parser."""
+    return put_back(without_marks(text))
+
+
+def with_restored_keys(fields: Column) -> Column:
+    """The map of an object's values, with its keys as they were written."""
+    return F.transform_keys(with_whole_keys(fields), lambda key, _: put_back(key))
+
+
 def _written_as(value: Column, variant_type: str, data_type: T.DataType) -> Column:
     return F.when(F.schema_of_variant(value) == variant_type, value.try_cast(data_type))
 
@@ -46,7 +57,7 @@ def _number(value: Column, data_type: T.DataType) -> Column:
 def _variant(value: Column) -> Column:
     """A variant holds a very long number as a double, and nothing that is beyond the parser."""
     text = F.to_json(value)
-    return F.when(has_marks(text), F.try_parse_json(without_marks(text))).otherwise(value)
+    return F.when(has_marks(text), F.try_parse_json(restored(text))).otherwise(value)
 
 
 def _timestamp(value: Column) -> Column:
@@ -59,7 +70,7 @@ def convert(value: Column, data_type: T.DataType) -> Column:
     """``value`` as ``data_type``; null if it is absent, null or not in that type's form."""
     match data_type:
         case T.StringType():
-            return without_marks(value.try_cast("string"))
+            return restored(value.try_cast("string"))
         case T.VariantType():
             return F.when(is_given(value), _variant(value))
         case T.BooleanType():
@@ -78,12 +89,12 @@ def convert(value: Column, data_type: T.DataType) -> Column:
         case T.DateType():
             return times.parse_date_text(value.try_cast("string"))
         case T.BinaryType():
-            text = _written_as(value, "STRING", T.StringType())
+            text = put_back(_written_as(value, "STRING", T.StringType()))
             return F.when(text.rlike(BASE64_FORM), F.unbase64(text))
         case T.ArrayType(elementType=element_type):
             return F.transform(value.try_cast(ARRAY_ELEMENTS), lambda v: convert(v, element_type))
         case T.MapType(keyType=T.StringType(), valueType=value_type):
-            entries = with_whole_keys(value.try_cast(OBJECT_FIELDS))
+            entries = with_restored_keys(value.try_cast(OBJECT_FIELDS))
             return F.transform_values(entries, lambda _, v: convert(v, value_type))
         case T.StructType():
             entries = value.try_cast(OBJECT_FIELDS)

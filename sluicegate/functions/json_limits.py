@@ -12,7 +12,7 @@ from sluicegate.functions.arrays import let
 
 STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 
-# Begins a string that stands for other JSON text. No input has it, nor the three made from it.
+# Begins a string that stands for other JSON text. No input has it, nor those made from it.
 MARK = f"{uuid.uuid4().hex[:16]}:"
 _QUOTE, _BACKSLASH, _KEY = (f"{MARK[:-1]}{letter}" for letter in "qbk")
 
@@ -117,7 +117,7 @@ def has_marks(text: Column) -> Column:
 
 
 def without_marks(text: Column) -> Column:
-    """The text or JSON text of a parsed value, with all that was kept from the parser put back."""
+    """The text or JSON text of a parsed value, with marked numbers, depths and keys put back."""
     forms = rf'\A{MARK}|"{MARK}([^"]*+)"|"{_KEY}\w{{64}}":({STRING}),"{_KEY}\w{{65}}"'
     unmarked = _swap(_swap(F.regexp_replace(text, forms, "$1$2"), _QUOTE, '"'), _BACKSLASH, "\\")
     return F.when(has_marks(text), unmarked).otherwise(text)

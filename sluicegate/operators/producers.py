@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicegate.functions import times
+from sluicegate.functions.coercion import with_restored_keys
 from sluicegate.functions.content import (
     attribute,
     content_size,
@@ -18,7 +19,6 @@ from sluicegate.functions.content import (
     looks_like,
     media_type,
 )
-from sluicegate.functions.json_limits import with_whole_keys
 from sluicegate.functions.json_text import number_text
 from sluicegate.operators.redelivery import first_attempts
 from sluicegate.operators.screening import with_screen_reason
@@ -138,7 +138,7 @@ def _value_kinds(fields: Column) -> Column:
 def field_profile(messages: DataFrame, max_bytes: int = DEFAULTS.max_bytes) -> DataFrame:
     """How often each top-level key holds each kind of JSON value, among the well-formed objects."""
     objects = parse_records(with_screen_reason(messages, max_bytes))
-    fields = with_whole_keys(F.col("json_fields"))
+    fields = with_restored_keys(F.col("json_fields"))
     records = _first(objects, _value_kinds(fields).alias("kinds"))
     # Each object adds one row without a field name, so the same pass also counts the objects.
     entries = F.concat(F.map_entries("kinds"), F.array(F.lit(None)))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from sluicegate.functions import coercion
 from sluicegate.functions.content import content_size, content_text
-from sluicegate.functions.json_limits import is_own_key, whole_key, without_marks
+from sluicegate.functions.json_limits import is_own_key, whole_key
 from sluicegate.functions.json_text import (
     ARRAY_ELEMENTS,
     OBJECT_FIELDS,
@@ -21,6 +21,7 @@ from sluicegate.functions.json_text import (
     seal_intact,
     unseal,
 )
+from sluicegate.functions.long_strings import LIFTED, lifted_strings, put_back, with_stand_ins
 from sluicegate.operators.screening import with_reason_column, with_screen_reason
 from sluicegate.operators.steps import Steps, apply_steps, evaluated_once
 from sluicegate.outcomes import Reason
@@ -33,6 +34,8 @@ def _parse_steps() -> Steps:
     malformed = F.when(~seal_intact(F.col("_sealed"), text), Reason.MALFORMED_JSON)
     return (
         {"_text": F.when(reason.isNull(), content_text(F.col("content")))},
+        {LIFTED: lifted_strings(text)},
+        {"_text": with_stand_ins(text)},
         {"_sealed": parse_sealed(text)},
         evaluated_once("_sealed"),
         {"reason": F.coalesce(reason, malformed)},
@@ -51,16 +54,22 @@ def _reason_unless_object() -> Column:
 
 def json_wellformed(messages: DataFrame) -> DataFrame:
     """Add ``wellformed``: whether the content is exactly one JSON value, with no key twice."""
-    text = content_text(F.col("content"))
-    steps = ({"wellformed": seal_intact(parse_sealed(text), text)}, evaluated_once("wellformed"))
-    return apply_steps(messages, steps)
+    whole, text = content_text(F.col("content")), F.col("_text")
+    steps = (
+        {LIFTED: lifted_strings(whole)},
+        {"_text": with_stand_ins(whole)},
+        {"wellformed": seal_intact(parse_sealed(text), text)},
+        evaluated_once("wellformed"),
+    )
+    return apply_steps(messages, steps).drop(LIFTED, "_text")
 
 
 def parse_records(messages: DataFrame) -> DataFrame:
     """Add ``json_fields``, the top-level values of each object by key, and set ``reason``.
 
     ``json_fields`` is null where the message already has a reason, is malformed or is no object.
-    Pass it through ``with_whole_keys`` before listing its keys, as a very long one has stand-ins.
+    Very long keys and strings have stand-ins there, which :mod:`sluicegate.functions.coercion`
+    restores with the help of the further column ``json_lifted``.
     """
     steps = ({"json_fields": _object_fields()}, {"reason": _reason_unless_object()})
     records = apply_steps(with_reason_column(messages), _parse_steps() + steps)
@@ -82,7 +91,7 @@ def explode_arrays(messages: DataFrame) -> DataFrame:
         "*", F.posexplode_outer(elements).alias("_index", "_element")
     )
     element, is_element = F.col("_element"), F.col("_index").isNotNull()
-    text = without_marks(F.to_json(element)).cast(messages.schema["content"].dataType)
+    text = coercion.restored(F.to_json(element)).cast(messages.schema["content"].dataType)
     fields = F.when(is_element, element.try_cast(OBJECT_FIELDS)).otherwise(_object_fields())
     records = split.withColumns(
         {"content": F.when(is_element, text).otherwise(F.col("content")), "json_fields": fields}
@@ -123,7 +132,7 @@ def _schema_steps(schema_json: str, reject_unknown: bool) -> Steps:
     # The lambda also keeps Spark from fusing the conversions with the parse. Together they make a
     # method too long for the JVM to compile, which runs at half the speed.
     unknown = F.filter(F.map_keys(fields), lambda key: ~key.isin(schema.names) & is_own_key(key))
-    unknown = F.transform(unknown, lambda key: whole_key(fields, key))
+    unknown = F.transform(unknown, lambda key: put_back(whole_key(fields, key)))
 
     causes = {Reason.TYPE_MISMATCH: "_mismatched", Reason.MISSING_REQUIRED: "_missing"}
     if reject_unknown:
@@ -156,7 +165,8 @@ def schema_check(
     records = messages if "json_fields" in messages.columns else parse_records(messages)
     steps = _schema_steps(schema.json(), unknown_fields == "reject")
     typed = (f"_typed_{index}" for index in range(len(schema)))
-    return apply_steps(records, steps).drop("json_fields", "_mismatched", "_missing", *typed)
+    checked = apply_steps(records, steps)
+    return checked.drop("json_fields", LIFTED, "_mismatched", "_missing", *typed)
 
 
 def validate(

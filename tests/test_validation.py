@@ -1,3 +1,5 @@
+import base64
+import hashlib
 import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -17,6 +19,7 @@ from sluicegate import (
     to_rows,
     validate,
 )
+from sluicegate.functions.long_strings import PIECE_CHARS
 from sluicegate.schemas import SECURITY_EVENTS
 from tests.brute_force.records import judge
 from tests.support import assert_same_rows, queue_of, rows_of
@@ -169,6 +172,45 @@ def test_depth_does_not_change_the_verdict_on_damaged_records(spark, contents):
     assert verdicts == [verdict.reason is None for verdict in shallow for _ in depths]
 
 
+def with_long_strings(spark, templates, value):
+    """A message for each template, with ``value`` in place of each of its ``@``. Spark fills it in."""
+    return texts(spark, templates).coalesce(1).withColumn("content", F.replace("content", F.lit("@"), value))
+
+
+def test_a_string_beyond_the_parsers_size_lands_unchanged(spark):
+    # An escaped pair of surrogates lies across the end of the first piece.
+    start, end = "x" * (PIECE_CHARS - 1) + '\\ud83d\\ude00\\"é', "y" * 20_000_000
+    schema = StructType.fromDDL("own string, nested string, tags array<string>")
+    templates = ['{"own":"@"}', '{"nested":{"a":["@",1e400]}}', '{"tags":["b","@"]}', '{"tags":"@"}']
+    messages = with_long_strings(spark, templates, F.concat(F.lit(start), F.repeat(F.lit("y"), len(end))))
+    checked = validate(messages, schema, IngestSettings(max_bytes=64 * 1024**2))
+    landed = F.coalesce("row.own", "row.nested", F.get("row.tags", 1))
+    value = json.loads(f'"{start}"') + end
+    nested_text = f'{{"a":[{json.dumps(value, ensure_ascii=False)},1e400]}}'
+    digests = [hashlib.md5(text.encode()).hexdigest() for text in (value, nested_text, value)]
+    assert sorted(rows_of(checked.select("record_id", "reason", F.md5(landed)))) == [
+        *((n, None, digest) for n, digest in enumerate(digests)),
+        (3, "type_mismatch", None),
+    ]
+
+
+def test_a_long_string_does_not_make_broken_json_sound(spark):
+    good = ['{"@":1,"@x":2}']
+    bad = ['{"a":"@\\q"}', '{"a":"@\n"}', '{"a":"@}', '{"a":"@" "b"}', '{"@x":1,"@\\u0078":2}']
+    messages = with_long_strings(spark, good + bad, F.repeat(F.lit("x"), 21_000_000))
+    verdicts = sorted(rows_of(json_wellformed(messages).select("record_id", "wellformed")))
+    assert [wellformed for _, wellformed in verdicts] == [True] * len(good) + [False] * len(bad)
+
+
+def test_long_binary_values_and_keys_are_put_back(spark):
+    n, schema = 5_250_000, StructType.fromDDL("bytes binary, m map<string,int>")
+    value = F.repeat(F.lit(base64.b64encode(b"abc").decode()), n)
+    messages = with_long_strings(spark, ['{"bytes":"@"}', '{"m":{"@":1}}', '{"@":1}'], value)
+    found = F.coalesce("row.bytes", F.get(F.map_keys("row.m"), 0), F.get("bad_fields", 0))
+    lengths = schema_check(messages, schema).select("record_id", F.length(found))
+    assert sorted(rows_of(lengths)) == [(0, 3 * n), (1, 4 * n), (2, 4 * n)]
+
+
 def test_required_values_are_enforced_at_any_depth(spark):
     owner = StructType([StructField("id", LongType(), nullable=False)])
     schema = StructType(
