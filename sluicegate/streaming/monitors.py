@@ -13,21 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sluicegate.functions import times
-from sluicegate.functions.arithmetic import whole_quotient
 from sluicegate.operators.acks import OFFSET_KEY
 from sluicegate.operators.backlog import CHANNEL_KEY, offset_of
-from sluicegate.operators.errors import error_marks
-from sluicegate.operators.ordered import has_hot_key, previous, scan
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Kind
 from sluicegate.schemas import LOG_KEY
 from sluicegate.settings import DEFAULTS, IngestSettings
 from sluicegate.sinks.upserts import REMOVED, HighWaterTable, UpsertTable
+from sluicegate.streaming.pending_errors import SEGMENT_LENGTH, reported_error_changes
 from sluicegate.streaming.runner import start_batches
 
 
 class Monitor(ABC):
-    """A streaming aggregation, and the table that is kept up to date from its changed groups."""
+    """A stateful operator, and the table that is kept up to date from its changed groups."""
 
     keys: tuple[str, ...]
     columns: str
@@ -39,7 +37,7 @@ class Monitor(ABC):
 
     @abstractmethod
     def summarize(self, stream: DataFrame) -> DataFrame:
-        """The aggregation whose groups are the monitor's state."""
+        """The operator that keeps the monitor's state, and gives out what has changed."""
 
     @abstractmethod
     def update(self, changed: DataFrame, commit_id: str) -> None:
@@ -142,55 +140,24 @@ class AckTimeouts(Monitor):
 
 
 class PendingErrors(Monitor):
-    """The triggers that report a background error.
+    """The triggers that report a background error, one stored row each.
 
-    A late row can come between an error and its trigger at any time, so the state keeps the log in
-    segments of a fixed number of sequence numbers. A changed segment is judged alone, without
-    reading the table. Its row holds the errors that it reports, its first mark and the error that
-    it leaves pending, from which ``read`` settles what passes from one segment to the next.
+    A row is written when its trigger and its error have both been read, and is changed or removed
+    if a late row comes between them; see :mod:`sluicegate.streaming.pending_errors`.
     """
 
-    keys = ("stream_id", "segment")
-    columns = (
-        "stream_id bigint, segment bigint, "
-        "reported array<struct<seq:bigint,logged_at:timestamp,surfaced_error:string>>, "
-        "first_mark struct<seq:bigint,logged_at:timestamp,is_trigger:boolean,error:string>, "
-        "left_pending string"
-    )
-    segment_length = 1024
+    keys = LOG_KEY
+    columns = "stream_id bigint, seq bigint, logged_at timestamp, surfaced_error string"
+    segment_length = SEGMENT_LENGTH
 
     def summarize(self, stream: DataFrame) -> DataFrame:
-        segment = whole_quotient(F.col("seq"), self.segment_length)
-        return (
-            error_marks(stream)
-            .groupBy("stream_id", segment.alias("segment"))
-            .agg(F.collect_set(F.struct("seq", "logged_at", "is_trigger", "error")).alias("marks"))
-        )
+        return reported_error_changes(stream, self.segment_length)
 
     def update(self, changed: DataFrame, commit_id: str) -> None:
-        def at_trigger(mark: Column, place: Column) -> Column:
-            error = F.get("marks", place - 1)["error"]
-            report = F.struct(mark["seq"], mark["logged_at"], error)
-            return F.when(mark["is_trigger"] & error.isNotNull(), report)
-
-        segments = changed.withColumn("marks", F.sort_array("marks")).select(
-            *self.keys,
-            F.array_compact(F.transform("marks", at_trigger)).alias("reported"),
-            F.col("marks")[0].alias("first_mark"),
-            F.element_at("marks", -1)["error"].alias("left_pending"),
-        )
-        self.table.upsert(segments, commit_id)
-
-    def read(self) -> DataFrame:
-        segments = self.table.read()
-        ends = segments.drop("reported")
-        before = {"before": previous(F.struct("segment", "left_pending"))}
-        across = (
-            scan(ends, ["stream_id"], ["segment"], before, split=has_hot_key(ends, "stream_id"))
-            .filter("first_mark.is_trigger and before.left_pending is not null")
-            .select("stream_id", "first_mark.seq", "first_mark.logged_at", "before.left_pending")
-        )
-        return segments.select("stream_id", F.inline("reported")).union(across)
+        verdict = F.max(F.struct("is_reported", "logged_at", "surfaced_error")).alias("verdict")
+        rows = changed.groupBy(*LOG_KEY).agg(verdict).select(*LOG_KEY, "verdict.*")
+        rows = rows.withColumn(REMOVED, ~F.col("is_reported")).drop("is_reported")
+        self.table.upsert(rows, commit_id)
 
 
 class LaneStatus(Monitor):

@@ -1,4 +1,5 @@
 import os
+import random
 from dataclasses import replace
 from datetime import timedelta
 from itertools import count
@@ -14,6 +15,7 @@ from sluicegate import (
     NonRetriableError,
     RecoveryPolicy,
     ingest_stream,
+    pending_errors,
     resume_ingest,
     stream_messages,
     stream_table,
@@ -294,8 +296,9 @@ def test_judging_errors_costs_the_same_after_thirty_batches(spark, tmp_path, log
         patch.setattr(FolderTable, "read", lambda _: pytest.fail("The table was read"))
         query = monitor.start(log.stream)
         query.awaitTermination()
-    assert [p.stateOperators[0].numRowsUpdated for p in query.recentProgress] == [1] * 30
-    reported = sorted(row.seq for row in monitor.read().collect())
+    # A batch changes its own segment, the next one's view of it, and the ends of its lane.
+    assert [p.stateOperators[0].numRowsUpdated for p in query.recentProgress] == [3] * 30
+    reported = sorted(row.seq for row in monitor.table.read().collect())
     assert reported == [n * step + i for n in range(30) for i in (0, 2)][1:]
 
 
@@ -310,6 +313,39 @@ def test_a_late_row_can_clear_or_move_a_reported_error(spark, tmp_path, log):
     assert table == [(1, 3000, NOON, "offset=4: a")]
 
 
+def test_an_error_is_stored_across_a_segments_edge_and_a_restart(spark, tmp_path, log):
+    edge = monitors.PendingErrors.segment_length
+
+    def stored_after(*rows):
+        monitor = monitors.PendingErrors(spark, str(tmp_path))
+        follow(monitor, log, *rows)
+        return [(seq, error) for _, seq, _, error in sorted(rows_of(monitor.table.read()))]
+
+    assert stored_after(logged(edge - 2, "async_error", offset=1, message="a")) == []
+    assert stored_after(logged(edge, "trigger")) == [(edge, "offset=1: a")]
+    later_error = logged(edge - 1, "async_error", offset=2, message="b")
+    assert stored_after(later_error) == [(edge, "offset=2: b")]
+
+
+def test_errors_of_a_shuffled_stream_equal_those_of_its_table(spark, tmp_path, log):
+    chance, kinds = random.Random(0), ["trigger", "async_error", "async_error", "ack", "send"]
+    rows = [
+        (lane, *logged(seq, chance.choice(kinds), offset=seq, message="m")[1:])
+        for lane in (None, 2**60, 2**60 + 1)
+        for seq in chance.sample(range(-150, 150), 120)
+    ]
+    arrivals = chance.sample(rows + rows[:50], len(rows) + 50)
+    for n in range(5):
+        log.add(*arrivals[n::5])
+    monitor = monitors.PendingErrors(spark, str(tmp_path))
+    monitor.segment_length = 4
+    monitor.start(log.stream).awaitTermination()
+    shown = ("stream_id", "seq", "surfaced_error")
+    expected = pending_errors(spark.createDataFrame(rows, DELIVERY_LOG)).dropna(subset=shown[-1])
+    assert expected.count() > 20
+    assert_same_rows(rows_of(monitor.table.read().select(*shown)), rows_of(expected.select(*shown)))
+
+
 def test_an_older_row_never_overwrites_a_lanes_status(spark, tmp_path, log):
     monitor = monitors.LaneStatus(spark, str(tmp_path))
     seen_at = NOON + timedelta(seconds=9)
