@@ -25,14 +25,17 @@ from sluicegate.sinks.backpressure import ingest_in_slices
 from sluicegate.sinks.ingestion import ingest, ingest_whole_batches
 from sluicegate.sinks.maintenance import compact, remove_duplicates, replay_dead_letters
 from sluicegate.sinks.merge import merge_messages
-from sluicegate.sinks.retries import drain_waiting, retry_waiting
+from sluicegate.sinks.originals import OriginalStore
+from sluicegate.sinks.retries import drain_waiting, retry_waiting, settle_writes
 from sluicegate.sinks.sink import Sink, write_audit_log, write_dead_letters
-from sluicegate.sinks.tables import CatalogTable, FolderTable, open_table
+from sluicegate.sinks.sink_log import SinkLog
+from sluicegate.sinks.tables import CatalogTable, FolderTable, Table, open_table
 from sluicegate.sources.broker import from_kafka_records
 from sluicegate.sources.csv_files import from_csv_records, read_csv_messages
 from sluicegate.sources.files import read_messages, stream_messages, stream_table
 from sluicegate.sources.syslog import from_syslog_lines
 from sluicegate.sources.xml_files import from_xml_documents, read_xml_messages
+from sluicegate.streaming.drop_folder import watch_drop_folder
 from sluicegate.streaming.ingestion import ingest_stream, resume_ingest
 
 __all__ = [
@@ -40,12 +43,15 @@ __all__ = [
     "FolderTable",
     "IngestSettings",
     "NonRetriableError",
+    "OriginalStore",
     "Reason",
     "RecoveryPolicy",
     "RetryPolicy",
     "Route",
     "SettingsError",
     "Sink",
+    "SinkLog",
+    "Table",
     "Workspace",
     "assign_batches",
     "batch_offsets",
@@ -85,11 +91,13 @@ __all__ = [
     "route_outages",
     "schema_check",
     "screen",
+    "settle_writes",
     "size_guard",
     "stream_messages",
     "stream_table",
     "to_rows",
     "validate",
+    "watch_drop_folder",
     "write_audit_log",
     "write_dead_letters",
 ]

@@ -1,4 +1,4 @@
-"""Ingest a folder, watch one, offer failed messages again, or run a ready-made job."""
+"""Ingest a folder, watch one, offer failed messages again or restore them, or run a job."""
 
 import argparse
 import inspect
@@ -12,17 +12,17 @@ from sluicegate.session import Workspace, build_session
 from sluicegate.settings import IngestSettings, RetryPolicy, SettingsError
 from sluicegate.sinks.ingestion import ingest, ingest_whole_batches
 from sluicegate.sinks.maintenance import replay_dead_letters
+from sluicegate.sinks.originals import RESTORED, OriginalStore
 from sluicegate.sinks.retries import retry_waiting
 from sluicegate.sinks.sink import Sink
 from sluicegate.sinks.tables import FolderTable, open_table
 from sluicegate.sources.csv_files import read_csv_messages
 from sluicegate.sources.files import read_messages
+from sluicegate.sources.folder_stream import TRIGGER_BYTES, TRIGGER_FILES
 from sluicegate.sources.xml_files import read_xml_messages
-from sluicegate.streaming.drop_folder import watch_drop_folder
+from sluicegate.streaming.drop_folder import FORMATS, JSON_FORMATS, watch_drop_folder
 from sluicegate.streaming.runner import run_with_recovery
 
-FORMATS = ("json", "jsonl", "csv", "xml", "parquet")
-
 
 def _settings(args: argparse.Namespace) -> IngestSettings:
     return IngestSettings.from_text(
@@ -38,8 +38,7 @@ def _sink(spark: SparkSession, args: argparse.Namespace) -> Sink:
     target = open_table(spark, args.target)
     if args.create:
         target.create(args.create)
-    timeout_ms = _settings(args).ack_timeout_ms
-    return Sink.with_stores_in(spark, args.stores, target, ack_timeout_ms=timeout_ms)
+    return Sink.with_stores_in(spark, args.stores, target, all_originals=args.all_originals)
 
 
 def _show_routes(routed: DataFrame) -> None:
@@ -48,16 +47,16 @@ def _show_routes(routed: DataFrame) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     settings, sink = _settings(args), _sink(spark, args)
-    pattern = args.pattern or f"*.{args.format}"
+    files = {"pattern": args.pattern or f"*.{args.format}", "max_bytes": settings.max_bytes}
     match args.format:
         case "json":
-            messages = read_messages(spark, args.source, "file", pattern, settings.max_bytes)
+            messages = read_messages(spark, args.source, "file", **files)
         case "jsonl":
-            messages = read_messages(spark, args.source, "line", pattern)
+            messages = read_messages(spark, args.source, "line", **files)
         case "csv":
-            messages = read_csv_messages(spark, args.source, sink.record_schema().names, pattern)
+            messages = read_csv_messages(spark, args.source, sink.record_schema().names, **files)
         case "xml":
-            messages = read_xml_messages(spark, args.source, args.record_tag, pattern)
+            messages = read_xml_messages(spark, args.source, args.record_tag, **files)
         case _:
             messages = spark.read.parquet(args.source)
     load = ingest_whole_batches if args.whole_batches else ingest
@@ -69,7 +68,16 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     settings, sink = _settings(args), _sink(spark, args)
     register, checkpoint = FolderTable(spark, f"{args.stores}/files"), f"{args.stores}/checkpoint"
     arguments = (spark, args.source, sink, register, checkpoint, args.max_files, settings)
-    run_with_recovery(lambda: watch_drop_folder(*arguments, interval=args.every))
+    chosen = ("trigger_bytes", "formats", "record_tag", "archive")
+    options = {name: getattr(args, name) for name in chosen}
+    run_with_recovery(lambda: watch_drop_folder(*arguments, interval=args.every, **options))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    report = OriginalStore(spark, f"{args.stores}/originals").restore(args.folder)
+    report.groupBy("status", "reason").count().orderBy("status", "reason").show(truncate=False)
+    if damaged := report.filter(report.status != RESTORED).count():
+        raise NonRetriableError(f"{damaged} letters are damaged and were not restored")
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,22 +110,26 @@ def _parser() -> argparse.ArgumentParser:
     sink.add_argument("--stores", required=True, help="folder for dead letters and the audit log")
     sink.add_argument("--create", metavar="DDL", help="create a missing target with these columns")
     sink.add_argument("--max-size", help="largest message, such as '5 MB' (default: 1 MB)")
-    sink.add_argument("--ack-timeout", help="how long a write may hang (default: 30 sec)")
+    sink.add_argument("--ack-timeout", help="the wait for a confirmation (default: 30 sec)")
     sink.add_argument("--unknown-fields", choices=["reject", "ignore"], default="reject")
     sink.add_argument("--split-arrays", action="store_true", help="one record per array element")
+    sink.add_argument("--record-tag", default="event", help="the XML element of one record")
+    sink.add_argument("--all-originals", action="store_true", help="keep every failure's own bytes")
 
     command = commands.add_parser("ingest", parents=[sink], help="ingest a folder once")
     command.add_argument("source")
-    command.add_argument("--format", required=True, choices=FORMATS)
+    command.add_argument("--format", required=True, choices=[*FORMATS, "parquet"])
     command.add_argument("--pattern", help="glob for file names (default: *.FORMAT)")
-    command.add_argument("--record-tag", default="event", help="the XML element of one record")
     command.add_argument("--whole-batches", metavar="SIZE", help="store all of a batch or none")
     command.add_argument("--commit-id", help="a name for this load; repeating it adds nothing")
     command.set_defaults(action=_ingest)
 
-    command = commands.add_parser("watch", parents=[sink], help="ingest new .json and .jsonl files")
+    command = commands.add_parser("watch", parents=[sink], help="ingest files as they appear")
     command.add_argument("source")
-    command.add_argument("--max-files", type=int, default=1000, help="files per micro-batch")
+    command.add_argument("--formats", nargs="+", choices=FORMATS, default=JSON_FORMATS)
+    command.add_argument("--max-files", type=int, default=TRIGGER_FILES, help="per micro-batch")
+    command.add_argument("--trigger-bytes", type=int, default=TRIGGER_BYTES, help="per micro-batch")
+    command.add_argument("--archive", help="move each file to this folder once it is stored")
     command.add_argument("--every", help="keep watching at an interval such as '10 seconds'")
     command.set_defaults(action=_watch)
 
@@ -128,6 +140,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--max-attempts", type=int, default=RetryPolicy.max_attempts)
     command.set_defaults(action=_retry)
 
+    command = commands.add_parser("restore", help="write the kept originals of failures as files")
+    command.add_argument("folder")
+    command.add_argument("--stores", required=True, help="the folder of the sink's stores")
+    command.set_defaults(action=_restore)
+
     command = commands.add_parser("run", help="run a ready-made job on a folder of tables")
     command.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="see: jobs")
     command.add_argument("data_dir")

@@ -5,6 +5,7 @@ import re
 from py4j.protocol import Py4JError
 from pyspark.errors import AnalysisException, IllegalArgumentException, PySparkException
 
+from sluicegate.functions.causes import NON_RETRIABLE_CLASSES
 from sluicegate.settings import SettingsError
 
 
@@ -33,3 +34,20 @@ _PERMANENT_CAUSE = re.compile(
 def is_retriable(error: BaseException) -> bool:
     """False if ``error`` or one of its causes is permanent. Anything unknown is worth a retry."""
     return not (isinstance(error, PERMANENT_ERRORS) or _PERMANENT_CAUSE.search(str(error)))
+
+
+def causes_of(error: BaseException) -> list[dict[str, str]]:
+    """An error and those that led to it, outermost first, in the form of a delivery log.
+
+    A permanent error begins with the class by which the delivery reports know one.
+    """
+    chain = [error]
+    while (cause := chain[-1].__cause__) and cause not in chain:
+        chain.append(cause)
+    causes = [
+        {"error_class": type(one).__name__, "message": str(one).strip().partition("\n")[0]}
+        for one in chain
+    ]
+    if is_retriable(error):
+        return causes
+    return [causes[0] | {"error_class": NON_RETRIABLE_CLASSES[0]}, *causes]

@@ -21,8 +21,8 @@ def with_reason_column(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("*", "cast(null as string) as reason")
 
 
-def _with_size(messages: DataFrame) -> DataFrame:
-    # A file source gives the size of a file that it found too large to read.
+def with_size(messages: DataFrame) -> DataFrame:
+    """Make sure of ``size_bytes``. A file source gives that of a file too large to be read."""
     if "size_bytes" in messages.columns:
         return messages
     return messages.withColumn("size_bytes", content_size(F.col("content")))
@@ -35,7 +35,7 @@ def _json_shaped() -> Column:
 
 def size_guard(messages: DataFrame, max_bytes: int | Column = DEFAULTS.max_bytes) -> DataFrame:
     """Add ``size_bytes`` and ``oversize``. The limit is on raw bytes; exactly it passes."""
-    return _with_size(messages).withColumn("oversize", F.col("size_bytes") > max_bytes)
+    return with_size(messages).withColumn("oversize", F.col("size_bytes") > max_bytes)
 
 
 def decode_utf8(messages: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def with_screen_reason(
     """Add ``size_bytes`` and ``reason``: ``oversize``, else ``not_json``, else null."""
     oversize = F.col("size_bytes") > max_bytes
     fault = F.when(oversize, Reason.OVERSIZE).when(~_json_shaped(), Reason.NOT_JSON)
-    sized = with_reason_column(_with_size(messages))
+    sized = with_reason_column(with_size(messages))
     return sized.withColumn("reason", F.coalesce("reason", fault))
 
 

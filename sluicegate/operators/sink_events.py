@@ -1,28 +1,30 @@
 """Describing one run of the sink in the form of a delivery log."""
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicegate.operators.joins import lookup
 from sluicegate.operators.ordered import running_sum, scan
-from sluicegate.outcomes import Kind, Route
-
-STEPS = [Kind.OPEN, Kind.TRIGGER, Kind.SEND, Kind.ACK]
+from sluicegate.outcomes import Kind
+from sluicegate.receipts import WAS_SENT, Receipt
+from sluicegate.schemas import CAUSES
 
 
-def sink_events(
-    routed: DataFrame, earlier: DataFrame, sent_at: Column, acked_at: Column, split: bool
-) -> DataFrame:
-    """The log rows for messages that were cut into batches and written in one confirmed commit.
+def sink_events(routed: DataFrame, earlier: DataFrame, receipt: Receipt, split: bool) -> DataFrame:
+    """The log rows for messages that were cut into batches and offered in one write.
 
-    Each lane opens a new channel. Every batch has a ``trigger``, and one that delivered something a
-    ``send`` and an ``ack``. Sequence numbers and batch ids go on from the ``earlier`` log.
+    Each lane opens a new channel. Every batch has a ``trigger``, and one with a sound message a
+    ``send`` and an ``ack`` or ``error``. If the target was closed, each has a ``trigger`` and a
+    ``down`` instead. Sequence numbers and batch ids go on from the ``earlier`` log.
     """
-    delivered = F.col("route") == Route.SUCCESS
+    sent, is_up = F.expr(WAS_SENT), F.lit(receipt.answer != Kind.DOWN)
+    kinds = [Kind.OPEN, Kind.TRIGGER, Kind.SEND, receipt.answer]
     batches = routed.groupBy("stream_id", "batch_no").agg(
         F.count("*").alias("n_pulled"),
-        F.count_if(delivered).alias("n_sent"),
-        F.sum(F.when(delivered, F.col("size_bytes"))).alias("sent_bytes"),
+        F.count_if(sent).alias("n_sent"),
+        F.sum(F.when(sent, F.col("size_bytes"))).alias("sent_bytes"),
     )
     offsets = {"sent_so_far": running_sum(F.col("n_sent"))}
     counted = scan(batches, ["stream_id"], ["batch_no"], offsets, split=split)
@@ -32,26 +34,31 @@ def sink_events(
     steps = (
         lookup(counted, heads, ["stream_id"])
         .withColumn("open_seq", F.coalesce("last_seq", F.lit(0)) + 1)
-        .select("*", F.posexplode(F.lit(STEPS)).alias("step", "kind"))
+        .select("*", F.posexplode(F.lit(kinds)).alias("step", "kind"))
     )
     kind = F.col("kind")
-    is_transfer = kind.isin(Kind.SEND, Kind.ACK)
+    is_transfer = kind.isin(Kind.SEND, Kind.ACK, Kind.ERROR)
     happened = (
-        F.when(kind == Kind.OPEN, F.col("batch_no") == 0)
+        F.when(kind == Kind.OPEN, is_up & (F.col("batch_no") == 0))
         .when(is_transfer, F.col("n_sent") > 0)
         .otherwise(True)
     )
     batch_id = F.expr("coalesce(last_batch_id, -1) + 1 + batch_no")
+    causes = F.from_json(F.lit(json.dumps(receipt.causes)), CAUSES)
     return steps.filter(happened).select(
         "stream_id",
         F.expr("open_seq + 3 * batch_no + step as seq"),
-        F.when(kind == Kind.ACK, acked_at).otherwise(sent_at).alias("logged_at"),
+        F.when(kind == receipt.answer, receipt.answered_at)
+        .when(kind == Kind.SEND, receipt.sent_at)
+        .otherwise(receipt.pulled_at)
+        .alias("logged_at"),
         "kind",
         F.when(kind != Kind.OPEN, batch_id).alias("batch_id"),
-        F.xxhash64("stream_id", "open_seq").alias("channel_id"),
+        F.when(is_up, F.xxhash64("stream_id", "open_seq")).alias("channel_id"),
         F.when(is_transfer, F.col("sent_so_far") - 1).alias("offset_id"),
         F.when(kind == Kind.TRIGGER, F.col("n_pulled"))
         .when(kind == Kind.SEND, F.col("n_sent"))
         .alias("n_records"),
         F.when(kind == Kind.SEND, F.col("sent_bytes")).alias("n_bytes"),
+        F.when(kind.isin(Kind.ERROR, Kind.DOWN), causes).alias("causes"),
     )

@@ -24,7 +24,7 @@ from sluicegate.plans.inputs import (
 )
 from sluicegate.schemas import MESSAGE_KEY, SCAN_FINDINGS, SECURITY_EVENTS
 from sluicegate.session import held, materialize
-from sluicegate.settings import DEFAULTS, IngestSettings
+from sluicegate.settings import IngestSettings
 from sluicegate.sinks import ingestion, lanes
 from sluicegate.sinks import sink as stores
 from sluicegate.sinks.backpressure import ingest_in_slices
@@ -73,10 +73,9 @@ def ingest_catalog_table(
     name = f"{catalog.currentCatalog()}.{catalog.currentDatabase()}.events_{new_commit_id()}"
     CatalogTable(spark, name).create(events.schema, path=f"{folder}/target").append(events)
 
-    target, timeout_ms = CatalogTable(spark, name), DEFAULTS.ack_timeout_ms
-    sink = Sink.with_stores_in(spark, folder, target, audit=False, ack_timeout_ms=timeout_ms)
+    sink = Sink.with_stores_in(spark, folder, CatalogTable(spark, name), audit=False)
     for _ in range(2):
-        sink.deliver_or_divert(validate(messages, sink.record_schema()), "queue")
+        sink.offer(messages, "queue")
     return sink.target.read()
 
 
@@ -85,7 +84,7 @@ def ingest_with_backpressure(
 ) -> DataFrame:
     """Drain the queue in slices of bounded records and bytes, and give each message's slice."""
     folder = output_folder(spark, output_dir)
-    sink = new_sink(spark, folder, audit=True, ack_timeout_ms=DEFAULTS.ack_timeout_ms)
+    sink = new_sink(spark, folder, audit=True)
     ingest_in_slices(read_table(spark, data_dir, "messages"), sink, f"{folder}/progress")
     shown = ("stream_id", "slice_no", "size_bytes", "route", "reason")
     return sink.outcomes().select(*MESSAGE_KEY, *shown)
@@ -100,7 +99,7 @@ def retry_waiting_messages(
     """
     keep = "record_id bigint, attempt int, n_offers int"
     folder = output_folder(spark, output_dir)
-    sink = new_sink(spark, folder, keep=keep, ack_timeout_ms=DEFAULTS.ack_timeout_ms)
+    sink = new_sink(spark, folder, keep=keep)
     messages, pulls, log = read_tables(spark, data_dir, "messages", "pulls", "delivery_log")
     waiting = awaiting_retry(messages, pulls, log)
     sink.waiting.make_room_for(waiting).append(waiting, "initial")

@@ -55,7 +55,7 @@ def new_sink(
     *,
     keep: str | None = None,
     audit: bool = False,
-    ack_timeout_ms: int | None = None,
+    all_originals: bool = False,
 ) -> Sink:
     """A sink with its target and stores in ``folder``.
 
@@ -64,5 +64,5 @@ def new_sink(
     kept = StructType.fromDDL(keep) if keep else StructType()
     target = FolderTable(spark, f"{folder}/target").create(StructType([*kept, *schema]))
     return Sink.with_stores_in(
-        spark, folder, target, audit=audit, keep=tuple(kept.names), ack_timeout_ms=ack_timeout_ms
+        spark, folder, target, audit=audit, keep=tuple(kept.names), all_originals=all_originals
     )

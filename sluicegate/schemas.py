@@ -46,10 +46,10 @@ MESSAGES = (
     "attributes map<string,string>, attempt int"
 )
 PULLS = "record_id bigint, attempt int, batch_id bigint, stream_id bigint, pulled_at timestamp"
+CAUSES = "array<struct<error_class:string,message:string>>"
 DELIVERY_LOG = (
     "stream_id bigint, seq bigint, logged_at timestamp, kind string, batch_id bigint, "
-    "channel_id bigint, offset_id bigint, n_records int, n_bytes bigint, "
-    "causes array<struct<error_class:string,message:string>>"
+    f"channel_id bigint, offset_id bigint, n_records int, n_bytes bigint, causes {CAUSES}"
 )
 CHANNELS = (
     "channel_id bigint, stream_id bigint, recreated_from bigint, opened_at timestamp, "

@@ -5,7 +5,7 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import Future, wait
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Self
@@ -22,6 +22,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 # The most input, as stored, whose result is cached on the executors.
 MAX_CACHED_BYTES = 1024**3
+_QUIET_MS = 500
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -194,44 +195,41 @@ class Stall:
         return time.monotonic() - self._since >= self._seconds
 
 
-@contextmanager
-def time_limit(spark: SparkSession, timeout_ms: int | None) -> Iterator[None]:
-    """Cancel the block's Spark jobs, and raise ``TimeoutError``, if they hang.
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Future:
+    """Start an action in a thread with the caller's job group and other local properties.
 
-    They hang if none of their tasks ends for ``timeout_ms``, so one limit fits a load of any size.
+    An action that never ends does not keep the program from ending.
     """
-    if timeout_ms is None:
-        yield
-        return
-    context, tag = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}"
-    finished, expired, stall = threading.Event(), threading.Event(), Stall(timeout_ms)
-
-    def watch() -> None:
-        # One action may start several jobs in a row, so cancelling once is not enough.
-        while not finished.wait(0.1 if expired.is_set() else timeout_ms / 10_000):
-            jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
-            if expired.is_set() or stall.is_reached(finished_tasks(spark, jobs)):
-                expired.set()
-                context.cancelJobsWithTag(tag)
-
-    context.addJobTag(tag)
-    threading.Thread(target=watch, daemon=True).start()
-    try:
-        yield
-    except (PySparkException, Py4JError) as error:
-        if expired.is_set():
-            raise TimeoutError(f"No progress for {timeout_ms} ms") from error
-        raise
-    finally:
-        finished.set()
-        context.removeJobTag(tag)
+    running: Future = Future()
 
+    def run() -> None:
+        try:
+            running.set_result(action())
+        except BaseException as error:
+            running.set_exception(error)
 
-def in_background(spark: SparkSession, action: Callable[[], object]) -> Future:
-    """Start a Spark action in a thread with the caller's job group and other local properties."""
-    pool = ThreadPoolExecutor(1)
-    running = pool.submit(inheritable_thread_target(spark)(action))
-    pool.shutdown(wait=False)
+    threading.Thread(target=inheritable_thread_target(spark)(run), daemon=True).start()
+    return running
+
+
+def run_until_commit(spark: SparkSession, write: Callable[[], object]) -> Future:
+    """Start a write, and return it when it has ended or when nothing but its commit is left.
+
+    That is when its Spark jobs are over and no other has followed for ``_QUIET_MS``.
+    """
+    context, tag = spark.sparkContext, f"write-{uuid.uuid4().hex}"
+
+    def tagged() -> object:
+        context.addJobTag(tag)
+        return write()
+
+    running, quiet = in_background(spark, tagged), Stall(_QUIET_MS)
+    while not wait([running], _QUIET_MS / 10_000).done:
+        job_ids = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+        jobs = filter(None, map(context.statusTracker().getJobInfo, job_ids))
+        states = [job.status for job in jobs]
+        if quiet.is_reached(states) and states and "RUNNING" not in states:
+            break
     return running
 
 

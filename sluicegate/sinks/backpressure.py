@@ -78,7 +78,7 @@ def ingest_in_slices(
         if not files.exists(done):
             rows = spark.read.schema(messages.schema).parquet(folder)
             rows = rows.withColumn("slice_no", F.lit(slice_no).cast("long"))
-            sink.deliver_or_divert(validate(rows, schema, settings), commit_id)
+            sink.offer(rows, commit_id, settings)
             files.make_folder(done)
 
 

@@ -1,9 +1,8 @@
 """Ingesting a table of messages: check, append, route."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluicegate.operators.batching import (
     assign_batches,
@@ -17,16 +16,17 @@ from sluicegate.operators.sink_events import sink_events
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Reason
 from sluicegate.schemas import DELIVERY_LOG, MESSAGE_KEY
-from sluicegate.session import held
 from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
-from sluicegate.sinks.sink import Sink
+from sluicegate.sinks.sink import Check, Sink
 from sluicegate.sinks.tables import FolderTable, new_commit_id
 
 
-def _deliver(validated: DataFrame, sink: Sink, commit_id: str | None) -> DataFrame:
+def _deliver(
+    messages: DataFrame, sink: Sink, settings: IngestSettings, commit_id: str | None, check: Check
+) -> DataFrame:
     if commit_id:
-        return sink.deliver(validated, commit_id)
-    return sink.deliver_or_divert(validated, new_commit_id())
+        return sink.deliver(check(messages, sink.record_schema(), settings), commit_id, settings)
+    return sink.offer(messages, new_commit_id(), settings, check).routed
 
 
 def ingest(
@@ -37,14 +37,15 @@ def ingest(
 ) -> DataFrame:
     """Check each message against the target's schema, append the sound ones and route all.
 
-    No message affects another, and the way to the target has no shuffle. If the target cannot be
-    written, the sound messages are routed to ``retry`` or ``failure``. With a ``commit_id`` the
-    error is raised instead, and repeating the call completes the load without doubling anything.
+    No message affects another, and the way to the target has no shuffle. If the target is closed,
+    fails or does not confirm within the ack timeout, messages are routed to ``retry`` or
+    ``failure``; see :meth:`Sink.offer`. With a ``commit_id`` the error is raised instead, and
+    repeating the call completes the load without doubling anything.
 
-    Returns the messages with ``route``, ``reason`` and typed ``row``. An action on that result
-    checks them anew, so prefer :meth:`Sink.outcomes` for large reports.
+    Returns the messages with ``route``, ``reason`` and, if they were checked, typed ``row``. An
+    action on that result checks them anew, so prefer :meth:`Sink.outcomes` for large reports.
     """
-    return _deliver(validate(messages, sink.record_schema(), settings), sink, commit_id)
+    return _deliver(messages, sink, settings, commit_id, validate)
 
 
 def ingest_whole_batches(
@@ -59,7 +60,12 @@ def ingest_whole_batches(
     """
     if settings.split_arrays:
         raise SettingsError("Batches are made of messages, so arrays cannot be split in them")
-    schema = sink.record_schema()
+    return _deliver(messages, sink, settings, commit_id, _validate_by_batch)
+
+
+def _validate_by_batch(
+    messages: DataFrame, schema: StructType, settings: IngestSettings
+) -> DataFrame:
     split = has_hot_key(messages, "stream_id")
     positions = queue_positions(validate(messages, schema, settings), "reason", split=split)
     verdicts = batch_verdict(positions.withColumn("batch_no", batch_number(settings.batch_size)))
@@ -68,22 +74,20 @@ def ingest_whole_batches(
     decided = drop_copies(messages).join(
         verdicts.select(*MESSAGE_KEY, "batch_no", collateral), list(MESSAGE_KEY)
     )
-    return _deliver(validate(decided, schema, settings), sink, commit_id)
+    return validate(decided, schema, settings)
 
 
 def ingest_with_delivery_log(
     messages: DataFrame, sink: Sink, delivery_log: FolderTable, settings: IngestSettings = DEFAULTS
 ) -> None:
-    """Like :func:`ingest`, with batch numbers, and tell ``delivery_log`` what the sink did.
+    """Like :func:`ingest`, with batch numbers, and tell ``delivery_log`` what became of each batch.
 
-    The log gains each lane's ``open`` and each batch's ``trigger``, ``send`` and ``ack``, so that
-    the delivery reports cover this sink too. A failed write is raised.
+    The sink's own log has one lane and a batch per write. This one has the messages' lanes and
+    their batches of ``batch_size``, with the same times and causes.
     """
-    commit_id = new_commit_id()
     batched = assign_batches(messages, settings.batch_size)
-    with held(sink.open(validate(batched, sink.record_schema(), settings))) as routed:
-        sent_at = F.lit(datetime.now(UTC))
-        acked_at = F.lit(sink.store(routed, commit_id))
-        earlier = delivery_log.create(DELIVERY_LOG).read()
-        split = has_hot_key(messages, "stream_id")
-        delivery_log.append(sink_events(routed, earlier, sent_at, acked_at, split), commit_id)
+    routed, receipt = sink.offer(batched, new_commit_id(), settings)
+    if sink.audit_log:
+        routed = sink.outcomes(receipt.commit_id)
+    earlier, split = delivery_log.create(DELIVERY_LOG).read(), has_hot_key(messages, "stream_id")
+    delivery_log.append(sink_events(routed, earlier, receipt, split), receipt.commit_id)

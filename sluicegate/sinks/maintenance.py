@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
-from sluicegate.functions.content import content_size
+from sluicegate.functions.content import content_size, is_json_shaped
 from sluicegate.functions.names import column_named
 from sluicegate.operators.batching import next_ledger_entries
 from sluicegate.operators.ordered import running_sum, scan
@@ -69,18 +69,35 @@ def extend_ledger(
     ledger.append(next_ledger_entries(messages, ledger.create(BATCH_LEDGER).read(), settings))
 
 
+def _with_original_content(sink: Sink, max_bytes: int) -> DataFrame:
+    """The dead letters, with the JSON of those that were too large to hold and no longer are."""
+    letters, key = sink.dead_letters.read(), ["path", "modified_at", "byte_offset", "size_bytes"]
+    if not (sink.originals and sink.originals.table.exists() and set(key) <= set(letters.columns)):
+        return letters
+    content = F.col("content")
+    kept = sink.originals.contents(max_bytes)
+    kept = kept.filter(is_json_shaped(content))
+    kept = kept.select(*key, content.alias("_original")).dropDuplicates(key)
+    filled = letters.join(kept, key, "left").withColumn("content", F.coalesce(content, "_original"))
+    return filled.select([column_named(name) for name in letters.columns])
+
+
 def replay_dead_letters(sink: Sink, settings: IngestSettings = DEFAULTS) -> DataFrame:
     """Offer the sink its dead letters again, as after a fix to the schema or to permissions.
 
     Those that now pass are appended, and the store is left with those that still fail. A replay
     that is interrupted, or run twice, adds no row twice. Returns each letter without its content,
     with ``reason_before`` and its new ``route``, ``reason`` and typed ``row``.
+
+    A JSON file or line that was too large to hold comes from the store of originals, if it is
+    within the size limit now. One of CSV or XML has to be restored as a file and read again.
     """
-    # What never became a JSON message, or was stored by its path alone, cannot pass as it is.
+    # What never became a JSON message, or is still too large to hold, cannot pass as it is.
     reason = F.col("reason")
     by_path = (reason == Reason.OVERSIZE) & F.col("content").isNull()
     settled = F.when(reason.isin(Reason.BAD_CSV, Reason.BAD_XML) | by_path, reason)
-    letters = sink.dead_letters.read().withColumns({"reason_before": reason, "reason": settled})
+    letters = _with_original_content(sink, settings.max_bytes)
+    letters = letters.withColumns({"reason_before": reason, "reason": settled})
     validated = validate(letters.drop("bad_fields"), sink.record_schema(), settings)
     replayed = materialize(with_route(validated), "replay")
 

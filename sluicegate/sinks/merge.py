@@ -57,7 +57,7 @@ def merge_messages(
         owed_receipts = checked.filter("reason is null or (stored and not receipted)")
         routed = sink.open(new.drop(*_FLAGS, "n_copies"))
         if not new.isEmpty():
-            sink.store(routed, new_commit_id())
+            sink.store(routed, new_commit_id(), settings)
         if not owed_receipts.isEmpty():
             receipts.append(owed_receipts.select("record_id", F.now().alias("delivered_at")))
     return report

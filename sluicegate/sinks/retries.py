@@ -1,10 +1,13 @@
 """Retry loops: offering messages again until they get through or are out of attempts."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicegate.failures import WRITE_ERRORS, is_retriable
 from sluicegate.functions.times import add_millis
 from sluicegate.operators.ordered import has_hot_key
 from sluicegate.operators.outages import with_lane_state
@@ -12,6 +15,7 @@ from sluicegate.operators.redelivery import drop_redelivered
 from sluicegate.operators.routing import requeue
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Kind, Reason, Route
+from sluicegate.receipts import Receipt
 from sluicegate.schemas import MESSAGE_KEY
 from sluicegate.session import Workspace, work_folder
 from sluicegate.settings import (
@@ -22,9 +26,11 @@ from sluicegate.settings import (
     SettingsError,
 )
 from sluicegate.sinks.ingestion import ingest
-from sluicegate.sinks.sink import Sink
+from sluicegate.sinks.sink import WRITE_ID, Sink
 from sluicegate.sinks.tables import FolderTable, new_commit_id
 
+logger = logging.getLogger(__name__)
+
 _TICKET = ("record_id", "attempt", "stream_id", "arrived_at")
 
 
@@ -96,16 +102,23 @@ def ingest_with_retries(
 
 
 def retry_waiting(
-    sink: Sink, settings: IngestSettings = DEFAULTS, policy: RetryPolicy = DEFAULT_RETRY
-) -> None:
-    """Offer the sink the messages that a transient failure has left in its ``waiting`` store.
-
-    Each counts one more attempt. Those that meet another transient failure stay in the store, and
-    those that are out of attempts become dead letters.
+    sink: Sink, settings: IngestSettings = DEFAULTS, policy: RetryPolicy | None = DEFAULT_RETRY
+) -> Receipt | None:
+    """Offer the sink the messages that wait for a retry, as one pull. Returns that pull's receipt.
+
+    Each counts one more attempt, unless ``policy`` is None. Those that meet another transient
+    failure stay in the store, and those that are out of attempts become dead letters. While the
+    target cannot be opened, nothing is offered and no attempt is counted. Messages whose write may
+    have landed are left to :func:`settle_writes`, which follows.
     """
-    if _has_retries(sink):
-        again, exhausted = requeue(sink.waiting.read(), policy)
-        _offer_again(sink, again.unionByName(exhausted, allowMissingColumns=True), settings)
+
+    def counted(waiting: DataFrame) -> DataFrame:
+        if policy is None:
+            return waiting.drop("route", "reason")
+        again, exhausted = requeue(waiting, policy)
+        return again.unionByName(exhausted, allowMissingColumns=True)
+
+    return _offer_again(sink, counted, settings)
 
 
 def drain_waiting(
@@ -118,14 +131,15 @@ def drain_waiting(
 
     The messages have ``pulled_at`` and the lane ``pulled_by``, and ``log`` tells when that was
     down. The first offer that finds it up is final; without one, the message is a dead letter.
-    Either way it carries ``n_offers``. Only a transient failure of this write leaves messages
-    waiting.
+    Either way it carries ``n_offers``. Only a transient failure of this write, or a missing
+    confirmation, leaves messages waiting.
     """
     if policy.max_attempts is None:
         raise SettingsError("A lane may stay down for good, so the loop needs max_attempts")
-    if not _has_retries(sink):
-        return
-    waiting = sink.waiting.read().filter(F.col("route") == Route.RETRY)
+    _offer_again(sink, lambda waiting: _at_final_offer(waiting, log, policy), settings)
+
+
+def _at_final_offer(waiting: DataFrame, log: DataFrame, policy: RetryPolicy) -> DataFrame:
     waiting = waiting.drop("route", "reason", "n_offers")
     left = policy.max_attempts - F.greatest("attempt", F.lit(1))
     offers = waiting.filter(left > 0).select(
@@ -135,34 +149,83 @@ def drain_waiting(
         F.explode(F.sequence(F.lit(1), left)).alias("offer_no"),
     )
     due_at = add_millis(F.col("pulled_at"), F.col("offer_no") * policy.backoff_ms)
-    with Workspace(sink.waiting.spark):
-        split = has_hot_key(waiting, "pulled_by")
-        taken = (
-            with_lane_state(offers.withColumn("due_at", due_at), log, "due_at", split)
-            .filter(~F.col("lane_state").eqNullSafe(Kind.DOWN))
-            .groupBy(*MESSAGE_KEY)
-            .agg(F.min("offer_no").alias("offer_no"))
-        )
-        outcome = {
-            "n_offers": F.coalesce("offer_no", F.greatest(left, F.lit(0))),
-            "reason": F.when(F.col("offer_no").isNull(), Reason.RETRIES_EXHAUSTED),
-        }
-        settled = waiting.join(taken, list(MESSAGE_KEY), "left").withColumns(outcome)
-        _offer_again(sink, settled.drop("offer_no"), settings)
-
-
-def _has_retries(sink: Sink) -> bool:
-    is_retry = F.col("route") == Route.RETRY
-    return sink.waiting.exists() and not sink.waiting.read().filter(is_retry).isEmpty()
-
-
-def _offer_again(sink: Sink, offered: DataFrame, settings: IngestSettings) -> None:
+    split = has_hot_key(waiting, "pulled_by")
+    taken = (
+        with_lane_state(offers.withColumn("due_at", due_at), log, "due_at", split)
+        .filter(~F.col("lane_state").eqNullSafe(Kind.DOWN))
+        .groupBy(*MESSAGE_KEY)
+        .agg(F.min("offer_no").alias("offer_no"))
+    )
+    outcome = {
+        "n_offers": F.coalesce("offer_no", F.greatest(left, F.lit(0))),
+        "reason": F.when(F.col("offer_no").isNull(), Reason.RETRIES_EXHAUSTED),
+    }
+    return waiting.join(taken, list(MESSAGE_KEY), "left").withColumns(outcome).drop("offer_no")
+
+
+def settle_writes(sink: Sink, settings: IngestSettings = DEFAULTS) -> list[str]:
+    """Settle the writes whose messages wait although they may have landed. Returns those settled.
+
+    Each is sent again under its own commit id, which a table takes once. So a lost write lands now,
+    and a late one is not doubled, whether it lands before, during or after this call. No attempt is
+    counted and no message is given up: a write that is still not confirmed keeps waiting, and a
+    refusal for good is raised.
+    """
+    return _settle(sink, _writes_in_doubt(sink), settings) if sink.waiting.exists() else []
+
+
+def _writes_in_doubt(sink: Sink) -> list[str]:
+    """The writes that got no answer, and those that landed in spite of an error."""
+    waiting = sink.waiting.read()
+    if WRITE_ID not in waiting.columns:
+        return []
+    is_unanswered = F.max(F.col("reason") == Reason.ACK_TIMEOUT)
+    writes = waiting.dropna(subset=WRITE_ID).groupBy(WRITE_ID).agg(is_unanswered).collect()
+    return sorted(write for write, unanswered in writes if unanswered or sink.target.has_commit(write))
+
+
+def _is_of(writes: list[str]) -> Column:
+    return F.col(WRITE_ID).isin(writes).eqNullSafe(True) if writes else F.lit(False)
+
+
+def _settle(sink: Sink, writes: list[str], settings: IngestSettings) -> list[str]:
+    settled = []
+    for write in writes:
+        messages = sink.waiting.read().filter(F.col(WRITE_ID) == write)
+        try:
+            offered = messages.drop("route", "reason", WRITE_ID)
+            sink.deliver(validate(offered, sink.record_schema(), settings), write, settings)
+            settled.append(write)
+        except WRITE_ERRORS as error:
+            if not is_retriable(error):
+                raise
+            logger.warning("The write %s is still in doubt: %s", write, error)
+    if settled:
+        sink.waiting.replace(sink.waiting.read().filter(~_is_of(settled)))
+    return settled
+
+
+def _offer_again(
+    sink: Sink, prepare: Callable[[DataFrame], DataFrame], settings: IngestSettings
+) -> Receipt | None:
     """Deliver what was waiting for a retry, and leave in the store only what has to wait on."""
-    spark, waiting = sink.waiting.spark, sink.waiting.read()
-    with Workspace(spark):
-        bounced = FolderTable(spark, work_folder(spark, "retry-queue")).create(waiting.schema)
-        validated = validate(offered, sink.record_schema(), settings)
-        replace(sink, waiting=bounced).deliver_or_divert(validated, sink.waiting.fingerprint())
-        held = waiting.filter(F.col("route") != Route.RETRY)
-        remaining = held.unionByName(bounced.read(), allowMissingColumns=True)
-        sink.waiting.make_room_for(remaining).replace(remaining)
+    if not sink.waiting.exists():
+        return None
+    try:
+        sink.target.open()
+    except WRITE_ERRORS as error:
+        logger.warning("The target cannot be opened, so messages keep waiting: %s", error)
+        return None
+    spark, waiting, in_doubt = sink.waiting.spark, sink.waiting.read(), _writes_in_doubt(sink)
+    is_due, receipt = (F.col("route") == Route.RETRY) & ~_is_of(in_doubt), None
+    if not waiting.filter(is_due).isEmpty():
+        with Workspace(spark):
+            bounced = FolderTable(spark, work_folder(spark, "retry-queue")).create(waiting.schema)
+            # This id stays the same until the store is rewritten, so a rerun completes the write.
+            offered, commit_id = prepare(waiting.filter(is_due)), sink.waiting.fingerprint()
+            retrying = replace(sink, waiting=bounced)
+            receipt = retrying.offer(offered.drop(WRITE_ID), commit_id, settings).receipt
+            kept = waiting.filter(~is_due).unionByName(bounced.read(), allowMissingColumns=True)
+            sink.waiting.make_room_for(kept).replace(kept)
+    _settle(sink, in_doubt, settings)
+    return receipt

@@ -1,11 +1,11 @@
 """The sink: a target table, and the stores that account for every message offered to it."""
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import Future, wait
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +13,45 @@ from pyspark.sql.types import StructType
 
 from sluicegate.failures import WRITE_ERRORS, is_retriable
 from sluicegate.operators.routing import with_route
+from sluicegate.operators.screening import with_reason_column, with_size
+from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Reason, Route
-from sluicegate.session import held, in_background, run_together, time_limit
+from sluicegate.receipts import SEND_FAILURES, Receipt, RouteCounter, Tally, now
+from sluicegate.session import held, in_background, run_together
+from sluicegate.settings import DEFAULTS, IngestSettings
+from sluicegate.sinks.originals import SOURCE_BYTES, OriginalStore
+from sluicegate.sinks.sink_log import SinkLog
 from sluicegate.sinks.tables import FolderTable, Table
 
 logger = logging.getLogger(__name__)
 
+# The column of the waiting store that names the write which a message was meant for.
+WRITE_ID = "write_id"
+
+Check = Callable[[DataFrame, StructType, IngestSettings], DataFrame]
+
 _DELIVERED = f"route = '{Route.SUCCESS}'"
 _FAILED = f"route = '{Route.FAILURE}'"
+_DIVERSIONS = (*SEND_FAILURES, Reason.SINK_UNAVAILABLE)
+
+
+class AckTimeoutError(TimeoutError):
+    """A write was sent and not confirmed in time. It goes on, as ``answer``, and may still land."""
+
+    def __init__(self, message: str, answer: Future):
+        super().__init__(message)
+        self.answer = answer
+
+
+class Delivery(NamedTuple):
+    """The messages of a pull with their ``route`` and ``reason``, and what the target answered."""
+
+    routed: DataFrame
+    receipt: Receipt
 
 
 def _dead_letters(routed: DataFrame) -> DataFrame:
-    failed = routed.filter(_FAILED).drop("route", "row", "unknown_fields")
+    failed = routed.filter(_FAILED).drop("route", "row", "unknown_fields", WRITE_ID)
     return failed.withColumn("failed_at", F.current_timestamp())
 
 
@@ -33,16 +60,15 @@ def _audit_entries(routed: DataFrame) -> DataFrame:
     return delivered.withColumn("delivered_at", F.current_timestamp())
 
 
-def _waiting_messages(routed: DataFrame) -> DataFrame:
-    waiting = routed.filter(f"not ({_DELIVERED} or {_FAILED})")
-    return waiting.drop("row", "bad_fields", "unknown_fields")
-
+def write_dead_letters(routed: DataFrame, table: FolderTable, commit_id: str | None = None) -> bool:
+    """Store the messages routed to ``failure`` byte for byte, filed by reason.
 
-def write_dead_letters(routed: DataFrame, table: FolderTable, commit_id: str | None = None) -> None:
-    """Store the messages routed to ``failure`` byte for byte, filed by reason."""
+    Tells whether that took a write, which it does not if the table has the commit.
+    """
     letters = _dead_letters(routed)
+    table.make_room_for(letters, ["reason"])
     # Failures are few and scattered. Gathering them avoids a tiny file per task and reason.
-    table.make_room_for(letters, ["reason"]).append(letters.hint("rebalance", "reason"), commit_id)
+    return table.append(letters.hint("rebalance", "reason"), commit_id)
 
 
 def write_audit_log(routed: DataFrame, table: FolderTable, commit_id: str | None = None) -> None:
@@ -51,29 +77,34 @@ def write_audit_log(routed: DataFrame, table: FolderTable, commit_id: str | None
     table.make_room_for(entries).append(entries, commit_id)
 
 
+def _write_waiting(routed: DataFrame, table: FolderTable, commit_id: str) -> bool:
+    waiting = routed.filter(f"not ({_DELIVERED} or {_FAILED})")
+    # The file that a message came from may be gone by the time of its retry.
+    waiting = waiting.drop("row", "bad_fields", "unknown_fields", SOURCE_BYTES)
+    return table.make_room_for(waiting).append(waiting, commit_id)
+
+
 def _reason_for(error: Exception) -> str:
     if not is_retriable(error):
         return Reason.NON_RETRIABLE
     return Reason.ACK_TIMEOUT if isinstance(error, TimeoutError) else Reason.TRANSIENT
 
 
-def _routes_taken(routed: DataFrame) -> set[str]:
-    """The routes that any message takes, so that no store gets an empty write."""
-    return set(routed.agg(F.collect_set("route")).first()[0])
-
-
 @dataclass(frozen=True)
 class Sink:
     """Where checked messages go.
 
+    Every write to the target has a deadline of its own: ``ack_timeout_ms`` of the settings, counted
+    from the end of its send. Reading and checking the messages may take any time.
+
     Attributes:
         target: Receives the typed row of every ``success``. It must exist, and owns the schema.
         dead_letters: Receives every ``failure``, whole.
         waiting: Receives the messages that are to be offered again, whole.
         audit_log: If given, receives every ``success`` without its content.
         keep: Message columns, such as an id, that the target stores beside the record's fields.
-        ack_timeout_ms: If given, a write of which the target has confirmed no part for that long is
-            cancelled, and counts as a transient failure.
+        log: If given, is told of every pull, and remembers whether the target was ever reached.
+        originals: If given, receives the bytes of failed files and records too large for a row.
     """
 
     target: Table
@@ -81,11 +112,19 @@ class Sink:
     waiting: FolderTable
     audit_log: FolderTable | None = None
     keep: tuple[str, ...] = ()
-    ack_timeout_ms: int | None = None
+    log: SinkLog | None = None
+    originals: OriginalStore | None = None
 
     @classmethod
     def with_stores_in(
-        cls, spark: SparkSession, folder: str, target: Table, *, audit: bool = True, **options
+        cls,
+        spark: SparkSession,
+        folder: str,
+        target: Table,
+        *,
+        audit: bool = True,
+        keep: tuple[str, ...] = (),
+        all_originals: bool = False,
     ) -> Self:
         """A sink whose stores lie side by side in ``folder``. They are created on first use."""
         return cls(
@@ -93,12 +132,14 @@ class Sink:
             dead_letters=FolderTable(spark, f"{folder}/dead_letters"),
             waiting=FolderTable(spark, f"{folder}/waiting"),
             audit_log=FolderTable(spark, f"{folder}/audit_log") if audit else None,
-            **options,
+            keep=keep,
+            log=SinkLog(spark, f"{folder}/sink_log"),
+            originals=OriginalStore(spark, f"{folder}/originals", keeps_all=all_originals),
         )
 
     def record_schema(self) -> StructType:
         """The fields that a record may have. Raises if the target cannot be opened."""
-        return StructType([field for field in self.target.schema if field.name not in self.keep])
+        return StructType([field for field in self.target.open() if field.name not in self.keep])
 
     def open(self, validated: DataFrame) -> DataFrame:
         """Ready the stores for ``validated``, and return it in the form that :meth:`store` takes.
@@ -113,98 +154,172 @@ class Sink:
             self.audit_log.make_room_for(_audit_entries(routed))
         return routed
 
-    def store(self, routed: DataFrame, commit_id: str) -> datetime:
-        """Write a held result of :meth:`open`, and return when the target confirmed its rows.
+    def store(
+        self, routed: DataFrame, commit_id: str, settings: IngestSettings = DEFAULTS
+    ) -> Receipt:
+        """Write a held result of :meth:`open`. A write that fails or misses its deadline is raised.
 
         The audit log comes after the target, so it never vouches for a row that is not there. If
         any write fails, calling this again with the same id completes what is missing.
         """
-        routes = self._append_rows(routed, commit_id)
-        confirmed_at = datetime.now(UTC)
-        self._complete(routed, routes, commit_id)
-        return confirmed_at
-
-    def deliver(self, validated: DataFrame, commit_id: str) -> DataFrame:
+        receipt = self._send(routed, commit_id, settings)
+        if receipt.error:
+            self._record(receipt)
+            raise receipt.error
+        self._complete(routed, receipt)
+        return receipt
+
+    def deliver(
+        self, validated: DataFrame, commit_id: str, settings: IngestSettings = DEFAULTS
+    ) -> DataFrame:
         """Append the sound messages to the target, account for all, and return them routed.
 
         A failed write is raised, for the caller to repeat the call with the same id.
         """
         with held(self.open(validated)) as routed:
-            self.store(routed, commit_id)
+            self.store(routed, commit_id, settings)
         return with_route(validated)
 
-    def deliver_or_divert(self, validated: DataFrame, commit_id: str) -> DataFrame:
-        """Like :meth:`deliver`, but if the target cannot be written, route its messages elsewhere.
+    def offer(
+        self,
+        messages: DataFrame,
+        commit_id: str,
+        settings: IngestSettings = DEFAULTS,
+        check: Check = validate,
+    ) -> Delivery:
+        """Take one pull: reopen the target, ``check``, append, and route by what really happens.
+
+        - If the target cannot be reopened, the whole pull goes to ``retry`` unchecked. Only a sink
+          that has never reached its target raises, since that is most likely a wrong setting.
+        - If the write fails, the sound messages go to ``retry`` when the cause is transient, and to
+          ``failure`` when it is not.
+        - If it misses its deadline they go to ``retry``, and the write is not cancelled; see
+          :func:`sluicegate.sinks.retries.settle_writes`.
+
+        A pull whose messages are in those stores already is not sent again under the same id.
+        """
+        receipt = Receipt(commit_id, reason=self._earlier_diversion(commit_id))
+        try:
+            schema = receipt.reason != Reason.SINK_UNAVAILABLE and self.record_schema()
+        except WRITE_ERRORS as error:
+            if receipt.reason or not self.log or self.log.state().channel_id is None:
+                raise
+            receipt = Receipt(commit_id, reason=Reason.SINK_UNAVAILABLE, error=error)
+        if receipt.reason == Reason.SINK_UNAVAILABLE:
+            return self._divert(with_reason_column(with_size(messages)), receipt)
+
+        validated = check(messages, schema, settings)
+        if not receipt.reason:
+            with held(self.open(validated)) as routed:
+                receipt = self._send(routed, commit_id, settings)
+                if not receipt.error:
+                    self._complete(routed, receipt)
+                    return Delivery(with_route(validated), receipt)
+        return self._divert(validated, receipt)
+
+    def outcomes(self, commit_id: str | None = None) -> DataFrame:
+        """Every message so far with its ``route`` and ``reason``, read back from the stores.
 
-        They go to ``retry`` when the cause is transient, and to ``failure`` when it is not. A load
-        whose messages are in those stores already is not sent again under the same id.
+        Successes come from the audit log, or from the target if there is none. With a
+        ``commit_id``, which needs folder tables, only that pull's messages are given, as far as
+        their stores have not been rewritten since.
         """
-        for reason in (Reason.NON_RETRIABLE, Reason.ACK_TIMEOUT, Reason.TRANSIENT):
+
+        def read(table: Table) -> DataFrame:
+            if commit_id is None:
+                return table.read()
+            return table.read([commit_id, *(f"{commit_id}-{reason}" for reason in _DIVERSIONS)])
+
+        no_reason = F.lit(None).cast("string")
+        delivered = read(self.audit_log or self.target)
+        outcomes = delivered.withColumns({"route": F.lit(Route.SUCCESS), "reason": no_reason})
+        if self.dead_letters.exists():
+            failed = read(self.dead_letters).withColumn("route", F.lit(Route.FAILURE))
+            outcomes = outcomes.unionByName(failed, allowMissingColumns=True)
+        if self.waiting.exists():
+            outcomes = outcomes.unionByName(read(self.waiting), allowMissingColumns=True)
+        return outcomes
+
+    def _earlier_diversion(self, commit_id: str) -> str | None:
+        for reason in _DIVERSIONS:
             stores = (self.dead_letters, self.waiting)
             if any(store.has_commit(f"{commit_id}-{reason}") for store in stores):
-                return self._divert(validated, reason, commit_id)
-        with held(self.open(validated)) as routed:
-            try:
-                routes = self._append_rows(routed, commit_id)
-            except WRITE_ERRORS as error:
-                logger.error("The target refused a write, whose messages are diverted: %s", error)
-                return self._divert(validated, _reason_for(error), commit_id)
-            self._complete(routed, routes, commit_id)
-        return with_route(validated)
+                return reason
+        return None
 
-    def _append_rows(self, routed: DataFrame, commit_id: str) -> Future[set[str]]:
-        """Write the target. The routes that are taken are found beside it, at no cost in time."""
-        routes = in_background(routed.sparkSession, partial(_routes_taken, routed))
+    def _send(self, routed: DataFrame, commit_id: str, settings: IngestSettings) -> Receipt:
+        """Write the target, counting all routes on the way, and wait for it up to the deadline."""
+        receipt, counter, confirmations = Receipt(commit_id), RouteCounter(routed), None
         try:
-            with time_limit(routed.sparkSession, self.ack_timeout_ms):
-                self.target.append(routed.filter(_DELIVERED).select(*self.keep, "row.*"), commit_id)
-        finally:
-            wait([routes])
-        return routes
+            rows = counter.rows.filter(_DELIVERED).select(*self.keep, "row.*")
+            confirmations = self.target.send(rows, commit_id)
+            receipt.sent_at = now()
+            for confirm in confirmations:
+                answer = in_background(routed.sparkSession, confirm)
+                if not wait([answer], settings.ack_timeout_ms / 1000).done:
+                    late = f"The write {commit_id} was not confirmed in {settings.ack_timeout_ms} ms"
+                    raise AckTimeoutError(late, answer)
+                answer.result()
+        except WRITE_ERRORS as error:
+            receipt.reason, receipt.error = _reason_for(error), error
+        receipt.answered_at = now()
+        if confirmations is not None and receipt.reason in (None, Reason.ACK_TIMEOUT):
+            receipt.tally = counter.tally(was_written=bool(confirmations))
+        return receipt
 
-    def _complete(self, routed: DataFrame, routes: Future[set[str]], commit_id: str) -> None:
+    def _complete(self, routed: DataFrame, receipt: Receipt) -> None:
         try:
-            self._account_for(routed, routes.result(), commit_id)
+            self._account_for(routed, receipt.tally, receipt.commit_id)
+            self._record(receipt)
         except WRITE_ERRORS as error:
-            error.add_note(f"The target has these rows. Repeat the load with commit id {commit_id}")
+            hint = f"The target has these rows. Repeat the load with commit id {receipt.commit_id}"
+            error.add_note(hint)
             raise
 
-    def _account_for(self, routed: DataFrame, routes: set[str], commit_id: str) -> None:
-        writes = []
+    def _account_for(self, routed: DataFrame, tally: Tally, commit_id: str) -> None:
+        """Write the stores side by side, leaving out those that would get no row."""
+        routes, writes = set(tally.routes), []
         if Route.FAILURE in routes:
             writes.append(partial(write_dead_letters, routed, self.dead_letters, commit_id))
         if routes - {Route.SUCCESS, Route.FAILURE}:
-            waiting = _waiting_messages(routed)
-            writes.append(partial(self.waiting.make_room_for(waiting).append, waiting, commit_id))
+            writes.append(partial(_write_waiting, routed, self.waiting, commit_id))
         if self.audit_log and Route.SUCCESS in routes:
             writes.append(partial(write_audit_log, routed, self.audit_log, commit_id))
+        if self.originals and self.originals.has_use_for(routed, tally):
+            writes.append(partial(self.originals.keep, routed, commit_id))
         run_together(routed.sparkSession, *writes)
 
-    def _divert(self, validated: DataFrame, reason: str, commit_id: str) -> DataFrame:
-        route = Route.FAILURE if reason == Reason.NON_RETRIABLE else Route.RETRY
-        refused = F.expr(_DELIVERED)
-        diverted = with_route(validated).withColumns(
-            {
-                "route": F.when(refused, route).otherwise(F.col("route")),
-                "reason": F.when(refused, reason).otherwise(F.col("reason")),
-                "row": F.when(~refused, F.col("row")),
-            }
-        )
+    def _divert(self, messages: DataFrame, receipt: Receipt) -> Delivery:
+        """Give the messages that have no reason yet that of the receipt, and store all."""
+        is_final, refused = receipt.reason == Reason.NON_RETRIABLE, F.expr(_DELIVERED)
+        route = Route.FAILURE if is_final else Route.RETRY
+        changes = {
+            "route": F.when(refused, route).otherwise(F.col("route")),
+            "reason": F.when(refused, receipt.reason).otherwise(F.col("reason")),
+        }
+        if "row" in messages.columns:
+            changes["row"] = F.when(~refused, F.col("row"))
+        meant_for = {WRITE_ID: F.when(refused, receipt.commit_id)}
+        diverted = with_route(messages).withColumns(changes | meant_for)
+
+        write, store = (write_dead_letters, self.dead_letters)
+        if not is_final:
+            write, store = (_write_waiting, self.waiting)
+        commit_id = f"{receipt.commit_id}-{receipt.reason}"
         with held(diverted) as routed:
-            self._account_for(routed, _routes_taken(routed), f"{commit_id}-{reason}")
-        return diverted
-
-    def outcomes(self) -> DataFrame:
-        """Every message so far with its ``route`` and ``reason``, read back from the stores.
-
-        Successes come from the audit log, or from the target if there is none.
-        """
-        delivered = (self.audit_log or self.target).read()
-        no_reason = F.lit(None).cast("string")
-        outcomes = delivered.withColumns({"route": F.lit(Route.SUCCESS), "reason": no_reason})
-        if self.dead_letters.exists():
-            failed = self.dead_letters.read().withColumn("route", F.lit(Route.FAILURE))
-            outcomes = outcomes.unionByName(failed, allowMissingColumns=True)
-        if self.waiting.exists():
-            outcomes = outcomes.unionByName(self.waiting.read(), allowMissingColumns=True)
-        return outcomes
+            counter = RouteCounter(routed)
+            receipt.tally = counter.tally(was_written=write(counter.rows, store, commit_id))
+            self._account_for(routed, receipt.tally, commit_id)
+        if receipt.error:
+            logger.error("The pull %s goes to %s: %s", receipt.commit_id, route, receipt.error)
+            self._record(receipt)
+        return Delivery(diverted.drop(WRITE_ID), receipt)
+
+    def _record(self, receipt: Receipt) -> None:
+        """Log the pull now, and the answer to a write that missed its deadline when it comes."""
+        if not self.log:
+            return
+        lane = self.log.record(receipt)
+        if isinstance(receipt.error, AckTimeoutError) and receipt.tally.sent.n_records:
+            log_late = partial(self.log.record_late_answer, receipt.commit_id, lane)
+            receipt.error.answer.add_done_callback(lambda answer: log_late(answer.exception()))

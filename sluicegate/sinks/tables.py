@@ -2,15 +2,21 @@
 
 Every append carries a commit id, and appending the same id again does nothing. That is what lets a
 stream replay a micro-batch, or an operator rerun a job, without doubling rows.
+
+An append has two steps. The *send* moves the rows, and takes as long as they need. The
+*confirmation* makes them part of the table, and should be prompt however many they are.
 """
 
 import hashlib
 import json
 import re
 import uuid
-from collections.abc import Sequence
-from functools import cached_property
-from typing import Protocol, Self
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from contextlib import suppress
+from functools import cached_property, partial
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sluicegate.failures import NonRetriableError
 from sluicegate.filesystem import FileSystem
 from sluicegate.functions.names import column_named
+from sluicegate.session import run_until_commit
 from sluicegate.settings import SettingsError
 
 COMMIT_COLUMN = "commit_id"
@@ -31,18 +38,44 @@ _FORMER = "_former"
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-class Table(Protocol):
+# Returns once sent rows are part of their table, and raises if the table refuses them.
+Confirmation = Callable[[], object]
+
+
+class Table(ABC):
     """What a sink needs of its target."""
 
     @property
+    @abstractmethod
     def schema(self) -> StructType:
         """The declared columns. Raises :class:`NonRetriableError` if the table does not exist."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The rows that are committed at this moment."""
 
-    def append(self, rows: DataFrame, commit_id: str | None = None) -> None:
-        """Add ``rows``, matching columns by name, unless ``commit_id`` was appended before."""
+    @abstractmethod
+    def has_commit(self, commit_id: str) -> bool:
+        """Whether rows of ``commit_id`` have landed."""
+
+    @abstractmethod
+    def send(self, rows: DataFrame, commit_id: str) -> list[Confirmation]:
+        """Write ``rows`` in one action, matching columns by name, and return what is left to await.
+
+        If the table has ``commit_id`` already, nothing is read and nothing is left. Of several
+        sends with one id, only the first to be confirmed lands.
+        """
+
+    def open(self) -> StructType:
+        """Reach the table, anew if it was closed, and return its columns. Raises if that fails."""
+        return self.schema
+
+    def append(self, rows: DataFrame, commit_id: str | None = None) -> bool:
+        """Send ``rows`` and wait for them without a deadline. Tells whether anything was sent."""
+        confirmations = self.send(rows, commit_id or new_commit_id())
+        for confirm in confirmations:
+            confirm()
+        return bool(confirmations)
 
 
 def new_commit_id() -> str:
@@ -73,7 +106,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([value(field) for field in schema.toNullable()])
 
 
-class FolderTable:
+class FolderTable(Table):
     """A table of Parquet files with one ``commit_id=`` folder per append.
 
     An append is written out of sight and then renamed into place, so readers see all of it or none.
@@ -144,12 +177,15 @@ class FolderTable:
     def schema(self) -> StructType:
         return self._definition()[0]
 
-    def read(self) -> DataFrame:
+    def read(self, commit_ids: Sequence[str] | None = None) -> DataFrame:
+        """All committed rows, or those of the ``commit_ids`` that were not rewritten since."""
         schema = self.schema
         stored = StructType([*schema.toNullable(), StructField(COMMIT_COLUMN, StringType())])
+        rows = self.spark.read.schema(stored).parquet(self.path)
+        if commit_ids is not None:
+            rows = rows.filter(F.col(COMMIT_COLUMN).isin(list(commit_ids)))
         # Spark moves partition columns to the end, so the declared order has to be restored.
-        names = [column_named(name) for name in schema.names]
-        return self.spark.read.schema(stored).parquet(self.path).select(names)
+        return rows.select([column_named(name) for name in schema.names])
 
     def commit_ids(self) -> list[str]:
         prefix = f"{COMMIT_COLUMN}="
@@ -168,19 +204,25 @@ class FolderTable:
     def _commit_folder(self, commit_id: str) -> str:
         return f"{self.path}/{COMMIT_COLUMN}={_checked(commit_id)}"
 
-    def append(self, rows: DataFrame, commit_id: str | None = None) -> None:
+    def send(self, rows: DataFrame, commit_id: str) -> list[Confirmation]:
         schema, partition_by = self._definition()
-        if commit_id and self.has_commit(commit_id):
-            return
-        staged = f"{self.path}/_staging/{new_commit_id()}"
+        if self.has_commit(commit_id):
+            return []
+        staged = f"{self.path}/_staging/_{new_commit_id()}"
         # The rename says that the write is complete, so a marker file would only cost time.
         writer = conform(rows, schema).write.option(_SUCCESS_MARKER, "false")
         writer.partitionBy(partition_by).parquet(staged)
-        self.publish(staged, commit_id or new_commit_id())
+        return [partial(self.publish, staged, commit_id)]
 
     def publish(self, staged: str, commit_id: str) -> None:
-        """Make a folder of finished Parquet files part of the table."""
-        self._files.rename(staged, self._commit_folder(commit_id))
+        """Make a folder of finished Parquet files part of the table, unless it has that commit.
+
+        If two writes of one id rename at the same instant, the second folder ends up inside the
+        first. Its name should begin with ``_``, so that no reader sees it there.
+        """
+        if not self.has_commit(commit_id):
+            with suppress(FileExistsError):
+                self._files.rename(staged, self._commit_folder(commit_id))
 
     def replace(self, rows: DataFrame) -> str:
         """Make ``rows``, which may be derived from this table, its whole content.
@@ -220,15 +262,20 @@ class FolderTable:
         return True
 
 
-class CatalogTable:
+class CatalogTable(Table):
     """A table of the session's catalog, such as ``lake.guard.events``, in any writable format.
 
     Commits are recorded in the hidden folder ``_commits`` at the table's location, so a finished
     append is never repeated and the table needs no column for it. Only a crash between the insert
     and its record repeats that one append. A string column ``commit_id`` closes this gap too: the
     table is then searched for the id, after such a crash, or always if it has no location.
+
+    An insert cannot be kept from landing. While one is unanswered, sending its id again therefore
+    inserts nothing and waits for that same insert.
     """
 
+    _unanswered: ClassVar[dict[tuple[str, str], Future]] = {}
+
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
@@ -261,23 +308,40 @@ class CatalogTable:
         locations = [row.data_type for row in described.collect() if row.col_name == "Location"]
         return f"{locations[-1]}/_commits" if locations else None
 
-    def append(self, rows: DataFrame, commit_id: str | None = None) -> None:
-        stored, commit_id = self._stored(), _checked(commit_id or new_commit_id())
-        files = self._commits and FileSystem(self.spark, self._commits)
-        begun, done = (f"{self._commits}/{commit_id}.{state}" for state in ("begun", "done"))
-        if files and files.exists(done):
-            return
-        landed = False
-        if COMMIT_COLUMN in stored.columns:
-            rows = rows.withColumn(COMMIT_COLUMN, F.lit(commit_id))
-            if not files or files.exists(begun):
-                landed = not stored.filter(F.col(COMMIT_COLUMN) == commit_id).isEmpty()
-            else:
-                files.write_text(begun, "")
-        if not landed:
-            conform(rows, stored.schema).write.insertInto(self.name)
-        if files:
-            files.write_text(done, "")
+    def _is_marked(self, commit_id: str, state: str) -> bool:
+        mark = f"{self._commits}/{_checked(commit_id)}.{state}"
+        return bool(self._commits) and FileSystem(self.spark, mark).exists(mark)
+
+    def _mark(self, commit_id: str, state: str) -> None:
+        if self._commits and not self._is_marked(commit_id, state):
+            mark = f"{self._commits}/{commit_id}.{state}"
+            FileSystem(self.spark, mark).write_text(mark, "")
+
+    def has_commit(self, commit_id: str) -> bool:
+        if self._is_marked(commit_id, "done"):
+            return True
+        if self._commits and not self._is_marked(commit_id, "begun"):
+            return False
+        stored, is_own = self._stored(), F.col(COMMIT_COLUMN) == commit_id
+        return COMMIT_COLUMN in stored.columns and not stored.filter(is_own).isEmpty()
+
+    def send(self, rows: DataFrame, commit_id: str) -> list[Confirmation]:
+        stored, key = self._stored(), (self._commits or self.name, commit_id)
+
+        def insert() -> None:
+            labelled = rows
+            if COMMIT_COLUMN in stored.columns:
+                labelled = rows.withColumn(COMMIT_COLUMN, F.lit(commit_id))
+                self._mark(commit_id, "begun")
+            conform(labelled, stored.schema).write.insertInto(self.name)
+            self._mark(commit_id, "done")
+
+        if not (inserting := self._unanswered.get(key)):
+            if self.has_commit(commit_id):
+                return []
+            inserting = self._unanswered[key] = run_until_commit(rows.sparkSession, insert)
+            inserting.add_done_callback(lambda _: self._unanswered.pop(key))
+        return [inserting.result]
 
 
 def open_table(spark: SparkSession, target: str) -> FolderTable | CatalogTable:

@@ -32,13 +32,9 @@ class UpsertTable:
     def _values(self, df: DataFrame) -> list[str]:
         return [name for name in df.columns if name not in self.keys]
 
-    def _changes_within(self, within: DataFrame | None) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The current rows."""
         changes = self._changes.read()
-        return changes if within is None else changes.join(within, within.columns, "left_semi")
-
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``within``, a frame of some key columns, only those it names."""
-        changes = self._changes_within(within)
         return (
             changes.groupBy(*self.keys)
             .agg(F.max_by(F.struct(*self._values(changes)), _VERSION).alias("_latest"))
@@ -56,18 +52,6 @@ class UpsertTable:
         version = self._files.count(self._changes.path)
         self._changes.append(rows.withColumn(_VERSION, F.lit(version)), commit_id)
 
-    def revise(self, rows: DataFrame, within: DataFrame, commit_id: str) -> None:
-        """Make ``rows`` the content of the part of the table that ``within`` names.
-
-        Stored rows of that part that are not among ``rows`` are removed. Only changes are written.
-        """
-        values = F.struct(*self._values(rows))
-        new = rows.select(*self.keys, values.alias("_new"))
-        old = self.read(within).select(*self.keys, values.alias("_old"))
-        differences = new.join(old, self.keys, "full").filter("_new is distinct from _old")
-        changes = differences.selectExpr(*self.keys, "_new.*", f"_new is null as {REMOVED}")
-        self.upsert(changes, commit_id)
-
     def compact(self) -> str:
         """Rewrite the log as its current rows. Stop the stream first. Returns the former folder."""
         return self._changes.replace(self.read().withColumn(_VERSION, F.lit(0)))
@@ -79,7 +63,7 @@ class HighWaterTable(UpsertTable):
     A writer can therefore add what it has just learnt without reading what is there.
     """
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        changes = self._changes_within(within).drop(REMOVED, _VERSION)
+    def read(self) -> DataFrame:
+        changes = self._changes.read().drop(REMOVED, _VERSION)
         highest = (F.max(name).alias(name) for name in self._values(changes))
         return changes.groupBy(*self.keys).agg(*highest)

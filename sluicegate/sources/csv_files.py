@@ -1,7 +1,7 @@
 """CSV exports (RFC 4180) as JSON messages.
 
 Spark's CSV reader rewrites line breaks inside quoted fields and cannot split a file that has any,
-so records are cut here by their quotes: a line break ends a record only outside a pair of them.
+so records are cut by their quotes: a line break ends a record only outside a pair of them.
 """
 
 from collections.abc import Sequence
@@ -11,76 +11,13 @@ from pyspark.sql import functions as F
 
 from sluicegate.functions.content import content_size, content_text
 from sluicegate.functions.json_text import to_json_text
-from sluicegate.operators.ordered import latest, running_sum, scan
 from sluicegate.outcomes import Reason
-from sluicegate.sources.files import file_messages, read_files
-from sluicegate.sources.lines import WHOLE_FILE_BYTES
+from sluicegate.settings import DEFAULTS
+from sluicegate.sources.files import file_messages
+from sluicegate.sources.listing import Listing, list_files
+from sluicegate.sources.records import WHOLE_FILE_BYTES, read_records
 
-RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
-MAX_RECORD_BYTES = 64 * 1024**2
-
-
-def _small_records(files: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all(content_text(F.col("content")), F.lit(RECORD), 0)
-    split = files.select("path", "modified_at", F.posexplode(records).alias("record_no", "record"))
-    return split.withColumn("record_no", F.col("record_no").cast("long"))
-
-
-def _fields_ended(text: Column, starts_quoted: Column, ends_quoted: Column) -> Column:
-    """How many fields end in one line of a record; null if its quotes are out of place."""
-    closed = F.concat(
-        F.when(starts_quoted, '"').otherwise(""), text, F.when(ends_quoted, '",').otherwise(",")
-    )
-    n_fields = F.regexp_count(closed, F.lit(FIELD)) - ends_quoted.cast("int")
-    return F.when(closed.rlike(rf"\A(?:{FIELD})*+\z"), n_fields)
-
-
-def _large_records(lines: DataFrame, n_columns: int) -> DataFrame:
-    """The same for files that many tasks read: a record starts after an even count of quotes.
-
-    One stray quote can make a record of the rest of a file. One above ``MAX_RECORD_BYTES`` is
-    therefore not put together. Its fields are counted line by line for its ``verdict``, and it
-    keeps the ``byte_offset`` and ``size_bytes`` at which it can be found in the file.
-    """
-    lines = lines.withColumn("text", content_text(F.col("content")))
-    lines = lines.drop("content").withColumns(
-        {
-            "n_quotes": F.regexp_count("text", F.lit('"')),
-            "n_bytes": F.col("size_bytes") + F.length("line_end"),
-        }
-    )
-    sums = {f"{name}_so_far": running_sum(F.col(f"n_{name}")) for name in ("quotes", "bytes")}
-    lines = (
-        scan(lines, ["path"], ["line_no"], sums, split=True)
-        .withColumn("starts_record", F.expr("(quotes_so_far - n_quotes) % 2 = 0"))
-        .filter("not starts_record or text != ''")
-    )
-    starts = {
-        "n_records": running_sum(F.col("starts_record")),
-        "record_start": latest(F.expr("case when starts_record then bytes_so_far - n_bytes end")),
-    }
-    text = F.expr("if(quotes_so_far % 2 = 1, concat(text, string(line_end)), text) as text")
-    size = F.col("bytes_so_far") - F.col("record_start")
-    pieces = F.collect_list(F.when(size <= MAX_RECORD_BYTES, F.struct("line_no", text)))
-    fits = F.max(size) <= MAX_RECORD_BYTES
-    starts_quoted, ends_quoted = ~F.col("starts_record"), F.expr("quotes_so_far % 2 = 1")
-    # A short line that is a record by itself needs no count.
-    counted = starts_quoted | ends_quoted | (size > MAX_RECORD_BYTES)
-    n_fields = F.when(counted, _fields_ended(F.col("text"), starts_quoted, ends_quoted))
-    is_closed = ~F.max_by(ends_quoted, "line_no") & (F.count("n_fields") == F.count("*"))
-    verdict = F.when(is_closed & (F.sum("n_fields") == n_columns), Reason.OVERSIZE)
-    return (
-        scan(lines, ["path"], ["line_no"], starts, split=True)
-        .withColumn("n_fields", n_fields)
-        .groupBy("path", "modified_at", (F.col("n_records") - 1).alias("record_no"))
-        .agg(
-            F.when(fits, F.array_join(F.sort_array(pieces)["text"], "")).alias("record"),
-            F.when(~fits, F.max(size)).alias("size_bytes"),
-            F.when(~fits, F.min("record_start")).alias("byte_offset"),
-            F.when(~fits, verdict.otherwise(Reason.BAD_CSV)).alias("verdict"),
-        )
-    )
 
 
 def _field_value(field: Column) -> Column:
@@ -93,10 +30,11 @@ def from_csv_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A record without exactly one field per column stays as it is, with the ``reason`` ``bad_csv``.
     """
-    closed = F.concat("record", F.lit(","))
+    closed = F.concat(content_text(F.col("record")), F.lit(","))
     fits = F.col("_fits")
     values = F.transform(F.regexp_extract_all(closed, F.lit(FIELD), 1), _field_value)
     as_json = to_json_text(F.map_from_arrays(F.lit(list(columns)), values))
+    as_json = as_json.cast(records.schema["record"].dataType)
     return (
         records.withColumn("_fits", closed.rlike(rf"\A(?:{FIELD}){{{len(columns)}}}\z"))
         .withColumns(
@@ -109,26 +47,35 @@ def from_csv_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def csv_messages(
+    listing: Listing, columns: Sequence[str], max_bytes: int, whole_file_bytes: int
+) -> DataFrame:
+    """The messages of listed files; see :func:`read_csv_messages`."""
+    # A record's JSON is never shorter than the record, so one that is not held is too large.
+    records = read_records(listing, True, max(max_bytes, whole_file_bytes), whole_file_bytes)
+    records = records.filter("number > 1").withColumn("record_no", F.col("number") - 1)
+    converted = from_csv_records(records.withColumnRenamed("content", "record"), columns)
+    is_held = F.col("record").isNotNull()
+    size = F.when(is_held, content_size(F.col("content"))).otherwise(F.col("source_bytes"))
+    reason = F.when(F.col("n_fields") == len(columns), Reason.OVERSIZE).otherwise(F.col("reason"))
+    return file_messages(
+        converted, size.alias("size_bytes"), reason.alias("reason"), position="record_no"
+    )
+
+
 def read_csv_messages(
     spark: SparkSession,
     folder: str,
     columns: Sequence[str],
     pattern: str = "*.csv",
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_bytes: int = DEFAULTS.max_bytes,
 ) -> DataFrame:
     """One message per record, with its ``path`` and its ``record_no`` from 1.
 
     Empty lines are skipped, and so is each file's first record, the header. Files above
-    ``whole_file_bytes`` are read in blocks, by many tasks. A record too large to be held fails for
-    the same reason as a smaller one would, with its ``byte_offset`` in place of its content.
+    ``whole_file_bytes`` are read in blocks, by many tasks. One stray quote can make a record of the
+    rest of a file, so a record above both limits is not held. It fails for the same reason as a
+    smaller one would, and the sink copies its bytes into its store of originals.
     """
-    files = read_files(spark, folder, pattern, whole_file_bytes)
-    records = _small_records(files.read).selectExpr(
-        "*", "bigint(null) as size_bytes", "bigint(null) as byte_offset", "string(null) as verdict"
-    )
-    if files.unread:
-        records = records.unionByName(_large_records(files.unread_lines(), len(columns)))
-    converted = from_csv_records(records.filter("record_no > 0"), columns)
-    size = F.coalesce("size_bytes", content_size(F.col("content"))).alias("size_bytes")
-    reason = F.coalesce("verdict", "reason").alias("reason")
-    return file_messages(converted, size, "byte_offset", reason, position="record_no")
+    return csv_messages(list_files(spark, folder, pattern), columns, max_bytes, whole_file_bytes)

@@ -1,170 +1,164 @@
-"""Listing and reading files inside tasks, for what Spark's own readers cannot do.
+"""Finding and reading files inside tasks, for what Spark's own readers cannot do.
 
-They pass over files of zero bytes and over names that begin with ``_`` or ``.``, and hand a file
-over only whole or cut at line ends. The helpers here reach a file system through pyarrow.
+They pass over files of zero bytes and over names that begin with ``_`` or ``.``, list a folder on
+the driver, and cannot say at which byte a record lies. The helpers here go through pyarrow.
 """
 
 import fnmatch
+import math
+import os
 import re
 import sys
-from collections.abc import Iterator
-from itertools import islice
+from collections import deque
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
 
-from sluicegate.filesystem import FileSystem
-from sluicegate.session import task_count
+CHUNK_BYTES = 4 * 1024**2
 
-CHUNK_BYTES = 1024**2
+FILES_DDL = "path string, modified_at timestamp, size_bytes bigint"
+FILES = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
+)
 
+_BATCH_ROWS = 2000
+# Opening a folder takes about as long as looking at this many entries.
+_FOLDER_EFFORT = 100
 # Names that Hadoop's writers leave behind, which are never data.
 _BOOKKEEPING = r"_SUCCESS|_temporary|\..*\.crc|.*\._COPYING_"
-_ENTRY = pa.schema(
-    {
-        "path": pa.string(),
-        "modified_at": pa.timestamp("us", "UTC"),
-        "size_bytes": pa.int64(),
-        "is_hidden": pa.bool_(),
-        "is_folder": pa.bool_(),
-    }
-)
-_ENTRY_DDL = (
-    "path string, modified_at timestamp, size_bytes long, is_hidden boolean, is_folder boolean"
-)
+_stores: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
 
 # Workers get these helpers with the task and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
+def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark writes it, unescaped, and the path within it."""
     scheme, authority, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
-    store, root = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/")
+    if (scheme, authority) not in _stores:
+        uri = f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/"
+        _stores[scheme, authority] = fs.FileSystem.from_uri(uri)
+    store, root = _stores[scheme, authority]
     return store, root.rstrip("/") + rest
 
 
-def chunks_of(path: str) -> Iterator[bytes]:
-    """A file's bytes, a chunk at a time."""
-    store, location = _locate(path)
-    with store.open_input_stream(location, compression=None) as stream:
-        while chunk := stream.read(CHUNK_BYTES):
+def chunks_of(
+    path: str, start: int, length: int, chunk_bytes: int | None = None
+) -> Iterator[bytes]:
+    """A stretch of a file, a chunk at a time. Raises if the file has become shorter than that."""
+    if not length:
+        return
+    store, location = locate(path)
+    with store.open_input_file(location) as file:
+        end = start + length
+        while start < end:
+            chunk = file.read_at(min(chunk_bytes or CHUNK_BYTES, end - start), start)
+            if not chunk:
+                raise OSError(f"{path} has been cut short since it was listed")
+            start += len(chunk)
             yield chunk
 
 
 def in_batches(
-    rows: Iterator[dict], schema: pa.Schema, size: int = 1000
+    rows: Iterable[dict], schema: pa.Schema, weighed_by: str | None = None
 ) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, size)):
-        yield pa.RecordBatch.from_pylist(some, schema)
-
-
-def _alternatives(pattern: str) -> list[str]:
-    """A glob without its ``{a,b}`` groups, once for each choice."""
-    group = re.search(r"\{([^{}]*)\}", pattern)
-    if not group:
-        return [pattern.replace("[^", "[!")]
-    choices = (
-        pattern[: group.start()] + one + pattern[group.end() :] for one in group[1].split(",")
-    )
-    return [glob for choice in choices for glob in _alternatives(choice)]
-
-
-def _is_hidden(name: str, is_folder: bool) -> bool:
-    if is_folder and name.startswith(("_metadata", "_common_metadata")):
-        return False
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
-
-
-def _entries(folder: dict, globs: list[str]) -> Iterator[dict]:
-    store, location = _locate(folder["path"])
-    found = store.get_file_info(location)
-    is_file = found.type == fs.FileType.File
-    for info in [found] if is_file else store.get_file_info(fs.FileSelector(location)):
-        name, is_folder = info.base_name, info.type == fs.FileType.Directory
-        wanted = is_folder or any(fnmatch.fnmatchcase(name, glob) for glob in globs)
-        if wanted and info.type != fs.FileType.NotFound and not re.fullmatch(_BOOKKEEPING, name):
-            yield {
-                "path": folder["path"] if is_file else f"{folder['path'].rstrip('/')}/{name}",
-                "modified_at": info.mtime,
-                "size_bytes": info.size,
-                "is_hidden": folder["is_hidden"] or _is_hidden(name, is_folder),
-                "is_folder": is_folder,
-            }
-
-
-def _files_below(entry: dict, globs: list[str]) -> Iterator[dict]:
-    if not entry["is_folder"]:
-        yield entry
-        return
-    for child in _entries(entry, globs):
-        yield from _files_below(child, globs)
+    """Batches of a bounded number of rows, and of about a chunk by the column ``weighed_by``."""
+    batch, weight = [], 0
+    for row in rows:
+        batch.append(row)
+        weight += row.get(weighed_by) or 0
+        if len(batch) == _BATCH_ROWS or weight >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, weight = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, schema)
+
+
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def name_pattern(glob: str | None) -> re.Pattern:
+    """What matches the file names that a glob does, ``{a,b}`` groups included. None matches all."""
 
+    def choices(text: str) -> list[str]:
+        group = re.search(r"\{([^{}]*)\}", text)
+        if not group:
+            return [fnmatch.translate(text.replace("[^", "[!"))]
+        before, after = text[: group.start()], text[group.end() :]
+        return [choice for one in group[1].split(",") for choice in choices(before + one + after)]
 
-def list_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """Every file below ``folder`` whose name matches the glob, listed on the executors.
+    return re.compile("|".join(choices(glob or "*")))
+
+
+def _entry(path: str, info: fs.FileInfo) -> dict:
+    if not info.is_file:
+        return {"path": path, "is_folder": info.type == fs.FileType.Directory}
+    return {"path": path, "modified_at": info.mtime_ns // 1000, "size_bytes": info.size}
+
+
+def described(path: str) -> dict | None:
+    """A file's ``path``, ``size_bytes`` and ``modified_at`` in microseconds; None if it is gone."""
+    store, location = locate(path)
+    info = store.get_file_info(location)
+    return _entry(path, info) if info.is_file else None
+
+
+def _children(folder: str, names: re.Pattern) -> Iterator[dict]:
+    """The subfolders and wanted files of a folder. A file is taken for a folder with only itself.
+
+    A mounted file system yields names one by one and without sizes, so a folder of any size is
+    never held, and looking its files up can be left to other tasks.
+    """
 
-    Each has its ``path``, ``modified_at``, ``size_bytes`` and whether it ``is_hidden`` from Spark's
-    readers. One task lists the folder itself, and its subfolders are dealt out among many.
+    def is_wanted(name: str, is_folder: bool) -> bool:
+        return bool(is_folder or names.match(name)) and not re.fullmatch(_BOOKKEEPING, name)
+
+    store, location = locate(folder)
+    own, prefix = store.get_file_info(location), f"{folder.rstrip('/')}/"
+    if own.is_file:
+        yield from [_entry(folder, own)] if is_wanted(own.base_name, False) else []
+    elif isinstance(store, fs.LocalFileSystem):
+        with suppress(FileNotFoundError), os.scandir(location) as found:
+            for child in found:
+                if is_wanted(child.name, child.is_dir()):
+                    yield {"path": prefix + child.name, "is_folder": child.is_dir()}
+    else:
+        for info in store.get_file_info(fs.FileSelector(location, allow_not_found=True)):
+            if is_wanted(info.base_name, info.type == fs.FileType.Directory):
+                yield _entry(prefix + info.base_name, info)
+
+
+def files_below(
+    entries: Iterable[dict], names: re.Pattern, effort: float = math.inf
+) -> Iterator[dict]:
+    """The files at or below ``entries`` whose names match, breadth first.
+
+    All of ``entries`` are looked at. Once ``effort`` more have been, whatever else turns up is
+    given as it is, without a ``size_bytes``, for another call to go on from.
     """
-    root = {"path": FileSystem(spark, folder).qualified(folder), "is_hidden": False}
-    globs = _alternatives(pattern or "*")
-
-    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return in_batches(_entries(root, globs), _ENTRY)
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (entry for batch in batches for entry in batch.to_pylist())
-        files = (file for entry in entries for file in _files_below(entry, globs))
-        return in_batches(files, _ENTRY)
-
-    top = spark.range(0, 1, 1, 1).mapInArrow(list_root, _ENTRY_DDL).repartition(task_count(spark))
-    return top.mapInArrow(descend, _ENTRY_DDL).drop("is_folder")
-
-
-def read_listed(files: DataFrame, max_bytes: int) -> DataFrame:
-    """Add ``is_read`` and the ``content`` of each listed file of up to ``max_bytes``."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n, file in enumerate(batch.to_pylist()):
-                is_read = file["size_bytes"] <= max_bytes
-                chunks = chunks_of(file["path"]) if is_read and file["size_bytes"] else []
-                content = pa.array([b"".join(chunks) if is_read else None], pa.binary())
-                row = batch[n : n + 1].append_column("is_read", [is_read])
-                yield row.append_column("content", content)
-
-    return files.mapInArrow(read, f"{files.schema.toDDL()}, is_read boolean, content binary")
-
-
-def _lines_of(path: str) -> Iterator[tuple[bytes, bytes]]:
-    begun: list[bytes] = []
-    for chunk in chunks_of(path):
-        *ended, rest = chunk.split(b"\n")
-        for piece in ended:
-            line, begun = b"".join([*begun, piece]), []
-            yield (line[:-1], b"\r\n") if line.endswith(b"\r") else (line, b"\n")
-        begun.append(rest)
-    if any(begun):
-        yield b"".join(begun), b""
-
-
-def read_lines_in_turn(files: DataFrame) -> DataFrame:
-    """The numbered lines of listed files of any size, each file read by one task in chunks."""
-    added = pa.schema({"line_no": pa.int64(), "content": pa.binary(), "line_end": pa.binary()})
-    schema = pa.schema([_ENTRY.field("path"), _ENTRY.field("modified_at"), *added])
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (
-            file | {"line_no": line_no, "content": content, "line_end": line_end}
-            for batch in batches
-            for file in batch.to_pylist()
-            for line_no, (content, line_end) in enumerate(_lines_of(file["path"]), 1)
-        )
-        return in_batches(lines, schema, size=256)
-
-    ddl = "path string, modified_at timestamp, line_no long, content binary, line_end binary"
-    lines = files.select("path", "modified_at").mapInArrow(read, ddl)
-    return lines.selectExpr("*", "bigint(length(content)) as size_bytes")
+    folders: deque[dict] = deque()
+
+    def look_at(entry: dict) -> Iterator[dict]:
+        nonlocal effort
+        if not entry.get("is_folder"):
+            yield from filter(None, [described(entry["path"])])
+            return
+        effort -= _FOLDER_EFFORT
+        for child in _children(entry["path"], names):
+            effort -= 1
+            if "size_bytes" in child or effort <= 0:
+                yield child
+            elif child["is_folder"]:
+                folders.append(child)
+            else:
+                yield from look_at(child)
+
+    for entry in entries:
+        yield from look_at(entry)
+    while folders:
+        yield from look_at(folders.popleft()) if effort > 0 else [folders.popleft()]

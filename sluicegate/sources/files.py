@@ -1,129 +1,29 @@
 """Folders of files as messages, one per file or one per line.
 
 A file's ``path`` is its identity, so files with equal names or contents are still different files.
+Every message says where its own bytes lie: at ``byte_offset`` of ``path``, for ``source_bytes``.
 """
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from sluicegate.session import materialize
 from sluicegate.settings import DEFAULTS
-from sluicegate.sources.direct import list_files, read_lines_in_turn, read_listed
+from sluicegate.sources import folder_stream
+from sluicegate.sources.direct import FILES, FILES_DDL, chunks_of, in_batches, rows_in
 from sluicegate.sources.envelope import as_messages
-from sluicegate.sources.lines import WHOLE_FILE_BYTES, read_large_lines, split_lines
+from sluicegate.sources.listing import Listing, list_files
+from sluicegate.sources.records import WHOLE_FILE_BYTES, read_records
 
 Unit = Literal["file", "line"]
 
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # A file stream would otherwise pass over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "100000d"
-TINY_FILE_BYTES = 256 * 1024
 TRIGGER_BYTES = 256 * 1024**2
-# The listed files that Spark's readers pass over.
-OVERLOOKED = "is_hidden or size_bytes = 0"
-
-_DESCRIPTION = ("path", "modificationTime as modified_at", "length as size_bytes")
-
-
-def _options(pattern: str | None) -> dict[str, str]:
-    return {"recursiveFileLookup": "true"} | ({"pathGlobFilter": pattern} if pattern else {})
-
-
-def _stream_reader(
-    spark: SparkSession, max_files: int | None, trigger_bytes: int, pattern: str | None = None
-) -> DataStreamReader:
-    """Spark takes one of the two bounds. A trigger always takes at least one file."""
-    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, **_options(pattern))
-    if max_files:
-        return reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("maxBytesPerTrigger", trigger_bytes)
-
-
-def _read_up_to(files: DataFrame, max_bytes: int) -> DataFrame:
-    # The filter on the length reaches the scan, so a larger file is never opened.
-    small = files.filter(F.col("length") <= max_bytes)
-    return small.selectExpr(*_DESCRIPTION, "true as is_read", "content")
-
-
-def _describe_above(files: DataFrame, max_bytes: int) -> DataFrame:
-    return files.filter(F.col("length") > max_bytes).selectExpr(*_DESCRIPTION, "false as is_read")
-
-
-@dataclass(frozen=True)
-class Files:
-    """The files of a folder, each with its ``path``, ``modified_at`` and ``size_bytes``.
-
-    Attributes:
-        read: Those that are small enough to be read whole, with their ``content``.
-        unread: The larger ones, with ``is_hidden``; ``None`` if there are none.
-        unread_text: Spark's text scan of those larger ones that it can see, if there are any.
-        has_unread_hidden: Whether there are larger ones that it cannot see.
-    """
-
-    read: DataFrame
-    unread: DataFrame | None
-    unread_text: DataFrame | None
-    has_unread_hidden: bool
-
-    def unread_lines(self) -> DataFrame:
-        """The numbered lines of the larger files, each with its ``line_end``."""
-        parts = [read_large_lines(self.unread_text)] if self.unread_text else []
-        if self.has_unread_hidden:
-            parts.append(read_lines_in_turn(self.unread.filter("is_hidden")))
-        return reduce(DataFrame.unionByName, parts)
-
-
-def read_files(
-    spark: SparkSession, folder: str, pattern: str | None = None, max_bytes: int = WHOLE_FILE_BYTES
-) -> Files:
-    """All files below ``folder`` whose names match the glob ``pattern``, empty and hidden ones too.
-
-    Those of up to ``max_bytes`` are read whole. The listing stays on the executors.
-    """
-    listed = materialize(list_files(spark, folder, pattern), "listing")
-    small, hidden = F.col("size_bytes") <= max_bytes, F.col("is_hidden")
-    overlooked = small & F.expr(OVERLOOKED)
-    counts = (F.count_if(kind) for kind in (overlooked, ~small & ~hidden, ~small & hidden))
-    summary = listed.agg(F.avg("size_bytes"), *counts).first()
-    mean_size, n_overlooked, n_large, n_large_hidden = summary
-
-    scan = spark.read.format("binaryFile").options(**_options(pattern)).load(folder)
-    read = _read_up_to(scan, max_bytes)
-    if n_overlooked:
-        read = read.unionByName(read_listed(listed.filter(overlooked).drop("is_hidden"), max_bytes))
-    # A task opens only a few dozen files. If they are tiny, so would be every file that it writes.
-    if mean_size and mean_size < TINY_FILE_BYTES:
-        read = read.hint("rebalance")
-    text = None
-    if n_large:
-        text = spark.read.options(**_options(pattern)).text(folder, lineSep="\n")
-        text = text.filter(F.col("_metadata.file_size") > max_bytes)
-    unread = listed.filter(~small) if n_large or n_large_hidden else None
-    return Files(read, unread, text, bool(n_large_hidden))
-
-
-def stream_files(
-    spark: SparkSession,
-    folder: str,
-    max_files: int | None = None,
-    pattern: str | None = None,
-    max_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """New files, ``max_files`` or else ``TRIGGER_BYTES`` per trigger.
-
-    One of up to ``max_bytes`` has ``is_read`` set and its ``content``. Spark's file stream gives no
-    row for an empty or hidden file.
-    """
-    reader = _stream_reader(spark, max_files, TRIGGER_BYTES, pattern)
-    files = reader.load(folder, "binaryFile", BINARY_FILES)
-    unread = _describe_above(files, max_bytes)
-    return _read_up_to(files, max_bytes).unionByName(unread, allowMissingColumns=True)
 
 
 def file_messages(parts: DataFrame, *extra: str | Column, position: str | None = None) -> DataFrame:
@@ -135,6 +35,9 @@ def file_messages(parts: DataFrame, *extra: str | Column, position: str | None =
     return as_messages(
         parts,
         *place,
+        "modified_at",
+        "byte_offset",
+        "source_bytes",
         *extra,
         record_id=F.concat_ws(":", *place),
         stream_id=F.col("path") if position else F.regexp_replace("path", r"/[^/]*\z", ""),
@@ -143,9 +46,34 @@ def file_messages(parts: DataFrame, *extra: str | Column, position: str | None =
     )
 
 
-def line_messages(lines: DataFrame) -> DataFrame:
-    """One message per line that is not of zero length, with its ``path`` and ``line_no``."""
-    return file_messages(lines.filter("length(content) > 0"), "size_bytes", position="line_no")
+def whole_file_messages(listing: Listing, max_bytes: int) -> DataFrame:
+    """One message per file. One above ``max_bytes`` is not opened, and has no content."""
+
+    def with_content(file: dict) -> dict:
+        size = file["size_bytes"]
+        content = b"".join(chunks_of(file["path"], 0, size)) if size <= max_bytes else None
+        return file | {"content": content}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = FILES.append(pa.field("content", pa.binary()))
+        return in_batches(map(with_content, rows_in(batches)), schema, weighed_by="size_bytes")
+
+    files = listing.whole_files().mapInArrow(read, f"{FILES_DDL}, content binary")
+    located = files.selectExpr("*", "0L as byte_offset", "size_bytes as source_bytes")
+    return file_messages(located, "size_bytes")
+
+
+def line_messages(listing: Listing, max_bytes: int, whole_file_bytes: int) -> DataFrame:
+    """One message per line that is not of zero length, with its ``line_no``."""
+    lines = read_records(listing, False, max(max_bytes, whole_file_bytes), whole_file_bytes)
+    size = F.col("source_bytes").alias("size_bytes")
+    return file_messages(lines.withColumnRenamed("number", "line_no"), size, position="line_no")
+
+
+def _messages(listing: Listing, unit: Unit, max_bytes: int, whole_file_bytes: int) -> DataFrame:
+    if unit == "file":
+        return whole_file_messages(listing, max_bytes)
+    return line_messages(listing, max_bytes, whole_file_bytes)
 
 
 def read_messages(
@@ -156,46 +84,38 @@ def read_messages(
     max_bytes: int = DEFAULTS.max_bytes,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The files below ``folder`` as messages.
+    """The files below ``folder`` whose names match the glob ``pattern``, as messages.
 
     With the unit ``file``, no file goes missing, whatever its name: an empty one is an empty
     message, and one above ``max_bytes`` is not read but keeps its path and size, by which the
     screen rejects it. With the unit ``line``, files may be of any size; those above
-    ``whole_file_bytes`` are read in blocks.
+    ``whole_file_bytes`` are read in blocks, and a line above both limits keeps only its place. The
+    sink copies what was not read into its store of originals.
     """
-    files = read_files(spark, folder, pattern, max_bytes if unit == "file" else whole_file_bytes)
-    if unit == "file":
-        unread = [files.unread.drop("is_hidden")] if files.unread else []
-        return file_messages(_union(files.read, *unread), "size_bytes")
-    large = [files.unread_lines().drop("line_end")] if files.unread else []
-    return line_messages(_union(split_lines(files.read), *large))
-
-
-def _union(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return _messages(list_files(spark, folder, pattern), unit, max_bytes, whole_file_bytes)
 
 
 def stream_messages(
     spark: SparkSession,
     folder: str,
-    max_files: int | None = None,
+    max_files: int = folder_stream.TRIGGER_FILES,
     unit: Unit = "file",
     pattern: str | None = None,
     max_bytes: int = DEFAULTS.max_bytes,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    *,
+    trigger_bytes: int = folder_stream.TRIGGER_BYTES,
+    ledger: str | None = None,
 ) -> DataFrame:
-    """Like :func:`read_messages`, as a stream of the files that :func:`stream_files` gives.
+    """The same messages as :func:`read_messages` gives, as a stream of the files as they appear.
 
-    With the unit ``line``, a file above ``whole_file_bytes`` is read in chunks, by one task.
-    :func:`sluicegate.streaming.drop_folder.watch_drop_folder` spreads it over many, and also takes
-    empty and hidden files.
+    A trigger takes at most ``max_files`` and ``trigger_bytes``; see
+    :func:`sluicegate.sources.folder_stream.stream_files`, also for ``ledger``. Each file is read by
+    one task, in chunks. :func:`sluicegate.streaming.drop_folder.watch_drop_folder` spreads a large
+    one over many.
     """
-    if unit == "file":
-        files = stream_files(spark, folder, max_files, pattern, max_bytes)
-        return file_messages(files, "size_bytes")
-    files = stream_files(spark, folder, max_files, pattern, whole_file_bytes)
-    large = read_lines_in_turn(files.filter("not is_read")).drop("line_end")
-    return line_messages(split_lines(files).unionByName(large))
+    files = folder_stream.stream_files(spark, folder, pattern, max_files, trigger_bytes, ledger=ledger)
+    return _messages(Listing(files), unit, max_bytes, whole_file_bytes)
 
 
 def stream_table(
@@ -206,4 +126,6 @@ def stream_table(
     trigger_bytes: int = TRIGGER_BYTES,
 ) -> DataFrame:
     """A growing folder of Parquet files, ``max_files`` or else ``trigger_bytes`` per trigger."""
-    return _stream_reader(spark, max_files, trigger_bytes).load(folder, "parquet", schema)
+    bound = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": trigger_bytes}
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True, **bound)
+    return reader.load(folder, "parquet", schema)

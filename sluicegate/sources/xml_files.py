@@ -6,9 +6,11 @@ standard library's parser, in parallel over files.
 """
 
 import codecs
+import math
 import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain
 from xml.parsers import expat
 
@@ -17,66 +19,84 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sluicegate.functions.json_text import to_json_text
 from sluicegate.outcomes import Reason
-from sluicegate.sources.direct import chunks_of, in_batches
-from sluicegate.sources.files import file_messages, read_files
-from sluicegate.sources.lines import WHOLE_FILE_BYTES
+from sluicegate.settings import DEFAULTS
+from sluicegate.sources.direct import FILES, chunks_of, in_batches, rows_in
+from sluicegate.sources.files import file_messages
+from sluicegate.sources.listing import Listing, list_files
+from sluicegate.sources.records import WHOLE_FILE_BYTES
 
 Record = dict[str, str | None]
+# A record, or None if its text is too long to hold, with its first byte and the one after its last.
+Element = tuple[Record | None, int, int]
 
 RECORD_DEPTH = 2
 
 _DECLARED_ENCODING = rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z][\w.-]*)["']"""
 _ILL_FORMED = (expat.ExpatError, LookupError, ValueError)
+_PARTS = dict.fromkeys(("record_no", "byte_offset", "source_bytes"), pa.int64()) | {
+    "record": pa.map_(pa.string(), pa.string()),
+    "content": pa.binary(),
+}
+_ROWS = pa.schema([*FILES, *pa.schema(_PARTS)])
 
 # Workers get the helpers below with the task and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _decoded(chunks: Iterable[bytes]) -> Iterable[bytes | str]:
-    """Text if the document declares an encoding other than UTF, which the parser may not know."""
-    chunks = iter(chunks)
-    first = next(chunks, b"")
-    declared = re.match(_DECLARED_ENCODING, first)
-    if not declared or declared[1].lower().startswith(b"utf-"):
-        return chain([first], chunks)
-    encoding = declared[1].decode()
-    # This refuses an unknown name, and codecs that are not for text.
-    b" ".decode(encoding, "ignore")
-    return codecs.iterdecode(chain([first], chunks), encoding)
-
+def _parse(chunks: Iterable[bytes | str], record_tag: str, max_held: float) -> Iterator[Element]:
+    """The elements that each chunk completes. Raises one of ``_ILL_FORMED`` where it breaks off.
 
-def _parse(chunks: Iterable[bytes], record_tag: str) -> Iterator[Record]:
-    """The records that each chunk completes. Raises one of ``_ILL_FORMED`` where it breaks off."""
-    done: list[Record] = []
+    The parser says only where things begin, so an element ends where the next thing does.
+    """
+    done: list[Element] = []
+    closed: list[tuple[Record | None, int]] = []
     record: Record = {}
+    lengths: dict[str, int] = {}
     path: list[str] = []
     text: list[str] = []
+    begin = 0
+
+    def anything(*_: object) -> None:
+        if closed:
+            done.append((*closed.pop(), parser.CurrentByteIndex))
 
     def start(name: str, _attributes: dict[str, str]) -> None:
+        nonlocal begin
+        anything()
         path.append(name)
-        if len(path) == RECORD_DEPTH + 1:
+        if len(path) == RECORD_DEPTH:
+            begin = parser.CurrentByteIndex
+            record.clear()
+            lengths.clear()
+        elif len(path) == RECORD_DEPTH + 1:
             text.clear()
+            lengths[name] = 0
 
     def characters(data: str) -> None:
+        anything()
         if len(path) > RECORD_DEPTH and path[1] == record_tag:
-            text.append(data)
+            lengths[path[RECORD_DEPTH]] += len(data)
+            if lengths[path[RECORD_DEPTH]] <= max_held:
+                text.append(data)
 
     def end(name: str) -> None:
+        anything()
         if len(path) == RECORD_DEPTH + 1 and path[1] == record_tag:
             record[name] = "".join(text) or None
         elif path[1:] == [record_tag]:
-            done.append(record.copy())
-            record.clear()
+            closed.append((record.copy() if sum(lengths.values()) <= max_held else None, begin))
         path.pop()
 
     parser = expat.ParserCreate()
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     parser.CharacterDataHandler = characters
-    for chunk in _decoded(chunks):
+    parser.DefaultHandlerExpand = anything
+    for chunk in chunks:
         parser.Parse(chunk, False)
         yield from done
         done.clear()
@@ -84,10 +104,47 @@ def _parse(chunks: Iterable[bytes], record_tag: str) -> Iterator[Record]:
     yield from done
 
 
+def _elements(
+    read: Callable[[], Iterable[bytes]], record_tag: str, max_held: float = math.inf
+) -> Iterator[Element]:
+    """The elements of the document that ``read`` gives in chunks, in the encoding it declares."""
+    chunks = iter(read())
+    first = next(chunks, b"")
+    declared = re.match(_DECLARED_ENCODING, first)
+    if not declared or declared[1].lower().startswith(b"utf-"):
+        yield from _parse(chain([first], chunks), record_tag, max_held)
+        return
+    # The parser may not know the encoding, so it gets text, whose places it counts in UTF-8.
+    encoding = declared[1].decode()
+    # This refuses an unknown name, and codecs that are not for text.
+    b" ".decode(encoding, "ignore")
+    texts = codecs.iterdecode(chain([first], chunks), encoding)
+    in_file = _place_finder(codecs.iterdecode(read(), encoding), encoding)
+    for record, begin, end in _parse(texts, record_tag, max_held):
+        yield record, in_file(begin), in_file(end)
+
+
+def _place_finder(texts: Iterator[str], encoding: str) -> Callable[[int], int]:
+    """A function from rising offsets in the text as UTF-8 to offsets in it as ``encoding``."""
+    encoder = codecs.getincrementalencoder(encoding)("replace")
+    rest, in_utf8, in_encoding = memoryview(b""), 0, 0
+
+    def place(offset: int) -> int:
+        nonlocal rest, in_utf8, in_encoding
+        while in_utf8 < offset:
+            rest = rest or memoryview(next(texts).encode())
+            step, rest = rest[: offset - in_utf8], rest[offset - in_utf8 :]
+            in_utf8 += len(step)
+            in_encoding += len(encoder.encode(str(step, "utf-8")))
+        return in_encoding
+
+    return place
+
+
 def xml_records(document: bytes, record_tag: str) -> list[Record] | None:
     """The children's texts of each ``record_tag`` under the root; ``None`` if ill-formed."""
     try:
-        return list(_parse([document], record_tag))
+        return [record for record, _, _ in _elements(lambda: [document], record_tag)]
     except _ILL_FORMED:
         return None
 
@@ -123,33 +180,41 @@ def from_xml_documents(documents: DataFrame, record_tag: str) -> DataFrame:
     )
 
 
-def _rows_of_large(file: dict, record_tag: str) -> Iterator[dict]:
-    """Only its end shows whether a file is well-formed, so it is read once for that alone."""
+def _rows_of(file: dict, record_tag: str, max_held: int, whole_file_bytes: int) -> Iterator[dict]:
+    """Only its end shows whether a file is well-formed, so a large one is read once for that."""
+    size = file["size_bytes"]
+    read = partial(chunks_of, file["path"], 0, size)
+    elements = _elements(read, record_tag, max_held)
     try:
-        for _ in _parse(chunks_of(file["path"]), record_tag=""):
-            pass
+        if size <= whole_file_bytes:
+            elements = list(elements)
+        else:
+            list(_elements(read, record_tag=""))
     except _ILL_FORMED:
-        yield file
+        content = b"".join(read()) if size <= whole_file_bytes else None
+        yield file | {"byte_offset": 0, "source_bytes": size, "content": content}
         return
-    for record_no, record in enumerate(_parse(chunks_of(file["path"]), record_tag), 1):
-        yield file | {"record_no": record_no, "record": record}
+    for record_no, (record, begin, end) in enumerate(elements, 1):
+        yield file | dict(zip(_PARTS, (record_no, begin, end - begin, record)))
 
 
-def _from_large_files(files: DataFrame, record_tag: str) -> DataFrame:
-    """Like :func:`from_xml_documents`, holding no more of a file than a chunk and a batch."""
-    added = {"record_no": pa.int64(), "record": pa.map_(pa.string(), pa.string())}
+def xml_messages(
+    listing: Listing, record_tag: str, max_bytes: int, whole_file_bytes: int
+) -> DataFrame:
+    """The messages of listed files; see :func:`read_xml_messages`."""
+    limits = (max(max_bytes, whole_file_bytes), whole_file_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = (row for file in batch.to_pylist() for row in _rows_of_large(file, record_tag))
-            yield from in_batches(rows, pa.schema([*batch.schema, *pa.schema(added)]), size=256)
-
-    files = files.select("path", "modified_at", "size_bytes")
-    rows = files.mapInArrow(
-        read, f"{files.schema.toDDL()}, record_no long, record map<string,string>"
+        rows = (row for file in rows_in(batches) for row in _rows_of(file, record_tag, *limits))
+        return in_batches(rows, _ROWS, weighed_by="source_bytes")
+
+    rows = listing.whole_files().mapInArrow(read, from_arrow_schema(_ROWS))
+    content = F.coalesce(to_json_text(F.col("record")).cast("binary"), "content")
+    size = F.coalesce(F.length("content").cast("long"), "source_bytes").alias("size_bytes")
+    reason = F.when(F.isnull("record_no"), Reason.BAD_XML).when(F.isnull("record"), Reason.OVERSIZE)
+    return file_messages(
+        rows.withColumn("content", content), size, reason.alias("reason"), position="record_no"
     )
-    content, reason = to_json_text(F.col("record")), F.when(F.isnull("record"), Reason.BAD_XML)
-    return rows.withColumns({"content": content.cast("binary"), "reason": reason}).drop("record")
 
 
 def read_xml_messages(
@@ -158,15 +223,12 @@ def read_xml_messages(
     record_tag: str,
     pattern: str = "*.xml",
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_bytes: int = DEFAULTS.max_bytes,
 ) -> DataFrame:
     """One message per record, with its ``path`` and ``record_no``, and one per file that is broken.
 
-    Files may be of any size. Those above ``whole_file_bytes`` are parsed in chunks, and if such a
-    file is broken, its dead letter has its path and size in place of its content.
+    Files may be of any size. Those above ``whole_file_bytes`` are parsed in chunks. Such a file
+    that is broken, and a record whose text is above both limits, have no content; the sink copies
+    their bytes into its store of originals.
     """
-    files = read_files(spark, folder, pattern, whole_file_bytes)
-    records = from_xml_documents(files.read, record_tag).drop("is_read")
-    if files.unread:
-        records = records.unionByName(_from_large_files(files.unread, record_tag))
-    size = F.coalesce(F.length("content").cast("long"), "size_bytes").alias("size_bytes")
-    return file_messages(records, size, "reason", position="record_no")
+    return xml_messages(list_files(spark, folder, pattern), record_tag, max_bytes, whole_file_bytes)

@@ -1,36 +1,31 @@
-"""Watching a folder into which producers drop ``.json`` and ``.jsonl`` files."""
+"""Watching a folder into which producers drop files, and keeping it empty."""
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluicegate.filesystem import FileSystem
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Route
-from sluicegate.session import Workspace
-from sluicegate.settings import DEFAULTS, IngestSettings
+from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
 from sluicegate.sinks.sink import Sink
-from sluicegate.sinks.tables import FolderTable, new_commit_id
-from sluicegate.sources.direct import list_files, read_lines_in_turn, read_listed
-from sluicegate.sources.files import OVERLOOKED, file_messages, line_messages, stream_files
-from sluicegate.sources.lines import WHOLE_FILE_BYTES, file_lines, split_lines
-from sluicegate.streaming.runner import start_batches
+from sluicegate.sinks.tables import FolderTable
+from sluicegate.sources.csv_files import csv_messages
+from sluicegate.sources.direct import FILES_DDL, described, locate, rows_in
+from sluicegate.sources.files import line_messages, whole_file_messages
+from sluicegate.sources.folder_stream import TRIGGER_BYTES, TRIGGER_FILES, stream_files
+from sluicegate.sources.listing import SIZES, Listing, root_of
+from sluicegate.sources.records import WHOLE_FILE_BYTES
+from sluicegate.sources.xml_files import xml_messages
+from sluicegate.streaming.runner import batch_number_of, start_batches
 
-FILE_REGISTER = "path string, modified_at timestamp, size_bytes bigint"
-PATTERN = "*.{json,jsonl}"
-
-
-def _hidden_lines(files: DataFrame) -> DataFrame:
-    large = read_lines_in_turn(files.filter("not is_read")).drop("line_end")
-    return split_lines(files).unionByName(large)
-
-
-def _messages_of(files: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    has_lines = F.col("path").endswith(".jsonl")
-    lines = line_messages(lines_of(files.filter(has_lines)))
-    whole = file_messages(files.filter(~has_lines), "size_bytes")
-    return lines.unionByName(whole, allowMissingColumns=True)
+FILE_REGISTER = f"{FILES_DDL}, trigger_no bigint"
+JSON_FORMATS = ("json", "jsonl")
+FORMATS = (*JSON_FORMATS, "csv", "xml")
 
 
 def watch_drop_folder(
@@ -39,60 +34,95 @@ def watch_drop_folder(
     sink: Sink,
     register: FolderTable,
     checkpoint: str,
-    max_files: int,
+    max_files: int = TRIGGER_FILES,
     settings: IngestSettings = DEFAULTS,
     *,
+    trigger_bytes: int = TRIGGER_BYTES,
+    formats: Sequence[str] = JSON_FORMATS,
+    record_tag: str = "event",
+    archive: str | None = None,
     interval: str | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
-    """Start ingesting new files, ``max_files`` per trigger, each once however old it is.
-
-    A ``.json`` file is one message and a ``.jsonl`` file one per line; other names are taken for
-    unfinished uploads. ``register`` lists every file once its messages are stored.
-
-    Spark's file stream passes over empty and hidden files. They are taken, in slices as well, at
-    the start, and with an ``interval`` also after every micro-batch.
+    """Start ingesting new files, each once however old it is, empty and hidden ones too.
+
+    A file's ending, if it is one of ``formats``, gives its layout: ``json`` is one message,
+    ``jsonl`` one per line, ``csv`` one per record and ``xml`` one per ``record_tag``. Other names
+    are taken for unfinished uploads, and are never touched. A trigger takes at most ``max_files``
+    and, unless it takes just one file, ``trigger_bytes``. ``register`` lists every file, with its
+    ``trigger_no``, once its rows, dead letters and originals are all stored.
+
+    With an ``archive``, the folder is kept empty: each registered file is then moved to
+    ``archive/<commit id>/``, under its own path, and its name may be used again. Nothing is
+    deleted; how long the archive is kept is for its owner to decide. A restart at any point loses
+    and doubles nothing.
     """
-    schema = sink.record_schema()
-    register.create(FILE_REGISTER)
-    read_limit = max(whole_file_bytes, settings.max_bytes)
-    files = stream_files(spark, folder, max_files, PATTERN, read_limit)
-    claims = FolderTable(spark, f"{checkpoint}/overlooked").create(f"{FILE_REGISTER}, claim string")
-
-    def take(batch: DataFrame, commit_id: str, lines_of: Callable[[DataFrame], DataFrame]) -> None:
-        with Workspace(spark):
-            sink.deliver(validate(_messages_of(batch, lines_of), schema, settings), commit_id)
-        register.append(batch.drop("is_read", "content").coalesce(1), commit_id)
-
-    def take_overlooked() -> None:
-        """Each slice is claimed before it is taken, so that it is the same one after a crash."""
-        while True:
-            for claim in (claim for claim in claims.commit_ids() if not register.has_commit(claim)):
-                claimed = claims.read().filter(F.col("claim") == claim).drop("claim")
-                take(read_listed(claimed, read_limit), claim, _hidden_lines)
-            listed = list_files(spark, folder, PATTERN).filter(OVERLOOKED).drop("is_hidden")
-            new = listed.join(claims.read(), "path", "left_anti").limit(max_files).toArrow()
-            if not len(new):
+    if not formats or set(formats) - set(FORMATS):
+        raise SettingsError(f"formats must be some of {FORMATS}")
+    root, schema = root_of(spark, folder), sink.record_schema()
+    archive = archive and FileSystem(spark, archive).qualified(archive)
+    if archive and (f"{archive}/".startswith(f"{root}/") or locate(archive)[0] != locate(root)[0]):
+        raise SettingsError("The archive must lie outside the watched folder, on the same store")
+    register.create(FILE_REGISTER).add_columns(FILE_REGISTER)
+
+    limits = {"max_bytes": settings.max_bytes, "whole_file_bytes": whole_file_bytes}
+    readers = {
+        "json": partial(whole_file_messages, max_bytes=settings.max_bytes),
+        "jsonl": partial(line_messages, **limits),
+        "csv": partial(csv_messages, columns=schema.names, **limits),
+        "xml": partial(xml_messages, record_tag=record_tag, **limits),
+    }
+
+    def take(files: DataFrame, commit_id: str) -> None:
+        # The files of a registered batch are not read again, as some may have been moved.
+        if not register.has_commit(commit_id):
+            parts = [readers[ending](listing) for ending, listing in _by_ending(files).items()]
+            if not parts:
                 return
-            claim = new_commit_id()
-            claims.append(spark.createDataFrame(new).withColumn("claim", F.lit(claim)), claim)
+            messages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+            sink.deliver(validate(messages, schema, settings), commit_id, settings)
+            trigger_no = F.lit(batch_number_of(commit_id))
+            register.append(files.withColumn("trigger_no", trigger_no).coalesce(1), commit_id)
+        if archive:
+            _move(files, root, f"{archive}/{commit_id}")
+
+    pattern, ledger = f"*.{{{','.join(formats)}}}", f"{checkpoint}/ledger"
+    new_files = stream_files(
+        spark, folder, pattern, max_files, trigger_bytes, ledger=ledger, is_drained=bool(archive)
+    )
+    return start_batches(new_files, take, checkpoint, interval, skip_empty=False)
+
+
+def _by_ending(files: DataFrame) -> dict[str, Listing]:
+    ending = F.substring_index("path", ".", -1)
+    found = sorted(files.groupBy(ending).agg(*map(F.expr, SIZES)).collect())
+    return {name: Listing(files.filter(ending == name), *sizes) for name, *sizes in found}
+
+
+def _move(files: DataFrame, root: str, new_root: str) -> None:
+    """Move files from below one folder to below another, unless they are gone or have changed."""
 
-    def write(batch: DataFrame, commit_id: str) -> None:
-        take(batch, commit_id, file_lines)
-        if interval:
-            take_overlooked()
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in rows_in(batches):
+            destination = new_root + file["path"].removeprefix(root)
+            if described(file["path"]) == file and not described(destination):
+                store, location = locate(destination)
+                store.create_dir(location.rpartition("/")[0])
+                store.move(locate(file["path"])[1], location)
+        yield from ()
 
-    take_overlooked()
-    # Dropped files are mostly tiny, and would leave a tiny output file for every few of them.
-    return start_batches(files.hint("rebalance"), write, checkpoint, interval)
+    as_listed = files.withColumn("modified_at", F.unix_micros("modified_at"))
+    as_listed.mapInArrow(move, "path string").write.format("noop").mode("append").save()
 
 
 def file_accounts(sink: Sink, register: FolderTable) -> DataFrame:
-    """Per registered file, how many of its messages succeeded and failed."""
-    routes = register.read().select("path", F.lit(None).cast("string").alias("route"))
+    """Per registered path, its last ``trigger_no``, and how many messages succeeded and failed."""
+    routes = register.read().select("path", "trigger_no", F.lit(None).cast("string").alias("route"))
     if sink.dead_letters.exists():
-        routes = routes.unionByName(sink.outcomes().select("path", "route"))
+        outcomes = sink.outcomes().select("path", "route")
+        routes = routes.unionByName(outcomes, allowMissingColumns=True)
     return routes.groupBy("path").agg(
+        F.max("trigger_no").alias("trigger_no"),
         F.count_if(F.col("route") == Route.SUCCESS).alias("n_success"),
         F.count_if(F.col("route") == Route.FAILURE).alias("n_failure"),
     )

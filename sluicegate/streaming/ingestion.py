@@ -31,8 +31,9 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Start ingesting a stream of messages. Raises at once if the target cannot be opened.
 
-    A failed write stops the stream before its progress is recorded, so nothing is lost. ``metrics``
-    receives one row per micro-batch. See :func:`start_batches` for ``interval``.
+    A write that fails, or is not confirmed in time, stops the stream before its progress is
+    recorded, so nothing is lost. ``metrics`` receives one row per micro-batch. See
+    :func:`start_batches` for ``interval``.
     """
     if metrics:
         metrics.create(BATCH_METRICS)
@@ -41,10 +42,10 @@ def ingest_stream(
     routed = sink.open(validate(messages, sink.record_schema(), settings))
 
     def write(batch: DataFrame, commit_id: str) -> None:
-        visible_at = sink.store(batch, commit_id)
+        receipt = sink.store(batch, commit_id, settings)
         committed_at = datetime.now(UTC)
-        if metrics and not batch.isEmpty():
-            metrics.append(batch_metrics(batch, visible_at, committed_at), commit_id)
+        if metrics and receipt.tally.routes:
+            metrics.append(batch_metrics(batch, receipt.answered_at, committed_at), commit_id)
 
     return start_batches(routed, write, checkpoint, interval, skip_empty=False)
 

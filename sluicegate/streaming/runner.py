@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicegate.failures import WRITE_ERRORS, is_retriable
-from sluicegate.session import Stall, Workspace, cached, configured, finished_tasks
+from sluicegate.session import Stall, Workspace, cached, configured, finished_tasks, in_background
 from sluicegate.settings import DEFAULT_RECOVERY, RecoveryPolicy
+from sluicegate.sources.folder_stream import watches_folder
 
 logger = logging.getLogger(__name__)
 
@@ -51,14 +52,25 @@ def start_batches(
             if not skip_empty or batch.count():
                 write(batch, f"{query_id}-{batch_id:012d}")
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    # Spark cannot drain a source that is written in Python, so such a stream is stopped from here.
+    needs_stopping = not interval and watches_folder(stream)
+    pace = "0 seconds" if needs_stopping else interval
+    trigger = {"processingTime": pace} if pace else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     spark = stream.sparkSession
     unset = {
         name: value for name, value in STATE_DEFAULTS.items() if not spark.conf.get(name, None)
     }
     with configured(spark, unset):
-        return writer.trigger(**trigger).foreachBatch(handle).start()
+        query = writer.trigger(**trigger).foreachBatch(handle).start()
+    if needs_stopping:
+        in_background(spark, query.processAllAvailable).add_done_callback(lambda _: query.stop())
+    return query
+
+
+def batch_number_of(commit_id: str) -> int:
+    """The number of the micro-batch that :func:`start_batches` gave this commit id."""
+    return int(commit_id.rpartition("-")[2])
 
 
 def _tasks_done(query: StreamingQuery) -> int:

@@ -94,3 +94,45 @@ def xml_verdicts(content):
         judge(to_json({child.tag: child.text or None for child in event}))
         for event in root.findall("event")
     ]
+
+
+def lines(content):
+    """The offset and bytes of each line that is not of zero length."""
+    return [(found.start(), found[0]) for found in re.finditer(rb"(?:[^\r\n]|\r(?!\n))++", content)]
+
+
+def csv_records(content):
+    """The offset and bytes of each record, the header included."""
+    record = rb'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
+    return [(found.start(), found[0]) for found in re.finditer(record, content)]
+
+
+def xml_events(content):
+    """The offset and bytes of each event under the root of a well-formed document."""
+    markup = rb"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<(/?)([^\s/>]+)[^>]*?(/?)>"
+    depth = 0
+    for tag in (found for found in re.finditer(markup, content) if found[2]):
+        if depth == 1:
+            start = tag.start()
+        depth += -1 if tag[1] else 0 if tag[3] else 1
+        if depth == 1 and tag[2] == b"event":
+            yield start, content[start : tag.end()]
+
+
+def judged_parts(name, content):
+    """The offset, bytes and verdict of each message of a file; none for an unfinished upload."""
+    match name.rpartition(".")[2]:
+        case "json":
+            parts, verdicts = [(0, content)], [judge(content)]
+        case "jsonl":
+            parts = lines(content)
+            verdicts = [judge(line) for _, line in parts]
+        case "csv":
+            parts, verdicts = csv_records(content)[1:], csv_verdicts(content)
+        case "xml":
+            verdicts = xml_verdicts(content)
+            is_broken = [verdict.reason for verdict in verdicts] == ["bad_xml"]
+            parts = [(0, content)] if is_broken else xml_events(content)
+        case _:
+            parts = verdicts = []
+    return [(*part, verdict) for part, verdict in zip(parts, verdicts, strict=True)]

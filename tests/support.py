@@ -1,6 +1,7 @@
 """Reading test tables and comparing results."""
 
 import os
+import time
 from collections import Counter
 from datetime import UTC, datetime
 from functools import cache
@@ -93,7 +94,15 @@ class FlakyTable(FolderTable):
             self.create(schema)
         self.errors = list(errors)
 
-    def append(self, rows, commit_id=None):
+    def send(self, rows, commit_id):
         if self.errors:
             raise self.errors.pop(0)
-        super().append(rows, commit_id)
+        return super().send(rows, commit_id)
+
+
+def wait_until(is_so, seconds=60):
+    """Wait for something that another thread brings about."""
+    deadline = time.monotonic() + seconds
+    while not is_so():
+        assert time.monotonic() < deadline, "It did not happen in time"
+        time.sleep(0.05)

@@ -1,4 +1,9 @@
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluicegate import (
@@ -12,14 +17,18 @@ from sluicegate import (
 )
 from sluicegate.operators.routing import with_route
 from sluicegate.schemas import SECURITY_EVENTS
-from sluicegate.sources import csv_files, direct, xml_files
+from sluicegate.sources import csv_files, direct, listing, records, xml_files
 from tests.awkward import FILES, LIMIT
 from tests.brute_force import formats
 from tests.brute_force.records import event_values
 from tests.support import NOON, assert_same_rows, event_sink, rows_of
 
-# With these, all but the empty files take the way of large ones, and are cut into many blocks.
-IN_BLOCKS = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"}
+
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Files that take the way of large ones are cut into many blocks, and those into chunks."""
+    monkeypatch.setattr(records, "BLOCK_BYTES", 64)
+    monkeypatch.setattr(direct, "CHUNK_BYTES", 25)
 
 
 def lay_out(folder, ending, contents):
@@ -68,6 +77,66 @@ def test_files_that_spark_would_pass_over_are_read(spark, tmp_path, unit, limit)
     assert_same_rows(rows_of(messages.select("path", "content")), expected)
 
 
+@pytest.mark.parametrize("depth", [0, 3], ids=["flat", "below a chain of folders"])
+def test_a_large_listing_is_dealt_out_to_many_tasks(spark, tmp_path, monkeypatch, depth):
+    monkeypatch.setattr(listing, "TASK_ENTRIES", 110)
+    folder = tmp_path.joinpath(*["only"] * depth)
+    sizes = {folder / (f"{n % 7}/{n}.json" if depth else f"{n}.json"): n % 3 for n in range(400)}
+    for path, size in sizes.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"x" * size)
+    listed = listing.list_files(spark, str(tmp_path), "*.{json,xml}")
+    expected = [(f"file:{path}", size) for path, size in sizes.items()]
+    assert_same_rows(rows_of(listed.files.drop("modified_at")), expected)
+    assert (listed.n_files, listed.n_bytes, listed.largest) == (400, sum(sizes.values()), 2)
+    per_task = listed.files.groupBy(F.input_file_name()).count()
+    assert max(count for _, count in rows_of(per_task)) <= 200
+
+
+def test_tasks_get_nearly_equal_bytes_and_the_folder_is_not_listed_again(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(listing, "TASK_BYTES", 300_000)
+    monkeypatch.setattr(listing, "OPENING_BYTES", 0)
+    for n in range(60):
+        (tmp_path / f"{n}.json").write_bytes(b" " * (100_000 if n < 8 else 5_000))
+    messages = read_messages(spark, str(tmp_path))
+    (tmp_path / "later.json").write_bytes(b"{}")
+    loads = messages.groupBy(F.spark_partition_id()).agg(F.sum("size_bytes"))
+    assert [load for _, load in rows_of(loads)] == [265_000] * 4
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.sampled_from([b"a", b",", b'"', b"\n", b"\r"]), min_size=1, max_size=30),
+    st.booleans(),
+    *[st.integers(1, 9)] * 3,
+)
+def test_any_cut_into_blocks_and_chunks_gives_the_same_records(
+    tmp_path_factory, parts, is_csv, block_bytes, chunk_bytes, max_held
+):
+    content, path = b"".join(parts), tmp_path_factory.getbasetemp() / "cut"
+    path.write_bytes(content)
+    file, found, is_quoted, n_before = direct.described(f"file:{path}"), [], False, 0
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(direct, "CHUNK_BYTES", chunk_bytes)
+        for start in range(0, len(content), block_bytes):
+            block = file | {"start": start, "end": min(start + block_bytes, len(content))}
+            begun = block | {"is_quoted": is_quoted, "n_before": n_before}
+            found += direct.rows_in(records._records_of(begun, is_csv, max_held))
+            counts = records._count(block, is_csv)
+            n_before += counts["n_if_quoted" if is_quoted else "n_if_unquoted"]
+            is_quoted ^= counts["n_quotes"] % 2 == 1
+
+    expected, field = [], csv_files.FIELD.encode()
+    for n, (at, record) in enumerate((formats.csv_records if is_csv else formats.lines)(content), 1):
+        is_counted = is_csv and len(record) > max_held and re.fullmatch(b"(%s)+" % field, record + b",")
+        n_fields = len(re.findall(field, record + b",")) if is_counted else None
+        number = n if is_csv else content.count(b"\n", 0, at) + 1
+        expected.append((number, at, len(record), record if len(record) <= max_held else None, n_fields))
+    assert [tuple(row.values())[2:] for row in found] == expected
+
+
 def test_an_empty_folder_gives_no_messages(spark, tmp_path):
     folder = str(tmp_path)
     assert read_messages(spark, folder, "file").isEmpty()
@@ -77,23 +146,21 @@ def test_an_empty_folder_gives_no_messages(spark, tmp_path):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [LIMIT, 0], ids=["whole", "in blocks"])
-def test_lines_keep_their_number_and_their_bytes(spark, configured, tmp_path, whole_file_bytes):
+def test_lines_keep_their_number_and_their_bytes(spark, tiny_blocks, tmp_path, whole_file_bytes):
     contents = [*small(".jsonl"), b"\xef\xbb\xbf{}\n", b"a\r", b"\r\n\nb"]
     files = lay_out(tmp_path, ".jsonl", contents)
-    with configured(IN_BLOCKS):
-        lines = read_messages(spark, str(tmp_path), "line", "*.jsonl", LIMIT, whole_file_bytes)
-        actual = rows_of(lines.select("path", "line_no", "content", "size_bytes"))
+    lines = read_messages(spark, str(tmp_path), "line", "*.jsonl", LIMIT, whole_file_bytes)
+    actual = rows_of(lines.select("path", "line_no", "content", "size_bytes"))
     expected = [(path, *line) for path in files for line in formats.lines_of(files[path])]
     assert_same_rows(actual, [(*line, len(line[-1])) for line in expected])
 
 
 @pytest.mark.parametrize("whole_file_bytes", [LIMIT, 0], ids=["whole", "in blocks"])
-def test_csv_records_match_the_standard_reader(spark, configured, tmp_path, whole_file_bytes):
+def test_csv_records_match_the_standard_reader(spark, tiny_blocks, tmp_path, whole_file_bytes):
     files = lay_out(tmp_path, ".csv", small(".csv"))
-    with configured(IN_BLOCKS):
-        columns = SECURITY_EVENTS.names
-        messages = read_csv_messages(spark, str(tmp_path), columns, "*.csv", whole_file_bytes)
-        assert_same_rows(verdicts(messages), expected_verdicts(files, formats.csv_verdicts))
+    columns = SECURITY_EVENTS.names
+    messages = read_csv_messages(spark, str(tmp_path), columns, "*.csv", whole_file_bytes)
+    assert_same_rows(verdicts(messages), expected_verdicts(files, formats.csv_verdicts))
 
 
 def test_broken_csv_quoting_is_kept_as_a_dead_letter(spark, tmp_path):
@@ -105,21 +172,21 @@ def test_broken_csv_quoting_is_kept_as_a_dead_letter(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("max_record_bytes", [20, LIMIT], ids=["by place", "whole"])
+@pytest.mark.parametrize("max_record_bytes", [50, LIMIT], ids=["by place", "whole"])
 def test_a_huge_csv_record_fails_for_the_same_reason_as_a_large_one(
-    spark, tmp_path, monkeypatch, max_record_bytes
+    spark, tmp_path, tiny_blocks, max_record_bytes
 ):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", max_record_bytes)
     lines = b'4,""5"",\n' * 20
-    records = [b"1,2\n", b'3,"%s"\n' % lines, b'3,"%s",6\n' % lines, b"7," + b"8" * 99 + b"\n"]
-    records += [b'3,"%s"x\n' % lines, b'3,"stray\n' + lines]
-    content = b"a,b\n" + b"".join(records)
+    rows = [b"1,2\n", b'3,"%s"\n' % lines, b'3,"%s",6\n' % lines, b"7," + b"8" * 99 + b"\n"]
+    rows += [b'3,"%s"x\n' % lines, b'3,"stray\n' + lines]
+    content = b"a,b\n" + b"".join(rows)
     (tmp_path / "large.csv").write_bytes(content)
-    messages = read_csv_messages(spark, str(tmp_path), ["a", "b"], whole_file_bytes=0)
+    messages = read_csv_messages(spark, str(tmp_path), ["a", "b"], "*.csv", 0, max_record_bytes)
     checked = validate(
         messages, StructType.fromDDL("a string, b string"), IngestSettings(max_bytes=50)
     )
-    found = rows_of(checked.orderBy("record_no").select("reason", "byte_offset", "size_bytes"))
+    shown = ("reason", "byte_offset", "source_bytes", F.isnull("content"))
+    found = rows_of(checked.orderBy("record_no").select(*shown))
     assert [row[0] for row in found] == [
         None,
         "oversize",
@@ -128,8 +195,10 @@ def test_a_huge_csv_record_fails_for_the_same_reason_as_a_large_one(
         "bad_csv",
         "bad_csv",
     ]
-    located = [content[start : start + size] for _, start, size in found if start]
-    assert located == [record for record in records if len(record) > max_record_bytes]
+    # The last line end lies within the stray quote, and so belongs to its record.
+    bare = [*(row[:-1] for row in rows[:-1]), rows[-1]]
+    located = [(content[start : start + size], is_unheld) for _, start, size, is_unheld in found]
+    assert located == [(row, len(row) > max_record_bytes) for row in bare]
 
 
 @pytest.mark.parametrize("whole_file_bytes", [8 * LIMIT, 0], ids=["whole", "in chunks"])

@@ -123,25 +123,6 @@ def test_a_failed_write_decides_the_route_of_sound_messages_only(spark, tmp_path
     assert sink.target.read().isEmpty() and sink.audit_log.read().isEmpty()
 
 
-class StalledTable(FolderTable):
-    """A table whose writes hang."""
-
-    def append(self, rows, commit_id=None):
-        stall = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(5_000).cast("long"))
-        super().append(rows.withColumn("payload", stall), commit_id)
-
-
-def test_a_write_that_is_not_confirmed_in_time_is_cancelled_and_retried(spark, tmp_path):
-    target = StalledTable(spark, str(tmp_path / "events")).create(SECURITY_EVENTS)
-    sink = event_sink(spark, tmp_path, target, ack_timeout_ms=500)
-    ingest(queue_of(spark, [GOOD]), sink)
-    assert outcomes(sink) == [(0, "retry", "ack_timeout")]
-
-    retry_waiting(event_sink(spark, tmp_path, ack_timeout_ms=600_000))
-    assert outcomes(sink) == [(0, "success", None)]
-    assert target.read().count() == 1
-
-
 def test_a_named_load_raises_and_is_completed_by_repeating_it(spark, tmp_path):
     sink = event_sink(spark, tmp_path, FlakyTable(spark, tmp_path / "events", OSError("full")))
     messages = queue_of(spark, [GOOD, b"no"])

@@ -7,7 +7,7 @@ from sluicegate import CatalogTable, FolderTable, NonRetriableError, SettingsErr
 from sluicegate.filesystem import FileSystem
 from sluicegate.session import SHARED_FOLDER_SETTING, Workspace, materialize
 from sluicegate.sinks.maintenance import compact, row_size
-from sluicegate.sinks.upserts import UpsertTable
+from sluicegate.sinks.upserts import REMOVED, UpsertTable
 from tests.support import assert_same_rows, rows_of
 
 
@@ -29,6 +29,18 @@ def test_a_commit_lands_once(spark, table):
     assert spark.read.parquet(table.path).count() == 4
 
 
+@pytest.mark.parametrize("at_once", [False, True], ids=["in turn", "at the same instant"])
+def test_of_two_sends_with_one_id_only_the_first_confirmed_lands(spark, table, monkeypatch, at_once):
+    (slow,), (quick,) = (table.send(spark.range(n), "a") for n in (2, 3))
+    assert table.read().isEmpty() and not table.has_commit("a")
+    quick()
+    with monkeypatch.context() as patch:
+        if at_once:
+            patch.setattr(FileSystem, "exists", lambda *_: False)
+        slow()
+    assert table.read().count() == 3 and table.send(spark.range(9), "a") == []
+
+
 def test_a_failed_append_shows_nothing_and_can_be_repeated(spark, table):
     failing = spark.range(0, 8, 1, 4).selectExpr("if(id < 7, id, raise_error('disk')) as id")
     with pytest.raises(Exception, match="disk"):
@@ -148,7 +160,8 @@ def test_upserts_keep_the_latest_row_through_revision_and_compaction(spark, tmp_
     table = UpsertTable(spark, str(tmp_path / "table"), ["lane", "item"])
     table.create("lane int, item int, value string")
     table.upsert(rows((1, 1, "old"), (1, 2, "gone"), (2, 1, "other lane")), "z")
-    table.revise(rows((1, 1, None), (1, 3, "new")), spark.sql("select 1 as lane"), "y")
+    revised = rows((1, 1, None), (1, 2, None), (1, 3, "new"))
+    table.upsert(revised.withColumn(REMOVED, F.col("item") == 2), "y")
     table.upsert(rows((1, 1, "replayed")), "z")
     expected = [(1, 1, None), (1, 3, "new"), (2, 1, "other lane")]
     assert_same_rows(rows_of(table.read()), expected)
