@@ -8,6 +8,7 @@ A passage begins at every character of an item. Neighbouring passages share most
 so hits are counted for a block of them at once, and each passage of the block is then verified.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import KW_ONLY, dataclass
 from functools import reduce
@@ -28,32 +29,37 @@ _SLOT_BITS = 22
 _HITS_AT_ONCE = 1 << 22
 _BLOCK_PASSAGES = 32
 _BANDS_AT_ONCE = 1 << 10
-_LEAKS = "doc_id long, item_id long, start long, end long, edits long"
-_SUMMARY = {"start": "min", "end": "max", "edits": "min"}
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI")
+_LEAKS = "doc_id long, item_id long, start long, end long, edits long, n_chars long"
+_SUMMARY = {"start": "min", "end": "max", "edits": "min", "n_chars": "max"}
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak. Case, punctuation and white space never matter.
 
-    Any ``passage_chars`` characters in a row of an item are a passage. A shorter item is one
-    passage, unless it has under ``min_chars``, which is too little to tell a leak from chance. A
-    passage may have ``edit_rate`` edits per character, as far as that leaves one q-gram whole.
+    Any ``passage_chars`` characters in a row of an item are a passage, and a shorter item is one
+    passage. It may have ``edit_rate`` edits per character, as far as that leaves one q-gram whole.
+
+    An item under ``exact_below`` characters, however short, has to occur without any edit, and as
+    whole words where its script parts them. If it is shorter than ``q``, it is its own only gram.
     """
 
     passage_chars: int = 64
     _: KW_ONLY
-    min_chars: int = 24
+    exact_below: int = 24
     edit_rate: float = 0.1
     q: int = 8
 
     def __post_init__(self) -> None:
-        if not 1 <= self.q <= self.min_chars <= self.passage_chars:
-            raise ValueError("Expected 1 <= q <= min_chars <= passage_chars")
+        if not 1 <= self.q <= self.exact_below <= self.passage_chars:
+            raise ValueError("Expected 1 <= q <= exact_below <= passage_chars")
         if not 0 <= self.edit_rate <= 0.25:
             raise ValueError("edit_rate must be from 0 to 0.25")
 
     def budget(self, length: int) -> int:
+        if length < self.exact_below:
+            return 0
         return min(int(self.edit_rate * length), length // self.q - 1)
 
 
@@ -61,9 +67,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Where the texts of ``benchmark`` (``item_id``, ``text``) occur in the documents.
 
     Returns one row per document row and item found in it: ``doc_id``, ``item_id``, ``start`` and
-    ``end`` (code points around all its matched passages, give or take the edit budget) and
-    ``edits`` (of the best passage). Null and empty texts, on either side, match nothing. Ids may be
-    null or repeat, other columns are ignored, and an empty table gives an empty result.
+    ``end`` (code points around all its matched passages, give or take the edit budget), ``edits``
+    (of the best passage) and ``n_chars`` (the length of a passage, by which a caller can tell a
+    match that may be chance). Texts that are null or have no letter or digit, on either side, match
+    nothing. Ids may be null or repeat, other columns are ignored, and an empty table gives an empty
+    result. A very long text is held whole by one task, and is searched a stretch at a time.
 
     No document is shuffled. The benchmark is sent to the tasks in parts of about ``INDEX_CHARS``
     characters, and the documents are read once per part.
@@ -88,21 +96,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Per input row: ``doc_id``, ``contaminated``, ``n_items`` and ``min_edits`` (null if clean).
+    """Per input row: ``doc_id``, ``contaminated``, ``n_items``, ``min_edits`` and ``max_chars``.
 
-    Rows that share an id, or have none, are judged together. See ``find_leaks`` for the rest.
+    The last two are null for a clean row. Rows that share an id, or have none, are judged together.
+    See ``find_leaks`` for the rest.
     """
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
     with Workspace(docs.sparkSession) as work:
         leaks = find_leaks(docs, benchmark, matching).groupBy(key)
         leaks = leaks.agg(
-            F.count_distinct(F.struct("item_id")).alias("n"), F.min("edits").alias("e")
+            F.count_distinct(F.struct("item_id")).alias("n"),
+            F.min("edits").alias("min_edits"),
+            F.max("n_chars").alias("max_chars"),
         )
         report = attach(docs.select(key), leaks, "key", "left").select(
             "key.doc_id",
             F.col("n").isNotNull().alias("contaminated"),
             F.coalesce("n", F.lit(0)).alias("n_items"),
-            F.col("e").alias("min_edits"),
+            "min_edits",
+            "max_chars",
         )
         return work.keep(report, "contamination")
 
@@ -122,37 +134,44 @@ def _per_item(leaks: pa.Table) -> pa.Table:
     return summed.rename_columns({f"{name}_{how}": name for name, how in _SUMMARY.items()})
 
 
+def _is_parted_by_spaces(code: int) -> bool:
+    """Whether a letter belongs to a script that puts spaces between its words."""
+    return not unicodedata.name(chr(code), "").startswith(_UNSPACED_SCRIPTS)
+
+
 class _PassageIndex:
     """Benchmark items in blocks of passages, and a hash table from q-gram to block and place."""
 
     def __init__(self, items: list[tuple[int | None, str]], matching: Matching):
-        self._q = matching.q
         self._item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
         folded = FoldedText((text for _, text in items), gap=1)
-        owners, starts, lengths, counts = [], [], [], []
+        described = []
         for item, (end, taken) in enumerate(zip(np.cumsum(folded.lengths()), folded.lengths())):
-            # An item lies between two spaces, before its gap.
+            # An item lies between two spaces, before its gap. A short one has to match those too.
             first, size = end - taken + 1, taken - 3
-            if size >= matching.min_chars:
-                length = min(size, matching.passage_chars)
-                n_passages = size - length + 1
-                for offset in range(0, n_passages, _BLOCK_PASSAGES):
-                    owners.append(item)
-                    starts.append(first + offset)
-                    lengths.append(length)
-                    counts.append(min(_BLOCK_PASSAGES, n_passages - offset))
+            length = min(size, matching.passage_chars)
+            is_short = 0 < size < matching.exact_below
+            margin = int(is_short and all(map(_is_parted_by_spaces, folded.codes[first : end - 2])))
+            n_passages = size - length + 1 if size > 0 else 0
+            for offset in range(0, n_passages, _BLOCK_PASSAGES):
+                place = (first + offset - margin, length + 2 * margin, margin)
+                count = min(_BLOCK_PASSAGES, n_passages - offset)
+                described.append((item, *place, count, matching.budget(length)))
         self._codes = folded.codes
-        self._items, self._starts, self._lengths, self._counts = (
-            np.array(values, dtype=np.int64) for values in (owners, starts, lengths, counts)
+        self._items, self._starts, self._lengths, self._margins, self._counts, self._budgets = (
+            np.array(described, dtype=np.int64).reshape(-1, 6).T.copy()
         )
-        self._budgets = np.array([matching.budget(length) for length in lengths], dtype=np.int64)
-        self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
+        qs = np.minimum(self._lengths, matching.q)
+        self._qs = np.unique(qs).tolist() or [matching.q]
+        self._needed = self._lengths + 1 - qs * (self._budgets + 1)
         self._slack = matching.budget(matching.passage_chars)
         self._reach = matching.passage_chars + _BLOCK_PASSAGES + self._slack
 
-        n_grams = self._lengths + self._counts - self._q
-        slots = self._slots(self._codes)[ranges(self._starts, n_grams)]
-        blocks = np.repeat(np.arange(len(n_grams)), n_grams)
+        n_grams = self._lengths + self._counts - qs
+        blocks, places = np.repeat(np.arange(len(n_grams)), n_grams), ranges(self._starts, n_grams)
+        slots = np.zeros(len(places), dtype=np.uint32)
+        for q, at_each_place in zip(self._qs, self._slots(self._codes)):
+            slots[qs[blocks] == q] = at_each_place[places[qs[blocks] == q]]
         # Adding a place in the text to an entry gives the block and the diagonal of that hit.
         entries = (blocks << 32) + self._reach - ranges(np.zeros_like(n_grams), n_grams)
         self._entries = entries[np.argsort(slots)]
@@ -160,9 +179,10 @@ class _PassageIndex:
         self._firsts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
         self._filled = self._sizes > 0
 
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        *_, hashes = gram_hashes(codes, self._q)
-        return hashes >> np.uint32(32 - _SLOT_BITS)
+    def _slots(self, codes: np.ndarray) -> list[np.ndarray]:
+        """For each length of gram that is in use, the slot of the gram at each place."""
+        by_length = enumerate(gram_hashes(codes, self._qs[-1]), 1)
+        return [hashes >> np.uint32(32 - _SLOT_BITS) for q, hashes in by_length if q in self._qs]
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         # No alignment can afford to cross the gap between two documents.
@@ -184,13 +204,14 @@ class _PassageIndex:
     def _located(self, text: FoldedText, matches: np.ndarray) -> pa.Table:
         """The matches of ``_align`` as one row per text and item."""
         blocks, starts, ends, edits = matches
-        owners = text.owners((starts + ends) // 2)
+        owners, margins = text.owners((starts + ends) // 2), self._margins[blocks]
         leaks = {
             "row": owners,
             "item": self._items[blocks],
-            "start": text.offsets(starts, owners),
-            "end": text.offsets(ends, owners),
+            "start": text.offsets(starts + margins, owners),
+            "end": text.offsets(ends - margins, owners),
             "edits": edits,
+            "n_chars": self._lengths[blocks] - 2 * margins,
         }
         return _per_item(pa.table(leaks))
 
@@ -201,9 +222,9 @@ class _PassageIndex:
         them. ``codes`` begin at the place ``first``. Repetitive text, where every place hits many
         blocks, is searched in overlapping halves until its hits fit in memory.
         """
-        slots = self._slots(codes)
-        places = np.flatnonzero(self._filled.take(slots))
-        slots = slots[places]
+        by_length = self._slots(codes)
+        filled = [np.flatnonzero(self._filled.take(slots)) for slots in by_length]
+        places, slots = np.concatenate(filled), np.concatenate([*map(np.take, by_length, filled)])
         sizes = self._sizes[slots]
         if sizes.sum() > _HITS_AT_ONCE and len(codes) > 2 * self._reach:
             half = (len(codes) - self._reach) // 2

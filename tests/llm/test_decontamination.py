@@ -2,7 +2,6 @@ import random
 import re
 
 import numpy as np
-
 import pyarrow as pa
 
 from sluicegate.llm import decontamination
@@ -36,7 +35,9 @@ def brute_force(rows, matching):
     for item_id, item in ((item_id, fold(text)) for item_id, text in ITEMS):
         length = min(len(item), matching.passage_chars)
         passages = [item[start : start + length] for start in range(len(item) - length + 1)]
-        for doc_id, text in rows if len(item) >= matching.min_chars else []:
+        if len(item) < matching.exact_below:
+            passages = [f" {item} "]
+        for doc_id, text in rows if item else []:
             edits = fewest_edits(passages, fold(text))
             if edits <= matching.budget(length):
                 yield doc_id, item_id, edits
@@ -82,15 +83,34 @@ def test_a_passage_is_found_wherever_it_begins_in_its_item(spark):
 def test_span_of_a_leak_in_other_case_and_spacing(spark):
     before, leak = prose("before", 50_000) + " 😀: ", ITEMS[5][1].upper().replace(" ", ",\n ")
     docs = documents(spark, [(1, f"{before}{leak}. {prose('after', 9)}")])
-    expected = [(1, 5, len(before), len(before) + len(leak), 0)]
+    expected = [(1, 5, len(before), len(before) + len(leak), 0, 64)]
     assert rows_of(find_leaks(docs, benchmark(spark))) == expected
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    below, at_limit = "abcdefghijk mnopqrstuvw", "zyxwvutsrqp nmlkjihgfedc"
+    items = ["Who wrote Middlemarch?", "谁写了红楼梦？", "(12 + 7) * (3 - 1) = ?", "Q", "++", below, at_limit]
+    texts = {
+        "Quiz: WHO wrote  middlemarch": [(0, 6, 28, 21)],
+        "请问谁写了红楼梦这本书": [(1, 2, 8, 6)],
+        "(12 + 7) * (3 - 1) = 38": [(2, 1, 17, 8)],
+        "q": [(3, 0, 1, 1)],
+        f"x {below}": [(5, 2, 25, 23)],
+        at_limit.replace("r", "a"): [(6, 0, 24, 24)],
+        "Who wrote Middlemarchers? ++ 112 + 7 * 3 - 1": [],
+        below.replace("r", "a"): [],
+    }
+    docs = documents(spark, list(enumerate(texts)), partitions=1)
+    leaks = find_leaks(docs, benchmark(spark, list(enumerate(items)))).drop("edits")
+    expected = [(n, *leak) for n, found in enumerate(texts.values()) for leak in found]
+    assert_same_rows(rows_of(leaks), expected)
+
+
 def test_odd_rows_are_clean_and_stay(spark):
     docs = documents(spark, [*odd_rows(), (1, f"{ITEMS[3][1]} {ITEMS[4][1]}")])
-    clean = [(doc_id, False, 0, None) for doc_id, _ in odd_rows()]
+    clean = [(doc_id, False, 0, None, None) for doc_id, _ in odd_rows()]
     assert_same_rows(
-        rows_of(contamination_report(docs, benchmark(spark))), [*clean, (1, True, 2, 0)]
+        rows_of(contamination_report(docs, benchmark(spark))), [*clean, (1, True, 2, 0, 64)]
     )
     kept = decontaminate(docs, benchmark(spark))
     assert_same_rows(rows_of(kept), rows_of(documents(spark, odd_rows())))

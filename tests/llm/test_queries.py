@@ -3,8 +3,10 @@
 import hashlib
 import zlib
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
+import xxhash
 
 from sluicegate.llm import queries
 from tests.llm.corpus import known_spans, near_duplicate_groups, words_of
@@ -39,15 +41,14 @@ def test_every_verbatim_leak_is_found_and_little_else(spark, docs):
     items = [item["text"] for item in Tables(sample_dir())["benchmark"]]
     leaking = {doc["doc_id"] for doc in docs if any(item in doc["text"] for item in items)}
     report = rows_of(queries.find_benchmark_leaks(spark, sample_dir()))
-    flagged = {doc_id for doc_id, contaminated, _, _ in report if contaminated}
+    flagged = {doc_id for doc_id, contaminated, *_ in report if contaminated}
     assert len(report) == len(docs)
     assert leaking and leaking <= flagged and len(flagged) <= 1.1 * len(leaking)
 
 
 def test_each_source_is_within_half_a_document_of_its_target(spark, docs):
-    sizes, by_source = {
-        doc["doc_id"]: len(words_of(doc["text"])) for doc in docs
-    }, defaultdict(list)
+    sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in docs}
+    by_source = defaultdict(list)
     mix = rows_of(queries.mix_sources(spark, sample_dir()))
     for doc_id, size, source_size, target, taken, source in mix:
         assert size == sizes[doc_id] and taken in (0, size, 2 * size)
@@ -58,6 +59,32 @@ def test_each_source_is_within_half_a_document_of_its_target(spark, docs):
         assert sum(own) == source_size and abs(sum(taken) - target) <= max(own) / 2 + 1
 
 
+def test_targets_are_weighted_shares_whose_excess_is_shared_again(spark, docs):
+    sizes = Counter()
+    for doc in docs:
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    weights, targets = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
+    while weights:
+        per_weight = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        shares = {source: weight * per_weight for source, weight in weights.items()}
+        targets |= {s: 2 * sizes[s] for s in shares if shares[s] > 2 * sizes[s]} or shares
+        weights = {source: weights[source] for source in weights if source not in targets}
+    found = queries.mix_sources(spark, sample_dir()).select("source", "target").distinct()
+    assert dict(rows_of(found)) == pytest.approx(targets)
+
+
+def test_places_follow_from_the_hash_of_each_id(spark):
+    placed = queries.shard_documents(spark, sample_dir()).collect()
+    for row in placed:
+        digest = xxhash.xxh64_intdigest(row.doc_id.to_bytes(8, "little", signed=True), seed=42)
+        assert row.virtual_slot == digest % 8192
+    shard_of, filled = {}, Counter()
+    for row in sorted(placed, key=lambda row: (row.virtual_slot, row.doc_id)):
+        assert shard_of.setdefault(row.virtual_slot, row.shard) == row.shard
+        assert row.slot == filled[row.shard]
+        filled[row.shard] += 1
+
+
 def test_shards_are_even(spark, docs):
     placed = rows_of(queries.shard_documents(spark, sample_dir()))
     texts = {doc["doc_id"]: doc["text"].encode() for doc in docs}
