@@ -14,6 +14,7 @@ from sluicegate.llm.frames import texts_of
 from sluicegate.session import Workspace, materialize
 
 THRESHOLD = 0.3
+WINDOW_CHARS = 2048
 BROADCAST_LABELS = 1_000_000
 
 _GRAM_LENGTHS = range(4, 8)
@@ -35,15 +36,24 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column) -> Column:
-        """The probability that the whole text is toxic. Null or empty text scores the bias."""
-
-        def probabilities(texts: pa.Array) -> pa.Array:
-            odds = np.full(len(texts), self.bias)
-            for rows, features in _features(texts, self.slots):
-                np.add.at(odds, rows, self.weights[features])
-            return pa.array(_sigmoid(odds))
-
-        return F.arrow_udf(probabilities, "double")(text)
+        """The probability that the text is toxic, by its most toxic stretch; see :meth:`odds`."""
+        return F.arrow_udf(lambda texts: pa.array(_sigmoid(self.odds(texts))), "double")(text)
+
+    def odds(self, texts: pa.Array) -> np.ndarray:
+        """The bias plus the highest sum of weights that any stretch of each text reaches.
+
+        A whole text is read in windows of ``WINDOW_CHARS`` that overlap by half, and within a
+        window an n-gram counts where it first occurs. So text that is appended never lowers a
+        score, text in front does not weigh against what follows, and the faint signs that any text
+        has do not add up over a long one. Null or empty text scores the bias.
+        """
+        table = np.zeros(1 << _SLOT_BITS)
+        table[self.slots] = self.weights
+        is_known, highest = table != 0, np.zeros(len(texts))
+        for rows in text_slices(texts, _SLICE_BYTES):
+            text = FoldedText(strings_of(texts[rows]), gap=_GRAM_LENGTHS[-1])
+            highest[rows] = _highest_sums(text, table, is_known)
+        return self.bias + highest
 
 
 def train_toxicity(
@@ -51,6 +61,7 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_fit_rows: int = 30_000,
+    max_fit_bytes: int = 128 << 20,
     penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
@@ -58,13 +69,14 @@ def train_toxicity(
     Features are the presence of hashed n-grams of 4 to 7 characters, regardless of case and
     punctuation. Their naive Bayes log-count ratios come from all labelled documents. Every n-gram
     that is significantly more common in toxic texts is kept, so that the abuse of a large language
-    cannot crowd out that of a small one. No other is, so that no amount of harmless text can hide
-    abuse. A logistic regression with the L2 ``penalty`` is fitted on the scaled features of a
-    seeded sample of at most ``max_fit_rows`` documents.
+    cannot crowd out that of a small one. A logistic regression with the L2 ``penalty`` is fitted,
+    on one machine, on the scaled features of a seeded sample. It has at most ``max_fit_rows``
+    documents, and ends earlier where their features, of 1 to 4 bytes each, reach ``max_fit_bytes``.
 
     Null ids and null labels teach nothing, and an id with both labels is toxic. A null text is
     empty; copies of a text count once, by their majority; other columns are ignored. Without
-    labelled documents the model scores everything 0, and with one class only, everything alike.
+    labelled documents the model scores everything 0, and with one class only, everything alike. A very
+    long text is held whole by one task, at about 100 bytes a character, in training and in scoring.
     """
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
@@ -80,7 +92,7 @@ def train_toxicity(
         if not n:
             return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), -np.inf)
         slots, ratios = _log_count_ratios(examples, n_toxic, n - n_toxic)
-        present, toxic = _sample(examples, slots, n, max_fit_rows)
+        present, toxic = _sample(examples, slots, n, max_fit_rows, max_fit_bytes)
     weights, bias = _fit(present, toxic, ratios, penalty)
     return ToxicityModel(slots, weights * ratios, bias)
 
@@ -102,10 +114,49 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
 
+def _occurrences(text: FoldedText, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The place and slot of every n-gram, or of those whose slot is ``wanted``."""
+    places, slots = [], []
+    for n, hashes in enumerate(gram_hashes(text.codes, _GRAM_LENGTHS[-1]), 1):
+        if n in _GRAM_LENGTHS:
+            found = hashes >> np.uint32(32 - _SLOT_BITS)
+            inside = (text.codes[: len(found)] != 0) & (text.codes[n - 1 :] != 0)
+            places.append(np.flatnonzero(inside if wanted is None else inside & wanted.take(found)))
+            slots.append(found[places[-1]])
+    return np.concatenate(places), np.concatenate(slots)
+
+
+def _highest_sums(text: FoldedText, weights: np.ndarray, is_known: np.ndarray) -> np.ndarray:
+    """For each text, the highest sum of weights over a run of n-grams that are new in a window."""
+    lengths, half = text.lengths(), WINDOW_CHARS // 2
+    places, slots = _occurrences(text, is_known)
+    # Each text is moved to the start of a window, far enough from the next to share none with it.
+    n_windows = lengths // half + 2
+    first_windows = np.cumsum(n_windows) - n_windows
+    shifts = (first_windows + 1) * half - (np.cumsum(lengths) - lengths)
+    places += np.repeat(shifts, lengths)[places]
+
+    # One number holds a window, a slot and a place in the window, so that plain sorts order them.
+    per_window = WINDOW_CHARS << _SLOT_BITS
+    own = places // half * per_window + slots * np.int64(WINDOW_CHARS) + places % half
+    keys = np.sort(np.concatenate([own, own - per_window + half]))
+    windows, rest = np.divmod(keys[runs(keys // WINDOW_CHARS)], per_window)
+    slots, places = np.divmod(rest, WINDOW_CHARS)
+    in_order = np.sort(windows * per_window + (places << _SLOT_BITS) + slots)
+    gains = weights.take(in_order % (1 << _SLOT_BITS))
+
+    highest, firsts = np.zeros(n_windows.sum()), np.flatnonzero(runs(windows))
+    for window, steps in zip(windows[firsts].tolist(), np.split(gains, firsts[1:])):
+        sums = steps.cumsum()
+        highest[window] = max(sums.max(), (sums - np.minimum.accumulate(sums)).max())
+    return np.maximum.reduceat(highest, first_windows)
+
+
 def _features(
     texts: pa.Array, slots: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct pairs of a row and a feature it has: a slot, or a slot's place in ``slots``."""
+    wanted = None
     if slots is not None:
         places = np.full(1 << _SLOT_BITS, -1, dtype=np.int32)
         places[slots] = np.arange(len(slots))
@@ -113,14 +164,8 @@ def _features(
     for rows in text_slices(texts, _SLICE_BYTES):
         text = FoldedText(strings_of(texts[rows]), gap=_GRAM_LENGTHS[-1])
         owners = np.repeat(np.arange(rows.start, rows.stop) << _SLOT_BITS, text.lengths())
-        pairs = []
-        for n, hashes in enumerate(gram_hashes(text.codes, _GRAM_LENGTHS[-1]), 1):
-            if n in _GRAM_LENGTHS:
-                found = hashes >> np.uint32(32 - _SLOT_BITS)
-                inside = (text.codes[: len(found)] != 0) & (text.codes[n - 1 :] != 0)
-                at = np.flatnonzero(inside if slots is None else inside & wanted.take(found))
-                pairs.append(owners[at] | (found[at] if slots is None else places[found[at]]))
-        pairs = np.sort(np.concatenate(pairs))
+        at, found = _occurrences(text, wanted)
+        pairs = np.sort(owners[at] | (found if slots is None else places[found]))
         pairs = pairs[runs(pairs)]
         yield pairs >> _SLOT_BITS, pairs & ((1 << _SLOT_BITS) - 1)
 
@@ -163,7 +208,7 @@ def _log_count_ratios(
 
 
 def _sample(
-    examples: DataFrame, slots: np.ndarray, n: int, max_rows: int
+    examples: DataFrame, slots: np.ndarray, n: int, max_rows: int, max_bytes: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """Each row's features, as places in ``slots``, and the labels of a seeded sample."""
     width = np.min_scalar_type(len(slots)).name
@@ -180,7 +225,12 @@ def _sample(
     # The end of the sample is found first, so that no single task holds all its features.
     last = drawn.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
     places = F.arrow_udf(as_places, "binary")("text").alias("places")
-    rows = drawn.where(F.col("draw") <= F.lit(last)).select("draw", "toxic", places).toArrow()
+    sample = drawn.where(F.col("draw") <= F.lit(last)).select("draw", "toxic", places)
+    sample = materialize(sample, "fit-sample")
+    sizes = sample.selectExpr("draw", "length(places) AS size").toArrow().sort_by("draw")
+    if len(beyond := sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_bytes]):
+        sample = sample.where(F.col("draw") < int(beyond[0]))
+    rows = sample.toArrow()
     present = [np.frombuffer(packed.as_buffer(), dtype=width) for packed in rows["places"]]
     order = np.argsort(rows["draw"].to_numpy())
     return [present[row] for row in order], rows["toxic"].to_numpy().astype(np.float64)[order]

@@ -1,12 +1,17 @@
 """The insults here are made up for the test."""
 
+import math
 import random
-from collections import defaultdict
+import re
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from sluicegate.llm import toxicity
-from sluicegate.llm.queries import classify_toxicity
+from sluicegate.llm.queries import classify_toxicity, read_table, toxicity_model
 from sluicegate.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import Tables, rows_of, sample_dir
@@ -95,3 +100,81 @@ def test_the_sparse_fit_reaches_the_optimum():
     slope = features.T @ (scores - toxic) + penalties * fitted
     curvature = features.T * (scores * (1 - scores)) @ features + np.diag(penalties)
     assert slope @ np.linalg.solve(curvature, slope) < 2e-3
+
+
+def grams_of(text):
+    """The place and slot of each n-gram, one character at a time."""
+    folded = re.sub(r"[\W_]+", " ", f" {(text or '').lower()} ")
+    for place in range(len(folded)):
+        code = 0
+        for n, character in enumerate(folded[place : place + 7], 1):
+            code = (code ^ ord(character)) * 0x9E3779B1 % 2**32
+            if n >= 4:
+                yield place, code >> 10
+
+
+def test_ratios_and_scores_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "WINDOW_CHARS", 64)
+    n_toxic, n_clean = 30, 120
+    docs = documents(spark, [(n, text_of(n)) for n in range(150)])
+    having = [Counter(), Counter()]
+    for n in range(150):
+        having[n % 5 == 0].update({slot for _, slot in grams_of(text_of(n))})
+
+    def likelihood(count, total):
+        return sum(k * math.log(k / total) for k in (count, total - count) if k)
+
+    ratios = {}
+    for slot, toxic in sorted(having[1].items()):
+        clean = having[0][slot]
+        gain = likelihood(toxic, n_toxic) + likelihood(clean, n_clean)
+        if toxic / n_toxic > clean / n_clean and gain - likelihood(toxic + clean, 150) >= 8:
+            ratios[slot] = math.log((toxic + 1) / (n_toxic + 2) / ((clean + 1) / (n_clean + 2)))
+    examples = docs.selectExpr("text", "doc_id % 5 = 0 AS toxic")
+    slots, found = toxicity._log_count_ratios(examples, n_toxic, n_clean)
+    assert len(ratios) > 50 and dict(zip(slots.tolist(), found)) == pytest.approx(ratios)
+
+    texts = [*map(text_of, range(200, 220)), None, "", "Wombrat!" * 40]
+    seen = sorted({slot for text in texts for _, slot in grams_of(text)})[::3]
+    weights = dict(zip(seen, np.random.default_rng(0).normal(size=len(seen))))
+
+    def highest(text):
+        grams, best = sorted(grams_of(text)), 0
+        for start in range(0, len(text or ""), 32):
+            run = 0
+            for slot in dict.fromkeys(slot for at, slot in grams if start <= at < start + 64):
+                run = max(0, run + weights.get(slot, 0))
+                best = max(best, run)
+        return best
+
+    model = toxicity.ToxicityModel(np.array(seen), np.array([*weights.values()]), -2.0)
+    assert model.odds(pa.array(texts)) == pytest.approx([highest(text) - 2 for text in texts])
+
+
+def test_the_sample_is_bounded_in_bytes(spark):
+    examples = documents(spark, [(n, prose(n, 50)) for n in range(40)])
+    examples = examples.selectExpr("text", "true AS toxic", "xxhash64(text) AS draw")
+    present, _ = toxicity._sample(examples, np.arange(1 << 22), 40, 40, max_bytes=50_000)
+    assert 40_000 < sum(places.nbytes for places in present) <= 50_000
+
+
+def test_on_held_out_rows_harmless_text_neither_hides_abuse_nor_adds_up_to_it(spark):
+    folder = sample_dir("sf0.1")
+    model = toxicity_model(read_table(spark, folder, "documents"), folder)
+    truth = {row["doc_id"]: row["toxic"] for row in Tables(folder)["labels"]}
+    held_out = [defaultdict(list), defaultdict(list)]
+    for doc in Tables(folder)["documents"]:
+        if doc["doc_id"] in truth and zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2:
+            held_out[truth[doc["doc_id"]]][doc["lang"]].append(doc["text"])
+
+    def is_rejected(texts):
+        return 1 / (1 + np.exp(-model.odds(pa.array(texts)))) >= toxicity.THRESHOLD
+
+    assert len(held_out[1]) == 4
+    assert min(is_rejected(texts).mean() for texts in held_out[1].values()) > 0.8
+    clean, toxic = (np.array(sum(texts.values(), []), dtype=object) for texts in held_out)
+    clean, caught, chance = clean[~is_rejected(clean)], toxic[is_rejected(toxic)], random.Random(0)
+    paddings = ["\n".join(chance.choices(clean, k=50)) for _ in caught]
+    assert is_rejected([f"{text}\n{padding}" for text, padding in zip(caught, paddings)]).all()
+    assert is_rejected([f"{pad}\n{text}" for text, pad in zip(caught, paddings)]).mean() > 0.97
+    assert is_rejected(paddings).mean() < 0.05
