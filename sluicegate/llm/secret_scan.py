@@ -62,7 +62,8 @@ def scan_secrets(
     taken from all candidates of the corpus.
 
     A null or empty text has no spans. Ids may be null or repeat, other columns are ignored, and an
-    empty table gives an empty result. No text is shuffled.
+    empty table gives an empty result. No text is shuffled. A very long text is held whole by one
+    task, and costs time in proportion to its length, however many spans it has.
     """
     text = F.coalesce("text", F.lit(""))
     tokens = _matches(text, rf"[A-Za-z0-9+/_-]{{{min_length},}}")
@@ -80,12 +81,12 @@ def scan_secrets(
 
     def stands(token: Column) -> Column:
         dismissed = token["step"] >= F.try_element_at(cutoffs, token["length_class"])
-        covered = F.exists(
-            "known", lambda span: (span["start"] <= token["start"]) & (span["end"] >= token["end"])
-        )
-        return token["step"].isNotNull() & ~F.coalesce(dismissed, F.lit(False)) & ~covered
+        return token["step"].isNotNull() & ~F.coalesce(dismissed, F.lit(False))
 
-    ranked = F.array_sort(F.concat("known", _spans(F.filter("tested", stands), "random")))
+    standing = _spans(F.filter("tested", stands), "random")
+    for kind in KINDS[:-1]:
+        standing = _uncovered(standing, F.col("known"), kind)
+    ranked = F.sort_array(F.concat("known", standing))
     spans = F.transform(
         ranked,
         lambda span: F.struct(
@@ -181,6 +182,26 @@ def _spans(matches: Column, kind: str, shortest: int = 1) -> Column:
     )
 
 
+def _uncovered(candidates: Column, known: Column, kind: str) -> Column:
+    """The candidates that no known span of one kind covers, found by one sort.
+
+    Spans of a kind do not overlap, so only the last that starts at or before a candidate can cover
+    it. Which that is follows from the candidate's place among both, less its place among its own.
+    """
+
+    def against(spans: Column) -> Column:
+        def is_free(candidate: Column, n: Column) -> Column:
+            last = F.get(spans, candidate["place"] - n - 1)
+            return F.coalesce(last["end"] < candidate["end"], F.lit(True))
+
+        both = F.sort_array(F.concat(spans, candidates))
+        placed = F.transform(both, lambda span, place: span.withField("place", place))
+        own = F.filter(placed, lambda span: span["rank"] != KINDS.index(kind))
+        return _spans(F.filter(own, is_free), "random")
+
+    return let(F.filter(known, lambda span: span["rank"] == KINDS.index(kind)), against)
+
+
 def _tested(token: Column) -> Column:
     """A candidate with its p-value as a ``step`` on a logarithmic grid, rounded towards 1."""
     p_value = randomness_p_value(token["value"])

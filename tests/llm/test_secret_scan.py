@@ -1,10 +1,16 @@
 """Every key, token and password here is made up for the test."""
 
+import math
 import random
 import re
+import time
+from itertools import pairwise
+from statistics import NormalDist
 
+import pytest
 from pyspark.sql import functions as F
 
+from sluicegate.llm import secret_scan
 from sluicegate.llm.secret_scan import ENCODINGS, randomness_p_value, scan_secrets
 from tests.llm.corpus import documents, known_spans, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -61,7 +67,85 @@ def test_p_values_of_random_tokens_are_seldom_small(spark):
     assert sum(value < 0.02 for value in values) < 0.03 * len(values)
 
 
-def test_empty_table_and_no_python_in_the_plan(spark):
-    result = scan_secrets(documents(spark, []))
-    assert result.count() == 0
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().toString())
+def test_a_token_is_added_only_if_no_known_span_covers_it(spark):
+    chance = random.Random(3)
+    forms = ["{key}", "token={key}", "{hex}", "secret: a.{hex}.{key}", "{key}{hex}X", "x{key}"]
+    parts = [
+        form.format(key=random_token(chance, "base62", 30), hex=random_token(chance, "hex", 24))
+        for form in chance.choices(forms, k=600)
+    ]
+    found = dict(spans_by_row(spark, [(-1, " ".join(parts)), *enumerate(parts)]))
+    added = [span[1:] for span in found[-1] if span[0] == "random"]
+    known = [span[1:] for span in known_spans(" ".join(parts))]
+    assert len(added) > 150
+    assert not any(a <= start and end <= b for start, end in added for a, b in known)
+    assert len(added) == sum(span[0] == "random" for n in range(600) for span in found[n])
+
+
+def test_a_long_checksum_list_costs_no_more_than_its_parts(spark):
+    chance = random.Random(4)
+    digests = [random_token(chance, "hex", 32) for _ in range(16_000)]
+
+    def seconds(n_texts):
+        rows = [(n, "\n".join(digests[n::n_texts])) for n in range(n_texts)]
+        started = time.monotonic()
+        spans = scan_secrets(documents(spark, rows, 1)).agg(F.sum(F.size("spans"))).first()[0]
+        assert spans == len(digests)
+        return time.monotonic() - started
+
+    in_parts = seconds(100)
+    assert seconds(1) < 3 * in_parts
+
+
+def plain_p_value(token):
+    """The battery in plain Python, with the exact normal law."""
+    classes = next(c for c in ENCODINGS.values() if set(token) <= set("".join(c)))
+    alphabet, tail = "".join(classes), lambda z: 1 - NormalDist().cdf(z)
+    n, k, pairs = len(token), len(alphabet), list(pairwise(map(alphabet.index, token)))
+
+    def pearson(cells):
+        shares = [(sum(map(token.count, cell)), n * len(cell) / k) for cell in cells]
+        return sum((seen - expected) ** 2 / expected for seen, expected in shares)
+
+    def chi_squared(x, freedom):
+        return tail((math.cbrt(x / freedom) - 1 + 2 / (9 * freedom)) / math.sqrt(2 / (9 * freedom)))
+
+    scale = (k + 2 * n - 6) / (2 * n)
+    freedom = (k - 1) * (n - 1) / n / scale**2
+    changes = sum((a < k / 2) != (b < k / 2) for a, b in pairs)
+    covariance = sum((a - (k - 1) / 2) * (b - (k - 1) / 2) for a, b in pairs)
+    lowest = min(
+        chi_squared((pearson(alphabet) - k + 1) / scale + freedom, freedom),
+        chi_squared(pearson(classes), len(classes) - 1),
+        2 * tail((abs(changes - (n - 1) / 2) - 0.5) / math.sqrt((n - 1) / 4)),
+        2 * tail(abs(covariance) / ((k * k - 1) / 12 * math.sqrt(n - 1))),
+    )
+    return min(1, 4 * lowest)
+
+
+def test_the_battery_equals_plain_python(spark):
+    chance = random.Random(5)
+    tokens = [random_token(chance, name, n) * m for name in ENCODINGS for n, m in [(40, 1), (12, 3)]]
+    tested = spark.createDataFrame([(token,) for token in tokens], "token string")
+    values = [value for (value,) in rows_of(tested.select(randomness_p_value(F.col("token"))))]
+    assert values == pytest.approx([*map(plain_p_value, tokens)], rel=0.005, abs=1e-12)
+
+
+def test_cutoffs_follow_the_rule_of_benjamini_and_hochberg(spark):
+    chance = random.Random(6)
+    steps = {n: [int(chance.expovariate(1 / mean)) for _ in range(500)] for n, mean in enumerate([3, 15, 60])}
+    expected = {}
+    for length_class, found in steps.items():
+        for rank, step in enumerate(sorted(found, reverse=True), 1):
+            if 10 ** (-step / 20) <= 0.01 * rank / len(found):
+                expected[length_class] = step
+    rows = [(length_class, step) for length_class, found in steps.items() for step in found]
+    cutoffs = secret_scan._cutoffs(spark.createDataFrame(rows, "length_class long, step long"), 0.01)
+    assert spark.range(1).select(cutoffs).first()[0] == expected and len(expected) == 2
+
+
+def test_empty_table_and_no_python_in_the_plan(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "materialize", lambda df, _: df)
+    assert scan_secrets(documents(spark, [])).count() == 0
+    plan = scan_secrets(documents(spark, [(1, "text")]))._jdf.queryExecution().toString()
+    assert "regexp_extract_all" in plan and not re.search("Python|Arrow|Pandas", plan)
