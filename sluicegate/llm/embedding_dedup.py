@@ -3,14 +3,13 @@
 Random projections give each vector a first list of neighbours. Each pass then compares the
 neighbours of a vector with each other, and keeps the best. A list that is full of links is doubled.
 When no new link turns up, a sample is searched by brute force; if too many of its links are
-missing, the search goes on from fresh projections.
+missing, the search goes on from fresh projections, and in the end block by block, exactly.
 
 A huge family of near copies would fill its lists with all its pairs, so such crowds are set apart
 first and their links counted.
 """
 
 import math
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, groupby, islice
@@ -40,9 +39,12 @@ class Descent:
     Attributes:
         neighbours: The length that a list starts with.
         fanout: About how many neighbourhoods of each vector are compared in a pass.
-        audit_size: The most vectors that the audit searches by brute force.
+        audit_size: The vectors that the audit first searches by brute force.
+        audit_linked: The sample is made larger until so many of its vectors have a link.
+        max_audit_values: The most components that the sample, which every task gets, may have.
         target_recall: The mean share of their links that must have been found.
-        attempts: How often the search may start from new projections to get there.
+        attempts: How often the search may start from new projections to get there. After that, all
+            labels that the audit has not shown to be good enough are searched exactly.
         max_crowds: The most families of near copies whose links are counted without listing them.
             Smaller ones go through the search like all other vectors.
     """
@@ -50,6 +52,8 @@ class Descent:
     neighbours: int = 8
     fanout: int = 8
     audit_size: int = 512
+    audit_linked: int = 32
+    max_audit_values: int = 1 << 22
     target_recall: float = 0.98
     attempts: int = 4
     max_crowds: int = 1024
@@ -63,13 +67,15 @@ def near_duplicate_vectors(
 
     Only vectors with the same label and length are compared, in double precision. Equal vectors are
     searched as one, so any number of copies costs nothing. No link is below the threshold; some
-    above it may be missed, which ``audited_recall`` estimates. None is missed that touches a crowd.
+    above it may be missed, which ``audited_recall`` estimates. That is never below the target, and
+    is null if even the largest sample had no link to measure. None is missed that touches a crowd.
 
     Returns one row per id: ``vec_id``, ``n_links`` (other vectors linked directly),
-    ``component_id`` (the smallest id reachable), ``kept`` and ``audited_recall``. A row links with
-    nothing if its id, label or vector is null, or the vector is empty, zero, or has a null or
-    non-finite component. Of rows that share an id, the greatest by label and vector stands for all.
-    Other columns are ignored, and an empty table gives an empty result.
+    ``component_id`` (the smallest id reachable), ``kept``, ``n_searched_links`` (those that came by
+    the search, not by copies or crowds) and ``audited_recall``. A row links with nothing if its id,
+    label or vector is null, or the vector is empty, zero, or has a null or non-finite component. Of
+    rows that share an id, the greatest by label and vector stands for all. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must be between 0 and 1")
@@ -84,10 +90,13 @@ def near_duplicate_vectors(
         links, recall = _search(scattered, threshold, descent)
 
         listed = links.join(nodes.select(F.col("node").alias("dst"), "copies"), "dst")
-        listed = listed.selectExpr("src AS node", "copies AS linked", "dst AS partner")
-        partners = materialize(listed.unionByName(crowd_links(placed, threshold)), "partners")
+        listed = listed.selectExpr("src AS node", "copies AS linked", "dst AS partner", "copies")
+        partners = listed.unionByName(crowd_links(placed, threshold), allowMissingColumns=True)
+        partners = materialize(partners, "partners")
         components = connected_components(partners.selectExpr("node AS a", "partner AS b"))
-        linked = partners.groupBy("node").agg(F.sum("linked").alias("linked"))
+        linked = partners.groupBy("node").agg(
+            F.sum("linked").alias("linked"), F.sum("copies").alias("searched")
+        )
         classes = nodes.join(linked, "node", "left").join(components, "node", "left")
         component = F.coalesce("component", "node", "vec_id")
         result = rows.join(classes, ["group", "embedding"], "left").select(
@@ -95,7 +104,8 @@ def near_duplicate_vectors(
             (F.coalesce("linked", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
             component.alias("component_id"),
             F.col("vec_id").eqNullSafe(component).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.coalesce("searched", F.lit(0)).alias("n_searched_links"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
         return work.keep(result, "vector-duplicates")
 
@@ -111,7 +121,7 @@ def _comparable(vectors: DataFrame) -> DataFrame:
     return rows.select("vec_id", embedding.alias("embedding"), F.when(usable, group).alias("group"))
 
 
-def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float]:
+def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataFrame, float | None]:
     """The links found, in both directions, and their audited recall."""
     is_link = F.col("cosine") >= threshold
     largest = nodes.groupBy("group").count().agg(F.max("count")).first()[0] or 0
@@ -129,11 +139,29 @@ def _search(nodes: DataFrame, threshold: float, descent: Descent) -> tuple[DataF
             if graph.where(F.col("fresh") & is_link).isEmpty():
                 break
         links = graph.where(is_link).select("src", "dst")
-        recall = _audit(nodes, links, threshold, descent.audit_size, seed)
-        if recall >= descent.target_recall:
+        audited = _audit(nodes, threshold, descent, seed)
+        recall = _shares_found(audited, links).agg(F.avg("share")).first()[0]
+        if recall is None or recall >= descent.target_recall:
             return links, recall
-    warnings.warn(f"Recall is {recall:.3f} after {descent.attempts} attempts", stacklevel=3)
-    return links, recall
+
+    by_group = _shares_found(audited, links).groupBy("group").agg(F.avg("share").alias("recall"))
+    good = by_group.where(F.col("recall") >= descent.target_recall)
+    exact = _compare(_block_pairs(nodes.join(good, "group", "left_anti")), None, threshold)
+    links = _merge(graph, exact, is_link, descent.neighbours).where(is_link).select("src", "dst")
+    return links, _shares_found(audited, links).agg(F.avg("share")).first()[0]
+
+
+def _block_pairs(nodes: DataFrame) -> DataFrame:
+    """A tile for every two blocks of a group, of about ``_TILE`` vectors each."""
+    n_blocks = F.greatest(F.ceil(F.count("*") / _TILE), F.lit(2)).alias("n_blocks")
+    seats = (
+        attach(nodes, nodes.groupBy("group").agg(n_blocks), "group")
+        .withColumn("own", F.pmod(F.xxhash64("node"), "n_blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .where("own != other")
+    )
+    tile = F.concat_ws(":", F.least("own", "other"), F.greatest("own", "other"), "group")
+    return seats.withColumn("tile", tile).repartition("tile").sortWithinPartitions("tile")
 
 
 def _table_count(group_size: int, threshold: float) -> int:
@@ -183,7 +211,7 @@ def _neighbourhoods(
     return tiles.repartition("tile").sortWithinPartitions("tile")
 
 
-def _compare(tiles: DataFrame, most: int, threshold: float) -> DataFrame:
+def _compare(tiles: DataFrame, most: int | None, threshold: float) -> DataFrame:
     """Within runs of at most ``most`` rows of a tile: every link, and each row's best partners."""
 
     def edges_of(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -232,25 +260,39 @@ def _merge(graph: DataFrame, proposed: DataFrame, is_link: Column, neighbours: i
     return materialize(listed.where("listed").drop("listed"), "neighbours")
 
 
-def _audit(nodes: DataFrame, links: DataFrame, threshold: float, size: int, seed: int) -> float:
-    """The mean share of true links found, over a sample that is compared with all rows."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(size).toArrow()
+def _audit(nodes: DataFrame, threshold: float, descent: Descent, seed: int) -> DataFrame:
+    """All true links of a sample that grows until it holds enough of them, or cannot grow."""
+    n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    largest = min(n_nodes, descent.max_audit_values // (width or 1))
+    size = descent.audit_size
+    while True:
+        sample = nodes.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(size).toArrow()
+        true = materialize(_true_links(sample, nodes, threshold), "audited-links")
+        n_linked = true.select("src").distinct().count()
+        if n_linked >= descent.audit_linked or size >= largest:
+            return true
+        size = min(largest, 2 * size * descent.audit_linked // (n_linked + 1))
+
+
+def _true_links(sample: pa.Table, nodes: DataFrame, threshold: float) -> DataFrame:
     queries = {}
     for group, rows in groupby(rows_of(sample.sort_by("group").to_batches()), lambda r: r["group"]):
         ids, vectors = zip(*((row["node"].as_py(), row["embedding"]) for row in rows))
         queries[group.as_py()] = np.array(ids), unit_rows(vectors)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, numbers in rows_by_group(batch):
-                if group in queries:
-                    rows = batch.take(numbers)
-                    ids, units = queries[group]
-                    cosines = units @ unit_rows(list(rows["embedding"])).T
-                    query, row = np.nonzero(cosines >= threshold)
-                    yield pa.record_batch({"src": ids[query], "dst": rows["node"].take(row)})
-
-    true = nodes.mapInArrow(search, "src long, dst long").where("src != dst")
+        groups = ((name, batch.take(rows)) for batch in batches for name, rows in rows_by_group(batch))
+        for group, rows in (pair for pair in groups if pair[0] in queries):
+            (ids, units), others = queries[group], unit_rows(list(rows["embedding"])).T
+            for first in range(0, len(ids), _TILE):
+                query, row = np.nonzero(units[first : first + _TILE] @ others >= threshold)
+                found = rows.select(["group", "node"]).take(row).rename_columns(["group", "dst"])
+                yield found.append_column("src", pa.array(ids[first + query]))
+
+    return nodes.mapInArrow(search, "group string, dst long, src long").where("src != dst")
+
+
+def _shares_found(true: DataFrame, links: DataFrame) -> DataFrame:
+    """For each audited vector that has a link, its ``group`` and the ``share`` that was found."""
     judged = true.join(links.withColumn("found", F.lit(1)), ["src", "dst"], "left")
-    shares = judged.groupBy("src").agg((F.count("found") / F.count("*")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+    return judged.groupBy("group", "src").agg((F.count("found") / F.count("*")).alias("share"))

@@ -32,22 +32,29 @@ def brute_force(rows):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & (ids[:, None] != ids)
     component = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [
-        (i, n, component[i], i == component[i], 1.0) for i, n in zip(ids.tolist(), linked.sum(1))
-    ]
+    return [(i, n, component[i], i == component[i]) for i, n in zip(ids.tolist(), linked.sum(1))]
+
+
+def groups_in(found):
+    return rows_of(found.select("vec_id", "n_links", "component_id", "kept"))
 
 
 @pytest.mark.parametrize("descent", [Descent(), Descent(max_crowds=0)], ids=["crowds", "lists"])
 def test_links_equal_brute_force(spark, rows, descent):
     found = near_duplicate_vectors(vectors(spark, rows), descent=descent)
-    assert_same_rows(rows_of(found), brute_force(rows))
+    assert_same_rows(groups_in(found), brute_force(rows))
+    assert found.first().audited_recall == 1.0
+    most_searched = found.agg(F.max("n_searched_links")).first()[0]
+    assert (most_searched >= 299) == (descent.max_crowds == 0)
 
 
 def test_the_sample_table_equals_brute_force(spark):
     folder = sample_dir("sf0.01")
     table = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
     found = group_similar_embeddings(spark, folder)
-    assert_same_rows(rows_of(found), brute_force(table.collect()))
+    assert_same_rows(groups_in(found), brute_force(table.collect()))
+    # This table has no link, so there is no recall to measure.
+    assert found.first().audited_recall is None
 
 
 def test_crowds_that_partly_link_with_each_other_and_with_a_rim(spark, monkeypatch):
@@ -63,7 +70,7 @@ def test_crowds_that_partly_link_with_each_other_and_with_a_rim(spark, monkeypat
     everything = np.vstack([first, second, family(1, 400, 0.1), rim, first[:5], rim[:5], first])
     labels = [int(n >= len(everything) - len(first)) for n in range(len(everything))]
     rows = list(zip(chance.permutation(len(labels)).tolist(), everything.tolist(), labels))
-    assert_same_rows(rows_of(near_duplicate_vectors(vectors(spark, rows))), brute_force(rows))
+    assert_same_rows(groups_in(near_duplicate_vectors(vectors(spark, rows))), brute_force(rows))
 
 
 def test_the_links_of_a_crowd_take_one_row_per_member(spark):
@@ -76,12 +83,25 @@ def test_the_links_of_a_crowd_take_one_row_per_member(spark):
     assert_same_rows(rows_of(counted), [(n, 4999, 0) for n in range(5000)])
 
 
-def test_audit_notices_a_search_that_misses_links(spark, rows, monkeypatch):
+def test_a_search_that_fails_its_audit_is_completed_exactly(spark, rows, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "_LEAF", 2)
     monkeypatch.setattr(embedding_dedup, "_table_count", lambda *_: 1)
-    with pytest.warns(UserWarning, match="Recall"):
-        found = near_duplicate_vectors(vectors(spark, rows), descent=Descent(fanout=0, attempts=2))
-    assert found.first().audited_recall < 0.9
+    monkeypatch.setattr(embedding_dedup, "_TILE", 150)
+    found = near_duplicate_vectors(vectors(spark, rows), descent=Descent(fanout=0, attempts=2))
+    assert_same_rows(groups_in(found), brute_force(rows))
+    assert found.first().audited_recall == 1.0
+
+
+@pytest.mark.parametrize(("most_values", "n_audited"), [(1 << 22, 2), (32 * 4, 0)])
+def test_the_audit_grows_until_it_meets_a_rare_link_or_its_bound(spark, most_values, n_audited):
+    lone = np.random.default_rng(3).standard_normal((2000, 32))
+    lone[1] = lone[0] + 0.01
+    nodes = spark.createDataFrame(
+        [("32:0", vector, n) for n, vector in enumerate(lone.tolist())],
+        "group string, embedding array<double>, node long",
+    )
+    descent = Descent(audit_size=4, max_audit_values=most_values)
+    assert embedding_dedup._audit(nodes, 0.98, descent, seed=0).count() == n_audited
 
 
 def test_odd_vectors_link_with_nothing(spark):
@@ -96,8 +116,8 @@ def test_odd_vectors_link_with_nothing(spark):
     ]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
     rows += [(30, [1e300, 1e300], 1), (31, [1e-300, 1e-300], 1), (31, [1e-300, 1e-300], 1)]
-    found = near_duplicate_vectors(vectors(spark, rows)).drop("audited_recall")
-    assert_same_rows(rows_of(found), [*alone, (30, 1, 30, True), (31, 1, 30, False)])
+    found = near_duplicate_vectors(vectors(spark, rows))
+    assert_same_rows(groups_in(found), [*alone, (30, 1, 30, True), (31, 1, 30, False)])
 
 
 def test_empty_table(spark):
