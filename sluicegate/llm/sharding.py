@@ -6,6 +6,7 @@ reassigns have to move.
 
 import heapq
 from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from sluicegate.llm.frames import unused_name
 
 RECORD_OVERHEAD = 8
 MAX_SLOTS = 1 << 20
+# The integer columns whose hash is a record's slot. A map has to be used with the key it was made for.
+BY_ID = ("doc_id",)
+BY_ID_AND_EPOCH = ("doc_id", "epoch")
 
 
 def record_size(text: Column) -> Column:
@@ -70,7 +74,12 @@ class SlotMap:
 
 
 def balance_shards(
-    docs: DataFrame, folder: str, n_shards: int, n_slots: int = 8192, tolerance: float = 0.002
+    docs: DataFrame,
+    folder: str,
+    n_shards: int,
+    n_slots: int = 8192,
+    tolerance: float = 0.002,
+    key: Sequence[str] = BY_ID,
 ) -> SlotMap:
     """Measure the bytes per slot, and store the next version of the map in ``folder``.
 
@@ -84,7 +93,7 @@ def balance_shards(
     n_slots = len(latest.shards) if latest else n_slots
     if not 1 <= n_shards <= n_slots <= MAX_SLOTS:
         raise ValueError(f"Expected 1 <= n_shards <= n_slots <= {MAX_SLOTS}")
-    sizes = docs.groupBy(_slot(n_slots).alias("slot")).agg(F.sum(record_size(F.col("text"))))
+    sizes = docs.groupBy(_slot(key, n_slots).alias("slot")).agg(F.sum(record_size(F.col("text"))))
     measured = dict(sizes.collect())
     slot_bytes = [measured.get(slot, 0) for slot in range(n_slots)]
     shards = _rebalanced(latest.shards if latest else (), slot_bytes, n_shards, tolerance)
@@ -93,35 +102,42 @@ def balance_shards(
     return edited
 
 
-def with_shard(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
+def with_epoch(docs: DataFrame) -> DataFrame:
+    """All rows with ``epoch``, which numbers the repeats of one id and text from 0."""
+    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return docs.withColumn("epoch", F.row_number().over(repeats) - 1)
+
+
+def with_shard(docs: DataFrame, slot_map: SlotMap, key: Sequence[str] = BY_ID) -> DataFrame:
     """All rows with ``virtual_slot`` and ``shard``, replacing such columns. Nothing is shuffled.
 
-    The slot is a hash of ``doc_id`` alone, so copies of a text spread out, an edited text stays
-    where it is, and rows that share an id, or have none, stay together.
+    The slot is a hash of ``key`` alone, so copies of a text spread out, an edited text stays where
+    it is, and rows that share a key, or have none, stay together.
     """
-    slotted = docs.withColumn("virtual_slot", _slot(len(slot_map.shards)))
+    slotted = docs.withColumn("virtual_slot", _slot(key, len(slot_map.shards)))
     return slotted.withColumn("shard", _table(slot_map.shards)[F.col("virtual_slot")].cast("int"))
 
 
-def with_position(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
+def with_position(docs: DataFrame, slot_map: SlotMap, key: Sequence[str] = BY_ID) -> DataFrame:
     """Like ``with_shard``, plus ``position``, which numbers each shard's rows from 0 without gaps.
 
-    The order is by slot, id and text, if there is one, and repeated rows get a number each. Only a
+    The order is by slot, key and text, if there is one, and repeated rows get a number each. Only a
     slot is sorted in one place, never a shard. An empty table gives an empty result.
     """
-    placed = with_shard(docs, slot_map)
+    placed = with_shard(docs, slot_map, key)
     counts = dict(placed.groupBy("virtual_slot").count().collect())
     filled, offsets = [0] * slot_map.n_shards, []
     for slot, shard in enumerate(slot_map.shards):
         offsets.append(filled[shard])
         filled[shard] += counts.get(slot, 0)
-    order = [name for name in ("doc_id", "text") if name in docs.columns]
+    order = [name for name in (*key, "text") if name in docs.columns]
     rank = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order))
     return placed.withColumn("position", _table(offsets)[F.col("virtual_slot")] + rank - 1)
 
 
-def _slot(n_slots: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(n_slots)).cast("int")
+def _slot(key: Sequence[str], n_slots: int) -> Column:
+    digest = F.xxhash64(*(F.col(name).cast("long") for name in key))
+    return F.pmod(digest, F.lit(n_slots)).cast("int")
 
 
 def _table(values: tuple[int, ...] | list[int]) -> Column:
