@@ -1,38 +1,73 @@
-"""From raw documents to a sharded training mix: filter, deduplicate, decontaminate, mix, shard."""
+"""From raw documents to a sharded training mix: filter, deduplicate, decontaminate, mix, shard.
+
+Every stage reads whole texts, passes further columns through whatever their names, and makes an
+empty table of an empty one.
+"""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicegate.llm.decontamination import decontaminate
 from sluicegate.llm.jaccard_join import drop_near_duplicates
 from sluicegate.llm.queries import N_SHARDS, plan_training_mix, read_table, toxicity_model
-from sluicegate.llm.sharding import balance_shards, with_position
+from sluicegate.llm.sharding import BY_ID_AND_EPOCH, balance_shards, with_epoch, with_position
 from sluicegate.llm.toxicity import drop_toxic
-from sluicegate.session import Workspace, materialize, work_folder
+from sluicegate.session import Workspace, materialize, shared_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled documents, rejects."""
+    """Drop what a classifier, trained on the labelled documents, rejects.
+
+    A null or empty text scores like one without any sign of abuse, and a very long one like its
+    worst stretch. Repeated rows stay or go together. Without labels, nothing is dropped.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies: that with the smallest id.
+
+    A null or empty text is like no other and stays. Of a repeated row, one copy stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, or the whole of a short item.
+
+    Null and empty texts are clean. Rows that share an id, or have none, stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: not at all, once or twice."""
+    """Return each document as often as the mix takes it: not at all, once or twice.
+
+    Null is a source like any other. A null or empty text weighs nothing, and is drawn like the
+    rest. Repeated rows are taken together.
+    """
     return plan_training_mix(docs).apply(docs)
 
 
-def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's virtual slot, its shard and its position in that shard."""
-    return with_position(docs, balance_shards(docs, work_folder(spark, "slot-map"), N_SHARDS))
+def slot_map_of(spark: SparkSession, sf_dir: str) -> str:
+    """Where the versions of a corpus's slot map are kept by default. No run removes them."""
+    return f"{shared_folder(spark)}/slot-maps/{hashlib.sha256(sf_dir.encode()).hexdigest()[:16]}"
+
+
+def assign_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, slot_map: str | None = None
+) -> DataFrame:
+    """Add or replace each row's ``epoch``, ``virtual_slot``, ``shard`` and ``position`` in it.
+
+    Each run stores the next version of the map in the folder ``slot_map``, and so moves as few
+    slots as it can. The repeats of a document have different epochs, and are placed independently.
+    A null or empty text weighs only its record's overhead.
+    """
+    numbered = materialize(with_epoch(docs), "epochs")
+    folder = slot_map or slot_map_of(spark, sf_dir)
+    latest = balance_shards(numbered, folder, N_SHARDS, key=BY_ID_AND_EPOCH)
+    return with_position(numbered, latest, BY_ID_AND_EPOCH)
 
 
 STAGES = [
@@ -44,11 +79,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, slot_map: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each reads the Parquet that the one before it wrote."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
     with Workspace(spark) as work:
         for name, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir), name)
-        return work.keep(last_stage(spark, docs, sf_dir), last_name)
+        return work.keep(last_stage(spark, docs, sf_dir, slot_map), last_name)
