@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from sluicegate.llm.sharding import SlotMap
 from sluicegate.session import materialize
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
@@ -42,3 +43,19 @@ def test_each_stage_takes_effect(spark, data_dir):
 def test_an_empty_corpus_runs_through(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_a_run_spreads_repeats_and_leaves_a_map_for_the_next_to_edit(spark, data_dir):
+    rows = [(n, prose(n, 30), f"s{n % 3}") for n in range(1000, 1400)]
+    documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
+    placed = corpus_pipeline.run(spark, data_dir)
+    shards = rows_of(placed.groupBy("doc_id").agg({"shard": "collect_list"}))
+    twice = [taken for _, taken in shards if len(taken) == 2]
+    assert len(twice) > 100 and sum(a == b for a, b in twice) < 0.15 * len(twice)
+
+    folder = corpus_pipeline.slot_map_of(spark, data_dir)
+    first = SlotMap.load(spark, folder)
+    again = corpus_pipeline.assign_shards(spark, placed, data_dir)
+    assert_same_rows(rows_of(again), rows_of(placed))
+    second = SlotMap.load(spark, folder)
+    assert (first.version, second.version, second.moved_since(first)) == (1, 2, [])
