@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluicegate.filesystem import FileSystem
 from sluicegate.functions.content import content_size
+from sluicegate.operators.joins import lookup
 from sluicegate.operators.ordered import has_hot_key, running_count, running_sum, scan
 from sluicegate.operators.validation import validate
 from sluicegate.session import Workspace, materialize
@@ -22,23 +23,46 @@ def cut_into_slices(messages: DataFrame, settings: IngestSettings, max_bytes: in
 
     A wave takes the next ``max_inflight`` messages of every lane, and is cut into pieces of at most
     ``max_bytes``. Oversized messages are never sent, so they weigh nothing.
+
+    The cut is made on ids, times and sizes alone and joined back, so content is shuffled once. Only
+    the copies of a message that a cut runs through have to be numbered, to be told apart.
     """
     if max_bytes <= settings.max_bytes:
         raise SettingsError("The bytes in flight must be more than the largest message")
-    place = {"_place": running_count()}
+    size = content_size(F.col("content"))
+    weight = F.when(size <= settings.max_bytes, size).otherwise(0).alias("_weight")
+    ticketed = messages.withColumn("_ticket", F.struct("stream_id", *_QUEUE_ORDER, weight))
     split = has_hot_key(messages, "stream_id")
-    queued = scan(messages, ["stream_id"], _QUEUE_ORDER, place, split=split)
+    cut = _cut(ticketed.select("_ticket", "_ticket.*"), settings, max_bytes, split)
+
+    only_slice = F.when(F.min("_cut") == F.max("_cut"), F.min("_cut")).alias("_cut")
+    slices = materialize(cut.groupBy("_ticket").agg(only_slice), "slice-of-ticket")
+    placed = lookup(ticketed, slices, ["_ticket"])
+    parted = slices.filter("_cut is null")
+    if not parted.isEmpty():
+        copies = _numbered(placed.filter("_cut is null").drop("_cut"), split)
+        seats = _numbered(cut.join(parted, "_ticket", "left_semi"), split)
+        placed = placed.filter("_cut is not null")
+        placed = placed.unionByName(copies.join(seats, ["_ticket", "_copy"]).drop("_copy"))
+    return placed.select("*", "_cut.*").drop("_ticket", "_cut")
+
+
+def _cut(tickets: DataFrame, settings: IngestSettings, max_bytes: int, split: bool) -> DataFrame:
+    queued = scan(tickets, ["stream_id"], _QUEUE_ORDER, {"_place": running_count()}, split=split)
     wave = F.expr(f"(_place - 1) div {settings.max_inflight}")
-    waves = materialize(queued.withColumn("wave", wave).drop("_place"), "waves")
-
-    size = content_size(F.col("content"))
-    weight = F.when(size <= settings.max_bytes, size).otherwise(0)
+    waves = materialize(queued.withColumn("wave", wave), "waves")
     summed = {"_end": running_sum(F.col("_weight"))}
-    weighed = waves.withColumn("_weight", weight)
-    weighed = scan(weighed, ["wave"], _QUEUE_ORDER, summed, split=has_hot_key(waves, "wave"))
+    weighed = scan(waves, ["wave"], _QUEUE_ORDER, summed, split=has_hot_key(waves, "wave"))
     # A piece takes the messages that start within its share, and the last of them may overhang.
-    piece = F.expr(f"(_end - _weight) div {max_bytes - settings.max_bytes}")
-    return weighed.withColumn("piece", piece).drop("_weight", "_end")
+    piece = F.expr(f"(_end - _weight) div {max_bytes - settings.max_bytes}").alias("piece")
+    return materialize(weighed.select("_ticket", F.struct("wave", piece).alias("_cut")), "cut")
+
+
+def _numbered(copies: DataFrame, split: bool) -> DataFrame:
+    """Number the rows of each ticket, in any order."""
+    ordered = copies.withColumn("_any", F.monotonically_increasing_id())
+    numbered = scan(ordered, ["_ticket"], ["_any"], {"_copy": running_count()}, split=split)
+    return materialize(numbered.drop("_any"), "copies")
 
 
 def ingest_in_slices(
