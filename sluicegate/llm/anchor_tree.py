@@ -56,7 +56,7 @@ def search_windows(
     eligible: Callable[[int], np.ndarray],
     k: int,
 ) -> Iterator[Found]:
-    """For each anchor's ``(low, high)`` windows, the ``k`` best eligible candidates that score in it.
+    """For each ``(low, high)`` window of each anchor, the ``k`` best eligible candidates in it.
 
     Vectors are rows of integers, scores are exact, and the earlier row wins a tie. A candidate is
     scored only if its bounds overlap a window; else the widened bounds pass on to the children. The

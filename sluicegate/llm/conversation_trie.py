@@ -66,7 +66,7 @@ class ConversationTrie:
         ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
         parts = self.ends.groupBy("node_id", part).agg(ids.alias("ids"))
         ordered = parts.repartition("node_id").sortWithinPartitions("node_id", "part")
-        digests = ordered.drop("part").mapInArrow(_digest_ends, "node_id binary, ends_sha256 string")
+        digests = ordered.mapInArrow(_digest_ends, "node_id binary, ends_sha256 string")
         digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))
         return self.nodes.join(digests, "node_id", "left").withColumn("ends_sha256", digest)
 
@@ -75,7 +75,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     """The trie of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Turns are equal if role and text are, judged by 128 bits of SHA-256; null is empty in both. They
-    go by ``turn``, null first, and in a tie by role and digest. A repeated row is a turn of its own.
+    go by ``turn``, null first, and in a tie by role and digest. A repeated row is another turn.
     The ids in ``conversations`` are members even if they have no turns, and then end at the root.
 
     Rows without a ``conv_id`` belong to no conversation. Other columns are ignored, and without
@@ -128,7 +128,7 @@ def _keys(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
 
 
 def _in_ranges(keys: DataFrame) -> DataFrame:
-    """Each key in its ``range``, and the two ends of a range also on a ``side`` of its neighbours."""
+    """Each key in its ``range``, and a range's two ends also on a ``side`` of its neighbours."""
     n_keys, n_bytes = keys.agg(F.count("*"), F.sum(F.length("key").cast("long"))).first()
     n_turns = (n_bytes or 0) / (_DIGEST_BYTES + _COUNT_BYTES)
     for_all_cores = min(task_count(keys.sparkSession), n_keys // _MIN_TREE_KEYS)
@@ -145,7 +145,7 @@ def _in_ranges(keys: DataFrame) -> DataFrame:
 
 @dataclass(slots=True)
 class _Prefix:
-    """A node, with what one range knows of it. It counts as a node in the first range to hold it."""
+    """A node, with what one range knows of it. The first range to hold it counts it."""
 
     parent: "_Prefix | None"
     node_id: bytes

@@ -281,13 +281,17 @@ def _true_links(sample: pa.Table, nodes: DataFrame, threshold: float) -> DataFra
         queries[group.as_py()] = np.array(ids), unit_rows(vectors)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = ((name, batch.take(rows)) for batch in batches for name, rows in rows_by_group(batch))
-        for group, rows in (pair for pair in groups if pair[0] in queries):
-            (ids, units), others = queries[group], unit_rows(list(rows["embedding"])).T
-            for first in range(0, len(ids), _TILE):
-                query, row = np.nonzero(units[first : first + _TILE] @ others >= threshold)
-                found = rows.select(["group", "node"]).take(row).rename_columns(["group", "dst"])
-                yield found.append_column("src", pa.array(ids[first + query]))
+        for batch in batches:
+            for group, numbers in rows_by_group(batch):
+                if group in queries:
+                    yield from links_to(batch.take(numbers), *queries[group])
+
+    def links_to(rows: pa.RecordBatch, ids: np.ndarray, units: np.ndarray) -> Iterator:
+        others = unit_rows(list(rows["embedding"])).T
+        for first in range(0, len(ids), _TILE):
+            query, row = np.nonzero(units[first : first + _TILE] @ others >= threshold)
+            found = rows.select(["group", "node"]).take(row).rename_columns(["group", "dst"])
+            yield found.append_column("src", pa.array(ids[first + query]))
 
     return nodes.mapInArrow(search, "group string, dst long, src long").where("src != dst")
 

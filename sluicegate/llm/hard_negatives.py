@@ -55,10 +55,10 @@ class Mining:
 def mine_hard_negatives(
     vectors: DataFrame, is_anchor: Column, mining: Mining = Mining()
 ) -> DataFrame:
-    """Triples of anchor, positive and negative from the rows (``vec_id``, ``embedding``, ``label``).
+    """Triples of anchor, positive and negative from rows (``vec_id``, ``embedding``, ``label``).
 
     A row's score is its integer inner product with the anchor. Higher scores come first, and ties
-    go to the smaller id. Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``,
+    go to the smaller id. Returns ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``,
     ``positive_score`` and ``negative_score``. An anchor or positive without a match has no row.
 
     A row takes no part if its id, label or vector is null, or a component is null, not finite or,
@@ -111,7 +111,7 @@ def _quantized(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
 
 
 def _in_trees(anchors: DataFrame, n_trees: int) -> DataFrame:
-    """Deal the anchors out by label and by their sides of a few planes, so near ones share a tree."""
+    """Deal anchors out by label and by their sides of a few planes, so near ones share a tree."""
 
     def side(plane: int) -> Column:
         signed = F.transform("vector", lambda x, i: x * F.signum(F.xxhash64(i, F.lit(plane))))

@@ -42,6 +42,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     the group) and ``class_id`` (the smallest id with the very same set). A null or blank text has
     the empty set and stays alone. Rows are compared whatever their ids: repeated rows are copies,
     and a null id names no group. Other columns are ignored; an empty table gives an empty result.
+    A very long text, and later its set, is held whole by one task.
 
     A first pass joins each set with a bounded number of likely partners. The complete pass then
     skips pairs that are connected already, so a huge family of near copies is not compared pair by

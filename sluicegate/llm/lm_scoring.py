@@ -26,7 +26,7 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Da
     document has), ``log10_score`` (the sum) and ``perplexity``. A null or empty text has no words,
     the sum 0 and a null perplexity. Repeated rows are documents of their own and predict each
     other; ids may be null or repeat. Other columns are ignored, and an empty table gives an empty
-    result.
+    result. A very long text is a block of its own, which one task holds whole.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")

@@ -75,7 +75,7 @@ class _DirectSlots:
 
 
 class _Node:
-    """Stands for the first ``depth`` bytes of ``key``, and holds the value of a key that ends there."""
+    """The first ``depth`` bytes of ``key``, with the value of the key that ends there, if any."""
 
     __slots__ = ("children", "depth", "key", "n_children", "value")
 
@@ -124,7 +124,7 @@ class RadixTree:
             node = child
 
     def aligned_prefixes(self, width: int) -> Iterator[tuple[int, bytes, object]]:
-        """Every distinct prefix of whole units of ``width`` bytes, in byte order, from the empty one.
+        """Every distinct prefix of whole units of ``width`` bytes, in order, from the empty one.
 
         Gives its number of units, its last unit, and its value if it is a key. Branches inside a
         unit yield nothing, and a compressed path yields a prefix for each unit that it completes.

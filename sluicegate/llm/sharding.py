@@ -18,7 +18,7 @@ from sluicegate.llm.frames import unused_name
 
 RECORD_OVERHEAD = 8
 MAX_SLOTS = 1 << 20
-# The integer columns whose hash is a record's slot. A map has to be used with the key it was made for.
+# The integer columns whose hash is a record's slot. A map fits only the key it was made for.
 BY_ID = ("doc_id",)
 BY_ID_AND_EPOCH = ("doc_id", "epoch")
 

@@ -43,6 +43,7 @@ _ROW = "struct<id:bigint,digest:bigint>"
 _STRETCHES = (
     f"doc_ids array<{_ROW}>, lengths binary, hashes binary, words binary, starts binary, hot binary"
 )
+_HELD_SEEDS = "held_in long, seed long, low long, high long"
 _PASSAGES = f"row {_ROW}, start long, home long, is_reference boolean, words binary"
 _SPANS = "id long, digest long, start long, end long"
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -91,9 +92,7 @@ def _routed_passages(docs: DataFrame, identity: Column, min_words: int) -> DataF
         blocks = blocks.withColumn("block", F.monotonically_increasing_id())
         blocks = materialize_packed(blocks, "shared-stretches")
 
-        held = blocks.mapInArrow(
-            partial(_held_seeds, min_words=min_words), "held_in long, seed long, low long, high long"
-        )
+        held = blocks.mapInArrow(partial(_held_seeds, min_words=min_words), _HELD_SEEDS)
         held = materialize(held, "held-seeds")
         homes = held.groupBy("seed").agg(F.min("low").alias("home"), F.max("high").alias("last"))
         directory = attach(held.select("held_in", "seed"), homes.where("home < last"), "seed")
@@ -269,7 +268,7 @@ def _worth_broadcasting(demand: DataFrame) -> list[int]:
 
 
 def _in_tiles(passages: DataFrame, automata: DataFrame, demand: DataFrame) -> DataFrame:
-    """The passages in tiles of about ``TILE_WORDS``, each led by a copy of its shard's automaton."""
+    """The passages in tiles of about ``TILE_WORDS``, each led by a copy of its automaton."""
     tiling = demand.select("shard", F.ceil(F.col("n_words") / TILE_WORDS).alias("n_tiles"))
     tile = F.pmod(F.xxhash64("id", "digest", "start"), "n_tiles")
     dealt = attach(passages, tiling, "shard").withColumn("tile", tile).drop("n_tiles")

@@ -47,7 +47,7 @@ def write_tokens(
 
     A null or empty text is the end id alone. Null ids come first; repeated ids are ordered by a
     hash of their text, and repeated rows are all stored. Other columns are ignored, and an empty
-    table gives a folder without documents.
+    table gives a folder without documents. A very long text is held and encoded whole by one task.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")

@@ -75,8 +75,8 @@ def train_toxicity(
 
     Null ids and null labels teach nothing, and an id with both labels is toxic. A null text is
     empty; copies of a text count once, by their majority; other columns are ignored. Without
-    labelled documents the model scores everything 0, and with one class only, everything alike. A very
-    long text is held whole by one task, at about 100 bytes a character, in training and in scoring.
+    labelled documents the model scores everything 0, and with one class only, everything alike.
+    A very long text is held whole by one task, with all its n-grams, in training and in scoring.
     """
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))

@@ -57,7 +57,8 @@ def test_the_tree_yields_each_aligned_prefix_once_in_order(sequences):
 
 
 @pytest.mark.parametrize(
-    ("n_children", "capacity"), [(4, 4), (5, 16), (16, 16), (17, 48), (48, 48), (49, 256), (256, 256)]
+    ("n_children", "capacity"),
+    [(4, 4), (5, 16), (16, 16), (17, 48), (48, 48), (49, 256), (256, 256)],
 )
 def test_layouts_grow_and_paths_are_compressed(n_children, capacity):
     keys = [b"same" + bytes([n]) + b"end" for n in random.Random(0).sample(range(256), n_children)]

@@ -89,7 +89,8 @@ def test_span_of_a_leak_in_other_case_and_spacing(spark):
 
 def test_short_items_are_found_exactly_and_as_whole_words(spark):
     below, at_limit = "abcdefghijk mnopqrstuvw", "zyxwvutsrqp nmlkjihgfedc"
-    items = ["Who wrote Middlemarch?", "谁写了红楼梦？", "(12 + 7) * (3 - 1) = ?", "Q", "++", below, at_limit]
+    items = ["Who wrote Middlemarch?", "谁写了红楼梦？", "(12 + 7) * (3 - 1) = ?", "Q", "++"]
+    items += [below, at_limit]
     texts = {
         "Quiz: WHO wrote  middlemarch": [(0, 6, 28, 21)],
         "请问谁写了红楼梦这本书": [(1, 2, 8, 6)],

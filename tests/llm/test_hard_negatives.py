@@ -35,7 +35,8 @@ def brute_force(rows, is_anchor, mining=Mining()):
             negatives = [
                 (vec_id, best, score)
                 for score, vec_id, same in ranked
-                if not same and mining.min_percent * best <= 100 * score <= mining.max_percent * best
+                if not same
+                and mining.min_percent * best <= 100 * score <= mining.max_percent * best
             ]
             for rank, negative in enumerate(negatives[: mining.n_negatives], 1):
                 yield anchor_id, positive_id, rank, *negative
@@ -58,7 +59,8 @@ def clustered(n, spread, seed=0):
 
 def test_the_tree_joins_each_anchor_by_its_shortest_edge():
     anchors = np.array([[10, 0], [11, 0], [0, 3], [11, 5], [12, 0], [13, 0]])
-    assert spanning_tree(anchors) == {ORIGIN: [0, 2], 0: [1], 1: [4, 3], 2: [], 3: [], 4: [5], 5: []}
+    children = {ORIGIN: [0, 2], 0: [1], 1: [4, 3], 2: [], 3: [], 4: [5], 5: []}
+    assert spanning_tree(anchors) == children
 
 
 @given(POINTS, POINTS, st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 40)), max_size=3))
@@ -79,7 +81,7 @@ def test_bounds_lose_no_candidate(anchors, candidates, windows):
 
 
 def test_near_anchors_score_few_candidates():
-    anchors, candidates = (np.int64(256 * clustered(*shape)) for shape in ((200, 0.01), (4000, 0.5)))
+    anchors, candidates = np.int64(256 * clustered(200, 0.01)), np.int64(256 * clustered(4000, 0.5))
     windows = [[(300_000, 600_000)]] * len(anchors)
     results = list(search_windows(anchors, candidates, windows, lambda _: np.True_, 10))
     assert all(len(found.best[0][0]) == 10 for found in results)

@@ -125,7 +125,7 @@ def plain_p_value(token):
 
 def test_the_battery_equals_plain_python(spark):
     chance = random.Random(5)
-    tokens = [random_token(chance, name, n) * m for name in ENCODINGS for n, m in [(40, 1), (12, 3)]]
+    tokens = [random_token(chance, name, 36 // n) * n for name in ENCODINGS for n in (1, 3)]
     tested = spark.createDataFrame([(token,) for token in tokens], "token string")
     values = [value for (value,) in rows_of(tested.select(randomness_p_value(F.col("token"))))]
     assert values == pytest.approx([*map(plain_p_value, tokens)], rel=0.005, abs=1e-12)
@@ -133,14 +133,15 @@ def test_the_battery_equals_plain_python(spark):
 
 def test_cutoffs_follow_the_rule_of_benjamini_and_hochberg(spark):
     chance = random.Random(6)
-    steps = {n: [int(chance.expovariate(1 / mean)) for _ in range(500)] for n, mean in enumerate([3, 15, 60])}
+    steps = {mean: [int(chance.expovariate(1 / mean)) for _ in range(500)] for mean in (3, 15, 60)}
     expected = {}
     for length_class, found in steps.items():
         for rank, step in enumerate(sorted(found, reverse=True), 1):
             if 10 ** (-step / 20) <= 0.01 * rank / len(found):
                 expected[length_class] = step
     rows = [(length_class, step) for length_class, found in steps.items() for step in found]
-    cutoffs = secret_scan._cutoffs(spark.createDataFrame(rows, "length_class long, step long"), 0.01)
+    candidates = spark.createDataFrame(rows, "length_class long, step long")
+    cutoffs = secret_scan._cutoffs(candidates, 0.01)
     assert spark.range(1).select(cutoffs).first()[0] == expected and len(expected) == 2
 
 
