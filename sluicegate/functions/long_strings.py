@@ -45,7 +45,7 @@ def lifted_strings(text: Column) -> Column:
     """A long text as an array of its parts; null for any other text.
 
     A long string that is sound has its ``value`` and its ``stand_in``, and any other part its
-    ``source``. Equal values have equal stand-ins, so a long key that is there twice is still refused.
+    ``source``. Equal values have equal stand-ins, so a repeated long key is still refused.
     """
 
     def described(token: Column) -> Column:

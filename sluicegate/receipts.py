@@ -55,11 +55,14 @@ def _measures() -> list[Column]:
 
 
 class RouteCounter:
-    """Counts routed messages while ``rows``, or a part of them, is written, with no job of its own."""
+    """Counts routed messages while they, or some of them, are written, with no job of its own."""
 
     def __init__(self, routed: DataFrame):
         self._routed, self._observation = routed, Observation()
-        self.rows = routed.observe(self._observation, *_measures())
+
+    def rows(self) -> DataFrame:
+        """The messages, for the one write that is to count them."""
+        return self._routed.observe(self._observation, *_measures())
 
     def tally(self, was_written: bool) -> Tally:
         """The counts. They take a job only if no write ran, or Spark has lost what it saw."""

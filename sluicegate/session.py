@@ -10,9 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Self
 
-from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicegate.filesystem import FileSystem
@@ -154,6 +152,15 @@ def _input_bytes(df: DataFrame) -> int:
     return sum(int(str(size)) for size in sizes)
 
 
+def standing_for(df: DataFrame, n_bytes: int) -> DataFrame:
+    """The same rows, for which tasks will read ``n_bytes`` that Spark knows nothing of.
+
+    The plan gains a source of that size, which :func:`held` counts and the optimizer drops.
+    """
+    no_rows = df.sparkSession.range(n_bytes // 8).filter("false").drop("id")
+    return df.unionByName(no_rows, allowMissingColumns=True)
+
+
 @contextmanager
 def held(df: DataFrame) -> Iterator[DataFrame]:
     """``df`` computed once for several actions, with a bound on what the executors keep.

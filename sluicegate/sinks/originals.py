@@ -98,11 +98,12 @@ class OriginalStore:
         letters = self.letters().filter(F.col("size_bytes") <= max_bytes)
         in_order = F.sort_array(F.collect_list(F.struct("piece_no", "content")))["content"]
         joined = F.array_join(in_order.cast("array<string>"), "").cast("binary")
-        whole = self.pieces().join(letters, "letter_id").groupBy(*_LETTER).agg(joined.alias("content"))
+        pieces = self.pieces().join(letters, "letter_id")
+        whole = pieces.groupBy(*_LETTER).agg(joined.alias("content"))
         return whole.filter(F.sha2("content", 256) == F.col("sha256"))
 
     def restore(self, folder: str, letters: DataFrame | None = None) -> DataFrame:
-        """Write all letters, or some of :meth:`letters`, as files in ``folder``, and report on each.
+        """Write all letters, or some of :meth:`letters`, as files in ``folder``, with a report.
 
         A file is named by its ``letter_id`` and its source's ending, and appears only once all its
         pieces are there and match the digest. The report is the letters with ``restored_path`` and

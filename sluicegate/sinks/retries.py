@@ -181,7 +181,7 @@ def _writes_in_doubt(sink: Sink) -> list[str]:
         return []
     is_unanswered = F.max(F.col("reason") == Reason.ACK_TIMEOUT)
     writes = waiting.dropna(subset=WRITE_ID).groupBy(WRITE_ID).agg(is_unanswered).collect()
-    return sorted(write for write, unanswered in writes if unanswered or sink.target.has_commit(write))
+    return sorted(write for write, is_open in writes if is_open or sink.target.has_commit(write))
 
 
 def _is_of(writes: list[str]) -> Column:

@@ -38,8 +38,8 @@ _DIVERSIONS = (*SEND_FAILURES, Reason.SINK_UNAVAILABLE)
 class AckTimeoutError(TimeoutError):
     """A write was sent and not confirmed in time. It goes on, as ``answer``, and may still land."""
 
-    def __init__(self, message: str, answer: Future):
-        super().__init__(message)
+    def __init__(self, commit_id: str, timeout_ms: int, answer: Future):
+        super().__init__(f"The write {commit_id} was not confirmed within {timeout_ms} ms")
         self.answer = answer
 
 
@@ -163,6 +163,8 @@ class Sink:
         any write fails, calling this again with the same id completes what is missing.
         """
         receipt = self._send(routed, commit_id, settings)
+        if isinstance(receipt.error, AckTimeoutError):
+            receipt.tally = RouteCounter(routed).tally(was_written=False)
         if receipt.error:
             self._record(receipt)
             raise receipt.error
@@ -199,12 +201,13 @@ class Sink:
         A pull whose messages are in those stores already is not sent again under the same id.
         """
         receipt = Receipt(commit_id, reason=self._earlier_diversion(commit_id))
-        try:
-            schema = receipt.reason != Reason.SINK_UNAVAILABLE and self.record_schema()
-        except WRITE_ERRORS as error:
-            if receipt.reason or not self.log or self.log.state().channel_id is None:
-                raise
-            receipt = Receipt(commit_id, reason=Reason.SINK_UNAVAILABLE, error=error)
+        if receipt.reason != Reason.SINK_UNAVAILABLE:
+            try:
+                schema = self.record_schema()
+            except WRITE_ERRORS as error:
+                if receipt.reason or not self.log or self.log.state().channel_id is None:
+                    raise
+                receipt = Receipt(commit_id, reason=Reason.SINK_UNAVAILABLE, error=error)
         if receipt.reason == Reason.SINK_UNAVAILABLE:
             return self._divert(with_reason_column(with_size(messages)), receipt)
 
@@ -249,21 +252,20 @@ class Sink:
 
     def _send(self, routed: DataFrame, commit_id: str, settings: IngestSettings) -> Receipt:
         """Write the target, counting all routes on the way, and wait for it up to the deadline."""
-        receipt, counter, confirmations = Receipt(commit_id), RouteCounter(routed), None
+        receipt, counter = Receipt(commit_id), RouteCounter(routed)
         try:
-            rows = counter.rows.filter(_DELIVERED).select(*self.keep, "row.*")
+            rows = counter.rows().filter(_DELIVERED).select(*self.keep, "row.*")
             confirmations = self.target.send(rows, commit_id)
             receipt.sent_at = now()
             for confirm in confirmations:
                 answer = in_background(routed.sparkSession, confirm)
                 if not wait([answer], settings.ack_timeout_ms / 1000).done:
-                    late = f"The write {commit_id} was not confirmed in {settings.ack_timeout_ms} ms"
-                    raise AckTimeoutError(late, answer)
+                    raise AckTimeoutError(commit_id, settings.ack_timeout_ms, answer)
                 answer.result()
         except WRITE_ERRORS as error:
             receipt.reason, receipt.error = _reason_for(error), error
         receipt.answered_at = now()
-        if confirmations is not None and receipt.reason in (None, Reason.ACK_TIMEOUT):
+        if not receipt.error:
             receipt.tally = counter.tally(was_written=bool(confirmations))
         return receipt
 
@@ -302,13 +304,14 @@ class Sink:
         meant_for = {WRITE_ID: F.when(refused, receipt.commit_id)}
         diverted = with_route(messages).withColumns(changes | meant_for)
 
-        write, store = (write_dead_letters, self.dead_letters)
-        if not is_final:
-            write, store = (_write_waiting, self.waiting)
         commit_id = f"{receipt.commit_id}-{receipt.reason}"
         with held(diverted) as routed:
             counter = RouteCounter(routed)
-            receipt.tally = counter.tally(was_written=write(counter.rows, store, commit_id))
+            if is_final:
+                was_written = write_dead_letters(counter.rows(), self.dead_letters, commit_id)
+            else:
+                was_written = _write_waiting(counter.rows(), self.waiting, commit_id)
+            receipt.tally = counter.tally(was_written)
             self._account_for(routed, receipt.tally, commit_id)
         if receipt.error:
             logger.error("The pull %s goes to %s: %s", receipt.commit_id, route, receipt.error)

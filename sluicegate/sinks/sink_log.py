@@ -55,7 +55,7 @@ class LaneState:
 
 
 class SinkLog:
-    """What a sink did and heard, as the lane ``stream_id`` of a delivery log in the folder ``path``.
+    """What a sink did and heard, as the lane ``stream_id`` of a delivery log at ``path``.
 
     Sinks that use one folder in turn go on where the other stopped.
     """
@@ -92,17 +92,18 @@ class SinkLog:
     def record_late_answer(
         self, commit_id: str, sent: LaneState, error: BaseException | None
     ) -> None:
-        """Log how a write ended after the sink had stopped waiting for it, in the state ``sent``."""
+        """Log how a write ended, after the sink had stopped waiting in the state ``sent``."""
 
         def rows_of(lane: LaneState) -> list[dict]:
             causes = error and causes_of(error)
             lane.pending_error = causes and f"offset={sent.offset_id}: {causes[0]['message']}"
-            return [_row(Kind.ASYNC_ERROR if error else Kind.ACK, now(), causes=causes, **_at(sent))]
+            kind = Kind.ASYNC_ERROR if error else Kind.ACK
+            return [_row(kind, now(), causes=causes, **_at(sent))]
 
         self._add(rows_of, commit_id=commit_id)
 
     def read(self) -> DataFrame:
-        """The rows, in the form that the delivery reports take, each with its pull's ``commit_id``."""
+        """The rows as the delivery reports take them, each with its pull's ``commit_id``."""
         return self._entries().select(F.inline("rows"), "commit_id")
 
     def route_counts(self) -> DataFrame:

@@ -336,11 +336,13 @@ class CatalogTable(Table):
             conform(labelled, stored.schema).write.insertInto(self.name)
             self._mark(commit_id, "done")
 
+        for earlier, answer in list(self._unanswered.items()):
+            if answer.done():
+                self._unanswered.pop(earlier, None)
         if not (inserting := self._unanswered.get(key)):
             if self.has_commit(commit_id):
                 return []
             inserting = self._unanswered[key] = run_until_commit(rows.sparkSession, insert)
-            inserting.add_done_callback(lambda _: self._unanswered.pop(key))
         return [inserting.result]
 
 

@@ -114,7 +114,8 @@ def stream_messages(
     one task, in chunks. :func:`sluicegate.streaming.drop_folder.watch_drop_folder` spreads a large
     one over many.
     """
-    files = folder_stream.stream_files(spark, folder, pattern, max_files, trigger_bytes, ledger=ledger)
+    bounds = (max_files, trigger_bytes)
+    files = folder_stream.stream_files(spark, folder, pattern, *bounds, ledger=ledger)
     return _messages(Listing(files), unit, max_bytes, whole_file_bytes)
 
 
@@ -126,6 +127,7 @@ def stream_table(
     trigger_bytes: int = TRIGGER_BYTES,
 ) -> DataFrame:
     """A growing folder of Parquet files, ``max_files`` or else ``trigger_bytes`` per trigger."""
-    bound = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": trigger_bytes}
-    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True, **bound)
-    return reader.load(folder, "parquet", schema)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files).load(folder, "parquet", schema)
+    return reader.option("maxBytesPerTrigger", trigger_bytes).load(folder, "parquet", schema)

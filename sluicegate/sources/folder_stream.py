@@ -15,7 +15,6 @@ import sys
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -88,7 +87,8 @@ def stream_files(
         raise SettingsError("A trigger must be allowed at least one file and one byte")
     ledger = ledger or f"{shared_folder(spark)}/ledger-{uuid.uuid4().hex}"
     FileSystem(spark, ledger).make_folder(ledger)
-    places, cores = (root_of(spark, p) for p in (folder, ledger)), spark.sparkContext.defaultParallelism
+    places = root_of(spark, folder), root_of(spark, ledger)
+    cores = spark.sparkContext.defaultParallelism
     watch = Watch(*places, pattern, max_files, max_bytes, is_drained, cores)
     spark.dataSource.register(FolderSource)
     return spark.readStream.format(SOURCE_NAME).option("watch", json.dumps(asdict(watch))).load()
@@ -191,7 +191,7 @@ class FolderReader(DataSourceStreamReader):
         self._taken, self._depth, self._walk, self._next = set(), _load(name)["depth"], None, None
         while name:
             earlier = _load(name)
-            self._taken.update(chain(map(self._identity, earlier["files"]), earlier.get("taken", ())))
+            self._taken.update(map(self._identity, earlier["files"]), earlier.get("taken", ()))
             name = earlier.get("after")
 
 

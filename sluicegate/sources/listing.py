@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicegate.filesystem import FileSystem
-from sluicegate.session import materialize
+from sluicegate.session import materialize, standing_for
 from sluicegate.sources.direct import (
     FILES,
     FILES_DDL,
@@ -55,7 +55,7 @@ class Listing:
         turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), n_tasks)
         in_order = parts.sortWithinPartitions(size.desc(), *parts.columns)
         numbered = in_order.withColumn("_task", turn.cast("int"))
-        return numbered.repartitionById(n_tasks, "_task").drop("_task")
+        return standing_for(numbered.repartitionById(n_tasks, "_task").drop("_task"), self.n_bytes)
 
     def whole_files(self) -> DataFrame:
         """The files, dealt out to be read by one task each."""

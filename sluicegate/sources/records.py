@@ -124,7 +124,8 @@ def _bounds(
             data, offset = bytes(held), position - len(held)
             begins, begin = np.append(begin, stops[:-1] + 1), int(stops[-1]) + 1
             if chunk:
-                stops -= (stops > begins) & (np.frombuffer(data, np.uint8)[stops - offset - 1] == _CR)
+                last_bytes = np.frombuffer(data, np.uint8)[stops - offset - 1]
+                stops -= (stops > begins) & (last_bytes == _CR)
             is_own = (begins >= first_own) & (begins <= end)
             yield begins[is_own], stops[is_own], data, offset
             del held[: begin - offset]

@@ -48,8 +48,8 @@ def reported_error_changes(log: DataFrame, segment_length: int = SEGMENT_LENGTH)
     """For a stream of log rows, in update mode, each trigger whose report is new, changed or void.
 
     Gives ``stream_id``, ``seq``, ``logged_at``, ``surfaced_error`` and ``is_reported``. If a batch
-    has rows of both kinds for one trigger, the one that ``is_reported`` holds. Only ``seq`` decides,
-    never the order of reading, and a repeated row changes nothing.
+    has rows of both kinds for one trigger, the one that ``is_reported`` holds. Only ``seq``
+    decides, never the order of reading, and a repeated row changes nothing.
     """
     # In pandas, a column of numbers with a null in it would turn into floating point.
     marks = error_marks(log).select(
@@ -80,14 +80,15 @@ def reported_error_changes(log: DataFrame, segment_length: int = SEGMENT_LENGTH)
 
 
 def _addressed(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Each mark for its segment, and the ends that a batch has of a segment for the other states."""
+    """Each mark for its segment, and a batch's ends of each segment for the other states."""
     for batch in batches:
-        own = batch.sort_values("seq").assign(segment=lambda m: m["seq"] // length, is_lane=False)
+        marks = batch.drop_duplicates(["lane", "seq"]).sort_values("seq")
+        own = marks.assign(segment=marks["seq"] // length, is_lane=False)
         firsts = own.drop_duplicates(["lane", "segment"], keep="first")
         lasts = own.drop_duplicates(["lane", "segment"], keep="last")
         for_next = lasts.assign(segment=lasts["segment"] + 1)
         for_lane = pd.concat([firsts, lasts]).assign(segment=0, is_lane=True)
-        yield pd.concat([own.drop_duplicates(["lane", "seq"]), for_next, for_lane], ignore_index=True)
+        yield pd.concat([own, for_next, for_lane], ignore_index=True)
 
 
 def _judge(
@@ -117,7 +118,7 @@ def _marks_from(first_seq: int, marks: list[Mark]) -> list[Mark]:
 
 
 def _ends_of_runs(ends: list[Mark], arrived: list[Mark], length: int) -> list[Mark]:
-    """The first and the last mark of each run of segments, in turn. Runs only ever grow and merge."""
+    """The first and the last mark of each run of segments, in turn. Runs only grow and merge."""
     merged: list[Mark] = []
     for first, last in sorted([*zip(ends[::2], ends[1::2]), *zip(arrived, arrived)]):
         if merged and first[0] // length - merged[-1][0] // length <= 1:

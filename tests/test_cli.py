@@ -30,6 +30,17 @@ def test_a_watched_folder_is_drained(spark, run, tmp_path):
     assert FolderTable(spark, str(tmp_path / "table")).read().count() == 2
 
 
+def test_a_folder_is_emptied_and_its_failures_are_restored(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("name\nsound\ntoo,wide\n")
+    stores = ["--stores", tmp_path / "stores"]
+    sink = ["--target", tmp_path / "table", *stores, "--create", "name string", "--all-originals"]
+    run("watch", tmp_path / "in", "--formats", "csv", "--archive", tmp_path / "archive", *sink)
+    run("restore", tmp_path / "restored", *stores)
+    assert list((tmp_path / "in").iterdir()) == []
+    assert [path.read_text() for path in (tmp_path / "restored").iterdir()] == ["too,wide"]
+
+
 def test_an_invalid_setting_ends_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("replay", "--target", tmp_path, "--stores", tmp_path, "--max-size", "1 MiB")

@@ -129,11 +129,13 @@ def test_any_cut_into_blocks_and_chunks_gives_the_same_records(
             is_quoted ^= counts["n_quotes"] % 2 == 1
 
     expected, field = [], csv_files.FIELD.encode()
-    for n, (at, record) in enumerate((formats.csv_records if is_csv else formats.lines)(content), 1):
-        is_counted = is_csv and len(record) > max_held and re.fullmatch(b"(%s)+" % field, record + b",")
-        n_fields = len(re.findall(field, record + b",")) if is_counted else None
+    whole = formats.csv_records(content) if is_csv else formats.lines(content)
+    for n, (at, record) in enumerate(whole, 1):
+        is_held, closed = len(record) <= max_held, record + b","
+        is_counted = is_csv and not is_held and re.fullmatch(b"(%s)+" % field, closed)
+        n_fields = len(re.findall(field, closed)) if is_counted else None
         number = n if is_csv else content.count(b"\n", 0, at) + 1
-        expected.append((number, at, len(record), record if len(record) <= max_held else None, n_fields))
+        expected.append((number, at, len(record), record if is_held else None, n_fields))
     assert [tuple(row.values())[2:] for row in found] == expected
 
 

@@ -166,7 +166,8 @@ def test_files_stay_until_all_is_stored_and_a_crash_while_moving_doubles_nothing
     spark, tmp_path, folder, drain, monkeypatch
 ):
     drop(folder, {"a.json": b"{}", "b.json": b"no"})
-    sink, move = event_sink(spark, tmp_path, FlakyTable(spark, tmp_path / "t", OSError())), drop_folder._move
+    sink = event_sink(spark, tmp_path, FlakyTable(spark, tmp_path / "events", OSError()))
+    move = drop_folder._move
 
     def move_one_and_crash(files, *places):
         move(files.filter("endswith(path, 'a.json')"), *places)

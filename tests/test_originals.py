@@ -44,7 +44,8 @@ def restored(sink, source):
     assert sink.originals.pieces().agg(F.max(F.length("content"))).first()[0] <= 64
     for letter in letters:
         content = Path(letter.restored_path.removeprefix("file:")).read_bytes()
-        assert (letter.size_bytes, letter.sha256) == (len(content), hashlib.sha256(content).hexdigest())
+        assert letter.size_bytes == len(content)
+        assert letter.sha256 == hashlib.sha256(content).hexdigest()
         yield Path(letter.path).name, letter.byte_offset, letter.reason, content
 
 
@@ -87,7 +88,7 @@ def test_xml_elements_come_back_unconverted_in_any_encoding(spark, tmp_path, sou
     expected = [("empty.xml", 0, "bad_xml", b"")]
     (source / "empty.xml").touch()
     for declared, codec in {"UTF-8": "utf-8", "Shift_JIS": "sjis", "UTF-16": "utf-16-le"}.items():
-        head = "﻿" * (declared == "UTF-16") + f'<?xml version="1.0" encoding="{declared}"?>'
+        head = "\ufeff" * (declared == "UTF-16") + f'<?xml version="1.0" encoding="{declared}"?>'
         text = f"{head}<r>京<event/>{events[0]}<!-- 都 -->{events[1]}<![CDATA[]]></r>"
         (source / f"{codec}.xml").write_bytes(text.encode(codec))
         for event in events:
@@ -133,7 +134,7 @@ def test_a_file_that_was_too_large_is_replayed_under_a_higher_limit(spark, tmp_p
     (source / "a.json").unlink()
     assert rows_of(replay_dead_letters(sink, SMALL).select("reason")) == [("oversize",)]
     assert rows_of(replay_dead_letters(sink).select("reason")) == [(None,)]
-    assert rows_of(sink.target.read().select("payload")) == [("� long " * 30,)]
+    assert rows_of(sink.target.read().select("payload")) == [("\ufffd long " * 30,)]
 
 
 def test_an_unread_file_that_meets_an_outage_is_kept_once(spark, tmp_path, source):

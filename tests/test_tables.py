@@ -30,7 +30,7 @@ def test_a_commit_lands_once(spark, table):
 
 
 @pytest.mark.parametrize("at_once", [False, True], ids=["in turn", "at the same instant"])
-def test_of_two_sends_with_one_id_only_the_first_confirmed_lands(spark, table, monkeypatch, at_once):
+def test_of_two_sends_with_one_id_the_first_confirmed_lands(spark, table, monkeypatch, at_once):
     (slow,), (quick,) = (table.send(spark.range(n), "a") for n in (2, 3))
     assert table.read().isEmpty() and not table.has_commit("a")
     quick()

@@ -173,16 +173,19 @@ def test_depth_does_not_change_the_verdict_on_damaged_records(spark, contents):
 
 
 def with_long_strings(spark, templates, value):
-    """A message for each template, with ``value`` in place of each of its ``@``. Spark fills it in."""
-    return texts(spark, templates).coalesce(1).withColumn("content", F.replace("content", F.lit("@"), value))
+    """A message for each template, in which Spark puts ``value`` in place of every ``@``."""
+    filled = F.replace("content", F.lit("@"), value)
+    return texts(spark, templates).coalesce(1).withColumn("content", filled)
 
 
 def test_a_string_beyond_the_parsers_size_lands_unchanged(spark):
     # An escaped pair of surrogates lies across the end of the first piece.
     start, end = "x" * (PIECE_CHARS - 1) + '\\ud83d\\ude00\\"é', "y" * 20_000_000
     schema = StructType.fromDDL("own string, nested string, tags array<string>")
-    templates = ['{"own":"@"}', '{"nested":{"a":["@",1e400]}}', '{"tags":["b","@"]}', '{"tags":"@"}']
-    messages = with_long_strings(spark, templates, F.concat(F.lit(start), F.repeat(F.lit("y"), len(end))))
+    templates = ['{"own":"@"}', '{"nested":{"a":["@",1e400]}}']
+    templates += ['{"tags":["b","@"]}', '{"tags":"@"}']
+    written = F.concat(F.lit(start), F.repeat(F.lit("y"), len(end)))
+    messages = with_long_strings(spark, templates, written)
     checked = validate(messages, schema, IngestSettings(max_bytes=64 * 1024**2))
     landed = F.coalesce("row.own", "row.nested", F.get("row.tags", 1))
     value = json.loads(f'"{start}"') + end
