@@ -32,7 +32,7 @@ def any_of(conditions: list[Column]) -> Column:
 
 def restored(text: Column) -> Column:
     """The text or JSON text of a parsed value, with all that was kept from the parser."""
-    return put_back(without_marks(text))
+    return F.when(has_marks(text), put_back(without_marks(text))).otherwise(text)
 
 
 def with_restored_keys(fields: Column) -> Column:

@@ -119,8 +119,7 @@ def has_marks(text: Column) -> Column:
 def without_marks(text: Column) -> Column:
     """The text or JSON text of a parsed value, with marked numbers, depths and keys put back."""
     forms = rf'\A{MARK}|"{MARK}([^"]*+)"|"{_KEY}\w{{64}}":({STRING}),"{_KEY}\w{{65}}"'
-    unmarked = _swap(_swap(F.regexp_replace(text, forms, "$1$2"), _QUOTE, '"'), _BACKSLASH, "\\")
-    return F.when(has_marks(text), unmarked).otherwise(text)
+    return _swap(_swap(F.regexp_replace(text, forms, "$1$2"), _QUOTE, '"'), _BACKSLASH, "\\")
 
 
 def is_own_key(key: Column) -> Column:

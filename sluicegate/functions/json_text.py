@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sluicegate.functions.arrays import let
 from sluicegate.functions.json_limits import MARK, STRING, may_exceed_limits, within_limits
+from sluicegate.functions.long_strings import with_stand_ins
 
 OBJECT_FIELDS = "map<string,variant>"
 ARRAY_ELEMENTS = "array<variant>"
@@ -42,14 +43,15 @@ def parse_sealed(text: Column) -> Column:
     reading after the first value. It only reaches the seal, as second element, if the text is
     exactly one value. That finds trailing content without a second parse.
 
-    Only a refused text that may have been too deep, or had too long a key, is rewritten and parsed
-    again. Read the values with :mod:`sluicegate.functions.coercion`, which restores what is marked.
+    Only a refused text that may have been too deep, or had too long a key or string, is rewritten
+    and parsed again. Read the values with :mod:`sluicegate.functions.coercion`, which restores what
+    was kept from the parser.
     """
 
     def sealed(json: Column) -> Column:
         return F.concat(F.lit("["), json, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
 
-    rewritten = let(within_limits(sealed(text)), _with_numbers_marked)
+    rewritten = let(within_limits(sealed(with_stand_ins(text))), _with_numbers_marked)
     again = F.try_variant_get(F.try_parse_json(rewritten), "$[0]", "variant")
     first = F.try_parse_json(sealed(_with_numbers_marked(text)))
     return F.coalesce(first, F.when(may_exceed_limits(text), again))

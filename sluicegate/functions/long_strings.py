@@ -59,13 +59,18 @@ def lifted_strings(text: Column) -> Column:
             ),
         )
 
-    return F.when(F.octet_length(text) > LONG_TEXT_BYTES, F.transform(_tokens(text), described))
+    parts = F.transform(_tokens(text), described)
+    return F.when(F.octet_length(text) > LONG_TEXT_BYTES, parts)
 
 
 def with_stand_ins(text: Column) -> Column:
-    """The text as the parser gets it, given that ``LIFTED`` holds its :func:`lifted_strings`."""
-    parts = F.transform(LIFTED, lambda part: F.coalesce(part["source"], _quoted(part["stand_in"])))
-    return F.when(F.isnull(LIFTED), text).otherwise(F.array_join(parts, ""))
+    """The text with the stand-ins of its :func:`lifted_strings` in their places."""
+
+    def written(part: Column) -> Column:
+        return F.coalesce(part["source"], _quoted(part["stand_in"]))
+
+    parts = F.transform(lifted_strings(text), written)
+    return F.coalesce(F.array_join(parts, ""), text)
 
 
 def put_back(text: Column) -> Column:
@@ -80,4 +85,4 @@ def put_back(text: Column) -> Column:
             .otherwise(so_far)
         )
 
-    return F.when(F.isnull(LIFTED), text).otherwise(F.aggregate(LIFTED, text, restored))
+    return F.aggregate(F.coalesce(LIFTED, F.array()), text, restored)

@@ -21,7 +21,7 @@ from sluicegate.functions.json_text import (
     seal_intact,
     unseal,
 )
-from sluicegate.functions.long_strings import LIFTED, lifted_strings, put_back, with_stand_ins
+from sluicegate.functions.long_strings import LIFTED, lifted_strings, put_back
 from sluicegate.operators.screening import with_reason_column, with_screen_reason
 from sluicegate.operators.steps import Steps, apply_steps, evaluated_once
 from sluicegate.outcomes import Reason
@@ -34,9 +34,7 @@ def _parse_steps() -> Steps:
     malformed = F.when(~seal_intact(F.col("_sealed"), text), Reason.MALFORMED_JSON)
     return (
         {"_text": F.when(reason.isNull(), content_text(F.col("content")))},
-        {LIFTED: lifted_strings(text)},
-        {"_text": with_stand_ins(text)},
-        {"_sealed": parse_sealed(text)},
+        {"_sealed": parse_sealed(text), LIFTED: lifted_strings(text)},
         evaluated_once("_sealed"),
         {"reason": F.coalesce(reason, malformed)},
     )
@@ -54,14 +52,9 @@ def _reason_unless_object() -> Column:
 
 def json_wellformed(messages: DataFrame) -> DataFrame:
     """Add ``wellformed``: whether the content is exactly one JSON value, with no key twice."""
-    whole, text = content_text(F.col("content")), F.col("_text")
-    steps = (
-        {LIFTED: lifted_strings(whole)},
-        {"_text": with_stand_ins(whole)},
-        {"wellformed": seal_intact(parse_sealed(text), text)},
-        evaluated_once("wellformed"),
-    )
-    return apply_steps(messages, steps).drop(LIFTED, "_text")
+    text = content_text(F.col("content"))
+    steps = ({"wellformed": seal_intact(parse_sealed(text), text)}, evaluated_once("wellformed"))
+    return apply_steps(messages, steps)
 
 
 def parse_records(messages: DataFrame) -> DataFrame:

@@ -89,6 +89,15 @@ def test_every_supported_type_survives_the_way_through_json(spark):
     assert_same_rows(rows_of(to_rows(convert_to_json(rows), rows.schema)), rows_of(rows))
 
 
+def test_each_ill_formed_sequence_of_a_string_becomes_one_replacement(spark):
+    # Made-up damage: a surrogate, cut and overlong sequences, and a code point that is too high.
+    values = [b"\xed\xa0\x80", b"a\xe2\x82", b"\xc0\xaf", b"\xf4\x90\x80\x80", "é😀\ufffd".encode()]
+    messages = queue_of(spark, [b'{"payload":"%s"}' % value for value in values])
+    rows = to_rows(messages, SECURITY_EVENTS)
+    expected = [(value.decode(errors="replace"),) for value in values]
+    assert_same_rows(rows_of(rows.select("payload")), expected)
+
+
 def test_nothing_is_coerced(spark):
     ddl = "tiny tinyint, single float, wall timestamp_ntz, bytes binary, grid array<array<int>>"
     wrong = {
