@@ -36,7 +36,7 @@ from sluicegate.sources.files import read_messages, stream_messages, stream_tabl
 from sluicegate.sources.syslog import from_syslog_lines
 from sluicegate.sources.xml_files import from_xml_documents, read_xml_messages
 from sluicegate.streaming.drop_folder import watch_drop_folder
-from sluicegate.streaming.ingestion import ingest_stream, resume_ingest
+from sluicegate.streaming.ingestion import ingest_stream, offer_stream, resume_ingest
 
 __all__ = [
     "CatalogTable",
@@ -76,6 +76,7 @@ __all__ = [
     "json_shape_gate",
     "json_wellformed",
     "merge_messages",
+    "offer_stream",
     "open_table",
     "pending_errors",
     "read_csv_messages",

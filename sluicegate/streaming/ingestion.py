@@ -5,6 +5,7 @@ catalog table without a ``commit_id`` column; see :class:`sluicegate.sinks.table
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,24 @@ def ingest_stream(
     return start_batches(routed, write, checkpoint, interval, skip_empty=False)
 
 
+def offer_stream(
+    messages: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    settings: IngestSettings = DEFAULTS,
+    *,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Like :func:`ingest_stream`, for a source that cannot wait while the target is in trouble.
+
+    The stream goes on through outages, failed writes and missed deadlines. Each micro-batch is one
+    pull of :meth:`Sink.offer`, so its messages may go to the waiting store. Retry those while the
+    stream is stopped, since that rewrites the store.
+    """
+    sink.record_schema()
+    return start_batches(messages, partial(sink.offer, settings=settings), checkpoint, interval)
+
+
 def resume_ingest(
     messages: DataFrame,
     sink: Sink,

@@ -15,8 +15,10 @@ from sluicegate import (
     NonRetriableError,
     RecoveryPolicy,
     ingest_stream,
+    offer_stream,
     pending_errors,
     resume_ingest,
+    retry_waiting,
     stream_messages,
     stream_table,
 )
@@ -131,6 +133,17 @@ def test_recovery_gives_up_after_its_retries_or_on_a_permanent_error(
     assert 9 - len(target.errors) == n_tries
 
 
+def test_an_offered_stream_goes_on_while_its_target_fails(spark, tmp_path, queue):
+    target = FlakyTable(spark, tmp_path / "events", ConnectionError(), PermissionError())
+    sink = event_sink(spark, tmp_path, target)
+    for _ in range(3):
+        queue.add_messages(b"{}")
+    offer_stream(queue.stream, sink, str(tmp_path / "checkpoint")).awaitTermination()
+    assert routes(sink) == [(0, "retry"), (1, "failure"), (2, "success")]
+    retry_waiting(sink)
+    assert routes(sink) == [(0, "success"), (1, "failure"), (2, "success")]
+
+
 class ScriptedQuery:
     """A made-up query that ends as it is told to."""
 
