@@ -4,9 +4,19 @@ from datetime import timedelta
 
 import pytest
 
-from sluicegate import reconcile_acks, requeue, route_outages
+from sluicegate import (
+    IngestSettings,
+    batch_offsets,
+    classify_errors,
+    delivery_stats,
+    inflight_backlog,
+    pending_errors,
+    reconcile_acks,
+    requeue,
+    route_outages,
+)
 from sluicegate.operators.pulls import awaiting_retry, route_pulls
-from sluicegate.schemas import DELIVERY_LOG, MESSAGES, PULLS
+from sluicegate.schemas import CHANNELS, DELIVERY_LOG, MESSAGES, PULLS
 from tests.support import NOON, assert_same_rows, rows_of
 
 REFUSED = [("CompletionException", None), ("NonRetriableException", "no such column")]
@@ -95,3 +105,62 @@ def test_the_fifth_attempt_is_the_last_and_only_the_latest_counts(spark, log):
     assert rows_of(
         exhausted.select("record_id", "attempt", "reason")
     ) == [(2, 5, "retries_exhausted")]
+
+
+def test_rejects_use_up_a_batchs_room_but_no_offsets(spark):
+    contents = [b"{}", b" {x} ", b"no", b"{" + b" " * 9 + b"}", None, b"[]", b"{}"]
+    rows = [(n, 1, at(n), content, None, 1) for n, content in enumerate(contents)]
+    settings = IngestSettings(batch_size=2, max_bytes=10)
+    assert sorted(rows_of(batch_offsets(spark.createDataFrame(rows * 2, MESSAGES), settings))) == [
+        (1, 0, 2, 2, 7, 1, at(1)),
+        (1, 1, 2, 0, 0, None, at(3)),
+        (1, 2, 2, 1, 2, 2, at(5)),
+        (1, 3, 1, 1, 2, 3, at(6)),
+    ]
+
+
+def test_an_ack_covers_all_lower_offsets_and_an_error_none(spark):
+    steps = [("send", 2), ("send", 5), ("error", 5), ("ack", 4), ("ack", 2), ("ack", 9)]
+    rows = [row(seq, at(0), kind, offset=offset) for seq, (kind, offset) in enumerate(steps)]
+    log = spark.createDataFrame([*rows, row(6, at(0), "send", channel=2, offset=7)], DELIVERY_LOG)
+    backlog = inflight_backlog(log, spark.createDataFrame([(1, 1, None, NOON, 6)], CHANNELS))
+    assert sorted(rows_of(backlog.select("seq", "inflight", "max_inflight", "at_limit"))) == [
+        *[(0, 3, 6, False), (1, 6, 6, True), (3, 1, 6, False), (4, 1, 6, False), (5, 0, 6, False)],
+        (6, 8, 10_000, False),
+    ]
+
+
+def test_sends_are_summed_by_outcome_with_their_ack_delays(log):
+    assert sorted(rows_of(delivery_stats(log))) == [
+        (1, "ack_timeout", 2, 2, 2, 5, 30_000_001, 30_000_001),
+        (1, "non_retriable", 1, 1, 1, 7, None, None),
+        (1, "success", 3, 3, 3, None, 5_000_000, 30_000_000),
+        (1, "transient", 1, 1, 1, 3, 5_000_000, 5_000_000),
+    ]
+
+
+def test_only_a_send_refused_at_its_root_fails(spark):
+    wrapper, refusal = REFUSED
+    chains = [[wrapper, *REFUSED], [("IOException", "reset"), refusal], [wrapper] * 2, [], None]
+    rows = [row(seq, at(0), "error", causes=causes) for seq, causes in enumerate(chains)]
+    log = spark.createDataFrame([*rows, row(5, at(0), "down", causes=REFUSED)] * 2, DELIVERY_LOG)
+    shown = classify_errors(log).select("seq", "n_wrappers", "root_class", "route")
+    assert sorted(rows_of(shown)) == [
+        (0, 2, "NonRetriableException", "failure"),
+        (1, 0, "IOException", "retry"),
+        (2, 1, "CompletionException", "retry"),
+        *[(3, 0, None, "retry"), (4, 0, None, "retry")],
+        (5, 1, "NonRetriableException", "retry"),
+    ]
+
+
+def test_the_latest_background_error_is_reported_once_unless_it_is_cleared(spark):
+    kinds = "async_error async_error down trigger trigger async_error ack trigger async_error open"
+    rows = [
+        row(seq, at(-seq), kind, offset=seq, causes=REFUSED)
+        for seq, kind in enumerate([*kinds.split(), "trigger"])
+    ]
+    assert sorted(rows_of(pending_errors(spark.createDataFrame(rows * 2, DELIVERY_LOG)))) == [
+        (1, 3, "offset=1: null", 1),
+        *[(1, seq, None, None) for seq in (4, 7, 10)],
+    ]
