@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicegate.llm.batches import FoldedText, gram_hashes, runs, strings_of, text_slices
+from sluicegate.llm.batches import FoldedText, gram_hashes, ranges, runs, strings_of, text_slices
 from sluicegate.llm.frames import texts_of
 from sluicegate.session import Workspace, materialize
 
 THRESHOLD = 0.3
+# A power of two.
 WINDOW_CHARS = 2048
 BROADCAST_LABELS = 1_000_000
 
@@ -47,12 +48,12 @@ class ToxicityModel:
         score, text in front does not weigh against what follows, and the faint signs that any text
         has do not add up over a long one. Null or empty text scores the bias.
         """
-        table = np.zeros(1 << _SLOT_BITS)
-        table[self.slots] = self.weights
-        is_known, highest = table != 0, np.zeros(len(texts))
+        numbers, highest = _numbered(self.slots), np.zeros(len(texts))
+        is_known = numbers >= 0
         for rows in text_slices(texts, _SLICE_BYTES):
             text = FoldedText(strings_of(texts[rows]), gap=_GRAM_LENGTHS[-1])
-            highest[rows] = _highest_sums(text, table, is_known)
+            places, slots = _occurrences(text, is_known)
+            highest[rows] = _highest_sums(text.lengths(), places, numbers.take(slots), self.weights)
         return self.bias + highest
 
 
@@ -126,46 +127,47 @@ def _occurrences(text: FoldedText, wanted: np.ndarray | None) -> tuple[np.ndarra
     return np.concatenate(places), np.concatenate(slots)
 
 
-def _highest_sums(text: FoldedText, weights: np.ndarray, is_known: np.ndarray) -> np.ndarray:
-    """For each text, the highest sum of weights over a run of n-grams that are new in a window."""
-    lengths, half = text.lengths(), WINDOW_CHARS // 2
-    places, slots = _occurrences(text, is_known)
-    # Each text is moved to the start of a window, far enough from the next to share none with it.
-    n_windows = lengths // half + 2
-    first_windows = np.cumsum(n_windows) - n_windows
-    shifts = (first_windows + 1) * half - (np.cumsum(lengths) - lengths)
-    places += np.repeat(shifts, lengths)[places]
-
-    # One number holds a window, a slot and a place in the window, so that plain sorts order them.
-    per_window = WINDOW_CHARS << _SLOT_BITS
-    own = places // half * per_window + slots * np.int64(WINDOW_CHARS) + places % half
-    keys = np.sort(np.concatenate([own, own - per_window + half]))
-    windows, rest = np.divmod(keys[runs(keys // WINDOW_CHARS)], per_window)
-    slots, places = np.divmod(rest, WINDOW_CHARS)
-    in_order = np.sort(windows * per_window + (places << _SLOT_BITS) + slots)
-    gains = weights.take(in_order % (1 << _SLOT_BITS))
-
-    highest, firsts = np.zeros(n_windows.sum()), np.flatnonzero(runs(windows))
-    for window, steps in zip(windows[firsts].tolist(), np.split(gains, firsts[1:])):
-        sums = steps.cumsum()
-        highest[window] = max(sums.max(), (sums - np.minimum.accumulate(sums)).max())
-    return np.maximum.reduceat(highest, first_windows)
+def _numbered(slots: np.ndarray) -> np.ndarray:
+    """For every slot, its place among ``slots``, or -1."""
+    numbers = np.full(1 << _SLOT_BITS, -1, dtype=np.int32)
+    numbers[slots] = np.arange(len(slots))
+    return numbers
+
+
+def _highest_sums(
+    lengths: np.ndarray, places: np.ndarray, features: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """For each text, the highest sum of weights over a stretch of one of its windows."""
+    pairs = np.sort(features.astype(np.int64) << 32 | places)
+    features, places = pairs >> 32, pairs & 0xFFFFFFFF
+    # For a feature's first occurrence, the step from the pair before is longer than any window.
+    since_last, gains = np.diff(pairs, prepend=-WINDOW_CHARS), weights.take(features)
+
+    owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    in_text, highest = ranges(np.zeros_like(lengths), lengths), np.zeros(len(lengths))
+    for shift in (0, WINDOW_CHARS // 2):
+        in_window = np.minimum(in_text, (in_text + shift) & (WINDOW_CHARS - 1))
+        at_place = np.bincount(places, gains * (since_last > in_window.take(places)))
+        counted = np.flatnonzero(at_place)
+        firsts = np.flatnonzero(runs(counted - in_window[counted]))
+        windows = np.split(at_place[counted], firsts[1:])
+        for owner, sums in zip(owners[counted[firsts]].tolist(), map(np.cumsum, windows)):
+            best = (sums - np.minimum.accumulate(np.minimum(sums, 0))).max()
+            highest[owner] = max(highest[owner], best)
+    return highest
 
 
 def _features(
     texts: pa.Array, slots: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct pairs of a row and a feature it has: a slot, or a slot's place in ``slots``."""
-    wanted = None
-    if slots is not None:
-        places = np.full(1 << _SLOT_BITS, -1, dtype=np.int32)
-        places[slots] = np.arange(len(slots))
-        wanted = places >= 0
+    numbers = None if slots is None else _numbered(slots)
+    wanted = None if slots is None else numbers >= 0
     for rows in text_slices(texts, _SLICE_BYTES):
         text = FoldedText(strings_of(texts[rows]), gap=_GRAM_LENGTHS[-1])
         owners = np.repeat(np.arange(rows.start, rows.stop) << _SLOT_BITS, text.lengths())
         at, found = _occurrences(text, wanted)
-        pairs = np.sort(owners[at] | (found if slots is None else places[found]))
+        pairs = np.sort(owners[at] | (found if slots is None else numbers[found]))
         pairs = pairs[runs(pairs)]
         yield pairs >> _SLOT_BITS, pairs & ((1 << _SLOT_BITS) - 1)
 

@@ -141,9 +141,10 @@ def test_ratios_and_scores_equal_brute_force(spark, monkeypatch):
     def highest(text):
         grams, best = sorted(grams_of(text)), 0
         for start in range(0, len(text or ""), 32):
-            run = 0
-            for slot in dict.fromkeys(slot for at, slot in grams if start <= at < start + 64):
-                run = max(0, run + weights.get(slot, 0))
+            run, first_at = 0, {slot: at for at, slot in reversed(grams) if at >= start}
+            for place in range(start, start + 64):
+                gain = sum(weights.get(slot, 0) for slot, at in first_at.items() if at == place)
+                run = max(0, run + gain)
                 best = max(best, run)
         return best
 
