@@ -58,6 +58,7 @@ class Watch:
     max_bytes: int = TRIGGER_BYTES
     is_drained: bool = False
     cores: int = 1
+    n_readers: int = 1
 
 
 def stream_files(
@@ -69,6 +70,7 @@ def stream_files(
     *,
     ledger: str | None = None,
     is_drained: bool = False,
+    n_readers: int = 1,
 ) -> DataFrame:
     """The ``path``, ``modified_at`` and ``size_bytes`` of each new file, whatever its name and age.
 
@@ -82,6 +84,8 @@ def stream_files(
     ``ledger`` has to last as long as the checkpoint, and is by default a new folder in the shared
     one. Spark's ``availableNow`` trigger takes one micro-batch of such a source; to drain a folder,
     use :func:`sluicegate.streaming.runner.start_batches`, as every ingest does.
+
+    If ``n_readers`` branches of one query share the files, each gets fewer tasks for a small batch.
     """
     if min(max_files, max_bytes) < 1:
         raise SettingsError("A trigger must be allowed at least one file and one byte")
@@ -89,7 +93,7 @@ def stream_files(
     FileSystem(spark, ledger).make_folder(ledger)
     places = root_of(spark, folder), root_of(spark, ledger)
     cores = spark.sparkContext.defaultParallelism
-    watch = Watch(*places, pattern, max_files, max_bytes, is_drained, cores)
+    watch = Watch(*places, pattern, max_files, max_bytes, is_drained, cores, n_readers)
     spark.dataSource.register(FolderSource)
     return spark.readStream.format(SOURCE_NAME).option("watch", json.dumps(asdict(watch))).load()
 
@@ -141,7 +145,8 @@ class FolderReader(DataSourceStreamReader):
             self._cut(start["slice"], end["slice"])
         files = sorted(_load(end["slice"])["files"], key=lambda file: -file["size_bytes"])
         cost = sum(file["size_bytes"] + OPENING_BYTES for file in files)
-        n = max(1, math.ceil(cost / TASK_BYTES), min(self._watch.cores, cost // MIN_TASK_BYTES))
+        worthwhile = cost // (MIN_TASK_BYTES * self._watch.n_readers)
+        n = max(1, math.ceil(cost / TASK_BYTES), min(self._watch.cores, worthwhile))
         return [InputPartition(files[task::n]) for task in range(n)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:

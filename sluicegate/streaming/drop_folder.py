@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
 from sluicegate.sinks.sink import Sink
 from sluicegate.sinks.tables import FolderTable
 from sluicegate.sources.csv_files import csv_messages
-from sluicegate.sources.direct import FILES_DDL, described, locate, rows_in
+from sluicegate.sources.direct import FILES, FILES_DDL, described, locate, rows_in
 from sluicegate.sources.files import line_messages, whole_file_messages
 from sluicegate.sources.folder_stream import TRIGGER_BYTES, TRIGGER_FILES, stream_files
 from sluicegate.sources.listing import SIZES, Listing, root_of
@@ -73,28 +73,56 @@ def watch_drop_folder(
         "xml": partial(xml_messages, record_tag=record_tag, **limits),
     }
 
-    def take(files: DataFrame, commit_id: str) -> None:
-        # The files of a registered batch are not read again, as some may have been moved.
-        if not register.has_commit(commit_id):
-            parts = [readers[ending](listing) for ending, listing in _by_ending(files).items()]
-            if not parts:
+    def checked(listings: dict[str, Listing]) -> DataFrame:
+        parts = (readers[ending](listing) for ending, listing in listings.items())
+        messages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return validate(messages, schema, settings)
+
+    def take(batch: DataFrame, commit_id: str) -> None:
+        trigger_no = F.lit(batch_number_of(commit_id))
+        if register.has_commit(commit_id):
+            # The files of a registered batch are not read again, as some may have been moved.
+            is_own = (F.col("trigger_no") == trigger_no) & F.col("path").startswith(root)
+            files = register.read().filter(is_own).select(*FILES.names)
+        else:
+            files = batch.filter("_file is not null").select("_file.*")
+            if not (listings := _by_ending(files)):
                 return
-            messages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-            sink.deliver(validate(messages, schema, settings), commit_id, settings)
-            trigger_no = F.lit(batch_number_of(commit_id))
-            register.append(files.withColumn("trigger_no", trigger_no).coalesce(1), commit_id)
+            # A large file is spread over many tasks, which takes a plan of its own.
+            if any(listing.largest > whole_file_bytes for listing in listings.values()):
+                sink.deliver(checked(listings), commit_id, settings)
+            else:
+                sink.store(batch.filter("_file is null").drop("_file"), commit_id, settings)
+            register.append(files.withColumn("trigger_no", trigger_no).repartition(1), commit_id)
         if archive:
             _move(files, root, f"{archive}/{commit_id}")
 
-    pattern, ledger = f"*.{{{','.join(formats)}}}", f"{checkpoint}/ledger"
+    endings = sorted(set(formats))
     new_files = stream_files(
-        spark, folder, pattern, max_files, trigger_bytes, ledger=ledger, is_drained=bool(archive)
+        spark,
+        folder,
+        f"*.{{{','.join(endings)}}}",
+        max_files,
+        trigger_bytes,
+        ledger=f"{checkpoint}/ledger",
+        is_drained=bool(archive),
+        n_readers=len(endings) + 1,
     )
-    return start_batches(new_files, take, checkpoint, interval, skip_empty=False)
+    # Building the checks takes longer than running them on a trigger's files, so they are part of
+    # the stream and built once. Each micro-batch has a row per message and a row per file.
+    small = new_files.filter(F.col("size_bytes") <= whole_file_bytes)
+    routed = sink.open(checked({e: Listing(small.filter(_ending() == e)) for e in endings}))
+    listed = new_files.select(F.struct(*FILES.names).alias("_file"))
+    both = routed.unionByName(listed, allowMissingColumns=True)
+    return start_batches(both, take, checkpoint, interval, skip_empty=False)
+
+
+def _ending() -> Column:
+    return F.substring_index("path", ".", -1)
 
 
 def _by_ending(files: DataFrame) -> dict[str, Listing]:
-    ending = F.substring_index("path", ".", -1)
+    ending = _ending()
     found = sorted(files.groupBy(ending).agg(*map(F.expr, SIZES)).collect())
     return {name: Listing(files.filter(ending == name), *sizes) for name, *sizes in found}
 

@@ -1,6 +1,7 @@
 """Streams of a live folder. The crashes here are made up for the test."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -188,3 +189,25 @@ def test_files_stay_until_all_is_stored_and_a_crash_while_moving_doubles_nothing
 def test_an_archive_inside_the_folder_is_refused(spark, tmp_path, folder, drain):
     with pytest.raises(SettingsError, match="outside"):
         drain(event_sink(spark, tmp_path), archive=str(folder / "done"))
+
+
+def test_the_checks_are_built_once_for_all_triggers(spark, tmp_path, folder, monkeypatch):
+    checks = Mock(wraps=drop_folder.validate)
+    monkeypatch.setattr(drop_folder, "validate", checks)
+    drop(folder, {"a.json": b"{}", "b.json": b"", "c.jsonl": b"{}\nno\n{}", "d.jsonl": b""})
+    sink, register = event_sink(spark, tmp_path), FolderTable(spark, str(tmp_path / "files"))
+    checkpoint = str(tmp_path / "checkpoint")
+    watch_drop_folder(spark, str(folder), sink, register, checkpoint, 1).awaitTermination()
+    accounts = drop_folder.file_accounts(sink, register).collect()
+    counts = {row.path.rpartition("/")[2]: (row.n_success, row.n_failure) for row in accounts}
+    assert counts == {"a.json": (1, 0), "b.json": (0, 1), "c.jsonl": (2, 1), "d.jsonl": (0, 0)}
+    assert len({row.trigger_no for row in accounts}) == 4 and checks.call_count == 1
+
+
+def test_a_large_file_beside_a_small_one_lands_once(spark, tmp_path, folder):
+    drop(folder, {"small.jsonl": b"{}\nno", "large.jsonl": b"{}\n" * 20 + b"no"})
+    sink, register = event_sink(spark, tmp_path), FolderTable(spark, str(tmp_path / "files"))
+    stores = (sink, register, str(tmp_path / "checkpoint"))
+    watch_drop_folder(spark, str(folder), *stores, whole_file_bytes=10).awaitTermination()
+    accounts = drop_folder.file_accounts(sink, register).select("n_success", "n_failure")
+    assert_same_rows(rows_of(accounts), [(1, 1), (20, 1)])
