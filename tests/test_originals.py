@@ -148,3 +148,11 @@ def test_an_unread_file_that_meets_an_outage_is_kept_once(spark, tmp_path, sourc
     assert rows_of(sink.outcomes().select("reason")) == [("oversize",)]
     assert sink.originals.letters().count() == 1
     assert rows_of(replay_dead_letters(sink).select("reason")) == [(None,)]
+
+
+def test_a_few_small_letters_are_copied_by_one_task(spark, tmp_path, source):
+    (source / "a.jsonl").write_bytes(b"no\n" * 30)
+    sink = event_sink(spark, tmp_path, all_originals=True)
+    ingest(read_messages(spark, str(source), "line"), sink)
+    assert sink.originals.letters().count() == 30
+    assert len(list(tmp_path.glob("originals/commit_id=*/part=letter/*.parquet"))) == 1
