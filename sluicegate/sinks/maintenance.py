@@ -107,5 +107,5 @@ def replay_dead_letters(sink: Sink, settings: IngestSettings = DEFAULTS) -> Data
         write_audit_log(replayed.drop("reason_before", "failed_at"), sink.audit_log, commit_id)
     failing = replayed.filter("reason is not null")
     failing = failing.drop("reason_before", "route", "row", "unknown_fields")
-    sink.dead_letters.make_room_for(failing).replace(failing.hint("rebalance", "reason"))
+    sink.dead_letters.make_room_for(failing).replace(failing)
     return replayed.drop("content")
