@@ -14,7 +14,7 @@ from sluicegate.functions.content import content_size
 from sluicegate.functions.times import utc_day
 from sluicegate.operators.joins import lookup
 from sluicegate.operators.ordered import has_hot_key, running_count, running_sum, scan
-from sluicegate.operators.redelivery import drop_copies
+from sluicegate.operators.redelivery import drop_copies, spread_by
 from sluicegate.operators.screening import with_screen_reason
 from sluicegate.outcomes import RECORD_FAULTS, Reason
 from sluicegate.schemas import MESSAGE_KEY
@@ -40,7 +40,7 @@ def assign_batches(messages: DataFrame, batch_size: int = DEFAULTS.batch_size) -
     """Each message once, whole, with the ``batch_no`` of its lane's batch of ``batch_size``."""
     positions = queue_positions(messages, split=has_hot_key(messages, "stream_id"))
     numbers = positions.select(*MESSAGE_KEY, batch_number(batch_size).alias("batch_no"))
-    return drop_copies(messages).join(numbers, list(MESSAGE_KEY))
+    return drop_copies(spread_by(messages, *MESSAGE_KEY)).join(numbers, list(MESSAGE_KEY))
 
 
 def batch_verdict(batched: DataFrame) -> DataFrame:

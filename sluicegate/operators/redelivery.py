@@ -4,6 +4,7 @@ Copies are combined before the shuffle, so a message that was repeated without e
 task as one row per input partition of a table, or per Arrow batch of a stream.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 
 from sluicegate.functions.names import all_columns
 from sluicegate.schemas import MESSAGE_KEY
+from sluicegate.session import task_count
+
+# The most whole messages that one task is to sort in search of copies.
+TASK_ROWS = 250_000
 
 
 def _lowest_attempt(messages: DataFrame, *keys: str) -> DataFrame:
@@ -20,6 +25,21 @@ def _lowest_attempt(messages: DataFrame, *keys: str) -> DataFrame:
     return messages.withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
 
 
+def spread_by(messages: DataFrame, *keys: str) -> DataFrame:
+    """Deal a stored queue out by ``keys``, so that dropping its copies sorts little in each task.
+
+    Otherwise a task sorts a whole input split, whose messages take many times its stored size. This
+    shuffle takes the place of the one that would follow. Only if one key is too large for a task
+    are its copies kept apart, to be combined before a second shuffle.
+    """
+    n_rows = messages.count()
+    if n_rows <= TASK_ROWS:
+        return messages
+    n_tasks = max(task_count(messages.sparkSession), math.ceil(n_rows / TASK_ROWS))
+    is_even = messages.groupBy(*keys).count().filter(F.col("count") > TASK_ROWS).isEmpty()
+    return messages.repartition(n_tasks, *keys, *([] if is_even else [F.spark_partition_id()]))
+
+
 def drop_copies(messages: DataFrame) -> DataFrame:
     """One row per ``record_id`` and ``attempt``. Rows that agree in both are copies."""
     return _lowest_attempt(messages, *MESSAGE_KEY)

@@ -11,7 +11,7 @@ from sluicegate.operators.batching import (
     queue_positions,
 )
 from sluicegate.operators.ordered import has_hot_key
-from sluicegate.operators.redelivery import drop_copies
+from sluicegate.operators.redelivery import drop_copies, spread_by
 from sluicegate.operators.sink_events import sink_events
 from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Reason
@@ -71,7 +71,7 @@ def _validate_by_batch(
     verdicts = batch_verdict(positions.withColumn("batch_no", batch_number(settings.batch_size)))
     # Faulty messages are checked again with the sound ones, to name their bad fields.
     collateral = F.when(F.col("reason") == Reason.BATCH_REJECTED, F.col("reason")).alias("reason")
-    decided = drop_copies(messages).join(
+    decided = drop_copies(spread_by(messages, *MESSAGE_KEY)).join(
         verdicts.select(*MESSAGE_KEY, "batch_no", collateral), list(MESSAGE_KEY)
     )
     return validate(decided, schema, settings)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicegate.operators.redelivery import first_attempts
+from sluicegate.operators.redelivery import first_attempts, spread_by
 from sluicegate.operators.validation import validate
 from sluicegate.session import held, materialize
 from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
@@ -44,7 +44,7 @@ def merge_messages(
         raise SettingsError("Merging needs a sink whose target keeps record_id")
     copies = messages.groupBy("record_id").agg(F.count("*").alias("n_copies"))
     records = (
-        first_attempts(messages)
+        first_attempts(spread_by(messages, "record_id"))
         .join(copies, "record_id")
         .join(_known_records(sink, receipts), "record_id", "left")
         .fillna(False, _FLAGS)

@@ -6,11 +6,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from sluicegate.operators import ordered
+from sluicegate.operators import ordered, redelivery
 from sluicegate.operators.joins import lookup
 from sluicegate.operators.lineage import channel_lineage
 from sluicegate.operators.redelivery import drop_copies
-from sluicegate.schemas import CHANNELS
+from sluicegate.plans import ingestion
+from sluicegate.schemas import CHANNELS, MESSAGE_KEY
 from tests.brute_force.jobs import grouped
 from tests.support import NOON, assert_same_rows, queue_of, rows_of
 
@@ -92,6 +93,32 @@ def test_copies_are_dropped_before_the_shuffle(spark):
     assert "Partial" in plan.partition("Exchange")[2]
 
 
+@pytest.mark.parametrize("n_copies, n_shuffles", [(1, 1), (9, 2)])
+def test_a_long_queue_is_shuffled_before_it_is_sorted(spark, monkeypatch, n_copies, n_shuffles):
+    monkeypatch.setattr(redelivery, "TASK_ROWS", 4)
+    queue = queue_of(spark, [b"{}"] * 40)
+    copies = queue.filter("record_id = 0").selectExpr("*", f"explode(sequence(1, {n_copies}))")
+    once = drop_copies(redelivery.spread_by(queue.union(copies.drop("col")), *MESSAGE_KEY))
+    plan = final_plan(once).partition("Initial Plan")[0]
+    assert plan.count("Exchange") == n_shuffles and "Sort" not in plan.rpartition("Exchange")[2]
+    assert_same_rows(rows_of(once), rows_of(queue))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.ingest_ignoring_unknown_fields,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_copies_are_sought_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(redelivery, "TASK_ROWS", 4, raising=False)
+    queue = queue_of(spark, [b"{}"] * 80)
+    queue.union(queue).coalesce(1).write.parquet(f"{tmp_path}/messages.parquet")
+    assert job(spark, str(tmp_path), f"{tmp_path}/output").count() == 80
+    assert len(list(tmp_path.glob("output/target/commit_id=*/*.parquet"))) >= 20
+
+
 def test_a_long_chain_of_channels_takes_few_passes(spark):
     length = 300
     chain = [(n, 1, n - 1 if n else None, NOON, None) for n in range(length)]
