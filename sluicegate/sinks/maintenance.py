@@ -1,11 +1,11 @@
 """Jobs that an operator runs on what the sink has stored."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
-from sluicegate.functions.content import content_size, is_json_shaped
+from sluicegate.functions.content import is_json_shaped
 from sluicegate.functions.names import column_named
+from sluicegate.functions.sizes import row_size
 from sluicegate.operators.batching import next_ledger_entries
 from sluicegate.operators.ordered import running_sum, scan
 from sluicegate.operators.redelivery import count_copies
@@ -28,20 +28,6 @@ def remove_duplicates(table: FolderTable) -> DataFrame:
     return counted
 
 
-def row_size(schema: StructType) -> Column:
-    """A row's bytes: those of its texts, 8 for any other plain value, and nested ones as text."""
-
-    def size(field: StructField) -> Column:
-        value = column_named(field.name)
-        if isinstance(field.dataType, StringType | BinaryType):
-            return content_size(value)
-        if isinstance(field.dataType, AtomicType):
-            return F.lit(8)
-        return content_size(value.cast("string"))
-
-    return sum(map(size, schema), F.lit(0).cast("long"))
-
-
 def compact(table: FolderTable, file_bytes: int = TARGET_FILE_BYTES) -> str:
     """Rewrite the many small commits of a stream as one, in files of an even size.
 
