Send each state two columns in stream_pending_errors

Symptom: stream_pending_errors took 152 CPU seconds for a log of 387,309 rows, 144 of them in Python.
Evidence: The three stateful stages took 150 of 155 task seconds. Spark converts every column to pandas once per state, and a state was sent seven columns for a handful of marks.
Fix: A state now gets one row per Arrow batch with two JSON texts, its address and its marks. States hold what they held, but their key is new, so a monitor needs a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3175 -> 902 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 14318 -> 2708 s, shuffle 0.47 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 3235 -> 994 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -9,15 +9,21 @@ state per lane would grow without end and put a hot lane into one task, so there
   run of adjacent segments, and is sent only the ends of segments.
 
 Every trigger is thus judged by exactly one state, which gives out what a micro-batch has changed.
+
+Spark turns each column into a pandas series anew for every state, which costs far more than judging
+a few marks. So a state is sent just two texts, both JSON: its address and a list of marks.
 """
 
+import json
 import sys
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +36,6 @@ SEGMENT_LENGTH = 1024
 # seq, the time in microseconds, whether it is a trigger, and its error or else the empty text.
 Mark = tuple[int, int, bool, str]
 
-_MARK = ["seq", "micros", "is_trigger", "error"]
 _STATE = "seq array<long>, micros array<long>, is_trigger array<boolean>, error array<string>"
 _CHANGES = {
     "lane": "string",
@@ -59,11 +64,10 @@ def reported_error_changes(log: DataFrame, segment_length: int = SEGMENT_LENGTH)
         "is_trigger",
         F.coalesce("error", F.lit("")).alias("error"),
     )
-    addressed = marks.mapInPandas(
-        partial(_addressed, length=segment_length),
-        f"{marks.schema.toNullable().toDDL()}, segment long, is_lane boolean",
+    addressed = marks.mapInArrow(
+        partial(_addressed, length=segment_length), "address string, marks string"
     )
-    changes = addressed.groupBy("lane", "segment", "is_lane").applyInPandasWithState(
+    changes = addressed.groupBy("address").applyInPandasWithState(
         lambda key, batches, state: _judge(key, batches, state, segment_length),
         ", ".join(map(" ".join, _CHANGES.items())),
         _STATE,
@@ -79,30 +83,39 @@ def reported_error_changes(log: DataFrame, segment_length: int = SEGMENT_LENGTH)
     )
 
 
-def _addressed(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Each mark for its segment, and a batch's ends of each segment for the other states."""
+def _addressed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each mark for its segment, and a batch's ends of each segment for the other states.
+
+    A batch gives one row per address: a lane and its segment, which is null for the lane itself.
+    """
+    as_json = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
     for batch in batches:
-        marks = batch.drop_duplicates(["lane", "seq"]).sort_values("seq")
-        own = marks.assign(segment=marks["seq"] // length, is_lane=False)
-        firsts = own.drop_duplicates(["lane", "segment"], keep="first")
-        lasts = own.drop_duplicates(["lane", "segment"], keep="last")
-        for_next = lasts.assign(segment=lasts["segment"] + 1)
-        for_lane = pd.concat([firsts, lasts]).assign(segment=0, is_lane=True)
-        yield pd.concat([own, for_next, for_lane], ignore_index=True)
+        segments, for_state = defaultdict(dict), defaultdict(list)
+        for lane, seq, *rest in zip(*batch.to_pydict().values()):
+            segments[lane, seq // length].setdefault(seq, (seq, *rest))
+        for (lane, segment), marks in segments.items():
+            first, last = marks[min(marks)], marks[max(marks)]
+            for_state[lane, segment].extend(marks.values())
+            for_state[lane, segment + 1].append(last)
+            for_state[lane, None].extend([first] if first == last else [first, last])
+        rows = [{"address": as_json(to), "marks": as_json(sent)} for to, sent in for_state.items()]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def _judge(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, length: int
 ) -> Iterator[pd.DataFrame]:
-    lane, segment, is_lane = key
+    lane, segment = json.loads(key[0])
+    is_lane = segment is None
     known: list[Mark] = list(zip(*state.get)) if state.exists else []
     marks = known
     for batch in batches:
-        arrived = list(zip(*(batch[name].tolist() for name in _MARK)))
+        arrived = [tuple(mark) for sent in batch["marks"] for mark in json.loads(sent)]
         if is_lane:
             marks = _ends_of_runs(marks, arrived, length)
         else:
-            marks = _marks_from(int(segment) * length, marks + arrived)
+            marks = _marks_from(segment * length, marks + arrived)
     if marks == known:
         return
     state.update(tuple(map(list, zip(*marks))))

@@ -359,6 +359,37 @@ def test_errors_of_a_shuffled_stream_equal_those_of_its_table(spark, tmp_path, l
     assert_same_rows(rows_of(monitor.table.read().select(*shown)), rows_of(expected.select(*shown)))
 
 
+def test_a_state_is_sent_its_marks_as_one_row_of_two_texts(spark, tmp_path, log):
+    log.add(*(logged(seq, "trigger" if seq % 2 else "async_error") for seq in range(200)))
+    monitor = monitors.PendingErrors(spark, str(tmp_path))
+    query = monitor.start(log.stream)
+    query.awaitTermination()
+    step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.schema().simpleString() == "struct<address:string,marks:string>"
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 3
+    assert monitor.read().count() == 100
+
+
+def test_errors_keep_their_text_through_null_lanes_repeats_and_idle_batches(spark, tmp_path, log):
+    # Made-up messages, with characters that JSON has to escape.
+    texts = ['"a",\\[1]', "\x00\n\t\u2028", "é\U0001f30a", None]
+    errors = [logged(2000 * n, "async_error", message=text) for n, text in enumerate(texts)]
+    triggers = [logged(2000 * n + 1, "trigger") for n in range(len(texts))]
+    lanes = (None, -(2**63))
+    for rows in (errors * 2, [logged(5, "send"), logged(6, None)], triggers + errors + triggers):
+        log.add(*((lane, *row[1:]) for lane in lanes for row in rows))
+    monitor = monitors.PendingErrors(spark, str(tmp_path))
+    monitor.start(log.stream).awaitTermination()
+    expected = [
+        (lane, 2000 * n + 1, NOON, f"offset=null: {text or 'null'}")
+        for lane in lanes
+        for n, text in enumerate(texts)
+    ]
+    assert_same_rows(rows_of(monitor.read()), expected)
+
+
 def test_an_older_row_never_overwrites_a_lanes_status(spark, tmp_path, log):
     monitor = monitors.LaneStatus(spark, str(tmp_path))
     seen_at = NOON + timedelta(seconds=9)
