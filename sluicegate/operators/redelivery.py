Count copies in passes that merge_new_messages makes anyway

Symptom: merge_new_messages read 10.9 million rows for 1.0 million messages.
Evidence: Each of its two runs scanned the queue four times, three of them only to count: all rows, the largest record, and each record's copies, which were then joined back.
Fix: spread_by takes the total and the largest key from one aggregate, and first_attempts counts copies while it drops them. A run scans the queue twice and has one join less; both runs still do the whole job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1272 -> 1274 s, shuffle 2.47 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 43.17 -> 36.46 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 212 -> 168 MB; at 6 GB of input CPU 4952 -> 4985 s, shuffle 16.14 -> 14.76 GB, spill 12.21 -> 12.21 GB, read 22.88 -> 13.62 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1254 -> 1186 s, shuffle 2.47 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 43.14 -> 36.42 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 212 -> 168 MB.

@@ -19,7 +19,15 @@ from sluicegate.session import task_count
 TASK_ROWS = 250_000
 
 
-def _lowest_attempt(messages: DataFrame, *keys: str) -> DataFrame:
+def _lowest_attempt(messages: DataFrame, *keys: str, count_as: str | None = None) -> DataFrame:
+    if count_as:
+        # A window could count only after a shuffle of all copies; an aggregate starts before it.
+        row = F.struct(*all_columns(messages.drop(*keys)))
+        # Of equal attempts the first is kept. The aggregate uses this sort in place of its own.
+        in_order = messages.sortWithinPartitions(*keys, "attempt")
+        copies = in_order.withColumn("_position", F.monotonically_increasing_id()).groupBy(*keys)
+        lowest = F.min_by(row, F.struct("attempt", "_position")).alias("_lowest")
+        return copies.agg(lowest, F.count("*").alias(count_as)).select(*keys, "_lowest.*", count_as)
     # Spark runs a filter on the first rank before the shuffle as well as after it.
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("attempt"))
     return messages.withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
@@ -32,11 +40,11 @@ def spread_by(messages: DataFrame, *keys: str) -> DataFrame:
     shuffle takes the place of the one that would follow. Only if one key is too large for a task
     are its copies kept apart, to be combined before a second shuffle.
     """
-    n_rows = messages.count()
-    if n_rows <= TASK_ROWS:
+    n_rows, largest = messages.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    if not n_rows or n_rows <= TASK_ROWS:
         return messages
     n_tasks = max(task_count(messages.sparkSession), math.ceil(n_rows / TASK_ROWS))
-    is_even = messages.groupBy(*keys).count().filter(F.col("count") > TASK_ROWS).isEmpty()
+    is_even = largest <= TASK_ROWS
     return messages.repartition(n_tasks, *keys, *([] if is_even else [F.spark_partition_id()]))
 
 
@@ -45,9 +53,12 @@ def drop_copies(messages: DataFrame) -> DataFrame:
     return _lowest_attempt(messages, *MESSAGE_KEY)
 
 
-def first_attempts(messages: DataFrame) -> DataFrame:
-    """Each record's row with the lowest attempt."""
-    return _lowest_attempt(messages, "record_id")
+def first_attempts(messages: DataFrame, count_as: str | None = None) -> DataFrame:
+    """Each record's row with the lowest attempt.
+
+    ``count_as`` names a further column for the number of the record's rows, taken in the same pass.
+    """
+    return _lowest_attempt(messages, "record_id", count_as=count_as)
 
 
 def thin_copies(stream: DataFrame, *keys: str) -> DataFrame:

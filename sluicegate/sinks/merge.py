@@ -38,14 +38,13 @@ def merge_messages(
 
     The target keeps ``record_id`` and is checked as well as the receipts, so a run that died
     between the two writes is completed by the next. Returns each record's ``outcome``:
-    ``inserted``, ``already_delivered`` or its fault.
+    ``inserted``, ``already_delivered`` or its fault. Messages without a ``record_id`` are left out.
     """
     if "record_id" not in sink.keep:
         raise SettingsError("Merging needs a sink whose target keeps record_id")
-    copies = messages.groupBy("record_id").agg(F.count("*").alias("n_copies"))
+    identified = messages.filter("record_id is not null")
     records = (
-        first_attempts(spread_by(messages, "record_id"))
-        .join(copies, "record_id")
+        first_attempts(spread_by(identified, "record_id"), count_as="n_copies")
         .join(_known_records(sink, receipts), "record_id", "left")
         .fillna(False, _FLAGS)
         .withColumn("reason", F.when(F.expr("receipted or stored"), ALREADY_DELIVERED))

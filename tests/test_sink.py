@@ -21,6 +21,7 @@ from sluicegate import (
     requeue,
     retry_waiting,
 )
+from sluicegate.operators import redelivery
 from sluicegate.operators.gaps import send_offset_breaks
 from sluicegate.plans.inputs import new_sink
 from sluicegate.schemas import BATCH_LEDGER, MESSAGES, RECEIPTS, SECURITY_EVENTS, STREAM_SETTINGS
@@ -245,6 +246,38 @@ def test_a_merge_that_died_before_its_receipts_is_completed(spark, tmp_path):
     assert rows_of(receipts.read().select("record_id")) == [(0,)]
 
 
+def merged(messages, folder):
+    """The report of a merge into a new table, and its sink."""
+    spark = messages.sparkSession
+    sink = new_sink(spark, str(folder), keep="record_id bigint")
+    receipts = FolderTable(spark, f"{folder}/receipts").create(RECEIPTS)
+    return rows_of(merge_messages(messages, sink, receipts)), sink
+
+
+def test_a_merge_reads_a_long_queue_only_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(redelivery, "TASK_ROWS", 4)
+    n_read = spark.sparkContext.accumulator(0)
+    rows = [(n, 1, NOON, GOOD, None, 1) for n in range(20)]
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: n_read.add(1) or row)
+    report, _ = merged(spark.createDataFrame(counted, MESSAGES), tmp_path)
+    assert_same_rows(report, [(n, 1, 1, "inserted") for n in range(20)])
+    assert n_read.value == 2 * len(rows)
+
+
+def test_a_merge_copes_with_nulls_repeats_and_an_empty_queue(spark, tmp_path):
+    sent = [(1, GOOD, 2), (1, b"no", 1), (1, b"no", 1), (2, GOOD, 1), (2, None, None)]
+    sent += [(3, GOOD, 1), (3, b"", 1), (4, GOOD, None), (None, GOOD, 1)]
+    rows = [(n, None, NOON, content, {"producer": None}, attempt) for n, content, attempt in sent]
+    messages = spark.createDataFrame(rows, MESSAGES).coalesce(1)
+    report, sink = merged(messages, tmp_path / "odd")
+    faulty = [(1, 1, 3, "not_json"), (2, None, 2, "not_json")]
+    assert_same_rows(report, [*faulty, (3, 1, 2, "inserted"), (4, None, 1, "inserted")])
+    assert_same_rows(rows_of(sink.target.read().select("record_id")), [(3,), (4,)])
+    letters = spark.createDataFrame([rows[1], rows[4]], MESSAGES)
+    assert_same_rows(rows_of(sink.dead_letters.read().select(letters.columns)), rows_of(letters))
+    assert merged(messages.limit(0), tmp_path / "empty")[0] == []
+
+
 def test_a_replay_moves_what_the_new_schema_accepts_and_only_once(spark, tmp_path):
     sink = event_sink(spark, tmp_path)
     ingest(queue_of(spark, MIXED[:3]), sink)

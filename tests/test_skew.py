@@ -104,6 +104,20 @@ def test_a_long_queue_is_shuffled_before_it_is_sorted(spark, monkeypatch, n_copi
     assert_same_rows(rows_of(once), rows_of(queue))
 
 
+@pytest.mark.parametrize("n_copies, n_shuffles", [(1, 1), (9, 2)])
+def test_copies_are_counted_while_they_are_dropped(spark, monkeypatch, n_copies, n_shuffles):
+    monkeypatch.setattr(redelivery, "TASK_ROWS", 4)
+    queue = queue_of(spark, [b"{}"] * 40)
+    copies = queue.filter("record_id = 0").selectExpr("*", f"explode(sequence(1, {n_copies}))")
+    spread = redelivery.spread_by(queue.union(copies.drop("col")), "record_id")
+    once = redelivery.first_attempts(spread, count_as="n")
+    plan = final_plan(once).partition("Initial Plan")[0]
+    assert plan.count("Exchange") == plan.count("Sort ") == n_shuffles
+    assert "partial_count" in plan.split("Exchange")[-2]
+    expected = [(*row, 1 if row[0] else 1 + n_copies) for row in rows_of(queue)]
+    assert_same_rows(rows_of(once), expected)
+
+
 @pytest.mark.parametrize(
     "job",
     [
