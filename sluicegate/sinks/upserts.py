Wake fewer states for each lane in stream_pending_errors

Symptom: stream_pending_errors still took 79 CPU seconds for a log of 387,309 rows, 66 of them in Python.
Evidence: Every batch woke three states per lane, 149,430 rows in all, to tell the next segment and the lane of marks that left no error pending. Each state is a call into Python.
Fix: The table keeps each error's earliest next mark, so no state has to take a report back. Only errors are passed on, a lane's first segment needs no lane state, and the shuffle before each write is gone. The table gains error_seq, so a monitor needs a new folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3175 -> 902 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 14318 -> 2708 s, shuffle 0.47 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 3235 -> 994 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -67,3 +67,22 @@ class HighWaterTable(UpsertTable):
         changes = self._changes.read().drop(REMOVED, _VERSION)
         highest = (F.max(name).alias(name) for name in self._values(changes))
         return changes.groupBy(*self.keys).agg(*highest)
+
+
+class ReportedErrorTable(UpsertTable):
+    """An upsert table by ``error_seq``, in which an error's row with the lowest ``seq`` holds.
+
+    A late row can only bring the end of an error nearer, so the order of writing does not matter.
+    """
+
+    def _earliest(self) -> DataFrame:
+        changes = self._changes.read()
+        earliest = F.min_by(F.struct(*self._values(changes)), "seq").alias("_earliest")
+        return changes.groupBy(*self.keys).agg(earliest).select(*self.keys, "_earliest.*")
+
+    def read(self) -> DataFrame:
+        return self._earliest().filter(f"not {REMOVED}").drop("error_seq", REMOVED, _VERSION)
+
+    def compact(self) -> str:
+        """Removed errors stay in the log, so that no later trigger can report them."""
+        return self._changes.replace(self._earliest())

@@ -19,7 +19,7 @@ from sluicegate.operators.validation import validate
 from sluicegate.outcomes import Kind
 from sluicegate.schemas import LOG_KEY
 from sluicegate.settings import DEFAULTS, IngestSettings
-from sluicegate.sinks.upserts import REMOVED, HighWaterTable, UpsertTable
+from sluicegate.sinks.upserts import REMOVED, HighWaterTable, ReportedErrorTable, UpsertTable
 from sluicegate.streaming.pending_errors import SEGMENT_LENGTH, reported_error_changes
 from sluicegate.streaming.runner import start_batches
 
@@ -146,17 +146,18 @@ class PendingErrors(Monitor):
     if a late row comes between them; see :mod:`sluicegate.streaming.pending_errors`.
     """
 
-    keys = LOG_KEY
-    columns = "stream_id bigint, seq bigint, logged_at timestamp, surfaced_error string"
+    keys = ("stream_id", "error_seq")
+    columns = (
+        "stream_id bigint, error_seq bigint, seq bigint, logged_at timestamp, surfaced_error string"
+    )
+    table_type = ReportedErrorTable
     segment_length = SEGMENT_LENGTH
 
     def summarize(self, stream: DataFrame) -> DataFrame:
         return reported_error_changes(stream, self.segment_length)
 
     def update(self, changed: DataFrame, commit_id: str) -> None:
-        verdict = F.max(F.struct("is_reported", "logged_at", "surfaced_error")).alias("verdict")
-        rows = changed.groupBy(*LOG_KEY).agg(verdict).select(*LOG_KEY, "verdict.*")
-        rows = rows.withColumn(REMOVED, ~F.col("is_reported")).drop("is_reported")
+        rows = changed.withColumn(REMOVED, ~F.col("is_reported")).drop("is_reported")
         self.table.upsert(rows, commit_id)
 
 

@@ -4,11 +4,12 @@ A trigger reports an error if the *mark* before it, of those that set, clear or
 ``async_error``. A late row can come between the two at any time, so the marks have to be kept. One
 state per lane would grow without end and put a hot lane into one task, so there are two kinds:
 
-- A *segment* of sequence numbers keeps its own marks, and the last mark of the segment before it.
+- A *segment* of sequence numbers keeps its own marks, and the error that may be pending before it.
 - The lane itself bridges segments without marks. It keeps only the first and the last mark of each
   run of adjacent segments, and is sent only the ends of segments.
 
-Every trigger is thus judged by exactly one state, which gives out what a micro-batch has changed.
+A state gives out each of its errors with the next mark that it knows. Some state always knows the
+true next mark, and none can name an earlier one, so the earliest that is given out holds.
 
 Spark turns each column into a pandas series anew for every state, which costs far more than judging
 a few marks. So a state is sent just two texts, both JSON: its address and a list of marks.
@@ -39,6 +40,7 @@ Mark = tuple[int, int, bool, str]
 _STATE = "seq array<long>, micros array<long>, is_trigger array<boolean>, error array<string>"
 _CHANGES = {
     "lane": "string",
+    "error_seq": "long",
     "seq": "long",
     "micros": "long",
     "surfaced_error": "string",
@@ -50,11 +52,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def reported_error_changes(log: DataFrame, segment_length: int = SEGMENT_LENGTH) -> DataFrame:
-    """For a stream of log rows, in update mode, each trigger whose report is new, changed or void.
+    """For a stream of log rows, in update mode, each error for which a nearer next mark is found.
 
-    Gives ``stream_id``, ``seq``, ``logged_at``, ``surfaced_error`` and ``is_reported``. If a batch
-    has rows of both kinds for one trigger, the one that ``is_reported`` holds. Only ``seq``
-    decides, never the order of reading, and a repeated row changes nothing.
+    Gives ``stream_id``, ``error_seq``, the mark's ``seq`` and ``logged_at``, ``surfaced_error`` and
+    ``is_reported``, which is false unless the mark is a trigger. Of all rows for one error, the one
+    with the lowest ``seq`` holds. Only ``seq`` decides, never the order of reading, and a repeated
+    row changes nothing.
     """
     # In pandas, a column of numbers with a null in it would turn into floating point.
     marks = error_marks(log).select(
@@ -76,6 +79,7 @@ def reported_error_changes(log: DataFrame, segment_length: int = SEGMENT_LENGTH)
     )
     return changes.select(
         F.col("lane").cast(log.schema["stream_id"].dataType).alias("stream_id"),
+        "error_seq",
         "seq",
         F.timestamp_micros("micros").alias("logged_at"),
         "surfaced_error",
@@ -84,9 +88,12 @@ def reported_error_changes(log: DataFrame, segment_length: int = SEGMENT_LENGTH)
 
 
 def _addressed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each mark for its segment, and a batch's ends of each segment for the other states.
+    """Each mark for its segment, and a batch's ends of each segment for the states that need them.
 
     A batch gives one row per address: a lane and its segment, which is null for the lane itself.
+
+    Only an error is passed on to the next segment. Segment 0, in which a log begins, is sent those
+    of all segments before it, so it needs the lane only to pass on an error of its own.
     """
     as_json = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
     for batch in batches:
@@ -96,8 +103,12 @@ def _addressed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         for (lane, segment), marks in segments.items():
             first, last = marks[min(marks)], marks[max(marks)]
             for_state[lane, segment].extend(marks.values())
-            for_state[lane, segment + 1].append(last)
-            for_state[lane, None].extend([first] if first == last else [first, last])
+            *_, error = last
+            if error:
+                for later in {segment + 1, max(segment + 1, 0)}:
+                    for_state[lane, later].append(last)
+            if error or segment != 0:
+                for_state[lane, None].extend([first] if first == last else [first, last])
         rows = [{"address": as_json(to), "marks": as_json(sent)} for to, sent in for_state.items()]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
@@ -120,7 +131,7 @@ def _judge(
         return
     state.update(tuple(map(list, zip(*marks))))
     before, after = _reports(known, is_lane), _reports(marks, is_lane)
-    if changes := [(lane, *report, report in after) for report in before ^ after]:
+    if changes := [(lane, *report) for report in after - before]:
         yield pd.DataFrame(changes, columns=list(_CHANGES))
 
 
@@ -141,7 +152,11 @@ def _ends_of_runs(ends: list[Mark], arrived: list[Mark], length: int) -> list[Ma
     return merged
 
 
-def _reports(marks: list[Mark], is_lane: bool) -> set[tuple[int, int, str]]:
-    """The triggers that follow an error, among the neighbours that this kind of state judges."""
+def _reports(marks: list[Mark], is_lane: bool) -> set[tuple[int, int, int, str, bool]]:
+    """Each error with the mark after it, among the neighbours that this kind of state judges."""
     neighbours = zip(marks[1::2], marks[2::2]) if is_lane else pairwise(marks)
-    return {(seq, at, error) for (*_, error), (seq, at, fires, _) in neighbours if error and fires}
+    return {
+        (error_seq, seq, at, error, fires)
+        for (error_seq, *_, error), (seq, at, fires, _) in neighbours
+        if error
+    }

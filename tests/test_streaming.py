@@ -22,7 +22,7 @@ from sluicegate import (
     stream_messages,
     stream_table,
 )
-from sluicegate.schemas import DELIVERY_LOG, MESSAGES, SECURITY_EVENTS
+from sluicegate.schemas import DELIVERY_LOG, LOG_KEY, MESSAGES, SECURITY_EVENTS
 from sluicegate.streaming import monitors
 from sluicegate.streaming.drop_folder import file_accounts, watch_drop_folder
 from sluicegate.streaming.ingestion import forward_once, ingest_topics
@@ -368,7 +368,7 @@ def test_a_state_is_sent_its_marks_as_one_row_of_two_texts(spark, tmp_path, log)
     while step.nodeName() != "Exchange":
         step = step.children().head()
     assert step.schema().simpleString() == "struct<address:string,marks:string>"
-    assert step.metrics().apply("shuffleRecordsWritten").value() == 3
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 1
     assert monitor.read().count() == 100
 
 
@@ -390,6 +390,44 @@ def test_errors_keep_their_text_through_null_lanes_repeats_and_idle_batches(spar
     assert_same_rows(rows_of(monitor.read()), expected)
 
 
+def test_marks_without_a_pending_error_wake_few_states(spark, tmp_path, log):
+    monitor = monitors.PendingErrors(spark, str(tmp_path))
+    for start in (0, 5 * monitor.segment_length):
+        log.add(logged(start + 1, "async_error"), logged(start + 2, "trigger"))
+    query = monitor.start(log.stream)
+    query.awaitTermination()
+    assert [p.stateOperators[0].numRowsUpdated for p in query.recentProgress] == [1, 2]
+    assert monitor.read().count() == 2
+
+
+def test_a_cleared_error_stays_cleared_after_compaction(spark, tmp_path, log):
+    monitor = monitors.PendingErrors(spark, str(tmp_path))
+    log.add(logged(1, "async_error"))
+    assert follow(monitor, log, logged(3, "ack")) == []
+    monitor.compact()
+    assert follow(monitor, log, logged(monitor.segment_length, "trigger")) == []
+    assert follow(monitor, log, logged(2, "trigger")) == [(1, 2, NOON, "offset=null: null")]
+
+
+def test_errors_of_sparse_lanes_equal_those_of_the_rows_so_far(spark, tmp_path, log):
+    chance, kinds = random.Random(1), ["trigger", "async_error", "async_error", "ack", "open"]
+    rows = [
+        (lane, *logged(seq, chance.choice(kinds), offset=seq)[1:])
+        for lane in (None, *range(400))
+        for seq in chance.sample(range(-16, 20), chance.randint(1, 10))
+    ]
+    arrivals, so_far = chance.sample(rows + rows[::5], len(rows + rows[::5])), []
+    monitor, shown = monitors.PendingErrors(spark, str(tmp_path)), [*LOG_KEY, "surfaced_error"]
+    monitor.segment_length = 4
+    for n in range(3):
+        so_far += arrivals[n::3]
+        follow(monitor, log, *arrivals[n::3])
+        expected = pending_errors(spark.createDataFrame(so_far, DELIVERY_LOG))
+        expected = rows_of(expected.dropna(subset="surfaced_error").select(shown))
+        assert len(expected) > 20
+        assert_same_rows(rows_of(monitor.table.read().select(shown)), expected)
+
+
 def test_an_older_row_never_overwrites_a_lanes_status(spark, tmp_path, log):
     monitor = monitors.LaneStatus(spark, str(tmp_path))
     seen_at = NOON + timedelta(seconds=9)
