Hold only the content that merge_new_messages stores

Symptom: merge_new_messages held 595 MB in its first run and 475 MB in its second, which writes nothing.
Evidence: The held rows, scanned nine times in all, kept every message's content, also where a typed row replaces it or the message was dealt with before.
Fix: Content is dropped before the rows are held, unless the message is new and goes to the dead letters or the waiting store.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1272 -> 1274 s, shuffle 2.47 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 43.17 -> 36.46 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 212 -> 168 MB; at 6 GB of input CPU 4952 -> 4985 s, shuffle 16.14 -> 14.76 GB, spill 12.21 -> 12.21 GB, read 22.88 -> 13.62 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1254 -> 1186 s, shuffle 2.47 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 43.14 -> 36.42 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 212 -> 168 MB.

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicegate.operators.redelivery import first_attempts, spread_by
+from sluicegate.operators.routing import with_route
 from sluicegate.operators.validation import validate
+from sluicegate.outcomes import Route
 from sluicegate.session import held, materialize
 from sluicegate.settings import DEFAULTS, IngestSettings, SettingsError
 from sluicegate.sinks.sink import Sink
@@ -49,10 +51,14 @@ def merge_messages(
         .fillna(False, _FLAGS)
         .withColumn("reason", F.when(F.expr("receipted or stored"), ALREADY_DELIVERED))
     )
-    with held(validate(records, sink.record_schema(), settings)) as checked:
+    validated = with_route(validate(records, sink.record_schema(), settings))
+    is_new = F.expr("reason is null or not (receipted or stored or dead)")
+    # Content is held only for the messages that will be stored with it.
+    content = F.when(is_new & (F.col("route") != Route.SUCCESS), F.col("content"))
+    with held(validated.withColumn("content", content)) as checked:
         outcome = F.coalesce("reason", F.lit(INSERTED)).alias("outcome")
         report = materialize(checked.select("record_id", "attempt", "n_copies", outcome), "merge")
-        new = checked.filter("reason is null or not (receipted or stored or dead)")
+        new = checked.filter(is_new)
         owed_receipts = checked.filter("reason is null or (stored and not receipted)")
         routed = sink.open(new.drop(*_FLAGS, "n_copies"))
         if not new.isEmpty():

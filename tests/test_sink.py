@@ -25,7 +25,7 @@ from sluicegate.operators import redelivery
 from sluicegate.operators.gaps import send_offset_breaks
 from sluicegate.plans.inputs import new_sink
 from sluicegate.schemas import BATCH_LEDGER, MESSAGES, RECEIPTS, SECURITY_EVENTS, STREAM_SETTINGS
-from sluicegate.sinks import lanes
+from sluicegate.sinks import lanes, merge
 from sluicegate.sinks.ingestion import ingest_with_delivery_log
 from sluicegate.sinks.maintenance import extend_ledger, remove_duplicates
 from tests.support import NOON, FlakyTable, assert_same_rows, event_sink, queue_of, rows_of
@@ -278,6 +278,25 @@ def test_a_merge_copes_with_nulls_repeats_and_an_empty_queue(spark, tmp_path):
     assert merged(messages.limit(0), tmp_path / "empty")[0] == []
 
 
+def test_a_merge_holds_only_the_content_of_new_dead_letters(spark, tmp_path, monkeypatch):
+    contents, held = [], merge.held
+
+    def watching(rows):
+        contents.append(rows_of(rows.select("content").dropna()))
+        return held(rows)
+
+    monkeypatch.setattr(merge, "held", watching)
+    for _ in range(2):
+        _, sink = merged(queue_of(spark, [GOOD, b"no", None]), tmp_path)
+    assert contents == [[(b"no",)], []]
+    assert_same_rows(rows_of(sink.dead_letters.read().select("content")), [(b"no",), (None,)])
+
+
+def test_a_merge_keeps_the_content_of_a_sound_message_that_has_to_wait(spark, tmp_path):
+    _, sink = merged(queue_of(spark, [GOOD]).withColumn("route", F.lit("retry")), tmp_path)
+    assert rows_of(sink.waiting.read().select("content")) == [(GOOD,)]
+
+
 def test_a_replay_moves_what_the_new_schema_accepts_and_only_once(spark, tmp_path):
     sink = event_sink(spark, tmp_path)
     ingest(queue_of(spark, MIXED[:3]), sink)
